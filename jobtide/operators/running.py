@@ -159,7 +159,8 @@ class OrderedGroups:
 
     @property
     def _order_value(self) -> str:
-        return f"struct({', '.join(self.order)})" if len(self.order) > 1 else self.order[0]
+        # A struct even for one column, as min_by and max_by pass over a null order.
+        return f"struct({', '.join(self.order)})"
 
     def _sliced_like(self, table: DataFrame) -> "OrderedGroups":
         spark = table.sparkSession
