@@ -17,10 +17,15 @@ def literal(text: str) -> str:
 
 
 def literals(texts: Iterable[str]) -> str:
-    """Quote texts as a comma-separated list, for ``IN (...)`` or ``array(...)``."""
+    """Quote texts as a comma-separated list, for use with ``IN``."""
     return ", ".join(map(literal, texts))
 
 
+def string_array(texts: Iterable[str]) -> str:
+    """An array of string literals, which keeps its type when it is empty."""
+    return f"CAST(array({literals(texts)}) AS ARRAY<STRING>)"
+
+
 def any_of(conditions: Iterable[str]) -> str:
     """True if one of the conditions holds, and false if there are none."""
     return "(" + (" OR ".join(conditions) or "false") + ")"

@@ -60,7 +60,7 @@ def read_json(column: Column | str, field: Field) -> Column:
     def read_batch(texts: pa.Array) -> pa.Array:
         sys.set_int_max_str_digits(0)
         decoder = json.JSONDecoder(parse_int=lambda n: _MinusZero() if n == "-0" else int(n))
-        values = [read(_parse(decoder, text)) for text in texts.to_pylist()]
+        values = [read(_parse(decoder, text)) for text in texts.to_numpy(zero_copy_only=False)]
         try:
             return pa.array(values, arrow_type)
         except UnicodeEncodeError:
@@ -100,7 +100,7 @@ def number_text(path: str = "") -> Field:
 
 def has_any_key(keys: Collection[str]) -> Field:
     """Whether the value is an object with one of ``keys`` at its top level."""
-    return Field(lambda value: type(value) is dict and any(k in value for k in keys), pa.bool_())
+    return Field(lambda v: type(v) is dict and not v.keys().isdisjoint(keys), pa.bool_())
 
 
 def elements(path: str, element: Field) -> Field:

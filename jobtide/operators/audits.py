@@ -114,27 +114,34 @@ def payload_field_changes(log: DataFrame) -> DataFrame:
     Values are compared by a 64-bit hash of their canonical text, so no payload is shuffled.
     """
     envelope = ("source_job_id", "event_id", "source_status", "source_updated_at")
-    digests = materialize(
-        log.withColumn("fields", J.read_json("payload", J.members(J.canonical_text()))).select(
-            *envelope, *named(later="transform_values(fields, (key, text) -> xxhash64(text))")
-        )
-    )
-    keys = "array_union(map_keys(earlier), map_keys(later))"
-    differing = f"filter({keys}, key -> NOT earlier[key] <=> later[key])"
+    digest = "transform(map_entries(fields), field -> xxhash64(field.value) || ' ' || field.key)"
+    fields = J.read_json("payload", J.members(J.canonical_text()))
+    digests = materialize(log.withColumn("fields", fields).select(*envelope, *named(later=digest)))
+
+    def keys_only_in(left: str, right: str) -> str:
+        return f"transform(array_except({left}, {right}), d -> substr(d, instr(d, ' ') + 1))"
+
     changes = {
-        "added_count": "earlier[payload_key] IS NULL",
-        "removed_count": "later[payload_key] IS NULL",
-        "changed_count": "earlier[payload_key] != later[payload_key]",
+        "added_count": "array_except(new_keys, old_keys)",
+        "removed_count": "array_except(old_keys, new_keys)",
+        "changed_count": "array_intersect(old_keys, new_keys)",
     }
+    keys_by_change = ", ".join(f"'{name}', {keys}" for name, keys in changes.items())
     return (
         versions(digests)
         .with_running(earlier=previous("later"))
         .to_frame()
-        .select("source_job_id", "earlier", "later", *named(payload_key=f"explode({differing})"))
+        .selectExpr(
+            "source_job_id",
+            f"{keys_only_in('earlier', 'later')} AS old_keys",
+            f"{keys_only_in('later', 'earlier')} AS new_keys",
+        )
+        .selectExpr("source_job_id", f"explode(map({keys_by_change})) AS (change, keys)")
+        .selectExpr("source_job_id", "change", "explode(keys) AS payload_key")
         .groupBy("payload_key")
         .agg(
             *named(
-                **{name: f"count_if({change})" for name, change in changes.items()},
+                **{name: f"count_if(change = '{name}')" for name in changes},
                 ad_count="count(DISTINCT source_job_id)",
             )
         )

@@ -84,28 +84,25 @@ def expired_events(log: DataFrame, retention_days: int) -> DataFrame:
 
 
 def count_violations(
-    rows: DataFrame,
-    table_name: str,
-    required: Sequence[str],
-    unique: Sequence[Sequence[str]],
-    rules: Mapping[str, str] | None = None,
+    rows: DataFrame, table_name: str, rules: Mapping[str, str], counted: Mapping[str, DataFrame]
 ) -> DataFrame:
     """One row per rule with the number of rows that break it, also if that is none.
 
-    ``null_required`` and ``duplicate_key`` are always among the rules.
+    ``rules`` are conditions on a single row, all tested in one scan. Rules that span rows come
+    ``counted`` already, each as a table whose ``row_count`` adds up to its violations.
     """
-    for number, key in enumerate(unique):
-        repeated = check_unique(rows, key).withColumnRenamed("row_count", f"_repeats_{number}")
-        rows = rows.join(repeated, list(key), "left")
-    rules = {
-        "null_required": any_of(f"{column} IS NULL" for column in required),
-        "duplicate_key": any_of(f"_repeats_{number} > 1" for number in range(len(unique))),
-        **(rules or {}),
-    }
-    counts = ", ".join(f"{literal(name)}, count_if({broken})" for name, broken in rules.items())
+    counts = ", ".join(
+        [
+            *(f"{literal(name)}, row_rules[{number}]" for number, name in enumerate(rules)),
+            *(f"{literal(name)}, coalesce({name}, 0)" for name in counted),
+        ]
+    )
+    row_rules = ", ".join(f"count_if({is_broken})" for is_broken in rules.values())
+    totals = {name: table.selectExpr("sum(row_count)").scalar() for name, table in counted.items()}
     return (
-        rows.selectExpr("count(*) AS row_count", f"map({counts}) AS counts")
-        .selectExpr("row_count", "explode(counts) AS (rule_name, violation_count)")
+        rows.selectExpr("count(*) AS row_count", f"array({row_rules}) AS row_rules")
+        .withColumns(totals)
+        .selectExpr("row_count", f"explode(map({counts})) AS (rule_name, violation_count)")
         .selectExpr(
             f"{literal(table_name)} AS table_name",
             "rule_name",
@@ -116,17 +113,47 @@ def count_violations(
     )
 
 
-def verify_table(rows: DataFrame, table: Table, rules: Mapping[str, str] | None = None) -> DataFrame:
-    """Count violations of a declared table's keys and required columns, and of ``rules``."""
-    return count_violations(rows, table.name, table.required, [[key] for key in table.unique], rules)
+def has_null(columns: Sequence[str]) -> str:
+    """The rule that a row breaks if one of ``columns`` is null."""
+    return any_of(f"{column} IS NULL" for column in columns)
+
+
+def check_references(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that ``parent`` lacks, with the rows that hold each."""
+    counts = rows.dropna(subset=key).groupBy(key).agg(*named(row_count="count(*)"))
+    return counts.join(parent, key, "left_anti")
+
+
+def verify_table(
+    rows: DataFrame,
+    table: Table,
+    rules: Mapping[str, str] | None = None,
+    facts: DataFrame | None = None,
+) -> DataFrame:
+    """Count violations of a declared table's required columns and keys, and of further ``rules``.
+
+    If the rules need more than the table's own columns, ``facts`` is the same rows with those.
+    """
+    return count_violations(
+        rows if facts is None else facts,
+        table.name,
+        {"null_required": has_null(table.required), **(rules or {})},
+        {"duplicate_key": _sharing_any_key(rows, table.unique)},
+    )
+
+
+def verify_progress(progress: DataFrame) -> DataFrame:
+    """Count the violations of every rule of the progress table."""
+    return verify_table(progress, FEED_PROGRESS, _PROGRESS_RULES)
 
 
 def verify_store(log: DataFrame, current: DataFrame, progress: DataFrame) -> DataFrame:
     """Count the violations of every rule of the three ingestion tables."""
+    event_facts = _with_payload_shape(log, "payload")
     return (
-        verify_table(_with_payload_shape(log, "payload"), FEED_EVENTS, _EVENT_RULES)
-        .union(verify_table(_current_facts(current, log), CURRENT_ADS, _CURRENT_RULES))
-        .union(verify_table(progress, FEED_PROGRESS, _PROGRESS_RULES))
+        verify_table(log, FEED_EVENTS, _EVENT_RULES, event_facts)
+        .union(verify_table(current, CURRENT_ADS, _CURRENT_RULES, _current_facts(current, log)))
+        .union(verify_progress(progress))
     )
 
 
@@ -137,6 +164,19 @@ def require_passed(checks: DataFrame) -> None:
         raise RejectedInputError({f"{r.table_name}.{r.rule_name}": r.violation_count for r in failed})
 
 
+def _sharing_any_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counts of rows that repeat a value of one of ``keys``; a row counts under the first such."""
+    first, *others = keys
+    repeated = check_unique(rows, [first])
+    counts = repeated.select("row_count")
+    rest = rows.select(*keys).join(repeated, first, "left_anti")
+    for key in others:
+        repeated = check_unique(rows, [key])
+        counts = counts.union(rest.join(repeated, key, "left_semi").selectExpr("count(*)"))
+        rest = rest.join(repeated, key, "left_anti")
+    return counts
+
+
 def _violations(rows: DataFrame, key: str, rules: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(key, f"explode({all_matches(rules)}) AS rule_name")
 

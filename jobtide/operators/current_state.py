@@ -43,7 +43,7 @@ def resolve_candidates(requests: DataFrame, log: DataFrame, scope: BatchScope) -
         "source_job_id",
         "struct(source_status, source_updated_at, ingested_at) AS candidate",
     )
-    requested = scope.narrow(events, requests.select("candidate_event_id"))
+    requested = scope.narrow(events, requests, "candidate_event_id")
     return requests.join(requested, ["source_job_id", "candidate_event_id"], "left")
 
 
@@ -65,20 +65,22 @@ def incumbents(current: DataFrame, log: DataFrame, ads: DataFrame, scope: BatchS
     The time that counts is that of the event a row points at, not the row's copy of it. If the ad
     has no such event, the offered event id is null.
     """
-    rows = scope.narrow(current, ads.select("source_job_id")).selectExpr(
+    rows = scope.narrow(current, ads, "source_job_id").selectExpr(
         "source_job_id", "latest_event_id", "first_seen_at", "last_seen_at"
     )
     events = log.selectExpr(
         "source_job_id", "event_id AS latest_event_id", "event_id", "source_updated_at"
     )
-    pointed_at = scope.narrow(events, rows.select("latest_event_id"))
+    pointed_at = scope.narrow(events, rows, "latest_event_id")
     offer = _offer("event_id", "source_updated_at", "first_seen_at", "last_seen_at")
     return rows.join(pointed_at, ["source_job_id", "latest_event_id"], "left").select(
         "source_job_id", *named(offer=offer)
     )
 
 
-def classify_changes(candidates: DataFrame, stored: DataFrame, requests: DataFrame) -> DataFrame:
+def classify_changes(
+    candidates: DataFrame, stored: DataFrame, requests: DataFrame, scope: BatchScope
+) -> DataFrame:
     """Judge candidates in ``request_seq`` order, starting from the ``stored`` incumbents.
 
     Adds the ``operation``, whether it ``changed`` the ad, the current event after the decision,
@@ -87,19 +89,15 @@ def classify_changes(candidates: DataFrame, stored: DataFrame, requests: DataFra
     """
     seen_at = "candidate.ingested_at"
     offer = _offer("candidate_event_id", "candidate.source_updated_at", seen_at, seen_at)
-    usable_offer = f"IF(fault IS NULL, {offer}, NULL)"
-    offers = candidates.select("*", *named(fault=CANDIDATE_FAULT, offer=usable_offer))
+    usable = f"IF(fault IS NULL, {offer}, NULL)"
+    offers = candidates.select("*", *named(fault=CANDIDATE_FAULT, offer=usable)).drop("candidate")
     # Stored rows have no request_seq, so they sort first; among equal times the earliest wins.
     precedence = "struct(offer.updated_at, request_seq IS NULL, ~request_seq, offer)"
     operation = first_match(_OPERATIONS, otherwise="'ordering_unresolved'")
     after = f"CASE WHEN changed THEN offer WHEN NOT {IS_REFUSED} THEN incumbent END"
+    contenders = scope.reusable(offers.unionByName(stored, allowMissingColumns=True))
     return (
-        OrderedGroups.of(
-            offers.unionByName(stored, allowMissingColumns=True),
-            ["source_job_id"],
-            ["request_seq"],
-            sample_from=requests,
-        )
+        OrderedGroups.of(contenders, ["source_job_id"], ["request_seq"], requests, scope.row_count)
         .with_running(origin=first_before("offer"), latest=max_before(precedence))
         .to_frame()
         .where("request_seq IS NOT NULL")
@@ -120,9 +118,8 @@ def judge_requests(
     requests: DataFrame, log: DataFrame, current: DataFrame, scope: BatchScope
 ) -> DataFrame:
     """Decide every request to make a logged event the current one of an ad."""
-    return classify_changes(
-        resolve_candidates(requests, log, scope), incumbents(current, log, requests, scope), requests
-    )
+    candidates = resolve_candidates(requests, log, scope)
+    return classify_changes(candidates, incumbents(current, log, requests, scope), requests, scope)
 
 
 def request_outcomes(decisions: DataFrame) -> DataFrame:
@@ -150,7 +147,7 @@ def changed_rows(decisions: DataFrame, log: DataFrame, scope: BatchScope) -> Dat
     )
     # Ids rise with time, so this bound lets the scan skip the payloads of all older files.
     recent = log.where(F.col("event_id") >= changes.selectExpr("min(current_event_id)").scalar())
-    events = scope.narrow(recent, changes.selectExpr("current_event_id AS event_id"))
+    events = scope.narrow(recent, changes.selectExpr("current_event_id AS event_id"), "event_id")
     return rows_from_pointers(pointers, events)
 
 

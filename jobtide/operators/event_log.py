@@ -4,6 +4,8 @@ Deliveries are ordered by ``arrival_seq`` and then ``item_pos``, and rows equal
 Decisions are taken on ids and times alone; payloads move only once, on their way into the log.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,26 @@ _LARGEST_ID = 2**63 - 1
 _SPENDABLE_ID_SHARE = 2**-16
 
 
+class Arrivals(NamedTuple):
+    """The size of a batch and the range of its arrival numbers."""
+
+    row_count: int
+    first: int
+    last: int
+    items_per_arrival: int
+
+    @classmethod
+    def of(cls, prepared: DataFrame) -> "Arrivals":
+        """Measure a batch of prepared deliveries."""
+        measures = prepared.selectExpr(
+            "count(*)",
+            "coalesce(min(arrival_seq), 0)",
+            "coalesce(max(arrival_seq), 0)",
+            "coalesce(max(item_pos), 0) + 1",
+        )
+        return cls(*measures.first())
+
+
 def prepare_deliveries(deliveries: DataFrame) -> DataFrame:
     """Minimise and hash each payload, and give unusable deliveries a ``reject_reason``."""
     return prepare_payloads(deliveries).selectExpr(
@@ -54,28 +76,25 @@ def highest_event_id(log: DataFrame, current: DataFrame | None = None) -> int:
     return ids.selectExpr("coalesce(max(event_id), 0)").first()[0]
 
 
-def number_deliveries(prepared: DataFrame, above: int) -> DataFrame:
+def number_deliveries(prepared: DataFrame, arrivals: Arrivals, above: int) -> DataFrame:
     """Add the ``delivery_id`` that a delivery's event gets if it is inserted.
 
     Ids start just past ``above``, rise with arrival and do not depend on partitioning. They are
     computed from the arrival numbers, without a shuffle, unless those are too sparse for it.
     """
-    first, last, slots = prepared.selectExpr(
-        "coalesce(min(arrival_seq), 0)",
-        "coalesce(max(arrival_seq), 0)",
-        "coalesce(max(item_pos), 0) + 1",
-    ).first()
+    row_count, first, last, slots = arrivals
     if (last - first + 1) * slots <= (_LARGEST_ID - above) * _SPENDABLE_ID_SHARE:
         offset = f"(arrival_seq - ({first}L)) * {slots} + item_pos"
         return prepared.select("*", *named(delivery_id=f"{above + 1}L + {offset}"))
 
-    arrivals = prepared.selectExpr(*_ARRIVAL, f"{above}L AS above")
-    positions = (
-        OrderedGroups.of(arrivals.distinct(), ["above"], _ARRIVAL, sample_from=arrivals)
+    numbers = prepared.selectExpr(*_ARRIVAL, f"{above}L AS above")
+    ids = (
+        OrderedGroups.of(numbers.distinct(), ["above"], _ARRIVAL, numbers, row_count)
         .with_running(position=row_position())
         .to_frame()
+        .selectExpr(*_ARRIVAL, "above + position AS delivery_id")
     )
-    return prepared.join(positions.selectExpr(*_ARRIVAL, "above + position AS delivery_id"), _ARRIVAL)
+    return prepared.join(ids, _ARRIVAL)
 
 
 def classify_deliveries(numbered: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
@@ -84,7 +103,7 @@ def classify_deliveries(numbered: DataFrame, log: DataFrame, scope: BatchScope)
     The outcome is ``inserted``, ``duplicate`` or the reject reason. A rejected delivery claims no
     event id, and a duplicate gets the first-written event even if its own content differs.
     """
-    stored = scope.narrow(log, numbered.select("source_event_id")).select(
+    stored = scope.narrow(log, numbered, "source_event_id").select(
         "source_event_id",
         *named(delivery_id="event_id", claim=_claim("event_id", "ingested_at", "log")),
     )
@@ -94,7 +113,7 @@ def classify_deliveries(numbered: DataFrame, log: DataFrame, scope: BatchScope)
     outcome = "coalesce(reject_reason, IF(earlier IS NULL, 'inserted', 'duplicate'))"
     kept = "IF(reject_reason IS NULL, coalesce(earlier, claim), NULL)"
     return (
-        OrderedGroups.of(claims, ["source_event_id"], ["delivery_id"], sample_from=numbered)
+        OrderedGroups.of(claims, ["source_event_id"], ["delivery_id"], numbered, scope.row_count)
         .with_running(earlier=first_before("claim"))
         .to_frame()
         .where("arrival_seq IS NOT NULL")

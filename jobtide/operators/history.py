@@ -27,11 +27,13 @@ HAS_USABLE_STATUS = has_content("source_status")
 _ENVELOPE = ("source_job_id", "event_id", "source_status", "source_updated_at", "ingested_at")
 
 
-def versions(events: DataFrame, sample_from: DataFrame | None = None) -> OrderedGroups:
+def versions(
+    events: DataFrame, sample_from: DataFrame | None = None, row_count: int | None = None
+) -> OrderedGroups:
     """The accepted events, grouped by ad and ready for further window functions."""
     is_newer = "_first.source_updated_at IS NOT NULL AND source_updated_at > _latest"
     return (
-        _by_ad(events, sample_from)
+        OrderedGroups.of(events, ["source_job_id"], ["event_id"], sample_from, row_count)
         .where(HAS_USABLE_STATUS)
         .with_running(
             _first=first_before("struct(source_updated_at)"),
@@ -44,7 +46,7 @@ def versions(events: DataFrame, sample_from: DataFrame | None = None) -> Ordered
 def event_history(log: DataFrame) -> DataFrame:
     """Every event with its place in the ad's history, and whether it changed content or came late."""
     return (
-        _by_ad(log.drop("payload"))
+        OrderedGroups.of(log.drop("payload"), ["source_job_id"], ["event_id"])
         .with_running(
             history_position=row_position(),
             previous_hash=previous("payload_hash"),
@@ -78,7 +80,7 @@ def versions_per_ad(log: DataFrame, current: DataFrame) -> DataFrame:
 
 
 def replay_current(log: DataFrame) -> DataFrame:
-    """Rebuild the current table from the log alone. Payloads are fetched for the winners only."""
+    """Rebuild the current table from the log alone. Payloads join in only after the decisions."""
     pointers = (
         versions(log.select(*_ENVELOPE))
         .to_frame()
@@ -215,7 +217,3 @@ def closed_ad_history(log: DataFrame) -> DataFrame:
         )
         .where("open_spells > 0")
     )
-
-
-def _by_ad(events: DataFrame, sample_from: DataFrame | None = None) -> OrderedGroups:
-    return OrderedGroups.of(events, ["source_job_id"], ["event_id"], sample_from)

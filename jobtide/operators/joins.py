@@ -5,9 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.session import BROADCAST_BYTES, setting
+from jobtide.session import BROADCAST_BYTES, SLICE_ROWS, setting
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize
 
+# What a broadcast hash table spends beyond the data itself.
 _BYTES_PER_VALUE = 16
+_BYTES_PER_HASHED_KEY = 64
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -29,24 +33,27 @@ def with_totals(rows: DataFrame, table: DataFrame, **aggregates: str) -> DataFra
 
 @dataclass(frozen=True)
 class BatchScope:
-    """Keeps a small batch from shuffling the large tables it is applied to."""
+    """The counted size of a batch, which decides how it meets the large stored tables."""
 
-    is_small: bool = False
+    row_count: int
+    scratch: Folder | None = None
 
-    @classmethod
-    def of(cls, batch_keys: DataFrame) -> "BatchScope":
-        """Measure the key columns of a batch."""
-        return cls(fits_broadcast(batch_keys))
+    def narrow(self, table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+        """Drop, during the scan, rows of ``table`` whose ``key`` is not in a small ``batch``.
 
-    def narrow(self, table: DataFrame, keys: DataFrame) -> DataFrame:
-        """Drop rows of ``table`` that ``keys`` does not name, if that can be done during the scan.
-
-        ``keys`` may have no more rows than the batch. For a large batch the table is left whole,
-        as the caller's own shuffle then costs no more than a semi-join would.
+        Only hashes are broadcast, so the row count bounds their size and a stray row may remain.
+        For a large batch the table is left whole, as the caller's own shuffle then costs no more
+        than a semi-join would.
         """
-        if not self.is_small:
+        if self.row_count * _BYTES_PER_HASHED_KEY > setting(table.sparkSession, BROADCAST_BYTES):
             return table
-        return table.join(F.broadcast(keys), keys.columns, "left_semi")
+        hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS _batch_key"))
+        return table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+
+    def reusable(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` out if the batch may need slicing, which reads them twice."""
+        is_large = self.row_count > setting(rows.sparkSession, SLICE_ROWS)
+        return materialize(rows, self.scratch) if is_large else rows
 
 
 def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataFrame) -> DataFrame:
@@ -55,7 +62,13 @@ def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataF
     Few patterns are broadcast, and the documents stay where they are. Otherwise only the documents'
     unique ``key`` is shuffled with each anchor, so that no text is copied once per anchor.
     """
-    anchor = F.expr(f"explode({anchors}) AS anchor")
+    # Exploding a ready column keeps the step inside generated code, where no row is copied, and
+    # the outer form stops the optimizer from computing the array again to test it for emptiness.
+    anchored = (
+        documents.withColumn("_anchors", F.expr(anchors))
+        .withColumn("anchor", F.explode_outer("_anchors"))
+        .drop("_anchors")
+    )
     if fits_broadcast(patterns):
-        return documents.select("*", anchor).join(F.broadcast(patterns), "anchor")
-    return documents.join(documents.select(key, anchor).join(patterns, "anchor"), key)
+        return anchored.join(F.broadcast(patterns), "anchor")
+    return documents.join(anchored.select(key, "anchor").join(patterns, "anchor"), key)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.errors import JobtideError
-from jobtide.functions.expressions import literals, named
+from jobtide.functions.expressions import named, string_array
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import words
 from jobtide.operators.labels import latest_hand_labels
@@ -66,7 +66,7 @@ class TextClassifier:
         if len(label_counts) > MAX_LABELS:
             raise JobtideError(f"A label may have at most {MAX_LABELS} values.")
         labels, counts = list(label_counts), list(label_counts.values())
-        target = f"int(array_position({_string_array(labels)}, label)) - 1"
+        target = f"int(array_position({string_array(labels)}, label)) - 1"
         indexed = examples.select("features", *named(target=target))
         vocabulary = _telling_features(indexed, counts) if len(labels) > 1 else []
         if not vocabulary:
@@ -111,7 +111,7 @@ class TextClassifier:
             .select(
                 *others,
                 *named(
-                    prediction=f"element_at({_string_array(self.labels)}, {best})",
+                    prediction=f"element_at({string_array(self.labels)}, {best})",
                     confidence=f"1 / aggregate(scores, 0D, (total, score) -> total + {odds})",
                 ),
             )
@@ -156,9 +156,5 @@ def _telling_features(indexed: DataFrame, label_counts: list[int]) -> list[str]:
     return [row.feature for row in chosen.take(MAX_FEATURES)]
 
 
-def _string_array(texts: list[str]) -> str:
-    return f"CAST(array({literals(texts)}) AS ARRAY<STRING>)"
-
-
 def _in_units(values: np.ndarray) -> list:
     return np.rint(values / _WEIGHT_UNIT).astype(np.int64).tolist()

@@ -107,14 +107,16 @@ class OrderedGroups:
         keys: Sequence[str],
         order: Sequence[str],
         sample_from: DataFrame | None = None,
+        row_count: int | None = None,
     ) -> "OrderedGroups":
         """Look for large groups in ``rows`` and cut them into slices.
 
-        That takes a count and a sample. If ``rows`` is costly to compute, give as ``sample_from``
-        a cheap table with about the same keys and order values.
+        That takes a sample, and a count unless ``row_count`` is given. If ``rows`` is costly to
+        compute, give as ``sample_from`` a cheap table with about the same keys and order values.
         """
         groups = cls(rows, tuple(keys), tuple(order), is_sliced=False)
-        return groups._sliced_like(rows if sample_from is None else sample_from)
+        table = rows if sample_from is None else sample_from
+        return groups._sliced_like(table, table.count() if row_count is None else row_count)
 
     def where(self, condition: str) -> "OrderedGroups":
         """Keep only some rows for the window functions that follow."""
@@ -162,9 +164,8 @@ class OrderedGroups:
         # A struct even for one column, as min_by and max_by pass over a null order.
         return f"struct({', '.join(self.order)})"
 
-    def _sliced_like(self, table: DataFrame) -> "OrderedGroups":
+    def _sliced_like(self, table: DataFrame, total: int) -> "OrderedGroups":
         spark = table.sparkSession
-        total = table.count()
         slice_rows = max(setting(spark, SLICE_ROWS), total // MAX_CUTS)
         if total <= slice_rows:
             return self

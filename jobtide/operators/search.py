@@ -7,11 +7,11 @@ only those pairs are tested against the search's other filters.
 
 from pyspark.sql import DataFrame
 
-from jobtide.functions.expressions import any_of, literals, named
-from jobtide.functions.text import fold_case, mark_term_edges, marked_pieces
+from jobtide.functions.expressions import any_of, literals, named, string_array
+from jobtide.functions.text import fold_case, mark_term_edges
 from jobtide.operators.joins import join_on_anchor
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
-from jobtide.operators.skills import TITLE_AND_DESCRIPTION, anchored_terms
+from jobtide.operators.skills import skill_terms
 from jobtide.sources.scratch import materialize
 
 # The fields of an ad that matching needs.
@@ -34,14 +34,14 @@ _FILTER_TESTS = {
     "working_language": "contains(_language, wanted.working_language)",
     "municipality": "array_contains(_municipalities, wanted.municipality)",
     "keyword": "contains(_title, wanted.keyword) OR contains(_description, wanted.keyword)",
-    "skill": "contains(_marked, marked_term)",
+    "skill": f"contains({mark_term_edges('_text')}, marked_term)",
 }
 
-# A keyword is filed under this many of its first characters; the whole keyword is tested later.
-_KEYWORD_ANCHOR_LENGTH = 6
+# A keyword or a skill's term is filed under a fragment: this many of its first characters.
+_FRAGMENT_LENGTH = 6
 
-# Up to this many keyword anchors are looked for one by one. Beyond it, ads list all substrings.
-MAX_LISTED_KEYWORDS = 200
+# Up to this many fragments are looked for one by one. Beyond it, ads list their substrings.
+MAX_LISTED_FRAGMENTS = 200
 
 
 class SavedSearches:
@@ -49,11 +49,7 @@ class SavedSearches:
 
     def __init__(self, questions: DataFrame, catalog: DataFrame):
         self._filed = materialize(_file_searches(questions, catalog))
-        keywords = self._filed.where("startswith(anchor, 'keyword:')").selectExpr(
-            "substr(anchor, length('keyword:') + 1)"
-        )
-        listed = [row[0] for row in keywords.distinct().take(MAX_LISTED_KEYWORDS + 1)]
-        self._keywords = listed if len(listed) <= MAX_LISTED_KEYWORDS else None
+        self._fragments_in_text = _fragment_finder(self._filed)
 
     def matches(self, ads: DataFrame, key: str = "source_job_id") -> DataFrame:
         """``question_id`` and the ad's columns, for each search that an ad passes in full.
@@ -70,7 +66,7 @@ class SavedSearches:
                 _role_family=fold_case("role_family"),
                 _language=fold_case("working_language"),
                 _municipalities="array_distinct(locations.municipality)",
-                _marked=fold_case(mark_term_edges(TITLE_AND_DESCRIPTION)),
+                _text=r"concat_ws('\n', _title, _description)",
             ),
         )
         anchors = f"""concat(
@@ -79,8 +75,7 @@ class SavedSearches:
                 'family:' || _role_family, 'language:' || _language
             ),
             transform(_municipalities, name -> 'municipality:' || name),
-            transform({self._keywords_in_ad()}, start -> 'keyword:' || start),
-            {marked_pieces("_marked")}
+            transform({self._fragments_in_text}, fragment -> 'text:' || fragment)
         )"""
         passes = (f"(wanted.{name} IS NULL OR {test})" for name, test in _FILTER_TESTS.items())
         return (
@@ -89,33 +84,32 @@ class SavedSearches:
             .select("question_id", *ads.columns)
         )
 
-    def _keywords_in_ad(self) -> str:
-        text = r"concat_ws('\n', _title, _description)"
-        if self._keywords is not None:
-            listed = f"CAST(array({literals(self._keywords)}) AS ARRAY<STRING>)"
-            return f"filter({listed}, start -> contains({text}, start))"
-        substrings = (
-            f"regexp_extract_all({text}, '(?=(.{{{length}}}))', 1)"
-            for length in range(_KEYWORD_ANCHOR_LENGTH + 1)
-        )
-        return f"array_distinct(concat({', '.join(substrings)}))"
+
+def _fragment_finder(filed: DataFrame) -> str:
+    """An expression for an array that holds every filed fragment occurring in ``_text``."""
+    fragments = filed.where("startswith(anchor, 'text:')").selectExpr("substr(anchor, 6) AS text")
+    listed = [row.text for row in fragments.distinct().take(MAX_LISTED_FRAGMENTS + 1)]
+    if len(listed) <= MAX_LISTED_FRAGMENTS:
+        return f"filter({string_array(listed)}, fragment -> contains(_text, fragment))"
+    lengths = [row[0] for row in fragments.selectExpr("length(text)").distinct().collect()]
+    substrings = (f"regexp_extract_all(_text, '(?=(.{{{length}}}))', 1)" for length in lengths)
+    return f"array_distinct(concat({', '.join(substrings)}))"
 
 
 def _file_searches(questions: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per search and ``anchor``; a search for a skill has one for each of its terms."""
     values = {name: fold_case(name) for name in _CASELESS_FILTERS}
     values["municipality"] = "upper(municipality)"
-    terms = anchored_terms(catalog).select(
-        "marked_term", *named(skill=fold_case("canonical_skill_name"), term_anchor="anchor")
+    terms = skill_terms(catalog).select(
+        "term", *named(skill=fold_case("canonical_skill_name"), marked_term=mark_term_edges("term"))
     )
     languages = literals(label.lower() for label in LABEL_RULES["working_language"].labels)
-    # Words need no prefix: they hold no colon, so they cannot be taken for another kind of anchor.
     anchors = f"""CASE
         WHEN source_job_id IS NOT NULL THEN array('id:' || source_job_id)
         WHEN employer IS NOT NULL THEN array('employer:' || employer)
-        WHEN skill IS NOT NULL THEN array(term_anchor)
+        WHEN skill IS NOT NULL THEN array('text:' || left(term, {_FRAGMENT_LENGTH}))
         WHEN municipality IS NOT NULL THEN array('municipality:' || municipality)
-        WHEN keyword IS NOT NULL THEN array('keyword:' || left(keyword, {_KEYWORD_ANCHOR_LENGTH}))
+        WHEN keyword IS NOT NULL THEN array('text:' || left(keyword, {_FRAGMENT_LENGTH}))
         WHEN role_family IS NOT NULL THEN array('family:' || role_family)
         ELSE transform(
             filter(array({languages}), label -> contains(label, working_language)),

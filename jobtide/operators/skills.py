@@ -37,22 +37,18 @@ def skill_terms(catalog: DataFrame) -> DataFrame:
     )
 
 
-def anchored_terms(catalog: DataFrame) -> DataFrame:
-    """Each term with its edges marked, and its longest word as the ``anchor`` to join on."""
+def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per ad and skill named in its cleaned title or description.
+
+    The evidence is the leftmost match, title first, and the longest of those that start there.
+    """
     longest_piece = f"array_max(transform({marked_pieces('marked_term')}, p -> (length(p), p))).p"
-    return skill_terms(catalog).select(
+    terms = skill_terms(catalog).select(
         "skill_id",
         "canonical_skill_name",
         "is_name",
         *named(marked_term=mark_term_edges("term"), anchor=longest_piece),
     )
-
-
-def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per ad and skill named in its cleaned title or description.
-
-    The evidence is the leftmost match, title first, and the longest of those that start there.
-    """
     texts = ads.select(
         "source_job_id",
         *named(
@@ -66,11 +62,11 @@ def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
         substr(marked, start, length(marked_term)) AS spelling, start < title_end AS in_title
     )"""
     return (
-        join_on_anchor(texts, "source_job_id", marked_pieces("folded"), anchored_terms(catalog))
-        .select("*", *named(start="instr(folded, marked_term)"))
-        .where("start > 0")
+        join_on_anchor(texts, "source_job_id", marked_pieces("folded"), terms)
+        .where("contains(folded, marked_term)")
+        .select("*", *named(start="instr(folded, marked_term)", found=match))
         .groupBy("source_job_id", "skill_id", "canonical_skill_name")
-        .agg(*named(by_name="bool_or(is_name)", leftmost=f"min({match})"))
+        .agg(*named(by_name="bool_or(is_name)", leftmost="min(found)"))
         .select(
             "source_job_id",
             "skill_id",

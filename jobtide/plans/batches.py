@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from jobtide.errors import RejectedInputError
 from jobtide.operators import current_state, event_log, pages
+from jobtide.operators.constraints import require_passed, verify_progress
 from jobtide.operators.joins import BatchScope
-from jobtide.operators.progress import advance_progress
+from jobtide.operators.progress import advance_progress, record_progress
 from jobtide.session import run_concurrently
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Transaction
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PROGRESS
@@ -50,25 +52,28 @@ class StoredBatch(NamedTuple):
 
 
 def judge_deliveries(
-    prepared: DataFrame, log: DataFrame, current: DataFrame | None = None
+    prepared: DataFrame,
+    log: DataFrame,
+    current: DataFrame | None = None,
+    scratch: Folder | None = None,
 ) -> JudgedDeliveries:
     """Decide which deliveries enter the log and, given ``current``, what each does to its ad.
 
     ``prepared`` is scanned several times, so it should be a written table.
     """
-    numbered, scope = run_concurrently(
+    arrivals, highest_id = run_concurrently(
         prepared.sparkSession,
-        lambda: event_log.number_deliveries(prepared, event_log.highest_event_id(log, current)),
-        lambda: BatchScope.of(prepared.select("source_event_id", "source_job_id")),
+        lambda: event_log.Arrivals.of(prepared),
+        lambda: event_log.highest_event_id(log, current),
     )
+    scope = BatchScope(arrivals.row_count, scratch)
+    numbered = event_log.number_deliveries(prepared, arrivals, highest_id)
     decisions = event_log.classify_deliveries(numbered, log, scope)
     if current is not None:
         requests = numbered.selectExpr("source_job_id", "delivery_id AS request_seq")
-        decisions = current_state.classify_changes(
-            current_state.delivery_candidates(decisions),
-            current_state.incumbents(current, log, requests, scope),
-            requests,
-        )
+        candidates = current_state.delivery_candidates(decisions)
+        stored = current_state.incumbents(current, log, prepared, scope)
+        decisions = current_state.classify_changes(candidates, stored, requests, scope)
     return JudgedDeliveries(numbered, decisions, scope)
 
 
@@ -76,7 +81,7 @@ def store_events(tables: Transaction, deliveries: DataFrame, strict: bool = Fals
     """Append deliveries to the log, leaving current state and progress as they are."""
     with scratch_folder(tables.spark, "batch") as scratch:
         prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        batch = judge_deliveries(prepared, tables.read(FEED_EVENTS.name))
+        batch = judge_deliveries(prepared, tables.read(FEED_EVENTS.name), scratch=scratch)
         if strict:
             _refuse_any(_delivery_rejects(batch.decisions))
         decisions = _journal(tables, APPEND_JOURNAL, batch.decisions)
@@ -100,7 +105,7 @@ def store_deliveries(
     """
     with scratch_folder(tables.spark, "batch") as scratch:
         prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        return _store_prepared(tables, prepared, strict, after_events=after_events)
+        return _store_prepared(tables, prepared, scratch, strict, after_events=after_events)
 
 
 def store_pages(
@@ -112,7 +117,8 @@ def store_pages(
     """Store the items of accepted pages as events and state, and only then advance the cursors."""
     with scratch_folder(tables.spark, "batch") as scratch:
         split = materialize(pages.split_pages(responses, layout), scratch)
-        stored = _store_prepared(tables, pages.items_of(split), strict, _page_rejects(split))
+        items = pages.items_of(split)
+        stored = _store_prepared(tables, items, scratch, strict, _page_rejects(split))
         tables.replace(FEED_PROGRESS.name, advance_progress(tables.read(FEED_PROGRESS.name), split))
     return stored
 
@@ -120,11 +126,12 @@ def store_pages(
 def store_requests(tables: Transaction, requests: DataFrame, strict: bool = False) -> StoredBatch:
     """Apply state requests to the current table and record the outcome of each."""
     log, current = tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name)
-    scope = BatchScope.of(requests)
-    decisions = current_state.judge_requests(requests, log, current, scope)
-    if strict:
-        _refuse_any(_request_rejects(decisions))
-    decisions = _journal(tables, REQUEST_OUTCOMES, decisions)
+    with scratch_folder(tables.spark, "batch") as scratch:
+        scope = BatchScope(requests.count(), scratch)
+        decisions = current_state.judge_requests(requests, log, current, scope)
+        if strict:
+            _refuse_any(_request_rejects(decisions))
+        decisions = _journal(tables, REQUEST_OUTCOMES, decisions)
     _, rejects = run_concurrently(
         tables.spark,
         lambda: _upsert_current(tables, decisions, scope),
@@ -133,6 +140,12 @@ def store_requests(tables: Transaction, requests: DataFrame, strict: bool = Fals
     return StoredBatch(decisions, rejects)
 
 
+def store_cursors(tables: Transaction, cursors: DataFrame) -> None:
+    """Set feeds' cursors by hand, to register a feed or rewind it. Invalid rows are refused."""
+    require_passed(verify_progress(cursors))
+    tables.replace(FEED_PROGRESS.name, record_progress(tables.read(FEED_PROGRESS.name), cursors))
+
+
 def consecutive_batches(rows: DataFrame, sequence: str, count: int) -> list[tuple[int, DataFrame]]:
     """Cut rows into up to ``count`` similar ranges of ``sequence``, each with its last value."""
     shares = ", ".join(f"{number / count}D" for number in range(1, count + 1))
@@ -150,6 +163,7 @@ def consecutive_batches(rows: DataFrame, sequence: str, count: int) -> list[tupl
 def _store_prepared(
     tables: Transaction,
     prepared: DataFrame,
+    scratch: Folder,
     strict: bool,
     *other_rejects: DataFrame,
     after_events: Callable[[], None] | None = None,
@@ -159,7 +173,8 @@ def _store_prepared(
         own = _delivery_rejects(decisions, reason=f"coalesce(reject_reason, {refusal})")
         return reduce(DataFrame.union, other_rejects, own)
 
-    batch = judge_deliveries(prepared, tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name))
+    log, current = tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name)
+    batch = judge_deliveries(prepared, log, current, scratch)
     if strict:
         _refuse_any(all_rejects(batch.decisions))
     journal = _journal(tables, JOURNAL, batch.decisions)

@@ -1,5 +1,7 @@
 """Questions to the event log about advertisements over time."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import audits, current_state, history
@@ -29,9 +31,14 @@ def current_with_event(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_state.current_with_event(current, log)
 
 
-def event_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stored event of each ad, numbered in storage order."""
-    return history.event_history(FEED_EVENTS.read(spark, data_dir))
+def event_history(
+    spark: SparkSession, data_dir: str, job_ids: Collection[str] | None = None
+) -> DataFrame:
+    """Every stored event of each ad, or of the ads in ``job_ids``, numbered in storage order."""
+    log = FEED_EVENTS.read(spark, data_dir)
+    if job_ids is not None:
+        log = log.where(log["source_job_id"].isin(*job_ids))
+    return history.event_history(log)
 
 
 def versions_per_ad(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,4 +64,4 @@ def closed_ad_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payload fields are added, removed or changed during the lifetime of ads."""
-    return audits.payload_field_changes(FEED_EVENTS.read(spark, data_dir))
+    return audits.payload_field_changes(FEED_EVENTS.read(spark, data_dir, for_parsing=True))

@@ -156,7 +156,7 @@ def resolve_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event that each state request names, or why it cannot become current."""
     requests = STATE_REQUESTS.read(spark, data_dir)
     log = FEED_EVENTS.read(spark, data_dir)
-    return current_state.resolve_candidates(requests, log, BatchScope.of(requests)).selectExpr(
+    return current_state.resolve_candidates(requests, log, BatchScope(requests.count())).selectExpr(
         *requests.columns, "candidate.*", f"{current_state.CANDIDATE_FAULT} AS reject_reason"
     )
 
@@ -165,7 +165,7 @@ def state_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state request would do under the ordering policy, without changing anything."""
     requests = STATE_REQUESTS.read(spark, data_dir)
     log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
-    decisions = current_state.judge_requests(requests, log, current, BatchScope.of(requests))
+    decisions = current_state.judge_requests(requests, log, current, BatchScope(requests.count()))
     return current_state.request_outcomes(decisions)
 
 

@@ -58,7 +58,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_event_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged event that breaks a check rule, once per rule."""
-    return constraints.check_events(FEED_EVENTS.read(spark, data_dir))
+    return constraints.check_events(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
 
 
 def check_current_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def guard_event_deletions(spark: SparkSession, data_dir: str, retention_days: in
 
 def audit_payload_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged payloads that were altered, are damaged or were never minimised."""
-    return audits.audit_payload_hashes(FEED_EVENTS.read(spark, data_dir))
+    return audits.audit_payload_hashes(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
 
 
 def audit_contact_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def audit_contact_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload keys that appear, vanish or change type from month to month."""
-    return audits.payload_schema_drift(FEED_EVENTS.read(spark, data_dir))
+    return audits.payload_schema_drift(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
 
 
 def ad_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

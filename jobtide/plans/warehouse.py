@@ -5,8 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.functions.expressions import literals
-from jobtide.operators import demand, dimensions, marts, staging
-from jobtide.operators.constraints import count_violations, require_passed
+from jobtide.operators import constraints, demand, dimensions, marts, staging
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.skills import extract_skills
 from jobtide.session import run_concurrently
@@ -25,7 +24,7 @@ _KEYS = {
     "ad_skills": ["source_job_id", "skill_id"],
     FACT_TABLE: ["source_job_id"],
 }
-_ALSO_REQUIRED = {
+_REQUIRED = {
     "dim_locations": staging.PLACE_LEVELS,
     "dim_skills": ["canonical_skill_name"],
     FACT_TABLE: [*LABEL_RULES, "skills", "location_count", "active_status"],
@@ -48,11 +47,11 @@ def build_warehouse(
 
     The new tables replace the old ones together. With ``strict``, a failed test keeps the old ones.
     """
-    current, catalog = CURRENT_ADS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
+    current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
     with TableStore(spark, output_dir).transaction() as tables:
-        write_warehouse(tables, current, catalog)
+        write_warehouse(tables, current, SKILL_CATALOG.read(spark, data_dir))
         if strict:
-            require_passed(tables.read(WAREHOUSE_CHECKS))
+            constraints.require_passed(tables.read(WAREHOUSE_CHECKS))
     return tables.read(FACT_TABLE).drop("label_source")
 
 
@@ -86,27 +85,24 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
 
 def check_warehouse(tables: Snapshot) -> DataFrame:
     """Count violations of uniqueness, required fields, accepted values and relationships."""
+    rows = {name: tables.read(name) for name in _KEYS}
 
     def check(name: str) -> DataFrame:
-        rows = tables.read(name)
-        rules = {
-            f"unexpected_{column}": f"{column} NOT IN ({literals(values)})"
-            for column, values in _ACCEPTED_VALUES.get(name, {}).items()
-        }
+        rules = {"null_required": constraints.has_null([*_KEYS[name], *_REQUIRED.get(name, [])])}
+        for column, values in _ACCEPTED_VALUES.get(name, {}).items():
+            rules[f"unexpected_{column}"] = f"{column} NOT IN ({literals(values)})"
+        counted = {"duplicate_key": constraints.check_unique(rows[name], _KEYS[name])}
         for parent in _PARENTS.get(name, []):
-            [key] = _KEYS[parent]
-            known = tables.read(parent).selectExpr(key, f"true AS in_{parent}").distinct()
-            rows = rows.join(known, key, "left")
-            rules[f"missing_from_{parent}"] = f"{key} IS NOT NULL AND in_{parent} IS NULL"
-        required = [*_KEYS[name], *_ALSO_REQUIRED.get(name, [])]
-        return count_violations(rows, name, required, [_KEYS[name]], rules)
+            missing = constraints.check_references(rows[name], rows[parent], *_KEYS[parent])
+            counted[f"missing_from_{parent}"] = missing
+        return constraints.count_violations(rows[name], name, rules, counted)
 
     return reduce(DataFrame.union, map(check, _KEYS))
 
 
 def stage_job_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current payloads as typed, cleaned columns."""
-    return staging.stage_job_ads(CURRENT_ADS.read(spark, data_dir))
+    return staging.stage_job_ads(CURRENT_ADS.read(spark, data_dir, for_parsing=True))
 
 
 def dim_employers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,5 +168,5 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_ads(spark: SparkSession, data_dir: str, *fields: str, only_open: bool = False) -> DataFrame:
     """The current ads with the named payload fields as columns."""
-    current = CURRENT_ADS.read(spark, data_dir)
+    current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
     return staging.with_ad_fields(current.where(staging.IS_OPEN) if only_open else current, *fields)

@@ -12,7 +12,7 @@ CONCURRENT_JOBS = "spark.jobtide.concurrentJobs"
 
 _SETTING_DEFAULTS = {
     SLICE_ROWS: 100_000,
-    BROADCAST_BYTES: 32 * 1024 * 1024,
+    BROADCAST_BYTES: 64 * 1024 * 1024,
     CONCURRENT_JOBS: 8,
 }
 
@@ -25,6 +25,11 @@ _SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the legacy INT96 encoding, this one carries statistics for skipping row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keep hundreds of sketches per task in a hash table instead of falling back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Successive batches run the same plans, so keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM's own case mappings spare every executor several seconds of loading ICU tables.

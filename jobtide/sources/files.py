@@ -14,11 +14,17 @@ class Folder:
         self._folder = self._hadoop_path(path)
         self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the entries, or none if the folder does not exist."""
-        if not self._file_system.exists(self._folder):
-            return []
-        return [entry.getPath().getName() for entry in self._file_system.listStatus(self._folder)]
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._file_system.exists(self._folder)
+
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._file_system.makeQualified(self._folder).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._file_system.exists(self._hadoop_path(self._folder, name))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -8,19 +8,23 @@ A store expects one writer at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import TYPE_CHECKING
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from jobtide.errors import ConcurrentCommitError
+from jobtide.errors import ConcurrentCommitError, JobtideError
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import scratch_folder
-from jobtide.sources.tables import Table
+
+if TYPE_CHECKING:
+    from jobtide.sources.tables import Table
 
 # Upserts write only their changed rows. After this many, the table is rewritten in one piece.
 MAX_UPSERT_FOLDERS = 16
@@ -28,7 +32,10 @@ MAX_UPSERT_FOLDERS = 16
 
 @dataclass
 class _Layout:
-    """The folders of a table. Rows in later ``upserts`` replace earlier rows with their key."""
+    """The folders of a table. Rows in later ``upserts`` replace earlier rows with their key.
+
+    Folders are relative to the store's root, except that adopted ones are URIs.
+    """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
@@ -36,6 +43,10 @@ class _Layout:
     key: list[str] = field(default_factory=list)
 
 
+def _file(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 class Snapshot:
     """The tables of a store as of its newest commit.
 
@@ -46,9 +57,8 @@ class Snapshot:
         self.spark = spark
         self._root = root
         self._commits = Folder(spark, f"{root}/_commits")
-        newest = max((n for n in self._commits.names() if n.endswith(".json")), default=None)
-        commit = json.loads(self._commits.read_text(newest)) if newest else {}
-        self.version: int = commit.get("version", 0)
+        self.version = self._newest_version()
+        commit = json.loads(self._commits.read_text(_file(self.version))) if self.version else {}
         self.position: dict[str, int] = commit.get("position", {})
         self._tables = {name: _Layout(**spec) for name, spec in commit.get("tables", {}).items()}
 
@@ -59,6 +69,8 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """Scan a table. The result is unaffected by later writes."""
+        if name not in self._tables:
+            raise JobtideError(f"The store has no table {name}.")
         layout = self._tables[name]
         rows = self._scan(layout, layout.folders)
         if not layout.upserts:
@@ -67,8 +79,23 @@ class Snapshot:
         unchanged = rows.join(changed_keys, layout.key, "left_anti")
         return self._latest_upserts(layout).unionByName(unchanged)
 
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a binary search spares listing a stream's many commits."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
+    def _path(self, folder: str) -> str:
+        return folder if ":" in folder else f"{self._root}/{folder}"
+
     def _scan(self, layout: _Layout, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(layout.schema)).parquet(*folders)
+        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
+        return reader.parquet(*map(self._path, folders))
 
     def _latest_upserts(self, layout: _Layout) -> DataFrame:
         if len(layout.upserts) == 1:
@@ -102,13 +129,20 @@ class Transaction(Snapshot):
         if error_type is not None:
             return
         tables = {name: asdict(layout) for name, layout in self._tables.items()}
-        commit = {"version": self.version, "position": self.position, "tables": tables}
-        if not self._commits.publish_text(f"{self.version:012d}.json", json.dumps(commit)):
+        commit = {"position": self.position, "tables": tables}
+        if not self._commits.publish_text(_file(self.version), json.dumps(commit)):
             raise ConcurrentCommitError(f"Version {self.version} was committed by another writer.")
 
-    def adopt(self, table: Table, data_dir: str) -> None:
+    def create(self, table: "Table") -> None:
+        """Start an empty table."""
+        self._tables[table.name] = _Layout(table.schema.jsonValue())
+
+    def adopt(self, table: "Table", data_dir: str) -> None:
         """Start a table from existing files, which are neither copied nor ever changed."""
-        self._tables[table.name] = _Layout(table.schema.jsonValue(), [table.path(data_dir)])
+        files = Folder(self.spark, table.path(data_dir))
+        if not files.exists():
+            raise JobtideError(f"Neither the store nor the data folder has the table {table.name}.")
+        self._tables[table.name] = _Layout(table.schema.jsonValue(), [files.uri()])
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""
@@ -139,8 +173,9 @@ class Transaction(Snapshot):
         return self.replace(name, self.read(name))
 
     def _write(self, name: str, rows: DataFrame, layout: _Layout, folders: list[str]) -> DataFrame:
-        folder = f"{self._root}/{name}/{self.version:012d}-{uuid4().hex}"
-        rows.selectExpr(*(column["name"] for column in layout.schema["fields"])).write.parquet(folder)
+        folder = f"{name}/{self.version:012d}-{uuid4().hex}"
+        columns = (f"`{column['name']}`" for column in layout.schema["fields"])
+        rows.selectExpr(*columns).write.parquet(self._path(folder))
         folders.append(folder)
         return self._scan(layout, [folder])
 
@@ -164,12 +199,15 @@ class TableStore:
         """Start a batch of writes, to be used in a ``with`` block."""
         return Transaction(self.spark, self.root)
 
-    def starting_from(self, data_dir: str, *tables: Table) -> "TableStore":
-        """Adopt from ``data_dir`` those of ``tables`` that the store does not hold yet."""
+    def starting_from(self, data_dir: str | None, *tables: "Table") -> "TableStore":
+        """Add those of ``tables`` that the store lacks: adopted from ``data_dir``, or else empty."""
         transaction = self.transaction()
         missing = [table for table in tables if table.name not in transaction.table_names]
         if missing:
             with transaction:
                 for table in missing:
-                    transaction.adopt(table, data_dir)
+                    if data_dir is None:
+                        transaction.create(table)
+                    else:
+                        transaction.adopt(table, data_dir)
         return self

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from jobtide.sources.store import Snapshot
+
 _BOOLEAN = T.BooleanType()
 _INT = T.IntegerType()
 _LONG = T.LongType()
@@ -15,6 +17,14 @@ _TEXTS = T.ArrayType(_TEXT)
 _VECTOR = T.ArrayType(T.FloatType())
 
 
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Deal a scan of a few small files out to all cores. A large scan is left as it is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, unique_key)
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet table, found in a data folder as the file or folder ``<name>.parquet``.
@@ -41,9 +51,16 @@ class Table:
         """Where the table lies in ``data_dir``."""
         return f"{data_dir}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Scan the table in ``data_dir``."""
-        return self.load(spark, self.path(data_dir))
+    def read(self, spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
+        """Scan the table in ``data_dir``, which may also be the root of a store.
+
+        With ``for_parsing``, a small table is spread over all cores for work that is heavy per row.
+        """
+        stored = Snapshot(spark, data_dir)
+        if self.name in stored.table_names:
+            return stored.read(self.name)
+        scan = self.load(spark, self.path(data_dir))
+        return spread(scan, self.unique[0]) if for_parsing else scan
 
     def load(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Scan rows of this table from any location, in Parquet, ORC or JSON lines."""

@@ -3,6 +3,9 @@
 Each view keeps its own small table of every ad's current event. Batches must follow ``event_id``.
 """
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -13,8 +16,10 @@ from jobtide.operators.running import following
 from jobtide.operators.search import SEARCHED_FIELDS, SavedSearches
 from jobtide.operators.staging import IS_OPEN, with_ad_fields
 from jobtide.session import run_concurrently
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore, Transaction
+from jobtide.sources.tables import spread
 from jobtide.streaming.sink import transactional_writer
 
 OPEN_VACANCY_COUNTS = "open_vacancy_counts"
@@ -34,35 +39,57 @@ def vacancy_alert_writer(
     events: DataFrame, store: TableStore, searches: SavedSearches
 ) -> DataStreamWriter:
     """Add to ``vacancy_alerts`` when an open ad matches a saved search for the first time."""
+    add_alerts = partial(_add_alerts, searches=searches)
+    return transactional_writer(events, store, "vacancy_alerts", add_alerts)
 
-    def add_alerts(tables: Transaction, batch: DataFrame) -> None:
-        _add_alerts(tables, batch, searches)
 
-    return transactional_writer(events, store, "vacancy_alerts", add_alerts)
+class _Advance(NamedTuple):
+    """What a batch does to the ads it names."""
+
+    scope: BatchScope
+    before: DataFrame | None
+    accepted: DataFrame
+
+
+def _advance(tables: Transaction, heads: str, events: DataFrame, scratch: Folder) -> _Advance:
+    """Find the events that the ordering policy accepts, given the table of current events."""
+    # A micro-batch is read in full at every use, so its narrow columns are set aside once.
+    arrivals = materialize(events.selectExpr(*_HEAD, "true AS is_new"), scratch)
+    scope = BatchScope(arrivals.count())
+    known, before = arrivals, None
+    if heads in tables.table_names:
+        before = scope.narrow(tables.read(heads), arrivals, "source_job_id")
+        known = arrivals.union(before.selectExpr(*_HEAD, "false"))
+    accepted = (
+        versions(known, arrivals, scope.row_count)
+        .with_running(next_version=following("event_id"))
+        .to_frame()
+        .where("is_new")
+        .selectExpr(*_HEAD, "next_version IS NULL AS is_latest")
+    )
+    return _Advance(scope, before, materialize(accepted, scratch))
 
 
 def _update_counts(tables: Transaction, events: DataFrame) -> None:
     """Withdraw what each changed ad used to add to the counts, and add what it does now."""
-    scope = BatchScope.of(events.select("source_job_id"))
-    before = _stored_for(tables, _COUNTED_ADS, events, scope)
-    latest = _with_payload(_new_versions(events, before).where("is_latest"), events)
-    ads = with_ad_fields(latest, "employer_name", "position_count", payload="payload").select(
-        *_HEAD,
-        *named(
-            employer="coalesce(lower(employer_name), 'Unknown')",
-            positions="coalesce(position_count, 1)",
-        ),
-    )
-    changed = tables.upsert(_COUNTED_ADS, ads, ["source_job_id"])
-    counts = _contributions(changed, sign=1)
-    if before is not None:
-        replaced = before.join(changed, "source_job_id", "left_semi")
-        counts = counts.union(_contributions(replaced, sign=-1))
-        counts = counts.union(tables.read(OPEN_VACANCY_COUNTS))
-    totals = counts.groupBy("employer").agg(
-        *named(open_ad_count="sum(open_ad_count)", open_positions="sum(open_positions)")
-    )
-    tables.replace(OPEN_VACANCY_COUNTS, totals.where("open_ad_count > 0"))
+    with scratch_folder(tables.spark, "batch") as scratch:
+        _, before, accepted = _advance(tables, _COUNTED_ADS, events, scratch)
+        ads = _read_ads(events, accepted.where("is_latest"), "employer_name", "position_count")
+        heads = ads.selectExpr(
+            *_HEAD,
+            "coalesce(lower(employer_name), 'Unknown') AS employer",
+            "coalesce(position_count, 1) AS positions",
+        )
+        changed = tables.upsert(_COUNTED_ADS, heads, ["source_job_id"])
+        counts = _contributions(changed, sign=1)
+        if before is not None:
+            replaced = before.join(changed, "source_job_id", "left_semi")
+            counts = counts.union(_contributions(replaced, sign=-1))
+            counts = counts.union(tables.read(OPEN_VACANCY_COUNTS))
+        totals = counts.groupBy("employer").agg(
+            *named(open_ad_count="sum(open_ad_count)", open_positions="sum(open_positions)")
+        )
+        tables.replace(OPEN_VACANCY_COUNTS, totals.where("open_ad_count > 0"))
 
 
 def _contributions(ads: DataFrame, sign: int) -> DataFrame:
@@ -72,19 +99,16 @@ def _contributions(ads: DataFrame, sign: int) -> DataFrame:
 
 
 def _add_alerts(tables: Transaction, events: DataFrame, searches: SavedSearches) -> None:
-    scope = BatchScope.of(events.select("source_job_id"))
     with scratch_folder(tables.spark, "batch") as scratch:
-        before = _stored_for(tables, _WATCHED_ADS, events, scope)
-        accepted = materialize(_new_versions(events, before), scratch)
-        opened = _with_payload(accepted.where(IS_OPEN), events)
-        ads = with_ad_fields(opened, *SEARCHED_FIELDS, payload="payload")
+        scope, before, accepted = _advance(tables, _WATCHED_ADS, events, scratch)
+        ads = _read_ads(events, accepted.where(IS_OPEN), *SEARCHED_FIELDS)
         alerts = (
             searches.matches(ads, key="event_id")
             .groupBy("question_id", "source_job_id")
             .agg(*named(event_id="min(event_id)", alerted_at="min_by(ingested_at, event_id)"))
         )
-        sent = _stored_for(tables, VACANCY_ALERTS, events, scope)
-        if sent is not None:
+        if before is not None:
+            sent = scope.narrow(tables.read(VACANCY_ALERTS), accepted, "source_job_id")
             alerts = alerts.join(sent, ["question_id", "source_job_id"], "left_anti")
         heads = accepted.where("is_latest").select(*_HEAD)
         run_concurrently(
@@ -94,27 +118,6 @@ def _add_alerts(tables: Transaction, events: DataFrame, searches: SavedSearches)
         )
 
 
-def _stored_for(
-    tables: Transaction, name: str, events: DataFrame, scope: BatchScope
-) -> DataFrame | None:
-    """What a table holds about the ads in ``events``; None before the first batch."""
-    if name not in tables.table_names:
-        return None
-    return scope.narrow(tables.read(name), events.select("source_job_id"))
-
-
-def _new_versions(events: DataFrame, heads: DataFrame | None) -> DataFrame:
-    """The events of a batch that the ordering policy accepts, given each ad's current event."""
-    arrivals = events.selectExpr(*_HEAD, "true AS is_new")
-    known = arrivals if heads is None else arrivals.union(heads.selectExpr(*_HEAD, "false"))
-    return (
-        versions(known, sample_from=arrivals)
-        .with_running(next_version=following("event_id"))
-        .to_frame()
-        .where("is_new")
-        .selectExpr(*_HEAD, "next_version IS NULL AS is_latest")
-    )
-
-
-def _with_payload(chosen: DataFrame, events: DataFrame) -> DataFrame:
-    return events.join(chosen.select("event_id"), "event_id", "left_semi")
+def _read_ads(events: DataFrame, chosen: DataFrame, *fields: str) -> DataFrame:
+    with_payload = spread(events, "event_id").join(chosen, "event_id", "left_semi")
+    return with_ad_fields(with_payload, *fields, payload="payload")

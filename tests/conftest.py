@@ -1,8 +1,15 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobtide.session import build_session
 from tests import awkward
-from tests.support import AS_IF_LARGE, sample_dir, settings, write_tables
+from tests.support import AS_IF_LARGE, sample_dir, session_with, write_tables
+
+_QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+    "-XX:+UseParallelGC"
+)
 
 
 @pytest.fixture(scope="session")
@@ -15,7 +22,7 @@ def spark(tmp_path_factory):
             # No result may depend on the session's time zone.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_START_JVM,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -23,26 +30,43 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+def large_spark(spark):
+    """A session in which even tiny groups are sliced and nothing counts as small."""
+    return session_with(spark, AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def data_dirs(tmp_path_factory):
+    return {
+        "sample": sample_dir("sf0.01"),
+        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
-@pytest.fixture
-def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
-        yield
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def data_dir(request, data_dirs):
+    return data_dirs[request.param]
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
-    """The sample tables, the awkward tables treated as if they were large, and empty tables."""
-    if request.param == "sample":
-        return sample_dir("sf0.01")
-    if request.param == "awkward":
-        request.getfixturevalue("as_if_large")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="module")
+def running_jobs(request, spark, large_spark, data_dirs):
+    """Starts the job of every selected test in a module, as one small job leaves most cores idle."""
+
+    def run(job, data_dir):
+        session = large_spark if data_dir == "awkward" else spark
+        return job(session, data_dirs[data_dir]).toArrow()
+
+    pool = ThreadPoolExecutor(6)
+    yield {
+        test.nodeid: pool.submit(run, **test.callspec.params)
+        for test in request.session.items
+        if test.module is request.module and "result" in test.fixturenames
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_jobs, job, data_dir):
+    """What the test's ``job`` returns for its ``data_dir``. The awkward tables count as large."""
+    return running_jobs[request.node.nodeid].result()

@@ -1,8 +1,9 @@
 """Building test tables and comparing results."""
 
+import json
 import os
 from collections import Counter
-from contextlib import contextmanager
+from datetime import UTC, datetime
 from functools import cache
 from pathlib import Path
 
@@ -20,6 +21,8 @@ ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, tabl
 # These make small tables take the paths meant for large ones.
 AS_IF_LARGE = {SLICE_ROWS: "5", BROADCAST_BYTES: "0"}
 
+MADE_UP_EMAIL = "kim.madeup@mail.example"
+
 
 def sample_dir(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -48,7 +51,7 @@ def read_tables(data_dir: str) -> dict[str, list[dict]]:
 
 
 def dicts(result) -> list[dict]:
-    return result.toArrow().to_pylist()
+    return (result if isinstance(result, pa.Table) else result.toArrow()).to_pylist()
 
 
 def tuples(result) -> list[tuple]:
@@ -75,30 +78,63 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(equivalent_sql(name)).to_arrow_table()
 
 
-def assert_matches_sql(spark, data_dir, job, ordered=False):
-    result, expected = job(spark, data_dir), run_sql(job.__name__, data_dir)
-    assert result.columns == expected.column_names
-    expected_rows = [tuple(row.values()) for row in expected.to_pylist()]
-    if ordered:
-        assert tuples(result) == expected_rows
-    else:
-        assert_same_rows(tuples(result), expected_rows)
-
-
 def job_name(job) -> str:
     return job.__name__
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def session_with(spark, settings):
+    """A session of its own, so that its settings affect no other test."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def day(number, hour=0):
+    """An instant in January 2026, or None."""
+    return number and datetime(2026, 1, number, hour, tzinfo=UTC)
+
+
+def delivery(seq, event_id, job_id="ad", updated=1, **columns):
+    """A valid delivery of an active ad, with a contact that is made up for the tests."""
+    ad = {"title": f"Title of {event_id}", "contactList": [{"email": MADE_UP_EMAIL}]}
+    return {
+        "arrival_seq": seq,
+        "source_event_id": event_id,
+        "source_job_id": job_id,
+        "source_status": "ACTIVE",
+        "source_updated_at": day(updated),
+        "received_at": day(20, seq % 24),
+        "payload": json.dumps(ad),
+    } | columns
+
+
+def page(seq, items=(), link=None, **columns):
+    """A successful response with the given items and next link."""
+    return {
+        "page_seq": seq,
+        "feed_name": "main",
+        "feed_url": "https://jobs.example/v2/changes",
+        "status_code": 200,
+        "body": json.dumps({"id": f"p{seq}", "items": items, "next_url": link}),
+        "fetched_at": day(20, seq % 24),
+    } | columns
+
+
+def item(event_id, job_id="ad", updated=1):
+    """A feed item for an active ad, with a contact that is made up for the tests."""
+    ad = {"uuid": job_id, "status": "ACTIVE", "contactList": [{"email": MADE_UP_EMAIL}]}
+    ad |= {"title": "Data Engineer", "employer": {"name": "Acme"}, "published": "2026-01-01T00:00:00Z"}
+    return {"id": event_id, "date_modified": day(updated).isoformat(), "ad": ad}
+
+
+def current_ad(job_id, status="ACTIVE", **ad):
+    """A current row whose payload has the given fields."""
+    return {
+        "source_job_id": job_id,
+        "latest_event_id": 1,
+        "source_status": status,
+        "first_seen_at": day(1),
+        "last_seen_at": day(2),
+        "current_payload": json.dumps(ad),
+    }

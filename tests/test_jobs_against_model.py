@@ -70,7 +70,7 @@ MODELS = {
 
 
 @pytest.mark.parametrize("job", MODELS, ids=job_name)
-def test_job_has_the_same_rows(spark, data_dir, job):
+def test_job_has_the_same_rows(job, data_dir, result):
     # The values of these two columns are the library's own choice, and have tests of their own.
-    result = job(spark, data_dir).drop("location_id", "confidence")
-    assert_same_rows(tuples(result), MODELS[job](read_tables(data_dir)))
+    columns = [name for name in result.column_names if name not in ("location_id", "confidence")]
+    assert_same_rows(tuples(result.select(columns)), MODELS[job](read_tables(data_dir)))
