@@ -5,6 +5,7 @@ The exit status is 0 on success, and 1 if input was rejected or a check did not
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -69,6 +70,8 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("jobtide").setLevel(logging.INFO)
     try:
         options.command(options)
     except JobtideError as error:
@@ -113,9 +116,9 @@ def _follow(options: argparse.Namespace) -> None:
     table, make_writer = _STREAMS[options.input]
     spark = _session()
     store = TableStore(spark, options.store).starting_from(None, *quality.INGESTION_TABLES)
-    writer = make_writer(table.stream(spark, options.landing, options.format), store, options.strict)
+    stream = table.stream(spark, options.landing, options.format)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    writer.trigger(**trigger).start().awaitTermination()
+    make_writer(stream, store, options.strict).trigger(**trigger).start().awaitTermination()
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -153,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("landing", help="the folder in which files land")
     follow.add_argument("store")
     follow.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
-    follow.add_argument("--every", help="keep running, e.g. '1 minute'; by default catch up and stop")
+    follow.add_argument("--every", help="e.g. '1 minute'; without it, catch up and stop")
 
     show = command("show", _show)
     show.add_argument("store")

@@ -1,32 +1,33 @@
 """Time arithmetic in UTC, whatever the time zone of the session."""
 
-MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 _HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
 _RFC_3339 = (
     rf"\A\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:[0-5]\d(\.\d+)?([Zz]|[+-]{_HOUR_AND_MINUTE})\z"
 )
+_IN_CALENDAR = (
+    "BETWEEN TIMESTAMP '0001-01-01T00:00:00Z' AND TIMESTAMP '9999-12-31T23:59:59.999999Z'"
+)
 
 
 def parse_rfc3339(text: str) -> str:
     """The instant that RFC 3339 text names, or null for anything else.
 
     The offset is applied by hand, because the standard allows offsets beyond Spark's 18 hours.
-    Digits beyond microseconds are cut off, and the year 0000 counts as invalid.
+    Digits beyond microseconds are cut off. An instant outside the years 1 to 9999 is null.
     """
     is_utc = f"right({text}, 1) IN ('Z', 'z')"
     clock = f"substr({text}, 12, length({text}) - IF({is_utc}, 12, 17))"
     as_if_utc = f"try_cast(concat(left({text}, 10), 'T', {clock}, 'Z') AS TIMESTAMP)"
     offset = f"try_cast(IF({is_utc}, '00:00', right({text}, 6)) AS INTERVAL HOUR TO MINUTE)"
-    is_valid = f"{text} RLIKE r'{_RFC_3339}' AND NOT startswith({text}, '0000')"
-    return f"IF({is_valid}, {as_if_utc} - {offset}, NULL)"
+    instant = f"{as_if_utc} - {offset}"
+    return f"IF({text} RLIKE r'{_RFC_3339}' AND {instant} {_IN_CALENDAR}, {instant}, NULL)"
 
 
 def utc_date(instant: str) -> str:
     """The UTC calendar date of a timestamp."""
-    micros = f"unix_micros({instant})"
-    midnight = f"{micros} - pmod({micros}, {MICROS_PER_DAY})"
-    return f"date_from_unix_date(int(({midnight}) DIV {MICROS_PER_DAY}))"
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_SECONDS_PER_DAY})))"
 
 
 def micros_between(start: str, end: str) -> str:
@@ -41,4 +42,4 @@ def seconds_between(start: str, end: str) -> str:
 
 def is_older_than(instant: str, days: int, now: str) -> str:
     """True if ``instant`` lies strictly more than ``days`` times 24 hours before ``now``."""
-    return f"({micros_between(instant, now)} > {days * MICROS_PER_DAY})"
+    return f"({micros_between(instant, now)} > {days * _SECONDS_PER_DAY * 1_000_000})"

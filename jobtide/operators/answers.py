@@ -54,7 +54,7 @@ def quote_claims(questions: DataFrame, evidence: DataFrame, ads: DataFrame) -> D
 
 
 def score_claims(claims: DataFrame, ads: DataFrame) -> DataFrame:
-    """Add ``support``: the share of a claim's words found in the ad it cites, 0 if there is none."""
+    """Add ``support``: the share of a claim's words found in the ad that it cites."""
     cited = ads.select("source_job_id", *named(ad_words=_AD_WORDS))
     claimed = f"array_distinct({words('claim')})"
     support = ratio(f"size(array_intersect({claimed}, nvl(ad_words, array())))", f"size({claimed})")
@@ -87,14 +87,15 @@ def compose_answers(
         .groupBy("question_id")
         .agg(*named(skills="sort_array(collect_list(canonical_skill_name))"))
     )
-    refusals = {"no_evidence": "cited IS NULL", "off_topic": f"term_coverage < {min_coverage}D"}
+    refusals = {"no_evidence": "cited IS NULL", "weak_support": f"term_coverage < {min_coverage}D"}
     lines = r"array_join(transform(cited, c -> c.claim || ' [' || c.source_job_id || ']'), '\n')"
     coverage = ratio("size(nvl(covered, array()))", f"size({_TOPIC_WORDS})")
     return (
         questions.select("question_id", "question_text")
         .join(citations, "question_id", "left")
         .join(skills, "question_id", "left")
-        .select("*", *named(term_coverage=f"nvl({coverage}, 0D)", refusal_reason=first_match(refusals)))
+        .select("*", *named(term_coverage=f"coalesce({coverage}, 0D)"))
+        .select("*", *named(refusal_reason=first_match(refusals)))
         .selectExpr(
             "question_id",
             "question_text",
@@ -106,4 +107,5 @@ def compose_answers(
             "term_coverage",
             "IF(answered, mean_support, NULL) AS faithfulness",
         )
+        .orderBy("question_id")
     )

@@ -159,9 +159,10 @@ def verify_store(log: DataFrame, current: DataFrame, progress: DataFrame) -> Dat
 
 def require_passed(checks: DataFrame) -> None:
     """Raise :class:`RejectedInputError` if any row of a violation count did not pass."""
-    failed = checks.where("NOT passed").collect()
-    if failed:
-        raise RejectedInputError({f"{r.table_name}.{r.rule_name}": r.violation_count for r in failed})
+    failed = checks.where("NOT passed")
+    counts = dict(failed.selectExpr("table_name || '.' || rule_name", "violation_count").collect())
+    if counts:
+        raise RejectedInputError(counts)
 
 
 def _sharing_any_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,8 +7,8 @@ import math
 import re
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from jobtide.functions.numbers import percentage, ratio
 from jobtide.operators.joins import with_totals
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.market import CITY_OR_UNKNOWN
+from jobtide.sources.scratch import materialize
 
 MAIN_FAMILIES = ("Data Engineering", "Applied AI", "Analytics", "Computer Vision")
 
@@ -61,14 +62,11 @@ def skill_pairs(ads: DataFrame) -> DataFrame:
     many ads is expanded once, and the pairs are summed as they stream out of it.
     """
     active = ads.where("active_status")
-    lists = active.groupBy(*named(skills=f"sort_array({_DISTINCT_SKILLS})")).agg(
-        *named(ads="count(*)")
-    )
-    listed = lists.selectExpr("ads", "skills", "posexplode(skills) AS (position, skill)")
-    singles = listed.groupBy("skill").agg(*named(ads="sum(ads)"))
-    later_skill = "explode(slice(skills, position + 2, size(skills)))"
+    listed = _single_skills(_distinct_lists(active))
+    singles = listed.groupBy(*named(skill="skill_set[0]")).agg(*named(ads="sum(ads)"))
     pairs = (
-        listed.select("ads", *named(skill_a="skill", skill_b=later_skill))
+        _with_one_more_skill(listed)
+        .selectExpr("skill_set[0] AS skill_a", "skill_set[1] AS skill_b", "ads")
         .groupBy("skill_a", "skill_b")
         .agg(*named(pair_count="sum(ads)"))
         .join(singles.toDF("skill_a", "ads_a"), "skill_a")
@@ -81,23 +79,24 @@ def skill_pairs(ads: DataFrame) -> DataFrame:
 
 
 def frequent_skill_sets(ads: DataFrame, min_support: float = 0.005, min_ads: int = 5) -> DataFrame:
-    """Every set of two or more skills that enough active ads list in full, found by FP-growth."""
-    lists = ads.where("active_status").select(*named(skills=_DISTINCT_SKILLS))
-    all_ads, combining_ads = lists.selectExpr("count(*)", "count_if(size(skills) > 1)").first()
-    threshold = max(min_ads, math.ceil(Fraction(str(min_support)) * all_ads), 1)
-    if combining_ads < threshold:
-        sets = lists.select(*named(items="skills", freq="0L")).where("false")
-    else:
-        # The miner rounds support times rows up, so half an ad less lands exactly on the threshold.
-        miner = FPGrowth(itemsCol="skills", minSupport=(threshold - 0.5) / combining_ads)
-        sets = miner.fit(lists.where("size(skills) > 1")).freqItemsets
-    return sets.where("size(items) > 1").select(
-        *named(
-            skill_set="sort_array(items)",
-            set_size="size(items)",
-            ad_count="freq",
-            support=ratio("freq", f"{all_ads}L"),
-        )
+    """Every set of two or more skills that enough active ads list in full.
+
+    Sets are counted size by size, and only frequent ones are extended. Tasks hold just counts,
+    whereas FP-growth would gather all lists with a popular skill into one tree in one task.
+    """
+    lists = materialize(_distinct_lists(ads.where("active_status")))
+    all_ads = lists.selectExpr("coalesce(sum(ads), 0)").first()[0]
+    threshold = max(min_ads, math.ceil(Fraction(str(min_support)) * all_ads))
+    held, by_size = _single_skills(lists), []
+    while not (by_size and by_size[-1].isEmpty()):
+        counts = held.groupBy("skill_set").agg(*named(ad_count="sum(ads)"))
+        by_size.append(materialize(counts.where(f"ad_count >= {threshold}")))
+        held = _with_one_more_skill(held.join(by_size[-1], "skill_set", "left_semi"))
+    return (
+        reduce(DataFrame.union, by_size)
+        .selectExpr("skill_set", "size(skill_set) AS set_size", "ad_count")
+        .where("set_size > 1")
+        .select("*", *named(support=ratio("ad_count", f"{all_ads}L")))
     )
 
 
@@ -134,12 +133,10 @@ def role_skill_profiles(ads: DataFrame, families: Sequence[str] = MAIN_FAMILIES)
     totals = "struct(" + ", ".join(f"{count} AS `{name}`" for name, count in counts.items()) + ")"
     shares = {family: ratio(f"`{name}`", f"totals.`{name}`") for family, name in columns.items()}
     highest = f"array_max(array({', '.join(shares.values())}))"
+    leader = first_match({family: f"{share} = {highest}" for family, share in shares.items()})
+    shown = {f"{name}_percentage": percentage(f"`{name}`", f"totals.`{name}`") for name in counts}
     return with_totals(per_skill, chosen, totals=totals).select(
-        "skill",
-        *named(
-            **{f"{name}_percentage": percentage(f"`{name}`", f"totals.`{name}`") for name in counts},
-            leading_family=first_match({f: f"{share} = {highest}" for f, share in shares.items()}),
-        ),
+        "skill", *named(**shown, leading_family=leader)
     )
 
 
@@ -163,8 +160,9 @@ def role_growth(ads: DataFrame, period_days: int = 90) -> DataFrame:
     trends = {"growing": f"{change} > 0", "shrinking": f"{change} < 0"}
     return (
         with_totals(ads, ads, latest_date="max(publication_date)")
+        .select("role_family", *named(period=period))
         .groupBy("role_family")
-        .agg(*named(recent_count=f"count_if({period} = 0)", earlier_count=f"count_if({period} = 1)"))
+        .agg(*named(recent_count="count_if(period = 0)", earlier_count="count_if(period = 1)"))
         .select(
             "*",
             *named(
@@ -203,3 +201,22 @@ def approx_distinct_employers(ads: DataFrame) -> DataFrame:
             "approx_employers",
         )
     )
+
+
+def _distinct_lists(ads: DataFrame) -> DataFrame:
+    """Each sorted list of distinct skills, with the number of ads that have it."""
+    return ads.groupBy(*named(skills=f"sort_array({_DISTINCT_SKILLS})")).agg(*named(ads="count(*)"))
+
+
+def _single_skills(lists: DataFrame) -> DataFrame:
+    empty_sets = lists.selectExpr("ads", "skills AS later", "CAST(array() AS ARRAY<STRING>)")
+    return _with_one_more_skill(empty_sets.toDF("ads", "later", "skill_set"))
+
+
+def _with_one_more_skill(held: DataFrame) -> DataFrame:
+    """Extend each ``skill_set`` by each of the skills that come ``later`` in the same list."""
+    return held.selectExpr("*", "posexplode(later) AS (position, skill)").selectExpr(
+        "ads",
+        "slice(later, position + 2, size(later)) AS later",
+        "concat(skill_set, array(skill)) AS skill_set",
+    )

@@ -10,52 +10,53 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.functions.text import TERM_CHARACTERS, fold_case, has_contact_data, sentences
-from jobtide.operators.skills import TITLE_AND_DESCRIPTION, extract_skills, skill_terms
+from jobtide.operators.skills import extract_skills, skill_terms
 from jobtide.sources.scratch import materialize
 
 # A word may start with a dot and hold dots and hyphens. Any other sign is a token of its own.
 _RUN = f"[{TERM_CHARACTERS}]++"
 _WORD = rf"(?:(?<![{TERM_CHARACTERS}])\.)?{_RUN}(?:[.-]{_RUN})*+"
 
-# Every slot starts out with this many imagined non-skills, so that rare slots count for little.
-_SLOT_PRIOR = 2
+# How many phrases a slot must hold before its own record counts as much as the prior.
+_PRIOR_WEIGHT = 2
+
+_LOWEST_LISTED_CONFIDENCE = 0.1
 
 
 def discover_skill_terms(
     ads: DataFrame,
     catalog: DataFrame,
-    min_confidence: float = 0.2,
+    min_confidence: float = 0.3,
     min_ads: int = 2,
     max_words: int = 3,
 ) -> DataFrame:
     """Phrases outside the catalogue that behave like skills, the likeliest first.
 
-    ``confidence`` is the share of catalogue terms among the phrases that fill the same slots,
-    averaged over the phrase's mentions. Each proposal comes with one ad and sentence as evidence.
+    ``confidence`` is the share of catalogue terms in the slots that the phrase fills, discounted if
+    it fills only few different slots. From ``min_confidence`` up the ``verdict`` is ``propose``,
+    and just below it ``doubtful``. Each phrase comes with one ad and sentence as evidence.
     """
     texts = materialize(ads.select("source_job_id", "title", "description"))
     known = skill_terms(catalog).select("term").distinct().withColumn("is_known", F.lit(True))
     mentions = materialize(
         _phrases_in_slots(texts, max_words)
-        .groupBy("term", "slot")
+        .groupBy("term", "slot", "field")
         .agg(*named(mentions="count(*)"))
         .join(known, "term", "left")
     )
-    slots = materialize(
-        mentions.groupBy("slot")
-        .agg(*named(skill_share=f"count(is_known) / (count(*) + {_SLOT_PRIOR})"))
-        .where("skill_share > 0")
-    )
-    proposals = materialize(
+    confidence = "sum(mentions * skill_share) / sum(mentions) * count(*) / (count(*) + 1)"
+    candidates = materialize(
         mentions.where("is_known IS NULL")
-        .join(slots, "slot", "left")
+        .join(materialize(_skill_slots(mentions)), ["slot", "field"], "left")
         .groupBy("term")
-        .agg(*named(confidence="round(sum(mentions * skill_share) / sum(mentions), 4)"))
-        .where(F.col("confidence") >= min_confidence)
+        .agg(*named(confidence=f"round({confidence}, 4)"))
+        .where(F.col("confidence") >= min(min_confidence, _LOWEST_LISTED_CONFIDENCE))
         .where(rf"term RLIKE r'\p{{L}}' AND NOT {has_contact_data('term')}")
     )
+    verdict = f"IF(confidence >= {min_confidence}D, 'propose', 'doubtful')"
     return (
-        proposals.join(_evidence(texts, proposals), "term")
+        candidates.select("*", *named(verdict=verdict))
+        .join(_evidence(texts, candidates), "term")
         .where(F.col("ad_count") >= min_ads)
         .orderBy(F.desc("confidence"), "term")
     )
@@ -63,39 +64,54 @@ def discover_skill_terms(
 
 def _phrases_in_slots(texts: DataFrame, max_words: int) -> DataFrame:
     """Every run of up to ``max_words`` words, with a hash of the tokens on either side."""
-    plain = rf"regexp_replace({fold_case(TITLE_AND_DESCRIPTION)}, r'</?[a-z][^<>]*>|\n', ' ¶ ')"
+    plain = rf"regexp_replace({fold_case('text')}, r'\A|</?[a-z][^<>]*>|\z', ' ¶ ')"
     token = rf"r'({_WORD})|[^ ]'"
     return (
-        texts.select(
+        texts.selectExpr("posexplode(array(title, description)) AS (field, text)")
+        .select(
+            "field",
             *named(
                 plain=plain,
                 tokens=f"regexp_extract_all(plain, {token}, 0)",
                 words=f"regexp_extract_all(plain, {token}, 1)",
-            )
+            ),
         )
-        .selectExpr("tokens", "words", "posexplode_outer(words) AS (start, word)")
+        .selectExpr("*", "posexplode_outer(words) AS (start, word)")
         .where("word != ''")
-        .select("*", *named(span=f"explode(sequence(1, {max_words}))"))
-        .where("start + span <= size(words) AND NOT array_contains(slice(words, start + 1, span), '')")
-        .select(
-            *named(
-                term="array_join(slice(words, start + 1, span), ' ')",
-                slot="xxhash64(nvl(get(tokens, start - 1), '¶'), nvl(get(tokens, start + span), '¶'))",
-            )
+        .selectExpr("*", f"explode(sequence(1, {max_words})) AS span")
+        .selectExpr("*", "slice(words, start + 1, span) AS phrase")
+        .where("NOT array_contains(phrase, '')")
+        .selectExpr(
+            "field",
+            "array_join(phrase, ' ') AS term",
+            "xxhash64(get(tokens, start - 1), get(tokens, start + span)) AS slot",
         )
     )
 
 
-def _evidence(texts: DataFrame, proposals: DataFrame) -> DataFrame:
-    """For each proposal, the ads that use it and a quotable sentence from one of them."""
-    as_catalog = proposals.selectExpr(
+def _skill_slots(mentions: DataFrame) -> DataFrame:
+    """Each slot's share of catalogue terms in one field, with its share in both as the prior."""
+    both_fields = "OVER (PARTITION BY slot)"
+    prior = f"sum(known) {both_fields} / (sum(phrases) {both_fields} + {_PRIOR_WEIGHT})"
+    share = f"(known + {_PRIOR_WEIGHT} * {prior}) / (phrases + {_PRIOR_WEIGHT})"
+    return (
+        mentions.groupBy("slot", "field")
+        .agg(*named(known="count(is_known)", phrases="count(*)"))
+        .select("slot", "field", *named(skill_share=share))
+        .where("skill_share > 0")
+    )
+
+
+def _evidence(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each candidate, the ads that use it and a quotable sentence from one of them."""
+    as_catalog = candidates.selectExpr(
         "0L AS skill_id", "term AS canonical_skill_name", "CAST(NULL AS ARRAY<STRING>) AS aliases"
     )
     usage = (
         extract_skills(texts, as_catalog)
         .groupBy(*named(term="canonical_skill_name"))
-        .agg(*named(ad_count="count(*)", example="min(struct(source_job_id, evidence_text))"))
-        .selectExpr("term", "ad_count", "example.source_job_id", "example.evidence_text AS spelling")
+        .agg(*named(ad_count="count(*)", example="min((source_job_id, evidence_text AS spelling))"))
+        .select("term", "ad_count", "example.*")
     )
     quotable = f"contains(sentence, spelling) AND NOT {has_contact_data('sentence')}"
     candidates = f"concat({sentences('title')}, {sentences('description')})"

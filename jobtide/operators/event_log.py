@@ -107,8 +107,8 @@ def classify_deliveries(numbered: DataFrame, log: DataFrame, scope: BatchScope)
         "source_event_id",
         *named(delivery_id="event_id", claim=_claim("event_id", "ingested_at", "log")),
     )
-    own_claim = f"IF(reject_reason IS NULL, {_claim('delivery_id', 'received_at', 'delivery')}, NULL)"
-    delivered = numbered.drop("payload").distinct().select("*", *named(claim=own_claim))
+    claim = f"IF(reject_reason IS NULL, {_claim('delivery_id', 'received_at', 'delivery')}, NULL)"
+    delivered = numbered.drop("payload").distinct().select("*", *named(claim=claim))
     claims = delivered.unionByName(stored, allowMissingColumns=True)
     outcome = "coalesce(reject_reason, IF(earlier IS NULL, 'inserted', 'duplicate'))"
     kept = "IF(reject_reason IS NULL, coalesce(earlier, claim), NULL)"

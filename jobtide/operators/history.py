@@ -44,7 +44,7 @@ def versions(
 
 
 def event_history(log: DataFrame) -> DataFrame:
-    """Every event with its place in the ad's history, and whether it changed content or came late."""
+    """Every event with its place in the ad's history, flagged if it changed content or is late."""
     return (
         OrderedGroups.of(log.drop("payload"), ["source_job_id"], ["event_id"])
         .with_running(

@@ -4,7 +4,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import any_of, first_match, literal, named
 from jobtide.functions.numbers import ratio
@@ -120,7 +119,7 @@ def score_labels(predictions: DataFrame, hand_labels: DataFrame) -> DataFrame:
         .agg(*named(ads="count(*)"))
     )
     return (
-        confusion.withColumn("label_value", F.expr("explode(array_distinct(array(expected, actual)))"))
+        confusion.selectExpr("*", "explode(array_distinct(array(expected, actual))) AS label_value")
         .groupBy("label_name", "label_value")
         .agg(
             *named(

@@ -39,7 +39,7 @@ _FEATURES = f"""array_distinct(concat(
 
 def label_examples(ads: DataFrame, hand_labels: DataFrame, label_name: str) -> DataFrame:
     """Every ad with its ``features``, its latest hand ``label`` and its ``data_split``."""
-    labels = hand_labels.selectExpr("label_id", "source_job_id", f"{label_name} AS label", "held_out")
+    labels = hand_labels.select("label_id", "source_job_id", "held_out", *named(label=label_name))
     split = "CASE WHEN label IS NULL THEN 'unlabelled' WHEN held_out THEN 'test' ELSE 'train' END"
     return (
         ads.select(

@@ -44,7 +44,7 @@ def run_metrics(runs: DataFrame, judged_deliveries: DataFrame) -> DataFrame:
 
 
 def feed_poll_health(validated_pages: DataFrame) -> DataFrame:
-    """Per feed: poll outcomes, the last HTTP status, and the current and longest failure streaks."""
+    """Per feed: poll outcomes, the last status, and the current and longest failure streaks."""
     polls = materialize(
         validated_pages.select("feed_name", "page_seq", "fetched_at", "status_code", "outcome")
     )
@@ -126,13 +126,14 @@ def ad_quality_report(current: DataFrame, stale_days: int = 30) -> DataFrame:
         "expired_but_open": f"expiry_date < {utc_date('now')}",
         "stale": is_older_than("last_seen_at", stale_days, "now"),
     }
+    checks_by_scope = {"true": checks_of_all_ads, "active_status": checks_of_open_ads}
     results = ", ".join(
         f"""struct(
             {literal(name)} AS check_name,
             count_if({is_tested}) AS checked_count,
             count_if({is_tested} AND {fails}) AS failed_count
         )"""
-        for is_tested, checks in (("true", checks_of_all_ads), ("active_status", checks_of_open_ads))
+        for is_tested, checks in checks_by_scope.items()
         for name, fails in checks.items()
     )
     ads = with_ad_fields(current, "sector", *EXPECTED_FIELDS)

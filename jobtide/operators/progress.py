@@ -46,6 +46,10 @@ def advance_progress(progress: DataFrame, split_pages: DataFrame) -> DataFrame:
             )
         )
         .selectExpr(
-            "feed_name", "cursor.*", "last_successful_poll_at", "last_event_source_time", "updated_at"
+            "feed_name",
+            "cursor.*",
+            "last_successful_poll_at",
+            "last_event_source_time",
+            "updated_at",
         )
     )

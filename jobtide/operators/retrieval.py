@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
@@ -125,7 +125,8 @@ def approx_retrieve_evidence(
     scored = _best_per_tile(
         materialize(in_cells(questions, probed_cells)), materialize(in_cells(ads, own_cell)), rule
     )
-    return _ranked(scored, rule).select("question_id", "source_job_id", "evidence_rank", "similarity")
+    evidence = _ranked(scored, rule)
+    return evidence.select("question_id", "source_job_id", "evidence_rank", "similarity")
 
 
 def _ranked(scored: DataFrame, rule: EvidenceRule) -> DataFrame:
@@ -139,8 +140,7 @@ def _best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) ->
     """Score questions against the equally long ads of the same ``cell``, cut into bounded tiles."""
     tile_rows = min(_MAX_TILE_ROWS, setting(ads.sparkSession, SLICE_ROWS))
     cell = ["length", "cell"]
-    questions = questions.select("question_id", "embedding", "cell", *named(length="size(embedding)"))
-    ads = ads.select("source_job_id", "embedding", "cell", *named(length="size(embedding)"))
+    questions, ads = (rows.withColumn("length", F.size("embedding")) for rows in (questions, ads))
     # At most _MAX_CELLS rows, and one more for each other vector length that both sides have.
     grid = F.broadcast(
         questions.selectExpr(*cell, "true AS is_question")
@@ -155,11 +155,13 @@ def _best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) ->
         .where("question_tiles > 0 AND ad_tiles > 0")
     )
 
-    def tiled(rows: DataFrame, key: str, own: str, other: str):
-        tiles = {own: f"pmod(xxhash64({key}), {own}s)", other: f"explode(sequence(0, {other}s - 1))"}
+    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
+        """Put each row into one tile of its own side and every tile of the other."""
         return (
             rows.join(grid, cell)
-            .select(key, "embedding", *cell, *named(**tiles))
+            .withColumn(own, F.expr(f"pmod(xxhash64({key}), {own}s)"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            .select(key, "embedding", *cell, own, other)
             .groupBy(*cell, "question_tile", "ad_tile")
         )
 
@@ -181,15 +183,15 @@ def _score_tile(questions: pa.Table, ads: pa.Table, rule: EvidenceRule) -> pa.Ta
     found = [_best_rows(matrix, vector, rule) for vector in unit_rows(questions["embedding"])]
     rows, similarities = zip(*found, strict=True)
     asked_by = np.repeat(questions["question_id"].to_numpy(), [len(best) for best in rows])
-    columns = [asked_by, ads["source_job_id"].take(np.concatenate(rows)), np.concatenate(similarities)]
-    return pa.table(columns, schema=_SCORED)
+    found_ids = ads["source_job_id"].take(np.concatenate(rows))
+    return pa.table([asked_by, found_ids, np.concatenate(similarities)], schema=_SCORED)
 
 
 def _best_rows(
     matrix: np.ndarray, vector: np.ndarray, rule: EvidenceRule
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions and similarities of a vector's evidence; ties go to the earlier row."""
-    # A matrix product may round equal rows differently, so it only makes the shortlist.
+    # A matrix product may score equal rows slightly apart, so it only makes the shortlist.
     rough = matrix @ vector
     k = min(rule.k, len(rough))
     floor = max(np.partition(rough, -k)[-k], rule.min_similarity)

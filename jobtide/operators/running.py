@@ -41,7 +41,7 @@ class Running:
 
 def running_sum(value: str) -> Running:
     """The sum of a non-null ``value`` up to and including the row."""
-    total = "{value} + coalesce({near}, 0) + coalesce({far}, 0)"
+    total = "({value}) + coalesce({near}, 0) + coalesce({far}, 0)"
     return Running(value, "sum({value})", "sum({value}) " + _EARLIER_ROWS, total)
 
 
@@ -52,7 +52,8 @@ def row_position() -> Running:
 
 def max_before(value: str) -> Running:
     """The largest ``value`` among earlier rows."""
-    return Running(value, "max({value})", "max({value}) " + _EARLIER_ROWS, "greatest({near}, {far})")
+    scan = "max({value}) " + _EARLIER_ROWS
+    return Running(value, "max({value})", scan, "greatest({near}, {far})")
 
 
 def first_before(value: str) -> Running:
@@ -124,36 +125,16 @@ class OrderedGroups:
 
     def with_running(self, **columns: Running) -> "OrderedGroups":
         """Add the named window functions as columns."""
-        values = {f"_value_{name}": column.value for name, column in columns.items()}
-        valued = self.rows.select("*", *named(**values))
-        window = _window(self._partition, self.order)
-        near = {
-            f"_near_{name}": column.scan.format(value=f"_value_{name}", window=window)
-            for name, column in columns.items()
-        }
-        scanned = valued.select("*", *named(**near))
-        if self.is_sliced:
-            same_slice = [F.expr(f"{key} <=> _of_{key}") for key in (*self.keys, "_slice")]
-            scanned = scanned.join(F.broadcast(self._carried(valued, columns)), same_slice, "left")
-        results = {
-            name: column.combine.format(
-                value=f"_value_{name}",
-                near=f"_near_{name}",
-                far=f"_far_{name}" if self.is_sliced else "NULL",
-            )
-            for name, column in columns.items()
-        }
-        return replace(self, rows=scanned.select(*self.rows.columns, *named(**results)))
-
-    def to_frame(self) -> DataFrame:
-        """The rows, in no particular order."""
-        return self.rows.drop("_slice", "_is_large")
+        return replace(self, rows=self._scan(self.rows, columns))
 
     def sorted_with_running(self, **columns: Running) -> DataFrame:
         """Add window functions and sort by keys and order, with one range shuffle serving both."""
-        ranged = replace(self, rows=self.rows.repartitionByRange(*self._partition))
-        rows = ranged.with_running(**columns).rows.orderBy(*self._partition, *self.order)
-        return replace(self, rows=rows).to_frame()
+        scanned = self._scan(self.rows.repartitionByRange(*self._partition), columns)
+        return replace(self, rows=scanned.orderBy(*self._partition, *self.order)).to_frame()
+
+    def to_frame(self) -> DataFrame:
+        """The rows, without the columns that slicing added."""
+        return self.rows.drop("_slice", "_is_large")
 
     @property
     def _partition(self) -> tuple[str, ...]:
@@ -197,10 +178,31 @@ class OrderedGroups:
             rows = rows.withColumn("_slice", F.expr(f"_slice + IF({is_past}, {step}, 0)"))
         return replace(self, rows=rows.drop("_group", "_cuts"), is_sliced=True)
 
-    def _carried(self, valued: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _scan(self, rows: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        window = _window(self._partition, self.order)
+        near = {
+            f"_near_{name}": column.scan.format(value=column.value, window=window)
+            for name, column in columns.items()
+        }
+        scanned = rows.select("*", *named(**near))
+        if self.is_sliced:
+            same_slice = [F.expr(f"{key} <=> _of_{key}") for key in (*self.keys, "_slice")]
+            scanned = scanned.join(F.broadcast(self._carried(columns)), same_slice, "left")
+        results = (
+            column.combine.format(
+                value=column.value,
+                near=f"_near_{name}",
+                far=f"_far_{name}" if self.is_sliced else "NULL",
+            )
+            + f" AS {name}"
+            for name, column in columns.items()
+        )
+        return scanned.selectExpr(*rows.columns, *results)
+
+    def _carried(self, columns: dict[str, Running]) -> DataFrame:
         """What each slice of a large group needs to know about the group's other slices."""
         summaries = {
-            name: column.summary.format(value=f"_value_{name}", order=self._order_value)
+            name: column.summary.format(value=column.value, order=self._order_value)
             for name, column in columns.items()
         }
         window = _window(self.keys, ["_slice"])
@@ -210,7 +212,7 @@ class OrderedGroups:
         }
         slice_keys = {f"_of_{key}": key for key in (*self.keys, "_slice")}
         return (
-            valued.where("_is_large")
+            self.rows.where("_is_large")
             .groupBy(*slice_keys.values())
             .agg(*named(**summaries))
             .select(*named(**slice_keys, **far))

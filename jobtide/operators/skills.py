@@ -17,7 +17,7 @@ from jobtide.functions.text import (
 from jobtide.operators.joins import join_on_anchor
 
 # Cleaned text holds no line break, so nothing can match across the two fields.
-TITLE_AND_DESCRIPTION = r"concat(coalesce(title, ''), '\n', coalesce(description, ''))"
+_BOTH_FIELDS = r"concat(coalesce(title, ''), '\n', coalesce(description, ''))"
 
 # A proper name is stronger evidence than an alias, and the title than the description.
 _CONFIDENCE = "(IF(by_name, 9, 7) + IF(leftmost.in_title, 1, 0)) / 10"
@@ -52,7 +52,7 @@ def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
     texts = ads.select(
         "source_job_id",
         *named(
-            marked=mark_term_edges(TITLE_AND_DESCRIPTION),
+            marked=mark_term_edges(_BOTH_FIELDS),
             folded=fold_case("marked"),
             title_end=r"instr(marked, '\n')",
         ),

@@ -75,7 +75,10 @@ def _categories(raw: str) -> str:
 
 _PLACE = J.record(**{level: J.string(level) for level in PLACE_LEVELS})
 _CATEGORY = J.record(
-    type=J.string("type"), code=J.string("code"), name=J.string("name"), score=J.number_text("score")
+    type=J.string("type"),
+    code=J.string("code"),
+    name=J.string("name"),
+    score=J.number_text("score"),
 )
 _POSITION_COUNT = J.record(number=J.number_text("positionCount"), text=J.string("positionCount"))
 

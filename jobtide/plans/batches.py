@@ -85,9 +85,10 @@ def store_events(tables: Transaction, deliveries: DataFrame, strict: bool = Fals
         if strict:
             _refuse_any(_delivery_rejects(batch.decisions))
         decisions = _journal(tables, APPEND_JOURNAL, batch.decisions)
+        events = event_log.new_events(batch.numbered, decisions)
         _, rejects = run_concurrently(
             tables.spark,
-            lambda: tables.append(FEED_EVENTS.name, event_log.new_events(batch.numbered, decisions)),
+            lambda: tables.append(FEED_EVENTS.name, events),
             lambda: _quarantine(tables, _delivery_rejects(decisions)),
         )
     return StoredBatch(decisions, rejects)

@@ -23,12 +23,12 @@ def audit_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accept or reject each response by its URL, HTTP status, JSON structure and next link."""
-    columns = ("page_seq", "feed_name", "outcome", "item_count", "next_url", "etag", "last_modified")
-    return _validated(spark, data_dir).selectExpr(*columns).distinct()
+    validated = _validated(spark, data_dir)
+    return validated.drop("fetched_at", "status_code", "resolved_url", "link_error").distinct()
 
 
 def resolve_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each otherwise sound page, its resolved next link, the link's fault, or the feed's end."""
+    """Each otherwise sound page's resolved next link, the link's fault, or the feed's end."""
     return (
         _validated(spark, data_dir)
         .where("outcome IN ('accepted', 'invalid_next_url')")

@@ -119,6 +119,7 @@ def resume_interrupted_ingest(
     only what was committed, and ends exactly where an uninterrupted run would.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
+    deliveries = DELIVERIES.read(spark, data_dir)
     batch_numbers = count(1)
 
     def fail_in_second_batch() -> None:
@@ -126,9 +127,9 @@ def resume_interrupted_ingest(
             raise _RehearsedFailure
 
     with suppress(_RehearsedFailure):
-        ingest_in_batches(store, DELIVERIES.read(spark, data_dir), batch_count, fail_in_second_batch)
+        ingest_in_batches(store, deliveries, batch_count, fail_in_second_batch)
     restarted = TableStore(spark, store.root)
-    ingest_in_batches(restarted, DELIVERIES.read(spark, data_dir), batch_count=1)
+    ingest_in_batches(restarted, deliveries, batch_count=1)
 
     pointers = restarted.read(CURRENT_ADS.name).selectExpr(
         "latest_event_id AS event_id", "source_job_id", "true AS is_current"

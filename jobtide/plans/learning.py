@@ -1,5 +1,7 @@
 """Learning labels and skills from advertisement text, and measuring the keyword rules."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import discovery
@@ -10,6 +12,8 @@ from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import AD_LABELS, SKILL_CATALOG
 
+_LOGGER = logging.getLogger(__name__)
+
 
 def learn_label(
     spark: SparkSession, data_dir: str, label_name: str, output_dir: str | None = None
@@ -27,7 +31,8 @@ def learn_label(
         examples = materialize(examples, scratch)
         model = TextClassifier.fit(examples.where("data_split = 'train'"))
         predictions = tables.replace(f"{label_name}_predictions", model.predict(examples))
-        tables.replace(f"{label_name}_accuracy", held_out_accuracy(predictions))
+        accuracy = tables.replace(f"{label_name}_accuracy", held_out_accuracy(predictions))
+    _LOGGER.info("%s on the held-out ads: %s", label_name, accuracy.first().asDict())
     return predictions.selectExpr(
         "source_job_id",
         "data_split",

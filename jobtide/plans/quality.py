@@ -93,7 +93,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, repeats)
 
 
-def guard_event_deletions(spark: SparkSession, data_dir: str, retention_days: int = 90) -> DataFrame:
+def guard_event_deletions(
+    spark: SparkSession, data_dir: str, retention_days: int = 90
+) -> DataFrame:
     """Vet a clean-up of old events, without deleting any: those in current use are blocked."""
     expired = constraints.expired_events(FEED_EVENTS.read(spark, data_dir), retention_days)
     return constraints.check_deletions(expired, CURRENT_ADS.read(spark, data_dir))

@@ -1,4 +1,4 @@
-"""The warehouse that connects the feed to the analyses: staging, dimensions, bridges, fact, marts."""
+"""The warehouse between feed and analyses: staging, dimensions, bridges, fact and marts."""
 
 from functools import partial, reduce
 
@@ -166,7 +166,9 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.coverage_report(ads, extract_skills(ads, SKILL_CATALOG.read(spark, data_dir)))
 
 
-def read_ads(spark: SparkSession, data_dir: str, *fields: str, only_open: bool = False) -> DataFrame:
+def read_ads(
+    spark: SparkSession, data_dir: str, *fields: str, only_open: bool = False
+) -> DataFrame:
     """The current ads with the named payload fields as columns."""
     current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
     return staging.with_ad_fields(current.where(staging.IS_OPEN) if only_open else current, *fields)

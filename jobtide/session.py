@@ -11,7 +11,7 @@ BROADCAST_BYTES = "spark.jobtide.broadcastBytes"
 CONCURRENT_JOBS = "spark.jobtide.concurrentJobs"
 
 _SETTING_DEFAULTS = {
-    SLICE_ROWS: 100_000,
+    SLICE_ROWS: 50_000,
     BROADCAST_BYTES: 64 * 1024 * 1024,
     CONCURRENT_JOBS: 8,
 }

@@ -200,7 +200,7 @@ class TableStore:
         return Transaction(self.spark, self.root)
 
     def starting_from(self, data_dir: str | None, *tables: "Table") -> "TableStore":
-        """Add those of ``tables`` that the store lacks: adopted from ``data_dir``, or else empty."""
+        """Add the ``tables`` that the store lacks: adopted from ``data_dir``, or else empty."""
         transaction = self.transaction()
         missing = [table for table in tables if table.name not in transaction.table_names]
         if missing:

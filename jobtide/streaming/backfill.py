@@ -73,10 +73,10 @@ def stream_feed_pages(
     store = TableStore(spark, output_dir)
     store.starting_from(data_dir, FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
     backfill(FEED_PAGES, data_dir, store, ingestion.page_writer, batch_count)
-    inserted = store.read(batches.JOURNAL).where("outcome = 'inserted'").groupBy("feed_name").count()
+    inserted = store.read(batches.JOURNAL).where("outcome = 'inserted'")
     return (
         store.read(FEED_PROGRESS.name)
-        .join(inserted, "feed_name", "left")
+        .join(inserted.groupBy("feed_name").count(), "feed_name", "left")
         .select("*", *named(inserted_events="coalesce(count, 0)"))
         .drop("updated_at", "count")
     )
@@ -147,7 +147,7 @@ def stream_vacancy_alerts(
     output_dir: str | None = None,
     batch_count: int = DEFAULT_BATCH_COUNT,
 ) -> DataFrame:
-    """Follow the log as a stream, and return one alert per saved search and ad that ever matched."""
+    """Follow the log as a stream, and return an alert per saved search and ad that matched."""
     store = TableStore(spark, output_dir)
     questions, catalog = SEARCH_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
     writer = partial(vacancies.vacancy_alert_writer, searches=SavedSearches(questions, catalog))

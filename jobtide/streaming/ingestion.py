@@ -26,13 +26,17 @@ def delivery_writer(
     return transactional_writer(deliveries, store, "deliveries", apply_batch)
 
 
-def event_writer(deliveries: DataFrame, store: TableStore, strict: bool = False) -> DataStreamWriter:
+def event_writer(
+    deliveries: DataFrame, store: TableStore, strict: bool = False
+) -> DataStreamWriter:
     """Append deliveries to the log only."""
     apply_batch = partial(batches.store_events, strict=strict)
     return transactional_writer(deliveries, store, "events", apply_batch)
 
 
-def request_writer(requests: DataFrame, store: TableStore, strict: bool = False) -> DataStreamWriter:
+def request_writer(
+    requests: DataFrame, store: TableStore, strict: bool = False
+) -> DataStreamWriter:
     """Apply state requests to the current table, and record each outcome exactly once."""
     apply_batch = partial(batches.store_requests, strict=strict)
     return transactional_writer(requests, store, "requests", apply_batch)

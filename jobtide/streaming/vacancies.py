@@ -31,7 +31,7 @@ _HEAD = ("source_job_id", "event_id", "source_status", "source_updated_at")
 
 
 def vacancy_count_writer(events: DataFrame, store: TableStore) -> DataStreamWriter:
-    """Maintain ``open_vacancy_counts``: the open ads and positions of each employer that has any."""
+    """Maintain ``open_vacancy_counts``: open ads and positions per employer that has any."""
     return transactional_writer(events, store, "vacancy_counts", _update_counts)
 
 

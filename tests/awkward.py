@@ -101,10 +101,10 @@ def _payload(random, job_id, status):
     parts = ["Nord", " nord", "Sør", "unknown", "", None, 3]
     places = [{level: random.choice(parts) for level in ("county", "municipality", "city")}] * 2
     places += [{"country": "V", "county": "Nord", "city": random.choice(parts)}, {}, "Nord", None]
-    scores = [1, 1.0, 0.5, -0.0, 0, 1e-7, "1", None, True]
+    scores = random.sample([1, 1.0, 0.5, -0.0, 0, 1e-7, "1", None, True], 4)
     categories = [
         {"type": random.choice(["T", "t", " "]), "code": code, "name": f"n{n}", "score": score}
-        for n, (code, score) in enumerate(zip(["1", "1", "2", 2], random.sample(scores, 4), strict=True))
+        for n, (code, score) in enumerate(zip(["1", "1", "2", 2], scores, strict=True))
     ]
     ad = {
         "uuid": job_id,
@@ -224,7 +224,8 @@ def _pages(random):
     bad_bodies = [None, "[]", "{", '{"Items": []}', '{"items": {}}', '{"items": [{}, null]}']
     rows = []
     for n in range(110):
-        links = [f"?p={n + 1}", f"../v2/./changes?p={n + 1}#", f"//jobs.example/v2/changes?p={n + 1}"]
+        query = f"?p={n + 1}"
+        links = [query, f"../v2/./changes{query}#", f"//jobs.example/v2/changes{query}"]
         links = [*links * 18, *[f"HTTPS{FEED_URL[5:]}?p={n - 1}", f"?p={n}", None] * 3, 7, []]
         link = json.dumps(random.choice(links + bad_links))
         items = ", ".join(["{}"] * (n % 30 == 0) + [_item(random, n) for _ in range(n % 4)])
@@ -234,8 +235,12 @@ def _pages(random):
                 "page_seq": 2**55 * n if n else -(2**62),
                 "feed_name": "main" if n < 80 else random.choice(["Main", "new", " "]),
                 "feed_url": random.choice([FEED_URL] * 70 + [f"\u2003{FEED_URL} "] + bad_bases),
-                "request_url": random.choice([f"?p={n}", f" changes?p={n}\n"] * 50 + [None, *bad_links]),
-                "status_code": random.choice([200] * 45 + [299, 304, 304, 302, 401, 403, 500, None]),
+                "request_url": random.choice(
+                    [f"?p={n}", f" changes?p={n}\n"] * 50 + [None, *bad_links]
+                ),
+                "status_code": random.choice(
+                    [200] * 45 + [299, 304, 304, 302, 401, 403, 500, None]
+                ),
                 "body": random.choice([body] * 50 + bad_bodies),
                 "etag": random.choice([f'W/"{n}"', None]),
                 "last_modified": "not a date",
@@ -261,7 +266,8 @@ def _progress(random):
 
 
 def _job_ads(random):
-    families = ["Data Engineering"] * 4 + ["Applied AI", "Analytics", "analytics", "Computer Vision"]
+    families = ["Data Engineering"] * 4
+    families += ["Applied AI", "Analytics", "analytics", "Computer Vision"]
     days = [date(2025, 12, 31)] * 8 + [date(2026, 1, 4), date(2026, 1, 5), date(2026, 4, 4)]
     rows = [
         {
@@ -271,7 +277,9 @@ def _job_ads(random):
             "city": random.choice(["Ås", "Nord", "nord", "Unknown", "", None]),
             "role_family": random.choice(families),
             "working_language": random.choice(["English", "english", "Veldrian or English", ""]),
-            "skills": random.choices(["SQL", "dbt", "sql", "😀", "～", "", None], k=random.randrange(7)),
+            "skills": random.choices(
+                ["SQL", "dbt", "sql", "😀", "～", "", None], k=random.randrange(7)
+            ),
             "publication_date": random.choice([*days, days[0] - timedelta(random.randrange(200))]),
         }
         for job_id in random.sample(range(-50, 900), 160)
@@ -328,7 +336,16 @@ def _questions(random):
         "source_job_id": ["busy", "AD-1", "ad-2", "ad-3"],
         "employer": ["acme", "ACME LABS", " acme", "BØRS"],
         "municipality": ["nord", "SØR", "Unknown"],
-        "keyword": ["", "%", "ø", "ENGLISH.", "it's 100% ${r", "engineer we", "work in Veldrian", "_"],
+        "keyword": [
+            "",
+            "%",
+            "ø",
+            "ENGLISH.",
+            "it's 100% ${r",
+            "engineer we",
+            "work in Veldrian",
+            "_",
+        ],
         "working_language": ["english", "AND", "", "n", "French"],
         "skill": ["c", "power bi", ".net", "ø", "go", " go ", "mavel", "unused"],
         "role_family": ["other", "DATA ENGINEERING", "Data"],

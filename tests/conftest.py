@@ -51,7 +51,7 @@ def data_dir(request, data_dirs):
 
 @pytest.fixture(scope="module")
 def running_jobs(request, spark, large_spark, data_dirs):
-    """Starts the job of every selected test in a module, as one small job leaves most cores idle."""
+    """Starts the jobs of all selected tests of a module, as one small job leaves cores idle."""
 
     def run(job, data_dir):
         session = large_spark if data_dir == "awkward" else spark

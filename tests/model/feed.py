@@ -32,7 +32,8 @@ def _requested_url(page):
         return None, "invalid_feed_url"
     if page["request_url"] is None:
         return base, None
-    return _follow(base, page["request_url"]) if v.strip(page["request_url"]) else (None, "blank_url")
+    link = v.strip(page["request_url"])
+    return _follow(base, link) if link else (None, "blank_url")
 
 
 def _judge(page):
@@ -75,7 +76,8 @@ def with_verdict(delivery, ad):
     payload, digest, reason = v.prepare(ad)
     for column, fault in (("source_event_id", "blank_event_id"), ("source_job_id", "blank_job_id")):
         reason = reason or (fault if v.is_blank(delivery[column]) else None)
-    return delivery | {"payload": payload, "payload_hash": None if reason else digest, "reason": reason}
+    digest = None if reason else digest
+    return delivery | {"payload": payload, "payload_hash": digest, "reason": reason}
 
 
 def items(tables):
@@ -163,7 +165,9 @@ def minimise_payloads(tables):
 
 def prepare_minimised(text):
     value = v.parse(text)
-    return (None, None, "not_minimised") if "contactList" in v.as_object(value) else v.prepare(value)
+    if "contactList" in v.as_object(value):
+        return None, None, "not_minimised"
+    return v.prepare(value)
 
 
 def validate_payloads(tables):

@@ -81,7 +81,8 @@ def payload_field_changes(tables):
     for job_id, history in versions(tables).items():
         for old, new in pairwise(v.parse(event["payload"]) for event in history):
             for key in old | new if isinstance(old, dict) and isinstance(new, dict) else []:
-                if key not in old or key not in new or v.canonical(old[key]) != v.canonical(new[key]):
+                before, after = (key in side and v.canonical(side[key]) for side in (old, new))
+                if before != after:
                     changes[key, key in old, key in new] += 1
                     ads[key].add(job_id)
     for key, ids in ads.items():

@@ -62,7 +62,8 @@ class Store:
         for job_id, row in self.current.items():
             event = self.event_of(job_id, row["latest_event_id"]) or {}
             own = v.pick(row, "source_status source_updated_at first_seen_at last_seen_at")
-            yield job_id, event.get("source_event_id"), *own, event.get("payload_hash"), counts[job_id]
+            source_id, digest = event.get("source_event_id"), event.get("payload_hash")
+            yield job_id, source_id, *own, digest, counts[job_id]
 
 
 def after_deliveries(tables):
@@ -103,7 +104,8 @@ def merge_current_ads(tables):
 
 def resume_interrupted_ingest(tables):
     store, _ = after_deliveries(tables)
-    logged = "source_event_id source_job_id source_status source_updated_at ingested_at payload_hash"
+    logged = """source_event_id source_job_id source_status source_updated_at ingested_at
+        payload_hash"""
     for event_id, event in store.events.items():
         pointer = store.current.get(event["source_job_id"], {}).get("latest_event_id")
         yield *v.pick(event, logged), "is_new" in event, pointer == event_id
@@ -140,7 +142,8 @@ def cursors(tables):
             row = stored.setdefault(page["feed_name"], dict.fromkeys(_CURSOR.split()))
             row |= {column: page[column] for column in ("feed_name", "etag", "last_modified")}
             row["next_url"], row["updated_at"] = page["next_url"] or page["url"], page["fetched_at"]
-            row["last_successful_poll_at"] = v.latest(row["last_successful_poll_at"], row["updated_at"])
+            polled = row["last_successful_poll_at"]
+            row["last_successful_poll_at"] = v.latest(polled, page["fetched_at"])
     for item in feed.items(tables):
         if not item["reason"]:
             row, time = stored[item["feed_name"]], item["source_updated_at"]

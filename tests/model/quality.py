@@ -7,7 +7,14 @@ from datetime import timedelta
 from tests.model import feed, ingestion, warehouse
 from tests.model import values as v
 
-_KINDS = {list: "array", bool: "boolean", int: "number", float: "number", dict: "object", str: "string"}
+_KINDS = {
+    list: "array",
+    bool: "boolean",
+    int: "number",
+    float: "number",
+    dict: "object",
+    str: "string",
+}
 
 
 def _payload_rules(column):
@@ -33,7 +40,7 @@ def _rules(tables):
             **_blank_rules("source_job_id", "source_status"),
             **_payload_rules("current_payload"),
             "seen_order": lambda row: row["last_seen_at"] < row["first_seen_at"],
-            "event_not_owned": lambda row: v.pick(row, "latest_event_id source_job_id") not in owned,
+            "event_not_owned": lambda ad: v.pick(ad, "latest_event_id source_job_id") not in owned,
         },
         "feed_progress": _blank_rules("feed_name"),
     }

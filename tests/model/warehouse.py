@@ -46,7 +46,7 @@ def read_ad(payload):
     title, description = v.clean(ad.get("title")), v.clean(ad.get("description"))
     name, number = v.clean(employer.get("name")), v.clean(employer.get("orgnr"))
     number = number and number.upper().replace(" ", "")
-    written_count = v.as_string(ad and json.loads(payload, parse_int=str).get("positionCount")) or ""
+    count = v.as_string(ad and json.loads(payload, parse_int=str).get("positionCount")) or ""
     levels = ("country", "county", "municipality", "city")
     places = [
         [v.clean(v.as_object(place).get(level)) for level in levels]
@@ -67,7 +67,7 @@ def read_ad(payload):
         "source_url": v.clean(ad.get("sourceUrl")),
         "publication_date": published and published.date(),
         "expiry_date": expires and expires.date(),
-        "position_count": int(written_count) if regex.fullmatch("[0-9]{1,9}", written_count) else None,
+        "position_count": int(count) if regex.fullmatch("[0-9]{1,9}", count) else None,
         "places": list(dict.fromkeys(places)),
         "city": next((place[3] for place in places if place[3] != "UNKNOWN"), None),
         "categories": [v.as_object(entry) for entry in v.as_list(ad.get("categories"))],
@@ -87,7 +87,8 @@ def ads(tables):
 @cache
 def _term_pattern(term):
     edge = r"[\p{L}\p{Nd}+#]"
-    return v.clean(term) and regex.compile(f"(?i)(?<!{edge}){regex.escape(v.clean(term))}(?!{edge})")
+    term = v.clean(term)
+    return term and regex.compile(f"(?i)(?<!{edge}){regex.escape(term)}(?!{edge})")
 
 
 def skills_in(ad, catalog):
@@ -112,8 +113,9 @@ def stage_job_ads(tables):
 
 
 def dim_employers(tables):
-    ordered = sorted(v.in_order(ads(tables), "source_job_id")[::-1], key=lambda a: a["last_seen_at"])
-    for key, group in v.grouped(ordered[::-1], "employer_key").items():
+    ordered = v.in_order(ads(tables), "source_job_id")
+    ordered.sort(key=lambda ad: ad["last_seen_at"], reverse=True)
+    for key, group in v.grouped(ordered, "employer_key").items():
         if key:
             columns = ("organisation_number", "employer_name", "sector")
             chosen = [next((ad[column] for ad in group if ad[column]), None) for column in columns]
@@ -172,7 +174,8 @@ def role_location_summary(tables):
     for ad in ads(tables):
         for _, county, _, city in (ad["places"] or [["UNKNOWN"] * 4]) if ad["open"] else []:
             for depth, grain in enumerate(("total", "family", "county", "city")):
-                group = (grain, *(ad["role_family"], county, city)[:depth], *["(all)"] * (3 - depth))
+                named = (ad["role_family"], county, city)[:depth]
+                group = (grain, *named, *["(all)"] * (3 - depth))
                 members.setdefault(group, set()).add(ad["source_job_id"])
     return [(*group, len(ids)) for group, ids in members.items()]
 
@@ -188,7 +191,7 @@ def coverage_report(tables):
     yield (
         *(len(rows), len(list(dim_employers(tables))), len(dim_locations(tables))),
         len({skill[1] for skill in extract_ad_skills(tables)}),
-        *(v.percent(sum(ad[c] != value for ad in rows), len(rows)) for c, value in unusable.items()),
+        *(v.percent(sum(ad[c] != bad for ad in rows), len(rows)) for c, bad in unusable.items()),
     )
 
 

@@ -124,7 +124,7 @@ def page(seq, items=(), link=None, **columns):
 def item(event_id, job_id="ad", updated=1):
     """A feed item for an active ad, with a contact that is made up for the tests."""
     ad = {"uuid": job_id, "status": "ACTIVE", "contactList": [{"email": MADE_UP_EMAIL}]}
-    ad |= {"title": "Data Engineer", "employer": {"name": "Acme"}, "published": "2026-01-01T00:00:00Z"}
+    ad |= {"title": "Analyst", "employer": {"name": "Acme"}, "published": "2026-01-01T00:00:00Z"}
     return {"id": event_id, "date_modified": day(updated).isoformat(), "ad": ad}
 
 

@@ -12,10 +12,25 @@ from tests.support import day, dicts, frame
 # the operations expected, and the final row as (event, first seen day, last seen day).
 SCENARIOS = {
     "newer": ([(1, "ACTIVE", 5), (2, "ACTIVE", 6)], [0, 1], "created updated", (1, 5, 6)),
-    "older": ([(3, "ACTIVE", 5), (2, "ACTIVE", 6)], [0, 1], "created stale_event_ignored", (0, 5, 5)),
+    "older": (
+        [(3, "ACTIVE", 5), (2, "ACTIVE", 6)],
+        [0, 1],
+        "created stale_event_ignored",
+        (0, 5, 5),
+    ),
     "tie": ([(2, "ACTIVE", 5), (2, "ACTIVE", 6)], [1, 0], "created ordering_unresolved", (1, 6, 6)),
-    "untimed first": ([(None, "A", 5), (2, "A", 6)], [0, 1], "created ordering_unresolved", (0, 5, 5)),
-    "untimed later": ([(1, "A", 5), (None, "A", 6)], [0, 1], "created ordering_unresolved", (0, 5, 5)),
+    "untimed first": (
+        [(None, "A", 5), (2, "A", 6)],
+        [0, 1],
+        "created ordering_unresolved",
+        (0, 5, 5),
+    ),
+    "untimed later": (
+        [(1, "A", 5), (None, "A", 6)],
+        [0, 1],
+        "created ordering_unresolved",
+        (0, 5, 5),
+    ),
     "deactivated": ([(1, "ACTIVE", 5), (2, "INACTIVE", 6)], [0, 1], "created updated", (1, 5, 6)),
     "repeated": ([(None, "ACTIVE", 5)], [0, 0], "created unchanged", (0, 5, 5)),
     "ingested backwards": ([(1, "A", 9), (2, "A", 4)], [0, 1], "created updated", (1, 9, 9)),

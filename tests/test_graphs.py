@@ -8,9 +8,8 @@ from tests.support import assert_same_rows, dicts, session_with, tuples
 
 def test_chains_fetched_in_random_order_are_followed_across_batches(spark):
     session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
-    pages = session.range(100).selectExpr(
-        "explode(map('feed_end', NULL, 'gap', 'absent', 'loop', '40')) AS (feed_name, last_link)", "id"
-    )
+    last_links = "map('feed_end', NULL, 'gap', 'absent', 'loop', '40')"
+    pages = session.range(100).selectExpr("id", f"explode({last_links}) AS (feed_name, last_link)")
     validated = pages.selectExpr(
         "feed_name",
         "'accepted' AS outcome",

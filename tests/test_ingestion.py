@@ -61,8 +61,8 @@ def test_a_second_append_inserts_nothing_and_the_first_write_stays(spark, store,
     rows = [delivery(1, "e", payload="[]"), delivery(2, "e"), delivery(3, "e", job_id="other")]
     data_dir = write_tables(tmp_path / "data", deliveries=rows)
     for expected in ("not_object inserted duplicate", "not_object duplicate duplicate"):
-        outcomes = ingestion.append_source_events(spark, data_dir, store.root).orderBy("arrival_seq")
-        assert [row["outcome"] for row in dicts(outcomes)] == expected.split()
+        outcomes = ingestion.append_source_events(spark, data_dir, store.root)
+        assert [row[2] for row in sorted(tuples(outcomes))] == expected.split()
     [event] = dicts(store.read("feed_events"))
     assert list(event) == list(FEED_EVENTS.columns)
     assert event["payload"] == '{"title":"Title of e"}' and event["contact_data_removed"]
@@ -75,7 +75,8 @@ def test_pages_are_ingested_once_and_without_contact_data(spark, store, tmp_path
     first, second = (tuples(ingestion.ingest_feed_pages(spark, data_dir, store.root)) for _ in "12")
     assert first == second and [(row[1], row[-1]) for row in first] == [("e2", 2)]
     [cursor] = dicts(store.read("feed_progress"))
-    assert cursor["next_url"].endswith("?page=2") and cursor["etag"] == "one" and cursor["updated_at"]
+    assert cursor["next_url"].endswith("?page=2") and cursor["etag"] == "one"
+    assert cursor["updated_at"] is not None
     assert_same_rows(
         tuples(store.read(batches.QUARANTINE)),
         [

@@ -34,7 +34,8 @@ def with_labels(job, tables, predictions):
 
 
 def accuracy_and_baseline(rows):
-    tested = [(label, row[2]) for ad, label, split, row in rows if split == "test" and ad["description"]]
+    described = [(label, split, row) for ad, label, split, row in rows if ad["description"]]
+    tested = [(label, row[2]) for label, split, row in described if split == "test"]
     commonest = max(Counter(label for label, _ in tested).values())
     return sum(label == guess for label, guess in tested) / len(tested), commonest / len(tested)
 
@@ -102,6 +103,6 @@ def test_skills_removed_from_the_catalogue_are_discovered_again(spark, tmp_path)
     terms = {t.lower() for s in removed for t in [s["canonical_skill_name"], *s["aliases"]] if t}
     mentions = model.extract_ad_skills(tables | {"skill_catalog": removed})
     in_use = {term for term, ads in Counter(row[-1].lower() for row in mentions).items() if ads > 1}
-    proposed = {row["term"] for row in proposals}
+    proposed = {row["term"] for row in proposals if row["verdict"] == "propose"}
     assert len(proposed & in_use) >= 0.9 * len(in_use) > 20
     assert len(proposed & terms) >= 0.9 * len(proposed)

@@ -14,7 +14,7 @@ def test_the_first_fault_names_the_outcome(spark):
         ("accepted", {"body": '{"items": 1, "items": [{"n": NaN}]}'}),
         ("invalid_url", {"feed_url": "https://user:secret@jobs.example/", "status_code": 304}),
         ("invalid_url", {"request_url": "//other.example/"}),
-        ("invalid_url", {"request_url": " "}),
+        ("invalid_url", {"request_url": "\u00a0"}),
         ("not_modified", {"status_code": 304, "body": "<html>"}),
         ("authentication_error", {"status_code": 401}),
         ("authentication_error", {"status_code": 403}),

@@ -41,7 +41,7 @@ def test_canonical_text(spark):
 
 def test_rejects_have_a_reason_and_no_content(spark):
     reasons = {
-        "invalid_json": [None, "", "{} {}", "{'a': 1}", '{"a": 01}', '{"a": "\n"}', "﻿{}"],
+        "invalid_json": [None, "", "{} {}", "{'a': 1}", '{"a": 01}', '{"a": "\n"}', "\ufeff{}"],
         "not_object": ["null", "[]", '"text"', "42", "NaN"],
         "non_finite": ['{"a": [NaN]}', '{"a": -Infinity}', '{"a": 1e999}'],
     }
@@ -63,9 +63,9 @@ def test_other_keys_can_be_declared_private(spark):
 
 def test_half_a_surrogate_pair_spoils_no_other_field(spark):
     payload = r'{"title": "cut \ud83d", "sector": "Public"}'
-    rows = spark.createDataFrame(pa.table({"source_status": ["ACTIVE"], "current_payload": [payload]}))
-    staged = with_ad_fields(rows, "title", "sector").select("title", "sector")
-    assert tuples(staged) == [(r"cut \ud83d", "Public")]
+    rows = pa.table({"source_status": ["ACTIVE"], "current_payload": [payload]})
+    staged = with_ad_fields(spark.createDataFrame(rows), "title", "sector")
+    assert tuples(staged.select("title", "sector")) == [(r"cut \ud83d", "Public")]
 
 
 KEYS = st.text(max_size=3) | st.just("contactList")
@@ -80,6 +80,8 @@ JSON_VALUES = st.recursive(
 @given(st.lists(st.dictionaries(KEYS, JSON_VALUES, max_size=4), min_size=5, max_size=10))
 def test_spelling_and_contacts_never_change_the_result(spark, documents):
     plain = [json.dumps(document, ensure_ascii=False) for document in documents]
-    respelled = [json.dumps(dict(reversed(d.items()), contactList=[1]), indent=2) for d in documents]
+    respelled = [
+        json.dumps(dict(reversed(d.items()), contactList=[1]), indent=2) for d in documents
+    ]
     rows = run(payloads.prepare_payloads, spark, plain + respelled)
     assert [tuple(row.values()) for row in rows] == [*map(values.prepare, documents)] * 2

@@ -60,7 +60,9 @@ def test_lag_percentiles_are_within_half_a_percent_of_their_rank(job, data_dir,
         assert (event_count, untimed_count) == (len(days[date]), len(days[date]) - len(lags))
         assert largest == max(lags, default=None)
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            errors = [abs(n - share * len(lags)) for n, lag in enumerate(lags, 1) if lag == estimate]
+            errors = [
+                abs(n - share * len(lags)) for n, lag in enumerate(lags, 1) if lag == estimate
+            ]
             assert min(errors) <= 0.005 * len(lags) + 1 if lags else estimate is None
 
 

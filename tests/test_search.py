@@ -24,7 +24,9 @@ from tests.support import (
 @pytest.mark.parametrize("job", [search.approx_retrieve_evidence], ids=job_name)
 def test_approximate_search_finds_nine_in_ten_with_true_similarities(job, data_dir, result):
     tables = read_tables(data_dir)
-    exact = {(row[0], row[2]) for row in model.retrieve_evidence(tables, use_filters=False) if row[1]}
+    exact = {
+        (row[0], row[2]) for row in model.retrieve_evidence(tables, use_filters=False) if row[1]
+    }
     assert len(exact & {row[:2] for row in tuples(result)}) >= 0.9 * len(exact)
     asked = {row["question_id"]: row["embedding"] for row in tables["search_questions"]}
     offered = {row["source_job_id"]: row["embedding"] for row in tables["ad_vectors"]}
@@ -57,14 +59,16 @@ def test_approximate_search_does_not_depend_on_partitioning(spark, data_dirs):
     assert first == second
 
 
-def test_searches_match_alike_when_there_are_too_many_keywords_to_list(spark, data_dirs, monkeypatch):
+def test_searches_match_alike_with_too_many_keywords_to_list(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(search_operators, "MAX_LISTED_FRAGMENTS", 1)
     matches = search.search_open_vacancies(spark, data_dirs["awkward"])
-    assert_same_rows(tuples(matches), model.search_open_vacancies(read_tables(data_dirs["awkward"])))
+    assert_same_rows(
+        tuples(matches), model.search_open_vacancies(read_tables(data_dirs["awkward"]))
+    )
 
 
 def test_an_answer_quotes_the_relevant_sentence_but_never_contact_data(spark, tmp_path):
-    description = f"<p>Ask {MADE_UP_EMAIL} about ferry dashboards.</p><p>Build dashboards in SQL.</p>"
+    description = f"Ask {MADE_UP_EMAIL} about ferry dashboards.<p>Build dashboards in SQL.</p>"
     texts = ["Which jobs deal with ferry dashboards?", "What will salaries be in ten years?"]
     data_dir = write_tables(
         tmp_path,
@@ -91,6 +95,11 @@ def test_claims_that_their_ad_does_not_support_score_low(spark):
         "source_job_id": ["a", "a", "absent"],
         "claim": ["Acme analyst", "Acme pays a million", "Acme analyst"],
     }
-    ads = {"source_job_id": ["a"], "title": ["Analyst"], "employer_name": ["Acme"], "description": [""]}
+    ads = {
+        "source_job_id": ["a"],
+        "title": ["Analyst"],
+        "employer_name": ["Acme"],
+        "description": [""],
+    }
     scored = answers.score_claims(*(spark.createDataFrame(pa.table(t)) for t in (claims, ads)))
     assert sorted(row["support"] for row in dicts(scored)) == [0.0, 0.25, 1.0]

@@ -30,7 +30,9 @@ def test_a_rebuild_replaces_the_tables(store, inputs):
     assert all(0 < row["confidence"] <= 1 for row in dicts(store.read("ad_skills")))
 
 
-def test_location_ids_are_stable_and_join_the_bridge_to_the_dimension(spark, data_dirs, store, inputs):
+def test_location_ids_are_stable_and_join_the_bridge_to_the_dimension(
+    spark, data_dirs, store, inputs
+):
     built_separately = warehouse.dim_locations(spark, data_dirs["awkward"])
     places = store.read("ad_locations").join(built_separately, "location_id")
     assert_same_rows(
