@@ -130,6 +130,12 @@ def _show(options: argparse.Namespace) -> None:
         print(*tables.table_names, sep="\n")
 
 
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite a table that many batches have added to as one folder of plain Parquet."""
+    with TableStore(_session(), options.store).transaction() as tables:
+        tables.compact(options.table)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -162,6 +168,10 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("store")
     show.add_argument("table", nargs="?")
 
+    compact = command("compact", _compact)
+    compact.add_argument("store")
+    compact.add_argument("table")
+
     for subparser in (run, follow):
         subparser.add_argument("--strict", action="store_true", help="fail on any bad input")
     for subparser in (run, show):

@@ -1,7 +1,7 @@
 """One current row per advertisement, replaced only by a provably newer event.
 
 This is not "latest timestamp wins". On equal times the incumbent stays, and an ad whose current
-event has no source time never changes. Requests are judged as if one by one, yet without a loop:
+event has no source time never changes. Requests are decided as if one by one, yet without a loop:
 the incumbent at any point is the ad's first event if that is untimed, and otherwise the earliest
 arrival among those with the latest time so far. Both are running aggregates.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
+from jobtide.operators.event_log import LARGEST_EVENT_ID
 from jobtide.operators.joins import BatchScope
 from jobtide.operators.running import OrderedGroups, first_before, max_before
 
@@ -81,10 +82,10 @@ def incumbents(current: DataFrame, log: DataFrame, ads: DataFrame, scope: BatchS
 def classify_changes(
     candidates: DataFrame, stored: DataFrame, requests: DataFrame, scope: BatchScope
 ) -> DataFrame:
-    """Judge candidates in ``request_seq`` order, starting from the ``stored`` incumbents.
+    """Decide candidates in ``request_seq`` order, starting from the ``stored`` incumbents.
 
     Adds the ``operation``, whether it ``changed`` the ad, the current event after the decision,
-    and the seen times that the ad started from. ``requests`` is a cheap table of the candidates'
+    and for a change the seen times it offers. ``requests`` is a cheap table of the candidates'
     ``source_job_id`` and ``request_seq``, used to find ads with very many requests.
     """
     seen_at = "candidate.ingested_at"
@@ -114,7 +115,7 @@ def classify_changes(
     )
 
 
-def judge_requests(
+def decide_requests(
     requests: DataFrame, log: DataFrame, current: DataFrame, scope: BatchScope
 ) -> DataFrame:
     """Decide every request to make a logged event the current one of an ad."""
@@ -135,7 +136,16 @@ def request_outcomes(decisions: DataFrame) -> DataFrame:
     )
 
 
-def changed_rows(decisions: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
+def accepted_events(decisions: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
+    """As little of the log as holds every event that ``decisions`` made current."""
+    accepted = decisions.where("changed").selectExpr("current_event_id AS event_id")
+    # Ids rise with time, so this bound lets the scan skip the payloads of all older files.
+    oldest = accepted.selectExpr(f"coalesce(min(event_id), {LARGEST_EVENT_ID})").scalar()
+    recent = log.where(F.col("event_id") >= oldest)
+    return scope.within(accepted).narrow(recent, accepted, "event_id")
+
+
+def changed_rows(decisions: DataFrame, events: DataFrame) -> DataFrame:
     """The new current row of every ad that ``decisions`` created or updated."""
     changes = decisions.where("changed")
     pointers = changes.groupBy("source_job_id").agg(
@@ -145,9 +155,6 @@ def changed_rows(decisions: DataFrame, log: DataFrame, scope: BatchScope) -> Dat
             last_seen_at="max(last_seen_at)",
         )
     )
-    # Ids rise with time, so this bound lets the scan skip the payloads of all older files.
-    recent = log.where(F.col("event_id") >= changes.selectExpr("min(current_event_id)").scalar())
-    events = scope.narrow(recent, changes.selectExpr("current_event_id AS event_id"), "event_id")
     return rows_from_pointers(pointers, events)
 
 

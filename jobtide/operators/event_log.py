@@ -19,8 +19,9 @@ IDENTITY_FAULT = first_match(
     {"blank_event_id": is_blank("source_event_id"), "blank_job_id": is_blank("source_job_id")}
 )
 
+LARGEST_EVENT_ID = 2**63 - 1
+
 _ARRIVAL = ["arrival_seq", "item_pos"]
-_LARGEST_ID = 2**63 - 1
 
 # The gaps in one batch's arrival numbers may use up at most this share of the remaining event ids.
 _SPENDABLE_ID_SHARE = 2**-16
@@ -69,10 +70,12 @@ def highest_event_id(log: DataFrame, current: DataFrame | None = None) -> int:
     """The id above which new events are numbered.
 
     Pointers in ``current`` count too, so that a new event cannot take the id of a missing one.
+    Those too high ever to be reached are left out, or one damaged row could use up all ids.
     """
     ids = log.select("event_id")
     if current is not None:
-        ids = ids.union(current.select("latest_event_id"))
+        reachable = current.where(f"latest_event_id < {LARGEST_EVENT_ID // 2}")
+        ids = ids.union(reachable.select("latest_event_id"))
     return ids.selectExpr("coalesce(max(event_id), 0)").first()[0]
 
 
@@ -83,7 +86,7 @@ def number_deliveries(prepared: DataFrame, arrivals: Arrivals, above: int) -> Da
     computed from the arrival numbers, without a shuffle, unless those are too sparse for it.
     """
     row_count, first, last, slots = arrivals
-    if (last - first + 1) * slots <= (_LARGEST_ID - above) * _SPENDABLE_ID_SHARE:
+    if (last - first + 1) * slots <= (LARGEST_EVENT_ID - above) * _SPENDABLE_ID_SHARE:
         offset = f"(arrival_seq - ({first}L)) * {slots} + item_pos"
         return prepared.select("*", *named(delivery_id=f"{above + 1}L + {offset}"))
 

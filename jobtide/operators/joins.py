@@ -1,17 +1,21 @@
 """Joins that broadcast a side only after measuring it, and totals without a cross join."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.expressions import named
 from jobtide.session import BROADCAST_BYTES, SLICE_ROWS, setting
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
 # What a broadcast hash table spends beyond the data itself.
 _BYTES_PER_VALUE = 16
-_BYTES_PER_HASHED_KEY = 64
+_BYTES_PER_ENTRY = 64
+
+# With this many keys in each 64-bit block, a Bloom filter still stops five rows in six.
+_MAX_KEYS_PER_BLOCK = 16
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -39,16 +43,25 @@ class BatchScope:
     scratch: Folder | None = None
 
     def narrow(self, table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-        """Drop, during the scan, rows of ``table`` whose ``key`` is not in a small ``batch``.
+        """Drop, before any shuffle, rows of ``table`` whose ``key`` is not in ``batch``.
 
-        Only hashes are broadcast, so the row count bounds their size and a stray row may remain.
-        For a large batch the table is left whole, as the caller's own shuffle then costs no more
-        than a semi-join would.
+        A small batch broadcasts its keys' hashes, and a larger one a Bloom filter of fixed size.
+        Beyond that the table is left whole, so callers must not rely on rows being dropped.
         """
-        if self.row_count * _BYTES_PER_HASHED_KEY > setting(table.sparkSession, BROADCAST_BYTES):
-            return table
-        hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS _batch_key"))
-        return table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+        entries = _broadcast_entries(table)
+        if self.row_count <= entries:
+            hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS _batch_key"))
+            return table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+        if self.row_count <= entries * _MAX_KEYS_PER_BLOCK:
+            likely = _bloom_filtered(table, batch, key, blocks=entries)
+            return likely.join(batch.select(key).distinct(), key, "left_semi")
+        return table
+
+    def within(self, part: DataFrame) -> "BatchScope":
+        """The scope of a part of the batch. It is counted only if that can change the plan."""
+        if self.row_count <= _broadcast_entries(part):
+            return self
+        return replace(self, row_count=part.count())
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` out if the batch may need slicing, which reads them twice."""
@@ -72,3 +85,16 @@ def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataF
     if fits_broadcast(patterns):
         return anchored.join(F.broadcast(patterns), "anchor")
     return documents.join(anchored.select(key, "anchor").join(patterns, "anchor"), key)
+
+
+def _broadcast_entries(rows: DataFrame) -> int:
+    return setting(rows.sparkSession, BROADCAST_BYTES) // _BYTES_PER_ENTRY
+
+
+def _bloom_filtered(table: DataFrame, batch: DataFrame, key: str, blocks: int) -> DataFrame:
+    """Each key of the batch sets three bits in one block; a row passes if its own three are set."""
+    block = f"pmod(xxhash64({key}), {blocks})"
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {by}) & 63)" for by in (0, 6, 12))
+    masks = batch.groupBy(*named(_block=block)).agg(*named(_mask=f"bit_or({bits})"))
+    may_match = F.expr(f"{block} = _block AND (({bits}) & ~_mask) = 0")
+    return table.join(F.broadcast(masks), may_match, "left_semi")

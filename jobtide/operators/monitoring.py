@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import literal, literals, named
 from jobtide.functions.numbers import percentage
-from jobtide.functions.times import is_older_than, seconds_between, utc_date
+from jobtide.functions.times import is_older_than, micros_between, seconds_between, utc_date
 from jobtide.operators.joins import with_totals
 from jobtide.operators.pages import IS_SUCCESS
 from jobtide.operators.running import OrderedGroups, running_sum
@@ -15,7 +15,7 @@ EXPECTED_STATUSES = ("ACTIVE", "INACTIVE")
 EXPECTED_SECTORS = ("Private", "Public")
 EXPECTED_FIELDS = ("title", "description", "employer_name", "publication_date", "expiry_date")
 
-# Aggregates over judged deliveries.
+# Aggregates over decided deliveries.
 DELIVERY_COUNTS = {
     "records_received": "count(*)",
     "records_inserted": "count_if(outcome = 'inserted')",
@@ -30,9 +30,9 @@ DELIVERY_COUNTS = {
 _PERCENTILE_ACCURACY = 2_000
 
 
-def run_metrics(runs: DataFrame, judged_deliveries: DataFrame) -> DataFrame:
+def run_metrics(runs: DataFrame, decided_deliveries: DataFrame) -> DataFrame:
     """Each run with its duration and what became of its deliveries; zeros if it had none."""
-    counts = judged_deliveries.groupBy("run_id").agg(*named(**DELIVERY_COUNTS))
+    counts = decided_deliveries.groupBy("run_id").agg(*named(**DELIVERY_COUNTS))
     return runs.join(counts, "run_id", "left").select(
         "run_id",
         "run_status",
@@ -43,6 +43,27 @@ def run_metrics(runs: DataFrame, judged_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def run_reliability_by_day(runs: DataFrame) -> DataFrame:
+    """Per UTC day of starting: how many runs succeeded or failed, and how long they took.
+
+    The failure percentage is of the runs that ended either way; durations are of completed runs.
+    """
+    micros = micros_between("started_at", "completed_at")
+    return (
+        runs.groupBy(*named(run_date=utc_date("started_at")))
+        .agg(
+            *named(
+                run_count="count(*)",
+                succeeded="count_if(run_status = 'succeeded')",
+                failed="count_if(run_status = 'failed')",
+                average_seconds=f"avg({micros}) / 1e6",
+                longest_seconds=f"max({micros}) / 1e6",
+            )
+        )
+        .select("*", *named(failed_percentage=percentage("failed", "succeeded + failed")))
+    )
+
+
 def feed_poll_health(validated_pages: DataFrame) -> DataFrame:
     """Per feed: poll outcomes, the last status, and the current and longest failure streaks."""
     polls = materialize(

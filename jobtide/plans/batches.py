@@ -36,7 +36,7 @@ REQUEST_OUTCOMES = "request_outcomes"
 _QUARANTINE_KEY = ("input_kind", "input_seq", "item_pos")
 
 
-class JudgedDeliveries(NamedTuple):
+class DecidedDeliveries(NamedTuple):
     """A batch with its payloads, and the decision on each distinct delivery without them."""
 
     numbered: DataFrame
@@ -51,12 +51,12 @@ class StoredBatch(NamedTuple):
     rejects: DataFrame
 
 
-def judge_deliveries(
+def decide_deliveries(
     prepared: DataFrame,
     log: DataFrame,
     current: DataFrame | None = None,
     scratch: Folder | None = None,
-) -> JudgedDeliveries:
+) -> DecidedDeliveries:
     """Decide which deliveries enter the log and, given ``current``, what each does to its ad.
 
     ``prepared`` is scanned several times, so it should be a written table.
@@ -74,14 +74,14 @@ def judge_deliveries(
         candidates = current_state.delivery_candidates(decisions)
         stored = current_state.incumbents(current, log, prepared, scope)
         decisions = current_state.classify_changes(candidates, stored, requests, scope)
-    return JudgedDeliveries(numbered, decisions, scope)
+    return DecidedDeliveries(numbered, decisions, scope)
 
 
 def store_events(tables: Transaction, deliveries: DataFrame, strict: bool = False) -> StoredBatch:
     """Append deliveries to the log, leaving current state and progress as they are."""
     with scratch_folder(tables.spark, "batch") as scratch:
         prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        batch = judge_deliveries(prepared, tables.read(FEED_EVENTS.name), scratch=scratch)
+        batch = decide_deliveries(prepared, tables.read(FEED_EVENTS.name), scratch=scratch)
         if strict:
             _refuse_any(_delivery_rejects(batch.decisions))
         decisions = _journal(tables, APPEND_JOURNAL, batch.decisions)
@@ -129,13 +129,14 @@ def store_requests(tables: Transaction, requests: DataFrame, strict: bool = Fals
     log, current = tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name)
     with scratch_folder(tables.spark, "batch") as scratch:
         scope = BatchScope(requests.count(), scratch)
-        decisions = current_state.judge_requests(requests, log, current, scope)
+        decisions = current_state.decide_requests(requests, log, current, scope)
         if strict:
             _refuse_any(_request_rejects(decisions))
         decisions = _journal(tables, REQUEST_OUTCOMES, decisions)
+    events = current_state.accepted_events(decisions, log, scope)
     _, rejects = run_concurrently(
         tables.spark,
-        lambda: _upsert_current(tables, decisions, scope),
+        lambda: _upsert_current(tables, decisions, events),
         lambda: _quarantine(tables, _request_rejects(decisions)),
     )
     return StoredBatch(decisions, rejects)
@@ -175,16 +176,18 @@ def _store_prepared(
         return reduce(DataFrame.union, other_rejects, own)
 
     log, current = tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name)
-    batch = judge_deliveries(prepared, log, current, scratch)
+    batch = decide_deliveries(prepared, log, current, scratch)
     if strict:
         _refuse_any(all_rejects(batch.decisions))
     journal = _journal(tables, JOURNAL, batch.decisions)
 
     def write_events_then_state() -> None:
-        tables.append(FEED_EVENTS.name, event_log.new_events(batch.numbered, journal))
+        appended = tables.append(FEED_EVENTS.name, event_log.new_events(batch.numbered, journal))
         if after_events:
             after_events()
-        _upsert_current(tables, journal, batch.scope)
+        redelivered = journal.where("kept.origin = 'log'")
+        older = current_state.accepted_events(redelivered, log, batch.scope)
+        _upsert_current(tables, journal, appended.unionByName(older))
 
     _, rejects = run_concurrently(
         tables.spark, write_events_then_state, lambda: _quarantine(tables, all_rejects(journal))
@@ -192,8 +195,8 @@ def _store_prepared(
     return StoredBatch(journal, rejects)
 
 
-def _upsert_current(tables: Transaction, decisions: DataFrame, scope: BatchScope) -> None:
-    changed = current_state.changed_rows(decisions, tables.read(FEED_EVENTS.name), scope)
+def _upsert_current(tables: Transaction, decisions: DataFrame, events: DataFrame) -> None:
+    changed = current_state.changed_rows(decisions, events)
     tables.upsert(CURRENT_ADS.name, changed, CURRENT_ADS.unique)
 
 

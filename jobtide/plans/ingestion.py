@@ -166,7 +166,7 @@ def state_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state request would do under the ordering policy, without changing anything."""
     requests = STATE_REQUESTS.read(spark, data_dir)
     log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
-    decisions = current_state.judge_requests(requests, log, current, BatchScope(requests.count()))
+    decisions = current_state.decide_requests(requests, log, current, BatchScope(requests.count()))
     return current_state.request_outcomes(decisions)
 
 
@@ -181,7 +181,12 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.run_metrics(INGEST_RUNS.read(spark, data_dir), decisions)
 
 
+def run_reliability_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: successful and failed ingestion runs, and their average and longest duration."""
+    return monitoring.run_reliability_by_day(INGEST_RUNS.read(spark, data_dir))
+
+
 def _dry_run(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
     prepared = event_log.prepare_deliveries(DELIVERIES.read(spark, data_dir)).drop("payload")
     log = FEED_EVENTS.read(spark, data_dir)
-    return batches.judge_deliveries(materialize(prepared), log, current).decisions
+    return batches.decide_deliveries(materialize(prepared), log, current).decisions

@@ -138,11 +138,19 @@ class Transaction(Snapshot):
         self._tables[table.name] = _Layout(table.schema.jsonValue())
 
     def adopt(self, table: "Table", data_dir: str) -> None:
-        """Start a table from existing files, which are neither copied nor ever changed."""
-        files = Folder(self.spark, table.path(data_dir))
-        if not files.exists():
-            raise JobtideError(f"Neither the store nor the data folder has the table {table.name}.")
-        self._tables[table.name] = _Layout(table.schema.jsonValue(), [files.uri()])
+        """Start a table from a data folder or another store, without copying or changing files."""
+        source = Snapshot(self.spark, data_dir)
+        plain_files = _Layout(table.schema.jsonValue(), [table.file_name])
+        layout = source._tables.get(table.name, plain_files)
+
+        def uri(folder: str) -> str:
+            files = Folder(self.spark, source._path(folder))
+            if not files.exists():
+                raise JobtideError(f"Neither the store nor the data folder has {table.name}.")
+            return files.uri()
+
+        folders, upserts = list(map(uri, layout.folders)), list(map(uri, layout.upserts))
+        self._tables[table.name] = _Layout(layout.schema, folders, upserts, layout.key)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content of a table."""

@@ -47,9 +47,14 @@ class Table:
             ]
         )
 
+    @property
+    def file_name(self) -> str:
+        """What the table is called inside a data folder."""
+        return f"{self.name}.parquet"
+
     def path(self, data_dir: str) -> str:
         """Where the table lies in ``data_dir``."""
-        return f"{data_dir}/{self.name}.parquet"
+        return f"{data_dir}/{self.file_name}"
 
     def read(self, spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
         """Scan the table in ``data_dir``, which may also be the root of a store.

@@ -123,7 +123,7 @@ def stream_state_changes(
     output_dir: str | None = None,
     batch_count: int = DEFAULT_BATCH_COUNT,
 ) -> DataFrame:
-    """Judge streamed state requests, and return every outcome that was emitted."""
+    """Decide streamed state requests, and return every outcome that was emitted."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
     backfill(STATE_REQUESTS, data_dir, store, ingestion.request_writer, batch_count)
     return request_outcomes(store.read(batches.REQUEST_OUTCOMES))

@@ -36,7 +36,7 @@ def _requested_url(page):
     return _follow(base, link) if link else (None, "blank_url")
 
 
-def _judge(page):
+def _validate(page):
     url, url_error = _requested_url(page)
     status, body = page["status_code"], v.parse(page["body"])
     items, link = v.as_object(body).get("items"), v.as_object(body).get("next_url")
@@ -68,7 +68,7 @@ def _judge(page):
 
 
 def pages(tables):
-    return [_judge(page) for page in v.in_order(tables["feed_pages"], "page_seq")]
+    return [_validate(page) for page in v.in_order(tables["feed_pages"], "page_seq")]
 
 
 def with_verdict(delivery, ad):

@@ -30,6 +30,8 @@ def test_landed_json_is_followed_into_a_store_that_jobs_can_read(run, tmp_path):
     assert run("init", store)[0] == 0
     assert run("show", store) == (0, "current_ads\nfeed_events\nfeed_progress\n")
     assert run("follow", "pages", landing, store, "--format", "json")[0] == 0
+    assert "ad-7" in run("run", "replay_current_ads", store)[1]
+    assert run("compact", store, "current_ads")[0] == 0
     assert "ad-7" in run("run", "stage_job_ads", store, "--store", tmp_path / "results")[1]
     assert "Analyst" in run("show", tmp_path / "results", "stage_job_ads")[1]
     status, output = run("run", "verify_ingestion_store", store)

@@ -48,7 +48,7 @@ FIRST_ID = {name: 10 * number for number, name in enumerate(SCENARIOS)}
 
 
 @pytest.fixture(scope="module")
-def judged(spark):
+def decided(spark):
     events = [
         {
             "event_id": FIRST_ID[name] + number,
@@ -68,15 +68,15 @@ def judged(spark):
     ]
     log, requests = frame(spark, FEED_EVENTS, events), frame(spark, STATE_REQUESTS, asked[::-1])
     scope = BatchScope(len(asked))
-    decisions = current_state.judge_requests(requests, log, frame(spark, CURRENT_ADS, []), scope)
-    rows = current_state.changed_rows(decisions, log, scope)
+    decisions = current_state.decide_requests(requests, log, frame(spark, CURRENT_ADS, []), scope)
+    rows = current_state.changed_rows(decisions, log)
     return [grouped(dicts(t), "source_job_id") for t in (decisions.orderBy("request_seq"), rows)]
 
 
 @pytest.mark.parametrize("name", SCENARIOS)
-def test_scenario(judged, name):
+def test_scenario(decided, name):
     events, _, operations, final = SCENARIOS[name]
-    decisions, rows = judged
+    decisions, rows = decided
     assert [decision["operation"] for decision in decisions[name]] == operations.split()
     if final is None:
         assert rows[name] == []

@@ -13,6 +13,7 @@ from tests.model.ingestion import after_deliveries
 from tests.support import (
     MADE_UP_EMAIL,
     assert_same_rows,
+    current_ad,
     day,
     delivery,
     dicts,
@@ -70,6 +71,17 @@ def test_a_second_append_inserts_nothing_and_the_first_write_stays(spark, store,
     assert "current_ads" not in store.snapshot().table_names
 
 
+def test_a_broken_pointer_neither_heals_nor_uses_up_the_ids(spark, tmp_path):
+    pointers = {"near": 1, "far": 2**63 - 1}
+    data_dir = write_tables(
+        tmp_path,
+        current_ads=[current_ad(ad) | {"latest_event_id": to} for ad, to in pointers.items()],
+        deliveries=[delivery(1, "a", "near"), delivery(2, "b", "far")],
+    )
+    summary = ingestion.ingest_deliveries(spark, data_dir).select("source_event_id", "event_count")
+    assert tuples(summary) == [(None, 1), (None, 1)]
+
+
 def test_pages_are_ingested_once_and_without_contact_data(spark, store, tmp_path):
     data_dir = write_tables(tmp_path / "data", feed_pages=PAGES)
     first, second = (tuples(ingestion.ingest_feed_pages(spark, data_dir, store.root)) for _ in "12")

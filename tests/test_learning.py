@@ -1,4 +1,4 @@
-"""Learned labels and discovered skills, judged on what was held out."""
+"""Learned labels and discovered skills, measured on what was held out."""
 
 from collections import Counter
 
