@@ -44,7 +44,7 @@ def resolve_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of accepted pages, in order, each mapped to the fields of a source event."""
-    items = pages.items_of(pages.split_pages(FEED_PAGES.read(spark, data_dir)))
+    items = pages.items_of(pages.split_pages(FEED_PAGES.read(spark, data_dir, for_parsing=True)))
     return (
         items.drop("feed_name", "run_id", "payload")
         .withColumnRenamed("arrival_seq", "page_seq")
@@ -88,12 +88,12 @@ def hash_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.validate_pages(FEED_PAGES.read(spark, data_dir))
+    return pages.validate_pages(FEED_PAGES.read(spark, data_dir, for_parsing=True))
 
 
 def _delivered_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DELIVERIES.read(spark, data_dir).select("arrival_seq", "payload")
+    return DELIVERIES.read(spark, data_dir, for_parsing=True).select("arrival_seq", "payload")
 
 
 def _logged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FEED_EVENTS.read(spark, data_dir).select("event_id", "payload")
+    return FEED_EVENTS.read(spark, data_dir, for_parsing=True).select("event_id", "payload")

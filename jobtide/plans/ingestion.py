@@ -43,7 +43,7 @@ def ingest_feed_pages(
     store = TableStore(spark, output_dir)
     store.starting_from(data_dir, FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
     with store.transaction() as tables:
-        batches.store_pages(tables, FEED_PAGES.read(spark, data_dir), strict)
+        batches.store_pages(tables, FEED_PAGES.read(spark, data_dir, for_parsing=True), strict)
     return summarise_store(store)
 
 
@@ -53,7 +53,7 @@ def ingest_deliveries(
     """Append deliveries to the log and update current state as one unit, and summarise every ad."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
     with store.transaction() as tables:
-        batches.store_deliveries(tables, DELIVERIES.read(spark, data_dir), strict)
+        batches.store_deliveries(tables, _deliveries(spark, data_dir), strict)
     return summarise_store(store)
 
 
@@ -63,7 +63,7 @@ def append_source_events(
     """Append deliveries to the log only, and report each as inserted, duplicate or rejected."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS)
     with store.transaction() as tables:
-        stored = batches.store_events(tables, DELIVERIES.read(spark, data_dir), strict)
+        stored = batches.store_events(tables, _deliveries(spark, data_dir), strict)
     return stored.journal.selectExpr(
         "arrival_seq",
         "source_event_id",
@@ -89,7 +89,7 @@ def advance_feed_progress(
 ) -> DataFrame:
     """Move each feed's cursor to its last successful response, and return the cursors."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_PROGRESS)
-    split = split_pages(FEED_PAGES.read(spark, data_dir))
+    split = split_pages(FEED_PAGES.read(spark, data_dir, for_parsing=True))
     with store.transaction() as tables:
         tables.replace(FEED_PROGRESS.name, advance_progress(tables.read(FEED_PROGRESS.name), split))
     return store.read(FEED_PROGRESS.name).drop("updated_at")
@@ -119,7 +119,7 @@ def resume_interrupted_ingest(
     only what was committed, and ends exactly where an uninterrupted run would.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    deliveries = DELIVERIES.read(spark, data_dir)
+    deliveries = _deliveries(spark, data_dir)
     batch_numbers = count(1)
 
     def fail_in_second_batch() -> None:
@@ -186,7 +186,11 @@ def run_reliability_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.run_reliability_by_day(INGEST_RUNS.read(spark, data_dir))
 
 
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return DELIVERIES.read(spark, data_dir, for_parsing=True)
+
+
 def _dry_run(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
-    prepared = event_log.prepare_deliveries(DELIVERIES.read(spark, data_dir)).drop("payload")
+    prepared = event_log.prepare_deliveries(_deliveries(spark, data_dir)).drop("payload")
     log = FEED_EVENTS.read(spark, data_dir)
     return batches.decide_deliveries(materialize(prepared), log, current).decisions

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.operators import audits, constraints, monitoring
 from jobtide.operators.joins import with_totals
 from jobtide.session import run_concurrently
+from jobtide.sources.scans import spread
 from jobtide.sources.store import TableStore, Transaction
 from jobtide.sources.tables import (
     CURRENT_ADS,
@@ -35,7 +36,7 @@ def verify_ingestion_store(
 
     With ``strict``, rows that break any rule are refused, and the store keeps what it had.
     """
-    given = {table.name: table.read(spark, data_dir) for table in INGESTION_TABLES}
+    given = {t.name: t.read(spark, data_dir, for_parsing=True) for t in INGESTION_TABLES}
     if strict:
         constraints.require_passed(constraints.verify_store(*given.values()))
     with TableStore(spark, output_dir).transaction() as tables:
@@ -45,7 +46,7 @@ def verify_ingestion_store(
 
 def write_store_checks(tables: Transaction) -> DataFrame:
     """Verify the ingestion tables of a store, and keep the result beside them."""
-    stored = (tables.read(table.name) for table in INGESTION_TABLES)
+    stored = (spread(tables.read(table.name), table.id_column) for table in INGESTION_TABLES)
     return tables.replace(STORE_CHECKS, constraints.verify_store(*stored))
 
 
@@ -63,8 +64,8 @@ def check_event_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_current_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current row that breaks a check rule or points at an event that is not its own."""
-    current, log = CURRENT_ADS.read(spark, data_dir), FEED_EVENTS.read(spark, data_dir)
-    return constraints.check_current(current, log)
+    current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
+    return constraints.check_current(current, FEED_EVENTS.read(spark, data_dir))
 
 
 def check_progress_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +109,8 @@ def audit_payload_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_contact_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged events in which contact data got past the removal of the top-level contact list."""
-    return audits.audit_contact_leaks(FEED_EVENTS.read(spark, data_dir))
+    log = spread(FEED_EVENTS.read(spark, data_dir), "event_id", may_shuffle=False)
+    return audits.audit_contact_leaks(log)
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +120,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rates, unexpected values and stale data among the current ads."""
-    return monitoring.ad_quality_report(CURRENT_ADS.read(spark, data_dir))
+    return monitoring.ad_quality_report(CURRENT_ADS.read(spark, data_dir, for_parsing=True))
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def scheduled_refresh(
 
 
 def _ingest(tables: Transaction, data_dir: str) -> DataFrame:
-    stored = store_pages(tables, FEED_PAGES.read(tables.spark, data_dir))
+    stored = store_pages(tables, FEED_PAGES.read(tables.spark, data_dir, for_parsing=True))
     counts = stored.journal.agg(*named(**DELIVERY_COUNTS))
     return with_totals(counts, stored.rejects, pages_failed="count_if(input_kind = 'page')")
 

@@ -9,6 +9,7 @@ from jobtide.operators import constraints, demand, dimensions, marts, staging
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.skills import extract_skills
 from jobtide.session import run_concurrently
+from jobtide.sources.scans import spread
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, SKILL_CATALOG
@@ -47,7 +48,7 @@ def build_warehouse(
 
     The new tables replace the old ones together. With ``strict``, a failed test keeps the old ones.
     """
-    current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
+    current = CURRENT_ADS.read(spark, data_dir)
     with TableStore(spark, output_dir).transaction() as tables:
         write_warehouse(tables, current, SKILL_CATALOG.read(spark, data_dir))
         if strict:
@@ -61,8 +62,8 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
     def write_layer(**layer: DataFrame) -> None:
         run_concurrently(tables.spark, *(partial(tables.replace, *item) for item in layer.items()))
 
-    staged = with_rule_labels(staging.stage_job_ads(current, "locations", "categories"))
-    staged = tables.replace("stg_job_ads", staged)
+    ads = staging.stage_job_ads(spread(current, "source_job_id"), "locations", "categories")
+    staged = tables.replace("stg_job_ads", with_rule_labels(ads))
     write_layer(
         ad_skills=extract_skills(staged, catalog),
         ad_locations=dimensions.ad_locations(staged),

@@ -1,16 +1,37 @@
-"""Small files and folders on whatever file system Spark is configured for."""
+"""Files and folders on whatever file system Spark is configured for."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
+
+class ParquetFooter:
+    """The row counts of a Parquet file."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        jvm = spark._jvm
+        path = getattr(jvm, _HADOOP_PATH)(getattr(jvm, "java.net.URI")(uri))
+        input_file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file = input_file.fromPath(path, spark._jsc.hadoopConfiguration())
+        file_reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(file_reader.open(file)) as reader:
+            self.row_count: int = reader.getRecordCount()
+            self._row_groups = reader.getRowGroups()
+
+    def largest_row_group(self) -> int:
+        """The rows in the largest piece that cannot be split among tasks."""
+        return max((group.getRowCount() for group in self._row_groups), default=0)
+
 
 class Folder:
     """A folder reached through Hadoop, so local paths, HDFS and object stores all work."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, _HADOOP_PATH)
         self._folder = self._hadoop_path(path)
         self._file_system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,21 +49,15 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._file_system.open(self._hadoop_path(self._folder, name))
-        try:
+        with closing(self._file_system.open(self._hadoop_path(self._folder, name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
         """Make a new file appear whole. Returns false if the name is taken."""
         draft = self._hadoop_path(self._folder, f"_draft-{uuid4().hex}")
         target = self._hadoop_path(self._folder, name)
-        stream = self._file_system.create(draft, False)
-        try:
+        with closing(self._file_system.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         return not self._file_system.exists(target) and self._file_system.rename(draft, target)
 
 

@@ -1,0 +1,36 @@
+"""Keeping all cores busy on tables that are stored in few large pieces."""
+
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+from jobtide.sources.files import ParquetFooter
+
+MIN_ROWS_PER_TASK = 4_000
+
+_MAX_FILES_INSPECTED = 24
+_MAX_TASKS_PER_ROW_GROUP = 16
+
+
+def spread(scan: DataFrame, key: str, may_shuffle: bool = True) -> DataFrame:
+    """All rows of a Parquet scan, shared among more tasks if one row group would hold up the rest.
+
+    One task reads a whole row group, and parsing its rows costs far more than reading them. Rows
+    that may not be shuffled are read by several tasks instead, each keeping one range of hashes.
+    """
+    spark, uris = scan.sparkSession, scan.inputFiles()
+    if not 0 < len(uris) <= _MAX_FILES_INSPECTED:
+        return scan
+    footers = [ParquetFooter(spark, uri) for uri in uris]
+    total = sum(footer.row_count for footer in footers)
+    largest = max(footers, key=lambda footer: footer.row_count).largest_row_group()
+    fair_share = max(total // spark.sparkContext.defaultParallelism, MIN_ROWS_PER_TASK)
+    if largest < 2 * fair_share:
+        return scan
+
+    tasks = min(largest // fair_share, _MAX_TASKS_PER_ROW_GROUP)
+    if may_shuffle:
+        return scan.repartition(math.ceil(tasks * total / largest), key)
+    task = f"width_bucket(hash({key}), {-(2**31)}, {2**31}, {tasks})"
+    return reduce(DataFrame.union, (scan.where(f"{task} = {n + 1}") for n in range(tasks)))

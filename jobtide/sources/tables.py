@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from jobtide.sources.scans import spread
 from jobtide.sources.store import Snapshot
 
 _BOOLEAN = T.BooleanType()
@@ -17,25 +18,19 @@ _TEXTS = T.ArrayType(_TEXT)
 _VECTOR = T.ArrayType(T.FloatType())
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Deal a scan of a few small files out to all cores. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, unique_key)
-
-
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet table, found in a data folder as the file or folder ``<name>.parquet``.
 
-    Parquet enforces neither ``required`` nor ``unique``; the constraint checks test them.
+    Parquet enforces neither ``required`` nor ``unique``; the constraint checks test them. A raw
+    table still holds contact data, so its rows must not be shuffled as they are.
     """
 
     name: str
     columns: dict[str, T.DataType]
     required: tuple[str, ...]
     unique: tuple[str, ...] = ()
+    is_raw: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -47,6 +42,11 @@ class Table:
             ]
         )
 
+    @property
+    def id_column(self) -> str:
+        """The first column. It names a row and, in a streamed table, orders the rows."""
+        return next(iter(self.columns))
+
     @property
     def file_name(self) -> str:
         """What the table is called inside a data folder."""
@@ -59,13 +59,13 @@ class Table:
     def read(self, spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
         """Scan the table in ``data_dir``, which may also be the root of a store.
 
-        With ``for_parsing``, a small table is spread over all cores for work that is heavy per row.
+        With ``for_parsing``, a table of few row groups is spread over more tasks.
         """
         stored = Snapshot(spark, data_dir)
         if self.name in stored.table_names:
             return stored.read(self.name)
         scan = self.load(spark, self.path(data_dir))
-        return spread(scan, self.unique[0]) if for_parsing else scan
+        return spread(scan, self.id_column, may_shuffle=not self.is_raw) if for_parsing else scan
 
     def load(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Scan rows of this table from any location, in Parquet, ORC or JSON lines."""
@@ -92,6 +92,7 @@ FEED_PAGES = Table(
         "fetched_at": _INSTANT,
     },
     required=("page_seq", "feed_name", "feed_url", "fetched_at"),
+    is_raw=True,
 )
 
 DELIVERIES = Table(
@@ -108,6 +109,7 @@ DELIVERIES = Table(
         "payload": _TEXT,
     },
     required=("arrival_seq", "received_at"),
+    is_raw=True,
 )
 
 INGEST_RUNS = Table(

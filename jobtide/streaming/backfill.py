@@ -32,12 +32,7 @@ from jobtide.streaming import ingestion, vacancies
 
 DEFAULT_BATCH_COUNT = 3
 
-_SEQUENCE_COLUMNS = {
-    FEED_PAGES: "page_seq",
-    DELIVERIES: "arrival_seq",
-    STATE_REQUESTS: "request_seq",
-    FEED_EVENTS: "event_id",
-}
+_MIN_ROWS_PER_FILE = 1_000
 
 
 def backfill(
@@ -52,13 +47,17 @@ def backfill(
     Raw input may hold contact data, so the landing folder is removed as soon as the backfill ends.
     """
     rows = table.read(store.spark, data_dir)
-    ranges = batches.consecutive_batches(rows, _SEQUENCE_COLUMNS[table], batch_count)
+    ranges = batches.consecutive_batches(rows, table.id_column, batch_count)
     # An empty table still makes one batch, which creates the stream's tables.
     parts = [part for _, part in ranges] or [rows]
+    # A part may come from only a few of the table's files, yet should keep every core busy.
+    tasks = len(parts) * store.spark.sparkContext.defaultParallelism
+    file_rows = max(rows.count() // tasks, _MIN_ROWS_PER_FILE)
     with scratch_folder(store.spark, "backfill") as scratch:
+        landing = f"{scratch.path}/landing"
         for number, part in enumerate(parts):
-            part.write.parquet(f"{scratch.path}/landing/{number}")
-            stream = table.stream(store.spark, f"{scratch.path}/landing/*")
+            part.write.option("maxRecordsPerFile", file_rows).parquet(f"{landing}/{number}")
+            stream = table.stream(store.spark, f"{landing}/*")
             catch_up = writer(stream, store).trigger(availableNow=True)
             catch_up.start(checkpointLocation=f"{scratch.path}/checkpoint").awaitTermination()
 

@@ -19,7 +19,6 @@ from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore, Transaction
-from jobtide.sources.tables import spread
 from jobtide.streaming.sink import transactional_writer
 
 OPEN_VACANCY_COUNTS = "open_vacancy_counts"
@@ -119,5 +118,5 @@ def _add_alerts(tables: Transaction, events: DataFrame, searches: SavedSearches)
 
 
 def _read_ads(events: DataFrame, chosen: DataFrame, *fields: str) -> DataFrame:
-    with_payload = spread(events, "event_id").join(chosen, "event_id", "left_semi")
+    with_payload = events.join(chosen, "event_id", "left_semi")
     return with_ad_fields(with_payload, *fields, payload="payload")

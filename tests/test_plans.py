@@ -6,8 +6,10 @@ import pytest
 
 from jobtide.operators import dimensions, marts
 from jobtide.plans import demand, feed, ingestion, market, search, warehouse
+from jobtide.sources import scans
 from jobtide.sources.scratch import materialize
-from tests.support import job_name, sample_dir, session_with
+from jobtide.sources.tables import DELIVERIES, FEED_EVENTS
+from tests.support import assert_same_rows, job_name, sample_dir, session_with, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -50,6 +52,16 @@ def test_raw_input_is_parsed_once_and_before_any_shuffle(plan, job):
     assert "Exchange" not in below_parser
 
 
+@pytest.mark.parametrize("table", [DELIVERIES, FEED_EVENTS], ids=lambda table: table.name)
+def test_one_row_group_is_spread_whole_and_raw_rows_without_a_shuffle(spark, monkeypatch, table):
+    monkeypatch.setattr(scans, "MIN_ROWS_PER_TASK", 1)
+    rows = table.read(spark, sample_dir("sf0.01"), for_parsing=True)
+    assert_same_rows(tuples(rows), tuples(table.read(spark, sample_dir("sf0.01"))))
+    busy_tasks = rows.selectExpr("spark_partition_id()").distinct().count()
+    assert busy_tasks == min(spark.sparkContext.defaultParallelism, 16)
+    assert not (table.is_raw and "Exchange" in plan_of(rows))
+
+
 def test_a_small_batch_narrows_the_stored_tables_and_reads_none_of_their_payloads(plan):
     text = plan(ingestion.state_change_outcomes)
     narrowed_by = re.findall(r"BroadcastHashJoin \[xxhash64\((\w+).* LeftSemi", text)
