@@ -10,7 +10,7 @@ from jobtide.functions.expressions import first_match, literal, literals, named
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import has_contact_data, sentences, words
 
-# The fields of an ad that an answer may draw on.
+# The fields of an ad that an answer may draw on, besides its extracted ``skills``.
 QUOTED_FIELDS = ("title", "employer_name", "description")
 
 REFUSAL = "The stored advertisements do not hold enough evidence to answer this question."
@@ -23,7 +23,9 @@ _FRAME_WORDS = (
 ).split()
 
 _TOPIC_WORDS = f"array_except({words('question_text')}, array({literals(_FRAME_WORDS)}))"
-_AD_WORDS = words(f"concat_ws(' ', {', '.join(QUOTED_FIELDS)})")
+
+# An ad that uses a skill's alias supports the skill's proper name as well.
+_AD_WORDS = words(f"concat_ws(' ', skills, {', '.join(QUOTED_FIELDS)})")
 
 
 def quote_claims(questions: DataFrame, evidence: DataFrame, ads: DataFrame) -> DataFrame:
@@ -44,6 +46,7 @@ def quote_claims(questions: DataFrame, evidence: DataFrame, ads: DataFrame) -> D
             "question_id",
             "evidence_rank",
             "source_job_id",
+            "skills",
             *named(
                 covered=f"array_intersect(topic, {_AD_WORDS})",
                 claim=f"""concat_ws(': ', array_join({heading}, ', '), '"' || {quote} || '"')""",
@@ -64,36 +67,31 @@ def score_claims(claims: DataFrame, ads: DataFrame) -> DataFrame:
 
 
 def compose_answers(
-    questions: DataFrame, scored_claims: DataFrame, ad_skills: DataFrame, min_coverage: float = 0.5
+    questions: DataFrame, scored_claims: DataFrame, min_coverage: float = 0.5
 ) -> DataFrame:
     """One row per question: the answer with its citations and scores, or a refusal and why.
 
-    A question is refused if no ad is cited, or if the cited ads mention less than ``min_coverage``
-    of its topic words. ``common_skills`` are those that at least two cited ads ask for.
+    Each line of an answer names the words of the question that its ad mentions, and the ads that
+    mention most come first. A question is refused if no ad is cited, or if together they mention
+    less than ``min_coverage`` of its topic. ``common_skills`` are those that several of them want.
     """
-    in_order = "sort_array(collect_list(struct(evidence_rank, source_job_id, claim)))"
+    citation = "struct(-size(covered), evidence_rank, source_job_id, claim, covered)"
     citations = scored_claims.groupBy("question_id").agg(
         *named(
-            cited=in_order,
+            cited=f"sort_array(collect_list({citation}))",
             covered="array_distinct(flatten(collect_list(covered)))",
+            skills="sort_array(flatten(collect_list(skills)))",
             mean_support="round(avg(support), 4)",
         )
     )
-    skills = (
-        scored_claims.join(ad_skills, "source_job_id")
-        .groupBy("question_id", "canonical_skill_name")
-        .agg(*named(ads="size(collect_set(source_job_id))"))
-        .where("ads > 1")
-        .groupBy("question_id")
-        .agg(*named(skills="sort_array(collect_list(canonical_skill_name))"))
-    )
+    repeated_skills = "array_distinct(filter(skills, (skill, i) -> skill = get(skills, i - 1)))"
     refusals = {"no_evidence": "cited IS NULL", "weak_support": f"term_coverage < {min_coverage}D"}
-    lines = r"array_join(transform(cited, c -> c.claim || ' [' || c.source_job_id || ']'), '\n')"
+    line = "c.claim || ' [' || c.source_job_id || '] mentions ' || array_join(c.covered, ', ')"
+    lines = rf"array_join(transform(cited, c -> {line}), '\n')"
     coverage = ratio("size(nvl(covered, array()))", f"size({_TOPIC_WORDS})")
     return (
         questions.select("question_id", "question_text")
         .join(citations, "question_id", "left")
-        .join(skills, "question_id", "left")
         .select("*", *named(term_coverage=f"coalesce({coverage}, 0D)"))
         .select("*", *named(refusal_reason=first_match(refusals)))
         .selectExpr(
@@ -103,7 +101,7 @@ def compose_answers(
             "refusal_reason",
             f"IF(answered, {lines}, {literal(REFUSAL)}) AS answer",
             "IF(answered, cited.source_job_id, array()) AS cited_job_ids",
-            "IF(answered, nvl(skills, array()), array()) AS common_skills",
+            f"IF(answered, {repeated_skills}, array()) AS common_skills",
             "term_coverage",
             "IF(answered, mean_support, NULL) AS faithfulness",
         )

@@ -74,6 +74,7 @@ def payload_schema_drift(log: DataFrame) -> DataFrame:
         .groupBy("month_start", "payload_key", "kind")
         .agg(*named(events="count(*)"))
     )
+    # The unpartitioned window sees one row per month.
     calendar = (
         usage.select("month_start")
         .distinct()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
-from jobtide.operators.event_log import LARGEST_EVENT_ID
+from jobtide.operators.event_log import LARGEST_EVENT_ID, classify_deliveries
 from jobtide.operators.joins import BatchScope
 from jobtide.operators.running import OrderedGroups, first_before, max_before
 
@@ -48,27 +48,13 @@ def resolve_candidates(requests: DataFrame, log: DataFrame, scope: BatchScope) -
     return requests.join(requested, ["source_job_id", "candidate_event_id"], "left")
 
 
-def delivery_candidates(classified: DataFrame) -> DataFrame:
-    """Turn each classified delivery into a request to make its logged event current for its ad."""
-    return classified.select(
-        "*",
-        *named(
-            request_seq="delivery_id",
-            candidate_event_id="kept.event_id",
-            candidate="IF(kept.source_job_id = source_job_id, kept, NULL)",
-        ),
-    )
-
-
-def incumbents(current: DataFrame, log: DataFrame, ads: DataFrame, scope: BatchScope) -> DataFrame:
-    """The stored state of ``ads``, from which their requests start.
+def incumbents(touched: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
+    """The state that requests start from, given the current table narrowed to the batch's ads.
 
     The time that counts is that of the event a row points at, not the row's copy of it. If the ad
     has no such event, the offered event id is null.
     """
-    rows = scope.narrow(current, ads, "source_job_id").selectExpr(
-        "source_job_id", "latest_event_id", "first_seen_at", "last_seen_at"
-    )
+    rows = touched.selectExpr("source_job_id", "latest_event_id", "first_seen_at", "last_seen_at")
     events = log.selectExpr(
         "source_job_id", "event_id AS latest_event_id", "event_id", "source_updated_at"
     )
@@ -116,11 +102,28 @@ def classify_changes(
 
 
 def decide_requests(
-    requests: DataFrame, log: DataFrame, current: DataFrame, scope: BatchScope
+    requests: DataFrame, log: DataFrame, touched: DataFrame, scope: BatchScope
 ) -> DataFrame:
-    """Decide every request to make a logged event the current one of an ad."""
+    """Decide every request to make a logged event the current one of an ad.
+
+    ``touched`` is the current table after ``scope`` has narrowed it to the requests' ads.
+    """
     candidates = resolve_candidates(requests, log, scope)
-    return classify_changes(candidates, incumbents(current, log, requests, scope), requests, scope)
+    return classify_changes(candidates, incumbents(touched, log, scope), requests, scope)
+
+
+def decide_deliveries(
+    numbered: DataFrame, log: DataFrame, touched: DataFrame, scope: BatchScope
+) -> DataFrame:
+    """Classify each delivery for the log, then request its logged event for the ad it names."""
+    candidates = classify_deliveries(numbered, log, scope).selectExpr(
+        "*",
+        "delivery_id AS request_seq",
+        "kept.event_id AS candidate_event_id",
+        "IF(kept.source_job_id = source_job_id, kept, NULL) AS candidate",
+    )
+    requests = numbered.selectExpr("source_job_id", "delivery_id AS request_seq")
+    return classify_changes(candidates, incumbents(touched, log, scope), requests, scope)
 
 
 def request_outcomes(decisions: DataFrame) -> DataFrame:

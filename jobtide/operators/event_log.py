@@ -72,11 +72,11 @@ def highest_event_id(log: DataFrame, current: DataFrame | None = None) -> int:
     Pointers in ``current`` count too, so that a new event cannot take the id of a missing one.
     Those too high ever to be reached are left out, or one damaged row could use up all ids.
     """
-    ids = log.select("event_id")
-    if current is not None:
-        reachable = current.where(f"latest_event_id < {LARGEST_EVENT_ID // 2}")
-        ids = ids.union(reachable.select("latest_event_id"))
-    return ids.selectExpr("coalesce(max(event_id), 0)").first()[0]
+    highest = log.selectExpr("coalesce(max(event_id), 0)").first()[0]
+    if current is None:
+        return highest
+    dangling = current.where(f"latest_event_id BETWEEN {highest} AND {LARGEST_EVENT_ID // 2}")
+    return dangling.selectExpr(f"coalesce(max(latest_event_id), {highest})").first()[0]
 
 
 def number_deliveries(prepared: DataFrame, arrivals: Arrivals, above: int) -> DataFrame:

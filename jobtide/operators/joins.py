@@ -1,6 +1,8 @@
 """Joins that broadcast a side only after measuring it, and totals without a cross join."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +59,10 @@ class BatchScope:
             return likely.join(batch.select(key).distinct(), key, "left_semi")
         return table
 
+    def only(self, batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+        """:meth:`narrow` as a function of the table alone."""
+        return partial(self.narrow, batch=batch, key=key)
+
     def within(self, part: DataFrame) -> "BatchScope":
         """The scope of a part of the batch. It is counted only if that can change the plan."""
         if self.row_count <= _broadcast_entries(part):

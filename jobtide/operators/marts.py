@@ -7,6 +7,7 @@ from jobtide.functions.numbers import percentage
 from jobtide.operators.dimensions import EMPLOYER_KEY
 from jobtide.operators.joins import with_totals
 from jobtide.operators.labels import LABEL_RULES
+from jobtide.operators.skills import with_skill_names
 from jobtide.operators.staging import UNKNOWN_PLACE
 
 _FIRST_KNOWN_CITY = f"get(array_remove(locations.city, '{UNKNOWN_PLACE}'), 0)"
@@ -14,33 +15,24 @@ _FIRST_KNOWN_CITY = f"get(array_remove(locations.city, '{UNKNOWN_PLACE}'), 0)"
 
 def fact_job_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame) -> DataFrame:
     """One row per staged and labelled ad, with its employer, first known city and skills."""
-    skills = ad_skills.groupBy("source_job_id").agg(
-        *named(skills="sort_array(collect_set(canonical_skill_name))")
+    keyed = labelled.select(
+        "*",
+        *named(employer_key=EMPLOYER_KEY, city=_FIRST_KNOWN_CITY, location_count="size(locations)"),
     )
     names = employers.selectExpr("employer_key", "employer_name AS employer")
-    return (
-        labelled.select(
-            "*",
-            *named(
-                employer_key=EMPLOYER_KEY, city=_FIRST_KNOWN_CITY, location_count="size(locations)"
-            ),
-        )
-        .join(names, "employer_key", "left")
-        .join(skills, "source_job_id", "left")
-        .selectExpr(
-            "source_job_id",
-            "title",
-            "employer_key",
-            "employer",
-            "city",
-            "location_count",
-            *LABEL_RULES,
-            "coalesce(skills, array()) AS skills",
-            "publication_date",
-            "expiry_date",
-            "active_status",
-            "label_source",
-        )
+    return with_skill_names(keyed.join(names, "employer_key", "left"), ad_skills).selectExpr(
+        "source_job_id",
+        "title",
+        "employer_key",
+        "employer",
+        "city",
+        "location_count",
+        *LABEL_RULES,
+        "skills",
+        "publication_date",
+        "expiry_date",
+        "active_status",
+        "label_source",
     )
 
 

@@ -5,15 +5,19 @@ ever become rows.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtide.functions.expressions import named
 from jobtide.functions.vectors import dot, is_usable, norm, unit_rows
+from jobtide.operators.joins import fits_broadcast
 from jobtide.operators.search import HAS_FILTER
 from jobtide.operators.staging import IS_OPEN
 from jobtide.session import SLICE_ROWS, setting
@@ -58,12 +62,7 @@ def retrieve_evidence(
     """
     ads = materialize(ads)
     usable = questions.where(is_usable("embedding"))
-    one_cell = F.lit(0)
-    unfiltered = _best_per_tile(
-        usable.where(f"NOT {HAS_FILTER}").withColumn("cell", one_cell),
-        ads.withColumn("cell", one_cell),
-        rule,
-    )
+    unfiltered = _score_against_all(usable.where(f"NOT {HAS_FILTER}"), ads, rule)
     asked = usable.select("question_id", *named(asked="embedding", asked_norm=norm("embedding")))
     filtered = (
         matches.select("question_id", "source_job_id")
@@ -136,6 +135,28 @@ def _ranked(scored: DataFrame, rule: EvidenceRule) -> DataFrame:
     )
 
 
+def _score_against_all(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
+    """Few questions travel to the ads, whose batches are the tiles. Many need a shuffle."""
+    questions = questions.select("question_id", "embedding")
+    if not fits_broadcast(questions):
+        one_cell = (rows.withColumn("cell", F.lit(0)) for rows in (questions, ads))
+        return _best_per_tile(*one_cell, rule)
+    asked = _by_length(questions.toArrow())
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            offered = _by_length(pa.Table.from_batches([batch]))
+            for length in asked.keys() & offered.keys():
+                yield from _score_tile(asked[length], offered[length], rule).to_batches()
+
+    return ads.mapInArrow(score, from_arrow_schema(_SCORED))
+
+
+def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
+    lengths = pc.list_value_length(rows["embedding"])
+    return {n: rows.filter(pc.equal(lengths, n)) for n in lengths.unique().to_pylist()}
+
+
 def _best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
     """Score questions against the equally long ads of the same ``cell``, cut into bounded tiles."""
     tile_rows = min(_MAX_TILE_ROWS, setting(ads.sparkSession, SLICE_ROWS))
@@ -171,7 +192,7 @@ def _best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) ->
     return (
         tiled(questions, "question_id", "question_tile", "ad_tile")
         .cogroup(tiled(ads, "source_job_id", "ad_tile", "question_tile"))
-        .applyInArrow(score, "question_id long, source_job_id string, similarity double")
+        .applyInArrow(score, from_arrow_schema(_SCORED))
     )
 
 

@@ -5,6 +5,7 @@ terms in an equi-join on one word of the term, so the work per ad does not grow
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.functions.text import (
@@ -37,6 +38,15 @@ def skill_terms(catalog: DataFrame) -> DataFrame:
     )
 
 
+def with_skill_names(ads: DataFrame, ad_skills: DataFrame) -> DataFrame:
+    """Add ``skills``: the sorted distinct names that :func:`extract_skills` found, if any."""
+    names = ad_skills.groupBy("source_job_id").agg(
+        *named(skills="sort_array(collect_set(canonical_skill_name))")
+    )
+    listed = ads.join(names, "source_job_id", "left")
+    return listed.withColumn("skills", F.expr("coalesce(skills, array())"))
+
+
 def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per ad and skill named in its cleaned title or description.
 

@@ -36,14 +36,6 @@ REQUEST_OUTCOMES = "request_outcomes"
 _QUARANTINE_KEY = ("input_kind", "input_seq", "item_pos")
 
 
-class DecidedDeliveries(NamedTuple):
-    """A batch with its payloads, and the decision on each distinct delivery without them."""
-
-    numbered: DataFrame
-    decisions: DataFrame
-    scope: BatchScope
-
-
 class StoredBatch(NamedTuple):
     """What one batch added to the journal and to the quarantine."""
 
@@ -51,47 +43,38 @@ class StoredBatch(NamedTuple):
     rejects: DataFrame
 
 
-def decide_deliveries(
+def number_batch(
     prepared: DataFrame,
     log: DataFrame,
     current: DataFrame | None = None,
     scratch: Folder | None = None,
-) -> DecidedDeliveries:
-    """Decide which deliveries enter the log and, given ``current``, what each does to its ad.
-
-    ``prepared`` is scanned several times, so it should be a written table.
-    """
+) -> tuple[DataFrame, BatchScope]:
+    """Measure a written table of prepared deliveries, and number them above the ids in use."""
     arrivals, highest_id = run_concurrently(
         prepared.sparkSession,
         lambda: event_log.Arrivals.of(prepared),
         lambda: event_log.highest_event_id(log, current),
     )
-    scope = BatchScope(arrivals.row_count, scratch)
     numbered = event_log.number_deliveries(prepared, arrivals, highest_id)
-    decisions = event_log.classify_deliveries(numbered, log, scope)
-    if current is not None:
-        requests = numbered.selectExpr("source_job_id", "delivery_id AS request_seq")
-        candidates = current_state.delivery_candidates(decisions)
-        stored = current_state.incumbents(current, log, prepared, scope)
-        decisions = current_state.classify_changes(candidates, stored, requests, scope)
-    return DecidedDeliveries(numbered, decisions, scope)
+    return numbered, BatchScope(arrivals.row_count, scratch)
 
 
 def store_events(tables: Transaction, deliveries: DataFrame, strict: bool = False) -> StoredBatch:
     """Append deliveries to the log, leaving current state and progress as they are."""
+    log = tables.read(FEED_EVENTS.name)
     with scratch_folder(tables.spark, "batch") as scratch:
         prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        batch = decide_deliveries(prepared, tables.read(FEED_EVENTS.name), scratch=scratch)
+        numbered, scope = number_batch(prepared, log)
+        decisions = event_log.classify_deliveries(numbered, log, scope)
         if strict:
-            _refuse_any(_delivery_rejects(batch.decisions))
-        decisions = _journal(tables, APPEND_JOURNAL, batch.decisions)
-        events = event_log.new_events(batch.numbered, decisions)
+            _refuse_any(_delivery_rejects(decisions))
+        journal = _journal(tables, APPEND_JOURNAL, decisions)
         _, rejects = run_concurrently(
             tables.spark,
-            lambda: tables.append(FEED_EVENTS.name, events),
-            lambda: _quarantine(tables, _delivery_rejects(decisions)),
+            lambda: tables.append(FEED_EVENTS.name, event_log.new_events(numbered, journal)),
+            lambda: _quarantine(tables, _delivery_rejects(journal)),
         )
-    return StoredBatch(decisions, rejects)
+    return StoredBatch(journal, rejects)
 
 
 def store_deliveries(
@@ -126,10 +109,11 @@ def store_pages(
 
 def store_requests(tables: Transaction, requests: DataFrame, strict: bool = False) -> StoredBatch:
     """Apply state requests to the current table and record the outcome of each."""
-    log, current = tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name)
+    log = tables.read(FEED_EVENTS.name)
     with scratch_folder(tables.spark, "batch") as scratch:
         scope = BatchScope(requests.count(), scratch)
-        decisions = current_state.decide_requests(requests, log, current, scope)
+        touched = tables.read(CURRENT_ADS.name, scope.only(requests, "source_job_id"))
+        decisions = current_state.decide_requests(requests, log, touched, scope)
         if strict:
             _refuse_any(_request_rejects(decisions))
         decisions = _journal(tables, REQUEST_OUTCOMES, decisions)
@@ -175,18 +159,20 @@ def _store_prepared(
         own = _delivery_rejects(decisions, reason=f"coalesce(reject_reason, {refusal})")
         return reduce(DataFrame.union, other_rejects, own)
 
-    log, current = tables.read(FEED_EVENTS.name), tables.read(CURRENT_ADS.name)
-    batch = decide_deliveries(prepared, log, current, scratch)
+    log = tables.read(FEED_EVENTS.name)
+    numbered, scope = number_batch(prepared, log, tables.read(CURRENT_ADS.name), scratch)
+    touched = tables.read(CURRENT_ADS.name, scope.only(prepared, "source_job_id"))
+    decisions = current_state.decide_deliveries(numbered, log, touched, scope)
     if strict:
-        _refuse_any(all_rejects(batch.decisions))
-    journal = _journal(tables, JOURNAL, batch.decisions)
+        _refuse_any(all_rejects(decisions))
+    journal = _journal(tables, JOURNAL, decisions)
 
     def write_events_then_state() -> None:
-        appended = tables.append(FEED_EVENTS.name, event_log.new_events(batch.numbered, journal))
+        appended = tables.append(FEED_EVENTS.name, event_log.new_events(numbered, journal))
         if after_events:
             after_events()
         redelivered = journal.where("kept.origin = 'log'")
-        older = current_state.accepted_events(redelivered, log, batch.scope)
+        older = current_state.accepted_events(redelivered, log, scope)
         _upsert_current(tables, journal, appended.unionByName(older))
 
     _, rejects = run_concurrently(

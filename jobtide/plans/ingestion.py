@@ -166,18 +166,26 @@ def state_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state request would do under the ordering policy, without changing anything."""
     requests = STATE_REQUESTS.read(spark, data_dir)
     log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
-    decisions = current_state.decide_requests(requests, log, current, BatchScope(requests.count()))
+    scope = BatchScope(requests.count())
+    touched = scope.narrow(current, requests, "source_job_id")
+    decisions = current_state.decide_requests(requests, log, touched, scope)
     return current_state.request_outcomes(decisions)
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate deliveries whose content differs from the event kept: reused event ids."""
-    return event_log.redelivery_conflicts(_dry_run(spark, data_dir))
+    log = FEED_EVENTS.read(spark, data_dir)
+    numbered, scope = batches.number_batch(_prepared_without_payloads(spark, data_dir), log)
+    return event_log.redelivery_conflicts(event_log.classify_deliveries(numbered, log, scope))
 
 
 def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingestion run: its duration and the records received, stored, refused and applied."""
-    decisions = _dry_run(spark, data_dir, CURRENT_ADS.read(spark, data_dir))
+    log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
+    prepared = _prepared_without_payloads(spark, data_dir)
+    numbered, scope = batches.number_batch(prepared, log, current)
+    touched = scope.narrow(current, prepared, "source_job_id")
+    decisions = current_state.decide_deliveries(numbered, log, touched, scope)
     return monitoring.run_metrics(INGEST_RUNS.read(spark, data_dir), decisions)
 
 
@@ -190,7 +198,5 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return DELIVERIES.read(spark, data_dir, for_parsing=True)
 
 
-def _dry_run(spark: SparkSession, data_dir: str, current: DataFrame | None = None) -> DataFrame:
-    prepared = event_log.prepare_deliveries(_deliveries(spark, data_dir)).drop("payload")
-    log = FEED_EVENTS.read(spark, data_dir)
-    return batches.decide_deliveries(materialize(prepared), log, current).decisions
+def _prepared_without_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(event_log.prepare_deliveries(_deliveries(spark, data_dir)).drop("payload"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import answers, retrieval
 from jobtide.operators.search import SEARCHED_FIELDS, SavedSearches
-from jobtide.operators.skills import extract_skills
+from jobtide.operators.skills import extract_skills, with_skill_names
 from jobtide.operators.staging import with_ad_fields
 from jobtide.plans.warehouse import read_ads
 from jobtide.sources.scratch import materialize
@@ -36,9 +36,9 @@ def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     evidence = materialize(retrieve_evidence(spark, data_dir).where("NOT insufficient_evidence"))
     retrieved = CURRENT_ADS.read(spark, data_dir).join(evidence, "source_job_id", "left_semi")
     ads = materialize(with_ad_fields(retrieved, *answers.QUOTED_FIELDS))
-    claims = answers.score_claims(answers.quote_claims(questions, evidence, ads), ads)
-    ad_skills = extract_skills(ads, SKILL_CATALOG.read(spark, data_dir))
-    return answers.compose_answers(questions, materialize(claims), ad_skills)
+    ads = with_skill_names(ads, extract_skills(ads, SKILL_CATALOG.read(spark, data_dir)))
+    claims = answers.quote_claims(questions, evidence, ads)
+    return answers.compose_answers(questions, answers.score_claims(claims, ads))
 
 
 def _matches(spark: SparkSession, data_dir: str, *extra_fields: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -52,7 +53,7 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_SETTING_DEFAULTS[name])))
 
 
-def run_concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that the tail of one does not idle the cluster.
 
     Results come in the order given. If an action fails, its error is raised once all have ended.

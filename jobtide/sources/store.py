@@ -9,7 +9,7 @@ A store expects one writer at a time.
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import TYPE_CHECKING
@@ -26,9 +26,11 @@ from jobtide.sources.scratch import scratch_folder
 if TYPE_CHECKING:
     from jobtide.sources.tables import Table
 
-# Upserts write only their changed rows. After this many, the table is rewritten in one piece.
+# Upserts write only their changed rows. After this many, they are merged into one.
 MAX_UPSERT_FOLDERS = 16
 
+_RowFilter = Callable[[DataFrame], DataFrame]
+
 
 @dataclass
 class _Layout:
@@ -43,6 +45,10 @@ class _Layout:
     key: list[str] = field(default_factory=list)
 
 
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 def _file(version: int) -> str:
     return f"{version:012d}.json"
 
@@ -67,17 +73,21 @@ class Snapshot:
         """The names of the tables, sorted."""
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
-        """Scan a table. The result is unaffected by later writes."""
+    def read(self, name: str, only: _RowFilter = _all_rows) -> DataFrame:
+        """Scan a table. The result is unaffected by later writes.
+
+        ``only`` picks rows by their key. It is applied before upserts are merged in, which for the
+        whole of a large table can take a shuffle.
+        """
         if name not in self._tables:
             raise JobtideError(f"The store has no table {name}.")
         layout = self._tables[name]
-        rows = self._scan(layout, layout.folders)
+        rows = only(self._scan(layout, layout.folders))
         if not layout.upserts:
             return rows
-        changed_keys = self._scan(layout, layout.upserts).select(*layout.key)
+        changed_keys = only(self._scan(layout, layout.upserts)).select(*layout.key)
         unchanged = rows.join(changed_keys, layout.key, "left_anti")
-        return self._latest_upserts(layout).unionByName(unchanged)
+        return self._latest_upserts(layout, only).unionByName(unchanged)
 
     def _newest_version(self) -> int:
         """Versions have no gaps, so a binary search spares listing a stream's many commits."""
@@ -97,9 +107,9 @@ class Snapshot:
         reader = self.spark.read.schema(StructType.fromJson(layout.schema))
         return reader.parquet(*map(self._path, folders))
 
-    def _latest_upserts(self, layout: _Layout) -> DataFrame:
+    def _latest_upserts(self, layout: _Layout, only: _RowFilter = _all_rows) -> DataFrame:
         if len(layout.upserts) == 1:
-            return self._scan(layout, layout.upserts)
+            return only(self._scan(layout, layout.upserts))
         numbered = (
             self._scan(layout, [folder]).withColumn("_upsert", F.lit(number))
             for number, folder in enumerate(layout.upserts)
@@ -107,7 +117,7 @@ class Snapshot:
         # A key occurs once per folder, so a window holds at most MAX_UPSERT_FOLDERS rows.
         newest_first = Window.partitionBy(*layout.key).orderBy(F.desc("_upsert"))
         return (
-            reduce(DataFrame.union, numbered)
+            only(reduce(DataFrame.union, numbered))
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_upsert", "_age")
@@ -170,10 +180,11 @@ class Transaction(Snapshot):
         """Insert ``rows``, replacing stored rows with the same unique, non-null ``key``."""
         if name not in self._tables:
             return self.replace(name, rows)
-        if len(self._tables[name].upserts) >= MAX_UPSERT_FOLDERS:
-            self.compact(name)
         layout = self._tables[name]
         layout.key = list(key)
+        if len(layout.upserts) >= MAX_UPSERT_FOLDERS:
+            merged, layout.upserts = self._latest_upserts(layout), []
+            self._write(name, merged, layout, layout.upserts)
         return self._write(name, rows, layout, layout.upserts)
 
     def compact(self, name: str) -> DataFrame:

@@ -57,7 +57,7 @@ def _advance(tables: Transaction, heads: str, events: DataFrame, scratch: Folder
     scope = BatchScope(arrivals.count())
     known, before = arrivals, None
     if heads in tables.table_names:
-        before = scope.narrow(tables.read(heads), arrivals, "source_job_id")
+        before = tables.read(heads, scope.only(arrivals, "source_job_id"))
         known = arrivals.union(before.selectExpr(*_HEAD, "false"))
     accepted = (
         versions(known, arrivals, scope.row_count)

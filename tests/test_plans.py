@@ -5,9 +5,11 @@ import re
 import pytest
 
 from jobtide.operators import dimensions, marts
+from jobtide.operators.joins import BatchScope
 from jobtide.plans import demand, feed, ingestion, market, search, warehouse
 from jobtide.sources import scans
 from jobtide.sources.scratch import materialize
+from jobtide.sources.store import TableStore
 from jobtide.sources.tables import DELIVERIES, FEED_EVENTS
 from tests.support import assert_same_rows, job_name, sample_dir, session_with, tuples
 
@@ -69,6 +71,16 @@ def test_a_small_batch_narrows_the_stored_tables_and_reads_none_of_their_payload
     assert "payload" not in text
 
 
+def test_a_table_with_upserts_is_narrowed_before_they_are_merged_in(spark, tmp_path):
+    session = session_with(spark, NO_AUTOMATIC_BROADCAST)
+    with TableStore(session, str(tmp_path)).transaction() as tables:
+        tables.replace("rows", session.range(100))
+        tables.upsert("rows", session.range(2), ["id"])
+    narrowed = tables.read("rows", BatchScope(3).only(session.range(3), "id"))
+    assert "LeftSemi" in plan_of(narrowed).split("LeftAnti")[1]
+    assert sorted(tuples(narrowed)) == [(0,), (1,), (2,)]
+
+
 def test_numbering_and_sorting_share_one_shuffle(large_spark):
     text = plan_of(market.recency_positions(large_spark, sample_dir("sf0.001")))
     assert text.count("Exchange rangepartitioning") == 1

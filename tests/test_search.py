@@ -82,8 +82,8 @@ def test_an_answer_quotes_the_relevant_sentence_but_never_contact_data(spark, tm
     )
     answered, refused = dicts(search.grounded_answers(spark, data_dir).orderBy("question_id"))
     assert answered["answer"].splitlines() == [
-        'Analyst: "Build dashboards in SQL." [a]',
-        'Analyst: "Build dashboards in SQL." [b]',
+        'Analyst: "Build dashboards in SQL." [a] mentions ferry, dashboards',
+        'Analyst: "Build dashboards in SQL." [b] mentions ferry, dashboards',
     ]
     assert answered["common_skills"] == ["SQL"]
     assert not refused["answered"] and refused["refusal_reason"]
@@ -100,6 +100,7 @@ def test_claims_that_their_ad_does_not_support_score_low(spark):
         "title": ["Analyst"],
         "employer_name": ["Acme"],
         "description": [""],
+        "skills": [["SQL"]],
     }
     scored = answers.score_claims(*(spark.createDataFrame(pa.table(t)) for t in (claims, ads)))
     assert sorted(row["support"] for row in dicts(scored)) == [0.0, 0.25, 1.0]

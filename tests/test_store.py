@@ -57,7 +57,7 @@ def test_the_newest_of_many_commits_is_found(store):
             pass
 
 
-def test_the_latest_upsert_wins_also_across_compaction(spark, store, monkeypatch):
+def test_the_latest_upsert_wins_also_after_upserts_are_merged(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 2)
     expected = {}
     for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": 3}, {"a": 4}):
