@@ -67,13 +67,14 @@ def score_claims(claims: DataFrame, ads: DataFrame) -> DataFrame:
 
 
 def compose_answers(
-    questions: DataFrame, scored_claims: DataFrame, min_coverage: float = 0.5
+    questions: DataFrame, scored_claims: DataFrame, min_coverage: float = 0.3
 ) -> DataFrame:
     """One row per question: the answer with its citations and scores, or a refusal and why.
 
     Each line of an answer names the words of the question that its ad mentions, and the ads that
     mention most come first. A question is refused if no ad is cited, or if together they mention
-    less than ``min_coverage`` of its topic. ``common_skills`` are those that several of them want.
+    less than ``min_coverage`` of its topic; the bar is low because an ad in another language shares
+    little but skill names with it. ``common_skills`` are those that several cited ads want.
     """
     citation = "struct(-size(covered), evidence_rank, source_job_id, claim, covered)"
     citations = scored_claims.groupBy("question_id").agg(

@@ -64,26 +64,24 @@ def discover_skill_terms(
 
 def _phrases_in_slots(texts: DataFrame, max_words: int) -> DataFrame:
     """Every run of up to ``max_words`` words, with a hash of the tokens on either side."""
-    plain = rf"regexp_replace({fold_case('text')}, r'\A|</?[a-z][^<>]*>|\z', ' ¶ ')"
-    token = rf"r'({_WORD})|[^ ]'"
+    plain = f"regexp_replace({fold_case('text')}, '</?[a-z][^<>]*>', '¶')"
+    tokens = f"regexp_extract_all('¶' || {plain} || '¶', r'{_WORD}|[^ ]', 0)"
+
+    def is_sign(offset: int) -> str:
+        token = f"get(tokens, start + {offset})"
+        return f"(length({token}) = 1 AND {token} NOT RLIKE r'{_RUN}')"
+
+    until_sign = " ".join(f"WHEN {is_sign(offset)} THEN {offset}" for offset in range(max_words))
     return (
         texts.selectExpr("posexplode(array(title, description)) AS (field, text)")
-        .select(
-            "field",
-            *named(
-                plain=plain,
-                tokens=f"regexp_extract_all(plain, {token}, 0)",
-                words=f"regexp_extract_all(plain, {token}, 1)",
-            ),
-        )
-        .selectExpr("*", "posexplode_outer(words) AS (start, word)")
-        .where("word != ''")
+        .selectExpr("field", f"{tokens} AS tokens")
+        .selectExpr("*", "posexplode_outer(tokens) AS (start, token)")
+        .selectExpr("*", f"CASE {until_sign} ELSE {max_words} END AS words_ahead")
         .selectExpr("*", f"explode(sequence(1, {max_words})) AS span")
-        .selectExpr("*", "slice(words, start + 1, span) AS phrase")
-        .where("NOT array_contains(phrase, '')")
+        .where("span <= words_ahead")
         .selectExpr(
             "field",
-            "array_join(phrase, ' ') AS term",
+            "concat_ws(' ', slice(tokens, start + 1, span)) AS term",
             "xxhash64(get(tokens, start - 1), get(tokens, start + span)) AS slot",
         )
     )
@@ -114,11 +112,11 @@ def _evidence(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         .select("term", "ad_count", "example.*")
     )
     quotable = f"contains(sentence, spelling) AND NOT {has_contact_data('sentence')}"
-    candidates = f"concat({sentences('title')}, {sentences('description')})"
+    quotes = f"concat({sentences('title')}, {sentences('description')})"
     return usage.join(texts, "source_job_id").selectExpr(
         "term",
         "ad_count",
         "spelling",
         "source_job_id AS evidence_job_id",
-        f"nvl(get(filter({candidates}, sentence -> {quotable}), 0), spelling) AS evidence_text",
+        f"nvl(get(filter({quotes}, sentence -> {quotable}), 0), spelling) AS evidence_text",
     )

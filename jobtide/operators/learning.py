@@ -72,16 +72,19 @@ class TextClassifier:
         if not vocabulary:
             return cls(labels, _in_units(np.log(counts)), [], [])
 
+        # Copies of a text are merged into one weighted example, which leaves the optimum as it is.
+        weighted = indexed.groupBy("features", "target").agg(*named(copies="count(*)"))
         vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
         model = LogisticRegression(
             featuresCol="vector",
             labelCol="target",
+            weightCol="copies",
             family="multinomial",
             regParam=_REGULARISATION,
             standardization=False,
             maxIter=_MAX_ITERATIONS,
             tol=1e-4,
-        ).fit(vectorizer.transform(indexed))
+        ).fit(vectorizer.transform(weighted))
         weights = _in_units(model.coefficientMatrix.toArray().T)
         return cls(labels, _in_units(model.interceptVector.toArray()), vocabulary, weights)
 

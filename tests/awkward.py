@@ -229,7 +229,8 @@ def _pages(random):
         links = [*links * 18, *[f"HTTPS{FEED_URL[5:]}?p={n - 1}", f"?p={n}", None] * 3, 7, []]
         link = json.dumps(random.choice(links + bad_links))
         items = ", ".join(["{}"] * (n % 30 == 0) + [_item(random, n) for _ in range(n % 4)])
-        body = f'{{"id": {random.choice([n, '"p"'])}, "items": [{items}], "next_url": {link}}}'
+        page_id = json.dumps(random.choice([n, "p"]))
+        body = f'{{"id": {page_id}, "items": [{items}], "next_url": {link}}}'
         rows.append(
             {
                 "page_seq": 2**55 * n if n else -(2**62),
