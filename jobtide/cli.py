@@ -1,6 +1,6 @@
 """Ingest change feeds of job advertisements and analyse the job market.
 
-The exit status is 0 on success, and 1 if input was rejected or a check did not pass.
+The exit status is 0 on success, and 1 if input was missing or rejected, or a check did not pass.
 """
 
 import argparse
@@ -9,6 +9,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.errors import JobtideError
@@ -74,7 +75,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("jobtide").setLevel(logging.INFO)
     try:
         options.command(options)
-    except JobtideError as error:
+    except (JobtideError, AnalysisException) as error:
         print(f"FAILED: {error}", file=sys.stderr)
         return 1
     return 0
@@ -124,6 +125,8 @@ def _follow(options: argparse.Namespace) -> None:
 def _show(options: argparse.Namespace) -> None:
     """List the tables of a store, or show the start of one."""
     tables = TableStore(_session(), options.store).snapshot()
+    if not tables.version:
+        raise JobtideError(f"There is no store at {options.store}.")
     if options.table:
         tables.read(options.table).show(options.rows, truncate=40)
     else:

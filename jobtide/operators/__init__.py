@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Transformations from DataFrames to DataFrames, whatever their source.
+
+Most are lazy. Those that iterate, or that choose a plan by the size of their input, run Spark jobs
+when they are called and may write intermediate tables to the shared scratch folder.
+"""

@@ -74,11 +74,10 @@ def payload_schema_drift(log: DataFrame) -> DataFrame:
         .groupBy("month_start", "payload_key", "kind")
         .agg(*named(events="count(*)"))
     )
-    # The unpartitioned window sees one row per month.
     calendar = (
-        usage.select("month_start")
-        .distinct()
-        .selectExpr("month_start", "lag(month_start) OVER (ORDER BY month_start) AS month_before")
+        usage.selectExpr("sort_array(collect_set(month_start)) AS months")
+        .selectExpr("months", "posexplode(months) AS (position, month_start)")
+        .selectExpr("month_start", "get(months, position - 1) AS month_before")
         .selectExpr("*", "explode(array(month_start, month_before)) AS seen_in")
     )
 

@@ -213,12 +213,15 @@ def _employer_counts(ads: DataFrame) -> DataFrame:
 
 
 def _with_dense_rank(counts: DataFrame, count: str, rank: str) -> DataFrame:
-    """Rank by ``count`` descending. Only the distinct counts pass through the unpartitioned window.
+    """Rank by ``count`` descending. Only the distinct counts are sorted in one place.
 
-    Counts that add up to n take at most sqrt(2n) + 1 distinct values, which bounds the broadcast.
+    Counts that add up to n take at most sqrt(2n) + 1 distinct values, which bounds that list.
     """
-    ranks = counts.select(count).distinct()
-    ranks = ranks.selectExpr(count, f"bigint(row_number() OVER (ORDER BY {count} DESC)) AS {rank}")
+    ranks = (
+        counts.selectExpr(f"sort_array(collect_set({count}), false) AS descending")
+        .selectExpr(f"posexplode(descending) AS (position, {count})")
+        .selectExpr(count, f"position + 1L AS {rank}")
+    )
     return counts.join(F.broadcast(ranks), count).select(*counts.columns, rank)
 
 

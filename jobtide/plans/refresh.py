@@ -52,21 +52,24 @@ def scheduled_refresh(
 ) -> DataFrame:
     """Ingest landed pages, rebuild the warehouse, check the store, and return the run's counts.
 
-    Each stage commits by itself, and a failed stage skips the later ones. Either way the run is
-    recorded in ``pipeline_runs``, and running again doubles nothing. Violations that the checks
-    find are counted but do not fail the run.
+    Each stage commits by itself, and a failed stage skips the later ones. The run's row in
+    ``pipeline_runs`` is updated with every stage, so even a killed run shows how far it got. A
+    rerun doubles nothing. Violations that the checks find are counted but do not fail the run.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
     run = {"run_id": uuid4().hex, "started_at": datetime.now(UTC)}
     for name, stage in _STAGES.items():
         try:
             with store.transaction() as tables:
-                counts = stage(tables, data_dir).first()
+                counts = stage(tables, data_dir).first().asDict()
+                status = "succeeded" if name == list(_STAGES)[-1] else "running"
+                record = _record(tables, run | counts, status)
         except Exception as error:
-            _record(store, run | {"run_status": "failed", "error_message": _describe(name, error)})
+            with store.transaction() as tables:
+                _record(tables, run | {"error_message": _describe(name, error)}, "failed")
             raise
-        run |= counts.asDict()
-    return _record(store, run | {"run_status": "succeeded"}).selectExpr(*_RUN_COUNTS)
+        run |= counts
+    return record.selectExpr(*_RUN_COUNTS)
 
 
 def _ingest(tables: Transaction, data_dir: str) -> DataFrame:
@@ -103,7 +106,10 @@ def _describe(stage: str, error: Exception) -> str:
     return f"The {stage} stage failed: {detail}"
 
 
-def _record(store: TableStore, run: dict) -> DataFrame:
-    record = pa.Table.from_pylist([run | {"completed_at": datetime.now(UTC)}], _RUN_RECORD)
-    with store.transaction() as tables:
-        return tables.append(PIPELINE_RUNS, store.spark.createDataFrame(record))
+def _record(tables: Transaction, run: dict, status: str) -> DataFrame:
+    ending = {
+        "run_status": status,
+        "completed_at": None if status == "running" else datetime.now(UTC),
+    }
+    record = tables.spark.createDataFrame(pa.Table.from_pylist([run | ending], _RUN_RECORD))
+    return tables.upsert(PIPELINE_RUNS, record, ["run_id"])

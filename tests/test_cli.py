@@ -43,6 +43,12 @@ def test_failed_checks_give_a_failing_exit_status(run):
     assert status == 1 and "feed_progress.blank_feed_name" in output
 
 
+def test_mistyped_paths_are_reported_plainly(run, tmp_path):
+    for command in (("run", "active_ads"), ("show",)):
+        status, output = run(*command, tmp_path / "mistyped")
+        assert status == 1 and output.startswith("FAILED") and "mistyped" in output
+
+
 def test_strict_mode_is_not_silently_ignored(run):
     status, output = run("run", "active_ads", sample_dir("sf0.001"), "--strict")
     assert status == 1 and "no strict mode" in output

@@ -1,5 +1,6 @@
 """What ingestion stores, and what it must never store."""
 
+import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -155,6 +156,14 @@ def test_cursors_can_be_set_by_hand_but_need_a_name(spark, store):
     assert dict(tuples(cursors)) == {"north": "1", "south": "2"}
 
 
+def test_a_killed_refresh_shows_how_far_it_got(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "write_warehouse", lambda *arguments: sys.exit())
+    with pytest.raises(SystemExit):
+        refresh.scheduled_refresh(spark, write_tables(tmp_path, feed_pages=PAGES), store.root)
+    [run] = dicts(store.read(refresh.PIPELINE_RUNS))
+    assert (run["run_status"], run["completed_at"], run["records_inserted"]) == ("running", None, 2)
+
+
 def test_a_failed_refresh_is_recorded_safely_and_its_retry_doubles_nothing(
     spark, store, tmp_path, monkeypatch
 ):
