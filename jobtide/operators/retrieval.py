@@ -4,14 +4,13 @@ Vectors are compared as matrices inside tiles of bounded size, and only each til
 ever become rows.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,12 +24,6 @@ from jobtide.sources.scratch import materialize
 
 _MAX_TILE_ROWS = 20_000
 
-# Bounds on the clustering behind approximate search, and on the sample it is learned from.
-_MAX_CELLS = 1024
-_SAMPLED_ADS_PER_CELL = 100
-_SAMPLED_QUESTIONS = 200
-_CLUSTERING_STEPS = 8
-
 _SCORED = pa.schema(
     {"question_id": pa.int64(), "source_job_id": pa.string(), "similarity": pa.float64()}
 )
@@ -75,7 +68,7 @@ def retrieve_evidence(
             *named(similarity=f"{dot('asked', 'embedding')} / (asked_norm * ad_norm)"),
         )
     )
-    evidence = _ranked(unfiltered.union(filtered), rule)
+    evidence = rank_evidence(unfiltered.union(filtered), rule)
     return (
         questions.select("question_id")
         .join(evidence, "question_id", "left")
@@ -89,46 +82,8 @@ def retrieve_evidence(
     )
 
 
-def approx_retrieve_evidence(
-    questions: DataFrame,
-    ads: DataFrame,
-    rule: EvidenceRule = DEFAULT_RULE,
-    target_recall: float = 0.98,
-) -> DataFrame:
-    """Most of each question's evidence, from only the clusters of ads nearest to the question.
-
-    How many clusters to search is measured on a sample, so as to reach ``target_recall``. Filters
-    are ignored, similarities are exact, and the result does not depend on partitioning.
-    """
-    ads = materialize(ads)
-    questions = questions.where(is_usable("embedding")).select("question_id", "embedding")
-    lengths = ads.groupBy(*named(length="size(embedding)")).count()
-    length, ad_count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    is_clustered = F.size("embedding") == length
-
-    def in_cells(rows: DataFrame, cells: Column) -> DataFrame:
-        # Vectors of an unusual length share one cell, which is searched in full.
-        others = rows.where(~is_clustered).withColumn("cell", F.lit(0))
-        return rows.where(is_clustered).withColumn("cell", F.explode(cells)).union(others)
-
-    cell_count = min(_MAX_CELLS, math.isqrt(ad_count))
-    ad_sample = _sample(ads.where(is_clustered), ad_count, cell_count * _SAMPLED_ADS_PER_CELL)
-    comparable = questions.where(is_clustered)
-    question_sample = _sample(comparable, comparable.count(), _SAMPLED_QUESTIONS)
-    if ad_sample is None or question_sample is None:
-        own_cell = probed_cells = F.array(F.lit(0))
-    else:
-        centroids = _cluster(ad_sample, cell_count)
-        probes = _probes_needed(centroids, ad_sample, question_sample, rule, target_recall)
-        own_cell, probed_cells = _nearest_cells(centroids, 1), _nearest_cells(centroids, probes)
-    scored = _best_per_tile(
-        materialize(in_cells(questions, probed_cells)), materialize(in_cells(ads, own_cell)), rule
-    )
-    evidence = _ranked(scored, rule)
-    return evidence.select("question_id", "source_job_id", "evidence_rank", "similarity")
-
-
-def _ranked(scored: DataFrame, rule: EvidenceRule) -> DataFrame:
+def rank_evidence(scored: DataFrame, rule: EvidenceRule) -> DataFrame:
+    """Keep and number each question's best pairs. Spark applies the limit before the shuffle."""
     rank = "row_number() OVER (PARTITION BY question_id ORDER BY similarity DESC, source_job_id)"
     return scored.select("*", *named(evidence_rank=rank)).where(
         f"evidence_rank <= {rule.k} AND similarity >= {rule.min_similarity}D"
@@ -140,7 +95,7 @@ def _score_against_all(questions: DataFrame, ads: DataFrame, rule: EvidenceRule)
     questions = questions.select("question_id", "embedding")
     if not fits_broadcast(questions):
         one_cell = (rows.withColumn("cell", F.lit(0)) for rows in (questions, ads))
-        return _best_per_tile(*one_cell, rule)
+        return best_per_tile(*one_cell, rule)
     asked = _by_length(questions.toArrow())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,12 +112,12 @@ def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
     return {n: rows.filter(pc.equal(lengths, n)) for n in lengths.unique().to_pylist()}
 
 
-def _best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
+def best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
     """Score questions against the equally long ads of the same ``cell``, cut into bounded tiles."""
     tile_rows = min(_MAX_TILE_ROWS, setting(ads.sparkSession, SLICE_ROWS))
     cell = ["length", "cell"]
     questions, ads = (rows.withColumn("length", F.size("embedding")) for rows in (questions, ads))
-    # At most _MAX_CELLS rows, and one more for each other vector length that both sides have.
+    # One row per cell and vector length that both sides have; callers bound the cells.
     grid = F.broadcast(
         questions.selectExpr(*cell, "true AS is_question")
         .union(ads.selectExpr(*cell, "false"))
@@ -201,14 +156,14 @@ def _score_tile(questions: pa.Table, ads: pa.Table, rule: EvidenceRule) -> pa.Ta
         return _SCORED.empty_table()
     ads = ads.sort_by("source_job_id")
     matrix = unit_rows(ads["embedding"])
-    found = [_best_rows(matrix, vector, rule) for vector in unit_rows(questions["embedding"])]
+    found = [best_rows(matrix, vector, rule) for vector in unit_rows(questions["embedding"])]
     rows, similarities = zip(*found, strict=True)
     asked_by = np.repeat(questions["question_id"].to_numpy(), [len(best) for best in rows])
     found_ids = ads["source_job_id"].take(np.concatenate(rows))
     return pa.table([asked_by, found_ids, np.concatenate(similarities)], schema=_SCORED)
 
 
-def _best_rows(
+def best_rows(
     matrix: np.ndarray, vector: np.ndarray, rule: EvidenceRule
 ) -> tuple[np.ndarray, np.ndarray]:
     """The positions and similarities of a vector's evidence; ties go to the earlier row."""
@@ -220,48 +175,3 @@ def _best_rows(
     exact = (matrix[shortlist] * vector).sum(axis=1)
     best = np.argsort(-exact, kind="stable")[:k]
     return shortlist[best], exact[best]
-
-
-def _sample(rows: DataFrame, row_count: int, size: int) -> np.ndarray | None:
-    """About ``size`` unit vectors, chosen and ordered by a hash of the rows' first column."""
-    draw = F.expr(f"xxhash64({rows.columns[0]}) / pow(2, 64) + 0.5")
-    chosen = rows.select("embedding", draw.alias("draw")).where(F.col("draw") * row_count <= size)
-    sample = chosen.toArrow().sort_by("draw")
-    return unit_rows(sample["embedding"]) if sample.num_rows else None
-
-
-def _cluster(sample: np.ndarray, cell_count: int) -> np.ndarray:
-    """Centroids by spherical k-means. Each is pulled slightly to itself, so none can vanish."""
-    centroids = sample[:cell_count]
-    for _ in range(_CLUSTERING_STEPS):
-        sums = centroids * 1e-6
-        np.add.at(sums, (sample @ centroids.T).argmax(axis=1), sample)
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.unique(centroids.round(6), axis=0)
-
-
-def _probes_needed(
-    centroids: np.ndarray, ads: np.ndarray, questions: np.ndarray, rule: EvidenceRule, recall: float
-) -> int:
-    """How many of a question's nearest cells hold the wanted share of the sample's evidence."""
-    cell_of_ad = (ads @ centroids.T).argmax(axis=1)
-    cell_ranks = (-questions @ centroids.T).argsort(axis=1, kind="stable").argsort(axis=1)
-    needed = np.concatenate(
-        [
-            ranks[cell_of_ad[_best_rows(ads, question, rule)[0]]]
-            for question, ranks in zip(questions, cell_ranks, strict=True)
-        ]
-    )
-    if len(needed) * (1 - recall) < 1:
-        return len(centroids)
-    return int(np.quantile(needed, recall, method="higher")) + 1
-
-
-def _nearest_cells(centroids: np.ndarray, count: int) -> Column:
-    def nearest(vectors: pa.Array) -> pa.Array:
-        distances = -unit_rows(vectors) @ centroids.T
-        cells = distances.argpartition(count - 1, axis=1)[:, :count].astype(np.int32).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, count, dtype=np.int32), cells)
-
-    # The flag keeps the call from being copied below the filter on vector length.
-    return F.arrow_udf(nearest, "array<int>").asNondeterministic()("embedding")

@@ -6,6 +6,7 @@ from jobtide.operators import answers, retrieval
 from jobtide.operators.search import SEARCHED_FIELDS, SavedSearches
 from jobtide.operators.skills import extract_skills, with_skill_names
 from jobtide.operators.staging import with_ad_fields
+from jobtide.operators.vector_index import ClusteredAds
 from jobtide.plans.warehouse import read_ads
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import AD_VECTORS, CURRENT_ADS, SEARCH_QUESTIONS, SKILL_CATALOG
@@ -27,7 +28,7 @@ def retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Semantic search over all open ads, trading a little recall for speed."""
     questions = SEARCH_QUESTIONS.read(spark, data_dir)
-    return retrieval.approx_retrieve_evidence(questions, _open_ad_vectors(spark, data_dir))
+    return ClusteredAds(_open_ad_vectors(spark, data_dir)).search(questions)
 
 
 def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:

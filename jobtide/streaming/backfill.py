@@ -2,6 +2,8 @@
 
 The table's rows land, unchanged and in sequence, in a temporary folder. After each part the stream
 is started from its checkpoint, catches up and stops, just as a stream run on a schedule does.
+
+Every backfill is a new stream. On a store that has seen the rows before, only the journals grow.
 """
 
 from collections.abc import Callable
@@ -124,8 +126,9 @@ def stream_state_changes(
 ) -> DataFrame:
     """Decide streamed state requests, and return every outcome that was emitted."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
+    start = store.snapshot().version
     backfill(STATE_REQUESTS, data_dir, store, ingestion.request_writer, batch_count)
-    return request_outcomes(store.read(batches.REQUEST_OUTCOMES))
+    return request_outcomes(store.read(batches.REQUEST_OUTCOMES).where(f"batch_no > {start}"))
 
 
 def stream_open_vacancy_counts(

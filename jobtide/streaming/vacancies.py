@@ -1,6 +1,6 @@
 """Live views that follow the event log: open vacancies per employer, and search alerts.
 
-Each view keeps its own small table of every ad's current event. Batches must follow ``event_id``.
+Each view keeps its own narrow table of every ad's current event. Batches must follow ``event_id``.
 """
 
 from functools import partial
@@ -53,17 +53,19 @@ class _Advance(NamedTuple):
 def _advance(tables: Transaction, heads: str, events: DataFrame, scratch: Folder) -> _Advance:
     """Find the events that the ordering policy accepts, given the table of current events."""
     # A micro-batch is read in full at every use, so its narrow columns are set aside once.
-    arrivals = materialize(events.selectExpr(*_HEAD, "true AS is_new"), scratch)
+    arrivals = materialize(events.select(*_HEAD), scratch)
     scope = BatchScope(arrivals.count())
     known, before = arrivals, None
     if heads in tables.table_names:
         before = tables.read(heads, scope.only(arrivals, "source_job_id"))
-        known = arrivals.union(before.selectExpr(*_HEAD, "false"))
+        # Without its id, the current event sorts before the whole batch, even a repeated one.
+        incumbents = before.select(*_HEAD).drop("event_id")
+        known = arrivals.unionByName(incumbents, allowMissingColumns=True)
     accepted = (
         versions(known, arrivals, scope.row_count)
         .with_running(next_version=following("event_id"))
         .to_frame()
-        .where("is_new")
+        .where("event_id IS NOT NULL")
         .selectExpr(*_HEAD, "next_version IS NULL AS is_latest")
     )
     return _Advance(scope, before, materialize(accepted, scratch))

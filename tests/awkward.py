@@ -33,6 +33,7 @@ _SENTENCES = [
     "It's 100% ${remote} \\ friendly\x1f.",
     "Write to kim@mail.example or call +999 1234 5678.",
     "Go -> ø, go!",
+    "Filler\x00 words. " * 400 + "Tableau comes last.",
 ]
 _NAMES = ["Acme"] * 5 + [" ACME ", "Acme\u2003Labs", "Børs", "Cato", "Dill", "Unknown", "", None, 7]
 _NUMBERS = ["a 1", "A1", "B2", "C3", None, None, None, 12]

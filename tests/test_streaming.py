@@ -1,12 +1,15 @@
 """Each micro-batch is committed exactly once, wherever a stream stops."""
 
+import json
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobtide.sources.store import TableStore, Transaction
 from jobtide.sources.tables import STATE_REQUESTS
+from jobtide.streaming import backfill
 from jobtide.streaming.sink import transactional_writer
-from tests.support import frame, tuples
+from tests.support import day, frame, job_name, tuples, write_tables
 
 
 class Pipeline:
@@ -63,3 +66,32 @@ def test_a_stop_on_either_side_of_the_commit_loses_and_doubles_nothing(
 def test_a_new_checkpoint_is_not_mistaken_for_batches_already_done(pipeline, tmp_path):
     pipeline.catch_up(checkpointLocation=str(tmp_path / "new-checkpoint"))
     assert 2 in pipeline.seen()
+
+
+@pytest.mark.parametrize(
+    "stream_job", [
+        backfill.stream_open_vacancy_counts,
+        backfill.stream_vacancy_alerts,
+    ], ids=job_name
+)
+def test_a_view_is_unchanged_by_seeing_the_log_again_in_other_batches(spark, tmp_path, stream_job):
+    # The stale and the untimed event must lose again, though they precede the current one.
+    history = [(5, "First"), (1, "Second"), (None, "Second"), (6, "First")]
+    events = [
+        {
+            "event_id": event_id,
+            "source_job_id": "ad",
+            "source_status": "ACTIVE",
+            "source_updated_at": day(updated),
+            "ingested_at": day(9),
+            "payload": json.dumps({"employer": {"name": employer}}),
+        }
+        for event_id, (updated, employer) in enumerate(history)
+    ]
+    questions = [{"question_id": 1, "employer": "First"}, {"question_id": 2, "employer": "Second"}]
+    data_dir = write_tables(tmp_path / "data", feed_events=events, search_questions=questions)
+    first, again = (
+        tuples(stream_job(spark, data_dir, str(tmp_path / "store"), batch_count))
+        for batch_count in (1, 4)
+    )
+    assert len(first) == 1 and again == first
