@@ -83,8 +83,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _list(options: argparse.Namespace) -> None:
     """List the jobs."""
-    for name, job in jobs().items():
-        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+    sys.stdout.write("".join(f"{name:28} {purpose}\n" for name, purpose in purposes.items()))
 
 
 def _init(options: argparse.Namespace) -> None:

@@ -9,6 +9,7 @@ arrival among those with the latest time so far. Both are running aggregates.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.errors import RejectedInputError
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
 from jobtide.operators.event_log import LARGEST_EVENT_ID, classify_deliveries
@@ -34,6 +35,14 @@ _OPERATIONS = {
 }
 
 
+def count_requests(requests: DataFrame) -> int:
+    """The size of a batch of requests. One without a place in the order fails the batch."""
+    total, ordered = requests.selectExpr("count(*)", "count(request_seq)").first()
+    if ordered < total:
+        raise RejectedInputError({"null_required": total - ordered})
+    return total
+
+
 def resolve_candidates(requests: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
     """Add the stored event that each request names, as the struct ``candidate``.
 

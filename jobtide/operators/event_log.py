@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.errors import RejectedInputError
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import is_blank
 from jobtide.operators.joins import BatchScope
@@ -37,14 +38,17 @@ class Arrivals(NamedTuple):
 
     @classmethod
     def of(cls, prepared: DataFrame) -> "Arrivals":
-        """Measure a batch of prepared deliveries."""
-        measures = prepared.selectExpr(
+        """Measure prepared deliveries. One without arrival number or time fails the batch."""
+        unplaced, *measures = prepared.selectExpr(
+            "count_if(arrival_seq IS NULL OR received_at IS NULL)",
             "count(*)",
             "coalesce(min(arrival_seq), 0)",
             "coalesce(max(arrival_seq), 0)",
             "coalesce(max(item_pos), 0) + 1",
-        )
-        return cls(*measures.first())
+        ).first()
+        if unplaced:
+            raise RejectedInputError({"null_required": unplaced})
+        return cls(*measures)
 
 
 def prepare_deliveries(deliveries: DataFrame) -> DataFrame:

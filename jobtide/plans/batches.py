@@ -111,7 +111,7 @@ def store_requests(tables: Transaction, requests: DataFrame, strict: bool = Fals
     """Apply state requests to the current table and record the outcome of each."""
     log = tables.read(FEED_EVENTS.name)
     with scratch_folder(tables.spark, "batch") as scratch:
-        scope = BatchScope(requests.count(), scratch)
+        scope = BatchScope(current_state.count_requests(requests), scratch)
         touched = tables.read(CURRENT_ADS.name, scope.only(requests, "source_job_id"))
         decisions = current_state.decide_requests(requests, log, touched, scope)
         if strict:

@@ -166,7 +166,7 @@ def state_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state request would do under the ordering policy, without changing anything."""
     requests = STATE_REQUESTS.read(spark, data_dir)
     log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
-    scope = BatchScope(requests.count())
+    scope = BatchScope(current_state.count_requests(requests))
     touched = scope.narrow(current, requests, "source_job_id")
     decisions = current_state.decide_requests(requests, log, touched, scope)
     return current_state.request_outcomes(decisions)

@@ -123,6 +123,17 @@ def test_strict_mode_fails_before_any_write(spark, store, tmp_path, strict_job,
     assert everything_written(store) == "[]"
 
 
+@pytest.mark.parametrize("ingest", [ingestion.ingest_deliveries, ingestion.merge_current_ads])
+def test_input_without_a_sequence_number_fails_instead_of_vanishing(spark, tmp_path, ingest):
+    data_dir = write_tables(
+        tmp_path,
+        deliveries=[delivery(1, "e", arrival_seq=None), delivery(2, "e")],
+        state_requests=[{"source_job_id": "ad", "candidate_event_id": 1}],
+    )
+    with pytest.raises(RejectedInputError, match="null_required: 1"):
+        ingest(spark, data_dir)
+
+
 def test_an_unfinished_batch_is_invisible_and_only_it_is_redone(spark, store):
     store.starting_from(None, *quality.INGESTION_TABLES)
     backlog = frame(spark, DELIVERIES, [delivery(n, f"e{n}", updated=n) for n in (1, 2)])
