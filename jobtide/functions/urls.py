@@ -27,12 +27,24 @@ def follow_link(base_url: str, link: str) -> str:
             "cross_origin": f"{_origin('target')} != {_origin('base')}",
         }
     )
-    url = "concat(" + ", ".join(f"target.{component}" for component in _COMPONENTS) + ")"
-    verdict = let("error", error, f"struct(IF(error IS NULL, {url}, NULL) AS url, error AS error)")
-    resolved = let("target", _resolve("base", "link"), verdict)
+    url = f"IF(error IS NULL, {_joined('target')}, NULL)"
+    return _with_target(base_url, link, let("error", error, f"struct({url} AS url, error AS error)"))
+
+
+def resolve_url(base_url: str, link: str) -> str:
+    """The absolute URL that ``link`` names on the page ``base_url``, wherever it leads."""
+    return _with_target(base_url, link, _joined("target"))
+
+
+def _with_target(base_url: str, link: str, body: str) -> str:
+    resolved = let("target", _resolve("base", "link"), body)
     return let("base", _split(base_url), let("link", _split(link), resolved))
 
 
+def _joined(parts: str) -> str:
+    return "concat(" + ", ".join(f"{parts}.{component}" for component in _COMPONENTS) + ")"
+
+
 def _split(url: str) -> str:
     components = (
         f"regexp_extract(whole, r'{_COMPONENT_PATTERN}', {group}) AS `{component}`"
