@@ -1,0 +1,50 @@
+"""Connected components by randomised contraction, in DataFrame functions only."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobtide.llm.skew import lookup
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize
+
+
+def connected_components(edges: DataFrame, work: Folder) -> DataFrame:
+    """For a two-column table of edges, each ``node`` and its ``component``, named by some member.
+
+    Loops and edges with a null end are ignored. Every pass merges nodes into nearby leaders, chosen
+    by a fresh hash. A star collapses at once and any other graph shrinks by a constant factor on
+    average, so passes grow with the logarithm of its size. Each is written to ``work``, which the
+    result reads.
+    """
+    edges = materialize(_simplified(edges), work)
+    merges = []
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(merges), work), work)
+        merges.append(leaders)
+        half_merged = lookup(edges, leaders.toDF("a", "of_a"), "a").select("b", "of_a")
+        merged = lookup(materialize(half_merged, work), leaders.toDF("b", "of_b"), "b")
+        edges = materialize(_simplified(merged.select("of_a", "of_b")), work)
+
+    components = merges.pop() if merges else edges.toDF("node", "component")
+    for leaders in reversed(merges):
+        joined = lookup(leaders, components.toDF("component", "root"), "component")
+        components = joined.selectExpr("node", "coalesce(root, component) AS component")
+    return components
+
+
+def _simplified(edges: DataFrame) -> DataFrame:
+    proper = edges.toDF("a", "b").where("a != b")
+    return proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
+
+def _leaders(edges: DataFrame, seed: int, work: Folder) -> DataFrame:
+    """Each node follows its lowest neighbour, or that one's lowest neighbour if it is lower yet."""
+    lowest = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near")),
+        work,
+    )
+    return lookup(lowest, lowest.toDF("near", "far"), "near").selectExpr(
+        "node", f"IF(xxhash64({seed}, far) < xxhash64({seed}, near), far, near) AS component"
+    )

@@ -1,0 +1,35 @@
+"""A join that stays even when one key holds much of a table. It uses DataFrame functions only."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ROWS_PER_SALT = 500
+
+# Any key beyond these holds less than a thousandth of the rows.
+MAX_SALTED_KEYS = 1_000
+
+
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``rows`` with a ``table`` that has few rows for each ``key``.
+
+    The keys of ``rows`` are counted first. Rows of the most frequent ones are dealt over many
+    tasks, each of which gets its own copy of their match.
+    """
+    hot = (
+        rows.groupBy(F.xxhash64(key).alias("key_hash"))
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") > ROWS_PER_SALT)
+        .orderBy(F.desc("size"))
+        .take(MAX_SALTED_KEYS)
+    )
+    if not hot:
+        return rows.join(table, key, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(partitions, math.ceil(hot[0].size / ROWS_PER_SALT))
+    hashes = ", ".join(f"{row.key_hash}L" for row in hot)
+    salts = F.expr(f"IF(xxhash64({key}) IN ({hashes}), {most}, 1)")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
