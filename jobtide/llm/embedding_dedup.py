@@ -26,6 +26,10 @@ _IS_USABLE = (
     "exists(embedding, x -> x != 0)"
     " AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))"
 )
+_DIGEST = f"""IF({_IS_USABLE},
+    struct(xxhash64(embedding) AS low, xxhash64(size(embedding), embedding) AS high), NULL
+)"""
+
 _ROWS_AT_ONCE = 1_000
 
 
@@ -47,8 +51,7 @@ def near_duplicate_vectors(
     returned. A null id names no component and is never kept. Other columns are ignored.
     """
     with scratch_folder(vectors.sparkSession, "vectors") as work:
-        digest = "struct(xxhash64(embedding) AS low, xxhash64(size(embedding), embedding) AS high)"
-        rows = vectors.select("vec_id", "embedding", *named(digest=f"IF({_IS_USABLE}, {digest}, NULL)"))
+        rows = vectors.select("vec_id", "embedding", *named(digest=_DIGEST))
         # The numbers of the distinct vectors are safe to join on once they are written.
         distinct = materialize(
             rows.where("digest IS NOT NULL")
@@ -86,7 +89,7 @@ def near_duplicate_vectors(
 def exact_link_counts(
     vectors: DataFrame, queries: DataFrame, threshold: float = 0.95, block_rows: int = 4_000
 ) -> DataFrame:
-    """``vec_id`` and ``n_exact``: the true number of links of some uniquely named rows of ``vectors``.
+    """``vec_id`` and ``n_exact``: the true links of some uniquely named rows of ``vectors``.
 
     This is brute force, for measuring recall. About ``block_rows`` queries at a time are broadcast
     and compared with all vectors.
@@ -111,7 +114,9 @@ def exact_link_counts(
                     links += (is_near & (_lengths(wanted)[:, None] == _lengths(met))).sum(axis=1)
             yield pa.record_batch({"vec_id": ids, "n_exact": links})
 
-        counts = counts.union(materialize(corpus.mapInArrow(count_links, counts.schema.toNullable())))
+        counts = counts.union(
+            materialize(corpus.mapInArrow(count_links, counts.schema.toNullable()))
+        )
         asked.unpersist()
     return counts.groupBy("vec_id").agg(*named(n_exact="sum(n_exact)"))
 

@@ -80,7 +80,9 @@ def measure_vector_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_token_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_token_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write all documents as token files, and describe each as it is read back from them."""
     encoder = DocumentEncoder(vocabulary_path("word_bpe_49k.json"), end_id=2)
     files = TokenFiles(spark, output_dir or scratch_folder(spark, "tokens").path)

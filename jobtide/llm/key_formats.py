@@ -56,8 +56,9 @@ def from_base64(text: str) -> bytes:
 def leading_key(data: bytes | memoryview) -> Key | None:
     """The private key that ``data`` begins with, if all its nested lengths and fields fit."""
     data = memoryview(data)
+    parse = _openssh_key if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC else _der_key
     try:
-        return _openssh_key(data) if data[: len(_OPENSSH_MAGIC)] == _OPENSSH_MAGIC else _der_key(data)
+        return parse(data)
     except (IndexError, ValueError):
         return None
 

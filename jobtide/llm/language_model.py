@@ -170,10 +170,9 @@ class LanguageModel:
 
         rows = docs.select("doc_id", text_of("text").alias("text"))
         schema = f"{rows.select('doc_id').schema.toDDL()}, {_PARTIAL_SCORES}"
+        partial = rows.mapInArrow(score_resident, schema)
         # Row numbers are safe to join on once they are written.
-        partial = materialize(
-            rows.mapInArrow(score_resident, schema).withColumn("row", F.monotonically_increasing_id())
-        )
+        partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
         rare_words = partial.select("row", F.explode("rare").alias("word"))
         rare = (
             lookup(rare_words, self.word_counts.drop("kind"), "word", "inner")
@@ -200,7 +199,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words. A small histogram finds the cut, which spares a global sort."""
+    """At most ``limit`` short words. A small histogram finds the cut without a global sort."""
     short = counts.where(F.octet_length("word") <= _LONGEST_RESIDENT_BYTES)
     banded = short.withColumn("band", F.floor(16 * F.log2("count")))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
@@ -237,7 +236,9 @@ def _train_and_average(
     return network.with_parameters(averages["value"].to_numpy()) if len(averages) else network
 
 
-def _partial_scores(docs: pa.RecordBatch, classes: _Classes, network: LogBilinear) -> pa.RecordBatch:
+def _partial_scores(
+    docs: pa.RecordBatch, classes: _Classes, network: LogBilinear
+) -> pa.RecordBatch:
     """Everything in a score but the counts of the ``rare`` words, which are listed instead."""
     words, offsets = split_words(docs["text"])
     places = classes.places(words)

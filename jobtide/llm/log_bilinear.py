@@ -52,7 +52,9 @@ class LogBilinear:
         step = min(groups // _FEWEST_STEPS + 1, _BATCH_TOKENS // _TOKENS_PER_NOISE_DRAW)
         for begin in range(0, groups, step):
             rows = order[begin : begin + step].ravel()
-            gradient = self.gradient(contexts.take(rows, 0), tokens[rows], noise[begin : begin + step])
+            gradient = self.gradient(
+                contexts.take(rows, 0), tokens[rows], noise[begin : begin + step]
+            )
             self._squared_gradients += gradient * gradient
             self.parameters += rate * gradient / np.sqrt(self._squared_gradients)
 

@@ -77,7 +77,7 @@ class PieceCodec:
         return encode(text_of(text), F.xxhash64(F.lit(seed), key))
 
     def decode(self, ids: Column | str) -> Column:
-        """The text of an array of ids. Null arrays, and null, control and unknown ids, give nothing.
+        """The text of an array of ids. Nulls, control ids and unknown ids give nothing.
 
         Bytes that are not UTF-8, which :meth:`encode` never produces, become U+FFFD.
         """
@@ -101,7 +101,9 @@ class _Pieces:
 
     def __init__(self, processor: SentencePieceProcessor):
         self.size = processor.vocab_size()
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        special = (
+            processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
+        )
         ids = {
             processor.id_to_piece(number).replace(_SPACE_MARK, " "): number
             for number in range(self.size)
@@ -165,7 +167,9 @@ class _Pieces:
         rows = binary_rows(data, bounds[offsets])
         return pc.if_else(pc.starts_with(rows, " "), pc.binary_replace_slice(rows, 0, 1, b""), rows)
 
-    def _spell_out(self, symbols: np.ndarray, characters: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    def _spell_out(
+        self, symbols: np.ndarray, characters: np.ndarray, offsets: np.ndarray
+    ) -> pa.Array:
         """List the remaining symbols, with the bytes of each character that has no piece."""
         places = np.flatnonzero(symbols >= 0)
         ids = symbols[places].astype(np.int32)
@@ -205,7 +209,9 @@ def _merge_abreast(
 
     def propose(stretch: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
         start, cell = starts[stretch], left * count + stretch
-        merge = pieces.merges.get_indexer(pieces.pair(symbols[start + left], symbols[start + right]))
+        merge = pieces.merges.get_indexer(
+            pieces.pair(symbols[start + left], symbols[start + right])
+        )
         agenda[cell], results[cell] = pieces.priority[merge] | left, pieces.merged[merge]
 
     for place in range(width - 1):

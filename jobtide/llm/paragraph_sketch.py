@@ -6,8 +6,8 @@ however long they are. A cell that is left with one digest gives it away, and ta
 of its other cells frees further ones. If this peeling stalls, the table was too small.
 
 A paragraph is a line that is not blank, without the ASCII white space around it. Repeats count and
-order does not. A null text has no paragraphs. These are column functions of one row, so ids, repeated
-rows and other columns play no part.
+order does not. A null text has no paragraphs. These are column functions of one row, so ids,
+repeated rows and other columns play no part.
 """
 
 import base64
@@ -50,7 +50,7 @@ class _Digests:
 
 
 def paragraph_digests(text: Column | str) -> Column:
-    """The digest of each paragraph in order, by which reported changes can be traced to the text."""
+    """The digest of each paragraph in order, for tracing reported changes to the text."""
 
     def digest_paragraphs(texts: pa.Array) -> pa.Array:
         digests = _digest(texts)
@@ -127,7 +127,7 @@ def _check_size(cells: int) -> None:
 
 
 def _digest(texts: pa.Array) -> _Digests:
-    """A repeated paragraph is hashed with the number of its repeat, since equal digests never peel."""
+    """A repeated paragraph is seeded with its count, since equal digests never peel."""
     values, offsets = [], [0]
     for text in texts.cast(pa.large_binary()).to_pylist():
         repeats = {}
@@ -167,7 +167,7 @@ def _subtract(before: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 
 def _peel(tables: np.ndarray) -> tuple[_Digests, np.ndarray]:
-    """Empty the tables as far as possible. Returns the digests of those that end empty, and which."""
+    """The digests of the tables that can be emptied, and which tables those are."""
     flat = tables.reshape(-1)
     suspects, peeled = np.arange(len(flat)), []
     while True:

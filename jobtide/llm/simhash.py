@@ -92,7 +92,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         return materialize(label_components(materialize(prints, work), max_distance, work))
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Keep, with all its columns, one row of each component of :func:`near_duplicates`.
 
     It is the row of the smallest ``doc_id``. Null ids come last, a hash of the text decides among

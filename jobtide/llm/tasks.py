@@ -79,7 +79,9 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def binary_rows(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The raw bytes of ``values``, cut into rows at ``offsets``, which count elements."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

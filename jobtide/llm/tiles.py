@@ -57,7 +57,8 @@ def map_tiles(
             unfinished = [batch[last_begins:]]
         yield from map(compare, unfinished)
 
-    return tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(over_whole_tiles, schema)
+    in_order = tiles.repartition("tile").sortWithinPartitions("tile")
+    return in_order.mapInArrow(over_whole_tiles, schema)
 
 
 def facing_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -81,7 +81,7 @@ class TokenFiles:
         return self
 
     def directory(self) -> DataFrame:
-        """Each document's ``doc_id``, ``start``, ``n_tokens`` and frame, from the seek tables alone.
+        """Each document's ``doc_id``, ``start``, ``n_tokens`` and frame, from the seek tables.
 
         ``start`` counts the ids of all documents before it, in all shards.
         """

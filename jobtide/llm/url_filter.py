@@ -1,9 +1,9 @@
 """Allow and block rules for URLs, with blocks that spread to aliases. DataFrame functions only.
 
 Two URLs are aliases if a chain of redirects and canonical links connects them, in any direction.
-A URL that fits a rule has that rule's verdict, so an explicit allow beats any inherited block. Every
-other URL is blocked if one of its aliases fits a block rule. An allow is never inherited: a page
-could otherwise clear itself by naming an allowed one as canonical.
+A URL that fits a rule has that rule's verdict, so an explicit allow beats any inherited block.
+Every other URL is blocked if one of its aliases fits a block rule. An allow is never inherited: a
+page could otherwise clear itself by naming an allowed one as canonical.
 """
 
 from collections.abc import Iterable

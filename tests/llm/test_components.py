@@ -59,4 +59,6 @@ def test_each_pair_of_a_crowded_bucket_meets_once_in_a_small_tile(spark, setting
         largest = max(size for _, size in tuples(tiles.groupBy("tile").count()))
         met = [tuple(pair) for (pair,) in tuples(map_tiles(tiles, list_pairs, "pair array<long>"))]
     assert largest < 40
-    assert sorted(met) == [(a, b) for a, b in combinations(range(120), 2) if b < 90 or a // 3 == b // 3]
+    assert sorted(met) == [
+        (a, b) for a, b in combinations(range(120), 2) if b < 90 or a // 3 == b // 3
+    ]

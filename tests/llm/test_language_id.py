@@ -11,7 +11,9 @@ from tests.support import dicts
 
 
 def verdicts(spark, identifier, texts):
-    judged = documents(spark, numbered(texts)).select("doc_id", identifier.identify("text").alias("v"))
+    judged = documents(spark, numbered(texts)).select(
+        "doc_id", identifier.identify("text").alias("v")
+    )
     return [row["v"] for row in sorted(dicts(judged), key=lambda row: row["doc_id"])]
 
 
@@ -22,7 +24,9 @@ def identifier(spark):
 
 def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path):
     rows = sample_rows(scale="sf0.01")
-    truth = {row["doc_id"]: row["lang"] for row in rows if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0}
+    truth = {
+        row["doc_id"]: row["lang"] for row in rows if zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0
+    }
     hidden = [row | {"lang": "hidden"} if row["doc_id"] in truth else row for row in rows]
     result = jobs.identify_languages(spark, write_documents(tmp_path, hidden))
     assert result.schema.simpleString() == (
@@ -68,7 +72,9 @@ def test_dropping_keeps_columns_and_repeated_rows(spark, identifier):
 
 def test_a_tie_goes_to_the_language_that_sorts_first(spark):
     twins = [{"text": "the same words", "lang": lang} for lang in ("y", "x")] + [{"lang": "a"}]
-    (verdict,) = verdicts(spark, LanguageIdentifier.train(documents(spark, twins)), ["the same words"])
+    (verdict,) = verdicts(
+        spark, LanguageIdentifier.train(documents(spark, twins)), ["the same words"]
+    )
     assert verdict == {"lang_pred": "x", "score": pytest.approx(1), "rejected": False}
 
 

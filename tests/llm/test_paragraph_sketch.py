@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from jobtide.llm import paragraph_sketch as sketch
-from tests.llm.corpus import AWKWARD_TEXTS, long_text, sample_rows, with_clashes
+from tests.llm.corpus import AWKWARD_TEXTS, long_text, paragraphs, sample_rows, with_clashes
 from tests.support import dicts
 
 VERSIONS = pa.schema({"old": pa.string(), "new": pa.string()})
@@ -16,10 +16,6 @@ def versions(spark, pairs):
     return with_clashes(spark, pa.Table.from_pylist(rows, VERSIONS)).coalesce(2)
 
 
-def paragraphs(text):
-    return Counter(filter(None, (line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n"))))
-
-
 def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
     chance, texts = random.Random(0), [row["text"] for row in sample_rows()]
     pairs = [
@@ -43,7 +39,9 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
         assert changes["removed"] == sorted(before - after)
         assert changes["added"] == sorted(after - before)
         assert len(changes["added"]) == (new - old).total()
-        assert changes["likeness"] == ((old & new).total() / (old | new).total() if old | new else 1)
+        assert changes["likeness"] == (
+            (old & new).total() / (old | new).total() if old | new else 1
+        )
         assert changes["new_fingerprint"] == row["print"]
         assert (changes["old_fingerprint"] == row["print"]) == (old == new)
     sizes = {row["changes"]["cells"] for row in rows}
@@ -53,9 +51,13 @@ def test_peeling_recovers_exactly_the_changed_paragraphs(spark):
 def test_stored_fingerprints_tell_small_changes_of_long_texts(spark):
     lines = [f"line {number}" for number in range(5_000)]
     pairs = [("\n".join(lines), "\n".join(new)) for new in (lines[1:] + ["more"], lines[200:])]
-    stored = versions(spark, pairs).select(*(sketch.fingerprint(c).alias(c) for c in ("old", "new")))
+    stored = versions(spark, pairs).select(
+        *(sketch.fingerprint(c).alias(c) for c in ("old", "new"))
+    )
     stored = stored.union(spark.createDataFrame([(None, None)], "old string, new string"))
-    small, large, absent = dicts(stored.select(sketch.compare_fingerprints("old", "new").alias("c")))
+    small, large, absent = dicts(
+        stored.select(sketch.compare_fingerprints("old", "new").alias("c"))
+    )
     assert small["c"]["likeness"] == 4_999 / 5_001
     assert len(small["c"]["removed"]) == len(small["c"]["added"]) == 1
     assert large["c"] is None

@@ -12,7 +12,9 @@ from tests.support import dicts, job_name, sample_dir
 
 
 def test_each_stage_takes_effect(spark, tmp_path):
-    clean = list({row["text"][-200:]: row for row in sample_rows() if len(row["text"]) > 500}.values())
+    clean = list(
+        {row["text"][-200:]: row for row in sample_rows() if len(row["text"]) > 500}.values()
+    )
     longest = max(clean, key=lambda row: len(row["text"]))
     backwards = " ".join(reversed(longest["text"].split()[:300]))
     # The foreign sentence and the password are made up for the test.
@@ -64,5 +66,7 @@ def test_stages_pass_on_awkward_rows_with_their_columns(spark):
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     for name in ("documents.parquet", "embeddings.parquet", "pages.parquet"):
-        pq.write_table(pq.read_schema(f"{sample_dir('sf0.001')}/{name}").empty_table(), tmp_path / name)
+        pq.write_table(
+            pq.read_schema(f"{sample_dir('sf0.001')}/{name}").empty_table(), tmp_path / name
+        )
     assert dicts(job(spark, str(tmp_path))) == []

@@ -56,7 +56,8 @@ OPENSSH = (
 
 
 def plain_spans(text):
-    assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assigned = rf"""(?ai)({names})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     spans = [
         *(("assign", *m.span()) for m in re.finditer(assigned, text) if len(m[2]) >= 12),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 18),
@@ -67,7 +68,9 @@ def plain_spans(text):
 
 def test_the_job_matches_plain_patterns(spark, tmp_path):
     chance = random.Random(1)
-    fragments = [*" =:\"'\n🦜é", "token", "API_KEY", "ſecret", "to\u212aen", "AKIA", "ABCDEF7", "0123abcd"]
+    fragments = [
+        *" =:\"'\n🦜é", "token", "API_KEY", "ſecret", "to\u212aen", "AKIA", "ABCDEF7", "0123abcd"
+    ]
     mixed = ["".join(chance.choices(fragments, [1] * 8 + [3] * 7, k=60)) for _ in range(400)]
     rows = sample_rows() + awkward_rows() + numbered([*mixed, "token=token: 123456789012"], 30_000)
     expected = []
@@ -75,7 +78,9 @@ def test_the_job_matches_plain_patterns(spark, tmp_path):
         spans = plain_spans(row["text"] or "")
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS)
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        expected.append(
+            (row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        )
     assert all(sum(row[place] for row in expected) > 20 for place in (1, 2, 3))
     result = jobs.scan_for_secrets(spark, write_documents(tmp_path, rows))
     assert result.columns == ["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"]

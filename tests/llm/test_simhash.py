@@ -21,13 +21,17 @@ from tests.support import assert_same_rows, dicts, tuples
 def plain_fingerprint(text):
     words = words_of(text)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, 1)) if words]
-    hashes = np.array([xxh64_intdigest(" ".join(part).encode(), 42) for part in shingles], np.uint64)
+    hashes = np.array(
+        [xxh64_intdigest(" ".join(part).encode(), 42) for part in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
 def plain_labels(prints, max_distance):
     values = {value for _, value in prints}
-    links = [(a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance]
+    links = [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= max_distance
+    ]
     members = components_of(values, links)
     return [
         min((i for i, other in prints if other in members[value] and i is not None), default=None)
@@ -45,7 +49,9 @@ def test_the_job_matches_a_comparison_of_all_pairs(spark, tmp_path):
     assert len(set(labels)) < len({value for _, value in prints}) - 10
 
     result = jobs.group_similar_texts(spark, write_documents(tmp_path, rows))
-    assert result.schema.simpleString() == "struct<doc_id:bigint,fingerprint:string,component_id:bigint>"
+    assert result.schema.simpleString() == (
+        "struct<doc_id:bigint,fingerprint:string,component_id:bigint>"
+    )
     expected = [(doc_id, f"{value:016x}", label) for (doc_id, value), label in zip(prints, labels)]
     assert_same_rows(tuples(result), expected)
 
@@ -69,7 +75,9 @@ def test_no_link_is_lost_at_the_limit_or_in_a_crowd(spark, segment_bits, max_dis
 
 @pytest.mark.parametrize("points", [0, 10**6, 10**8, 10**11])
 def test_any_four_flipped_bits_leave_some_grid_untouched(points):
-    masks, chance = np.array(simhash.grid_masks(points, 4, 2)).view(np.uint64), random.Random(points)
+    masks, chance = np.array(
+        simhash.grid_masks(points, 4, 2)
+    ).view(np.uint64), random.Random(points)
     for _ in range(2_000):
         assert not (masks & sum(1 << bit for bit in chance.sample(range(64), 4))).all()
 

@@ -42,9 +42,16 @@ def test_the_job_reads_back_what_the_library_encodes(spark):
     ids = [packed_ids(row["text"]) for row in rows]
     lengths = [len(packed) // 4 for packed in ids]
     result = jobs.export_token_files(spark, sample_dir("sf0.001"))
-    assert result.dtypes == [(name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")]
+    assert result.dtypes == [
+        (name, "bigint") for name in ("doc_id", "start", "n_tokens", "ids_crc32")
+    ]
     assert sorted(tuples(result)) == list(
-        zip((row["doc_id"] for row in rows), accumulate([0, *lengths]), lengths, map(zlib.crc32, ids))
+        zip(
+            (row["doc_id"] for row in rows),
+            accumulate([0, *lengths]),
+            lengths,
+            map(zlib.crc32, ids),
+        )
     )
 
 
@@ -53,7 +60,9 @@ def test_awkward_rows_and_wide_ids_round_trip_over_several_shards(spark, tmp_pat
     files = TokenFiles(spark, str(tmp_path)).write(documents(spark, rows), encoder, shards=4)
     read = sorted(dicts(files.read()), key=lambda row: row["start"])
     assert len(list(tmp_path.glob("*.zst"))) == 4
-    assert [row["doc_id"] for row in read] == [None, *sorted(r["doc_id"] for r in rows if r["doc_id"])]
+    assert [row["doc_id"] for row in read] == [
+        None, *sorted(r["doc_id"] for r in rows if r["doc_id"])
+    ]
     assert [row["start"] for row in read] == [0, *accumulate(row["n_tokens"] for row in read[:-1])]
     assert_same_rows(
         [(row["doc_id"], row["ids"]) for row in read],

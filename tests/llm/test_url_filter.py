@@ -11,7 +11,9 @@ PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string(
 
 
 def pages(spark, rows):
-    return with_clashes(spark, pa.Table.from_pylist([dict(zip(PAGES.names, r)) for r in rows], PAGES))
+    return with_clashes(
+        spark, pa.Table.from_pylist([dict(zip(PAGES.names, r)) for r in rows], PAGES)
+    )
 
 
 def canonical(target):
@@ -75,11 +77,15 @@ def test_blocks_spread_to_aliases_but_not_over_an_explicit_allow(spark):
     )
     rows = [(number, url, html) for number, (url, (html, _)) in enumerate(cases.items())]
     rules = rule_table(spark, allow=["good.test/"], block=["bad.test/"])
-    judged = sorted(dicts(judge_urls(pages(spark, rows), rules, redirects)), key=lambda r: r["page_id"])
+    judged = sorted(
+        dicts(judge_urls(pages(spark, rows), rules, redirects)), key=lambda r: r["page_id"]
+    )
     assert dict(zip(cases, (row["verdict"] for row in judged), strict=True)) == {
         url: verdict for url, (_, verdict) in cases.items()
     }
-    assert all(row["blocked_alias"] == (bad if row["verdict"] == "block" else None) for row in judged)
+    assert all(
+        row["blocked_alias"] == (bad if row["verdict"] == "block" else None) for row in judged
+    )
 
 
 def test_without_rules_everything_is_allowed(spark):
