@@ -11,7 +11,8 @@ A path is a dotted list of object keys, and the empty path is the value itself.
 import json
 import math
 import sys
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from copy import copy
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -123,7 +124,7 @@ def members(member: Field) -> Field:
 
 def canonical_text() -> Field:
     """Any value with sorted keys, no spacing and minimal escapes; non-finite numbers as tokens."""
-    return Field(_canonical_encoder(allow_nan=True).encode, pa.string())
+    return Field(_canonical_encoder(allow_nan=True), pa.string())
 
 
 def canonical_object(path: str = "", without: Collection[str] = ()) -> Field:
@@ -131,14 +132,14 @@ def canonical_object(path: str = "", without: Collection[str] = ()) -> Field:
 
     The error is ``not_object``, ``non_finite``, or ``invalid_json`` if there is no UTF-8 form.
     """
-    encode = _canonical_encoder(allow_nan=False).encode
+    encode = _canonical_encoder(allow_nan=False)
 
     def read(value: Any) -> tuple[bytes | None, str | None]:
         if type(value) is not dict:
             return None, "not_object"
         try:
             return encode({k: v for k, v in value.items() if k not in without}).encode(), None
-        except (UnicodeEncodeError, RecursionError):
+        except UnicodeEncodeError:
             return None, "invalid_json"
         except ValueError:
             return None, "non_finite"
@@ -146,18 +147,59 @@ def canonical_object(path: str = "", without: Collection[str] = ()) -> Field:
     return _at(path, read, pa.struct({"text": pa.string(), "error": pa.string()}))
 
 
-def _canonical_encoder(allow_nan: bool) -> json.JSONEncoder:
+def _canonical_encoder(allow_nan: bool) -> Callable[[Any], str]:
     # The canonical form that fingerprints are taken of. Changing it invalidates stored hashes.
-    return json.JSONEncoder(
+    encoder = json.JSONEncoder(
         ensure_ascii=False, sort_keys=True, separators=(",", ":"), allow_nan=allow_nan
     )
 
+    def encode(value: Any) -> str:
+        try:
+            return encoder.encode(value)
+        except RecursionError:
+            return "".join(_encode_deep(value, encoder))
+
+    return encode
+
+
+def _encode_deep(document: Any, encoder: json.JSONEncoder) -> Iterator[str]:
+    """Canonical text without recursion. The stack holds a text and the value to write after it."""
+    stack = [("", document)]
+    while stack:
+        text, value = stack.pop()
+        yield text
+        if type(value) is dict:
+            brackets, entries = "{}", [(f"{encoder.encode(k)}:", value[k]) for k in sorted(value)]
+        elif type(value) is list:
+            brackets, entries = "[]", [("", entry) for entry in value]
+        else:
+            yield "" if value is _ABSENT else encoder.encode(value)
+            continue
+        yield brackets[0]
+        separated = [("," * (n > 0) + key, entry) for n, (key, entry) in enumerate(entries)]
+        stack += [(brackets[1], _ABSENT), *reversed(separated)]
+
 
 def _parse(decoder: json.JSONDecoder, text: str | None) -> Any:
     try:
         return _ABSENT if text is None else decoder.decode(text)
-    except (ValueError, RecursionError):
+    except ValueError:
+        return _ABSENT
+    except RecursionError:
+        return _parse_deep(copy(decoder), text)
+
+
+def _parse_deep(decoder: json.JSONDecoder, text: str) -> Any:
+    """Unlike the compiled scanner, the one in Python can nest as deeply as memory allows."""
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 2 * (text.count("[") + text.count("{")))
+    try:
+        return decoder.decode(text)
+    except ValueError:
         return _ABSENT
+    finally:
+        sys.setrecursionlimit(limit)
 
 
 def _at(path: str, read: Callable[[Any], Any], arrow_type: pa.DataType) -> Field:

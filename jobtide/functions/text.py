@@ -12,6 +12,13 @@ TERM_CHARACTERS = _LETTER_OR_DIGIT + "+#"
 EMAIL_PATTERN = r"[A-Za-z0-9]@[A-Za-z0-9-]+\.[A-Za-z]"
 PHONE_PATTERN = r"\+[0-9](?: ?[0-9]){7}"
 
+# The whole of an address and of a number, by what replaces it. No character is looked at twice.
+_LOCAL_PART = "[A-Za-z0-9._%+-]"
+_REDACTED = {
+    "[email]": rf"(?:\G|(?<!{_LOCAL_PART})){_LOCAL_PART}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "[phone]": r"\+[0-9](?: ?[0-9]){7,}+",
+}
+
 
 def is_blank(text: str) -> str:
     """True for null, empty or all-space text. This is the test for ids: a tab is not blank."""
@@ -44,8 +51,9 @@ def fold_case(text: str) -> str:
 def contains_word(text: str, word: str) -> str:
     """True if the literal ``word`` occurs with no letter or digit on either side."""
     quoted = r"\Q" + word.replace(r"\E", r"\E\\E\Q") + r"\E"
-    pattern = f"(?<![{_LETTER_OR_DIGIT}]){quoted}(?![{_LETTER_OR_DIGIT}])"
-    return f"({text} RLIKE {literal(pattern)})"
+    # A look-behind would see only half of a letter outside the basic plane.
+    pattern = rf"(?:\A|[^{_LETTER_OR_DIGIT}\p{{Cs}}]){quoted}(?![{_LETTER_OR_DIGIT}])"
+    return f"(contains({text}, {literal(word)}) AND {text} RLIKE {literal(pattern)})"
 
 
 def mark_term_edges(text: str) -> str:
@@ -67,6 +75,11 @@ def marked_pieces(marked: str) -> str:
     return rf"array_distinct(split({marked}, '\t'))"
 
 
+def longest_piece(marked: str) -> str:
+    """The piece of a marked term that the fewest texts are likely to have."""
+    return f"array_max(transform({marked_pieces(marked)}, piece -> (length(piece), piece))).piece"
+
+
 def words(text: str) -> str:
     """The lower-cased words of a text, in order and without markup; none for null."""
     plain = rf"regexp_replace(coalesce({text}, ''), r'</?[A-Za-z][^<>]*>', ' ')"
@@ -82,3 +95,12 @@ def sentences(text: str) -> str:
 def has_contact_data(text: str) -> str:
     """True if the text holds something shaped like an email address or a phone number."""
     return f"({text} RLIKE r'{EMAIL_PATTERN}|{PHONE_PATTERN}')"
+
+
+def redact_contacts(text: str) -> tuple[str, str]:
+    """The text with email addresses and then phone numbers masked, and the number of those."""
+    counts = []
+    for mask, pattern in _REDACTED.items():
+        counts.append(f"regexp_count(coalesce({text}, ''), r'{pattern}')")
+        text = f"regexp_replace({text}, r'{pattern}', '{mask}')"
+    return text, f"({' + '.join(counts)})"

@@ -3,9 +3,8 @@
 _SECONDS_PER_DAY = 24 * 60 * 60
 
 _HOUR_AND_MINUTE = r"([01]\d|2[0-3]):[0-5]\d"
-_RFC_3339 = (
-    rf"\A\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:[0-5]\d(\.\d+)?([Zz]|[+-]{_HOUR_AND_MINUTE})\z"
-)
+_SECOND = r"([0-5]\d|60)(\.\d+)?"
+_RFC_3339 = rf"\A\d{{4}}-\d\d-\d\d[Tt]{_HOUR_AND_MINUTE}:{_SECOND}([Zz]|[+-]{_HOUR_AND_MINUTE})\z"
 _IN_CALENDAR = (
     "BETWEEN TIMESTAMP '0001-01-01T00:00:00Z' AND TIMESTAMP '9999-12-31T23:59:59.999999Z'"
 )
@@ -16,13 +15,18 @@ def parse_rfc3339(text: str) -> str:
 
     The offset is applied by hand, because the standard allows offsets beyond Spark's 18 hours.
     Digits beyond microseconds are cut off. An instant outside the years 1 to 9999 is null.
+    Second 60 is valid only at the end of a UTC day, and counts as that day's last microsecond.
     """
     is_utc = f"right({text}, 1) IN ('Z', 'z')"
-    clock = f"substr({text}, 12, length({text}) - IF({is_utc}, 12, 17))"
+    is_leap = f"substr({text}, 18, 2) = '60'"
+    written = f"substr({text}, 12, length({text}) - IF({is_utc}, 12, 17))"
+    clock = f"IF({is_leap}, substr({text}, 12, 6) || '59.999999', {written})"
     as_if_utc = f"try_cast(concat(left({text}, 10), 'T', {clock}, 'Z') AS TIMESTAMP)"
     offset = f"try_cast(IF({is_utc}, '00:00', right({text}, 6)) AS INTERVAL HOUR TO MINUTE)"
     instant = f"{as_if_utc} - {offset}"
-    return f"IF({text} RLIKE r'{_RFC_3339}' AND {instant} {_IN_CALENDAR}, {instant}, NULL)"
+    ends_day = f"pmod(unix_seconds({instant}) + 1, {_SECONDS_PER_DAY}) = 0"
+    is_valid = f"{instant} {_IN_CALENDAR} AND (NOT {is_leap} OR {ends_day})"
+    return f"IF({text} RLIKE r'{_RFC_3339}' AND {is_valid}, {instant}, NULL)"
 
 
 def utc_date(instant: str) -> str:

@@ -28,7 +28,9 @@ def follow_link(base_url: str, link: str) -> str:
         }
     )
     url = f"IF(error IS NULL, {_joined('target')}, NULL)"
-    return _with_target(base_url, link, let("error", error, f"struct({url} AS url, error AS error)"))
+    return _with_target(
+        base_url, link, let("error", error, f"struct({url} AS url, error AS error)")
+    )
 
 
 def resolve_url(base_url: str, link: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import any_of, first_match, literal, named
 from jobtide.functions.numbers import ratio
-from jobtide.functions.text import contains_word
+from jobtide.functions.text import contains_word, fold_case
 
 
 @dataclass(frozen=True)
@@ -88,7 +88,7 @@ LABEL_RULES = {
 
 def with_rule_labels(ads: DataFrame, rule_sets: Mapping[str, RuleSet] = LABEL_RULES) -> DataFrame:
     """Add one column per rule set, and a ``label_source`` that marks them as derived."""
-    lowered = {f"_lower_{rules.column}": f"lower({rules.column})" for rules in rule_sets.values()}
+    lowered = {f"_lower_{rules.column}": fold_case(rules.column) for rules in rule_sets.values()}
     labels = {name: rules.label(f"_lower_{rules.column}") for name, rules in rule_sets.items()}
     return (
         ads.select("*", *named(**lowered))

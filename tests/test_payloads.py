@@ -39,6 +39,22 @@ def test_canonical_text(spark):
     assert [row["payload"] for row in rows] == list(cases.values())
 
 
+def test_very_deep_nesting_is_valid(spark):
+    depth = 30_000
+    [row] = run(
+        payloads.prepare_payloads, spark, ['{"b": [1.0, ' * depth + "{}" + '], "a": []}' * depth]
+    )
+    assert row["payload"] == '{"a":[],"b":[1.0,' * depth + "{}" + "]}" * depth
+
+
+def test_minimised_payloads_can_be_validated_and_canonicalised(spark):
+    texts = ['{"b": 1, "a": 2}', '{"contactList": null}', "[]"]
+    reasons = [row["reject_reason"] for row in run(payloads.validate_payloads, spark, texts)]
+    assert reasons == [None, "not_minimised", "not_object"]
+    canonical = [row["payload"] for row in run(payloads.canonicalise_payloads, spark, texts)]
+    assert canonical == ['{"a":2,"b":1}', None, None]
+
+
 def test_rejects_have_a_reason_and_no_content(spark):
     reasons = {
         "invalid_json": [None, "", "{} {}", "{'a': 1}", '{"a": 01}', '{"a": "\n"}', "\ufeff{}"],
