@@ -18,8 +18,10 @@ from jobtide.plans import (
     demand,
     feed,
     history,
+    incremental,
     ingestion,
     learning,
+    lookups,
     market,
     quality,
     refresh,
@@ -30,10 +32,11 @@ from jobtide.session import build_session
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import DELIVERIES, FEED_PAGES, STATE_REQUESTS
 from jobtide.streaming import backfill
-from jobtide.streaming.ingestion import delivery_writer, page_writer, request_writer
+from jobtide.streaming.ingestion import delivery_sink, page_sink, request_sink
 
 _JOB_MODULES = (
     ingestion,
+    incremental,
     feed,
     history,
     quality,
@@ -47,9 +50,9 @@ _JOB_MODULES = (
 )
 
 _STREAMS = {
-    "pages": (FEED_PAGES, page_writer),
-    "deliveries": (DELIVERIES, delivery_writer),
-    "requests": (STATE_REQUESTS, request_writer),
+    "pages": (FEED_PAGES, page_sink),
+    "deliveries": (DELIVERIES, delivery_sink),
+    "requests": (STATE_REQUESTS, request_sink),
 }
 
 
@@ -114,12 +117,12 @@ def _run(options: argparse.Namespace) -> None:
 
 def _follow(options: argparse.Namespace) -> None:
     """Ingest files into a store as they land in a folder."""
-    table, make_writer = _STREAMS[options.input]
+    table, make_sink = _STREAMS[options.input]
     spark = _session()
     store = TableStore(spark, options.store).starting_from(None, *quality.INGESTION_TABLES)
     stream = table.stream(spark, options.landing, options.format)
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    make_writer(stream, store, options.strict).trigger(**trigger).start().awaitTermination()
+    make_sink(options.strict).writer(stream, store).trigger(**trigger).start().awaitTermination()
 
 
 def _show(options: argparse.Namespace) -> None:
@@ -139,6 +142,11 @@ def _compact(options: argparse.Namespace) -> None:
         tables.compact(options.table)
 
 
+def _index(options: argparse.Namespace) -> None:
+    """Write the key tables through which small batches find their events and ads."""
+    lookups.write_key_tables(TableStore(_session(), options.store))
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -154,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("init", _init).add_argument("store")
+    command("index", _index).add_argument("store")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")

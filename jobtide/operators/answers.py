@@ -1,110 +1,255 @@
-"""Answers to market questions that say only what the retrieved advertisements say.
+"""Answers to market questions that say only what the open advertisements say.
 
-No text is generated. An answer is a list of claims, each quoting one ad and citing its id. The
-faithfulness score is computed separately, so it can also grade claims written by a language model.
+No text is generated. A ``count`` or ``top`` question is answered from an aggregate over all the ads
+that pass its filters, and a ``similar`` one by quoting the nearest of them. Every answer cites ads.
+Each cited ad is then held against the conditions in the question's wording, and the share that is
+met is the answer's faithfulness.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, literal, literals, named
 from jobtide.functions.numbers import ratio
-from jobtide.functions.text import has_contact_data, sentences, words
-
-# The fields of an ad that an answer may draw on, besides its extracted ``skills``.
-QUOTED_FIELDS = ("title", "employer_name", "description")
+from jobtide.functions.text import fold_case, redact_contacts, sentences, words
+from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.labels import LABEL_RULES
+from jobtide.operators.marts import FACTS, fact_values
+from jobtide.operators.retrieval import retrieve_evidence
+from jobtide.operators.search import FILTERS, SEARCHED_FIELDS, SavedSearches, has_filter
+from jobtide.operators.skills import extract_skills
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize
 
 REFUSAL = "The stored advertisements do not hold enough evidence to answer this question."
 
+DEFAULT_TOP_N = 5
+EXAMPLES_PER_COUNT = 5
+
 # Words that shape a question without saying what it is about.
 _FRAME_WORDS = (
-    "a about ad ads advertisements an and any are at be can deal do does for from has have how in "
-    "is job jobs of on openings or roles that the their there to using vacancies what when where "
-    "which who will with"
+    "a about ad ads advertisements among an and any are asking at be can closest common deal do "
+    "does for from has have how id in is job jobs level many mention most name of on open openings "
+    "or requested roles that the their there to top using vacancies what when where which who will "
+    "with within work worked"
 ).split()
 
-_TOPIC_WORDS = f"array_except({words('question_text')}, array({literals(_FRAME_WORDS)}))"
+# How a question names each fact that ads can be grouped by.
+_FACT_NOUNS = {
+    "city": "cities",
+    "employer": "employers",
+    "role_family": "role families",
+    "experience_level": "experience levels",
+    "working_language": "working languages",
+    "skills": "skills",
+}
+
+_IS_SIMILAR = "question_kind = 'similar'"
+_IS_RANKING = f"question_kind = 'top' AND group_by IN ({literals(FACTS)})"
+_IS_ANSWERABLE = f"nvl(question_kind IN ('count', 'similar') OR {_IS_RANKING}, false)"
 
-# An ad that uses a skill's alias supports the skill's proper name as well.
-_AD_WORDS = words(f"concat_ws(' ', skills, {', '.join(QUOTED_FIELDS)})")
+_AD_TEXT = fold_case(
+    "concat_ws(' ', source_job_id, title, description, employer_name, locations.municipality, "
+    + ", ".join(FACTS.values())
+    + ")"
+)
 
 
-def quote_claims(questions: DataFrame, evidence: DataFrame, ads: DataFrame) -> DataFrame:
-    """One ``claim`` per retrieved ad that mentions the question's topic.
+def interpret(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Read from the wording of saved searches what they ask, by keywords.
 
-    It gives the ad's title and employer, and quotes the sentence sharing most words with the
-    question. Text that holds contact data is never quoted.
+    The level becomes a filter. In counts and rankings, so do the role family and a single skill.
     """
-    shared = f"size(array_intersect({words('sentence')}, topic))"
-    quotable = f"filter({sentences('description')}, s -> NOT {has_contact_data('s')})"
-    quote = f"array_max(transform({quotable}, (sentence, i) -> ({shared}, -i, sentence))).sentence"
-    heading = f"filter(array(title, employer_name), s -> NOT {has_contact_data('s')})"
-    return (
-        evidence.select("question_id", "evidence_rank", "source_job_id")
-        .join(questions.select("question_id", *named(topic=_TOPIC_WORDS)), "question_id")
-        .join(ads, "source_job_id")
-        .select(
-            "question_id",
-            "evidence_rank",
-            "source_job_id",
-            "skills",
-            *named(
-                covered=f"array_intersect(topic, {_AD_WORDS})",
-                claim=f"""concat_ws(': ', array_join({heading}, ', '), '"' || {quote} || '"')""",
-            ),
+    text = fold_case("question_text")
+    nouns = "|".join(_FACT_NOUNS.values())
+    ranked = rf"regexp_extract({text}, r'\b(?:which|what|top)\b.*?({nouns})')"
+    facts = {fact: f"{ranked} = '{noun}'" for fact, noun in _FACT_NOUNS.items()}
+    kinds = {"count": f"startswith({text}, 'how many')", "top": rf"{text} RLIKE r'\b(most|top)\b'"}
+
+    def stated(name: str) -> str:
+        return f"nullif({LABEL_RULES[name].label(text)}, {literal(LABEL_RULES[name].fallback)})"
+
+    asked = questions.select(
+        "*",
+        *named(
+            question_kind=first_match(kinds, otherwise="'similar'"),
+            group_by=first_match(facts),
+            top_n=rf"try_cast(regexp_extract({text}, r'\b(?:top|name) (\d+)') AS INT)",
+            experience_level=stated("experience_level"),
+        ),
+    )
+    implied = {
+        "role_family": stated("role_family"),
+        "skill": "IF(size(named_skills) = 1, named_skills[0], NULL)",
+    }
+    return _with_wording(asked, catalog, ignored=f"concat_ws(' ', {ranked}, top_n)").withColumns(
+        {
+            name: F.expr(f"nvl({name}, IF({_IS_SIMILAR}, NULL, {value}))")
+            for name, value in implied.items()
+        }
+    )
+
+
+def as_parsed(questions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Prepare questions whose columns say what is asked. Only similar ones have a further topic."""
+    return _with_wording(questions, catalog, ignored=f"IF({_IS_SIMILAR}, '', question_text)")
+
+
+def answer_questions(
+    questions: DataFrame, ads: DataFrame, vectors: DataFrame, catalog: DataFrame, scratch: Folder
+) -> DataFrame:
+    """One row per prepared question: its answer, citations and faithfulness, or a refusal and why.
+
+    ``ads`` is a written table of described open ads, and ``vectors`` their usable embeddings. A
+    similar ad is cited if it has a named skill or the topic, and its line says what it lacks. A
+    figure is refused unless its cited ads meet every condition. Contact data is masked.
+    """
+    questions = materialize(questions, scratch)
+    # Questions with the same filters share one search.
+    search_id = f"min(question_id) OVER (PARTITION BY {', '.join(FILTERS)})"
+    asked = questions.where(_IS_ANSWERABLE).select("*", *named(search_id=search_id))
+    asked = materialize(asked, scratch)
+    searches = SavedSearches(asked.where("question_id = search_id"), catalog, True, scratch)
+    matches = searches.matches(ads.select("source_job_id", *SEARCHED_FIELDS))
+    matches = matches.selectExpr("question_id AS search_id", "source_job_id").distinct()
+    matches = materialize(matches, scratch)
+
+    citations = (
+        _examples(asked.where("question_kind = 'count'"), matches)
+        .unionByName(_leading_values(asked.where("question_kind = 'top'"), matches, ads), True)
+        .unionByName(_nearest(asked.where(_IS_SIMILAR), matches, vectors, scratch), True)
+    )
+    totals = matches.groupBy("search_id").agg(*named(matching_ads="count(*)"))
+    totals = asked.select("question_id", "search_id").join(totals, "search_id")
+    return _compose(
+        questions.join(totals, "question_id", "left"),
+        _checked(materialize(citations, scratch), questions, ads),
+    )
+
+
+def _with_wording(questions: DataFrame, catalog: DataFrame, ignored: str) -> DataFrame:
+    """Add the catalogue's ``named_skills``, and as ``topic`` the other words that matter."""
+    texts = questions.selectExpr(
+        "question_id AS source_job_id", "question_text AS title", "'' AS description"
+    )
+    skills = (
+        extract_skills(texts, catalog)
+        .groupBy(*named(question_id="source_job_id"))
+        .agg(
+            *named(found="collect_set(canonical_skill_name)", spelled="collect_set(evidence_text)")
         )
-        .where("size(covered) > 0")
     )
+    said = words(f"concat_ws(' ', spelled, experience_level, {ignored})")
+    topic = f"array_except({words('question_text')}, {said} || array({literals(_FRAME_WORDS)}))"
+    return questions.join(skills, "question_id", "left").select(
+        *questions.columns, *named(named_skills="sort_array(nvl(found, array()))", topic=topic)
+    )
+
 
+def _examples(asked: DataFrame, matches: DataFrame) -> DataFrame:
+    place = "row_number() OVER (PARTITION BY search_id ORDER BY source_job_id)"
+    first = matches.select("*", *named(place=place)).where(f"place <= {EXAMPLES_PER_COUNT}")
+    return first.join(asked.select("question_id", "search_id"), "search_id").drop("search_id")
 
-def score_claims(claims: DataFrame, ads: DataFrame) -> DataFrame:
-    """Add ``support``: the share of a claim's words found in the ad that it cites."""
-    cited = ads.select("source_job_id", *named(ad_words=_AD_WORDS))
-    claimed = f"array_distinct({words('claim')})"
-    support = ratio(f"size(array_intersect({claimed}, nvl(ad_words, array())))", f"size({claimed})")
-    return claims.join(cited, "source_job_id", "left").select(
-        *claims.columns, *named(support=f"coalesce({support}, 0D)")
+
+def _leading_values(asked: DataFrame, matches: DataFrame, ads: DataFrame) -> DataFrame:
+    """The most common values among all matching ads, each with its count and one ad to cite."""
+    limit = f"nvl(top_n, {DEFAULT_TOP_N})"
+    longest = asked.selectExpr(f"nvl(max({limit}), 0)").first()[0]
+    ranking = ["search_id", "group_by"]
+    place = "row_number() OVER (PARTITION BY search_id, group_by ORDER BY ad_count DESC, value)"
+    return (
+        matches.join(broadcast_if_small(asked.select(*ranking).distinct()), "search_id")
+        .join(ads, "source_job_id")
+        .select(*ranking, "source_job_id", *named(value=f"explode({fact_values('group_by')})"))
+        .groupBy(*ranking, "value")
+        .agg(*named(ad_count="count(*)", source_job_id="min(source_job_id)"))
+        .select("*", *named(place=place))
+        .where(f"place <= {longest}")
+        .join(asked.select("question_id", "top_n", *ranking), ranking)
+        .where(f"place <= {limit}")
+        .select("question_id", "place", "source_job_id", "value", "ad_count")
     )
 
 
-def compose_answers(
-    questions: DataFrame, scored_claims: DataFrame, min_coverage: float = 0.3
+def _nearest(
+    asked: DataFrame, matches: DataFrame, vectors: DataFrame, scratch: Folder
 ) -> DataFrame:
-    """One row per question: the answer with its citations and scores, or a refusal and why.
+    filtered = asked.where(has_filter(asked)).select("question_id", "search_id")
+    candidates = matches.join(broadcast_if_small(filtered), "search_id")
+    evidence = retrieve_evidence(asked, materialize(vectors, scratch), candidates)
+    found = evidence.where("NOT insufficient_evidence")
+    return found.selectExpr("question_id", "evidence_rank AS place", "source_job_id")
 
-    Each line of an answer names the words of the question that its ad mentions, and the ads that
-    mention most come first. A question is refused if no ad is cited, or if together they mention
-    less than ``min_coverage`` of its topic; the bar is low because an ad in another language shares
-    little but skill names with it. ``common_skills`` are those that several cited ads want.
-    """
-    citation = "struct(-size(covered), evidence_rank, source_job_id, claim, covered)"
-    citations = scored_claims.groupBy("question_id").agg(
+
+def _checked(citations: DataFrame, questions: DataFrame, ads: DataFrame) -> DataFrame:
+    """Each citation's ``line``, its ``support`` and whether it ``is_relevant`` at all."""
+    conditions = questions.selectExpr(
+        "question_id", "question_kind", "named_skills", "topic", "experience_level AS asked_level"
+    )
+    # A condition that the question does not state is null.
+    tests = {
+        "has_level": "lower(asked_level) = lower(experience_level)",
+        "has_skill": "IF(size(named_skills) > 0, arrays_overlap(named_skills, skills), NULL)",
+        "has_topic": "IF(size(topic) > 0, size(absent) = 0, NULL)",
+    }
+    stated = f"array_compact(array({', '.join(tests)}))"
+    share_met = ratio(f"size(array_remove({stated}, false))", f"size({stated})")
+    shared = f"size(array_intersect({words('sentence')}, topic || {words('string(named_skills)')}))"
+    ranked = f"transform({sentences('description')}, (sentence, i) -> ({shared}, -i, sentence))"
+    lacks = "array_join(absent || IF(NOT has_skill, named_skills, array()), ', ')"
+    line = f"""concat_ws(' ',
+        nvl(value || ': ' || ad_count || ', such as', concat_ws(', ', title, employer)),
+        IF({_IS_SIMILAR}, '"' || array_max({ranked}).sentence || '"', NULL),
+        '[' || source_job_id || ']',
+        '(does not mention ' || nullif({lacks}, '') || ')'
+    )"""
+    return (
+        citations.join(conditions, "question_id")
+        .join(ads.select("*", *named(ad_text=_AD_TEXT)), "source_job_id")
+        .select(
+            "*", *named(absent="filter(topic, word -> NOT contains(ad_text, rtrim('s', word)))")
+        )
+        .select("*", *named(**tests))
+        .select(
+            *citations.columns,
+            *named(
+                line=redact_contacts(line)[0],
+                support=f"nvl({share_met}, 1)",
+                is_relevant=f"NOT {_IS_SIMILAR} OR nvl(greatest(has_skill, has_topic), true)",
+            ),
+        )
+    )
+
+
+def _compose(questions: DataFrame, checked: DataFrame) -> DataFrame:
+    figure = f"struct({redact_contacts('value')[0]} AS value, ad_count)"
+    shown = f"struct(place, source_job_id AS ad, line, {figure} AS figure)"
+    citations = checked.groupBy("question_id").agg(
         *named(
-            cited=f"sort_array(collect_list({citation}))",
-            covered="array_distinct(flatten(collect_list(covered)))",
-            skills="sort_array(flatten(collect_list(skills)))",
-            mean_support="round(avg(support), 4)",
+            cited=f"sort_array(collect_list({shown}) FILTER (WHERE is_relevant))",
+            support="round(avg(support) FILTER (WHERE is_relevant), 4)",
         )
     )
-    repeated_skills = "array_distinct(filter(skills, (skill, i) -> skill = get(skills, i - 1)))"
-    refusals = {"no_evidence": "cited IS NULL", "weak_support": f"term_coverage < {min_coverage}D"}
-    line = "c.claim || ' [' || c.source_job_id || '] mentions ' || array_join(c.covered, ', ')"
-    lines = rf"array_join(transform(cited, c -> {line}), '\n')"
-    coverage = ratio("size(nvl(covered, array()))", f"size({_TOPIC_WORDS})")
+    refusals = {
+        "unsupported_question": f"NOT {_IS_ANSWERABLE}",
+        "no_evidence": "cited IS NULL AND question_kind != 'count'",
+        "weak_support": f"size(nvl(cited, array(NULL))) = 0 OR NOT {_IS_SIMILAR} AND support < 1",
+    }
+    heading = f"IF({_IS_SIMILAR}, NULL, 'Matching open vacancies: ' || nvl(matching_ads, 0))"
     return (
-        questions.select("question_id", "question_text")
-        .join(citations, "question_id", "left")
-        .select("*", *named(term_coverage=f"coalesce({coverage}, 0D)"))
+        questions.join(citations, "question_id", "left")
         .select("*", *named(refusal_reason=first_match(refusals)))
         .selectExpr(
             "question_id",
             "question_text",
+            "question_kind",
             "refusal_reason IS NULL AS answered",
             "refusal_reason",
-            f"IF(answered, {lines}, {literal(REFUSAL)}) AS answer",
-            "IF(answered, cited.source_job_id, array()) AS cited_job_ids",
-            f"IF(answered, {repeated_skills}, array()) AS common_skills",
-            "term_coverage",
-            "IF(answered, mean_support, NULL) AS faithfulness",
+            rf"IF(answered, concat_ws('\n', {heading}, cited.line), {literal(REFUSAL)}) AS answer",
+            "IF(answered, nvl(matching_ads, 0), NULL) AS ad_count",
+            "IF(answered AND question_kind = 'top', cited.figure, array()) AS top_values",
+            "nvl(IF(answered, array_distinct(cited.ad), NULL), array()) AS cited_job_ids",
+            "IF(answered, support, NULL) AS faithfulness",
         )
-        .orderBy("question_id")
     )

@@ -6,6 +6,8 @@ the incumbent at any point is the ad's first event if that is untimed, and other
 arrival among those with the latest time so far. Both are running aggregates.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +37,33 @@ _OPERATIONS = {
 }
 
 
-def count_requests(requests: DataFrame) -> int:
-    """The size of a batch of requests. One without a place in the order fails the batch."""
-    total, ordered = requests.selectExpr("count(*)", "count(request_seq)").first()
-    if ordered < total:
-        raise RejectedInputError({"null_required": total - ordered})
-    return total
+class Requests(NamedTuple):
+    """The size of a batch of requests, and the ranges of its numbers and of the events it names."""
+
+    row_count: int
+    first: int | None
+    last: int | None
+    oldest_event: int | None
+    newest_event: int | None
+
+    @classmethod
+    def of(cls, requests: DataFrame) -> "Requests":
+        """Measure requests. One without a place in the order fails the batch."""
+        unplaced, *measures = requests.selectExpr(
+            "count_if(request_seq IS NULL)",
+            "count(*)",
+            "min(request_seq)",
+            "max(request_seq)",
+            "min(candidate_event_id)",
+            "max(candidate_event_id)",
+        ).first()
+        if unplaced:
+            raise RejectedInputError({"null_required": unplaced})
+        return cls(*measures)
+
+    def range_of(self, log: DataFrame) -> DataFrame:
+        """The log between the requested events. Ids rise with time, so other files are skipped."""
+        return log.where(F.col("event_id").between(self.oldest_event, self.newest_event))
 
 
 def resolve_candidates(requests: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
@@ -74,6 +97,12 @@ def incumbents(touched: DataFrame, log: DataFrame, scope: BatchScope) -> DataFra
     )
 
 
+def trusted_incumbents(current: DataFrame) -> DataFrame:
+    """:func:`incumbents` for rows from :func:`changed_rows`, which need no look at the log."""
+    offer = _offer("latest_event_id", "source_updated_at", "first_seen_at", "last_seen_at")
+    return current.select("source_job_id", *named(offer=offer))
+
+
 def classify_changes(
     candidates: DataFrame, stored: DataFrame, requests: DataFrame, scope: BatchScope
 ) -> DataFrame:
@@ -111,18 +140,15 @@ def classify_changes(
 
 
 def decide_requests(
-    requests: DataFrame, log: DataFrame, touched: DataFrame, scope: BatchScope
+    requests: DataFrame, log: DataFrame, stored: DataFrame, scope: BatchScope
 ) -> DataFrame:
-    """Decide every request to make a logged event the current one of an ad.
-
-    ``touched`` is the current table after ``scope`` has narrowed it to the requests' ads.
-    """
+    """Decide every request to make a logged event the current one of an ad."""
     candidates = resolve_candidates(requests, log, scope)
-    return classify_changes(candidates, incumbents(touched, log, scope), requests, scope)
+    return classify_changes(candidates, stored, requests, scope)
 
 
 def decide_deliveries(
-    numbered: DataFrame, log: DataFrame, touched: DataFrame, scope: BatchScope
+    numbered: DataFrame, log: DataFrame, stored: DataFrame, scope: BatchScope
 ) -> DataFrame:
     """Classify each delivery for the log, then request its logged event for the ad it names."""
     candidates = classify_deliveries(numbered, log, scope).selectExpr(
@@ -132,7 +158,7 @@ def decide_deliveries(
         "IF(kept.source_job_id = source_job_id, kept, NULL) AS candidate",
     )
     requests = numbered.selectExpr("source_job_id", "delivery_id AS request_seq")
-    return classify_changes(candidates, incumbents(touched, log, scope), requests, scope)
+    return classify_changes(candidates, stored, requests, scope)
 
 
 def request_outcomes(decisions: DataFrame) -> DataFrame:

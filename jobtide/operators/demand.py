@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, literal, named
 from jobtide.functions.numbers import percentage, ratio
-from jobtide.operators.joins import with_totals
+from jobtide.operators.joins import broadcast_if_small, with_totals
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.market import CITY_OR_UNKNOWN
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import materialize, scratch_folder
 
 MAIN_FAMILIES = ("Data Engineering", "Applied AI", "Analytics", "Computer Vision")
 
@@ -84,14 +84,18 @@ def frequent_skill_sets(ads: DataFrame, min_support: float = 0.005, min_ads: int
     Sets are counted size by size, and only frequent ones are extended. Tasks hold just counts,
     whereas FP-growth would gather all lists with a popular skill into one tree in one task.
     """
-    lists = materialize(_distinct_lists(ads.where("active_status")))
-    all_ads = lists.selectExpr("coalesce(sum(ads), 0)").first()[0]
-    threshold = max(min_ads, math.ceil(Fraction(str(min_support)) * all_ads))
-    held, by_size = _single_skills(lists), []
-    while not (by_size and by_size[-1].isEmpty()):
-        counts = held.groupBy("skill_set").agg(*named(ad_count="sum(ads)"))
-        by_size.append(materialize(counts.where(f"ad_count >= {threshold}")))
-        held = _with_one_more_skill(held.join(by_size[-1], "skill_set", "left_semi"))
+    with scratch_folder(ads.sparkSession, "sets") as scratch:
+        lists = materialize(_distinct_lists(ads.where("active_status")), scratch)
+        all_ads = lists.selectExpr("coalesce(sum(ads), 0)").first()[0]
+        threshold = max(min_ads, math.ceil(Fraction(str(min_support)) * all_ads))
+        held, by_size = _single_skills(lists), []
+        while True:
+            counts = held.groupBy("skill_set").agg(*named(ad_count="sum(ads)"))
+            by_size.append(materialize(counts.where(f"ad_count >= {threshold}")))
+            if by_size[-1].isEmpty():
+                break
+            frequent = held.join(broadcast_if_small(by_size[-1]), "skill_set", "left_semi")
+            held = _with_one_more_skill(materialize(frequent.where("size(later) > 0"), scratch))
     return (
         reduce(DataFrame.union, by_size)
         .selectExpr("skill_set", "size(skill_set) AS set_size", "ad_count")
@@ -179,11 +183,12 @@ def approx_distinct_employers(ads: DataFrame) -> DataFrame:
     The ads are sketched once, at the finest grain; coarser grains merge those sketches.
     """
     # Sketches skip empty strings, so they are given the name's hash.
-    sketch = f"hll_sketch_agg(xxhash64(employer), {_SKETCH_BITS})"
+    sketch = f"hll_sketch_agg(nvl2(employer, xxhash64(employer), NULL), {_SKETCH_BITS})"
+    month = "coalesce(left(string(publication_date), 7), 'Unknown')"
     return (
-        ads.groupBy("role_family", *named(month_start=_MONTH))
+        ads.groupBy("role_family", *named(month=month))
         .agg(*named(ads="count(*)", employers=sketch))
-        .rollup("role_family", "month_start")
+        .rollup("role_family", "month")
         .agg(
             *named(
                 grain="array('month', 'family', 'total')[bit_count(grouping_id())]",
@@ -195,7 +200,7 @@ def approx_distinct_employers(ads: DataFrame) -> DataFrame:
             "grain",
             *named(
                 role_family="coalesce(role_family, '(all)')",
-                publication_month="coalesce(left(string(month_start), 7), '(all)')",
+                publication_month="coalesce(month, '(all)')",
             ),
             "ad_count",
             "approx_employers",

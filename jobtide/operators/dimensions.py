@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from jobtide.functions.expressions import named
 from jobtide.operators.graphs import connected_components
 from jobtide.operators.staging import PLACE_LEVELS
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import materialize, scratch_folder
 
 _NUMBER_KEY = "'org:' || organisation_number"
 _NAME_KEY = "'name:' || lower(employer_name)"
@@ -78,15 +78,16 @@ def resolve_employers(ads: DataFrame) -> DataFrame:
     identified = materialize(
         ads.select("source_job_id", *named(name=_NAME_KEY, number=_NUMBER_KEY))
     ).select("*", *named(own_node="coalesce(name, number)"))
-    components = connected_components(identified.select("name", "number").dropna())
-    nodes = materialize(
-        identified.select("own_node", *named(node="explode(array(name, number))"))
-        .where("node IS NOT NULL")
-        .groupBy("node")
-        .agg(*named(ads="count_if(node = own_node)"))
-        .join(components, "node", "left")
-        .selectExpr("node", "ads", "coalesce(component, node) AS component")
-    )
+    with scratch_folder(ads.sparkSession, "employers") as scratch:
+        components = connected_components(identified.select("name", "number").dropna(), scratch)
+        nodes = materialize(
+            identified.select("own_node", *named(node="explode(array(name, number))"))
+            .where("node IS NOT NULL")
+            .groupBy("node")
+            .agg(*named(ads="count_if(node = own_node)"))
+            .join(components, "node", "left")
+            .selectExpr("node", "ads", "coalesce(component, node) AS component")
+        )
     # Adaptive execution can split a skewed join only if neither side comes straight from an
     # aggregation on the join key, hence the written table.
     groups = materialize(

@@ -1,8 +1,9 @@
 """Proposing skills that the catalogue lacks, by learning where in a text skills stand.
 
 The catalogue is the only supervision. A *slot* is the pair of tokens around a phrase, such as a
-colon before it and a comma after. Slots that catalogue terms tend to fill are skill slots, and an
-unknown phrase that keeps standing in such slots is probably a skill. This works in any language.
+colon before it and a comma after. The slots in which catalogue terms stand are learned first. Only
+the phrases in those are then collected, however many words they have, and an unknown phrase that
+keeps standing where skills do is probably a skill. This works in any language.
 """
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,19 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.functions.text import TERM_CHARACTERS, fold_case, has_contact_data, sentences
+from jobtide.operators.joins import broadcast_if_small
 from jobtide.operators.skills import extract_skills, skill_terms
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import materialize, scratch_folder
 
 # A word may start with a dot and hold dots and hyphens. Any other sign is a token of its own.
 _RUN = f"[{TERM_CHARACTERS}]++"
 _WORD = rf"(?:(?<![{TERM_CHARACTERS}])\.)?{_RUN}(?:[.-]{_RUN})*+"
 
+# A clause is a sign and all the words after it; the sign that ends it also begins the next one.
+_CLAUSE = rf"([^ ]) ?((?:{_WORD} ?)*+)(?=([^ ]))"
+
+_SLOT = ["opener", "closer"]
+
 # How many phrases a slot must hold before its own record counts as much as the prior.
 _PRIOR_WEIGHT = 2
 
@@ -24,79 +31,99 @@ _LOWEST_LISTED_CONFIDENCE = 0.1
 
 
 def discover_skill_terms(
-    ads: DataFrame,
-    catalog: DataFrame,
-    min_confidence: float = 0.3,
-    min_ads: int = 2,
-    max_words: int = 3,
+    ads: DataFrame, catalog: DataFrame, min_confidence: float = 0.3, min_ads: int = 2
 ) -> DataFrame:
     """Phrases outside the catalogue that behave like skills, the likeliest first.
 
     ``confidence`` is the share of catalogue terms in the slots that the phrase fills, discounted if
-    it fills only few different slots. From ``min_confidence`` up the ``verdict`` is ``propose``,
-    and just below it ``doubtful``. Each phrase comes with one ad and sentence as evidence.
+    it fills only few different slots or often stands elsewhere. From ``min_confidence`` up the
+    ``verdict`` is ``propose``, and just below it ``doubtful``. Each phrase comes with one ad and
+    sentence as evidence.
     """
-    texts = materialize(ads.select("source_job_id", "title", "description"))
-    known = skill_terms(catalog).select("term").distinct().withColumn("is_known", F.lit(True))
-    mentions = materialize(
-        _phrases_in_slots(texts, max_words)
-        .groupBy("term", "slot", "field")
-        .agg(*named(mentions="count(*)"))
-        .join(known, "term", "left")
-    )
-    confidence = "sum(mentions * skill_share) / sum(mentions) * count(*) / (count(*) + 1)"
-    candidates = materialize(
-        mentions.where("is_known IS NULL")
-        .join(materialize(_skill_slots(mentions)), ["slot", "field"], "left")
-        .groupBy("term")
-        .agg(*named(confidence=f"round({confidence}, 4)"))
-        .where(F.col("confidence") >= min(min_confidence, _LOWEST_LISTED_CONFIDENCE))
-        .where(rf"term RLIKE r'\p{{L}}' AND NOT {has_contact_data('term')}")
-    )
-    verdict = f"IF(confidence >= {min_confidence}D, 'propose', 'doubtful')"
+    lowest = min(min_confidence, _LOWEST_LISTED_CONFIDENCE)
+    in_slots = "sum(mentions * skill_share) / sum(mentions) * count(*) / (count(*) + 1)"
+    with scratch_folder(ads.sparkSession, "discovery") as scratch:
+        texts = materialize(ads.select("source_job_id", "title", "description"), scratch)
+        clauses = _clauses(texts)
+        known = skill_terms(catalog).select("term").distinct().withColumn("is_known", F.lit(True))
+        slots = materialize(_slots_of(known, clauses), scratch)
+        mentions = materialize(
+            _phrases_in(slots, clauses)
+            .groupBy("term", *_SLOT, "field")
+            .agg(*named(mentions="count(*)"))
+            .join(known, "term", "left"),
+            scratch,
+        )
+        shares = broadcast_if_small(materialize(_skill_shares(mentions), scratch))
+        candidates = materialize(
+            mentions.where("is_known IS NULL")
+            .join(shares, [*_SLOT, "field"])
+            .groupBy("term")
+            .agg(*named(slot_confidence=in_slots, slot_mentions="sum(mentions)"))
+            .where(F.col("slot_confidence") >= lowest)
+            .where(rf"term RLIKE r'\p{{L}}' AND NOT {has_contact_data('term')}"),
+            scratch,
+        )
+        evidence = _evidence(texts, candidates)
+        proposals = candidates.join(evidence, "term").selectExpr(
+            "term",
+            "round(slot_confidence * least(slot_mentions / ad_count, 1), 4) AS confidence",
+            f"IF(confidence >= {min_confidence}D, 'propose', 'doubtful') AS verdict",
+            *evidence.columns[1:],
+        )
+        listed = materialize(proposals.where(f"ad_count >= {min_ads} AND confidence >= {lowest}D"))
+    return listed.orderBy(F.desc("confidence"), "term")
+
+
+def _clauses(texts: DataFrame) -> DataFrame:
+    """Each ``token`` at its ``place`` among the ``tokens`` of a clause, signs included."""
+    plain = f"regexp_replace({fold_case('text')}, '</?[a-z][^<>]*>', '¶')"
+    lines = rf"regexp_replace('¶' || {plain} || '¶', r'{_CLAUSE}', '$1 $2 $3\n')"
     return (
-        candidates.select("*", *named(verdict=verdict))
-        .join(_evidence(texts, candidates), "term")
-        .where(F.col("ad_count") >= min_ads)
-        .orderBy(F.desc("confidence"), "term")
+        texts.selectExpr("posexplode(array(title, description)) AS (field, text)")
+        .selectExpr("field", rf"explode_outer(split({lines}, '\n')) AS clause")
+        .selectExpr("field", "array_remove(split(clause, ' '), '') AS tokens")
+        .selectExpr("*", "posexplode_outer(tokens) AS (place, token)")
     )
 
 
-def _phrases_in_slots(texts: DataFrame, max_words: int) -> DataFrame:
-    """Every run of up to ``max_words`` words, with a hash of the tokens on either side."""
-    plain = f"regexp_replace({fold_case('text')}, '</?[a-z][^<>]*>', '¶')"
-    tokens = f"regexp_extract_all('¶' || {plain} || '¶', r'{_WORD}|[^ ]', 0)"
+def _slots_of(known: DataFrame, clauses: DataFrame) -> DataFrame:
+    """Each ``token`` that stands before a catalogue term, with the ``closers`` seen after one."""
+    terms = known.selectExpr("split(term, ' ') AS words", "words[0] AS token")
+    return (
+        clauses.join(broadcast_if_small(terms), "token")
+        .where("slice(tokens, place + 1, size(words)) = words")
+        .selectExpr("get(tokens, place - 1) AS token", "get(tokens, place + size(words)) AS closer")
+        .groupBy("token")
+        .agg(*named(closers="collect_set(closer)"))
+    )
 
-    def is_sign(offset: int) -> str:
-        token = f"get(tokens, start + {offset})"
-        return f"(length({token}) = 1 AND {token} NOT RLIKE r'{_RUN}')"
 
-    until_sign = " ".join(f"WHEN {is_sign(offset)} THEN {offset}" for offset in range(max_words))
+def _phrases_in(slots: DataFrame, clauses: DataFrame) -> DataFrame:
+    """The words from each opener up to the next occurrence of each of its closers."""
+    after_one_word = "slice(tokens, place + 3, size(tokens))"
     return (
-        texts.selectExpr("posexplode(array(title, description)) AS (field, text)")
-        .selectExpr("field", f"{tokens} AS tokens")
-        .selectExpr("*", "posexplode_outer(tokens) AS (start, token)")
-        .selectExpr("*", f"CASE {until_sign} ELSE {max_words} END AS words_ahead")
-        .selectExpr("*", f"explode(sequence(1, {max_words})) AS span")
-        .where("span <= words_ahead")
+        clauses.join(broadcast_if_small(slots), "token")
+        .selectExpr("*", f"explode(array_intersect({after_one_word}, closers)) AS closer")
         .selectExpr(
             "field",
-            "concat_ws(' ', slice(tokens, start + 1, span)) AS term",
-            "xxhash64(get(tokens, start - 1), get(tokens, start + span)) AS slot",
+            "token AS opener",
+            "closer",
+            f"int(array_position({after_one_word}, closer)) AS span",
+            "concat_ws(' ', slice(tokens, place + 2, span)) AS term",
         )
     )
 
 
-def _skill_slots(mentions: DataFrame) -> DataFrame:
+def _skill_shares(mentions: DataFrame) -> DataFrame:
     """Each slot's share of catalogue terms in one field, with its share in both as the prior."""
-    both_fields = "OVER (PARTITION BY slot)"
+    both_fields = f"OVER (PARTITION BY {', '.join(_SLOT)})"
     prior = f"sum(known) {both_fields} / (sum(phrases) {both_fields} + {_PRIOR_WEIGHT})"
     share = f"(known + {_PRIOR_WEIGHT} * {prior}) / (phrases + {_PRIOR_WEIGHT})"
     return (
-        mentions.groupBy("slot", "field")
+        mentions.groupBy(*_SLOT, "field")
         .agg(*named(known="count(is_known)", phrases="count(*)"))
-        .select("slot", "field", *named(skill_share=share))
-        .where("skill_share > 0")
+        .select(*_SLOT, "field", *named(skill_share=share))
     )
 
 

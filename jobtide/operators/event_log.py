@@ -50,6 +50,18 @@ class Arrivals(NamedTuple):
             raise RejectedInputError({"null_required": unplaced})
         return cls(*measures)
 
+    def are_dense(self, above: int) -> bool:
+        """Whether enough event ids are left past ``above`` to follow the arrival numbers."""
+        return self._span <= (LARGEST_EVENT_ID - above) * _SPENDABLE_ID_SHARE
+
+    def last_id(self, above: int) -> int:
+        """The highest id that :func:`number_deliveries` can give."""
+        return above + (self._span if self.are_dense(above) else self.row_count)
+
+    @property
+    def _span(self) -> int:
+        return (self.last - self.first + 1) * self.items_per_arrival
+
 
 def prepare_deliveries(deliveries: DataFrame) -> DataFrame:
     """Minimise and hash each payload, and give unusable deliveries a ``reject_reason``."""
@@ -89,8 +101,8 @@ def number_deliveries(prepared: DataFrame, arrivals: Arrivals, above: int) -> Da
     Ids start just past ``above``, rise with arrival and do not depend on partitioning. They are
     computed from the arrival numbers, without a shuffle, unless those are too sparse for it.
     """
-    row_count, first, last, slots = arrivals
-    if (last - first + 1) * slots <= (LARGEST_EVENT_ID - above) * _SPENDABLE_ID_SHARE:
+    row_count, first, _, slots = arrivals
+    if arrivals.are_dense(above):
         offset = f"(arrival_seq - ({first}L)) * {slots} + item_pos"
         return prepared.select("*", *named(delivery_id=f"{above + 1}L + {offset}"))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import named
 from jobtide.session import SLICE_ROWS, setting
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
 
@@ -81,21 +82,22 @@ def _extend_walks(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """For a two-column table of edges between strings, each ``node`` and its ``component``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
     neighbour with the smallest hash, which shrinks any graph by a constant factor on average. Once
     the edges that remain are counted to fit in one task, they are finished there.
     """
-    edges = materialize(edges.toDF("a", "b").distinct())
+    edges = materialize(edges.toDF("a", "b").distinct(), scratch)
     merges = []
     for seed in count():
         leaders = materialize(
             edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
             .selectExpr("node", "explode(array(node, neighbour)) AS candidate")
             .groupBy("node")
-            .agg(*named(component=f"min_by(candidate, xxhash64({seed}, candidate))"))
+            .agg(*named(component=f"min_by(candidate, xxhash64({seed}, candidate))")),
+            scratch,
         )
         merges.append(leaders)
         edges = materialize(
@@ -103,7 +105,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .join(leaders.toDF("b", "of_b"), "b")
             .where("of_a != of_b")
             .selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
-            .distinct()
+            .distinct(),
+            scratch,
         )
         if edges.count() <= setting(edges.sparkSession, SLICE_ROWS):
             break

@@ -6,11 +6,13 @@ newer at the source than the last accepted one.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
 from jobtide.functions.times import micros_between, utc_date
 from jobtide.operators.current_state import rows_from_pointers
+from jobtide.operators.joins import BatchScope
 from jobtide.operators.running import (
     OrderedGroups,
     final,
@@ -21,6 +23,8 @@ from jobtide.operators.running import (
     row_position,
 )
 from jobtide.operators.staging import IS_OPEN, with_ad_fields
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize
 
 HAS_USABLE_STATUS = has_content("source_status")
 
@@ -79,21 +83,42 @@ def versions_per_ad(log: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def replay_current(log: DataFrame) -> DataFrame:
-    """Rebuild the current table from the log alone. Payloads join in only after the decisions."""
-    pointers = (
-        versions(log.select(*_ENVELOPE))
+def with_payloads(events: DataFrame, log: DataFrame) -> DataFrame:
+    """Add the ``payload`` to a written table of events. Others are dropped before any shuffle."""
+    payloads = BatchScope(events.count()).narrow(
+        log.select("event_id", "payload"), events, "event_id"
+    )
+    return events.join(payloads, "event_id")
+
+
+def replay_current(log: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Rebuild the current table from the log alone.
+
+    Decisions are taken without payloads. If the winners' ids can be broadcast, no payload moves.
+    """
+    scope = BatchScope(log.count(), scratch)
+    pointers = _replayed(log, scope.row_count).drop("source_status", "source_updated_at")
+    pointers = scope.reusable(pointers.drop("source_job_id"))
+    is_small = scope.within(pointers).is_small(pointers)
+    return rows_from_pointers(F.broadcast(pointers) if is_small else pointers, log)
+
+
+def _replayed(log: DataFrame, row_count: int | None = None) -> DataFrame:
+    """The current table without its payloads."""
+    return (
+        versions(log.select(*_ENVELOPE), row_count=row_count)
         .to_frame()
         .groupBy("source_job_id")
         .agg(
             *named(
                 latest_event_id="max(event_id)",
+                source_status="max_by(source_status, event_id)",
+                source_updated_at="max(source_updated_at)",
                 first_seen_at="min_by(ingested_at, event_id)",
                 last_seen_at="max(ingested_at)",
             )
         )
     )
-    return rows_from_pointers(pointers, log)
 
 
 def reconcile_current(current: DataFrame, log: DataFrame) -> DataFrame:
@@ -113,7 +138,7 @@ def reconcile_current(current: DataFrame, log: DataFrame) -> DataFrame:
     }
     return (
         side(current, "stored")
-        .join(side(replay_current(log), "replayed"), "source_job_id", "full")
+        .join(side(_replayed(log), "replayed"), "source_job_id", "full")
         .selectExpr(
             "source_job_id",
             f"{first_match(findings)} AS finding",
@@ -181,7 +206,7 @@ def closed_ad_history(log: DataFrame) -> DataFrame:
 
     Stopped ads often lose their title and employer, so the last known ones are recovered.
     """
-    closed_versions = (
+    closed_versions = materialize(
         versions(log.select(*_ENVELOPE))
         .with_running(
             was_open=previous(IS_OPEN),
@@ -190,7 +215,6 @@ def closed_ad_history(log: DataFrame) -> DataFrame:
         )
         .to_frame()
         .where("final_status = 'INACTIVE'")
-        .join(log.select("event_id", "payload"), "event_id")
     )
 
     def last_known(field: str) -> str:
@@ -202,7 +226,8 @@ def closed_ad_history(log: DataFrame) -> DataFrame:
     while_open = "FILTER (WHERE active_status)"
     open_micros = micros_between("source_updated_at", "valid_to")
     return (
-        with_ad_fields(closed_versions, "title", "employer_name", payload="payload")
+        with_payloads(closed_versions, log)
+        .transform(with_ad_fields, "title", "employer_name", payload="payload")
         .groupBy("source_job_id")
         .agg(
             *named(

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.expressions import named
 from jobtide.session import BROADCAST_BYTES, SLICE_ROWS, setting
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
@@ -16,9 +15,6 @@ from jobtide.sources.scratch import materialize
 _BYTES_PER_VALUE = 16
 _BYTES_PER_ENTRY = 64
 
-# With this many keys in each 64-bit block, a Bloom filter still stops five rows in six.
-_MAX_KEYS_PER_BLOCK = 16
-
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the uncompressed size of ``rows`` against ``spark.jobtide.broadcastBytes``."""
@@ -30,6 +26,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of a join: broadcast if they are measured to fit, and else shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def with_totals(rows: DataFrame, table: DataFrame, **aggregates: str) -> DataFrame:
     """Add aggregates over all of ``table`` to every row, as scalar subqueries."""
     return rows.withColumns(
@@ -45,19 +46,18 @@ class BatchScope:
     scratch: Folder | None = None
 
     def narrow(self, table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-        """Drop, before any shuffle, rows of ``table`` whose ``key`` is not in ``batch``.
+        """Drop the rows of ``table`` whose ``key`` is not in ``batch``.
 
-        A small batch broadcasts its keys' hashes, and a larger one a Bloom filter of fixed size.
-        Beyond that the table is left whole, so callers must not rely on rows being dropped.
+        A small batch broadcasts its keys' hashes, so the table is filtered where it is read.
         """
-        entries = _broadcast_entries(table)
-        if self.row_count <= entries:
-            hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS _batch_key"))
-            return table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
-        if self.row_count <= entries * _MAX_KEYS_PER_BLOCK:
-            likely = _bloom_filtered(table, batch, key, blocks=entries)
-            return likely.join(batch.select(key).distinct(), key, "left_semi")
-        return table
+        if not self.is_small(table):
+            return table.join(batch.select(key).distinct(), key, "left_semi")
+        hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS _batch_key"))
+        return table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+
+    def is_small(self, rows: DataFrame) -> bool:
+        """Whether a few numbers for each row of the batch may be broadcast in the rows' session."""
+        return self.row_count * _BYTES_PER_ENTRY <= setting(rows.sparkSession, BROADCAST_BYTES)
 
     def only(self, batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
         """:meth:`narrow` as a function of the table alone."""
@@ -65,9 +65,7 @@ class BatchScope:
 
     def within(self, part: DataFrame) -> "BatchScope":
         """The scope of a part of the batch. It is counted only if that can change the plan."""
-        if self.row_count <= _broadcast_entries(part):
-            return self
-        return replace(self, row_count=part.count())
+        return self if self.is_small(part) else replace(self, row_count=part.count())
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` out if the batch may need slicing, which reads them twice."""
@@ -91,16 +89,3 @@ def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataF
     if fits_broadcast(patterns):
         return anchored.join(F.broadcast(patterns), "anchor")
     return documents.join(anchored.select(key, "anchor").join(patterns, "anchor"), key)
-
-
-def _broadcast_entries(rows: DataFrame) -> int:
-    return setting(rows.sparkSession, BROADCAST_BYTES) // _BYTES_PER_ENTRY
-
-
-def _bloom_filtered(table: DataFrame, batch: DataFrame, key: str, blocks: int) -> DataFrame:
-    """Each key of the batch sets three bits in one block; a row passes if its own three are set."""
-    block = f"pmod(xxhash64({key}), {blocks})"
-    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {by}) & 63)" for by in (0, 6, 12))
-    masks = batch.groupBy(*named(_block=block)).agg(*named(_mask=f"bit_or({bits})"))
-    may_match = F.expr(f"{block} = _block AND (({bits}) & ~_mask) = 0")
-    return table.join(F.broadcast(masks), may_match, "left_semi")

@@ -1,8 +1,9 @@
 """Learning a label of advertisements from their title and description.
 
-The model is a logistic regression on the presence of words, fitted by MLlib on all training ads. It
-is kept as a table of integer weights per word, so scores are exact sums: equal texts get equal
-predictions however the data is partitioned.
+The model is a logistic regression on the presence of words, fitted by MLlib on all training ads.
+Every word that bears on the label is kept, in a table, and is hashed to a slot of the model. Slots
+have integer weights, so scores are exact sums: equal texts get equal predictions however the data
+is partitioned.
 """
 
 import math
@@ -11,20 +12,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.errors import JobtideError
 from jobtide.functions.expressions import named, string_array
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import words
+from jobtide.operators.joins import broadcast_if_small
 from jobtide.operators.labels import latest_hand_labels
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize
 
-# These two bound the model, which is collected and broadcast.
-MAX_LABELS = 100
-MAX_FEATURES = 20_000
+# The size of the model, which is collected and broadcast. Beyond it, more words share each slot.
+MODEL_WEIGHTS = 1 << 22
 
+_SLOTS_PER_WORD = 16
 _WEIGHT_UNIT = 1e-3
 _REGULARISATION = 2e-3
 _MAX_ITERATIONS = 40
@@ -52,29 +55,37 @@ def label_examples(ads: DataFrame, hand_labels: DataFrame, label_name: str) -> D
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """For each of ``labels`` an intercept, and a weight for each word of the ``vocabulary``."""
+    """For each of ``labels`` an intercept, and ``weights`` for each ``feature`` in a table."""
 
     labels: list[str]
     intercepts: list[int]
-    vocabulary: list[str]
-    weights: list[list[int]]
+    weights: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "TextClassifier":
-        """Learn from rows of ``features`` and ``label``; the input is scanned several times."""
-        label_counts = dict(sorted(examples.groupBy("label").count().take(MAX_LABELS + 1)))
-        if len(label_counts) > MAX_LABELS:
-            raise JobtideError(f"A label may have at most {MAX_LABELS} values.")
+    def fit(cls, examples: DataFrame, scratch: Folder | None = None) -> "TextClassifier":
+        """Learn from ads with ``features`` and a ``label``; the input is scanned several times."""
+        label_counts = dict(sorted(examples.groupBy("label").count().collect()))
         labels, counts = list(label_counts), list(label_counts.values())
         target = f"int(array_position({string_array(labels)}, label)) - 1"
-        indexed = examples.select("features", *named(target=target))
-        vocabulary = _telling_features(indexed, counts) if len(labels) > 1 else []
-        if not vocabulary:
-            return cls(labels, _in_units(np.log(counts)), [], [])
+        mentions = examples.select("source_job_id", *named(target=target), "features").select(
+            "source_job_id", "target", *named(feature="explode_outer(features)")
+        )
+        vocabulary = materialize(_telling_features(mentions, counts), scratch)
+        slots = min(_SLOTS_PER_WORD * vocabulary.count(), MODEL_WEIGHTS // max(len(labels), 1))
+        if not slots:
+            no_weights = vocabulary.select("*", *named(weights="array(0L)"))
+            return cls(labels, _in_units(np.log(counts)), no_weights.where("false"))
 
+        hashed = vocabulary.select("feature", *named(term="xxhash64(feature)"))
         # Copies of a text are merged into one weighted example, which leaves the optimum as it is.
-        weighted = indexed.groupBy("features", "target").agg(*named(copies="count(*)"))
-        vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "features", "vector")
+        weighted = (
+            mentions.join(broadcast_if_small(hashed), "feature", "left")
+            .groupBy("source_job_id", "target")
+            .agg(*named(terms="sort_array(collect_list(term))"))
+            .groupBy("terms", "target")
+            .agg(*named(copies="count(*)"))
+        )
+        vectorizer = HashingTF(numFeatures=slots, inputCol="terms", outputCol="vector")
         model = LogisticRegression(
             featuresCol="vector",
             labelCol="target",
@@ -85,8 +96,17 @@ class TextClassifier:
             maxIter=_MAX_ITERATIONS,
             tol=1e-4,
         ).fit(vectorizer.transform(weighted))
-        weights = _in_units(model.coefficientMatrix.toArray().T)
-        return cls(labels, _in_units(model.interceptVector.toArray()), vocabulary, weights)
+
+        by_slot = model.coefficientMatrix.toArray().T
+        used = np.flatnonzero(by_slot.any(axis=1))
+        learned = {
+            "slot": used, "weights": pa.array(_in_units(by_slot[used]), pa.list_(pa.int64()))
+        }
+        learned = F.broadcast(examples.sparkSession.createDataFrame(pa.table(learned)))
+        # HashingTF gives a number the same Murmur3 hash as Spark SQL does.
+        weights = hashed.select("feature", *named(slot=f"pmod(hash(term), {slots})"))
+        weights = materialize(weights.join(learned, "slot").drop("slot"), scratch)
+        return cls(labels, _in_units(model.interceptVector.toArray()), weights)
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Replace ``features`` by a ``prediction`` and its ``confidence``; null if untrained."""
@@ -94,23 +114,19 @@ class TextClassifier:
         if not self.labels:
             untrained = named(prediction="string(NULL)", confidence="double(NULL)")
             return examples.select(*others, *untrained)
-        model = pa.table(
-            {
-                "feature": pa.array(self.vocabulary, pa.string()),
-                "weights": pa.array(self.weights, pa.list_(pa.int64())),
-            }
-        )
-        scores = ", ".join(
-            f"coalesce(sum(weights[{index}]), 0) + {intercept}"
-            for index, intercept in enumerate(self.intercepts)
-        )
-        best = "int(array_position(scores, array_max(scores)))"
-        odds = f"exp((score - array_max(scores)) * {_WEIGHT_UNIT}D)"
+        scores = f"""aggregate(
+            collect_list(weights),
+            CAST(array({", ".join(map(str, self.intercepts))}) AS ARRAY<BIGINT>),
+            (totals, next) -> zip_with(totals, next, (total, weight) -> total + weight)
+        )"""
+        best = "int(array_position(scores, highest))"
+        odds = f"exp((score - highest) * {_WEIGHT_UNIT}D)"
         return (
             examples.select(*others, *named(feature="explode_outer(features)"))
-            .join(F.broadcast(examples.sparkSession.createDataFrame(model)), "feature", "left")
+            .join(broadcast_if_small(self.weights), "feature", "left")
             .groupBy(*others)
-            .agg(*named(scores=f"array({scores})"))
+            .agg(*named(scores=scores))
+            .select("*", *named(highest="array_max(scores)"))
             .select(
                 *others,
                 *named(
@@ -137,26 +153,22 @@ def held_out_accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _telling_features(indexed: DataFrame, label_counts: list[int]) -> list[str]:
-    """The words whose presence depends on the label, by a chi-square test."""
+def _telling_features(mentions: DataFrame, label_counts: list[int]) -> DataFrame:
+    """All the words whose presence depends on the label, by a chi-square test."""
+    if len(label_counts) < 2:
+        return mentions.select("feature").where("false")
     total, freedom = sum(label_counts), len(label_counts) - 1
-    deviations = " + ".join(
-        f"pow(count_if(target = {index}) - count(*) * {count / total}D, 2) / {count / total}D"
-        for index, count in enumerate(label_counts)
-    )
-    chosen = (
-        indexed.select("target", *named(feature="explode(features)"))
+    share = f"array({', '.join(f'{count / total}D' for count in label_counts)})[target]"
+    chi_square = ratio("squares - pow(ads, 2)", f"ads * (1 - ads / {total})")
+    return (
+        mentions.where("feature IS NOT NULL")
+        .groupBy("feature", "target")
+        .count()
         .groupBy("feature")
-        .agg(
-            *named(
-                ads="count(*)",
-                chi_square=ratio(deviations, f"count(*) * (1 - count(*) / {total})"),
-            )
-        )
-        .where(f"ads > 1 AND chi_square > {freedom + _SIGNIFICANCE * math.sqrt(2 * freedom)}D")
-        .orderBy(F.desc("chi_square"), "feature")
+        .agg(*named(ads="sum(count)", squares=f"sum(pow(count, 2) / {share})"))
+        .where(f"ads > 1 AND {chi_square} > {freedom + _SIGNIFICANCE * math.sqrt(2 * freedom)}D")
+        .select("feature")
     )
-    return [row.feature for row in chosen.take(MAX_FEATURES)]
 
 
 def _in_units(values: np.ndarray) -> list:

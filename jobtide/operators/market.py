@@ -1,7 +1,9 @@
 """The standard market analyses over the flat advertisement table, each in its reporting order.
 
 Text is compared exactly unless a function says otherwise. Where ads of one day must be ordered,
-the smaller ``job_id`` comes first.
+the smaller ``job_id`` comes first. A masked ad is left out only where its missing field is needed.
+
+Functions ending in ``_from`` start from another analysis's result, so a report can share the work.
 """
 
 from collections.abc import Sequence
@@ -17,6 +19,12 @@ from jobtide.operators.running import OrderedGroups, previous, row_position
 EARLY_CAREER_TERMS = ("junior", "graduate", "early-career")
 COMPARED_FAMILIES = ("Data Engineering", "Applied AI")
 CITY_OR_UNKNOWN = "coalesce(city, 'Unknown')"
+SCOPE_NOTE = "These results describe the observed feed, not the whole job market."
+
+_IS_ACTIVE_AND_DATED = "active_status AND publication_date IS NOT NULL"
+_PREVIOUS_DATE = {"previous_publication_date": previous("publication_date")}
+_RUNNING_COUNT = {"cumulative_advertisements": row_position()}
+_GAP = "datediff(publication_date, previous_publication_date) AS days_since_previous"
 
 
 def active_ads(ads: DataFrame) -> DataFrame:
@@ -40,6 +48,22 @@ def active_by_role(ads: DataFrame) -> DataFrame:
     return _count_active_by(ads, "role_family", "role_family")
 
 
+def active_by_role_from(statuses: DataFrame) -> DataFrame:
+    """:func:`active_by_role` from :func:`status_by_role`."""
+    return _most_active_first(statuses.select("role_family", "active_advertisements"))
+
+
+def count_by_city(ads: DataFrame) -> DataFrame:
+    """All ads and active ads per city."""
+    counts = named(advertisement_count="count(*)", active_job_count="count_if(active_status)")
+    return ads.groupBy(*named(city=CITY_OR_UNKNOWN)).agg(*counts)
+
+
+def active_by_city_from(cities: DataFrame) -> DataFrame:
+    """:func:`active_by_city` from :func:`count_by_city`."""
+    return _most_active_first(cities.select("city", "active_job_count"))
+
+
 def active_by_city(ads: DataFrame) -> DataFrame:
     """Active ads per city, with missing cities under ``Unknown``."""
     return _count_active_by(ads, "city", CITY_OR_UNKNOWN)
@@ -52,7 +76,12 @@ def skill_frequency(ads: DataFrame) -> DataFrame:
 
 def recurring_skills(ads: DataFrame, min_count: int = 2) -> DataFrame:
     """The skills that active ads list at least ``min_count`` times."""
-    return skill_frequency(ads).where(F.col("active_job_count") >= min_count)
+    return recurring_skills_from(skill_frequency(ads), min_count)
+
+
+def recurring_skills_from(frequencies: DataFrame, min_count: int = 2) -> DataFrame:
+    """:func:`recurring_skills` from :func:`skill_frequency`."""
+    return _most_active_first(frequencies, min_count)
 
 
 def compare_roles(ads: DataFrame, families: Sequence[str] = COMPARED_FAMILIES) -> DataFrame:
@@ -79,14 +108,24 @@ def status_by_role(ads: DataFrame) -> DataFrame:
 
 def active_share_by_role(ads: DataFrame) -> DataFrame:
     """The percentage of each role family's ads that are active."""
+    return active_share_by_role_from(_status_counts(ads))
+
+
+def active_share_by_role_from(statuses: DataFrame) -> DataFrame:
+    """:func:`active_share_by_role` from :func:`status_by_role`."""
     share = percentage("active_advertisements", "total_advertisements")
-    counts = _status_counts(ads).drop("inactive_advertisements")
+    counts = statuses.drop("inactive_advertisements")
     return counts.select("*", *named(active_percentage=share)).orderBy("role_family")
 
 
 def rank_roles(ads: DataFrame) -> DataFrame:
     """Role families ranked without gaps by active ads; a family without any stays, with zero."""
-    counts = _status_counts(ads).select("role_family", "active_advertisements")
+    return rank_roles_from(_status_counts(ads))
+
+
+def rank_roles_from(statuses: DataFrame) -> DataFrame:
+    """:func:`rank_roles` from :func:`status_by_role`."""
+    counts = statuses.select("role_family", "active_advertisements")
     ranked = _with_dense_rank(counts, "active_advertisements", "activity_rank")
     return ranked.orderBy("activity_rank", "role_family")
 
@@ -103,7 +142,7 @@ def newest_per_role(ads: DataFrame, k: int = 1) -> DataFrame:
     # Spark applies the limit before the shuffle, so each task sends on only k ads per family.
     newest_first = Window.partitionBy("role_family").orderBy(F.desc("publication_date"), "job_id")
     return (
-        ads.where("active_status")
+        ads.where(_IS_ACTIVE_AND_DATED)
         .select("role_family", "job_id", "title", "employer", "publication_date")
         .withColumn("recency_position", F.row_number().over(newest_first))
         .where(F.col("recency_position") <= k)
@@ -114,16 +153,18 @@ def newest_per_role(ads: DataFrame, k: int = 1) -> DataFrame:
 
 def publication_gaps(ads: DataFrame) -> DataFrame:
     """Days since the previous active ad of the same role family; null for the family's first."""
-    rows = _families_by_date(ads).sorted_with_running(
-        previous_publication_date=previous("publication_date")
-    )
-    gap = "datediff(publication_date, previous_publication_date)"
-    return rows.select("*", *named(days_since_previous=gap))
+    return _families_by_date(ads).sorted_with_running(**_PREVIOUS_DATE).selectExpr("*", _GAP)
 
 
 def cumulative_ads(ads: DataFrame) -> DataFrame:
     """A running count of each role family's active ads, rising also within a day."""
-    return _families_by_date(ads).sorted_with_running(cumulative_advertisements=row_position())
+    return _families_by_date(ads).sorted_with_running(**_RUNNING_COUNT)
+
+
+def gaps_and_running_counts(ads: DataFrame) -> DataFrame:
+    """The columns of :func:`publication_gaps` and :func:`cumulative_ads`, from one sort."""
+    rows = _families_by_date(ads).sorted_with_running(**_PREVIOUS_DATE, **_RUNNING_COUNT)
+    return rows.selectExpr("*", _GAP)
 
 
 def rank_employers(ads: DataFrame) -> DataFrame:
@@ -134,10 +175,14 @@ def rank_employers(ads: DataFrame) -> DataFrame:
 
 def city_share(ads: DataFrame) -> DataFrame:
     """Each city's percentage of all ads, with missing cities under ``Unknown``."""
-    counts = ads.groupBy(*named(city=CITY_OR_UNKNOWN)).agg(*named(advertisement_count="count(*)"))
+    return city_share_from(count_by_city(ads))
+
+
+def city_share_from(cities: DataFrame) -> DataFrame:
+    """:func:`city_share` from :func:`count_by_city`."""
     share = percentage("advertisement_count", "all_ads")
     return (
-        with_totals(counts, counts, all_ads="sum(advertisement_count)")
+        with_totals(cities, cities, all_ads="sum(advertisement_count)")
         .select("city", "advertisement_count", *named(advertisement_percentage=share))
         .orderBy(F.desc("advertisement_count"), "city")
     )
@@ -146,7 +191,8 @@ def city_share(ads: DataFrame) -> DataFrame:
 def duplicate_ads(ads: DataFrame, keys: Sequence[str] = ("title", "employer")) -> DataFrame:
     """Combinations of ``keys`` that more than one ad has, the most repeated first."""
     return (
-        ads.groupBy(*keys)
+        ads.dropna(subset=list(keys))
+        .groupBy(*keys)
         .agg(*named(duplicate_count="count(*)"))
         .where("duplicate_count > 1")
         .orderBy(F.desc("duplicate_count"), *reversed(keys))
@@ -155,7 +201,11 @@ def duplicate_ads(ads: DataFrame, keys: Sequence[str] = ("title", "employer")) -
 
 def employers_vs_average(ads: DataFrame) -> DataFrame:
     """Each employer's ad count against the mean, which is shown rounded but compared exactly."""
-    counts = _employer_counts(ads)
+    return employers_vs_average_from(_employer_counts(ads))
+
+
+def employers_vs_average_from(counts: DataFrame) -> DataFrame:
+    """:func:`employers_vs_average` from :func:`rank_employers`."""
     totals = "struct(sum(advertisement_count) AS ads, count(*) AS employers)"
     excess = "CAST(advertisement_count AS DECIMAL(19)) * market.employers - market.ads"
     comparison = {"Above average": f"{excess} > 0", "Below average": f"{excess} < 0"}
@@ -176,7 +226,7 @@ def employers_vs_average(ads: DataFrame) -> DataFrame:
 def weekly_volume(ads: DataFrame) -> DataFrame:
     """Active ads per week of publication, named by its Monday; empty weeks are absent."""
     return (
-        ads.where("active_status")
+        ads.where(_IS_ACTIVE_AND_DATED)
         .groupBy(*named(week_start="trunc(publication_date, 'week')"))
         .agg(*named(active_advertisement_count="count(*)"))
         .orderBy("week_start")
@@ -189,13 +239,14 @@ def _newest_first(ads: DataFrame) -> DataFrame:
 
 
 def _count_active_by(ads: DataFrame, name: str, value: str) -> DataFrame:
-    return (
-        ads.where("active_status")
-        .selectExpr(f"{value} AS {name}")
-        .groupBy(name)
-        .agg(*named(active_job_count="count(*)"))
-        .orderBy(F.desc("active_job_count"), F.asc_nulls_last(name))
-    )
+    values = ads.where("active_status").selectExpr(f"{value} AS {name}")
+    return _most_active_first(values.groupBy(name).count())
+
+
+def _most_active_first(counts: DataFrame, min_count: int = 1) -> DataFrame:
+    name = counts.columns[0]
+    listed = counts.toDF(name, "active_job_count").where(F.col("active_job_count") >= min_count)
+    return listed.orderBy(F.desc("active_job_count"), F.asc_nulls_last(name))
 
 
 def _status_counts(ads: DataFrame) -> DataFrame:
@@ -209,7 +260,8 @@ def _status_counts(ads: DataFrame) -> DataFrame:
 
 
 def _employer_counts(ads: DataFrame) -> DataFrame:
-    return ads.groupBy("employer").agg(*named(advertisement_count="count(*)"))
+    named_ads = ads.where("employer IS NOT NULL")
+    return named_ads.groupBy("employer").agg(*named(advertisement_count="count(*)"))
 
 
 def _with_dense_rank(counts: DataFrame, count: str, rank: str) -> DataFrame:
@@ -226,7 +278,8 @@ def _with_dense_rank(counts: DataFrame, count: str, rank: str) -> DataFrame:
 
 
 def _active_timeline(ads: DataFrame) -> DataFrame:
-    return ads.where("active_status").select("job_id", "role_family", "title", "publication_date")
+    dated = ads.where(_IS_ACTIVE_AND_DATED)
+    return dated.select("job_id", "role_family", "title", "publication_date")
 
 
 def _families_by_date(ads: DataFrame) -> OrderedGroups:

@@ -1,32 +1,60 @@
 """The fact table of advertisements, and the summaries that need their locations or skills."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import literal, named
 from jobtide.functions.numbers import percentage
+from jobtide.functions.text import redact_contacts
 from jobtide.operators.dimensions import EMPLOYER_KEY
 from jobtide.operators.joins import with_totals
 from jobtide.operators.labels import LABEL_RULES
 from jobtide.operators.skills import with_skill_names
 from jobtide.operators.staging import UNKNOWN_PLACE
 
-_FIRST_KNOWN_CITY = f"get(array_remove(locations.city, '{UNKNOWN_PLACE}'), 0)"
+_KNOWN_CITIES = f"array_remove(locations.city, '{UNKNOWN_PLACE}')"
+_FIRST_KNOWN_CITY = f"get({_KNOWN_CITIES}, 0)"
+
+# What can be stated or asked about a described ad, each as an array of its values.
+FACTS = {
+    "city": "cities",
+    "employer": "array_compact(array(employer))",
+    **{name: f"array({name})" for name in LABEL_RULES},
+    "skills": "skills",
+}
+
+
+def fact_values(name: str) -> str:
+    """The values of the fact that the column ``name`` names; null if it names none."""
+    cases = " ".join(f"WHEN '{fact}' THEN {values}" for fact, values in FACTS.items())
+    return f"CASE {name} {cases} END"
+
+
+def describe_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame) -> DataFrame:
+    """Add to staged and labelled ads their ``employer``, sorted known ``cities`` and ``skills``."""
+    cities = f"sort_array(array_distinct({_KNOWN_CITIES}))"
+    keyed = labelled.select("*", *named(employer_key=EMPLOYER_KEY, cities=cities))
+    names = employers.selectExpr("employer_key", "employer_name AS employer")
+    return with_skill_names(keyed.join(names, "employer_key", "left"), ad_skills)
+
+
+def redact(ads: DataFrame, *columns: str) -> DataFrame:
+    """Mask the contact data in ``columns``, and add its number to ``redaction_count``."""
+    texts, counts = zip(*map(redact_contacts, columns), strict=True)
+    earlier = {"redaction_count"} & set(ads.columns)
+    redacted = dict(zip(columns, texts), redaction_count=" + ".join([*earlier, *counts]))
+    return ads.withColumns({name: F.expr(value) for name, value in redacted.items()})
 
 
 def fact_job_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame) -> DataFrame:
     """One row per staged and labelled ad, with its employer, first known city and skills."""
-    keyed = labelled.select(
-        "*",
-        *named(employer_key=EMPLOYER_KEY, city=_FIRST_KNOWN_CITY, location_count="size(locations)"),
-    )
-    names = employers.selectExpr("employer_key", "employer_name AS employer")
-    return with_skill_names(keyed.join(names, "employer_key", "left"), ad_skills).selectExpr(
+    return describe_ads(labelled, employers, ad_skills).selectExpr(
         "source_job_id",
         "title",
         "employer_key",
         "employer",
-        "city",
-        "location_count",
+        f"{_FIRST_KNOWN_CITY} AS city",
+        "size(locations) AS location_count",
         *LABEL_RULES,
         "skills",
         "publication_date",
@@ -37,13 +65,14 @@ def fact_job_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame
 
 
 def flat_job_ads(fact: DataFrame) -> DataFrame:
-    """The fact table in the nine-column shape that the market analyses take.
+    """Every row of the fact table in the shape that the market analyses take, and its source id.
 
-    Ads that lack a title, employer or publication date are left out, so that masked ads do not add
-    up to one nameless employer. ``job_id`` is a 64-bit hash of the source's id.
+    Masked ads keep their nulls. ``job_id`` is a 44-bit hash of the source id, followed by a number
+    that tells apart the ads with the same hash.
     """
-    return fact.dropna(subset=["title", "employer", "publication_date"]).selectExpr(
-        "xxhash64(source_job_id) AS job_id",
+    hashed = "shiftleft(xxhash64(source_job_id), 20)"
+    return fact.selectExpr(
+        f"{hashed} + row_number() OVER (PARTITION BY {hashed} ORDER BY source_job_id) AS job_id",
         "title",
         "employer",
         "city",
@@ -52,6 +81,7 @@ def flat_job_ads(fact: DataFrame) -> DataFrame:
         "skills",
         "publication_date",
         "active_status",
+        "source_job_id",
     )
 
 

@@ -8,48 +8,58 @@ from jobtide.operators.pages import IS_SUCCESS
 
 def record_progress(progress: DataFrame, cursors: DataFrame) -> DataFrame:
     """The progress table with ``cursors`` in place of the stored rows of the same feeds."""
-    return progress.join(cursors.select("feed_name"), "feed_name", "left_anti").unionByName(cursors)
+    others = progress.join(cursors.select("feed_name"), "feed_name", "left_anti")
+    return others.unionByName(cursors, allowMissingColumns=True)
 
 
-def advance_progress(progress: DataFrame, split_pages: DataFrame) -> DataFrame:
+def advance_progress(
+    progress: DataFrame, split_pages: DataFrame, all_are_new: bool = False
+) -> DataFrame:
     """Move each feed's cursor to its last successful response; failures move nothing.
 
     After a 304 or at the end of the feed, the cursor stays on the page itself, to be polled again.
     The two times only ever move forward, so applying the same responses again changes neither.
+    Each cursor keeps the ``page_seq`` that set it. A response with a lower one cannot rewind it,
+    unless the caller knows that ``all_are_new``.
     """
-    cursor = "struct(coalesce(next_url, resolved_url) AS next_url, etag, last_modified)"
+    cursor = "struct(coalesce(next_url, resolved_url) AS next_url, etag, last_modified, page_seq)"
     polls = split_pages.where(IS_SUCCESS).selectExpr(
         "feed_name",
-        "page_seq",
+        "page_seq AS precedence",
         f"{cursor} AS cursor",
         "fetched_at AS last_successful_poll_at",
         "IF(reject_reason IS NULL, source_updated_at, NULL) AS last_event_source_time",
         "current_timestamp() AS updated_at",
     )
+    set_by = "page_seq" if "page_seq" in progress.columns else "bigint(NULL)"
     stored = progress.selectExpr(
         "feed_name",
-        "struct(next_url, etag, last_modified) AS cursor",
+        f"IF({all_are_new}, NULL, {set_by}) AS precedence",
+        f"struct(next_url, etag, last_modified, {set_by} AS page_seq) AS cursor",
         "last_successful_poll_at",
         "last_event_source_time",
         "updated_at",
     )
-    # Inside a struct, the stored row's null page_seq ranks below that of any response.
+    # Inside a struct, a null precedence ranks below that of any response.
     return (
-        polls.unionByName(stored, allowMissingColumns=True)
+        polls.union(stored)
         .groupBy("feed_name")
         .agg(
             *named(
-                cursor="max_by(cursor, struct(page_seq))",
+                cursor="max_by(cursor, struct(precedence))",
                 last_successful_poll_at="max(last_successful_poll_at)",
                 last_event_source_time="max(last_event_source_time)",
-                updated_at="max_by(updated_at, struct(page_seq))",
+                updated_at="max_by(updated_at, struct(precedence))",
             )
         )
         .selectExpr(
             "feed_name",
-            "cursor.*",
+            "cursor.next_url",
+            "cursor.etag",
+            "cursor.last_modified",
             "last_successful_poll_at",
             "last_event_source_time",
             "updated_at",
+            "cursor.page_seq",
         )
     )

@@ -16,11 +16,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtide.functions.expressions import named
 from jobtide.functions.vectors import dot, is_usable, norm, unit_rows
-from jobtide.operators.joins import fits_broadcast
-from jobtide.operators.search import HAS_FILTER
+from jobtide.operators.joins import broadcast_if_small, fits_broadcast
+from jobtide.operators.search import has_filter
 from jobtide.operators.staging import IS_OPEN
 from jobtide.session import SLICE_ROWS, setting
-from jobtide.sources.scratch import materialize
 
 _MAX_TILE_ROWS = 20_000
 
@@ -51,17 +50,17 @@ def retrieve_evidence(
 ) -> DataFrame:
     """Each question's exact evidence, or a single row of rank 0 saying that it has none.
 
-    A question with filters draws only on its ``matches``; any other on all of ``ads``.
+    A question with filters draws only on its ``matches``; any other on all of ``ads``, which
+    are read twice.
     """
-    ads = materialize(ads)
     usable = questions.where(is_usable("embedding"))
-    unfiltered = _score_against_all(usable.where(f"NOT {HAS_FILTER}"), ads, rule)
+    unfiltered = score_against_all(usable.where(f"NOT {has_filter(questions)}"), ads, rule)
     asked = usable.select("question_id", *named(asked="embedding", asked_norm=norm("embedding")))
     filtered = (
         matches.select("question_id", "source_job_id")
         .distinct()
         .join(ads.select("*", *named(ad_norm=norm("embedding"))), "source_job_id")
-        .join(asked, "question_id")
+        .join(broadcast_if_small(asked), "question_id")
         .select(
             "question_id",
             "source_job_id",
@@ -90,7 +89,7 @@ def rank_evidence(scored: DataFrame, rule: EvidenceRule) -> DataFrame:
     )
 
 
-def _score_against_all(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
+def score_against_all(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
     """Few questions travel to the ads, whose batches are the tiles. Many need a shuffle."""
     questions = questions.select("question_id", "embedding")
     if not fits_broadcast(questions):
@@ -117,8 +116,8 @@ def best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> D
     tile_rows = min(_MAX_TILE_ROWS, setting(ads.sparkSession, SLICE_ROWS))
     cell = ["length", "cell"]
     questions, ads = (rows.withColumn("length", F.size("embedding")) for rows in (questions, ads))
-    # One row per cell and vector length that both sides have; callers bound the cells.
-    grid = F.broadcast(
+    # One row per cell and vector length that both sides have.
+    grid = broadcast_if_small(
         questions.selectExpr(*cell, "true AS is_question")
         .union(ads.selectExpr(*cell, "false"))
         .groupBy(*cell)

@@ -2,127 +2,142 @@
 
 Testing every search against every ad would not scale. Instead each search is filed under its most
 selective filter, each ad lists the values it could be found under, an equi-join pairs them, and
-only those pairs are tested against the search's other filters.
+only those pairs are tested against the search's filters. An ad's list does not depend on how many
+searches there are.
 """
 
 from pyspark.sql import DataFrame
 
-from jobtide.functions.expressions import any_of, literals, named, string_array
-from jobtide.functions.text import fold_case, mark_term_edges
+from jobtide.functions.expressions import any_of, literals, named
+from jobtide.functions.text import fold_case, longest_piece, mark_term_edges, marked_pieces
 from jobtide.operators.joins import join_on_anchor
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.skills import skill_terms
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
 # The fields of an ad that matching needs.
 SEARCHED_FIELDS = ("title", "description", "employer_name", "locations")
 
-_CASELESS_FILTERS = (
-    "employer",
-    "municipality",
-    "keyword",
-    "working_language",
-    "skill",
-    "role_family",
-)
-HAS_FILTER = any_of(f"{name} IS NOT NULL" for name in ("source_job_id", *_CASELESS_FILTERS))
-
+# Tests of the struct ``wanted`` against the columns that ``searchable`` adds to an ad.
 _FILTER_TESTS = {
     "source_job_id": "wanted.source_job_id = source_job_id",
     "employer": "wanted.employer = _employer",
     "role_family": "wanted.role_family = _role_family",
+    "experience_level": "wanted.experience_level = _level",
     "working_language": "contains(_language, wanted.working_language)",
     "municipality": "array_contains(_municipalities, wanted.municipality)",
     "keyword": "contains(_title, wanted.keyword) OR contains(_description, wanted.keyword)",
-    "skill": f"contains({mark_term_edges('_text')}, marked_term)",
 }
+FILTERS = (*_FILTER_TESTS, "skill")
+
+# Ads list the four characters at every second position. Wherever a keyword of five or more stands,
+# one of its first two such fragments is therefore listed.
+_FRAGMENTS_OF_TEXT = "regexp_extract_all(_text, '(?s)(?=(....))..', 1)"
+_FRAGMENTS_OF_KEYWORD = "array(substr(wanted.keyword, 1, 4), substr(wanted.keyword, 2, 4))"
+
+
+def has_filter(questions: DataFrame) -> str:
+    """The condition that a row of ``questions`` restricts the ads in any way."""
+    return any_of(f"{name} IS NOT NULL" for name in FILTERS if name in questions.columns)
+
+
+def wanted(questions: DataFrame) -> str:
+    """A question's filters as one struct, in the letter case that they are compared in."""
+    given = {name: name if name in questions.columns else "string(NULL)" for name in FILTERS}
+    values = {name: fold_case(column) for name, column in given.items()}
+    values |= {"source_job_id": "source_job_id", "municipality": "upper(municipality)"}
+    return f"struct({', '.join(f'{value} AS {name}' for name, value in values.items())})"
+
+
+def searchable(labelled: DataFrame) -> DataFrame:
+    """Add to ads with their rule labels the folded values that :func:`passes` tests."""
+    return labelled.select(
+        "*",
+        *named(
+            _title=fold_case("title"),
+            _description=fold_case("description"),
+            _employer=fold_case("employer_name"),
+            _role_family="lower(role_family)",
+            _level="lower(experience_level)",
+            _language="lower(working_language)",
+            _municipalities="array_distinct(locations.municipality)",
+        ),
+    )
 
-# A keyword or a skill's term is filed under a fragment: this many of its first characters.
-_FRAGMENT_LENGTH = 6
 
-# Up to this many fragments are looked for one by one. Beyond it, ads list their substrings.
-MAX_LISTED_FRAGMENTS = 200
+def passes(has_skill: str) -> str:
+    """True if a searchable ad passes all that is ``wanted``, given the test for the skill."""
+    tests = {**_FILTER_TESTS, "skill": has_skill}
+    return " AND ".join(f"(wanted.{name} IS NULL OR {test})" for name, test in tests.items())
 
 
 class SavedSearches:
-    """The questions that have a filter, prepared once and matched against any number of batches."""
+    """Questions that are prepared once and matched against any number of batches.
+
+    One without a filter matches every ad if ``keep_unfiltered``, and otherwise none.
+    """
 
-    def __init__(self, questions: DataFrame, catalog: DataFrame):
-        self._filed = materialize(_file_searches(questions, catalog))
-        self._fragments_in_text = _fragment_finder(self._filed)
+    def __init__(
+        self,
+        questions: DataFrame,
+        catalog: DataFrame,
+        keep_unfiltered: bool = False,
+        scratch: Folder | None = None,
+    ):
+        searches = questions if keep_unfiltered else questions.where(has_filter(questions))
+        self._filed = materialize(_file_searches(searches, catalog), scratch)
 
     def matches(self, ads: DataFrame, key: str = "source_job_id") -> DataFrame:
         """``question_id`` and the ad's columns, for each search that an ad passes in full.
 
         ``ads`` must be unique by ``key`` and have the ``SEARCHED_FIELDS``. A pair comes once for
-        each spelling of a wanted skill that the ad uses, so callers group or deduplicate.
+        each anchor that it shares, so callers group or deduplicate.
         """
-        searchable = with_rule_labels(ads).select(
-            *ads.columns,
+        texts = searchable(with_rule_labels(ads)).select(
+            "*",
             *named(
-                _title=fold_case("title"),
-                _description=fold_case("description"),
-                _employer=fold_case("employer_name"),
-                _role_family=fold_case("role_family"),
-                _language=fold_case("working_language"),
-                _municipalities="array_distinct(locations.municipality)",
-                _text=r"concat_ws('\n', _title, _description)",
+                _text=r"concat_ws('\n', _title, _description)", _marked=mark_term_edges("_text")
             ),
         )
         anchors = f"""concat(
             array(
-                'id:' || source_job_id, 'employer:' || _employer,
-                'family:' || _role_family, 'language:' || _language
+                'all ads', 'id:' || source_job_id, 'employer:' || _employer,
+                'family:' || _role_family, 'level:' || _level, 'language:' || _language
             ),
             transform(_municipalities, name -> 'municipality:' || name),
-            transform({self._fragments_in_text}, fragment -> 'text:' || fragment)
+            array_union({marked_pieces("_marked")}, {_FRAGMENTS_OF_TEXT})
         )"""
-        passes = (f"(wanted.{name} IS NULL OR {test})" for name, test in _FILTER_TESTS.items())
         return (
-            join_on_anchor(searchable, key, anchors, self._filed)
-            .where(" AND ".join(passes))
+            join_on_anchor(texts, key, anchors, self._filed)
+            .where(passes("contains(_marked, marked_term)"))
             .select("question_id", *ads.columns)
         )
 
 
-def _fragment_finder(filed: DataFrame) -> str:
-    """An expression for an array that holds every filed fragment occurring in ``_text``."""
-    fragments = filed.where("startswith(anchor, 'text:')").selectExpr("substr(anchor, 6) AS text")
-    listed = [row.text for row in fragments.distinct().take(MAX_LISTED_FRAGMENTS + 1)]
-    if len(listed) <= MAX_LISTED_FRAGMENTS:
-        return f"filter({string_array(listed)}, fragment -> contains(_text, fragment))"
-    lengths = [row[0] for row in fragments.selectExpr("length(text)").distinct().collect()]
-    substrings = (f"regexp_extract_all(_text, '(?=(.{{{length}}}))', 1)" for length in lengths)
-    return f"array_distinct(concat({', '.join(substrings)}))"
-
-
 def _file_searches(questions: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per search and ``anchor``; a search for a skill has one for each of its terms."""
-    values = {name: fold_case(name) for name in _CASELESS_FILTERS}
-    values["municipality"] = "upper(municipality)"
     terms = skill_terms(catalog).select(
-        "term", *named(skill=fold_case("canonical_skill_name"), marked_term=mark_term_edges("term"))
+        *named(skill=fold_case("canonical_skill_name"), marked_term=mark_term_edges("term"))
     )
     languages = literals(label.lower() for label in LABEL_RULES["working_language"].labels)
     anchors = f"""CASE
-        WHEN source_job_id IS NOT NULL THEN array('id:' || source_job_id)
-        WHEN employer IS NOT NULL THEN array('employer:' || employer)
-        WHEN skill IS NOT NULL THEN array('text:' || left(term, {_FRAGMENT_LENGTH}))
-        WHEN municipality IS NOT NULL THEN array('municipality:' || municipality)
-        WHEN keyword IS NOT NULL THEN array('text:' || left(keyword, {_FRAGMENT_LENGTH}))
-        WHEN role_family IS NOT NULL THEN array('family:' || role_family)
-        ELSE transform(
-            filter(array({languages}), label -> contains(label, working_language)),
+        WHEN wanted.source_job_id IS NOT NULL THEN array('id:' || wanted.source_job_id)
+        WHEN wanted.employer IS NOT NULL THEN array('employer:' || wanted.employer)
+        WHEN wanted.skill IS NOT NULL THEN array({longest_piece("marked_term")})
+        WHEN wanted.municipality IS NOT NULL THEN array('municipality:' || wanted.municipality)
+        WHEN length(wanted.keyword) >= 5 THEN {_FRAGMENTS_OF_KEYWORD}
+        WHEN wanted.role_family IS NOT NULL THEN array('family:' || wanted.role_family)
+        WHEN wanted.experience_level IS NOT NULL THEN array('level:' || wanted.experience_level)
+        WHEN wanted.working_language IS NOT NULL THEN transform(
+            filter(array({languages}), label -> contains(label, wanted.working_language)),
             label -> 'language:' || label
         )
+        ELSE array('all ads')
     END"""
     return (
-        questions.where(HAS_FILTER)
-        .select("question_id", "source_job_id", *named(**values))
+        questions.select("question_id", *named(wanted=wanted(questions)))
+        .selectExpr("*", "wanted.skill")
         .join(terms, "skill", "left")
-        .select(
-            "question_id",
-            "marked_term",
-            *named(wanted=f"struct({', '.join(_FILTER_TESTS)})", anchor=f"explode({anchors})"),
-        )
+        .select("question_id", "marked_term", "wanted", *named(anchor=f"explode({anchors})"))
     )

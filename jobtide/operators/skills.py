@@ -11,6 +11,7 @@ from jobtide.functions.expressions import named
 from jobtide.functions.text import (
     clean,
     fold_case,
+    longest_piece,
     mark_term_edges,
     marked_pieces,
     unmark_term_edges,
@@ -52,12 +53,11 @@ def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The evidence is the leftmost match, title first, and the longest of those that start there.
     """
-    longest_piece = f"array_max(transform({marked_pieces('marked_term')}, p -> (length(p), p))).p"
     terms = skill_terms(catalog).select(
         "skill_id",
         "canonical_skill_name",
         "is_name",
-        *named(marked_term=mark_term_edges("term"), anchor=longest_piece),
+        *named(marked_term=mark_term_edges("term"), anchor=longest_piece("marked_term")),
     )
     texts = ads.select(
         "source_job_id",

@@ -1,9 +1,12 @@
-"""Approximate retrieval: ads are clustered once, and a question searches only its nearest clusters.
+"""Approximate retrieval by cluster pruning: a question searches only the cells nearest to it.
 
-The centroids are learned from a bounded sample. Every ad is then assigned and searched in Spark.
+Of ``n`` ads, a hash picks about the square root of ``n`` as leaders, and every ad joins the cell of
+its nearest leader. Nothing is trained, and both the cells and their number grow with the data. The
+leaders are the only vectors that are broadcast.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +19,12 @@ from jobtide.operators.retrieval import (
     DEFAULT_RULE,
     EvidenceRule,
     best_per_tile,
-    best_rows,
     rank_evidence,
+    score_against_all,
 )
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import materialize, scratch_folder
 
-_MAX_CELLS = 1024
-_SAMPLED_ADS_PER_CELL = 100
-_SAMPLED_QUESTIONS = 200
-_CLUSTERING_STEPS = 8
+_SIMILARITIES_AT_ONCE = 1 << 22
 
 
 class ClusteredAds:
@@ -34,83 +34,85 @@ class ClusteredAds:
     """
 
     def __init__(self, ads: DataFrame):
-        ads = materialize(ads)
-        lengths = ads.groupBy(*named(length="size(embedding)")).count()
-        length, ad_count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-        self._is_clustered = F.size("embedding") == length
-        cell_count = min(_MAX_CELLS, math.isqrt(ad_count))
-        sample_size = cell_count * _SAMPLED_ADS_PER_CELL
-        self._sampled = _sample(ads.where(self._is_clustered), ad_count, sample_size)
-        self._centroids = None if self._sampled is None else _cluster(self._sampled, cell_count)
-        self._ads = self._in_nearest_cells(ads, 1)
+        spark = ads.sparkSession
+        with scratch_folder(spark, "index") as scratch:
+            ads = materialize(ads, scratch)
+            lengths = ads.groupBy(*named(length="size(embedding)")).count()
+            length, ad_count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+            self._is_clustered = F.size("embedding") == length
+            leaders = _leaders(ads.where(self._is_clustered), math.isqrt(ad_count))
+            self._cell_count = len(leaders)
+            self._leaders = spark.sparkContext.broadcast(leaders)
+            self._ads = materialize(self._in_nearest_cells(ads, 1))
 
     def search(
-        self, questions: DataFrame, rule: EvidenceRule = DEFAULT_RULE, target_recall: float = 0.98
+        self,
+        questions: DataFrame,
+        rule: EvidenceRule = DEFAULT_RULE,
+        target_recall: float = 0.98,
+        trial_questions: int = 200,
     ) -> DataFrame:
         """Most of each question's evidence, with exact similarities and ignoring its filters.
 
-        How many cells to search is measured on the sample, so as to reach ``target_recall``. The
-        result does not depend on partitioning.
+        ``trial_questions`` are first searched against all ads, to measure how many cells it takes
+        to reach ``target_recall``. The result does not depend on partitioning.
         """
         questions = questions.where(is_usable("embedding")).select("question_id", "embedding")
-        comparable = questions.where(self._is_clustered)
-        asked = _sample(comparable, comparable.count(), _SAMPLED_QUESTIONS)
-        probes = 1
-        if asked is not None:
-            probes = _probes_needed(self._centroids, self._sampled, asked, rule, target_recall)
-        scored = best_per_tile(self._in_nearest_cells(questions, probes), self._ads, rule)
-        evidence = rank_evidence(scored, rule)
+        comparable = questions.where(self._is_clustered).orderBy(F.xxhash64("question_id"))
+        probes = self._probes_needed(comparable.limit(trial_questions), rule, target_recall)
+        asked = materialize(self._in_nearest_cells(questions, probes))
+        evidence = rank_evidence(best_per_tile(asked, self._ads, rule), rule)
         return evidence.select("question_id", "source_job_id", "evidence_rank", "similarity")
 
+    def _probes_needed(self, trials: DataFrame, rule: EvidenceRule, recall: float) -> int:
+        """How many of a question's nearest cells hold the wanted share of the true evidence."""
+
+        def place_of_cell(similarities: np.ndarray, cells: np.ndarray) -> pa.Array:
+            own = similarities[np.arange(len(cells)), cells]
+            return pa.array((similarities >= own[:, None]).sum(axis=1))
+
+        evidence = rank_evidence(score_against_all(trials, self._ads, rule), rule)
+        # There are at most ``rule.k`` rows for each trial.
+        evidence = F.broadcast(evidence.join(trials, "question_id"))
+        located = self._ads.drop("embedding").join(evidence, "source_job_id")
+        place = self._against_leaders(place_of_cell, "long", "cell")
+        places = [row.place for row in located.select(place.alias("place")).collect()]
+        measured = int(np.quantile(places, recall, method="higher")) if places else 0
+        return max(measured, math.isqrt(self._cell_count) // 2, 1)
+
     def _in_nearest_cells(self, rows: DataFrame, count: int) -> DataFrame:
+        def nearest(similarities: np.ndarray) -> pa.Array:
+            if count == 1:
+                cells = similarities.argmax(axis=1)
+            else:
+                cells = (-similarities).argpartition(count - 1, axis=1)[:, :count].ravel()
+            return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, count), cells)
+
+        cell = F.explode(self._against_leaders(nearest, "array<long>"))
         others = rows.where(~self._is_clustered).withColumn("cell", F.lit(0))
-        if self._centroids is None:
-            return others
-        cell = F.explode(_nearest_cells(self._centroids, count))
-        return materialize(rows.where(self._is_clustered).withColumn("cell", cell).union(others))
-
-
-def _sample(rows: DataFrame, row_count: int, size: int) -> np.ndarray | None:
-    """About ``size`` unit vectors, chosen and ordered by a hash of the rows' first column."""
-    draw = F.expr(f"xxhash64({rows.columns[0]}) / pow(2, 64) + 0.5")
-    chosen = rows.select("embedding", draw.alias("draw")).where(F.col("draw") * row_count <= size)
-    sample = chosen.toArrow().sort_by("draw")
-    return unit_rows(sample["embedding"]) if sample.num_rows else None
-
-
-def _cluster(sample: np.ndarray, cell_count: int) -> np.ndarray:
-    """Centroids by spherical k-means. Each is pulled slightly to itself, so none can vanish."""
-    centroids = sample[:cell_count]
-    for _ in range(_CLUSTERING_STEPS):
-        sums = centroids * 1e-6
-        np.add.at(sums, (sample @ centroids.T).argmax(axis=1), sample)
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-    return np.unique(centroids.round(6), axis=0)
-
-
-def _probes_needed(
-    centroids: np.ndarray, ads: np.ndarray, questions: np.ndarray, rule: EvidenceRule, recall: float
-) -> int:
-    """How many of a question's nearest cells hold the wanted share of the sample's evidence."""
-    cell_of_ad = (ads @ centroids.T).argmax(axis=1)
-    cell_ranks = (-questions @ centroids.T).argsort(axis=1, kind="stable").argsort(axis=1)
-    needed = np.concatenate(
-        [
-            ranks[cell_of_ad[best_rows(ads, question, rule)[0]]]
-            for question, ranks in zip(questions, cell_ranks, strict=True)
-        ]
-    )
-    # Too little evidence to measure such a recall: search everything.
-    if len(needed) * (1 - recall) < 1:
-        return len(centroids)
-    return int(np.quantile(needed, recall, method="higher")) + 1
-
-
-def _nearest_cells(centroids: np.ndarray, count: int) -> Column:
-    def nearest(vectors: pa.Array) -> pa.Array:
-        distances = -unit_rows(vectors) @ centroids.T
-        cells = distances.argpartition(count - 1, axis=1)[:, :count].astype(np.int32).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, count, dtype=np.int32), cells)
-
-    # The flag keeps the call from being copied below the filter on vector length.
-    return F.arrow_udf(nearest, "array<int>").asNondeterministic()("embedding")
+        return rows.where(self._is_clustered).withColumn("cell", cell).union(others)
+
+    def _against_leaders(
+        self, conclude: Callable[..., pa.Array], result_type: str, *columns: str
+    ) -> Column:
+        """Apply ``conclude`` to each embedding's similarities with all leaders, and ``columns``."""
+        leaders, step = self._leaders, _SIMILARITIES_AT_ONCE // max(self._cell_count, 1) + 1
+
+        def compare(vectors: pa.Array, *others: pa.Array) -> pa.Array:
+            parts = []
+            for rows in (slice(at, at + step) for at in range(0, len(vectors), step)):
+                # Rounding hides the last digits, in which matrix products of other shapes differ.
+                similarities = (unit_rows(vectors[rows]) @ leaders.value.T).astype(np.float32)
+                parts.append(conclude(similarities, *(other[rows].to_numpy() for other in others)))
+            return pa.concat_arrays(parts)
+
+        # The flag keeps the call from being copied below the filter on vector length.
+        return F.arrow_udf(compare, result_type).asNondeterministic()("embedding", *columns)
+
+
+def _leaders(ads: DataFrame, count: int) -> np.ndarray:
+    """The distinct unit vectors of the ``count`` ads with the lowest hash, of about ``count²``."""
+    lot = F.shiftrightunsigned(F.xxhash64("source_job_id"), 1) / 2.0**63
+    drawn = ads.where(lot * count**2 < 2 * count + 50).orderBy(lot).limit(count)
+    vectors = drawn.select("embedding").toArrow()["embedding"]
+    return np.unique(unit_rows(vectors), axis=0) if len(vectors) else np.empty((0, 0))

@@ -10,8 +10,7 @@ they keep these records, none of which holds any body or payload:
 """
 
 from collections.abc import Callable
-from functools import reduce
-from itertools import pairwise
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -22,17 +21,24 @@ from jobtide.operators import current_state, event_log, pages
 from jobtide.operators.constraints import require_passed, verify_progress
 from jobtide.operators.joins import BatchScope
 from jobtide.operators.progress import advance_progress, record_progress
+from jobtide.plans import lookups
+from jobtide.plans.backlog import backlog_of
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Transaction
-from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PROGRESS
+from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PAGES, FEED_PROGRESS
 
 JOURNAL = "delivery_journal"
 APPEND_JOURNAL = "append_journal"
 QUARANTINE = "quarantine"
 REQUEST_OUTCOMES = "request_outcomes"
 
+# Every job that stores landed pages resumes by the position of this name.
+PAGES = "pages"
+
+_HIGHEST_EVENT_ID = "highest event id"
+_HIGHEST_REQUEST = "highest request"
 _QUARANTINE_KEY = ("input_kind", "input_seq", "item_pos")
 
 
@@ -44,10 +50,7 @@ class StoredBatch(NamedTuple):
 
 
 def number_batch(
-    prepared: DataFrame,
-    log: DataFrame,
-    current: DataFrame | None = None,
-    scratch: Folder | None = None,
+    prepared: DataFrame, log: DataFrame, current: DataFrame | None = None
 ) -> tuple[DataFrame, BatchScope]:
     """Measure a written table of prepared deliveries, and number them above the ids in use."""
     arrivals, highest_id = run_concurrently(
@@ -56,15 +59,15 @@ def number_batch(
         lambda: event_log.highest_event_id(log, current),
     )
     numbered = event_log.number_deliveries(prepared, arrivals, highest_id)
-    return numbered, BatchScope(arrivals.row_count, scratch)
+    return numbered, BatchScope(arrivals.row_count)
 
 
 def store_events(tables: Transaction, deliveries: DataFrame, strict: bool = False) -> StoredBatch:
     """Append deliveries to the log, leaving current state and progress as they are."""
-    log = tables.read(FEED_EVENTS.name)
     with scratch_folder(tables.spark, "batch") as scratch:
         prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        numbered, scope = number_batch(prepared, log)
+        numbered, scope = _number(tables, prepared, scratch)
+        log = lookups.logged_events(tables, prepared)
         decisions = event_log.classify_deliveries(numbered, log, scope)
         if strict:
             _refuse_any(_delivery_rejects(decisions))
@@ -101,19 +104,41 @@ def store_pages(
     """Store the items of accepted pages as events and state, and only then advance the cursors."""
     with scratch_folder(tables.spark, "batch") as scratch:
         split = materialize(pages.split_pages(responses, layout), scratch)
-        items = pages.items_of(split)
-        stored = _store_prepared(tables, items, scratch, strict, _page_rejects(split))
-        tables.replace(FEED_PROGRESS.name, advance_progress(tables.read(FEED_PROGRESS.name), split))
+        return store_split_pages(tables, split, scratch, strict)
+
+
+def store_landed_pages(
+    tables: Transaction, data_dir: str, strict: bool = False
+) -> StoredBatch | None:
+    """Store the pages that have landed in a data folder since the last time, if any have."""
+    for in_range, position in backlog_of(tables, FEED_PAGES, data_dir, PAGES):
+        tables.position |= position
+        return store_pages(tables, FEED_PAGES.read(tables.spark, data_dir).where(in_range), strict)
+    return None
+
+
+def store_split_pages(
+    tables: Transaction, split: DataFrame, scratch: Folder, strict: bool, all_are_new: bool = False
+) -> StoredBatch:
+    """:func:`store_pages` for a written table of split pages.
+
+    If ``all_are_new``, they move the cursors whatever their ``page_seq``.
+    """
+    stored = _store_prepared(tables, pages.items_of(split), scratch, strict, _page_rejects(split))
+    progress = tables.read(FEED_PROGRESS.name)
+    tables.replace(FEED_PROGRESS.name, advance_progress(progress, split, all_are_new))
     return stored
 
 
 def store_requests(tables: Transaction, requests: DataFrame, strict: bool = False) -> StoredBatch:
-    """Apply state requests to the current table and record the outcome of each."""
-    log = tables.read(FEED_EVENTS.name)
+    """Apply state requests to the current table, and record each one's outcome once."""
+    measured = current_state.Requests.of(requests)
+    log = measured.range_of(tables.read(FEED_EVENTS.name))
+    requests = _undecided(tables, requests, measured)
     with scratch_folder(tables.spark, "batch") as scratch:
-        scope = BatchScope(current_state.count_requests(requests), scratch)
-        touched = tables.read(CURRENT_ADS.name, scope.only(requests, "source_job_id"))
-        decisions = current_state.decide_requests(requests, log, touched, scope)
+        scope = BatchScope(measured.row_count, scratch)
+        stored = lookups.incumbents(tables, requests, scope)
+        decisions = current_state.decide_requests(requests, log, stored, scope)
         if strict:
             _refuse_any(_request_rejects(decisions))
         decisions = _journal(tables, REQUEST_OUTCOMES, decisions)
@@ -132,18 +157,38 @@ def store_cursors(tables: Transaction, cursors: DataFrame) -> None:
     tables.replace(FEED_PROGRESS.name, record_progress(tables.read(FEED_PROGRESS.name), cursors))
 
 
-def consecutive_batches(rows: DataFrame, sequence: str, count: int) -> list[tuple[int, DataFrame]]:
-    """Cut rows into up to ``count`` similar ranges of ``sequence``, each with its last value."""
-    shares = ", ".join(f"{number / count}D" for number in range(1, count + 1))
-    quantiles, last = rows.selectExpr(
-        f"percentile_approx({sequence}, array({shares}), {100 * count})", f"max({sequence})"
-    ).first()
-    if last is None:
-        return []
-    ends = sorted({*(end for end in quantiles[:-1] if end < last), last})
-    later = [(end, F.col(sequence).between(start + 1, end)) for start, end in pairwise(ends)]
-    ranges = [(ends[0], F.col(sequence) <= ends[0]), *later]
-    return [(end, rows.where(in_range)) for end, in_range in ranges]
+def _number(
+    tables: Transaction, prepared: DataFrame, scratch: Folder
+) -> tuple[DataFrame, BatchScope]:
+    """As :func:`number_batch`, but only a store's first batch has to look for the ids in use."""
+
+    def highest_id() -> int:
+        if _HIGHEST_EVENT_ID in tables.position:
+            return tables.position[_HIGHEST_EVENT_ID]
+        names = (
+            name for name in (FEED_EVENTS.name, CURRENT_ADS.name) if name in tables.table_names
+        )
+        return event_log.highest_event_id(*map(tables.read, names))
+
+    measure = partial(event_log.Arrivals.of, prepared)
+    arrivals, above = run_concurrently(tables.spark, measure, highest_id)
+    tables.position[_HIGHEST_EVENT_ID] = arrivals.last_id(above)
+    numbered = event_log.number_deliveries(prepared, arrivals, above)
+    return numbered, BatchScope(arrivals.row_count, scratch)
+
+
+def _undecided(
+    tables: Transaction, requests: DataFrame, measured: current_state.Requests
+) -> DataFrame:
+    """Leave out requests with a stored outcome. A batch that follows all earlier ones has none."""
+    if not measured.row_count:
+        return requests
+    highest = tables.position.get(_HIGHEST_REQUEST, measured.first - 1)
+    tables.position[_HIGHEST_REQUEST] = max(highest, measured.last)
+    if measured.first > highest:
+        return requests
+    decided = tables.read(REQUEST_OUTCOMES).where(F.col("request_seq") >= measured.first)
+    return requests.join(decided, requests.columns, "left_anti")
 
 
 def _store_prepared(
@@ -160,9 +205,10 @@ def _store_prepared(
         return reduce(DataFrame.union, other_rejects, own)
 
     log = tables.read(FEED_EVENTS.name)
-    numbered, scope = number_batch(prepared, log, tables.read(CURRENT_ADS.name), scratch)
-    touched = tables.read(CURRENT_ADS.name, scope.only(prepared, "source_job_id"))
-    decisions = current_state.decide_deliveries(numbered, log, touched, scope)
+    numbered, scope = _number(tables, prepared, scratch)
+    logged = lookups.logged_events(tables, prepared)
+    stored = lookups.incumbents(tables, prepared, scope)
+    decisions = current_state.decide_deliveries(numbered, logged, stored, scope)
     if strict:
         _refuse_any(all_rejects(decisions))
     journal = _journal(tables, JOURNAL, decisions)

@@ -6,7 +6,7 @@ Copies of an input row give one result row. They are merged after bodies and con
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import graphs, monitoring, pages, payloads
-from jobtide.sources.tables import DELIVERIES, FEED_EVENTS, FEED_PAGES
+from jobtide.sources.tables import DELIVERIES, FEED_PAGES
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def resolve_next_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items of accepted pages, in order, each mapped to the fields of a source event."""
-    items = pages.items_of(pages.split_pages(FEED_PAGES.read(spark, data_dir, for_parsing=True)))
+    items = pages.items_of(pages.split_pages(FEED_PAGES.read(spark, data_dir)))
     return (
         items.drop("feed_name", "run_id", "payload")
         .withColumnRenamed("arrival_seq", "page_seq")
@@ -64,36 +64,9 @@ def feed_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered payload without its contact list, as canonical text with its fingerprint."""
-    return payloads.prepare_payloads(_delivered_payloads(spark, data_dir)).distinct()
-
-
-def minimise_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered payload without its contact list."""
-    return payloads.minimise_payloads(_delivered_payloads(spark, data_dir)).distinct()
-
-
-def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each delivered payload could not be stored just as it came, if there is a reason."""
-    return payloads.validate_payloads(_delivered_payloads(spark, data_dir)).distinct()
-
-
-def canonicalise_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged payload as canonical text, so that equal content is equal text."""
-    return payloads.canonicalise_payloads(_logged_payloads(spark, data_dir))
-
-
-def hash_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fingerprint of each logged payload; one that still has a contact list gets none."""
-    return payloads.hash_payloads(_logged_payloads(spark, data_dir)).drop("payload")
+    delivered = DELIVERIES.read(spark, data_dir).select("arrival_seq", "payload")
+    return payloads.prepare_payloads(delivered).distinct()
 
 
 def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pages.validate_pages(FEED_PAGES.read(spark, data_dir, for_parsing=True))
-
-
-def _delivered_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DELIVERIES.read(spark, data_dir, for_parsing=True).select("arrival_seq", "payload")
-
-
-def _logged_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FEED_EVENTS.read(spark, data_dir, for_parsing=True).select("event_id", "payload")
+    return pages.validate_pages(FEED_PAGES.read(spark, data_dir))

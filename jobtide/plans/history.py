@@ -5,8 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import audits, current_state, history
+from jobtide.operators.market_history import weekly_market_history
+from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.store import TableStore
-from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS
+from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, SKILL_CATALOG
+
+MARKET_HISTORY = "market_history"
 
 
 def replay_current_ads(
@@ -14,11 +18,24 @@ def replay_current_ads(
 ) -> DataFrame:
     """Rebuild the current table from the event log alone, write it and return it."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS)
-    with store.transaction() as tables:
-        rebuilt = history.replay_current(tables.read(FEED_EVENTS.name))
+    with scratch_folder(spark, "replay") as scratch, store.transaction() as tables:
+        rebuilt = history.replay_current(tables.read(FEED_EVENTS.name), scratch)
         return tables.replace(CURRENT_ADS.name, rebuilt)
 
 
+def backfill_market_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite ``market_history``: weekly open ads by role, level, language, city and skill."""
+    log, catalog = FEED_EVENTS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
+    with (
+        scratch_folder(spark, "history") as scratch,
+        TableStore(spark, output_dir).transaction() as tables,
+    ):
+        weeks = tables.replace(MARKET_HISTORY, weekly_market_history(log, catalog, scratch))
+    return weeks.drop("label_source")
+
+
 def reconcile_current_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads whose stored current row disagrees with a replay of their history."""
     current, log = CURRENT_ADS.read(spark, data_dir), FEED_EVENTS.read(spark, data_dir)
@@ -64,4 +81,4 @@ def closed_ad_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payload fields are added, removed or changed during the lifetime of ads."""
-    return audits.payload_field_changes(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
+    return audits.payload_field_changes(FEED_EVENTS.read(spark, data_dir))

@@ -10,13 +10,13 @@ from contextlib import suppress
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.operators import current_state, event_log, monitoring
 from jobtide.operators.joins import BatchScope, with_totals
 from jobtide.operators.pages import split_pages
 from jobtide.operators.progress import advance_progress
 from jobtide.plans import batches
+from jobtide.plans.backlog import backlog
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import (
@@ -29,8 +29,6 @@ from jobtide.sources.tables import (
     STATE_REQUESTS,
 )
 
-_RESUME_POSITION = "last_arrival_seq"
-
 
 class _RehearsedFailure(Exception):
     """Stops a batch on purpose."""
@@ -39,11 +37,14 @@ class _RehearsedFailure(Exception):
 def ingest_feed_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Turn landed responses into events, current state and progress, and summarise every ad."""
+    """Turn landed responses into events, current state and progress, and summarise every ad.
+
+    A store that has ingested this folder before takes only the pages that have landed since.
+    """
     store = TableStore(spark, output_dir)
     store.starting_from(data_dir, FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
     with store.transaction() as tables:
-        batches.store_pages(tables, FEED_PAGES.read(spark, data_dir, for_parsing=True), strict)
+        batches.store_landed_pages(tables, data_dir, strict)
     return summarise_store(store)
 
 
@@ -89,10 +90,10 @@ def advance_feed_progress(
 ) -> DataFrame:
     """Move each feed's cursor to its last successful response, and return the cursors."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_PROGRESS)
-    split = split_pages(FEED_PAGES.read(spark, data_dir, for_parsing=True))
+    split = split_pages(FEED_PAGES.read(spark, data_dir))
     with store.transaction() as tables:
         tables.replace(FEED_PROGRESS.name, advance_progress(tables.read(FEED_PROGRESS.name), split))
-    return store.read(FEED_PROGRESS.name).drop("updated_at")
+    return store.read(FEED_PROGRESS.name).drop("updated_at", "page_seq")
 
 
 def ingest_in_batches(
@@ -102,12 +103,11 @@ def ingest_in_batches(
     after_events: Callable[[], None] | None = None,
 ) -> None:
     """Ingest a backlog in consecutive batches, starting after the last one that was committed."""
-    done = store.snapshot().position.get(_RESUME_POSITION)
-    backlog = deliveries if done is None else deliveries.where(F.col("arrival_seq") > done)
-    for last_arrival, batch in batches.consecutive_batches(backlog, "arrival_seq", batch_count):
+    for batch in backlog(store.snapshot(), deliveries, "arrival_seq", "backlog", batch_count):
         with store.transaction() as tables:
-            batches.store_deliveries(tables, batch, after_events=after_events)
-            tables.position[_RESUME_POSITION] = last_arrival
+            due = deliveries.where(batch.in_range)
+            batches.store_deliveries(tables, due, after_events=after_events)
+            tables.position |= batch.position
 
 
 def resume_interrupted_ingest(
@@ -166,9 +166,10 @@ def state_change_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each state request would do under the ordering policy, without changing anything."""
     requests = STATE_REQUESTS.read(spark, data_dir)
     log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
-    scope = BatchScope(current_state.count_requests(requests))
-    touched = scope.narrow(current, requests, "source_job_id")
-    decisions = current_state.decide_requests(requests, log, touched, scope)
+    measured = current_state.Requests.of(requests)
+    scope = BatchScope(measured.row_count)
+    stored = current_state.incumbents(scope.narrow(current, requests, "source_job_id"), log, scope)
+    decisions = current_state.decide_requests(requests, measured.range_of(log), stored, scope)
     return current_state.request_outcomes(decisions)
 
 
@@ -184,8 +185,8 @@ def run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     log, current = FEED_EVENTS.read(spark, data_dir), CURRENT_ADS.read(spark, data_dir)
     prepared = _prepared_without_payloads(spark, data_dir)
     numbered, scope = batches.number_batch(prepared, log, current)
-    touched = scope.narrow(current, prepared, "source_job_id")
-    decisions = current_state.decide_deliveries(numbered, log, touched, scope)
+    stored = current_state.incumbents(scope.narrow(current, prepared, "source_job_id"), log, scope)
+    decisions = current_state.decide_deliveries(numbered, log, stored, scope)
     return monitoring.run_metrics(INGEST_RUNS.read(spark, data_dir), decisions)
 
 
@@ -195,7 +196,7 @@ def run_reliability_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DELIVERIES.read(spark, data_dir, for_parsing=True)
+    return DELIVERIES.read(spark, data_dir)
 
 
 def _prepared_without_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.functions.expressions import named
 from jobtide.operators import discovery
 from jobtide.operators.labels import score_labels
 from jobtide.operators.learning import TextClassifier, held_out_accuracy, label_examples
+from jobtide.operators.skills import skill_terms
 from jobtide.plans.warehouse import classify_ads_by_rules, read_ads
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
-from jobtide.sources.tables import AD_LABELS, SKILL_CATALOG
+from jobtide.sources.tables import AD_LABELS, KNOWN_SKILLS, SKILL_CATALOG
 
 _LOGGER = logging.getLogger(__name__)
 
@@ -29,7 +31,7 @@ def learn_label(
         TableStore(spark, output_dir).transaction() as tables,
     ):
         examples = materialize(examples, scratch)
-        model = TextClassifier.fit(examples.where("data_split = 'train'"))
+        model = TextClassifier.fit(examples.where("data_split = 'train'"), scratch)
         predictions = tables.replace(f"{label_name}_predictions", model.predict(examples))
         accuracy = tables.replace(f"{label_name}_accuracy", held_out_accuracy(predictions))
     _LOGGER.info("%s on the held-out ads: %s", label_name, accuracy.first().asDict())
@@ -72,3 +74,15 @@ def discover_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely technical skills that the catalogue lacks, with confidence and evidence."""
     ads = read_ads(spark, data_dir, "title", "description")
     return discovery.discover_skill_terms(ads, SKILL_CATALOG.read(spark, data_dir))
+
+
+def evaluate_skill_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover skills from an incomplete catalogue, and name each find by the full one.
+
+    ``catalog_name`` is null for a phrase that is no skill of the full catalogue.
+    """
+    ads = read_ads(spark, data_dir, "title", "description")
+    found = discovery.discover_skill_terms(ads, KNOWN_SKILLS.read(spark, data_dir))
+    terms = skill_terms(SKILL_CATALOG.read(spark, data_dir))
+    names = terms.groupBy("term").agg(*named(catalog_name="min(canonical_skill_name)"))
+    return found.join(names, "term", "left").orderBy(found["confidence"].desc(), "term")

@@ -1,0 +1,85 @@
+"""Finding a batch's event ids and ads in a store without reading all that it holds.
+
+Two narrow key tables are partitioned by a hash of their key, and get more partitions as they grow.
+A batch reads only the partitions of its own keys, and what later batches have changed. Until the
+key tables exist, it scans the key columns of the log and the current table instead.
+"""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from jobtide.operators import current_state
+from jobtide.operators.joins import BatchScope
+from jobtide.session import KEYS_PER_PARTITION, setting
+from jobtide.sources.store import Snapshot, TableStore
+from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS
+
+EVENT_KEYS = "event_keys"
+AD_KEYS = "ad_keys"
+
+_KEYS = {EVENT_KEYS: "source_event_id", AD_KEYS: "source_job_id"}
+_VERSION = "key tables: version"
+_PARTITIONS = "key tables: partitions"
+
+# Beyond this, partitions grow rather than multiply, which bounds the list that a batch collects.
+_MAX_PARTITIONS = 1 << 16
+
+
+def write_key_tables(store: TableStore) -> None:
+    """Write both key tables anew. A store that takes many small batches should do so regularly."""
+    with store.transaction() as tables:
+        log = tables.read(FEED_EVENTS.name).drop("feed_page_id", "payload", "contact_data_removed")
+        contents = {EVENT_KEYS: log}
+        if CURRENT_ADS.name in tables.table_names:
+            current = tables.read(CURRENT_ADS.name)
+            contents[AD_KEYS] = current_state.incumbents(current, log, BatchScope(current.count()))
+        wanted = math.ceil(log.count() / setting(store.spark, KEYS_PER_PARTITION))
+        partitions = min(max(wanted, 1), _MAX_PARTITIONS)
+        for name, rows in contents.items():
+            keyed = rows.withColumn("key_part", F.expr(_partition_of(_KEYS[name], partitions)))
+            ordered = keyed.repartition("key_part").sortWithinPartitions("key_part", _KEYS[name])
+            tables.replace(name, ordered, partition_by="key_part")
+        tables.position |= {_VERSION: tables.version, _PARTITIONS: partitions}
+
+
+def batches_since_key_tables(tables: Snapshot) -> int:
+    """How many commits the key tables are behind, or all of them if there are none."""
+    return tables.version - tables.position.get(_VERSION, 0)
+
+
+def logged_events(tables: Snapshot, batch: DataFrame) -> DataFrame:
+    """Rows of the log, perhaps without payloads, among which are all with the batch's event ids."""
+    recent = _changes(tables, FEED_EVENTS.name)
+    if recent is None:
+        return tables.read(FEED_EVENTS.name)
+    listed = _partitions_of(tables, EVENT_KEYS, batch)
+    return listed.union(recent.select(*listed.columns))
+
+
+def incumbents(tables: Snapshot, batch: DataFrame, scope: BatchScope) -> DataFrame:
+    """The stored state of the batch's ads."""
+    only = scope.only(batch, "source_job_id")
+    recent = _changes(tables, CURRENT_ADS.name, only=only)
+    if recent is None:
+        touched = tables.read(CURRENT_ADS.name, only)
+        return current_state.incumbents(touched, tables.read(FEED_EVENTS.name), scope)
+    listed = only(_partitions_of(tables, AD_KEYS, batch)).join(recent, "source_job_id", "left_anti")
+    return listed.union(current_state.trusted_incumbents(recent))
+
+
+def _changes(tables: Snapshot, name: str, **options: object) -> DataFrame | None:
+    if _VERSION not in tables.position:
+        return None
+    return tables.changes_since(name, tables.position[_VERSION], **options)
+
+
+def _partition_of(key: str, partitions: int) -> str:
+    return f"int(pmod(xxhash64({key}), {partitions}))"
+
+
+def _partitions_of(tables: Snapshot, name: str, batch: DataFrame) -> DataFrame:
+    own = batch.selectExpr(_partition_of(_KEYS[name], tables.position[_PARTITIONS])).distinct()
+    listed = ", ".join(str(number) for (number,) in own.collect()) or "NULL"
+    return tables.read(name).where(f"key_part IN ({listed})").drop("key_part")

@@ -1,17 +1,26 @@
 """The standard market analyses, one by one and as a written report."""
 
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.functions.expressions import literal
+from jobtide.functions.expressions import literal, string_array
 from jobtide.operators import market
 from jobtide.operators.constraints import require_passed, verify_table
+from jobtide.operators.market import SCOPE_NOTE
+from jobtide.plans.warehouse import FACT_TABLE
 from jobtide.session import run_concurrently
-from jobtide.sources.store import TableStore
+from jobtide.sources.scratch import materialize, scratch_folder
+from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import JOB_ADS
 
-SCOPE_NOTE = "These results describe the observed feed, not the whole job market."
+# A warehouse keeps its masked ads, which may have lost their title, employer and date.
+_WAREHOUSE_ADS = replace(
+    JOB_ADS, required=("job_id", "role_family", "working_language", "skills", "active_status")
+)
 
 # The sections of the report, in order. Sections 10 and 11 give the same table.
 REPORT_SECTIONS = (
@@ -38,33 +47,96 @@ REPORT_SECTIONS = (
     market.weekly_volume,
 )
 
+# Sections that are derived from the written result of another one instead of from the ads.
+_DERIVED_SECTIONS = {
+    market.status_by_role: {
+        market.active_by_role: market.active_by_role_from,
+        market.active_share_by_role: market.active_share_by_role_from,
+        market.rank_roles: market.rank_roles_from,
+    },
+    market.rank_employers: {market.employers_vs_average: market.employers_vs_average_from},
+    market.skill_frequency: {market.recurring_skills: market.recurring_skills_from},
+}
+
 
 def market_analysis_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Check the flat advertisement table, write all 21 analyses, and list them with their sizes.
 
-    The report is refused if a ``job_id`` repeats or any column but ``city`` holds a null. Each
-    section is a table whose part files, taken by name, hold the rows in the analysis's order.
+    The report is refused if a ``job_id`` repeats or any column but ``city`` holds a null, unless
+    that is a masked ad's in a warehouse. Each section is a table whose part files, taken by name,
+    hold the rows in the analysis's order. What sections have in common is computed once.
     """
     ads = JOB_ADS.read(spark, data_dir)
-    require_passed(verify_table(ads, JOB_ADS))
-    with TableStore(spark, output_dir).transaction() as report:
-
-        def write_section(number: int) -> DataFrame:
-            analysis = REPORT_SECTIONS[number - 1]
-            section = report.replace(f"{number:02d}_{analysis.__name__}", analysis(ads))
-            return section.selectExpr(
-                f"{number} AS analysis_no",
-                f"{literal(analysis.__name__)} AS analysis_name",
-                "count(*) AS row_count",
+    is_warehouse = FACT_TABLE in Snapshot(spark, data_dir).table_names
+    require_passed(verify_table(ads, _WAREHOUSE_ADS if is_warehouse else JOB_ADS))
+    with TableStore(spark, output_dir).transaction() as tables:
+        contents = tables.replace("contents", _Report(tables, ads).write())
+    return contents.drop("scope").orderBy("analysis_no")
+
+
+class _Report:
+    """Writes the sections side by side, each after the one that it is derived from."""
+
+    def __init__(self, tables: Transaction, ads: DataFrame):
+        self._tables, self._ads = tables, ads
+        self._written: list[DataFrame] = []
+
+    def write(self) -> DataFrame:
+        """Write all sections, and return the table of contents."""
+        shared = {
+            *(market.publication_gaps, market.cumulative_ads),
+            *(market.active_by_city, market.city_share),
+            *(section for derived in _DERIVED_SECTIONS.values() for section in derived),
+        }
+        sections = dict.fromkeys([*_DERIVED_SECTIONS, *REPORT_SECTIONS])
+        own = (
+            partial(self._write, each, each, self._ads) for each in sections if each not in shared
+        )
+        run_concurrently(self._tables.spark, self._write_timelines, self._write_cities, *own)
+
+        names = string_array(section.__name__ for section in REPORT_SECTIONS)
+        counts = ", ".join(f"count_if(section = {n})" for n in range(len(REPORT_SECTIONS)))
+        return (
+            reduce(DataFrame.union, self._written)
+            .selectExpr(f"array({counts}) AS counts")
+            .selectExpr("posexplode(counts) AS (section, row_count)")
+            .selectExpr(
+                "section + 1 AS analysis_no",
+                f"{names}[section] AS analysis_name",
+                "row_count",
                 f"{literal(SCOPE_NOTE)} AS scope",
             )
-
-        numbers = range(1, len(REPORT_SECTIONS) + 1)
-        sections = run_concurrently(spark, *(partial(write_section, n) for n in numbers))
-        contents = report.replace("contents", reduce(DataFrame.union, sections))
-    return contents.drop("scope").orderBy("analysis_no")
+        )
+
+    def _write(self, analysis: Callable, derive: Callable, source: DataFrame) -> None:
+        for number in (n for n, section in enumerate(REPORT_SECTIONS) if section is analysis):
+            rows = self._tables.replace(f"{number + 1:02d}_{analysis.__name__}", derive(source))
+            self._written.append(rows.selectExpr(f"{number} AS section"))
+        derived = _DERIVED_SECTIONS.get(analysis, {}).items()
+        run_concurrently(
+            self._tables.spark, *(partial(self._write, *each, rows) for each in derived)
+        )
+
+    def _write_cities(self) -> None:
+        with scratch_folder(self._tables.spark, "report") as scratch:
+            cities = materialize(market.count_by_city(self._ads), scratch)
+            self._write(market.active_by_city, market.active_by_city_from, cities)
+            self._write(market.city_share, market.city_share_from, cities)
+
+    def _write_timelines(self) -> None:
+        left_out = {
+            market.publication_gaps: ["cumulative_advertisements"],
+            market.cumulative_ads: ["previous_publication_date", "days_since_previous"],
+        }
+        # Unlike files that are read back, a cache keeps the sorted partitions in their order.
+        timeline = market.gaps_and_running_counts(self._ads).persist()
+        try:
+            for analysis, columns in left_out.items():
+                self._write(analysis, methodcaller("drop", *columns), timeline)
+        finally:
+            timeline.unpersist()
 
 
 def load_job_ads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobtide.errors import JobtideError
 from jobtide.operators import audits, constraints, monitoring
 from jobtide.operators.joins import with_totals
 from jobtide.session import run_concurrently
-from jobtide.sources.scans import spread
 from jobtide.sources.store import TableStore, Transaction
 from jobtide.sources.tables import (
     CURRENT_ADS,
@@ -21,6 +21,8 @@ from jobtide.sources.tables import (
 STORE_CHECKS = "store_checks"
 INGESTION_TABLES = (FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
 
+_LOADS = "verified loads"
+
 # The declared keys of the stored tables, and the columns that identify a row of waiting input.
 _KEYS = {
     **{table: table.unique for table in (*INGESTION_TABLES, JOB_ADS)},
@@ -35,18 +37,23 @@ def verify_ingestion_store(
     """Load the three ingestion tables into a store of their own and count every rule's violations.
 
     With ``strict``, rows that break any rule are refused, and the store keeps what it had.
+    A store that anything else has written to is never loaded over; verify it as the ``data_dir``.
     """
-    given = {t.name: t.read(spark, data_dir, for_parsing=True) for t in INGESTION_TABLES}
+    transaction = TableStore(spark, output_dir).transaction()
+    if transaction.position.get(_LOADS, 0) < transaction.version:
+        raise JobtideError("The store is in use, and loading it would replace its event log.")
+    given = {t.name: t.read(spark, data_dir) for t in INGESTION_TABLES}
     if strict:
         constraints.require_passed(constraints.verify_store(*given.values()))
-    with TableStore(spark, output_dir).transaction() as tables:
+    with transaction as tables:
+        tables.position[_LOADS] = tables.version
         run_concurrently(spark, *(partial(tables.replace, *table) for table in given.items()))
         return write_store_checks(tables)
 
 
 def write_store_checks(tables: Transaction) -> DataFrame:
     """Verify the ingestion tables of a store, and keep the result beside them."""
-    stored = (spread(tables.read(table.name), table.id_column) for table in INGESTION_TABLES)
+    stored = (tables.read(table.name) for table in INGESTION_TABLES)
     return tables.replace(STORE_CHECKS, constraints.verify_store(*stored))
 
 
@@ -59,12 +66,12 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_event_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged event that breaks a check rule, once per rule."""
-    return constraints.check_events(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
+    return constraints.check_events(FEED_EVENTS.read(spark, data_dir))
 
 
 def check_current_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current row that breaks a check rule or points at an event that is not its own."""
-    current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
+    current = CURRENT_ADS.read(spark, data_dir)
     return constraints.check_current(current, FEED_EVENTS.read(spark, data_dir))
 
 
@@ -104,23 +111,22 @@ def guard_event_deletions(
 
 def audit_payload_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged payloads that were altered, are damaged or were never minimised."""
-    return audits.audit_payload_hashes(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
+    return audits.audit_payload_hashes(FEED_EVENTS.read(spark, data_dir))
 
 
 def audit_contact_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged events in which contact data got past the removal of the top-level contact list."""
-    log = spread(FEED_EVENTS.read(spark, data_dir), "event_id", may_shuffle=False)
-    return audits.audit_contact_leaks(log)
+    return audits.audit_contact_leaks(FEED_EVENTS.read(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload keys that appear, vanish or change type from month to month."""
-    return audits.payload_schema_drift(FEED_EVENTS.read(spark, data_dir, for_parsing=True))
+    return audits.payload_schema_drift(FEED_EVENTS.read(spark, data_dir))
 
 
 def ad_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rates, unexpected values and stale data among the current ads."""
-    return monitoring.ad_quality_report(CURRENT_ADS.read(spark, data_dir, for_parsing=True))
+    return monitoring.ad_quality_report(CURRENT_ADS.read(spark, data_dir))
 
 
 def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,18 @@ from jobtide.errors import JobtideError
 from jobtide.functions.expressions import named
 from jobtide.operators.joins import with_totals
 from jobtide.operators.monitoring import DELIVERY_COUNTS
-from jobtide.plans.batches import store_pages
+from jobtide.plans.backlog import backlog_of
+from jobtide.plans.batches import PAGES, store_landed_pages
 from jobtide.plans.quality import INGESTION_TABLES, write_store_checks
 from jobtide.plans.warehouse import FACT_TABLE, write_warehouse
-from jobtide.sources.store import TableStore, Transaction
+from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, FEED_PAGES, SKILL_CATALOG
 
 PIPELINE_RUNS = "pipeline_runs"
 
-_RUN_COUNTS = (
+_STAGES_DONE = "refresh: stages done"
+
+_INGEST_COUNTS = (
     "pages_failed",
     "records_received",
     "records_failed",
@@ -27,6 +30,9 @@ _RUN_COUNTS = (
     "records_duplicate",
     "ads_created",
     "ads_updated",
+)
+_RUN_COUNTS = (
+    *_INGEST_COUNTS,
     "fact_rows",
     "open_ads",
     "employer_rows",
@@ -53,16 +59,19 @@ def scheduled_refresh(
     """Ingest landed pages, rebuild the warehouse, check the store, and return the run's counts.
 
     Each stage commits by itself, and a failed stage skips the later ones. The run's row in
-    ``pipeline_runs`` is updated with every stage, so even a killed run shows how far it got. A
-    rerun doubles nothing. Violations that the checks find are counted but do not fail the run.
+    ``pipeline_runs`` is updated with every stage, so even a killed run shows how far it got. Only
+    new pages are ingested. If there are none, a retry takes over the stages that the broken run
+    committed, with their counts. Violations that the checks find do not fail the run.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
-    run = {"run_id": uuid4().hex, "started_at": datetime.now(UTC)}
-    for name, stage in _STAGES.items():
+    done, counts = _committed_stages(store.snapshot(), data_dir)
+    run = {"run_id": uuid4().hex, "started_at": datetime.now(UTC), **counts}
+    for number, (name, stage) in list(enumerate(_STAGES.items(), start=1))[done:]:
         try:
             with store.transaction() as tables:
                 counts = stage(tables, data_dir).first().asDict()
-                status = "succeeded" if name == list(_STAGES)[-1] else "running"
+                tables.position[_STAGES_DONE] = number
+                status = "succeeded" if number == len(_STAGES) else "running"
                 record = _record(tables, run | counts, status)
         except Exception as error:
             with store.transaction() as tables:
@@ -72,8 +81,19 @@ def scheduled_refresh(
     return record.selectExpr(*_RUN_COUNTS)
 
 
+def _committed_stages(tables: Snapshot, data_dir: str) -> tuple[int, dict]:
+    """How many stages of an unfinished run still hold, and what they counted."""
+    done = tables.position.get(_STAGES_DONE, 0)
+    if done in (0, len(_STAGES)) or backlog_of(tables, FEED_PAGES, data_dir, PAGES):
+        return 0, {}
+    latest = tables.read(PIPELINE_RUNS).orderBy("started_at", ascending=False)
+    return done, latest.select(*_RUN_COUNTS).first().asDict()
+
+
 def _ingest(tables: Transaction, data_dir: str) -> DataFrame:
-    stored = store_pages(tables, FEED_PAGES.read(tables.spark, data_dir, for_parsing=True))
+    stored = store_landed_pages(tables, data_dir)
+    if stored is None:
+        return tables.spark.range(1).select(*named(**dict.fromkeys(_INGEST_COUNTS, "0L")))
     counts = stored.journal.agg(*named(**DELIVERY_COUNTS))
     return with_totals(counts, stored.rejects, pages_failed="count_if(input_kind = 'page')")
 

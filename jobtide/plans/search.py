@@ -1,15 +1,27 @@
-"""Answering saved searches and questions from the open advertisements."""
+"""Answering saved searches and questions from the open advertisements, and checking answers."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.operators import answers, retrieval
+from jobtide.operators import answers, claims, retrieval
 from jobtide.operators.search import SEARCHED_FIELDS, SavedSearches
-from jobtide.operators.skills import extract_skills, with_skill_names
-from jobtide.operators.staging import with_ad_fields
 from jobtide.operators.vector_index import ClusteredAds
-from jobtide.plans.warehouse import read_ads
-from jobtide.sources.scratch import materialize
-from jobtide.sources.tables import AD_VECTORS, CURRENT_ADS, SEARCH_QUESTIONS, SKILL_CATALOG
+from jobtide.plans.warehouse import described_ads, read_ads
+from jobtide.sources.scratch import materialize, scratch_folder
+from jobtide.sources.store import TableStore
+from jobtide.sources.tables import (
+    AD_VECTORS,
+    CURRENT_ADS,
+    DRAFT_ANSWERS,
+    MARKET_QUESTIONS,
+    SEARCH_QUESTIONS,
+    SKILL_CATALOG,
+    Table,
+)
+
+ANSWER_VERDICTS = "answer_verdicts"
+ANSWER_EVALUATION = "answer_evaluation"
 
 
 def search_open_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +33,7 @@ def search_open_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's five most similar open ads after its filters, or that evidence is lacking."""
     questions = SEARCH_QUESTIONS.read(spark, data_dir)
-    ads = _open_ad_vectors(spark, data_dir)
+    ads = materialize(_open_ad_vectors(spark, data_dir))
     return retrieval.retrieve_evidence(questions, ads, _matches(spark, data_dir))
 
 
@@ -32,14 +44,45 @@ def approx_retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each question by quoting its evidence, with citations and scores, or refuse it."""
-    questions = SEARCH_QUESTIONS.read(spark, data_dir)
-    evidence = materialize(retrieve_evidence(spark, data_dir).where("NOT insufficient_evidence"))
-    retrieved = CURRENT_ADS.read(spark, data_dir).join(evidence, "source_job_id", "left_semi")
-    ads = materialize(with_ad_fields(retrieved, *answers.QUOTED_FIELDS))
-    ads = with_skill_names(ads, extract_skills(ads, SKILL_CATALOG.read(spark, data_dir)))
-    claims = answers.quote_claims(questions, evidence, ads)
-    return answers.compose_answers(questions, answers.score_claims(claims, ads))
+    """Answer each saved question by its wording, with citations and a score, or refuse it."""
+    return _answers(spark, data_dir, SEARCH_QUESTIONS, answers.interpret)
+
+
+def answer_market_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer parsed questions with counts, rankings or similar ads, and refuse all other kinds."""
+    return _answers(spark, data_dir, MARKET_QUESTIONS, answers.as_parsed)
+
+
+def detect_unsupported_answers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Check each claim of drafted answers against the ad it cites and the question's filters.
+
+    Writes ``answer_verdicts``, and ``answer_evaluation`` with the totals.
+    """
+    drafts, questions = DRAFT_ANSWERS.read(spark, data_dir), MARKET_QUESTIONS.read(spark, data_dir)
+    with (
+        scratch_folder(spark, "claims") as scratch,
+        TableStore(spark, output_dir).transaction() as tables,
+    ):
+        judged = claims.judge_drafts(drafts, questions, described_ads(spark, data_dir, scratch))
+        judged = tables.replace(ANSWER_VERDICTS, judged)
+        tables.replace(ANSWER_EVALUATION, claims.summarise_verdicts(judged))
+    return judged
+
+
+def _answers(
+    spark: SparkSession,
+    data_dir: str,
+    table: Table,
+    prepare: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    catalog, vectors = SKILL_CATALOG.read(spark, data_dir), _open_ad_vectors(spark, data_dir)
+    questions = prepare(table.read(spark, data_dir), catalog)
+    with scratch_folder(spark, "answers") as scratch:
+        ads = materialize(described_ads(spark, data_dir, scratch).where("active_status"), scratch)
+        answered = materialize(answers.answer_questions(questions, ads, vectors, catalog, scratch))
+    return answered.orderBy("question_id")
 
 
 def _matches(spark: SparkSession, data_dir: str, *extra_fields: str) -> DataFrame:

@@ -1,21 +1,40 @@
 """The warehouse between feed and analyses: staging, dimensions, bridges, fact and marts."""
 
+from collections.abc import Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.functions.expressions import literals
+from jobtide.functions.expressions import literal, literals
 from jobtide.operators import constraints, demand, dimensions, marts, staging
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
+from jobtide.operators.market import SCOPE_NOTE
 from jobtide.operators.skills import extract_skills
 from jobtide.session import run_concurrently
-from jobtide.sources.scans import spread
-from jobtide.sources.scratch import materialize
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, SKILL_CATALOG
 
 FACT_TABLE = "fact_job_ads"
 WAREHOUSE_CHECKS = "warehouse_checks"
+OPEN_VACANCIES = "open_vacancies"
+OPEN_VACANCIES_NOTE = "open_vacancies_note"
+
+_EMPLOYER_FIELDS = ("employer_name", "organisation_number", "sector")
+_PUBLISHED_COLUMNS = (
+    "source_job_id",
+    "title",
+    "description",
+    "employer",
+    "cities",
+    *LABEL_RULES,
+    "skills",
+    "publication_date",
+    "expiry_date",
+    "source_url",
+    "redaction_count",
+)
 
 _KEYS = {
     "dim_employers": ["employer_key"],
@@ -62,7 +81,7 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
     def write_layer(**layer: DataFrame) -> None:
         run_concurrently(tables.spark, *(partial(tables.replace, *item) for item in layer.items()))
 
-    ads = staging.stage_job_ads(spread(current, "source_job_id"), "locations", "categories")
+    ads = staging.stage_job_ads(current, "locations", "categories")
     staged = tables.replace("stg_job_ads", with_rule_labels(ads))
     write_layer(
         ad_skills=extract_skills(staged, catalog),
@@ -101,15 +120,45 @@ def check_warehouse(tables: Snapshot) -> DataFrame:
     return reduce(DataFrame.union, map(check, _KEYS))
 
 
-def stage_job_ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current payloads as typed, cleaned columns."""
-    return staging.stage_job_ads(CURRENT_ADS.read(spark, data_dir, for_parsing=True))
+def publish_open_vacancies(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the open ads for dashboards and search, without email addresses and phone numbers.
+
+    ``open_vacancies`` replaces the last export, and ``open_vacancies_note`` says what it covers.
+    Texts are masked in the task that parses them; no unmasked copy is set aside on the way.
+    """
+    texts = ("title", "description", "source_url")
+    fields = (*texts, *_EMPLOYER_FIELDS, "locations", "publication_date", "expiry_date")
+    ads = with_rule_labels(read_ads(spark, data_dir, *fields, only_open=True))
+    wording = read_ads(spark, data_dir, "title", "description", only_open=True)
+    skills = extract_skills(wording, SKILL_CATALOG.read(spark, data_dir))
+    described = marts.describe_ads(
+        marts.redact(ads, *texts), dim_employers(spark, data_dir), skills
+    )
+    export = marts.redact(described, "employer").select(*_PUBLISHED_COLUMNS, "label_source")
+    with TableStore(spark, output_dir).transaction() as tables:
+        export = tables.replace(OPEN_VACANCIES, export)
+        note = export.selectExpr(
+            "now() AS published_at", "count(*) AS ad_count", f"{literal(SCOPE_NOTE)} AS scope"
+        )
+        tables.replace(OPEN_VACANCIES_NOTE, note)
+    return export.drop("label_source")
+
+
+def stage_job_ads(
+    spark: SparkSession, data_dir: str, job_ids: Collection[str] | None = None
+) -> DataFrame:
+    """The current payloads as typed, cleaned columns. Given ``job_ids``, no others are parsed."""
+    current = CURRENT_ADS.read(spark, data_dir)
+    if job_ids is not None:
+        current = current.where(current["source_job_id"].isin(*job_ids))
+    return staging.stage_job_ads(current)
 
 
 def dim_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per employer, despite spelling variants and missing organisation numbers."""
-    ads = read_ads(spark, data_dir, "employer_name", "organisation_number", "sector")
-    return dimensions.dim_employers(ads)
+    return dimensions.dim_employers(read_ads(spark, data_dir, *_EMPLOYER_FIELDS))
 
 
 def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +170,11 @@ def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the normalised work locations and their bridge to the ads, and return the locations."""
     ads = read_ads(spark, data_dir, "locations")
-    ads = materialize(ads.select("source_job_id", "active_status", "locations"))
-    with TableStore(spark, output_dir).transaction() as tables:
+    with (
+        scratch_folder(spark, "locations") as scratch,
+        TableStore(spark, output_dir).transaction() as tables,
+    ):
+        ads = materialize(ads.select("source_job_id", "active_status", "locations"), scratch)
         locations, _ = run_concurrently(
             spark,
             lambda: tables.replace("dim_locations", dimensions.dim_locations(ads)),
@@ -167,9 +219,17 @@ def coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.coverage_report(ads, extract_skills(ads, SKILL_CATALOG.read(spark, data_dir)))
 
 
+def described_ads(spark: SparkSession, data_dir: str, scratch: Folder) -> DataFrame:
+    """Every current ad with its texts, labels, employer and cities, and if open its skills."""
+    ads = read_ads(spark, data_dir, "title", "description", "locations", *_EMPLOYER_FIELDS)
+    ads = materialize(with_rule_labels(ads), scratch)
+    skills = extract_skills(ads.where("active_status"), SKILL_CATALOG.read(spark, data_dir))
+    return marts.describe_ads(ads, materialize(dimensions.dim_employers(ads), scratch), skills)
+
+
 def read_ads(
     spark: SparkSession, data_dir: str, *fields: str, only_open: bool = False
 ) -> DataFrame:
     """The current ads with the named payload fields as columns."""
-    current = CURRENT_ADS.read(spark, data_dir, for_parsing=True)
+    current = CURRENT_ADS.read(spark, data_dir)
     return staging.with_ad_fields(current.where(staging.IS_OPEN) if only_open else current, *fields)

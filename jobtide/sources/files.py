@@ -1,5 +1,6 @@
 """Files and folders on whatever file system Spark is configured for."""
 
+import re
 from contextlib import closing
 from uuid import uuid4
 
@@ -8,24 +9,6 @@ from pyspark.sql import SparkSession
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
-class ParquetFooter:
-    """The row counts of a Parquet file."""
-
-    def __init__(self, spark: SparkSession, uri: str):
-        jvm = spark._jvm
-        path = getattr(jvm, _HADOOP_PATH)(getattr(jvm, "java.net.URI")(uri))
-        input_file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
-        file = input_file.fromPath(path, spark._jsc.hadoopConfiguration())
-        file_reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(file_reader.open(file)) as reader:
-            self.row_count: int = reader.getRecordCount()
-            self._row_groups = reader.getRowGroups()
-
-    def largest_row_group(self) -> int:
-        """The rows in the largest piece that cannot be split among tasks."""
-        return max((group.getRowCount() for group in self._row_groups), default=0)
-
-
 class Folder:
     """A folder reached through Hadoop, so local paths, HDFS and object stores all work."""
 
@@ -43,9 +26,11 @@ class Folder:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._folder).toString()
 
-    def has(self, name: str) -> bool:
-        """Whether the folder has an entry of this name."""
-        return self._file_system.exists(self._hadoop_path(self._folder, name))
+    def last_name(self, pattern: str) -> str | None:
+        """The name that sorts last among the entries matching a glob pattern."""
+        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        matches = self._file_system.globStatus(self._hadoop_path(escaped, pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

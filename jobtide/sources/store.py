@@ -8,10 +8,8 @@ A store expects one writer at a time.
 """
 
 import json
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
-from functools import reduce
+from dataclasses import asdict, dataclass, field, replace
 from typing import TYPE_CHECKING
 from uuid import uuid4
 
@@ -26,9 +24,6 @@ from jobtide.sources.scratch import scratch_folder
 if TYPE_CHECKING:
     from jobtide.sources.tables import Table
 
-# Upserts write only their changed rows. After this many, they are merged into one.
-MAX_UPSERT_FOLDERS = 16
-
 _RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -36,21 +31,22 @@ _RowFilter = Callable[[DataFrame], DataFrame]
 class _Layout:
     """The folders of a table. Rows in later ``upserts`` replace earlier rows with their key.
 
-    Folders are relative to the store's root, except that adopted ones are URIs.
+    Folders are relative to the store's root and named after their batch; adopted ones are URIs.
     """
 
     schema: dict
     folders: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
+    replaced_in: int = 0
 
 
 def _all_rows(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def _file(version: int) -> str:
-    return f"{version:012d}.json"
+def _batch_prefix(name: str, version: int) -> str:
+    return f"{name}/{version:012d}"
 
 
 class Snapshot:
@@ -63,8 +59,9 @@ class Snapshot:
         self.spark = spark
         self._root = root
         self._commits = Folder(spark, f"{root}/_commits")
-        self.version = self._newest_version()
-        commit = json.loads(self._commits.read_text(_file(self.version))) if self.version else {}
+        newest = self._commits.last_name("*.json")
+        self.version = int(newest.removesuffix(".json")) if newest else 0
+        commit = json.loads(self._commits.read_text(newest)) if newest else {}
         self.position: dict[str, int] = commit.get("position", {})
         self._tables = {name: _Layout(**spec) for name, spec in commit.get("tables", {}).items()}
 
@@ -81,24 +78,27 @@ class Snapshot:
         """
         if name not in self._tables:
             raise JobtideError(f"The store has no table {name}.")
-        layout = self._tables[name]
-        rows = only(self._scan(layout, layout.folders))
-        if not layout.upserts:
-            return rows
-        changed_keys = only(self._scan(layout, layout.upserts)).select(*layout.key)
-        unchanged = rows.join(changed_keys, layout.key, "left_anti")
-        return self._latest_upserts(layout, only).unionByName(unchanged)
+        return self._merged(self._tables[name], only)
 
-    def _newest_version(self) -> int:
-        """Versions have no gaps, so a binary search spares listing a stream's many commits."""
+    def changes_since(
+        self, name: str, version: int, only: _RowFilter = _all_rows
+    ) -> DataFrame | None:
+        """The rows that later batches appended or upserted, or None if one replaced the table."""
 
-        def is_missing(version: int) -> bool:
-            return not self._commits.has(_file(version))
+        def later(folders: list[str]) -> list[str]:
+            first = _batch_prefix(name, version + 1)
+            return [folder for folder in folders if ":" not in folder and folder >= first]
 
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+        layout = self._tables[name]
+        if layout.replaced_in > version:
+            return None
+        return self._merged(
+            replace(layout, folders=later(layout.folders), upserts=later(layout.upserts)), only
+        )
+
+    def paths(self, name: str) -> list[str]:
+        """The folders that hold a table's rows but for its upserts."""
+        return [self._path(folder) for folder in self._tables[name].folders or [f"{name}/empty"]]
 
     def _path(self, folder: str) -> str:
         return folder if ":" in folder else f"{self._root}/{folder}"
@@ -107,21 +107,20 @@ class Snapshot:
         reader = self.spark.read.schema(StructType.fromJson(layout.schema))
         return reader.parquet(*map(self._path, folders))
 
-    def _latest_upserts(self, layout: _Layout, only: _RowFilter = _all_rows) -> DataFrame:
-        if len(layout.upserts) == 1:
-            return only(self._scan(layout, layout.upserts))
-        numbered = (
-            self._scan(layout, [folder]).withColumn("_upsert", F.lit(number))
-            for number, folder in enumerate(layout.upserts)
-        )
-        # A key occurs once per folder, so a window holds at most MAX_UPSERT_FOLDERS rows.
-        newest_first = Window.partitionBy(*layout.key).orderBy(F.desc("_upsert"))
-        return (
-            only(reduce(DataFrame.union, numbered))
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1")
-            .drop("_upsert", "_age")
-        )
+    def _merged(self, layout: _Layout, only: _RowFilter) -> DataFrame:
+        rows = only(self._scan(layout, layout.folders))
+        if not layout.upserts:
+            return rows
+        upserts = self._scan(layout, layout.upserts)
+        changed = only(upserts.withColumn("_file", F.col("_metadata.file_path")))
+        unchanged = rows.join(changed.select(*layout.key), layout.key, "left_anti")
+        if len(layout.upserts) > 1:
+            names = F.lit([folder.rpartition("/")[2] for folder in layout.upserts])
+            batch = F.array_position(names, F.element_at(F.split("_file", "/"), -2))
+            newest_first = Window.partitionBy(*layout.key).orderBy(batch.desc())
+            changed = changed.withColumn("_age", F.row_number().over(newest_first))
+            changed = changed.where("_age = 1")
+        return changed.drop("_file", "_age").unionByName(unchanged)
 
 
 class Transaction(Snapshot):
@@ -140,7 +139,7 @@ class Transaction(Snapshot):
             return
         tables = {name: asdict(layout) for name, layout in self._tables.items()}
         commit = {"position": self.position, "tables": tables}
-        if not self._commits.publish_text(_file(self.version), json.dumps(commit)):
+        if not self._commits.publish_text(f"{self.version:012d}.json", json.dumps(commit)):
             raise ConcurrentCommitError(f"Version {self.version} was committed by another writer.")
 
     def create(self, table: "Table") -> None:
@@ -162,10 +161,10 @@ class Transaction(Snapshot):
         folders, upserts = list(map(uri, layout.folders)), list(map(uri, layout.upserts))
         self._tables[table.name] = _Layout(layout.schema, folders, upserts, layout.key)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content of a table."""
-        layout = _Layout(rows.schema.jsonValue())
-        written = self._write(name, rows, layout, layout.folders)
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of a table. A partitioned one cannot be added to."""
+        layout = _Layout(rows.schema.jsonValue(), replaced_in=self.version)
+        written = self._write(name, rows, layout, layout.folders, partition_by)
         self._tables[name] = layout
         return written
 
@@ -182,19 +181,23 @@ class Transaction(Snapshot):
             return self.replace(name, rows)
         layout = self._tables[name]
         layout.key = list(key)
-        if len(layout.upserts) >= MAX_UPSERT_FOLDERS:
-            merged, layout.upserts = self._latest_upserts(layout), []
-            self._write(name, merged, layout, layout.upserts)
         return self._write(name, rows, layout, layout.upserts)
 
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table as a single folder of plain Parquet."""
         return self.replace(name, self.read(name))
 
-    def _write(self, name: str, rows: DataFrame, layout: _Layout, folders: list[str]) -> DataFrame:
-        folder = f"{name}/{self.version:012d}-{uuid4().hex}"
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        layout: _Layout,
+        folders: list[str],
+        partition_by: str | None = None,
+    ) -> DataFrame:
+        folder = f"{_batch_prefix(name, self.version)}-{uuid4().hex}"
         columns = (f"`{column['name']}`" for column in layout.schema["fields"])
-        rows.selectExpr(*columns).write.parquet(self._path(folder))
+        rows.selectExpr(*columns).write.parquet(self._path(folder), partitionBy=partition_by)
         folders.append(folder)
         return self._scan(layout, [folder])
 

@@ -1,11 +1,12 @@
 """The input tables. Schemas are declared, never inferred."""
 
-from dataclasses import dataclass
+import posixpath
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from jobtide.sources.scans import spread
 from jobtide.sources.store import Snapshot
 
 _BOOLEAN = T.BooleanType()
@@ -16,21 +17,20 @@ _DATE = T.DateType()
 _INSTANT = T.TimestampType()
 _TEXTS = T.ArrayType(_TEXT)
 _VECTOR = T.ArrayType(T.FloatType())
+_CLAIM = T.StructType([T.StructField(name, _TEXT) for name in ("source_job_id", "field", "value")])
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet table, found in a data folder as the file or folder ``<name>.parquet``.
 
-    Parquet enforces neither ``required`` nor ``unique``; the constraint checks test them. A raw
-    table still holds contact data, so its rows must not be shuffled as they are.
+    Parquet enforces neither ``required`` nor ``unique``; the constraint checks test them.
     """
 
     name: str
     columns: dict[str, T.DataType]
     required: tuple[str, ...]
     unique: tuple[str, ...] = ()
-    is_raw: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -56,16 +56,21 @@ class Table:
         """Where the table lies in ``data_dir``."""
         return f"{data_dir}/{self.file_name}"
 
-    def read(self, spark: SparkSession, data_dir: str, for_parsing: bool = False) -> DataFrame:
-        """Scan the table in ``data_dir``, which may also be the root of a store.
-
-        With ``for_parsing``, a table of few row groups is spread over more tasks.
-        """
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Scan the table in ``data_dir``, which may also be the root of a store."""
         stored = Snapshot(spark, data_dir)
         if self.name in stored.table_names:
-            return stored.read(self.name)
-        scan = self.load(spark, self.path(data_dir))
-        return spread(scan, self.id_column, may_shuffle=not self.is_raw) if for_parsing else scan
+            return stored.read(self.name).select(*self.columns)
+        return self.load(spark, self.path(data_dir))
+
+    def read_as_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Stream, from where they lie, the files of a table that is only ever appended to."""
+        stored = Snapshot(spark, data_dir)
+        is_stored = self.name in stored.table_names
+        paths = stored.paths(self.name) if is_stored else [self.path(data_dir)]
+        # Only as a pattern may a stream's path be a single file.
+        patterns = (f"{parent}/{{{name}}}" for parent, name in map(posixpath.split, paths))
+        return reduce(DataFrame.union, (self.stream(spark, pattern) for pattern in patterns))
 
     def load(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
         """Scan rows of this table from any location, in Parquet, ORC or JSON lines."""
@@ -92,7 +97,6 @@ FEED_PAGES = Table(
         "fetched_at": _INSTANT,
     },
     required=("page_seq", "feed_name", "feed_url", "fetched_at"),
-    is_raw=True,
 )
 
 DELIVERIES = Table(
@@ -109,7 +113,6 @@ DELIVERIES = Table(
         "payload": _TEXT,
     },
     required=("arrival_seq", "received_at"),
-    is_raw=True,
 )
 
 INGEST_RUNS = Table(
@@ -228,6 +231,8 @@ SKILL_CATALOG = Table(
     unique=("skill_id",),
 )
 
+KNOWN_SKILLS = replace(SKILL_CATALOG, name="known_skills")
+
 AD_LABELS = Table(
     "ad_labels",
     {
@@ -266,3 +271,22 @@ SEARCH_QUESTIONS = Table(
     required=("question_id", "question_text"),
     unique=("question_id",),
 )
+
+MARKET_QUESTIONS = replace(
+    SEARCH_QUESTIONS,
+    name="market_questions",
+    columns={
+        **SEARCH_QUESTIONS.columns,
+        "experience_level": _TEXT,
+        "question_kind": _TEXT,
+        "group_by": _TEXT,
+        "top_n": _INT,
+    },
+)
+
+DRAFT_ANSWERS = Table(
+    "draft_answers",
+    {"answer_id": _LONG, "question_id": _LONG, "claims": T.ArrayType(_CLAIM)},
+    required=("answer_id", "question_id"),
+    unique=("answer_id",),
+)

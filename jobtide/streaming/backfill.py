@@ -1,21 +1,17 @@
-"""Running a stream over a table that already exists, to start a new view or rehearse a restart.
+"""Running a stream over a table that already exists, to start a new view or to catch up.
 
-The table's rows land, unchanged and in sequence, in a temporary folder. After each part the stream
-is started from its checkpoint, catches up and stops, just as a stream run on a schedule does.
-
-Every backfill is a new stream. On a store that has seen the rows before, only the journals grow.
+The table is streamed from where it lies, one range of its sequence column at a time, so no raw row
+is copied. The end of each range is committed with its batch. A job that is called again on the same
+store carries on after that, whether it was stopped or further rows have landed.
 """
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from jobtide.functions.expressions import named
 from jobtide.operators.current_state import request_outcomes
 from jobtide.operators.search import SavedSearches
 from jobtide.plans import batches
+from jobtide.plans.backlog import backlog_of
 from jobtide.plans.ingestion import summarise_store
 from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.store import TableStore
@@ -31,37 +27,25 @@ from jobtide.sources.tables import (
     Table,
 )
 from jobtide.streaming import ingestion, vacancies
+from jobtide.streaming.sink import Sink
 
 DEFAULT_BATCH_COUNT = 3
 
-_MIN_ROWS_PER_FILE = 1_000
-
 
 def backfill(
     table: Table,
     data_dir: str,
     store: TableStore,
-    writer: Callable[[DataFrame, TableStore], DataStreamWriter],
+    sink: Sink,
     batch_count: int = DEFAULT_BATCH_COUNT,
 ) -> None:
-    """Feed a whole table to a streaming ``writer`` in up to ``batch_count`` micro-batches.
-
-    Raw input may hold contact data, so the landing folder is removed as soon as the backfill ends.
-    """
-    rows = table.read(store.spark, data_dir)
-    ranges = batches.consecutive_batches(rows, table.id_column, batch_count)
-    # An empty table still makes one batch, which creates the stream's tables.
-    parts = [part for _, part in ranges] or [rows]
-    # A part may come from only a few of the table's files, yet should keep every core busy.
-    tasks = len(parts) * store.spark.sparkContext.defaultParallelism
-    file_rows = max(rows.count() // tasks, _MIN_ROWS_PER_FILE)
-    with scratch_folder(store.spark, "backfill") as scratch:
-        landing = f"{scratch.path}/landing"
-        for number, part in enumerate(parts):
-            part.write.option("maxRecordsPerFile", file_rows).parquet(f"{landing}/{number}")
-            stream = table.stream(store.spark, f"{landing}/*")
-            catch_up = writer(stream, store).trigger(availableNow=True)
-            catch_up.start(checkpointLocation=f"{scratch.path}/checkpoint").awaitTermination()
+    """Feed what ``sink`` has not seen of a table to it, in up to ``batch_count`` micro-batches."""
+    stream = table.read_as_stream(store.spark, data_dir)
+    for in_range, position in backlog_of(store.snapshot(), table, data_dir, sink.name, batch_count):
+        # Ranges share files, so each is a query of its own; the store says where to resume.
+        with scratch_folder(store.spark, "backfill") as offsets:
+            writer = sink.writer(stream.where(in_range), store, position).trigger(availableNow=True)
+            writer.start(checkpointLocation=offsets.path).awaitTermination()
 
 
 def stream_feed_pages(
@@ -73,13 +57,13 @@ def stream_feed_pages(
     """Ingest responses as a stream, and return each feed's cursor and the events it added."""
     store = TableStore(spark, output_dir)
     store.starting_from(data_dir, FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
-    backfill(FEED_PAGES, data_dir, store, ingestion.page_writer, batch_count)
+    backfill(FEED_PAGES, data_dir, store, ingestion.page_sink(), batch_count)
     inserted = store.read(batches.JOURNAL).where("outcome = 'inserted'")
     return (
         store.read(FEED_PROGRESS.name)
         .join(inserted.groupBy("feed_name").count(), "feed_name", "left")
         .select("*", *named(inserted_events="coalesce(count, 0)"))
-        .drop("updated_at", "count")
+        .drop("updated_at", "page_seq", "count")
     )
 
 
@@ -91,7 +75,7 @@ def stream_ingest_deliveries(
 ) -> DataFrame:
     """Keep the log and current state up to date from streamed deliveries; summarise every ad."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    backfill(DELIVERIES, data_dir, store, ingestion.delivery_writer, batch_count)
+    backfill(DELIVERIES, data_dir, store, ingestion.delivery_sink(), batch_count)
     return summarise_store(store)
 
 
@@ -103,7 +87,7 @@ def stream_append_events(
 ) -> DataFrame:
     """Append streamed deliveries to the log, and return the events that were added."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS)
-    backfill(DELIVERIES, data_dir, store, ingestion.event_writer, batch_count)
+    backfill(DELIVERIES, data_dir, store, ingestion.event_sink(), batch_count)
     inserted = store.read(batches.APPEND_JOURNAL).where("outcome = 'inserted'")
     arrivals = inserted.selectExpr("delivery_id AS event_id", "arrival_seq")
     return arrivals.join(store.read(FEED_EVENTS.name), "event_id").selectExpr(
@@ -126,9 +110,8 @@ def stream_state_changes(
 ) -> DataFrame:
     """Decide streamed state requests, and return every outcome that was emitted."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    start = store.snapshot().version
-    backfill(STATE_REQUESTS, data_dir, store, ingestion.request_writer, batch_count)
-    return request_outcomes(store.read(batches.REQUEST_OUTCOMES).where(f"batch_no > {start}"))
+    backfill(STATE_REQUESTS, data_dir, store, ingestion.request_sink(), batch_count)
+    return request_outcomes(store.read(batches.REQUEST_OUTCOMES))
 
 
 def stream_open_vacancy_counts(
@@ -139,7 +122,7 @@ def stream_open_vacancy_counts(
 ) -> DataFrame:
     """Follow the log as a stream, and return the live count of open vacancies per employer."""
     store = TableStore(spark, output_dir)
-    backfill(FEED_EVENTS, data_dir, store, vacancies.vacancy_count_writer, batch_count)
+    backfill(FEED_EVENTS, data_dir, store, vacancies.vacancy_count_sink(), batch_count)
     return store.read(vacancies.OPEN_VACANCY_COUNTS)
 
 
@@ -152,6 +135,6 @@ def stream_vacancy_alerts(
     """Follow the log as a stream, and return an alert per saved search and ad that matched."""
     store = TableStore(spark, output_dir)
     questions, catalog = SEARCH_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
-    writer = partial(vacancies.vacancy_alert_writer, searches=SavedSearches(questions, catalog))
-    backfill(FEED_EVENTS, data_dir, store, writer, batch_count)
+    sink = vacancies.vacancy_alert_sink(SavedSearches(questions, catalog))
+    backfill(FEED_EVENTS, data_dir, store, sink, batch_count)
     return store.read(vacancies.VACANCY_ALERTS)

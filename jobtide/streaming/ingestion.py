@@ -5,38 +5,33 @@ Batches are expected to follow their input's sequence column; rows within one ma
 
 from functools import partial
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
-
-from jobtide.plans import batches
+from jobtide.plans import batches, lookups
+from jobtide.session import KEY_TABLE_BATCHES, setting
 from jobtide.sources.store import TableStore
-from jobtide.streaming.sink import transactional_writer
+from jobtide.streaming.sink import Sink
 
 
-def page_writer(pages: DataFrame, store: TableStore, strict: bool = False) -> DataStreamWriter:
+def page_sink(strict: bool = False) -> Sink:
     """Keep the log, the current table and the feed cursors up to date from landed responses."""
-    return transactional_writer(pages, store, "pages", partial(batches.store_pages, strict=strict))
+    return Sink(batches.PAGES, partial(batches.store_pages, strict=strict), _renew_key_tables)
 
 
-def delivery_writer(
-    deliveries: DataFrame, store: TableStore, strict: bool = False
-) -> DataStreamWriter:
+def delivery_sink(strict: bool = False) -> Sink:
     """Keep the log and the current table up to date from deliveries."""
-    apply_batch = partial(batches.store_deliveries, strict=strict)
-    return transactional_writer(deliveries, store, "deliveries", apply_batch)
+    return Sink("deliveries", partial(batches.store_deliveries, strict=strict), _renew_key_tables)
 
 
-def event_writer(
-    deliveries: DataFrame, store: TableStore, strict: bool = False
-) -> DataStreamWriter:
+def event_sink(strict: bool = False) -> Sink:
     """Append deliveries to the log only."""
-    apply_batch = partial(batches.store_events, strict=strict)
-    return transactional_writer(deliveries, store, "events", apply_batch)
+    return Sink("events", partial(batches.store_events, strict=strict), _renew_key_tables)
 
 
-def request_writer(
-    requests: DataFrame, store: TableStore, strict: bool = False
-) -> DataStreamWriter:
+def request_sink(strict: bool = False) -> Sink:
     """Apply state requests to the current table, and record each outcome exactly once."""
-    apply_batch = partial(batches.store_requests, strict=strict)
-    return transactional_writer(requests, store, "requests", apply_batch)
+    return Sink("requests", partial(batches.store_requests, strict=strict), _renew_key_tables)
+
+
+def _renew_key_tables(store: TableStore) -> None:
+    behind = lookups.batches_since_key_tables(store.snapshot())
+    if behind >= setting(store.spark, KEY_TABLE_BATCHES):
+        lookups.write_key_tables(store)

@@ -1,6 +1,7 @@
 """An exactly-once streaming sink into the table store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,27 +9,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobtide.sources.store import TableStore, Transaction
 
 
-def transactional_writer(
-    stream: DataFrame,
-    store: TableStore,
-    name: str,
-    apply_batch: Callable[[Transaction, DataFrame], object],
-) -> DataStreamWriter:
-    """A writer, ready to be given a trigger and started, that commits each micro-batch once.
-
-    Spark offers a batch again if it stopped before noting it as done. The batch's number is
-    committed together with its data, so such a repeat is recognised and skipped. Numbers are kept
-    per query id, as they start again from zero if the checkpoint is lost.
-    """
-
-    def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        position = f"{name}/{query_id}"
-        transaction = store.transaction()
-        if batch_id > transaction.position.get(position, -1):
-            with transaction as tables:
-                apply_batch(tables, batch)
-                tables.position[position] = batch_id
-
-    checkpoint = f"{store.root}/_streams/{name}"
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit_batch)
+@dataclass(frozen=True)
+class Sink:
+    """What a stream does with each micro-batch, and any ``upkeep`` of the store after it."""
+
+    name: str
+    apply_batch: Callable[[Transaction, DataFrame], object]
+    upkeep: Callable[[TableStore], None] | None = None
+
+    def writer(
+        self, stream: DataFrame, store: TableStore, position: Mapping[str, int] | None = None
+    ) -> DataStreamWriter:
+        """A writer, ready to be given a trigger and started, that commits each micro-batch once.
+
+        Spark offers a batch again if it stopped before noting it as done. The batch's number is
+        committed together with its data, so such a repeat is recognised and skipped. Numbers are
+        kept per query id, as they start again from zero if the checkpoint is lost. A caller that
+        resumes by a ``position`` of its own gets that committed instead.
+        """
+
+        def commit_batch(batch: DataFrame, batch_id: int) -> None:
+            query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            query = f"{self.name}/{query_id}"
+            transaction = store.transaction()
+            if batch_id > transaction.position.get(query, -1):
+                with transaction as tables:
+                    self.apply_batch(tables, batch)
+                    tables.position.update(position or {query: batch_id})
+            if self.upkeep:
+                self.upkeep(store)
+
+        writer = stream.writeStream.foreachBatch(commit_batch)
+        return writer.option("checkpointLocation", f"{store.root}/_streams/{self.name}")

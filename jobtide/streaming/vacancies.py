@@ -7,7 +7,6 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from jobtide.functions.expressions import named
 from jobtide.operators.history import versions
@@ -18,8 +17,8 @@ from jobtide.operators.staging import IS_OPEN, with_ad_fields
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
-from jobtide.sources.store import TableStore, Transaction
-from jobtide.streaming.sink import transactional_writer
+from jobtide.sources.store import Transaction
+from jobtide.streaming.sink import Sink
 
 OPEN_VACANCY_COUNTS = "open_vacancy_counts"
 VACANCY_ALERTS = "vacancy_alerts"
@@ -29,17 +28,14 @@ _WATCHED_ADS = "watched_ads"
 _HEAD = ("source_job_id", "event_id", "source_status", "source_updated_at")
 
 
-def vacancy_count_writer(events: DataFrame, store: TableStore) -> DataStreamWriter:
+def vacancy_count_sink() -> Sink:
     """Maintain ``open_vacancy_counts``: open ads and positions per employer that has any."""
-    return transactional_writer(events, store, "vacancy_counts", _update_counts)
+    return Sink("vacancy_counts", _update_counts)
 
 
-def vacancy_alert_writer(
-    events: DataFrame, store: TableStore, searches: SavedSearches
-) -> DataStreamWriter:
+def vacancy_alert_sink(searches: SavedSearches) -> Sink:
     """Add to ``vacancy_alerts`` when an open ad matches a saved search for the first time."""
-    add_alerts = partial(_add_alerts, searches=searches)
-    return transactional_writer(events, store, "vacancy_alerts", add_alerts)
+    return Sink("vacancy_alerts", partial(_add_alerts, searches=searches))
 
 
 class _Advance(NamedTuple):
@@ -74,8 +70,9 @@ def _advance(tables: Transaction, heads: str, events: DataFrame, scratch: Folder
 def _update_counts(tables: Transaction, events: DataFrame) -> None:
     """Withdraw what each changed ad used to add to the counts, and add what it does now."""
     with scratch_folder(tables.spark, "batch") as scratch:
-        _, before, accepted = _advance(tables, _COUNTED_ADS, events, scratch)
-        ads = _read_ads(events, accepted.where("is_latest"), "employer_name", "position_count")
+        scope, before, accepted = _advance(tables, _COUNTED_ADS, events, scratch)
+        latest = accepted.where("is_latest")
+        ads = _read_ads(events, latest, scope, "employer_name", "position_count")
         heads = ads.selectExpr(
             *_HEAD,
             "coalesce(lower(employer_name), 'Unknown') AS employer",
@@ -102,7 +99,7 @@ def _contributions(ads: DataFrame, sign: int) -> DataFrame:
 def _add_alerts(tables: Transaction, events: DataFrame, searches: SavedSearches) -> None:
     with scratch_folder(tables.spark, "batch") as scratch:
         scope, before, accepted = _advance(tables, _WATCHED_ADS, events, scratch)
-        ads = _read_ads(events, accepted.where(IS_OPEN), *SEARCHED_FIELDS)
+        ads = _read_ads(events, accepted.where(IS_OPEN), scope, *SEARCHED_FIELDS)
         alerts = (
             searches.matches(ads, key="event_id")
             .groupBy("question_id", "source_job_id")
@@ -119,6 +116,5 @@ def _add_alerts(tables: Transaction, events: DataFrame, searches: SavedSearches)
         )
 
 
-def _read_ads(events: DataFrame, chosen: DataFrame, *fields: str) -> DataFrame:
-    with_payload = events.join(chosen, "event_id", "left_semi")
-    return with_ad_fields(with_payload, *fields, payload="payload")
+def _read_ads(events: DataFrame, chosen: DataFrame, scope: BatchScope, *fields: str) -> DataFrame:
+    return with_ad_fields(scope.narrow(events, chosen, "event_id"), *fields, payload="payload")

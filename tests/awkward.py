@@ -62,6 +62,15 @@ _EXTRAS = [
     ', "positionCount": -0',
 ]
 _DAMAGED = ['{"title": "cut', "[]", "null", '"text"', "{} x", "{'a': 1}", "", " {} ", '{"a": NaN}']
+_CLAIMED = {
+    "quote": ["we  WORK in\u00a0english", "e", "100%", "analyst we"],
+    "city": ["nord", "Sør ", "unknown"],
+    "employer": ["acme", "Børs", "acme labs"],
+    "role_family": ["other", "Data"],
+    "experience_level": ["Unclear", "senior"],
+    "working_language": ["english", "unclear"],
+    "skills": ["c", "power\tbi", "go", "måvel"],
+}
 
 
 def tables(seed: int = 0) -> dict[str, list[dict]]:
@@ -82,7 +91,10 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "ad_vectors": [
             {"source_job_id": ad, "embedding": _vector(random)} for ad in sorted(set(_JOB_IDS))[2:]
         ],
-        "search_questions": _questions(random),
+        "search_questions": (questions := _questions(random)),
+        "market_questions": _market_questions(random, questions),
+        "draft_answers": _drafts(random, len(questions)),
+        "known_skills": _catalog()[::2],
     }
 
 
@@ -359,3 +371,37 @@ def _questions(random):
         | {"embedding": _vector(random)}
         for number, chosen in enumerate(filters)
     ]
+
+
+def _market_questions(random, questions):
+    return [
+        question
+        | {
+            "question_kind": random.choice(["count", "top", "top", "similar", "pay", None]),
+            "group_by": random.choice([*_CLAIMED, "salary", None]),
+            "top_n": random.choice([None, 0, 1, 3]),
+            "experience_level": random.choice([None] * 6 + ["UNCLEAR", "junior", "Jun"]),
+        }
+        for question in questions
+    ]
+
+
+def _drafts(random, question_count):
+    def claim():
+        field = random.choice(list(_CLAIMED))
+        return {
+            "source_job_id": random.choice([*_JOB_IDS, "absent", None]),
+            "field": random.choice([field] * 9 + ["City", None]),
+            "value": random.choice([*_CLAIMED[field] * 3, " ", None]),
+        }
+
+    return [
+        {
+            "answer_id": number,
+            "question_id": random.choice(
+                [question_count - 1, random.randrange(question_count + 9)]
+            ),
+            "claims": [claim() for _ in range(number % 4)] * (1 + (number % 7 == 0)),
+        }
+        for number in range(300)
+    ] + [{"answer_id": -1, "question_id": 0}, {"answer_id": -2, "question_id": 0, "claims": [None]}]

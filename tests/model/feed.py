@@ -159,25 +159,8 @@ def prepare_payloads(tables):
     return [(row["arrival_seq"], *v.prepare(v.parse(row["payload"]))) for row in rows]
 
 
-def minimise_payloads(tables):
-    return [(seq, text, reason) for seq, text, _, reason in prepare_payloads(tables)]
-
-
 def prepare_minimised(text):
     value = v.parse(text)
     if "contactList" in v.as_object(value):
         return None, None, "not_minimised"
     return v.prepare(value)
-
-
-def validate_payloads(tables):
-    rows = v.in_order(tables["deliveries"], "arrival_seq")
-    return [(row["arrival_seq"], prepare_minimised(row["payload"])[2]) for row in rows]
-
-
-def canonicalise_payloads(tables):
-    return [(e["event_id"], *prepare_minimised(e["payload"])[::2]) for e in tables["feed_events"]]
-
-
-def hash_payloads(tables):
-    return [(e["event_id"], *prepare_minimised(e["payload"])[1:]) for e in tables["feed_events"]]

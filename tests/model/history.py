@@ -2,11 +2,12 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import cache
 from itertools import groupby, pairwise
 
 from tests.model import values as v
 from tests.model.ingestion import CURRENT_ROW, Store
-from tests.model.warehouse import read_ad
+from tests.model.warehouse import facts_of, read_ad
 
 
 def _replay(tables):
@@ -76,6 +77,31 @@ def closed_ad_history(tables):
             )
 
 
+def backfill_market_history(tables):
+    def week_of(event):
+        day = event["source_updated_at"].date()
+        return day - timedelta(day.weekday())
+
+    @cache
+    def values_of(payload):
+        facts = facts_of(read_ad(payload), tables)
+        facts |= {"skill": facts.pop("skills"), "city": facts["city"] or ["UNKNOWN"]}
+        return [("total", "(all)"), *((name, one) for name, many in facts.items() for one in many)]
+
+    timed = [history for history in versions(tables).values() if history[0]["source_updated_at"]]
+    weeks, before = sorted(week_of(event) for history in timed for event in history), {}
+    for days in range(0, (weeks[-1] - weeks[0]).days + 1 if weeks else 0, 7):
+        week, members = weeks[0] + timedelta(days), {}
+        for history in timed:
+            for event in filter(is_open, [e for e in history if week_of(e) <= week][-1:]):
+                for value in values_of(event["payload"]):
+                    members.setdefault(value, set()).add(event["source_job_id"])
+        for value in members | before:
+            now, then = members.get(value, set()), before.get(value, set())
+            yield week, *value, len(now), len(now - then), len(then - now)
+        before = members
+
+
 def payload_field_changes(tables):
     changes, ads = Counter(), defaultdict(set)
     for job_id, history in versions(tables).items():

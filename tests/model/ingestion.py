@@ -155,6 +155,34 @@ def advance_feed_progress(tables):
     return [v.pick(row, _CURSOR) for row in cursors(tables)]
 
 
+def resume_from_feed_progress(tables):
+    def month_of(page):
+        return page["fetched_at"].date().replace(day=1)
+
+    store, progress = Store(tables["feed_events"], tables["current_ads"]), tables["feed_progress"]
+    pages = v.in_order(tables["feed_pages"], "page_seq")
+    for month in sorted(set(map(month_of, pages))):
+        polled = {row["feed_name"]: row["last_successful_poll_at"] for row in progress}
+        found = [page for page in pages if month_of(page) <= month]
+        due = [
+            p for p in found if not (last := polled.get(p["feed_name"])) or p["fetched_at"] > last
+        ]
+        run = {"feed_pages": due, "feed_progress": progress}
+        seen = Counter((page["feed_name"], page["ok"]) for page in feed.pages(run))
+        for row in map(store.deliver, feed.items(run)):
+            words = ("failed" if row["reason"] else row["outcome"], row["operation"])
+            seen.update((row["feed_name"], word) for word in words)
+        progress = cursors(run)
+        for name, own in v.grouped(found, "feed_name").items():
+            cursor = next((row for row in progress if row["feed_name"] == name), {})
+            handled = seen[name, True] + seen[name, False]
+            yield (
+                *(month, name, len(own) - handled, handled, seen[name, False]),
+                *(seen[name, word] for word in "failed inserted duplicate created updated".split()),
+                *(cursor.get("next_url"), cursor.get("last_successful_poll_at")),
+            )
+
+
 def stream_feed_pages(tables):
     rows = after_pages(tables)[1]
     inserted = Counter(row["feed_name"] for row in rows if row["outcome"] == "inserted")

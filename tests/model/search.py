@@ -5,11 +5,12 @@ import math
 from tests.model import history, warehouse
 from tests.model import values as v
 
-_FILTERS = "source_job_id employer municipality keyword working_language skill role_family".split()
+_FILTERS = """source_job_id employer municipality keyword working_language skill role_family
+    experience_level""".split()
 
 
 def _filters(question):
-    return {name: question[name] for name in _FILTERS if question[name] is not None}
+    return {name: question[name] for name in _FILTERS if question.get(name) is not None}
 
 
 def _with_skills(ad, tables):
@@ -31,7 +32,7 @@ def _passes(ad, name, wanted):
     return wanted.lower() in offered
 
 
-def _matching(question, ads):
+def matching(question, ads):
     wanted = _filters(question).items()
     return [ad for ad in ads if all(_passes(ad, name, value) for name, value in wanted)]
 
@@ -45,7 +46,7 @@ def search_open_vacancies(tables):
     return [
         (question["question_id"], *v.pick(ad, "source_job_id title employer_name publication_date"))
         for question in filter(_filters, tables["search_questions"])
-        for ad in _matching(question, ads)
+        for ad in matching(question, ads)
     ]
 
 
@@ -56,7 +57,7 @@ def stream_vacancy_alerts(tables):
             for event in filter(history.is_open, events)
         ]
         for question in filter(_filters, tables["search_questions"]):
-            for ad in _matching(question, ads)[:1]:
+            for ad in matching(question, ads)[:1]:
                 yield question["question_id"], job_id, ad["event_id"], ad["ingested_at"]
 
 
@@ -73,10 +74,41 @@ def retrieve_evidence(tables, use_filters=True):
     ads = _open_ads(tables)
     vectors = {row["source_job_id"]: row["embedding"] for row in tables["ad_vectors"]}
     for question in tables["search_questions"]:
-        ids = [ad["source_job_id"] for ad in (_matching(question, ads) if use_filters else ads)]
+        ids = [ad["source_job_id"] for ad in (matching(question, ads) if use_filters else ads)]
         scored = sorted((-cosine(question["embedding"], vectors.get(ad)), ad) for ad in ids)
         best = [(ad, -score) for score, ad in scored[:5] if -score >= 0.5]
         for rank, evidence in enumerate(best, start=1):
             yield question["question_id"], rank, *evidence, False
         if not best:
             yield question["question_id"], 0, None, None, True
+
+
+def _verdict(claim, ad, question):
+    if not ad:
+        return "unknown_ad"
+    if not ad["open"]:
+        return "closed_ad"
+    if not question or not matching(question, [ad]):
+        return "off_question"
+    value = (v.clean(claim["value"]) or "").lower()
+    if claim["field"] == "quote":
+        holds = any(value in (text or "").lower() for text in v.pick(ad, "title description"))
+    else:
+        holds = value in map(str.lower, ad["facts"].get(claim["field"], []))
+    return "supported" if value and holds else "unsupported"
+
+
+def detect_unsupported_answers(tables):
+    ads = {ad["source_job_id"]: ad for ad in warehouse.described_ads(tables)}
+    questions = {question["question_id"]: question for question in tables["market_questions"]}
+    for draft in tables["draft_answers"]:
+        verdicts = [
+            _verdict(
+                claim,
+                claim and ads.get(claim["source_job_id"]),
+                questions.get(draft["question_id"]),
+            )
+            for claim in draft["claims"] or []
+        ]
+        share = verdicts.count("supported") / len(verdicts) if verdicts else None
+        yield draft["answer_id"], draft["question_id"], verdicts, share, share == 1

@@ -37,7 +37,8 @@ _LANGUAGES = {
 
 
 def _label(text, patterns):
-    return next(name for name, p in patterns.items() if regex.search(p, (text or "").lower()))
+    folded = "".join(character.lower()[0] for character in text or "")
+    return next(name for name, pattern in patterns.items() if regex.search(pattern, folded))
 
 
 def read_ad(payload):
@@ -207,6 +208,43 @@ def build_warehouse(tables):
         )
 
 
+def described_ads(tables):
+    """Each ad with the values of its six facts."""
+    names = {row[0]: row[2] for row in dim_employers(tables)}
+    for ad in ads(tables):
+        employer = names.get(ad["employer_key"])
+        facts = facts_of(ad, tables) | {"employer": [employer] if employer else []}
+        facts["city"] = [city for city in facts["city"] if city != "UNKNOWN"]
+        yield ad | {"employer": employer, "skills": facts["skills"], "facts": facts}
+
+
+def facts_of(ad, tables):
+    return {
+        "city": sorted({place[3] for place in ad["places"]}),
+        "skills": sorted({skill[1] for skill in skills_in(ad, tables["skill_catalog"])}),
+        **{name: [ad[name]] for name in LABEL_NAMES},
+    }
+
+
+def redact(text):
+    if text is None:
+        return None, 0
+    text, emails = regex.subn(r"(?a)[\w.%+-]+@[A-Za-z\d-]+(\.[A-Za-z\d-]+)+", "[email]", text)
+    text, phones = regex.subn(r"(?a)\+\d( ?\d){7,}", "[phone]", text)
+    return text, emails + phones
+
+
+def publish_open_vacancies(tables):
+    for ad in (ad for ad in described_ads(tables) if ad["open"]):
+        (*texts, url), counts = zip(
+            *map(redact, v.pick(ad, "title description employer source_url"))
+        )
+        yield (
+            *(ad["source_job_id"], *texts, ad["facts"]["city"], *map(ad.get, LABEL_NAMES)),
+            *(*v.pick(ad, "skills publication_date expiry_date"), url, sum(counts)),
+        )
+
+
 def hand_labels(tables):
     return {row["source_job_id"]: row for row in v.in_order(tables["ad_labels"], "label_id")}
 

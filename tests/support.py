@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobtide.plans import equivalent_sql
@@ -25,6 +26,8 @@ MADE_UP_EMAIL = "kim.madeup@mail.example"
 
 
 def sample_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -58,6 +61,13 @@ def tuples(result) -> list[tuple]:
     return [tuple(row.values()) for row in dicts(result)]
 
 
+def stored_rows(store, skipped=()) -> dict[str, list[str]]:
+    """Every table of a store, without the clock time at which cursors were written."""
+    tables = store.snapshot()
+    names = (name for name in tables.table_names if name not in skipped)
+    return {name: sorted(map(str, dicts(tables.read(name).drop("updated_at")))) for name in names}
+
+
 def assert_same_rows(actual, expected):
     """Compare as multisets, allowing for the last digits of floats."""
 

@@ -68,7 +68,8 @@ def decided(spark):
     ]
     log, requests = frame(spark, FEED_EVENTS, events), frame(spark, STATE_REQUESTS, asked[::-1])
     scope = BatchScope(len(asked))
-    decisions = current_state.decide_requests(requests, log, frame(spark, CURRENT_ADS, []), scope)
+    stored = current_state.incumbents(frame(spark, CURRENT_ADS, []), log, scope)
+    decisions = current_state.decide_requests(requests, log, stored, scope)
     rows = current_state.changed_rows(decisions, log)
     return [grouped(dicts(t), "source_job_id") for t in (decisions.orderBy("request_seq"), rows)]
 

@@ -6,8 +6,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from jobtide.errors import RejectedInputError
-from jobtide.plans import batches, ingestion, quality, refresh
+from jobtide.errors import JobtideError, RejectedInputError
+from jobtide.plans import batches, history, incremental, ingestion, quality, refresh
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import DELIVERIES, FEED_EVENTS, FEED_PROGRESS
 from tests.model.ingestion import after_deliveries
@@ -23,6 +23,7 @@ from tests.support import (
     job_name,
     page,
     read_tables,
+    stored_rows,
     tuples,
     write_tables,
 )
@@ -188,11 +189,47 @@ def test_a_failed_refresh_is_recorded_safely_and_its_retry_doubles_nothing(
         refresh.scheduled_refresh(spark, data_dir, store.root)
     assert quality.STORE_CHECKS not in store.snapshot().table_names
 
-    refresh.scheduled_refresh(spark, data_dir, store.root)
+    steady = TableStore(spark, str(tmp_path / "steady"))
+    counts = [tuples(refresh.scheduled_refresh(spark, data_dir, s.root)) for s in (store, steady)]
+    assert counts[0] == counts[1]
+    assert stored_rows(store, [refresh.PIPELINE_RUNS]) == stored_rows(
+        steady, [refresh.PIPELINE_RUNS]
+    )
     failed, retried = dicts(store.read(refresh.PIPELINE_RUNS).orderBy("started_at"))
     assert failed["error_message"] == "The warehouse stage failed: ValueError"
     assert (failed["run_status"], failed["records_inserted"]) == ("failed", 2)
-    assert (retried["run_status"], retried["records_inserted"]) == ("succeeded", 0)
+    assert (retried["run_status"], retried["records_inserted"]) == ("succeeded", 2)
     sizes = {name: store.read(name).count() for name in ("feed_events", "quarantine", "job_ads")}
     assert sizes == {"feed_events": 2, "quarantine": 3, "job_ads": 1}
     assert MADE_UP_EMAIL not in everything_written(store)
+
+    [later] = dicts(refresh.scheduled_refresh(spark, data_dir, store.root))
+    assert later["records_received"] == 0 and store.read(batches.JOURNAL).count() == 3
+
+
+def test_repeating_a_run_meets_only_the_failures_after_the_last_success(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "data", feed_pages=PAGES)
+    runs, states = [], []
+    for _ in range(2):
+        runs += tuples(incremental.ingest_new_pages(spark, data_dir, store.root))
+        states.append(stored_rows(store, [incremental.FEED_RUNS]))
+    assert [run[:9] for run in runs] == [
+        ("main", 0, 3, 2, 1, 2, 0, 1, 1), ("main", 1, 2, 2, *[0] * 5)
+    ]
+    assert states[0] == states[1] and store.read(incremental.FEED_RUNS).count() == 2
+    assert MADE_UP_EMAIL not in everything_written(store)
+
+
+def test_verification_never_loads_over_a_live_log(spark, store, tmp_path):
+    data_dir = write_tables(tmp_path / "data", deliveries=[delivery(1, "e")])
+    ingestion.append_source_events(spark, data_dir, store.root)
+    with pytest.raises(JobtideError, match="in use"):
+        quality.verify_ingestion_store(spark, data_dir, store.root)
+    assert store.read("feed_events").count() == 1
+
+
+def test_history_can_be_asked_for_single_ads(spark, data_dirs):
+    whole = tuples(history.event_history(spark, data_dirs["awkward"]))
+    chosen = history.event_history(spark, data_dirs["awkward"], job_ids=["busy", "😀", "absent"])
+    assert_same_rows(tuples(chosen), [row for row in whole if row[1] in ("busy", "😀")])
+    assert 0 < chosen.count() < len(whole)

@@ -2,7 +2,17 @@
 
 import pytest
 
-from jobtide.plans import feed, history, ingestion, learning, quality, refresh, search, warehouse
+from jobtide.plans import (
+    feed,
+    history,
+    incremental,
+    ingestion,
+    learning,
+    quality,
+    refresh,
+    search,
+    warehouse,
+)
 from jobtide.streaming import backfill
 from tests.model import feed as feed_model
 from tests.model import history as history_model
@@ -20,10 +30,6 @@ MODELS = {
     feed.feed_poll_health: feed_model.feed_poll_health,
     feed.feed_page_chains: feed_model.feed_page_chains,
     feed.prepare_payloads: feed_model.prepare_payloads,
-    feed.minimise_payloads: feed_model.minimise_payloads,
-    feed.validate_payloads: feed_model.validate_payloads,
-    feed.canonicalise_payloads: feed_model.canonicalise_payloads,
-    feed.hash_payloads: feed_model.hash_payloads,
     ingestion.ingest_feed_pages: ingestion_model.ingest_feed_pages,
     ingestion.ingest_deliveries: ingestion_model.ingest_deliveries,
     ingestion.resume_interrupted_ingest: ingestion_model.resume_interrupted_ingest,
@@ -32,6 +38,8 @@ MODELS = {
     ingestion.state_change_outcomes: ingestion_model.state_change_outcomes,
     ingestion.redelivery_conflicts: ingestion_model.redelivery_conflicts,
     ingestion.run_metrics: ingestion_model.run_metrics,
+    incremental.resume_from_feed_progress: ingestion_model.resume_from_feed_progress,
+    history.backfill_market_history: history_model.backfill_market_history,
     history.replay_current_ads: history_model.replay_current_ads,
     history.reconcile_current_ads: history_model.reconcile_current_ads,
     history.open_vacancies_by_day: history_model.open_vacancies_by_day,
@@ -57,9 +65,11 @@ MODELS = {
     warehouse.classify_ads_by_rules: warehouse_model.classify_ads_by_rules,
     warehouse.role_location_summary: warehouse_model.role_location_summary,
     warehouse.coverage_report: warehouse_model.coverage_report,
+    warehouse.publish_open_vacancies: warehouse_model.publish_open_vacancies,
     learning.evaluate_rule_labels: warehouse_model.evaluate_rule_labels,
     search.search_open_vacancies: search_model.search_open_vacancies,
     search.retrieve_evidence: search_model.retrieve_evidence,
+    search.detect_unsupported_answers: search_model.detect_unsupported_answers,
     backfill.stream_feed_pages: ingestion_model.stream_feed_pages,
     backfill.stream_ingest_deliveries: ingestion_model.ingest_deliveries,
     backfill.stream_append_events: ingestion_model.stream_append_events,

@@ -22,20 +22,15 @@ def keys(spark, count):
     return spark.range(count).selectExpr("string(id) AS key")
 
 
-@pytest.mark.parametrize(("budget", "rows_left"), [(64_000, 1_000), (6_400, 1_000), (640, 20_000)])
-def test_narrowing_keeps_every_row_of_the_batch(spark, budget, rows_left):
+@pytest.mark.parametrize("budget", [64_000, 640])
+def test_narrowing_keeps_just_the_rows_of_the_batch(spark, budget):
     session = session_with(spark, {BROADCAST_BYTES: budget})
     narrowed = BatchScope(1_000).narrow(keys(session, 20_000), keys(session, 1_000), "key")
-    assert {int(key) for (key,) in tuples(narrowed)} == set(range(rows_left))
-
-
-def test_a_full_bloom_filter_stops_five_rows_in_six(spark):
-    passed = joins._bloom_filtered(keys(spark, 76_000), keys(spark, 16_000), "key", blocks=1_000)
-    assert 0 <= passed.count() - 16_000 < 60_000 / 6
+    assert {int(key) for (key,) in tuples(narrowed)} == set(range(1_000))
 
 
 @pytest.mark.parametrize("ingest", MODELS, ids=job_name)
-def test_results_are_the_same_for_batches_that_need_a_bloom_filter(spark, data_dirs, ingest):
+def test_results_are_the_same_for_batches_around_the_broadcast_limit(spark, data_dirs, ingest):
     result = ingest(session_with(spark, {BROADCAST_BYTES: 1_024}), data_dirs["awkward"])
     assert_same_rows(tuples(result), MODELS[ingest](read_tables(data_dirs["awkward"])))
 

@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
+from jobtide.operators.learning import TextClassifier
 from jobtide.plans import learning
 from jobtide.sources.store import TableStore
 from tests.model import warehouse as model
-from tests.support import dicts, job_name, read_tables, sample_dir, tuples, write_tables
+from tests.support import current_ad, dicts, job_name, read_tables, sample_dir, tuples, write_tables
 
 # By how much each job must beat the commonest label given 150 training ads, and the accuracy it
 # must reach given 1,500.
@@ -93,6 +94,46 @@ def test_without_training_ads_nothing_is_predicted(spark, data_dirs, tmp_path):
     assert {row[1:] for row in rows} == {("unlabelled", None, None, "inferred")}
 
 
+def test_the_least_telling_of_very_many_words_still_decides(spark):
+    def ads(count, label, features):
+        ids = spark.range(count).selectExpr(f"'{label}{count}-' || id AS source_job_id")
+        return ids.selectExpr("*", f"{features} AS features", f"'{label}' AS label")
+
+    many = "transform(sequence(1, 21000), n -> 'strong' || n)"
+    examples = ads(8, "a", many).union(ads(5, "b", "array('weak')")).union(
+        ads(7, "b", "array('x')")
+    )
+    model = TextClassifier.fit(examples.union(ads(30, "c", "array('x')")))
+    asked = ads(1, "weak", "array('weak')").union(ads(1, "none", "array('unseen')"))
+    assert model.weights.count() > 21_000
+    assert dict(tuples(model.predict(asked).select("label", "prediction")))["weak"] == "b"
+    assert len({row["confidence"] for row in dicts(model.predict(asked))}) == 2
+
+
+def test_more_than_a_hundred_labels_are_learned(spark):
+    examples = spark.range(505, numPartitions=2).selectExpr(
+        "id AS source_job_id", "string(id % 101) AS label", "array('word' || label) AS features"
+    )
+    predictions = dicts(TextClassifier.fit(examples).predict(examples))
+    assert sum(row["prediction"] == row["label"] for row in predictions) > 0.9 * 505
+
+
+def test_a_skill_of_many_words_is_discovered(spark, tmp_path):
+    known, long_name = ["Alpha", "Beta Flow", "Gamma", "Delta"], "Grand Unified Data Mesh Kit"
+    names = [*known, long_name] * 2
+    texts = [f"Tools: {a}, {b} and {c}." for a, b, c in zip(names, names[1:], names[2:])]
+    data_dir = write_tables(
+        tmp_path,
+        current_ads=[current_ad(str(n), description=text) for n, text in enumerate(texts)],
+        known_skills=[{"skill_id": 1, "canonical_skill_name": name} for name in known],
+        skill_catalog=[{"skill_id": 1, "canonical_skill_name": long_name}],
+    )
+    best = dicts(learning.evaluate_skill_discovery(spark, data_dir))[0]
+    assert (best["spelling"], best["catalog_name"], best["verdict"]) == (
+        long_name, long_name, "propose"
+    )
+
+
 def test_skills_removed_from_the_catalogue_are_discovered_again(spark, tmp_path):
     tables = read_tables(sample_dir("sf0.01"))
     removed = tables["skill_catalog"][::4]

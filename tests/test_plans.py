@@ -1,17 +1,17 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from functools import partial
 
 import pytest
 
-from jobtide.operators import dimensions, marts
+from jobtide.operators import dimensions, history, marts
 from jobtide.operators.joins import BatchScope
 from jobtide.plans import demand, feed, ingestion, market, search, warehouse
-from jobtide.sources import scans
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import TableStore
-from jobtide.sources.tables import DELIVERIES, FEED_EVENTS
-from tests.support import assert_same_rows, job_name, sample_dir, session_with, tuples
+from jobtide.sources.tables import FEED_EVENTS
+from tests.support import job_name, sample_dir, session_with, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -54,14 +54,18 @@ def test_raw_input_is_parsed_once_and_before_any_shuffle(plan, job):
     assert "Exchange" not in below_parser
 
 
-@pytest.mark.parametrize("table", [DELIVERIES, FEED_EVENTS], ids=lambda table: table.name)
-def test_one_row_group_is_spread_whole_and_raw_rows_without_a_shuffle(spark, monkeypatch, table):
-    monkeypatch.setattr(scans, "MIN_ROWS_PER_TASK", 1)
-    rows = table.read(spark, sample_dir("sf0.01"), for_parsing=True)
-    assert_same_rows(tuples(rows), tuples(table.read(spark, sample_dir("sf0.01"))))
-    busy_tasks = rows.selectExpr("spark_partition_id()").distinct().count()
-    assert busy_tasks == min(spark.sparkContext.defaultParallelism, 16)
-    assert not (table.is_raw and "Exchange" in plan_of(rows))
+def test_chosen_ads_are_picked_out_before_their_payloads_are_parsed(plan):
+    text = plan(partial(warehouse.stage_job_ads, job_ids=["wanted"]))
+    assert "EqualTo(source_job_id,wanted)" in text
+
+
+def test_a_replay_shuffles_no_payload(plan):
+    text = plan(
+        lambda session, data_dir: history.replay_current(FEED_EVENTS.read(session, data_dir))
+    )
+    join, *_, scan = re.findall(r"(?m)^[ +-]*(\w*Join|\w*Exchange|FileScan)(.*)", text)
+    assert join[0] == "BroadcastHashJoin" and "payload:string" in scan[1]
+    assert "SortMergeJoin" not in text and text.count("payload:string") == 1
 
 
 def test_a_small_batch_narrows_the_stored_tables_and_reads_none_of_their_payloads(plan):

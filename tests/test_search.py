@@ -1,16 +1,20 @@
 """Saved searches at scale, approximate retrieval and grounded answers."""
 
+from collections import Counter
+
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from jobtide.operators import answers
-from jobtide.operators import search as search_operators
+from jobtide.operators.vector_index import ClusteredAds
 from jobtide.plans import search
+from jobtide.sources.store import TableStore
 from tests.model import search as model
+from tests.model import warehouse as warehouse_model
 from tests.model.values import grouped
 from tests.support import (
     MADE_UP_EMAIL,
-    assert_same_rows,
     current_ad,
     dicts,
     job_name,
@@ -39,15 +43,63 @@ def test_approximate_search_finds_nine_in_ten_with_true_similarities(job, data_d
 
 
 @pytest.mark.parametrize("job", [search.grounded_answers], ids=job_name)
-def test_answers_cite_only_retrieved_ads_and_refuse_without_any(job, data_dir, result):
-    evidence = grouped(model.retrieve_evidence(read_tables(data_dir)), lambda row: row[0])
+def test_answers_cite_only_retrieved_ads_of_the_level_asked_for(job, data_dir, result):
+    tables = read_tables(data_dir)
+    levels = ("graduate", "junior", "early career", "senior", "mid-level")
+    questions = [
+        row | {"experience_level": next((x for x in levels if x in row["question_text"]), None)}
+        for row in tables["search_questions"]
+    ]
+    retrieved = model.retrieve_evidence(tables | {"search_questions": questions})
+    evidence = grouped(retrieved, lambda row: row[0])
     assert sorted(result["question_id"].to_pylist()) == sorted(evidence)
     for row in dicts(result):
-        retrieved = {ad for _, rank, ad, *_ in evidence[row["question_id"]] if rank}
-        assert set(row["cited_job_ids"]) <= retrieved
+        assert set(row["cited_job_ids"]) <= {ad for _, _, ad, *_ in evidence[row["question_id"]]}
         assert row["answered"] == bool(row["cited_job_ids"]) == (row["answer"] != answers.REFUSAL)
         assert all(f"[{ad}]" in row["answer"] for ad in row["cited_job_ids"])
-        assert row["faithfulness"] == (1.0 if row["answered"] else None)
+        if row["answered"]:
+            assert (0 < row["faithfulness"] < 1) == ("(does not mention" in row["answer"])
+
+
+@pytest.mark.parametrize("job", [search.answer_market_questions], ids=job_name)
+def test_counts_and_rankings_cover_all_matching_ads(job, data_dir, result):
+    tables = read_tables(data_dir)
+    ads = [ad for ad in warehouse_model.described_ads(tables) if ad["open"]]
+    questions = sorted(tables["market_questions"], key=lambda question: question["question_id"])
+    for question, row in zip(questions, dicts(result), strict=True):
+        kind, fact, found = question["question_kind"], question["group_by"], model.matching(
+            question, ads
+        )
+        assert set(row["cited_job_ids"]) <= {ad["source_job_id"] for ad in found}
+        if kind == "count":
+            assert (row["ad_count"], len(row["cited_job_ids"])) == (len(found), min(len(found), 5))
+        elif kind == "top" and fact in ads[0]["facts"]:
+            counts = Counter(sorted(value for ad in found for value in ad["facts"][fact]))
+            limit = 5 if question["top_n"] is None else question["top_n"]
+            assert [
+                tuple(top.values()) for top in row["top_values"]
+            ] == counts.most_common()[:limit]
+        elif kind != "similar":
+            assert row["refusal_reason"] == "unsupported_question"
+
+
+def test_recall_holds_beyond_the_trial_questions_in_a_large_corpus(spark):
+    random = np.random.default_rng(0)
+    topics = random.normal(size=(300, 32))
+    vectors = topics[random.integers(300, size=60_500)] + random.normal(size=(60_500, 32)) * 0.8
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+    asked, offered = vectors[:500], vectors[500:]
+    ads = pa.table({"source_job_id": np.arange(60_000).astype(str), "embedding": list(offered)})
+    questions = pa.table({"question_id": np.arange(500), "embedding": list(asked)})
+    index = ClusteredAds(spark.createDataFrame(ads))
+    found = tuples(index.search(spark.createDataFrame(questions), trial_questions=50))
+    exact = {
+        (question, str(ad))
+        for question, similarities in enumerate(asked @ offered.T)
+        for ad in np.argpartition(similarities, -5)[-5:]
+        if similarities[ad] >= 0.5
+    }
+    assert len(exact & {row[:2] for row in found}) >= 0.9 * len(exact) > 2_000
 
 
 def test_approximate_search_does_not_depend_on_partitioning(spark, data_dirs):
@@ -59,48 +111,67 @@ def test_approximate_search_does_not_depend_on_partitioning(spark, data_dirs):
     assert first == second
 
 
-def test_searches_match_alike_with_too_many_keywords_to_list(spark, data_dirs, monkeypatch):
-    monkeypatch.setattr(search_operators, "MAX_LISTED_FRAGMENTS", 1)
-    matches = search.search_open_vacancies(spark, data_dirs["awkward"])
-    assert_same_rows(
-        tuples(matches), model.search_open_vacancies(read_tables(data_dirs["awkward"]))
-    )
-
-
-def test_an_answer_quotes_the_relevant_sentence_but_never_contact_data(spark, tmp_path):
-    description = f"Ask {MADE_UP_EMAIL} about ferry dashboards.<p>Build dashboards in SQL.</p>"
-    texts = ["Which jobs deal with ferry dashboards?", "What will salaries be in ten years?"]
+@pytest.fixture(scope="module")
+def answers_by_wording(spark, tmp_path_factory):
+    description = f"Build ferry dashboards for {MADE_UP_EMAIL}.<p>We use SQL.</p>"
+    texts = [
+        "Which senior jobs deal with ferry dashboards using SQL?",
+        "Which graduate jobs deal with ferry dashboards using SQL?",
+        "Which senior jobs deal with payment flows using SQL?",
+        "What will salaries be in ten years?",
+        "How many senior vacancies are open?",
+        "How many vacancies pay a million?",
+        "Which skills are most requested for Data Engineers?",
+    ]
+    titles = {
+        "a": "Senior Data Engineer", "b": "Senior Data Engineer, Go", "c": "Senior Go Analyst"
+    }
     data_dir = write_tables(
-        tmp_path,
-        current_ads=[current_ad(ad, title="Analyst", description=description) for ad in "ab"],
-        ad_vectors=[{"source_job_id": ad, "embedding": [1.0, 0.0]} for ad in "ab"],
-        skill_catalog=[{"skill_id": 1, "canonical_skill_name": "SQL"}],
+        tmp_path_factory.mktemp("questions"),
+        current_ads=[current_ad(ad, title=t, description=description) for ad, t in titles.items()],
+        ad_vectors=[{"source_job_id": "a", "embedding": [1.0, 0.0]}],
+        skill_catalog=[
+            {"skill_id": len(name), "canonical_skill_name": name} for name in ("SQL", "Go")
+        ],
         search_questions=[
             {"question_id": n, "question_text": text, "embedding": [1.0, 0.1]}
             for n, text in enumerate(texts)
         ],
     )
-    answered, refused = dicts(search.grounded_answers(spark, data_dir).orderBy("question_id"))
-    assert answered["answer"].splitlines() == [
-        'Analyst: "Build dashboards in SQL." [a] mentions ferry, dashboards',
-        'Analyst: "Build dashboards in SQL." [b] mentions ferry, dashboards',
+    return dicts(search.grounded_answers(spark, data_dir))
+
+
+def test_an_answer_quotes_the_relevant_sentence_but_never_contact_data(answers_by_wording):
+    supported = answers_by_wording[0]
+    assert supported["answer"] == 'Senior Data Engineer "Build ferry dashboards for [email]." [a]'
+    assert supported["faithfulness"] == 1
+
+
+def test_unmet_conditions_are_refused_or_marked_down(answers_by_wording):
+    _, graduate, other_topic, off_topic, _, salary_count, _ = answers_by_wording
+    assert graduate["refusal_reason"] == "no_evidence"
+    assert other_topic["answer"].endswith("[a] (does not mention payment, flows)")
+    assert other_topic["faithfulness"] == pytest.approx(2 / 3, abs=1e-4)
+    assert off_topic["refusal_reason"] == salary_count["refusal_reason"] == "weak_support"
+
+
+def test_counts_and_rankings_are_recognised_by_their_wording(answers_by_wording):
+    count, ranking = answers_by_wording[4], answers_by_wording[6]
+    assert (count["ad_count"], count["cited_job_ids"]) == (3, ["a", "b", "c"])
+    assert ranking["answer"].splitlines() == [
+        "Matching open vacancies: 2",
+        "SQL: 2, such as [a]",
+        "Go: 1, such as [b]",
     ]
-    assert answered["common_skills"] == ["SQL"]
-    assert not refused["answered"] and refused["refusal_reason"]
 
 
-def test_claims_that_their_ad_does_not_support_score_low(spark):
-    # The claims are made up for the test.
-    claims = {
-        "source_job_id": ["a", "a", "absent"],
-        "claim": ["Acme analyst", "Acme pays a million", "Acme analyst"],
-    }
-    ads = {
-        "source_job_id": ["a"],
-        "title": ["Analyst"],
-        "employer_name": ["Acme"],
-        "description": [""],
-        "skills": [["SQL"]],
-    }
-    scored = answers.score_claims(*(spark.createDataFrame(pa.table(t)) for t in (claims, ads)))
-    assert sorted(row["support"] for row in dicts(scored)) == [0.0, 0.25, 1.0]
+def test_the_evaluation_of_drafts_is_recorded(spark, data_dirs, tmp_path):
+    judged = dicts(search.detect_unsupported_answers(spark, data_dirs["awkward"], str(tmp_path)))
+    verdicts = Counter(verdict for row in judged for verdict in row["claim_verdicts"])
+    assert dicts(TableStore(spark, str(tmp_path)).read(search.ANSWER_EVALUATION)) == [
+        {
+            "answer_count": len(judged),
+            "accepted_share": sum(row["accepted"] for row in judged) / len(judged),
+            **{f"{verdict}_claims": count for verdict, count in verdicts.items()},
+        }
+    ]

@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from jobtide.errors import ConcurrentCommitError, JobtideError
-from jobtide.sources import store as store_module
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import FEED_EVENTS
@@ -57,14 +56,17 @@ def test_the_newest_of_many_commits_is_found(store):
             pass
 
 
-def test_the_latest_upsert_wins_also_after_upserts_are_merged(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 2)
+def test_the_latest_upsert_wins_and_later_changes_can_be_read_alone(spark, store):
     expected = {}
     for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": 3}, {"a": 4}):
         with store.transaction() as tables:
             tables.upsert("rows", pairs(spark, **changes), ["key"])
         expected |= changes
         assert sorted(tuples(store.read("rows"))) == sorted(expected.items())
+    assert sorted(tuples(store.snapshot().changes_since("rows", 2))) == [("a", 4), ("b", 3)]
+    with store.transaction() as tables:
+        tables.compact("rows")
+    assert store.snapshot().changes_since("rows", 2) is None
 
 
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):

@@ -1,15 +1,63 @@
 """Each micro-batch is committed exactly once, wherever a stream stops."""
 
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from jobtide.errors import RejectedInputError
+from jobtide.plans import batches
 from jobtide.sources.store import TableStore, Transaction
-from jobtide.sources.tables import STATE_REQUESTS
+from jobtide.sources.tables import FEED_EVENTS, STATE_REQUESTS
 from jobtide.streaming import backfill
-from jobtide.streaming.sink import transactional_writer
-from tests.support import day, frame, job_name, tuples, write_tables
+from jobtide.streaming.sink import Sink
+from tests.support import (
+    MADE_UP_EMAIL,
+    day,
+    delivery,
+    dicts,
+    frame,
+    item,
+    job_name,
+    page,
+    stored_rows,
+    tuples,
+    write_tables,
+)
+
+STREAM_JOBS = [
+    backfill.stream_feed_pages,
+    backfill.stream_ingest_deliveries,
+    backfill.stream_append_events,
+    backfill.stream_state_changes,
+    backfill.stream_open_vacancy_counts,
+    backfill.stream_vacancy_alerts,
+]
+
+# Source days and employers. The stale and the untimed event must lose whenever they are seen.
+EVENTS = [
+    {
+        "event_id": event_id,
+        "source_event_id": f"logged-{event_id}",
+        "source_job_id": "ad",
+        "source_status": "ACTIVE",
+        "source_updated_at": day(updated),
+        "ingested_at": day(9),
+        "payload": json.dumps({"employer": {"name": employer}}),
+    }
+    for event_id, (updated, employer) in enumerate([(5, "A"), (1, "B"), (None, "B"), (6, "C")])
+]
+INPUTS = {
+    "feed_events": EVENTS,
+    "search_questions": [{"question_id": ord(name), "employer": name} for name in "ABC"],
+    "feed_pages": [page(n, [item(f"e{n % 3}", updated=n)], link=f"?p={n}") for n in (2, 4, 6, 8)],
+    "deliveries": [delivery(n, f"e{n % 3}", updated=n) for n in (2, 4, 6, 8)],
+    "state_requests": [
+        {"request_seq": 2 * n, "source_job_id": "ad", "candidate_event_id": n} for n in range(4)
+    ],
+}
 
 
 class Pipeline:
@@ -28,7 +76,7 @@ class Pipeline:
 
     def catch_up(self, **options):
         stream = STATE_REQUESTS.stream(self.spark, self.landing)
-        writer = transactional_writer(stream, self.store, "test", self.append)
+        writer = Sink("test", self.append).writer(stream, self.store)
         writer.trigger(availableNow=True).start(**options).awaitTermination()
 
     def seen(self):
@@ -63,35 +111,84 @@ def test_a_stop_on_either_side_of_the_commit_loses_and_doubles_nothing(
     assert pipeline.seen() == [1, 2]
 
 
-def test_a_new_checkpoint_is_not_mistaken_for_batches_already_done(pipeline, tmp_path):
+def test_a_new_checkpoint_offers_every_file_to_the_sink_again(pipeline, tmp_path):
     pipeline.catch_up(checkpointLocation=str(tmp_path / "new-checkpoint"))
-    assert 2 in pipeline.seen()
+    assert pipeline.seen() == [1, 1, 2]
 
 
-@pytest.mark.parametrize(
-    "stream_job", [
-        backfill.stream_open_vacancy_counts,
-        backfill.stream_vacancy_alerts,
-    ], ids=job_name
-)
-def test_a_view_is_unchanged_by_seeing_the_log_again_in_other_batches(spark, tmp_path, stream_job):
-    # The stale and the untimed event must lose again, though they precede the current one.
-    history = [(5, "First"), (1, "Second"), (None, "Second"), (6, "First")]
-    events = [
-        {
-            "event_id": event_id,
-            "source_job_id": "ad",
-            "source_status": "ACTIVE",
-            "source_updated_at": day(updated),
-            "ingested_at": day(9),
-            "payload": json.dumps({"employer": {"name": employer}}),
-        }
-        for event_id, (updated, employer) in enumerate(history)
-    ]
-    questions = [{"question_id": 1, "employer": "First"}, {"question_id": 2, "employer": "Second"}]
-    data_dir = write_tables(tmp_path / "data", feed_events=events, search_questions=questions)
+@pytest.mark.parametrize("stream_job", STREAM_JOBS, ids=job_name)
+def test_a_job_stopped_in_its_second_batch_ends_as_if_never_stopped(
+    spark, tmp_path, monkeypatch, stream_job
+):
+    data_dir = write_tables(tmp_path / "data", **INPUTS)
+    steady, stopped = (TableStore(spark, str(tmp_path / name)) for name in ("steady", "stopped"))
+    commit = Transaction.__exit__
+
+    def crash_after_first_batch(transaction, *error):
+        if stopped.snapshot().position:
+            raise ConnectionError
+        commit(transaction, *error)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Transaction, "__exit__", crash_after_first_batch)
+        stream_job(spark, data_dir, stopped.root, 2)
+    resumed = sorted(tuples(stream_job(spark, data_dir, stopped.root, 1)))
+    assert resumed == sorted(tuples(stream_job(spark, data_dir, steady.root, 2))) != []
+    assert stored_rows(stopped) == stored_rows(steady)
+
+    stream_job(spark, data_dir, stopped.root)
+    assert stopped.snapshot().version == steady.snapshot().version
+
+
+@pytest.mark.parametrize("stream_job", STREAM_JOBS[3:], ids=job_name)
+def test_the_same_rows_from_another_folder_change_nothing(spark, tmp_path, stream_job):
     first, again = (
-        tuples(stream_job(spark, data_dir, str(tmp_path / "store"), batch_count))
-        for batch_count in (1, 4)
+        stream_job(spark, write_tables(tmp_path / name, **INPUTS), str(tmp_path / "store"), count)
+        for name, count in (("first", 1), ("again", 3))
     )
-    assert len(first) == 1 and again == first
+    assert sorted(tuples(again)) == sorted(tuples(first)) != []
+
+
+def test_a_page_that_lands_late_is_stored_but_does_not_rewind_its_cursor(spark, tmp_path):
+    store, pages = TableStore(spark, str(tmp_path / "store")), INPUTS["feed_pages"]
+    for landed in (pages[-1:], [page(1, [item("late")], link="?p=1"), *pages[-1:]]):
+        result = backfill.stream_feed_pages(
+            spark, write_tables(tmp_path, feed_pages=landed), store.root, 1
+        )
+    with store.transaction() as tables:
+        batches.store_pages(tables, spark.read.parquet(f"{tmp_path}/feed_pages.parquet").limit(1))
+    assert dicts(result)[0]["inserted_events"] == 2
+    assert dicts(store.read("feed_progress"))[0]["next_url"].endswith("?p=8")
+
+
+def test_a_view_can_follow_the_log_of_another_store(spark, tmp_path):
+    data_dir, ingested = write_tables(tmp_path / "data", **INPUTS), str(tmp_path / "ingested")
+    backfill.stream_append_events(spark, data_dir, ingested, 1)
+    events = FEED_EVENTS.read_as_stream(spark, ingested)
+    copy = TableStore(spark, str(tmp_path / "copy"))
+    sink = Sink("copy", lambda tables, batch: tables.append("events", batch))
+    sink.writer(events, copy).trigger(availableNow=True).start().awaitTermination()
+    assert copy.read("events").count() == len(EVENTS) + 3
+
+
+@pytest.mark.parametrize("stream_job", STREAM_JOBS[:2], ids=job_name)
+def test_no_contact_lies_in_scratch_storage_during_a_batch(
+    spark, tmp_path, monkeypatch, stream_job
+):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    older, journal, seen = set(shared.iterdir()), batches._journal, []
+
+    def look_around(*arguments):
+        files = (file for new in set(shared.iterdir()) - older for file in new.rglob("*.parquet"))
+        seen.extend(pq.read_table(file).to_pylist() for file in files)
+        return journal(*arguments)
+
+    monkeypatch.setattr(batches, "_journal", look_around)
+    stream_job(spark, write_tables(tmp_path, **INPUTS), batch_count=1)
+    assert "title" in str(seen) and MADE_UP_EMAIL not in str(seen)
+
+
+def test_a_row_without_a_sequence_number_is_refused(spark, tmp_path):
+    data_dir = write_tables(tmp_path, feed_pages=[page(1), page(2, page_seq=None)])
+    with pytest.raises(RejectedInputError, match="null_required: 1"):
+        backfill.stream_feed_pages(spark, data_dir)

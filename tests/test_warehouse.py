@@ -2,10 +2,20 @@
 
 import pytest
 
+from jobtide.operators import marts
 from jobtide.plans import market, warehouse
 from jobtide.sources.store import TableStore
 from tests.model import warehouse as model
-from tests.support import assert_same_rows, dicts, read_tables, tuples
+from tests.support import (
+    MADE_UP_EMAIL,
+    assert_same_rows,
+    current_ad,
+    dicts,
+    read_tables,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -41,10 +51,41 @@ def test_location_ids_are_stable_and_join_the_bridge_to_the_dimension(
     )
 
 
-def test_the_market_analyses_run_on_a_warehouse_without_its_masked_ads(spark, store, inputs):
-    complete = [row for row in model.build_warehouse(inputs) if row[1] and row[3] and row[10]]
+def test_every_ad_of_a_warehouse_reaches_the_market_analyses(spark, store, inputs):
+    assert any(ad["employer"] is None for ad in dicts(store.read("job_ads")))
     totals = dicts(market.status_by_role(spark, store.root))
-    assert sum(row["total_advertisements"] for row in totals) == len(complete) > 0
+    assert sum(row["total_advertisements"] for row in totals) == len(inputs["current_ads"])
+    assert len(tuples(market.market_analysis_report(spark, store.root))) == 21
+
+
+def test_ads_whose_ids_hash_alike_still_get_different_job_ids(store):
+    fact = store.read(warehouse.FACT_TABLE)
+    job_ids = tuples(marts.flat_job_ads(fact.union(fact)).select("job_id"))
+    assert len(set(job_ids)) == len(job_ids)
+
+
+def test_whole_words_are_not_found_next_to_unusual_letters(spark, tmp_path):
+    plain = ("Other", "Unclear")
+    titles = {
+        "BİLGİ uzmanı": plain, "𠀀ai": plain, "𠀀lead": plain, "😀AI😀lead": ("Applied AI", "Senior")
+    }
+    data_dir = write_tables(tmp_path, current_ads=[current_ad(t, title=t) for t in titles])
+    labels = tuples(warehouse.classify_ads_by_rules(spark, data_dir))
+    assert {row[0]: row[1:3] for row in labels} == titles
+
+
+def test_a_new_export_replaces_the_last_and_nothing_written_holds_contacts(spark, tmp_path):
+    ad = {"description": f"Ask {MADE_UP_EMAIL}", "employer": {"name": MADE_UP_EMAIL}}
+    store = TableStore(spark, str(tmp_path / "export"))
+    for status in ("ACTIVE", "INACTIVE"):
+        ads = [current_ad("stays", **ad), current_ad("closes", status, **ad)]
+        warehouse.publish_open_vacancies(spark, write_tables(tmp_path, current_ads=ads), store.root)
+    [row] = dicts(store.read(warehouse.OPEN_VACANCIES))
+    assert (
+        row["description"], row["redaction_count"], row["label_source"]
+    ) == ("Ask [email]", 2, "derived")
+    assert dicts(store.read(warehouse.OPEN_VACANCIES_NOTE))[0]["scope"] == market.SCOPE_NOTE
+    assert MADE_UP_EMAIL not in str(stored_rows(store))
 
 
 def test_the_checks_notice_damage(store):
