@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.expressions import first_match, literal, literals, named
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import fold_case, redact_contacts, sentences, words
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.joins import lookup
 from jobtide.operators.labels import LABEL_RULES
 from jobtide.operators.marts import FACTS, fact_values
 from jobtide.operators.retrieval import retrieve_evidence
@@ -159,7 +159,7 @@ def _leading_values(asked: DataFrame, matches: DataFrame, ads: DataFrame) -> Dat
     ranking = ["search_id", "group_by"]
     place = "row_number() OVER (PARTITION BY search_id, group_by ORDER BY ad_count DESC, value)"
     return (
-        matches.join(broadcast_if_small(asked.select(*ranking).distinct()), "search_id")
+        lookup(matches, asked.select(*ranking).distinct(), "search_id")
         .join(ads, "source_job_id")
         .select(*ranking, "source_job_id", *named(value=f"explode({fact_values('group_by')})"))
         .groupBy(*ranking, "value")
@@ -176,7 +176,7 @@ def _nearest(
     asked: DataFrame, matches: DataFrame, vectors: DataFrame, scratch: Folder
 ) -> DataFrame:
     filtered = asked.where(has_filter(asked)).select("question_id", "search_id")
-    candidates = matches.join(broadcast_if_small(filtered), "search_id")
+    candidates = lookup(matches, filtered, "search_id")
     evidence = retrieve_evidence(asked, materialize(vectors, scratch), candidates)
     found = evidence.where("NOT insufficient_evidence")
     return found.selectExpr("question_id", "evidence_rank AS place", "source_job_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import clean, fold_case
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.joins import lookup, salted_join
 from jobtide.operators.marts import fact_values
 from jobtide.operators.search import passes, searchable, wanted
 
@@ -39,8 +39,8 @@ def judge_drafts(drafts: DataFrame, questions: DataFrame, ads: DataFrame) -> Dat
         drafts.selectExpr("answer_id", "question_id", "posexplode(claims) AS (place, claim)")
         .select("answer_id", "question_id", "place", "claim.*")
         .select("*", *named(stated=stated))
-        .join(searchable(ads), "source_job_id", "left")
-        .join(broadcast_if_small(filters), "question_id", "left")
+        .transform(salted_join, searchable(ads), "source_job_id")
+        .transform(lookup, filters, "question_id", "left")
         .groupBy("answer_id")
         .agg(*named(judged=f"sort_array(collect_list(struct(place, {verdict} AS verdict)))"))
     )

@@ -15,7 +15,7 @@ from jobtide.errors import RejectedInputError
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
 from jobtide.operators.event_log import LARGEST_EVENT_ID, classify_deliveries
-from jobtide.operators.joins import BatchScope
+from jobtide.operators.joins import BatchScope, salted_join
 from jobtide.operators.running import OrderedGroups, first_before, max_before
 
 IS_REFUSED = "operation IN ('event_not_found', 'unusable_status', 'broken_state')"
@@ -77,7 +77,8 @@ def resolve_candidates(requests: DataFrame, log: DataFrame, scope: BatchScope) -
         "struct(source_status, source_updated_at, ingested_at) AS candidate",
     )
     requested = scope.narrow(events, requests, "candidate_event_id")
-    return requests.join(requested, ["source_job_id", "candidate_event_id"], "left")
+    join = salted_join if scope.may_be_skewed(requests) else DataFrame.join
+    return join(requests, requested, ["source_job_id", "candidate_event_id"], "left")
 
 
 def incumbents(touched: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, literal, named
 from jobtide.functions.numbers import percentage, ratio
-from jobtide.operators.joins import broadcast_if_small, with_totals
+from jobtide.operators.joins import lookup, with_totals
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.market import CITY_OR_UNKNOWN
 from jobtide.sources.scratch import materialize, scratch_folder
@@ -94,7 +94,7 @@ def frequent_skill_sets(ads: DataFrame, min_support: float = 0.005, min_ads: int
             by_size.append(materialize(counts.where(f"ad_count >= {threshold}")))
             if by_size[-1].isEmpty():
                 break
-            frequent = held.join(broadcast_if_small(by_size[-1]), "skill_set", "left_semi")
+            frequent = lookup(held, by_size[-1], "skill_set", "left_semi")
             held = _with_one_more_skill(materialize(frequent.where("size(later) > 0"), scratch))
     return (
         reduce(DataFrame.union, by_size)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import named
 from jobtide.operators.graphs import connected_components
+from jobtide.operators.joins import salted_join
 from jobtide.operators.staging import PLACE_LEVELS
 from jobtide.sources.scratch import materialize, scratch_folder
 
@@ -88,8 +89,6 @@ def resolve_employers(ads: DataFrame) -> DataFrame:
             .join(components, "node", "left")
             .selectExpr("node", "ads", "coalesce(component, node) AS component")
         )
-    # Adaptive execution can split a skewed join only if neither side comes straight from an
-    # aggregation on the join key, hence the written table.
     groups = materialize(
         nodes.groupBy("component").agg(
             *named(
@@ -100,9 +99,6 @@ def resolve_employers(ads: DataFrame) -> DataFrame:
             )
         )
     )
-    members = nodes.selectExpr("node AS own_node", "component").join(groups, "component")
-    return (
-        identified.select("source_job_id", "own_node")
-        .join(members, "own_node")
-        .drop("own_node", "component")
-    )
+    members = salted_join(nodes.selectExpr("node AS own_node", "component"), groups, "component")
+    named_ads = identified.select("source_job_id", "own_node")
+    return salted_join(named_ads, members, "own_node", "inner").drop("own_node", "component")

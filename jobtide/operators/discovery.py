@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.functions.text import TERM_CHARACTERS, fold_case, has_contact_data, sentences
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.joins import lookup
 from jobtide.operators.skills import extract_skills, skill_terms
 from jobtide.sources.scratch import materialize, scratch_folder
 
@@ -54,10 +54,10 @@ def discover_skill_terms(
             .join(known, "term", "left"),
             scratch,
         )
-        shares = broadcast_if_small(materialize(_skill_shares(mentions), scratch))
+        shares = materialize(_skill_shares(mentions), scratch)
         candidates = materialize(
             mentions.where("is_known IS NULL")
-            .join(shares, [*_SLOT, "field"])
+            .transform(lookup, shares, [*_SLOT, "field"])
             .groupBy("term")
             .agg(*named(slot_confidence=in_slots, slot_mentions="sum(mentions)"))
             .where(F.col("slot_confidence") >= lowest)
@@ -91,7 +91,7 @@ def _slots_of(known: DataFrame, clauses: DataFrame) -> DataFrame:
     """Each ``token`` that stands before a catalogue term, with the ``closers`` seen after one."""
     terms = known.selectExpr("split(term, ' ') AS words", "words[0] AS token")
     return (
-        clauses.join(broadcast_if_small(terms), "token")
+        lookup(clauses, terms, "token")
         .where("slice(tokens, place + 1, size(words)) = words")
         .selectExpr("get(tokens, place - 1) AS token", "get(tokens, place + size(words)) AS closer")
         .groupBy("token")
@@ -103,7 +103,7 @@ def _phrases_in(slots: DataFrame, clauses: DataFrame) -> DataFrame:
     """The words from each opener up to the next occurrence of each of its closers."""
     after_one_word = "slice(tokens, place + 3, size(tokens))"
     return (
-        clauses.join(broadcast_if_small(slots), "token")
+        lookup(clauses, slots, "token")
         .selectExpr("*", f"explode(array_intersect({after_one_word}, closers)) AS closer")
         .selectExpr(
             "field",

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import named
+from jobtide.operators.joins import salted_join
 from jobtide.session import SLICE_ROWS, setting
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
@@ -72,7 +73,7 @@ def _extend_walks(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
     onward = all_walks.selectExpr(
         "feed_name", "struct(end_url, hops, link, ending) AS onward", "page_url AS link"
     )
-    return walking.join(onward, ["feed_name", "link"], "left").selectExpr(
+    return salted_join(walking, onward, ["feed_name", "link"]).selectExpr(
         "feed_name",
         "page_url",
         "coalesce(onward.end_url, end_url) AS end_url",

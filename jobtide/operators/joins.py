@@ -1,5 +1,6 @@
-"""Joins that broadcast a side only after measuring it, and totals without a cross join."""
+"""Joins that broadcast a side only after measuring it or split hot keys, and totals."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
@@ -15,6 +16,11 @@ from jobtide.sources.scratch import materialize
 _BYTES_PER_VALUE = 16
 _BYTES_PER_ENTRY = 64
 
+_ROWS_PER_SALT = 500
+
+# Any key beyond these holds less than a thousandth of the rows.
+_MAX_SALTED_KEYS = 1_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the uncompressed size of ``rows`` against ``spark.jobtide.broadcastBytes``."""
@@ -26,9 +32,41 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` as a side of a join: broadcast if they are measured to fit, and else shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with a ``table`` that is broadcast if measured to fit, and else salted."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
+    """A shuffle join that stays even when one key holds much of ``rows``.
+
+    The keys of ``rows`` are counted first. Rows of the most frequent ones are dealt over many
+    tasks, each of which gets its own copy of their matches in ``table``.
+    """
+    keys = [on] if isinstance(on, str) else on
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = (
+        rows.groupBy(F.expr(key_hash).alias("key_hash"))
+        .agg(F.count("*").alias("size"))
+        .where(F.col("size") > _ROWS_PER_SALT)
+        .orderBy(F.desc("size"))
+        .take(_MAX_SALTED_KEYS)
+    )
+    if not hot:
+        return rows.join(table, keys, how)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(partitions, math.ceil(hot[0].size / _ROWS_PER_SALT))
+    hashes = ", ".join(f"{row.key_hash}L" for row in hot)
+    salts = F.expr(f"IF({key_hash} IN ({hashes}), {most}, 1)")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_totals(rows: DataFrame, table: DataFrame, **aggregates: str) -> DataFrame:
@@ -67,10 +105,13 @@ class BatchScope:
         """The scope of a part of the batch. It is counted only if that can change the plan."""
         return self if self.is_small(part) else replace(self, row_count=part.count())
 
+    def may_be_skewed(self, rows: DataFrame) -> bool:
+        """Whether the batch has more rows than one task should get in the rows' session."""
+        return self.row_count > setting(rows.sparkSession, SLICE_ROWS)
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` out if the batch may need slicing, which reads them twice."""
-        is_large = self.row_count > setting(rows.sparkSession, SLICE_ROWS)
-        return materialize(rows, self.scratch) if is_large else rows
+        return materialize(rows, self.scratch) if self.may_be_skewed(rows) else rows
 
 
 def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataFrame) -> DataFrame:
@@ -88,4 +129,5 @@ def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataF
     )
     if fits_broadcast(patterns):
         return anchored.join(F.broadcast(patterns), "anchor")
-    return documents.join(anchored.select(key, "anchor").join(patterns, "anchor"), key)
+    pairs = salted_join(anchored.select(key, "anchor"), patterns, "anchor", "inner")
+    return documents.join(pairs, key)

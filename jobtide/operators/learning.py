@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.expressions import named, string_array
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import words
-from jobtide.operators.joins import broadcast_if_small
+from jobtide.operators.joins import lookup
 from jobtide.operators.labels import latest_hand_labels
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
@@ -79,7 +79,7 @@ class TextClassifier:
         hashed = vocabulary.select("feature", *named(term="xxhash64(feature)"))
         # Copies of a text are merged into one weighted example, which leaves the optimum as it is.
         weighted = (
-            mentions.join(broadcast_if_small(hashed), "feature", "left")
+            lookup(mentions, hashed, "feature", "left")
             .groupBy("source_job_id", "target")
             .agg(*named(terms="sort_array(collect_list(term))"))
             .groupBy("terms", "target")
@@ -123,7 +123,7 @@ class TextClassifier:
         odds = f"exp((score - highest) * {_WEIGHT_UNIT}D)"
         return (
             examples.select(*others, *named(feature="explode_outer(features)"))
-            .join(broadcast_if_small(self.weights), "feature", "left")
+            .transform(lookup, self.weights, "feature", "left")
             .groupBy(*others)
             .agg(*named(scores=scores))
             .select("*", *named(highest="array_max(scores)"))

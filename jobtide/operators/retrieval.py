@@ -16,10 +16,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtide.functions.expressions import named
 from jobtide.functions.vectors import dot, is_usable, norm, unit_rows
-from jobtide.operators.joins import broadcast_if_small, fits_broadcast
+from jobtide.operators.joins import fits_broadcast, lookup
 from jobtide.operators.search import has_filter
 from jobtide.operators.staging import IS_OPEN
 from jobtide.session import SLICE_ROWS, setting
+from jobtide.sources.scratch import materialize
 
 _MAX_TILE_ROWS = 20_000
 
@@ -60,7 +61,7 @@ def retrieve_evidence(
         matches.select("question_id", "source_job_id")
         .distinct()
         .join(ads.select("*", *named(ad_norm=norm("embedding"))), "source_job_id")
-        .join(broadcast_if_small(asked), "question_id")
+        .transform(lookup, asked, "question_id")
         .select(
             "question_id",
             "source_job_id",
@@ -117,7 +118,7 @@ def best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> D
     cell = ["length", "cell"]
     questions, ads = (rows.withColumn("length", F.size("embedding")) for rows in (questions, ads))
     # One row per cell and vector length that both sides have.
-    grid = broadcast_if_small(
+    grid = materialize(
         questions.selectExpr(*cell, "true AS is_question")
         .union(ads.selectExpr(*cell, "false"))
         .groupBy(*cell)
@@ -133,7 +134,7 @@ def best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> D
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
         """Put each row into one tile of its own side and every tile of the other."""
         return (
-            rows.join(grid, cell)
+            lookup(rows, grid, cell)
             .withColumn(own, F.expr(f"pmod(xxhash64({key}), {own}s)"))
             .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
             .select(key, "embedding", *cell, own, other)

@@ -135,6 +135,7 @@ def stream_vacancy_alerts(
     """Follow the log as a stream, and return an alert per saved search and ad that matched."""
     store = TableStore(spark, output_dir)
     questions, catalog = SEARCH_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
-    sink = vacancies.vacancy_alert_sink(SavedSearches(questions, catalog))
-    backfill(FEED_EVENTS, data_dir, store, sink, batch_count)
+    with scratch_folder(spark, "searches") as scratch:
+        sink = vacancies.vacancy_alert_sink(SavedSearches(questions, catalog, scratch=scratch))
+        backfill(FEED_EVENTS, data_dir, store, sink, batch_count)
     return store.read(vacancies.VACANCY_ALERTS)

@@ -4,7 +4,7 @@ import pytest
 
 from jobtide.session import build_session
 from tests import awkward
-from tests.support import AS_IF_LARGE, sample_dir, session_with, write_tables
+from tests.support import AS_IF_LARGE, result_columns, sample_dir, session_with, write_tables
 
 _QUICK_START_JVM = (
     "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
@@ -55,7 +55,10 @@ def running_jobs(request, spark, large_spark, data_dirs):
 
     def run(job, data_dir):
         session = large_spark if data_dir == "awkward" else spark
-        return job(session, data_dirs[data_dir]).toArrow()
+        returned = job(session, data_dirs[data_dir])
+        columns = ", ".join(map(" ".join, returned.dtypes))
+        assert columns == result_columns().get(job.__name__, columns)
+        return returned.toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {

@@ -88,6 +88,13 @@ def run_sql(name: str, data_dir: str) -> pa.Table:
         return connection.sql(equivalent_sql(name)).to_arrow_table()
 
 
+@cache
+def result_columns() -> dict[str, str]:
+    """The column names and types that readers of each job's result rely on."""
+    lines = Path(__file__).with_name("result_columns.txt").read_text().splitlines()
+    return dict(line.split(": ") for line in lines)
+
+
 def job_name(job) -> str:
     return job.__name__
 

@@ -1,6 +1,9 @@
 """How a batch narrows the stored tables, at each size."""
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.operators import joins
 from jobtide.operators.joins import BatchScope
@@ -11,6 +14,8 @@ from tests.model import history as history_model
 from tests.model import ingestion as ingestion_model
 from tests.support import assert_same_rows, job_name, read_tables, session_with, tuples
 
+SHUFFLED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 MODELS = {
     ingestion.ingest_deliveries: ingestion_model.ingest_deliveries,
     ingestion.merge_current_ads: ingestion_model.merge_current_ads,
@@ -39,3 +44,15 @@ def test_a_side_is_measured_by_its_bytes_and_not_its_rows(spark):
     session = session_with(spark, {BROADCAST_BYTES: 1_000})
     assert joins.fits_broadcast(keys(session, 10))
     assert not joins.fits_broadcast(keys(session, 1).selectExpr("repeat(key, 1000) AS key"))
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
+    session = session_with(spark, SHUFFLED)
+    rows = session.range(30_000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS key")
+    joined = joins.salted_join(
+        rows, session.range(20_000).selectExpr("id AS key", "-id AS value"), "key"
+    )
+    result = tuples(joined.select("id", "key", "value", F.spark_partition_id()))
+    assert sorted(row[0] for row in result) == list(range(30_000))
+    assert all(value == (-key if key < 20_000 else None) for _, key, value, _ in result)
+    assert max(Counter(task for _, key, _, task in result if key == 0).values()) < 5_000
