@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.skew import lookup
+from jobtide.operators.joins import salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
@@ -21,13 +21,13 @@ def connected_components(edges: DataFrame, work: Folder) -> DataFrame:
     while not edges.isEmpty():
         leaders = materialize(_leaders(edges, len(merges), work), work)
         merges.append(leaders)
-        half_merged = lookup(edges, leaders.toDF("a", "of_a"), "a").select("b", "of_a")
-        merged = lookup(materialize(half_merged, work), leaders.toDF("b", "of_b"), "b")
+        half_merged = salted_join(edges, leaders.toDF("a", "of_a"), "a").select("b", "of_a")
+        merged = salted_join(materialize(half_merged, work), leaders.toDF("b", "of_b"), "b")
         edges = materialize(_simplified(merged.select("of_a", "of_b")), work)
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
-        joined = lookup(leaders, components.toDF("component", "root"), "component")
+        joined = salted_join(leaders, components.toDF("component", "root"), "component")
         components = joined.selectExpr("node", "coalesce(root, component) AS component")
     return components
 
@@ -45,6 +45,6 @@ def _leaders(edges: DataFrame, seed: int, work: Folder) -> DataFrame:
         .agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near")),
         work,
     )
-    return lookup(lowest, lowest.toDF("near", "far"), "near").selectExpr(
+    return salted_join(lowest, lowest.toDF("near", "far"), "near").selectExpr(
         "node", f"IF(xxhash64({seed}, far) < xxhash64({seed}, near), far, near) AS component"
     )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from jobtide.functions.expressions import named
 from jobtide.llm.binary_codes import BinaryCoder
 from jobtide.llm.components import connected_components
-from jobtide.llm.skew import lookup
 from jobtide.llm.tasks import offsets_of, owners_of, share
 from jobtide.llm.tiles import BLOCK_ROWS, Forest, facing_rows, into_tiles, map_tiles
+from jobtide.operators.joins import salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 
@@ -67,7 +67,7 @@ def near_duplicate_vectors(
         linked = materialize(linked.join(distinct.select("member", "first"), "member"), work)
         smallest = linked.groupBy("root").agg(*named(smallest="min(first)"))
         labels = (
-            distinct.join(lookup(linked.drop("first"), smallest, "root"), "member", "left")
+            distinct.join(salted_join(linked.drop("first"), smallest, "root"), "member", "left")
             .join(found.groupBy("member").agg(*named(links="sum(links)")), "member", "left")
             .selectExpr(
                 "digest",
@@ -76,7 +76,7 @@ def near_duplicate_vectors(
             )
         )
         return materialize(
-            lookup(materialize(rows.drop("embedding"), work), labels, "digest")
+            salted_join(materialize(rows.drop("embedding"), work), labels, "digest")
             .selectExpr(
                 "vec_id",
                 "coalesce(n_links, 0) AS n_links",
@@ -127,10 +127,12 @@ def _lengths(embeddings: pa.Array) -> np.ndarray:
 
 def _units(embeddings: pa.Array, width: int) -> np.ndarray:
     """Unit vectors of ``width`` doubles. Shorter ones are padded, and longer ones wrap around."""
-    offsets = offsets_of(_lengths(embeddings))
-    rows = owners_of(offsets)
-    cells = rows * width + (np.arange(len(rows)) - offsets[rows]) % width
-    values = np.bincount(cells, embeddings.flatten().to_numpy(), len(embeddings) * width)
+    values = embeddings.flatten().to_numpy().astype(float)
+    if (_lengths(embeddings) != width).any():
+        offsets = offsets_of(_lengths(embeddings))
+        rows = owners_of(offsets)
+        cells = rows * width + (np.arange(len(rows)) - offsets[rows]) % width
+        values = np.bincount(cells, values, len(embeddings) * width)
     values = values.reshape(-1, width)
     # Scaling first keeps the squares of very large and very small components finite.
     values = values / np.abs(values).max(axis=1, keepdims=True).clip(np.finfo(float).tiny)

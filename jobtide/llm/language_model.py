@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.llm.log_bilinear import END, LogBilinear
-from jobtide.llm.skew import lookup
 from jobtide.llm.tasks import (
     byte_lengths,
     flat_bytes,
@@ -37,6 +36,7 @@ from jobtide.llm.tasks import (
     split_words,
     text_of,
 )
+from jobtide.operators.joins import salted_join
 from jobtide.sources.scratch import materialize
 
 # Kinds of last character, after kind 0 for letters and everything beyond ASCII. The first fits.
@@ -175,7 +175,7 @@ class LanguageModel:
         partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
         rare_words = partial.select("row", F.explode("rare").alias("word"))
         rare = (
-            lookup(rare_words, self.word_counts.drop("kind"), "word", "inner")
+            salted_join(rare_words, self.word_counts.drop("kind"), "word", "inner")
             .groupBy("row")
             .agg(*named(rare_known="count(*)", rare_counts="sum(log10(count + 1))"))
         )

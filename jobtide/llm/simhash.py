@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jobtide.llm.components import connected_components
-from jobtide.llm.skew import lookup
 from jobtide.llm.tasks import (
     offsets_of,
     owners_of,
@@ -28,6 +27,7 @@ from jobtide.llm.tasks import (
     text_of,
 )
 from jobtide.llm.tiles import BLOCK_ROWS, Forest, facing_rows, into_tiles, map_tiles
+from jobtide.operators.joins import salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 
@@ -131,11 +131,13 @@ def label_components(
     linked = connected_components(links, work).toDF("fingerprint", "component")
     linked = materialize(linked.join(points, "fingerprint"), work)
     smallest = linked.groupBy("component").agg(F.min("first").alias("smallest"))
-    named = lookup(linked.drop("first"), smallest, "component")
+    named = salted_join(linked.drop("first"), smallest, "component")
     labels = points.join(named, "fingerprint", "left").selectExpr(
         "fingerprint", "coalesce(smallest, first) AS component_id"
     )
-    return lookup(prints, labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return salted_join(prints, labels, "fingerprint").select(
+        "doc_id", "fingerprint", "component_id"
+    )
 
 
 def _spanning_links(

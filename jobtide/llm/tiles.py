@@ -12,27 +12,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.skew import lookup
-from jobtide.operators.joins import fits_broadcast
+from jobtide.operators.joins import lookup
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
 BLOCK_ROWS = 512
 
+_FEW_BLOCKS = 16
+_BLOCK_GROWTH = 32
+
 
 def into_tiles(entries: DataFrame, work: Folder, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Replace the ``bucket`` of each ``member`` by its tiles: columns ``tile`` and ``side``.
 
     The side is -1 or 1 where two blocks face each other, and 0 where a block meets itself.
     """
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = materialize(sizes.where("blocks > 1"), work)
-    if fits_broadcast(crowded):
-        entries = entries.join(F.broadcast(crowded), "bucket", "left")
-    else:
-        entries = lookup(entries, crowded, "bucket")
+    # Blocks grow before they multiply, since each member is copied once for every block.
+    blocks = f"""greatest(
+        least(ceil(count(*) / {block_rows}), {_FEW_BLOCKS}),
+        ceil(count(*) / {_BLOCK_GROWTH * block_rows})
+    ) AS blocks"""
+    crowded = materialize(entries.groupBy("bucket").agg(F.expr(blocks)).where("blocks > 1"), work)
     return (
-        entries.fillna({"blocks": 1})
+        lookup(entries, crowded, "bucket", "left")
+        .fillna({"blocks": 1})
         .withColumn("own", F.expr("pmod(xxhash64(member), blocks)"))
         .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumn("tile", F.expr("xxhash64(bucket, least(own, other), greatest(own, other))"))

@@ -41,10 +41,11 @@ _FOOTER = "<IBI"
 _SEEK_ENTRY = np.dtype([("stored", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 
 _READ_BYTES = 4 << 20
+_FRAMES_AT_ONCE = 50_000
 
 _MANIFEST = "shard int, file string, n_documents long, n_tokens long"
 _DOCUMENT = "doc_id long, start long, n_tokens long"
-_FRAME = "file string, position long, stored long, width int, checksum long"
+_FRAME = "position long, stored long, width int, checksum long, file string"
 
 
 class DamagedShardError(JobtideError):
@@ -89,7 +90,9 @@ class TokenFiles:
 
         def read_seek_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
-                yield _read_directory(uri, shard["file"], shard["start"])
+                frames = _read_directory(uri, shard["file"], shard["start"])
+                for part in frames.to_batches(_FRAMES_AT_ONCE):
+                    yield part.append_column("file", pa.repeat(shard["file"], len(part)))
 
         manifest = self._spark.read.schema(_MANIFEST).parquet(f"{uri}/manifest")
         # This window sees one row for each shard.
@@ -195,17 +198,16 @@ def _read_trailer(uri: str, name: str) -> tuple[bytes, np.ndarray]:
     return listing[:-4], table[:-1]
 
 
-def _read_directory(uri: str, name: str, start: int) -> pa.RecordBatch:
+def _read_directory(uri: str, name: str, start: int) -> pa.Table:
     listing, entries = _read_trailer(uri, name)
     width, null_ids = struct.unpack_from(_DOC_IDS_HEADER, listing)
     doc_ids = np.frombuffer(listing, "<i8", offset=struct.calcsize(_DOC_IDS_HEADER))
     n_tokens = entries["plain"].astype(np.int64) // width
-    return pa.record_batch(
+    return pa.table(
         {
             "doc_id": pa.array(doc_ids, mask=np.arange(len(doc_ids)) < null_ids),
             "start": start + offsets_of(n_tokens)[:-1],
             "n_tokens": n_tokens,
-            "file": pa.repeat(name, len(entries)),
             "position": offsets_of(entries["stored"])[:-1],
             "stored": entries["stored"].astype(np.int64),
             "width": np.full(len(entries), width, np.int32),

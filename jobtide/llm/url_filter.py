@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.urls import resolve_url
 from jobtide.llm.components import connected_components
-from jobtide.llm.skew import lookup
-from jobtide.operators.joins import fits_broadcast
+from jobtide.operators.joins import lookup, salted_join
 from jobtide.sources.scratch import materialize, scratch_folder
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -67,14 +66,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
         inherited = _blocked_addresses(ruled, materialize(aliases, work))
 
         located = linked.select("page_id", "url")
-        verdicts = (
-            located.select("url", _address("url").alias("node"))
-            .distinct()
-            .join(ruled, "url", "left")
-            .transform(lambda urls: lookup(materialize(urls, work), inherited, "node"))
-        )
+        addresses = located.select("url", _address("url").alias("node")).distinct()
+        own_rules = materialize(addresses.join(ruled, "url", "left"), work)
+        verdicts = salted_join(own_rules, inherited, "node")
         return materialize(
-            lookup(located, verdicts, "url").select(
+            salted_join(located, verdicts, "url").select(
                 "page_id",
                 _host("url").alias("host"),
                 _path("url").alias("path"),
@@ -129,13 +125,10 @@ def _best_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     asked = urls.withColumn("host", _host("url")).select(
         "url", F.explode(F.array_distinct(domains)).alias("domain")
     )
-    if fits_broadcast(rules):
-        fitting = asked.join(F.broadcast(rules), "domain")
-    else:
-        fitting = lookup(asked, rules, "domain", "inner")
     precedence = "struct(length(domain || prefix), verdict = 'allow', length(domain))"
     return (
-        fitting.where(_path("url").startswith(F.col("prefix")))
+        lookup(asked, rules, "domain")
+        .where(_path("url").startswith(F.col("prefix")))
         .groupBy("url")
         .agg(F.expr(f"max_by(struct(domain || prefix AS rule, verdict), {precedence}) AS best"))
         .select("url", "best.*")
@@ -155,5 +148,5 @@ def _blocked_addresses(ruled: DataFrame, aliases: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.min("blocked_alias").alias("blocked_alias"))
     )
-    spread = lookup(aliases, by_component, "component", "inner")
+    spread = salted_join(aliases, by_component, "component", "inner")
     return blocked.where("component IS NULL").unionByName(spread).drop("component")
