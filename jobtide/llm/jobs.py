@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import packing, simhash
+from jobtide.llm import packing, paragraph_sketch, simhash
 from jobtide.llm.embedding_dedup import exact_link_counts, near_duplicate_vectors
 from jobtide.llm.language_id import LanguageIdentifier
 from jobtide.llm.language_model import LanguageModel
@@ -133,6 +133,12 @@ def sample_segmentations(spark: SparkSession, data_dir: str, seed: int = 0) -> D
     )
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's paragraph fingerprint, to be kept and compared with a later version's."""
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", paragraph_sketch.fingerprint("text").alias("fingerprint"))
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents with the vocabulary and the sequence length that training uses."""
     encoder = DocumentEncoder(vocabulary_path("byte_bpe_50k.json"), end_id=0)

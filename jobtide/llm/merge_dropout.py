@@ -11,6 +11,8 @@ places have independent agendas, which a task works off side by side, one candid
 
 import heapq
 import sys
+from array import array
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from jobtide.llm.tasks import (
+    LOW_64_BITS,
     binary_rows,
     flat_bytes,
     offsets_of,
@@ -156,7 +159,7 @@ class _Pieces:
             if group.size:
                 _merge_abreast(self, symbols, starts[group], lengths[group], salts[group], dropout)
         for long in np.flatnonzero(lengths > _WIDTHS[-1]):
-            _merge_by_heap(self, symbols[cuts[long] : cuts[long + 1]], salts[[long]], dropout)
+            _merge_by_heap(self, symbols[cuts[long] : cuts[long + 1]], int(salts[long]), dropout)
         return self._spell_out(symbols, characters, offsets)
 
     def decode(self, ids: pa.Array, offsets: np.ndarray) -> pa.Array:
@@ -183,10 +186,11 @@ class _Pieces:
         return pa.ListArray.from_arrays(offsets_of(widths)[np.searchsorted(places, offsets)], ids)
 
 
-def _survives(salts: np.ndarray, begin: np.ndarray, end: np.ndarray, dropout: float) -> np.ndarray:
-    """Whether the merge that would cover these places of a stretch is carried out."""
-    span = np.asarray(begin + ((end - begin) << 40), np.int64).view(np.uint64)
-    return scramble(salts + span) >> 32 >= round(dropout * 2**32)
+def _survives(
+    place: np.ndarray | int, length: np.ndarray | int, dropout: float
+) -> np.ndarray | bool:
+    """Whether a merge is carried out, given its salted place and length as unsigned numbers."""
+    return scramble(place + (length << 40) & LOW_64_BITS) >> 32 >= round(dropout * 2**32)
 
 
 def _merge_abreast(
@@ -227,7 +231,8 @@ def _merge_abreast(
         right = following[cell].astype(np.int64)
         end = following[right * count + stretch].astype(np.int64)
 
-        kept = np.flatnonzero(_survives(salts[stretch], left, end, dropout))
+        salted, length = salts[stretch] + left.view(np.uint64), (end - left).view(np.uint64)
+        kept = np.flatnonzero(_survives(salted, length, dropout))
         stretch, cell, left, right, end = (part[kept] for part in (stretch, cell, left, right, end))
         start = starts[stretch]
         symbols[start + left], symbols[start + right] = results[cell], -1
@@ -239,25 +244,34 @@ def _merge_abreast(
         propose(stretch[inner], left[inner], end[inner])
 
 
-def _merge_by_heap(pieces: _Pieces, symbols: np.ndarray, salt: np.ndarray, dropout: float) -> None:
-    """Work off the agenda of one long stretch, with the same result as :func:`_merge_abreast`."""
-    size, agenda = len(symbols), []
-    following, preceding = list(range(1, size + 1)), list(range(-1, size))
+def _merge_by_heap(pieces: _Pieces, stretch: np.ndarray, salt: int, dropout: float) -> None:
+    """Work off the agenda of one long stretch, with the same result as :func:`_merge_abreast`.
+
+    To save memory, a candidate's priority, start and end are the digits of one number.
+    """
+    symbols, size, agenda = memoryview(stretch), len(stretch), []
+    following, preceding = array("i", range(1, size + 2)), array("i", range(-1, size))
+
+    @cache
+    def merge_of(left_id: int, right_id: int) -> tuple[int, int]:
+        (merge,) = pieces.merges.get_indexer([pieces.pair(left_id, right_id)])
+        return int(pieces.priority[merge]), int(pieces.merged[merge])
 
     def propose(left: int, right: int) -> None:
         if left >= 0 and right < size:
-            if (pair := pieces.pair(int(symbols[left]), int(symbols[right]))) in pieces.merges:
-                merge = pieces.merges.get_loc(pair)
-                candidate = (int(pieces.priority[merge]), left, right, following[right], merge)
-                heapq.heappush(agenda, candidate)
+            priority, merged = merge_of(symbols[left], symbols[right])
+            if merged >= 0:
+                heapq.heappush(agenda, (priority * size + left) * size + following[right] - 1)
 
     for place in range(size - 1):
         propose(place, place + 1)
     while agenda:
-        _, left, right, end, merge = heapq.heappop(agenda)
-        is_current = symbols[left] >= 0 and following[left] == right and following[right] == end
-        if is_current and _survives(salt, left, end, dropout)[0]:
-            symbols[left], symbols[right] = pieces.merged[merge], -1
+        candidate = heapq.heappop(agenda)
+        left, end = candidate // size % size, candidate % size + 1
+        right = following[left]
+        is_current = symbols[left] >= 0 and following[right] == end
+        if is_current and _survives(salt + left, end - left, dropout):
+            symbols[left], symbols[right] = merge_of(symbols[left], symbols[right])[1], -1
             following[left], preceding[end] = end, left
             propose(preceding[left], left)
             propose(left, end)

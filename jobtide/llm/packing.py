@@ -6,8 +6,9 @@ then find their place from their rank among the pieces of their length.
 """
 
 import math
+from bisect import bisect_right
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from operator import itemgetter
 
 import numpy as np
@@ -86,27 +87,28 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
     A sequence takes the longest remaining piece and the fullest subset of the others, and is
     repeated for as long as the pieces last.
     """
-    remaining = dict(sorted(histogram.items(), reverse=True))
-    while remaining:
-        longest = next(iter(remaining))
-        others = remaining | {longest: remaining[longest] - 1}
-        lengths = Counter([longest]) + fullest_subset(others, capacity - longest)
+    remaining, ascending = dict(histogram), sorted(histogram)
+    while ascending:
+        longest, room = ascending[-1], capacity - ascending[-1]
+        fitting = (ascending[at] for at in reversed(range(bisect_right(ascending, room))))
+        others = ((length, remaining[length] - (length == longest)) for length in fitting)
+        lengths = Counter([longest]) + fullest_subset(others, room)
         repeats = min(remaining[length] // uses for length, uses in lengths.items())
         for length, uses in lengths.items():
             remaining[length] -= uses * repeats
             if not remaining[length]:
-                del remaining[length]
+                del ascending[bisect_right(ascending, length) - 1]
         yield lengths, repeats
 
 
-def fullest_subset(available: Mapping[int, int], room: int) -> Counter:
+def fullest_subset(available: Iterable[tuple[int, int]], room: int) -> Counter:
     """How many pieces of each length come closest to ``room``, preferring the lengths given first.
 
     Bit ``s`` of ``sums`` says that some subset adds up to ``s``. Copies of a length are offered in
     bundles of 1, 2, 4 and so on, from which any count can be made.
     """
     sums, within_room, steps = 1, (2 << room) - 1, []
-    for length, copies in available.items():
+    for length, copies in available:
         copies, bundle = min(copies, room // length), 1
         while copies:
             steps.append((length, bundle, sums))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+LOW_64_BITS = 2**64 - 1
 
 # Empty texts need working memory too.
 _BYTES_PER_ROW = 64
@@ -110,8 +111,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), offsets_of(is_word)[parts.offsets.to_numpy()]
 
 
-def scramble(keys: np.ndarray) -> np.ndarray:
+def scramble(keys: np.ndarray | int) -> np.ndarray | int:
     """Hash unsigned 64-bit integers with the SplitMix64 finaliser."""
-    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9
-    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB
+    keys = (keys ^ (keys >> 30)) * 0xBF58476D1CE4E5B9 & LOW_64_BITS
+    keys = (keys ^ (keys >> 27)) * 0x94D049BB133111EB & LOW_64_BITS
     return keys ^ (keys >> 31)

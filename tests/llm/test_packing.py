@@ -99,7 +99,7 @@ def test_short_documents_can_be_kept_whole(mostly_copies, encoder):
 def test_the_fullest_subset_matches_trying_all(available, room):
     counts = product(*(range(copies + 1) for copies in available.values()))
     sums = (sum(length * n for length, n in zip(available, taken)) for taken in counts)
-    chosen = packing.fullest_subset(available, room)
+    chosen = packing.fullest_subset(available.items(), room)
     assert chosen <= Counter(available)
     assert sum(chosen.elements()) == max(total for total in sums if total <= room)
 

@@ -60,6 +60,7 @@ def test_stages_pass_on_awkward_rows_with_their_columns(spark):
         jobs.scan_for_secrets,
         jobs.identify_languages,
         jobs.sample_segmentations,
+        jobs.fingerprint_documents,
         jobs.pack_documents,
     ],
     ids=job_name,
