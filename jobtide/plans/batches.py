@@ -9,7 +9,8 @@ they keep these records, none of which holds any body or payload:
 - ``quarantine``: every rejected page, delivery and state request, once, with its reason.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ from jobtide.plans.backlog import backlog_of
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
-from jobtide.sources.store import Transaction
+from jobtide.sources.store import TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PAGES, FEED_PROGRESS
 
 JOURNAL = "delivery_journal"
@@ -49,6 +50,14 @@ class StoredBatch(NamedTuple):
     rejects: DataFrame
 
 
+@contextmanager
+def new_batch(store: TableStore) -> Iterator[Transaction]:
+    """The transaction of one batch, after which the store's key tables are renewed if due."""
+    with store.transaction() as tables:
+        yield tables
+    lookups.renew_key_tables(store)
+
+
 def number_batch(
     prepared: DataFrame, log: DataFrame, current: DataFrame | None = None
 ) -> tuple[DataFrame, BatchScope]:

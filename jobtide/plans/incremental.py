@@ -61,7 +61,7 @@ def resume_run(store: TableStore, landed: DataFrame, strict: bool = False) -> Da
     A response is skipped if it was fetched no later than its feed's last successful poll. So only
     failures after that poll are met again, and repeating a run changes no event, ad or cursor.
     """
-    with store.transaction() as tables, scratch_folder(store.spark, "run") as scratch:
+    with batches.new_batch(store) as tables, scratch_folder(store.spark, "run") as scratch:
         polls = tables.read(FEED_PROGRESS.name).select("feed_name", "last_successful_poll_at")
         envelopes = landed.select("page_seq", "feed_name", "fetched_at").distinct()
         found = envelopes.join(polls, "feed_name", "left").select("*", *named(is_due=_IS_DUE))

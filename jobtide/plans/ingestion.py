@@ -43,7 +43,7 @@ def ingest_feed_pages(
     """
     store = TableStore(spark, output_dir)
     store.starting_from(data_dir, FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
-    with store.transaction() as tables:
+    with batches.new_batch(store) as tables:
         batches.store_landed_pages(tables, data_dir, strict)
     return summarise_store(store)
 
@@ -53,7 +53,7 @@ def ingest_deliveries(
 ) -> DataFrame:
     """Append deliveries to the log and update current state as one unit, and summarise every ad."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    with store.transaction() as tables:
+    with batches.new_batch(store) as tables:
         batches.store_deliveries(tables, _deliveries(spark, data_dir), strict)
     return summarise_store(store)
 
@@ -63,7 +63,7 @@ def append_source_events(
 ) -> DataFrame:
     """Append deliveries to the log only, and report each as inserted, duplicate or rejected."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS)
-    with store.transaction() as tables:
+    with batches.new_batch(store) as tables:
         stored = batches.store_events(tables, _deliveries(spark, data_dir), strict)
     return stored.journal.selectExpr(
         "arrival_seq",
@@ -80,7 +80,7 @@ def merge_current_ads(
 ) -> DataFrame:
     """Apply state requests to the current table, and return the table."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    with store.transaction() as tables:
+    with batches.new_batch(store) as tables:
         batches.store_requests(tables, STATE_REQUESTS.read(spark, data_dir), strict)
     return store.read(CURRENT_ADS.name)
 
@@ -104,7 +104,7 @@ def ingest_in_batches(
 ) -> None:
     """Ingest a backlog in consecutive batches, starting after the last one that was committed."""
     for batch in backlog(store.snapshot(), deliveries, "arrival_seq", "backlog", batch_count):
-        with store.transaction() as tables:
+        with batches.new_batch(store) as tables:
             due = deliveries.where(batch.in_range)
             batches.store_deliveries(tables, due, after_events=after_events)
             tables.position |= batch.position

@@ -26,9 +26,12 @@ _PARTITIONS = "key tables: partitions"
 # Beyond this, partitions grow rather than multiply, which bounds the list that a batch collects.
 _MAX_PARTITIONS = 1 << 16
 
+# One commit starts the store, and one holds the batch.
+_COMMITS_OF_FIRST_BATCH = 2
+
 
 def write_key_tables(store: TableStore) -> None:
-    """Write both key tables anew. A store that takes many small batches should do so regularly."""
+    """Write both key tables anew."""
     with store.transaction() as tables:
         log = tables.read(FEED_EVENTS.name).drop("feed_page_id", "payload", "contact_data_removed")
         contents = {EVENT_KEYS: log}
@@ -44,9 +47,18 @@ def write_key_tables(store: TableStore) -> None:
         tables.position |= {_VERSION: tables.version, _PARTITIONS: partitions}
 
 
-def batches_since_key_tables(tables: Snapshot) -> int:
-    """How many commits the key tables are behind, or all of them if there are none."""
-    return tables.version - tables.position.get(_VERSION, 0)
+def renew_key_tables(store: TableStore) -> None:
+    """After a batch, write the key tables if they are many commits behind.
+
+    A large log gets its first ones as soon as it has taken more than a single batch.
+    """
+    tables = store.snapshot()
+    behind = tables.version - tables.position.get(_VERSION, 0)
+    is_due = behind >= setting(store.spark, KEY_TABLE_BATCHES)
+    if not is_due and _VERSION not in tables.position and behind > _COMMITS_OF_FIRST_BATCH:
+        is_due = tables.read(FEED_EVENTS.name).count() > setting(store.spark, KEYS_PER_PARTITION)
+    if is_due:
+        write_key_tables(store)
 
 
 def logged_events(tables: Snapshot, batch: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from jobtide.operators.joins import with_totals
 from jobtide.operators.monitoring import DELIVERY_COUNTS
 from jobtide.plans.backlog import backlog_of
 from jobtide.plans.batches import PAGES, store_landed_pages
+from jobtide.plans.lookups import renew_key_tables
 from jobtide.plans.quality import INGESTION_TABLES, write_store_checks
 from jobtide.plans.warehouse import FACT_TABLE, write_warehouse
 from jobtide.sources.store import Snapshot, TableStore, Transaction
@@ -78,6 +79,7 @@ def scheduled_refresh(
                 _record(tables, run | {"error_message": _describe(name, error)}, "failed")
             raise
         run |= counts
+    renew_key_tables(store)
     return record.selectExpr(*_RUN_COUNTS)
 
 

@@ -144,7 +144,7 @@ class Transaction(Snapshot):
 
     def create(self, table: "Table") -> None:
         """Start an empty table."""
-        self._tables[table.name] = _Layout(table.schema.jsonValue())
+        self._tables[table.name] = _Layout(table.schema.jsonValue(), replaced_in=self.version)
 
     def adopt(self, table: "Table", data_dir: str) -> None:
         """Start a table from a data folder or another store, without copying or changing files."""
@@ -159,7 +159,9 @@ class Transaction(Snapshot):
             return files.uri()
 
         folders, upserts = list(map(uri, layout.folders)), list(map(uri, layout.upserts))
-        self._tables[table.name] = _Layout(layout.schema, folders, upserts, layout.key)
+        self._tables[table.name] = _Layout(
+            layout.schema, folders, upserts, layout.key, replaced_in=self.version
+        )
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table. A partitioned one cannot be added to."""
