@@ -23,6 +23,7 @@ from jobtide.session import SLICE_ROWS, setting
 from jobtide.sources.scratch import materialize
 
 _MAX_TILE_ROWS = 20_000
+_SIMILARITIES_AT_ONCE = 1 << 18
 
 _SCORED = pa.schema(
     {"question_id": pa.int64(), "source_job_id": pa.string(), "similarity": pa.float64()}
@@ -155,23 +156,26 @@ def _score_tile(questions: pa.Table, ads: pa.Table, rule: EvidenceRule) -> pa.Ta
     if not questions.num_rows or not ads.num_rows:
         return _SCORED.empty_table()
     ads = ads.sort_by("source_job_id")
-    matrix = unit_rows(ads["embedding"])
-    found = [best_rows(matrix, vector, rule) for vector in unit_rows(questions["embedding"])]
-    rows, similarities = zip(*found, strict=True)
-    asked_by = np.repeat(questions["question_id"].to_numpy(), [len(best) for best in rows])
-    found_ids = ads["source_job_id"].take(np.concatenate(rows))
-    return pa.table([asked_by, found_ids, np.concatenate(similarities)], schema=_SCORED)
-
-
-def best_rows(
-    matrix: np.ndarray, vector: np.ndarray, rule: EvidenceRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and similarities of a vector's evidence; ties go to the earlier row."""
+    asked, matrix = unit_rows(questions["embedding"]), unit_rows(ads["embedding"])
+    step, found = _SIMILARITIES_AT_ONCE // len(matrix) + 1, []
+    for first in range(0, len(asked), step):
+        askers, rows, similarities = _best_rows(matrix, asked[first : first + step], rule)
+        found.append((first + askers, rows, similarities))
+    askers, rows, similarities = map(np.concatenate, zip(*found, strict=True))
+    columns = [questions["question_id"].take(askers), ads["source_job_id"].take(rows), similarities]
+    return pa.table(columns, schema=_SCORED)
+
+
+def _best_rows(matrix: np.ndarray, asked: np.ndarray, rule: EvidenceRule) -> tuple[np.ndarray, ...]:
+    """The question, row and similarity of all evidence; ties go to the earlier row."""
     # A matrix product may score equal rows slightly apart, so it only makes the shortlist.
-    rough = matrix @ vector
-    k = min(rule.k, len(rough))
-    floor = max(np.partition(rough, -k)[-k], rule.min_similarity)
-    shortlist = np.flatnonzero(rough >= floor - 1e-9)
-    exact = (matrix[shortlist] * vector).sum(axis=1)
-    best = np.argsort(-exact, kind="stable")[:k]
-    return shortlist[best], exact[best]
+    rough = asked @ matrix.T
+    is_listed = rough >= rule.min_similarity - 1e-9
+    for crowded in np.flatnonzero(np.count_nonzero(is_listed, axis=1) > 4 * rule.k):
+        floor = np.partition(rough[crowded, is_listed[crowded]], -rule.k)[-rule.k]
+        is_listed[crowded] = rough[crowded] >= floor - 1e-9
+    askers, rows = np.divmod(np.flatnonzero(is_listed), len(matrix))
+    exact = (matrix[rows] * asked[askers]).sum(axis=1)
+    ranks = np.arange(len(askers)) - np.searchsorted(askers, askers)
+    best = np.lexsort((-exact, askers))[ranks < rule.k]
+    return askers[best], rows[best], exact[best]

@@ -1,12 +1,12 @@
 """Approximate retrieval by cluster pruning: a question searches only the cells nearest to it.
 
 Of ``n`` ads, a hash picks about the square root of ``n`` as leaders, and every ad joins the cell of
-its nearest leader. Nothing is trained, and both the cells and their number grow with the data. The
-leaders are the only vectors that are broadcast.
+its nearest leader. Aggregations over all ads move the leaders to the middle of their cells. Both
+the cells and their number grow with the data, and the leaders are the only vectors broadcast.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from jobtide.operators.retrieval import (
 )
 from jobtide.sources.scratch import materialize, scratch_folder
 
-_SIMILARITIES_AT_ONCE = 1 << 22
+_SIMILARITIES_AT_ONCE = 1 << 18
 
 
 class ClusteredAds:
@@ -33,14 +33,17 @@ class ClusteredAds:
     Vectors of the commonest length are clustered. The others share a cell that is searched in full.
     """
 
-    def __init__(self, ads: DataFrame):
+    def __init__(self, ads: DataFrame, centring_passes: int = 2):
         spark = ads.sparkSession
         with scratch_folder(spark, "index") as scratch:
             ads = materialize(ads, scratch)
             lengths = ads.groupBy(*named(length="size(embedding)")).count()
             length, ad_count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
             self._is_clustered = F.size("embedding") == length
-            leaders = _leaders(ads.where(self._is_clustered), math.isqrt(ad_count))
+            clustered = ads.where(self._is_clustered)
+            leaders = _leaders(clustered, math.isqrt(ad_count))
+            for _ in range(centring_passes if ad_count else 0):
+                leaders = _centred(leaders, clustered)
             self._cell_count = len(leaders)
             self._leaders = spark.sparkContext.broadcast(leaders)
             self._ads = materialize(self._in_nearest_cells(ads, 1))
@@ -96,15 +99,15 @@ class ClusteredAds:
         self, conclude: Callable[..., pa.Array], result_type: str, *columns: str
     ) -> Column:
         """Apply ``conclude`` to each embedding's similarities with all leaders, and ``columns``."""
-        leaders, step = self._leaders, _SIMILARITIES_AT_ONCE // max(self._cell_count, 1) + 1
+        leaders = self._leaders
 
         def compare(vectors: pa.Array, *others: pa.Array) -> pa.Array:
-            parts = []
-            for rows in (slice(at, at + step) for at in range(0, len(vectors), step)):
-                # Rounding hides the last digits, in which matrix products of other shapes differ.
-                similarities = (unit_rows(vectors[rows]) @ leaders.value.T).astype(np.float32)
-                parts.append(conclude(similarities, *(other[rows].to_numpy() for other in others)))
-            return pa.concat_arrays(parts)
+            return pa.concat_arrays(
+                [
+                    conclude(similarities, *(other[rows].to_numpy() for other in others))
+                    for rows, _, similarities in _compared(vectors, leaders.value)
+                ]
+            )
 
         # The flag keeps the call from being copied below the filter on vector length.
         return F.arrow_udf(compare, result_type).asNondeterministic()("embedding", *columns)
@@ -116,3 +119,30 @@ def _leaders(ads: DataFrame, count: int) -> np.ndarray:
     drawn = ads.where(lot * count**2 < 2 * count + 50).orderBy(lot).limit(count)
     vectors = drawn.select("embedding").toArrow()["embedding"]
     return np.unique(unit_rows(vectors), axis=0) if len(vectors) else np.empty((0, 0))
+
+
+def _compared(vectors: pa.Array, leaders: np.ndarray) -> Iterator[tuple]:
+    """Blocks of rows, with their unit vectors and their similarities with all leaders."""
+    step = _SIMILARITIES_AT_ONCE // len(leaders) + 1
+    for rows in (slice(at, at + step) for at in range(0, len(vectors), step)):
+        units = unit_rows(vectors[rows])
+        # Rounding hides the last digits, in which matrix products of other shapes differ.
+        yield rows, units, (units @ leaders.T).astype(np.float32)
+
+
+def _centred(leaders: np.ndarray, ads: DataFrame) -> np.ndarray:
+    """The mean direction of each cell. Sums are of integers, so partitioning cannot alter them."""
+    shared = ads.sparkSession.sparkContext.broadcast(leaders)
+
+    def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shared.value.shape, np.int64)
+        for batch in batches:
+            for _, units, similarities in _compared(batch["embedding"], shared.value):
+                np.add.at(sums, similarities.argmax(axis=1), (units * 2**16).astype(np.int64))
+        yield pa.record_batch({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+    parts = ads.select("embedding").mapInArrow(sum_by_cell, "place long, part long")
+    places, totals = parts.groupBy("place").sum("part").toArrow().columns
+    centres = leaders.copy()
+    centres.flat[places.to_numpy()] += totals.to_numpy()
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
