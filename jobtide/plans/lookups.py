@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import current_state
 from jobtide.operators.joins import BatchScope
-from jobtide.session import KEYS_PER_PARTITION, setting
+from jobtide.session import KEY_TABLE_BATCHES, KEYS_PER_PARTITION, setting
 from jobtide.sources.store import Snapshot, TableStore
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS
 
