@@ -105,8 +105,9 @@ def drop_near_duplicates(
     )
     components = near_duplicates(docs.withColumn("doc_id", identity), shingle_words, max_distance)
     keepers = components.where("doc_id = component_id").select("doc_id")
+    # With keys of just the same type, merging repeats and joining share one shuffle of the texts.
     return (
-        docs.withColumn("doc_id", identity)
+        docs.withColumn("doc_id", identity.cast(keepers.schema["doc_id"].dataType))
         .dropDuplicates(["doc_id"])
         .join(keepers, "doc_id", "left_semi")
         .withColumn("doc_id", F.col("doc_id.doc_id"))
