@@ -9,7 +9,6 @@ from jobtide.llm.language_id import LanguageIdentifier
 from jobtide.llm.language_model import LanguageModel
 from jobtide.llm.merge_dropout import PieceCodec
 from jobtide.llm.secret_scan import PATTERN_KINDS, find_secrets
-from jobtide.llm.tasks import text_of
 from jobtide.llm.token_files import TokenFiles
 from jobtide.llm.tokenizing import DocumentEncoder, vocabulary_path
 from jobtide.llm.url_filter import judge_urls, rule_table
@@ -120,16 +119,10 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_segmentations(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Encode every document with merge dropout, and check that its ids decode to its text."""
     codec = PieceCodec(spark, vocabulary_path("piece_bpe_32k.model"))
-    encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id",
-        F.xxhash64(text_of("text")).alias("text_hash"),
-        codec.encode("text", "doc_id", MERGE_DROPOUT, seed).alias("ids"),
-    )
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (F.xxhash64(codec.decode("ids")) == F.col("text_hash")).alias("round_trip"),
+    encoded = codec.encode_and_verify("text", "doc_id", MERGE_DROPOUT, seed).alias("encoded")
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", encoded).selectExpr(
+        "doc_id", "encoded.ids", "bigint(size(encoded.ids)) AS n_tokens", "encoded.round_trip"
     )
 
 

@@ -12,6 +12,7 @@ places have independent agendas, which a task works off side by side, one candid
 import heapq
 import sys
 from array import array
+from collections.abc import Callable
 from functools import cache
 from itertools import pairwise
 
@@ -69,15 +70,17 @@ class PieceCodec:
         Rows with the same text and key get the same ids; a null key is a key like any other. A
         literal U+2581 is spelled in bytes, because SentencePiece would turn it into a space.
         """
-        if not 0 <= dropout <= 1:
-            raise ValueError("The dropout rate must be from 0 to 1.")
-        pieces = self._pieces
+        return self._apply(_Pieces.encode, "array<int>", text, key, dropout, seed)
 
-        def encode_pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
-            return pieces.value.encode(texts, keys.to_numpy().view(np.uint64), dropout)
+    def encode_and_verify(
+        self, text: Column | str, key: Column | str, dropout: float = 0.1, seed: int = 0
+    ) -> Column:
+        """A struct of the ``ids`` of :meth:`encode`, and ``round_trip``: whether they decode back.
 
-        encode = text_function(encode_pieces, "array<int>", _SLICE_BYTES)
-        return encode(text_of(text), F.xxhash64(F.lit(seed), key))
+        Selecting both the ids and their decoding instead would make Spark encode each text twice.
+        """
+        verified = "ids array<int>, round_trip boolean"
+        return self._apply(_Pieces.encode_and_verify, verified, text, key, dropout, seed)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids. Nulls, control ids and unknown ids give nothing.
@@ -98,6 +101,25 @@ class PieceCodec:
 
         return F.make_valid_utf8(decode_pieces(ids).cast("string"))
 
+    def _apply(
+        self,
+        method: Callable[..., pa.Array],
+        result_type: str,
+        text: Column | str,
+        key: Column | str,
+        dropout: float,
+        seed: int,
+    ) -> Column:
+        if not 0 <= dropout <= 1:
+            raise ValueError("The dropout rate must be from 0 to 1.")
+        pieces = self._pieces
+
+        def encode_pieces(texts: pa.Array, keys: pa.Array) -> pa.Array:
+            return method(pieces.value, texts, keys.to_numpy().view(np.uint64), dropout)
+
+        encode = text_function(encode_pieces, result_type, _SLICE_BYTES)
+        return encode(text_of(text), F.xxhash64(F.lit(seed), key))
+
 
 class _Pieces:
     """A model as lookup tables. The id ``size`` stands for a character that has no piece."""
@@ -162,6 +184,13 @@ class _Pieces:
             _merge_by_heap(self, symbols[cuts[long] : cuts[long + 1]], int(salts[long]), dropout)
         return self._spell_out(symbols, characters, offsets)
 
+    def encode_and_verify(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
+        """Lists of ids, each with whether its bytes are those of the text."""
+        ids = self.encode(texts, keys, dropout)
+        decoded = self.decode(ids.flatten(), ids.offsets.to_numpy())
+        is_same = pc.equal(decoded, texts.cast(pa.binary()))
+        return pa.StructArray.from_arrays([ids, is_same], ["ids", "round_trip"])
+
     def decode(self, ids: pa.Array, offsets: np.ndarray) -> pa.Array:
         """The bytes of each run of ids, without the leading space."""
         ids = ids.fill_null(-1).to_numpy()
