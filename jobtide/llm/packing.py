@@ -21,6 +21,7 @@ from jobtide.llm.tasks import (
     byte_lengths,
     offsets_of,
     owners_of,
+    release_memory,
     share,
     slice_bounds,
     text_of,
@@ -147,6 +148,7 @@ def _cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Dat
                         "ids": binary_rows(ids, bounds),
                     }
                 )
+            release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), text_of("text").alias("text"))
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"

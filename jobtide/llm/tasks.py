@@ -1,6 +1,8 @@
 """What the operators' Arrow tasks have in common: shared models, bounded slices and words."""
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -33,6 +35,17 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithItsCode(model))
 
 
+def release_memory() -> None:
+    """Hand a finished batch's working memory back to the system.
+
+    A Python worker outlives its tasks. Arrow's allocator and the C library's would each keep the
+    most that they ever needed, and the peaks of successive operators would add up.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def text_of(column: Column | str) -> Column:
     """A column as valid text: null is empty, and broken UTF-8 becomes U+FFFD."""
     column = F.col(column) if isinstance(column, str) else column
@@ -57,9 +70,11 @@ def text_function(
 
     def in_slices(*columns: pa.Array) -> pa.Array:
         bounds = slice_bounds(byte_lengths(columns[0]), limit)
-        return pa.concat_arrays(
+        result = pa.concat_arrays(
             [compute(*(column[begin:end] for column in columns)) for begin, end in bounds]
         )
+        release_memory()
+        return result
 
     in_slices.__name__ = compute.__name__
     return F.arrow_udf(in_slices, return_type)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from jobtide.errors import JobtideError
-from jobtide.llm.tasks import offsets_of, share, slice_bounds, slices, text_of
+from jobtide.llm.tasks import offsets_of, release_memory, share, slice_bounds, slices, text_of
 from jobtide.llm.tokenizing import ENCODE_BYTES, ID_TYPE, DocumentEncoder
 from jobtide.sources.files import Folder
 
@@ -154,6 +154,7 @@ def _write_shard(
                 file.write(b"".join(frames))
                 entries = zip(map(len, frames), np.diff(offsets) * width, map(_checksum, documents))
                 seek_table.append(np.fromiter(entries, _SEEK_ENTRY))
+            release_memory()
         entries = np.concatenate(seek_table)
         file.write(_trailer(pa.concat_arrays(doc_ids), width, entries))
     return pa.record_batch(

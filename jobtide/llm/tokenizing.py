@@ -20,6 +20,8 @@ ENCODE_BYTES = 4 << 20
 MEMORY_BYTES = 48 << 20
 
 _WORDS_AT_ONCE = 2_000
+_MAX_MEMORY_CHUNKS = 256
+_MEMORY = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # Pipeline steps that keep words apart, and in which no word affects its neighbours.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -56,8 +58,7 @@ class DocumentEncoder:
         self._added_tokens = [token["content"] for token in definition["added_tokens"]]
         self.largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
         self._tokenizer = None
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.binary())
+        self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that bound each document."""
@@ -78,21 +79,27 @@ class DocumentEncoder:
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
-        while self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
-            # Frequent words tend to be met early, so the later half is the one to forget.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(asked_at >= 0)
+        asked_at = pc.index_in(self._memory["word"], words)
+        known_ids = self._memory["ids"].filter(asked_at.is_valid()).chunks
+        known = asked_at.drop_null().to_numpy()
         places = np.full(len(words), -1)
-        places[asked_at[known]] = known
+        places[known] = np.arange(len(known))
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
+        places[new] = len(known) + np.arange(len(new))
         new_words = words.take(new)
         parts = (new_words[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, parts)])
-        self._words = pa.concat_arrays([self._words, new_words])
-        return self._ids.take(places)
+        if new_ids := list(map(self._tokenize, parts)):
+            self._remember(new_words, pa.concat_arrays(new_ids))
+        return pa.chunked_array([*known_ids, *new_ids], pa.binary()).combine_chunks().take(places)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        """Add a chunk to the memory, so that what it holds already need not be copied."""
+        memory = pa.concat_tables([self._memory, pa.table([words, ids], schema=_MEMORY)])
+        while memory.nbytes > MEMORY_BYTES:
+            # Frequent words tend to be met early, so the later half is the one to forget.
+            memory = memory[: len(memory) // 2]
+        is_scattered = memory["word"].num_chunks > _MAX_MEMORY_CHUNKS
+        self._memory = memory.combine_chunks() if is_scattered else memory
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         if self._tokenizer is None:

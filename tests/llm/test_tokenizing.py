@@ -47,6 +47,14 @@ def test_forgetting_words_never_changes_the_ids(name, monkeypatch):
         assert_same_as_the_library(vocabulary_path(name), [row["text"], *AWKWARD_TEXTS[1:]])
 
 
+def test_ever_new_words_in_many_small_calls_take_bounded_memory(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 500_000)
+    path, before = vocabulary_path(VOCABULARIES[0]), pa.total_allocated_bytes()
+    for first in range(0, 100_000, 50):
+        assert_same_as_the_library(path, [" ".join(map(str, [0, *range(first, first + 50)]))])
+        assert pa.total_allocated_bytes() - before < 3 * tokenizing.MEMORY_BYTES
+
+
 def test_a_tokenizer_of_another_kind_gets_uncut_texts(tmp_path):
     definition = json.loads(Tokenizer.from_file(vocabulary_path(VOCABULARIES[0])).to_str())
     definition["pre_tokenizer"]["add_prefix_space"] = True
