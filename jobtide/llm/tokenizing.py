@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 import string
+import unicodedata
 from itertools import chain
 from pathlib import Path
 
@@ -36,6 +38,15 @@ _LOCAL_STEPS = (
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
 
+# Those steps leave a word of these Latin, Greek and Cyrillic letters in one piece, and only respell
+# it character by character.
+PLAIN_LETTERS = "".join(
+    letter
+    for letter in map(chr, range(0x500))
+    if (letter + letter.lower()).isalpha() and unicodedata.is_normalized("NFC", letter)
+)
+_PLAIN_WORD = re.compile(f" ?[{PLAIN_LETTERS}]+")
+
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the one that ``TOKENIZER_DIR`` names."""
@@ -57,7 +68,7 @@ class DocumentEncoder:
         self._keeps_words_apart = _keeps_words_apart(definition)
         self._added_tokens = [token["content"] for token in definition["added_tokens"]]
         self.largest_id = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self._tokenizer = None
+        self._tokenizer = self._model = self._spelling = None
         self._memory = _MEMORY.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,17 +114,40 @@ class DocumentEncoder:
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
         if self._tokenizer is None:
-            # Spark has a task on every core already.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
+            self._load()
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        ids = list(map(self._word_ids, texts))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         return binary_rows(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(lengths))
 
+    def _word_ids(self, word: str) -> list[int]:
+        """A plain word goes straight to the model, which costs far less than the steps before."""
+        if self._spelling and _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._tokenizer.encode_batch_fast([word], add_special_tokens=False)[0].ids
+
+    def _load(self) -> None:
+        # Spark has a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(self._definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
+        hides_in_words = any(_PLAIN_WORD.fullmatch(f"{token}a") for token in self._added_tokens)
+        if self._keeps_words_apart and not hides_in_words:
+            self._spelling = _plain_spelling(self._tokenizer)
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str | None]:
+    """What the tokenizer's own steps turn each character of a plain word into."""
+
+    def spelled(word: str) -> str:
+        word = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(word))
+
+    letters = {letter: spelled(letter) for letter in PLAIN_LETTERS}
+    return str.maketrans({**letters, " ": spelled(" a").removesuffix(letters["a"]) or None})
+
 
 def _keeps_words_apart(definition: dict) -> bool:
     def among(step: dict, known: tuple[dict, ...]) -> bool:
@@ -135,7 +169,8 @@ def _keeps_words_apart(definition: dict) -> bool:
 def _word_ends(data: np.ndarray) -> np.ndarray:
     """For each two neighbouring UTF-8 bytes, whether a word surely ends between them.
 
-    One does where an ASCII letter meets an ASCII non-letter, and where white space begins.
+    One does where an ASCII letter meets an ASCII non-letter, where white space begins, and between
+    a lone line break and an ASCII letter.
     """
     is_letter = (data | 0x20) - ord("a") < len(string.ascii_lowercase)
     is_space = (data == ord(" ")) | (data == ord("\n"))
@@ -144,4 +179,6 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     may_end_space[1:] |= data[:-1] == 0xC2
     may_end_space[2:] |= data[:-2] - 0xE1 < 3
     after_letters = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
-    return after_letters | (is_space[1:] & ~may_end_space[:-1])
+    ends = after_letters | (is_space[1:] & ~may_end_space[:-1])
+    ends[1:] |= ends[:-1] & (data[1:-1] == ord("\n")) & is_letter[2:]
+    return ends

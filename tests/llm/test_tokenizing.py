@@ -60,3 +60,17 @@ def test_a_tokenizer_of_another_kind_gets_uncut_texts(tmp_path):
     definition["pre_tokenizer"]["add_prefix_space"] = True
     (path := tmp_path / "prefixed.json").write_text(json.dumps(definition))
     assert_same_as_the_library(str(path), ["Words, and marks.", *AWKWARD_TEXTS[1:]])
+
+
+@pytest.mark.parametrize("added", ["ab", " ab", " "])
+def test_added_tokens_are_found_inside_plain_words(tmp_path, added):
+    tokenizer = Tokenizer.from_file(vocabulary_path(VOCABULARIES[0]))
+    tokenizer.add_special_tokens([added])
+    tokenizer.save(path := str(tmp_path / "extended.json"))
+    assert_same_as_the_library(path, ["ab", " about", "Table", "a cab about town"])
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_every_plain_letter_is_spelled_as_the_library_does(name):
+    texts = [f"{c} {c}{c} a{c}b\n{c}a\nA{c}" for c in tokenizing.PLAIN_LETTERS]
+    assert_same_as_the_library(vocabulary_path(name), [*texts, tokenizing.PLAIN_LETTERS])
