@@ -1,5 +1,7 @@
 """The fact table of advertisements, and the summaries that need their locations or skills."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from jobtide.functions.expressions import literal, named
 from jobtide.functions.numbers import percentage
 from jobtide.functions.text import redact_contacts
 from jobtide.operators.dimensions import EMPLOYER_KEY
-from jobtide.operators.joins import with_totals
+from jobtide.operators.joins import lookup, with_totals
 from jobtide.operators.labels import LABEL_RULES
 from jobtide.operators.skills import with_skill_names
 from jobtide.operators.staging import UNKNOWN_PLACE
@@ -30,12 +32,21 @@ def fact_values(name: str) -> str:
     return f"CASE {name} {cases} END"
 
 
-def describe_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame) -> DataFrame:
-    """Add to staged and labelled ads their ``employer``, sorted known ``cities`` and ``skills``."""
+def describe_ads(
+    labelled: DataFrame,
+    employers: DataFrame,
+    ad_skills: DataFrame,
+    join: Callable[..., DataFrame] = lookup,
+) -> DataFrame:
+    """Add to staged and labelled ads their ``employer``, sorted known ``cities`` and ``skills``.
+
+    Employers are broadcast if they fit, and else the largest are salted. That reads both tables
+    twice, so a caller that cannot write them first may give a plain ``join`` for Spark to split.
+    """
     cities = f"sort_array(array_distinct({_KNOWN_CITIES}))"
     keyed = labelled.select("*", *named(employer_key=EMPLOYER_KEY, cities=cities))
     names = employers.selectExpr("employer_key", "employer_name AS employer")
-    return with_skill_names(keyed.join(names, "employer_key", "left"), ad_skills)
+    return with_skill_names(join(keyed, names, "employer_key", "left"), ad_skills)
 
 
 def redact(ads: DataFrame, *columns: str) -> DataFrame:

@@ -134,7 +134,7 @@ def publish_open_vacancies(
     wording = read_ads(spark, data_dir, "title", "description", only_open=True)
     skills = extract_skills(wording, SKILL_CATALOG.read(spark, data_dir))
     described = marts.describe_ads(
-        marts.redact(ads, *texts), dim_employers(spark, data_dir), skills
+        marts.redact(ads, *texts), dim_employers(spark, data_dir), skills, DataFrame.join
     )
     export = marts.redact(described, "employer").select(*_PUBLISHED_COLUMNS, "label_source")
     with TableStore(spark, output_dir).transaction() as tables:

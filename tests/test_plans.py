@@ -4,14 +4,16 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
 
 from jobtide.operators import dimensions, history, marts
 from jobtide.operators.joins import BatchScope
 from jobtide.plans import demand, feed, ingestion, market, search, warehouse
+from jobtide.session import BROADCAST_BYTES
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import FEED_EVENTS
-from tests.support import job_name, sample_dir, session_with, tuples
+from tests.support import assert_same_rows, job_name, sample_dir, session_with, tuples
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -109,6 +111,13 @@ def test_an_employer_with_a_third_of_the_ads_is_joined_in_several_tasks(spark):
         "true AS active_status",
         *(f"'' AS {column}" for column in unused.split()),
     )
-    fact = marts.fact_job_ads(ads, materialize(dimensions.dim_employers(ads)), ads)
-    assert len(fact.collect()) == 9_000
-    assert "skew=true" in plan_of(fact)
+    employers = materialize(dimensions.dim_employers(ads))
+    adaptive = marts.describe_ads(ads, employers, ads, DataFrame.join)
+    assert len(adaptive.collect()) == 9_000
+    assert "skew=true" in plan_of(adaptive)
+
+    session.conf.set(BROADCAST_BYTES, 0)
+    salted = marts.describe_ads(ads, employers, ads)
+    assert re.search(r"hashpartitioning\(employer_key#\d+, _salt", plan_of(salted))
+    named = (tuples(rows.select("source_job_id", "employer")) for rows in (salted, adaptive))
+    assert_same_rows(*named)
