@@ -23,6 +23,10 @@ from jobtide.operators.retrieval import (
     score_against_all,
 )
 from jobtide.sources.scratch import materialize, scratch_folder
+from jobtide.sources.store import Snapshot, Transaction
+
+INDEX_LEADERS = "index_leaders"
+INDEXED_ADS = "indexed_ads"
 
 _SIMILARITIES_AT_ONCE = 1 << 18
 
@@ -33,20 +37,38 @@ class ClusteredAds:
     Vectors of the commonest length are clustered. The others share a cell that is searched in full.
     """
 
-    def __init__(self, ads: DataFrame, centring_passes: int = 2):
-        spark = ads.sparkSession
-        with scratch_folder(spark, "index") as scratch:
-            ads = materialize(ads, scratch)
+    def __init__(self, leaders: np.ndarray, ads: DataFrame):
+        """``ads`` that have no ``cell`` yet get that of the nearest of the ``leaders``."""
+        self._is_clustered = F.size("embedding") == leaders.shape[1]
+        self._cell_count = len(leaders)
+        self._leaders = ads.sparkSession.sparkContext.broadcast(leaders)
+        self._ads = ads if "cell" in ads.columns else materialize(self._in_nearest_cells(ads, 1))
+
+    @classmethod
+    def build(cls, ads: DataFrame, centring_passes: int = 2) -> "ClusteredAds":
+        """Choose and centre the leaders, and assign every ad."""
+        with scratch_folder(ads.sparkSession, "index") as scratch:
+            ads = materialize(ads.select("source_job_id", "embedding"), scratch)
             lengths = ads.groupBy(*named(length="size(embedding)")).count()
             length, ad_count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-            self._is_clustered = F.size("embedding") == length
-            clustered = ads.where(self._is_clustered)
+            clustered = ads.where(F.size("embedding") == length)
             leaders = _leaders(clustered, math.isqrt(ad_count))
             for _ in range(centring_passes if ad_count else 0):
                 leaders = _centred(leaders, clustered)
-            self._cell_count = len(leaders)
-            self._leaders = spark.sparkContext.broadcast(leaders)
-            self._ads = materialize(self._in_nearest_cells(ads, 1))
+            return cls(leaders, ads)
+
+    @classmethod
+    def load(cls, tables: Snapshot) -> "ClusteredAds":
+        """The index that :meth:`save` wrote. Only its leaders are read here."""
+        leaders = tables.read(INDEX_LEADERS).toArrow().sort_by("cell")["leader"].to_pylist()
+        return cls(np.array(leaders) if leaders else np.empty((0, 0)), tables.read(INDEXED_ADS))
+
+    def save(self, tables: Transaction) -> None:
+        """Replace a store's leaders and assigned ads, which become visible together."""
+        vectors = pa.array(list(self._leaders.value), pa.list_(pa.float64()))
+        leaders = pa.table({"cell": np.arange(self._cell_count), "leader": vectors})
+        tables.replace(INDEX_LEADERS, tables.spark.createDataFrame(leaders))
+        tables.replace(INDEXED_ADS, self._ads)
 
     def search(
         self,

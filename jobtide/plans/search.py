@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import answers, claims, retrieval
 from jobtide.operators.search import SEARCHED_FIELDS, SavedSearches
-from jobtide.operators.vector_index import ClusteredAds
+from jobtide.operators.vector_index import INDEXED_ADS, ClusteredAds
 from jobtide.plans.warehouse import described_ads, read_ads
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
@@ -37,10 +37,28 @@ def retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieve_evidence(questions, ads, _matches(spark, data_dir))
 
 
-def approx_retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Semantic search over all open ads, trading a little recall for speed."""
-    questions = SEARCH_QUESTIONS.read(spark, data_dir)
-    return ClusteredAds(_open_ad_vectors(spark, data_dir)).search(questions)
+def build_evidence_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store an index of the open ads' vectors for later searches, and return each ad's cell."""
+    with TableStore(spark, output_dir).transaction() as tables:
+        ClusteredAds.build(_open_ad_vectors(spark, data_dir)).save(tables)
+    return tables.read(INDEXED_ADS).select("source_job_id", "cell")
+
+
+def approx_retrieve_evidence(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Semantic search over all open ads, trading a little recall for speed.
+
+    Given the ``index_dir`` of :func:`build_evidence_index`, it searches the ads that were open when
+    that job ran, and builds nothing.
+    """
+    if index_dir:
+        index = ClusteredAds.load(TableStore(spark, index_dir).snapshot())
+    else:
+        index = ClusteredAds.build(_open_ad_vectors(spark, data_dir))
+    return index.search(SEARCH_QUESTIONS.read(spark, data_dir))
 
 
 def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,7 @@ def test_recall_holds_beyond_the_trial_questions_in_a_large_corpus(spark):
     asked, offered = vectors[:500], vectors[500:]
     ads = pa.table({"source_job_id": np.arange(60_000).astype(str), "embedding": list(offered)})
     questions = pa.table({"question_id": np.arange(500), "embedding": list(asked)})
-    index = ClusteredAds(spark.createDataFrame(ads))
+    index = ClusteredAds.build(spark.createDataFrame(ads))
     found = tuples(index.search(spark.createDataFrame(questions), trial_questions=50))
     exact = {
         (question, str(ad))
@@ -102,6 +102,16 @@ def test_recall_holds_beyond_the_trial_questions_in_a_large_corpus(spark):
     assert len(exact & {row[:2] for row in found}) >= 0.9 * len(exact) > 2_000
 
 
+@pytest.mark.parametrize("tables", ["sample", "empty"])
+def test_a_stored_index_answers_like_a_fresh_one(spark, data_dirs, tables, tmp_path):
+    folder, index_dir = data_dirs[tables], str(tmp_path)
+    cells = search.build_evidence_index(spark, folder, index_dir)
+    assert cells.dtypes == [("source_job_id", "string"), ("cell", "bigint")]
+    stored = sorted(tuples(search.approx_retrieve_evidence(spark, folder, index_dir)))
+    assert stored == sorted(tuples(search.approx_retrieve_evidence(spark, folder)))
+    assert bool(stored) == (tables == "sample")
+
+
 def test_approximate_search_does_not_depend_on_partitioning(spark, data_dirs):
     scattered = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": -1}
     first, second = (
