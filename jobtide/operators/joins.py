@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from jobtide.session import BROADCAST_BYTES, SLICE_ROWS, setting
@@ -21,6 +21,8 @@ _ROWS_PER_SALT = 500
 # Any key beyond these holds less than a thousandth of the rows.
 _MAX_SALTED_KEYS = 1_000
 
+_MAX_TILE_ROWS = 20_000
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the uncompressed size of ``rows`` against ``spark.jobtide.broadcastBytes``."""
@@ -131,3 +133,38 @@ def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataF
         return anchored.join(F.broadcast(patterns), "anchor")
     pairs = salted_join(anchored.select(key, "anchor"), patterns, "anchor", "inner")
     return documents.join(pairs, key)
+
+
+def in_tiles(
+    queries: DataFrame, rows: DataFrame, cell: list[str], scratch: Folder | None = None
+) -> PandasCogroupedOps:
+    """Group both sides into tiles of bounded size, in which a query meets each row of its cell once.
+
+    A side is cut by a hash of its first column, which should identify its rows. Both are read twice.
+    """
+    tile_rows = min(_MAX_TILE_ROWS, setting(rows.sparkSession, SLICE_ROWS))
+    # One row for each cell that both sides have.
+    grid = materialize(
+        queries.selectExpr(*cell, "true AS is_query")
+        .union(rows.selectExpr(*cell, "false"))
+        .groupBy(*cell)
+        .agg(
+            F.expr(f"ceil(count_if(is_query) / {tile_rows}) AS query_tiles"),
+            F.expr(f"ceil(count_if(NOT is_query) / {tile_rows}) AS row_tiles"),
+        )
+        .where("query_tiles > 0 AND row_tiles > 0"),
+        scratch,
+    )
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        """Put each row into one tile of its own side and every tile of the other."""
+        return (
+            lookup(side, grid, cell)
+            .withColumn(own, F.expr(f"pmod(xxhash64({side.columns[0]}), {own}s)"))
+            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
+            # Fresh names let the two sides come from one table.
+            .select(*(F.col(name).alias(name) for name in (*side.columns, own, other)))
+            .groupBy(*cell, "query_tile", "row_tile")
+        )
+
+    return tiled(queries, "query_tile", "row_tile").cogroup(tiled(rows, "row_tile", "query_tile"))

@@ -10,19 +10,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtide.functions.expressions import named
 from jobtide.functions.vectors import dot, is_usable, norm, unit_rows
-from jobtide.operators.joins import fits_broadcast, lookup
+from jobtide.operators.joins import fits_broadcast, in_tiles, lookup
 from jobtide.operators.search import has_filter
 from jobtide.operators.staging import IS_OPEN
-from jobtide.session import SLICE_ROWS, setting
-from jobtide.sources.scratch import materialize
 
-_MAX_TILE_ROWS = 20_000
 _SIMILARITIES_AT_ONCE = 1 << 18
 
 _SCORED = pa.schema(
@@ -115,41 +112,13 @@ def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
 
 def best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
     """Score questions against the equally long ads of the same ``cell``, cut into bounded tiles."""
-    tile_rows = min(_MAX_TILE_ROWS, setting(ads.sparkSession, SLICE_ROWS))
-    cell = ["length", "cell"]
-    questions, ads = (rows.withColumn("length", F.size("embedding")) for rows in (questions, ads))
-    # One row per cell and vector length that both sides have.
-    grid = materialize(
-        questions.selectExpr(*cell, "true AS is_question")
-        .union(ads.selectExpr(*cell, "false"))
-        .groupBy(*cell)
-        .agg(
-            *named(
-                question_tiles=f"ceil(count_if(is_question) / {tile_rows})",
-                ad_tiles=f"ceil(count_if(NOT is_question) / {tile_rows})",
-            )
-        )
-        .where("question_tiles > 0 AND ad_tiles > 0")
-    )
-
-    def tiled(rows: DataFrame, key: str, own: str, other: str) -> GroupedData:
-        """Put each row into one tile of its own side and every tile of the other."""
-        return (
-            lookup(rows, grid, cell)
-            .withColumn(own, F.expr(f"pmod(xxhash64({key}), {own}s)"))
-            .withColumn(other, F.expr(f"explode(sequence(0, {other}s - 1))"))
-            .select(key, "embedding", *cell, own, other)
-            .groupBy(*cell, "question_tile", "ad_tile")
-        )
 
     def score(question_tile: pa.Table, ad_tile: pa.Table) -> pa.Table:
         return _score_tile(question_tile, ad_tile, rule)
 
-    return (
-        tiled(questions, "question_id", "question_tile", "ad_tile")
-        .cogroup(tiled(ads, "source_job_id", "ad_tile", "question_tile"))
-        .applyInArrow(score, from_arrow_schema(_SCORED))
-    )
+    columns = ("embedding", "cell", "size(embedding) AS length")
+    sides = questions.selectExpr("question_id", *columns), ads.selectExpr("source_job_id", *columns)
+    return in_tiles(*sides, ["length", "cell"]).applyInArrow(score, from_arrow_schema(_SCORED))
 
 
 def _score_tile(questions: pa.Table, ads: pa.Table, rule: EvidenceRule) -> pa.Table:
