@@ -11,6 +11,9 @@
 :mod:`~.merge_dropout`            SentencePiece encoding with seeded dropout, and decoding
 :mod:`~.token_files`              token ids in seekable Zstandard files
 :mod:`~.packing`                  training sequences of minimum slack
+:mod:`~.collocations`             frequent phrases, mined shard by shard and then counted exactly
+:mod:`~.hard_negatives`           training triples, found in trees of distance ranges
+:mod:`~.decontamination`          benchmark passages, found in a positional inverted index
 ================================  ==============================================================
 
 :mod:`~.jobs` applies them to a folder of tables. Nothing outside this package depends on it.

@@ -1,10 +1,12 @@
-"""The corpus operators as jobs over a folder with ``documents``, ``embeddings`` and ``pages``."""
+"""The corpus operators as jobs over ``documents``, ``embeddings``, ``pages`` and ``benchmark``."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import packing, paragraph_sketch, simhash
+from jobtide.llm import collocations, packing, paragraph_sketch, simhash
+from jobtide.llm.decontamination import PositionalIndex
 from jobtide.llm.embedding_dedup import exact_link_counts, near_duplicate_vectors
+from jobtide.llm.hard_negatives import hard_negatives
 from jobtide.llm.language_id import LanguageIdentifier
 from jobtide.llm.language_model import LanguageModel
 from jobtide.llm.merge_dropout import PieceCodec
@@ -22,6 +24,9 @@ MAX_BIT_DISTANCE = 4
 MIN_COSINE = 0.95
 MERGE_DROPOUT = 0.1
 SEQUENCE_TOKENS = 1024
+PHRASES_PER_LANGUAGE = 2000
+WINDOW_WORDS = 10
+WINDOW_SLOP = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -141,3 +146,35 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every piece of every document where it lies in which training sequence."""
     return training_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+
+
+def rank_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's frequent phrases by how much more than by chance their words meet."""
+    scored = collocations.collocations(read_table(spark, data_dir, "documents"))
+    return collocations.strongest(scored, PHRASES_PER_LANGUAGE)
+
+
+def training_triples(vectors: DataFrame) -> DataFrame:
+    """Positives and hard negatives for the vectors whose id is divisible by 100."""
+    return hard_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def mine_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make training triples of anchor, positive and hard negative from the labelled embeddings."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
+
+
+def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say for every document how many of its words come from which benchmark items."""
+    index = PositionalIndex.build(read_table(spark, data_dir, "documents"))
+    matches = index.search(read_table(spark, data_dir, "benchmark"), WINDOW_WORDS, WINDOW_SLOP)
+    listed = "array_join(sort_array(CAST(item_ids AS ARRAY<STRING>)), ',')"
+    return matches.by_document().selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(item_ids)) AS n_items",
+        f"sha2({listed}, 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+        "n_near",
+    )

@@ -4,9 +4,11 @@ import re
 from collections import Counter
 from functools import cache
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from jobtide.llm import equivalent_sql
 from tests.support import sample_dir
 
 DOCUMENTS = pa.schema(
@@ -36,7 +38,8 @@ AWKWARD_TEXTS = [
 # Names that the operators use for results or on the way.
 CLASHING_NAMES = (
     "count score fingerprint component component_id start length ids offset row word piece lot "
-    "member digest host path rule verdict links node first _salt"
+    "member digest host path rule verdict links node first _salt shard phrase words doc term "
+    "position window vector norm cell tag rank"
 ).split()
 
 
@@ -45,6 +48,13 @@ def sample_rows(table="documents", scale="sf0.001"):
     return pq.read_table(f"{sample_dir(scale)}/{table}.parquet").to_pylist()
 
 
+def run_sql(name, data_dir):
+    with duckdb.connect() as connection:
+        for table in ("documents", "embeddings", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return connection.sql(equivalent_sql(name)).to_arrow_table()
+
+
 def long_text(characters):
     prose = "\n".join(row["text"] for row in sample_rows())
     return (prose * (characters // len(prose) + 1))[:characters]
