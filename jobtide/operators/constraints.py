@@ -3,9 +3,10 @@
 Results name rows by their keys and never show payload content.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.errors import RejectedInputError
@@ -14,7 +15,9 @@ from jobtide.functions.expressions import all_matches, any_of, literal, named
 from jobtide.functions.times import is_older_than
 from jobtide.operators.joins import with_totals
 from jobtide.operators.payloads import PRIVATE_KEYS
+from jobtide.session import run_concurrently
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PROGRESS, Table
+from jobtide.sources.tally import Tally
 
 # Each rule is the condition under which a row breaks it.
 _PAYLOAD_RULES = {
@@ -28,13 +31,13 @@ _EVENT_RULES = {
     **_PAYLOAD_RULES,
     "contact_data_not_removed": "NOT contact_data_removed",
 }
-_CURRENT_RULES = {
+_CURRENT_ROW_RULES = {
     "blank_source_job_id": "trim(source_job_id) = ''",
     "blank_source_status": "trim(source_status) = ''",
     "seen_order": "last_seen_at < first_seen_at",
     **_PAYLOAD_RULES,
-    "event_not_owned": "_is_owned IS NULL",
 }
+_CURRENT_RULES = {**_CURRENT_ROW_RULES, "event_not_owned": "_is_owned IS NULL"}
 _PROGRESS_RULES = {"blank_feed_name": "trim(feed_name) = ''"}
 
 _POINTER = ["source_job_id", "latest_event_id"]
@@ -91,17 +94,20 @@ def count_violations(
     ``rules`` are conditions on a single row, all tested in one scan. Rules that span rows come
     ``counted`` already, each as a table whose ``row_count`` adds up to its violations.
     """
-    counts = ", ".join(
-        [
-            *(f"{literal(name)}, row_rules[{number}]" for number, name in enumerate(rules)),
-            *(f"{literal(name)}, coalesce({name}, 0)" for name in counted),
-        ]
-    )
-    row_rules = ", ".join(f"count_if({is_broken})" for is_broken in rules.values())
+    return _report(rows.agg(*named(**_rule_counts(rules))), table_name, list(rules), counted)
+
+
+def _rule_counts(rules: Mapping[str, str]) -> dict[str, str]:
+    return {"row_count": "count(*)"} | {name: f"count_if({test})" for name, test in rules.items()}
+
+
+def _report(
+    rule_counts: DataFrame, table_name: str, rules: list[str], counted: Mapping[str, DataFrame]
+) -> DataFrame:
+    counts = ", ".join(f"{literal(name)}, coalesce({name}, 0)" for name in (*rules, *counted))
     totals = {name: table.selectExpr("sum(row_count)").scalar() for name, table in counted.items()}
     return (
-        rows.selectExpr("count(*) AS row_count", f"array({row_rules}) AS row_rules")
-        .withColumns(totals)
+        rule_counts.withColumns(totals)
         .selectExpr("row_count", f"explode(map({counts})) AS (rule_name, violation_count)")
         .selectExpr(
             f"{literal(table_name)} AS table_name",
@@ -157,6 +163,40 @@ def verify_store(log: DataFrame, current: DataFrame, progress: DataFrame) -> Dat
     )
 
 
+def verify_while_writing(
+    log: DataFrame,
+    current: DataFrame,
+    progress: DataFrame,
+    write: Callable[[str, DataFrame], DataFrame],
+) -> DataFrame:
+    """:func:`verify_store` for tables that ``write`` stores by name, returning a scan of each.
+
+    Rules on single rows are counted by the writing pass. Afterwards only keys are read.
+    """
+
+    def load(table: Table, rows: DataFrame, rules: Mapping[str, str], payload: str | None) -> tuple:
+        tally = Tally(**_rule_counts({"null_required": has_null(table.required), **rules}))
+        shaped = rows.withColumn("_payload", _payload_shape(payload)) if payload else rows
+        return table, write(table.name, tally.of(shaped).drop("_payload")), tally.values
+
+    loaded = run_concurrently(
+        log.sparkSession,
+        partial(load, FEED_EVENTS, log, _EVENT_RULES, "payload"),
+        partial(load, CURRENT_ADS, current, _CURRENT_ROW_RULES, "current_payload"),
+        partial(load, FEED_PROGRESS, progress, _PROGRESS_RULES, None),
+    )
+
+    def report(table: Table, rows: DataFrame, counts: dict[str, int]) -> DataFrame:
+        counted = {"duplicate_key": _sharing_any_key(rows, table.unique)}
+        if table is CURRENT_ADS:
+            broken = check_ownership(rows, loaded[0][1])
+            counted = {"event_not_owned": broken.selectExpr("1L AS row_count"), **counted}
+        known = rows.sparkSession.range(1).select(*named(**{k: f"{n}L" for k, n in counts.items()}))
+        return _report(known, table.name, known.drop("row_count").columns, counted)
+
+    return reduce(DataFrame.union, (report(*table) for table in loaded))
+
+
 def require_passed(checks: DataFrame) -> None:
     """Raise :class:`RejectedInputError` if any row of a violation count did not pass."""
     failed = checks.where("NOT passed")
@@ -182,11 +222,14 @@ def _violations(rows: DataFrame, key: str, rules: Mapping[str, str]) -> DataFram
     return rows.selectExpr(key, f"explode({all_matches(rules)}) AS rule_name")
 
 
+def _payload_shape(payload: str) -> Column:
+    return J.read_json(payload, J.record(kind=J.kind(), is_private=J.has_any_key(PRIVATE_KEYS)))
+
+
 def _with_payload_shape(rows: DataFrame, payload: str) -> DataFrame:
     """Keep of a payload only its shape and whether it is null, so that joins move no content."""
-    shape = J.record(kind=J.kind(), is_private=J.has_any_key(PRIVATE_KEYS))
     return rows.withColumns(
-        {"_payload": J.read_json(payload, shape), payload: F.expr(f"nvl2({payload}, true, NULL)")}
+        {"_payload": _payload_shape(payload), payload: F.expr(f"nvl2({payload}, true, NULL)")}
     )
 
 

@@ -6,6 +6,7 @@ the incumbent at any point is the ad's first event if that is untimed, and other
 arrival among those with the latest time so far. Both are running aggregates.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from jobtide.errors import RejectedInputError
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
-from jobtide.operators.event_log import LARGEST_EVENT_ID, classify_deliveries
+from jobtide.operators.event_log import classify_deliveries
 from jobtide.operators.joins import BatchScope, salted_join
 from jobtide.operators.running import OrderedGroups, first_before, max_before
 
@@ -98,12 +99,6 @@ def incumbents(touched: DataFrame, log: DataFrame, scope: BatchScope) -> DataFra
     )
 
 
-def trusted_incumbents(current: DataFrame) -> DataFrame:
-    """:func:`incumbents` for rows from :func:`changed_rows`, which need no look at the log."""
-    offer = _offer("latest_event_id", "source_updated_at", "first_seen_at", "last_seen_at")
-    return current.select("source_job_id", *named(offer=offer))
-
-
 def classify_changes(
     candidates: DataFrame, stored: DataFrame, requests: DataFrame, scope: BatchScope
 ) -> DataFrame:
@@ -175,43 +170,31 @@ def request_outcomes(decisions: DataFrame) -> DataFrame:
     )
 
 
-def accepted_events(decisions: DataFrame, log: DataFrame, scope: BatchScope) -> DataFrame:
-    """As little of the log as holds every event that ``decisions`` made current."""
-    accepted = decisions.where("changed").selectExpr("current_event_id AS event_id")
-    # Ids rise with time, so this bound lets the scan skip the payloads of all older files.
-    oldest = accepted.selectExpr(f"coalesce(min(event_id), {LARGEST_EVENT_ID})").scalar()
-    recent = log.where(F.col("event_id") >= oldest)
-    return scope.within(accepted).narrow(recent, accepted, "event_id")
-
-
-def changed_rows(decisions: DataFrame, events: DataFrame) -> DataFrame:
-    """The new current row of every ad that ``decisions`` created or updated."""
+def changed_pointers(decisions: DataFrame) -> DataFrame:
+    """The new event id and seen times of every ad that ``decisions`` created or updated."""
     changes = decisions.where("changed")
-    pointers = changes.groupBy("source_job_id").agg(
+    return changes.groupBy("source_job_id").agg(
         *named(
             latest_event_id="max_by(current_event_id, request_seq)",
             first_seen_at="min(first_seen_at)",
             last_seen_at="max(last_seen_at)",
         )
     )
-    return rows_from_pointers(pointers, events)
 
 
-def rows_from_pointers(pointers: DataFrame, log: DataFrame) -> DataFrame:
+def rows_from_pointers(
+    pointers: DataFrame, log_parts: Sequence[DataFrame], scope: BatchScope
+) -> DataFrame:
     """Complete an event id and two seen times to a current row, copying from the stored event."""
-    events = log.withColumnsRenamed({"event_id": "latest_event_id", "payload": "current_payload"})
-    return (
-        pointers.drop("source_job_id")
-        .join(events, "latest_event_id")
-        .selectExpr(
-            "source_job_id",
-            "latest_event_id",
-            "source_status",
-            "source_updated_at",
-            "first_seen_at",
-            "last_seen_at",
-            "current_payload",
-        )
+    wanted = pointers.selectExpr("latest_event_id AS event_id", "first_seen_at", "last_seen_at")
+    return scope.fetch(log_parts, wanted, "event_id").selectExpr(
+        "source_job_id",
+        "event_id AS latest_event_id",
+        "source_status",
+        "source_updated_at",
+        "first_seen_at",
+        "last_seen_at",
+        "payload AS current_payload",
     )
 
 

@@ -5,8 +5,10 @@ An ad's *versions* are the events that the ordering policy accepts when the log
 newer at the source than the last accepted one.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, named
 from jobtide.functions.text import has_content
@@ -83,24 +85,36 @@ def versions_per_ad(log: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def with_payloads(events: DataFrame, log: DataFrame) -> DataFrame:
-    """Add the ``payload`` to a written table of events. Others are dropped before any shuffle."""
-    payloads = BatchScope(events.count()).narrow(
-        log.select("event_id", "payload"), events, "event_id"
-    )
-    return events.join(payloads, "event_id")
+def with_payloads(events: DataFrame, log_parts: Sequence[DataFrame]) -> DataFrame:
+    """Add the ``payload`` to a written table of events.
 
+    Parts of the log that are bucketed by ``event_id`` are not shuffled. From any other, unwanted
+    payloads are dropped first if the events' ids can be broadcast.
+    """
+    scope = BatchScope(events.count())
+    payloads = [part.select("event_id", "payload") for part in log_parts]
+    if not scope.is_small(events):
+        return scope.fetch(payloads, events, "event_id")
+    wanted = scope.narrow(reduce(DataFrame.union, payloads), events, "event_id")
+    return events.join(wanted, "event_id")
 
-def replay_current(log: DataFrame, scratch: Folder | None = None) -> DataFrame:
-    """Rebuild the current table from the log alone.
 
-    Decisions are taken without payloads. If the winners' ids can be broadcast, no payload moves.
-    """
+def replay_pointers(log: DataFrame, scratch: Folder | None = None) -> tuple[DataFrame, BatchScope]:
+    """Each ad's current event id and seen times by the log alone, and how many they are at most."""
     scope = BatchScope(log.count(), scratch)
     pointers = _replayed(log, scope.row_count).drop("source_status", "source_updated_at")
     pointers = scope.reusable(pointers.drop("source_job_id"))
-    is_small = scope.within(pointers).is_small(pointers)
-    return rows_from_pointers(F.broadcast(pointers) if is_small else pointers, log)
+    return pointers, scope.within(pointers)
+
+
+def replay_current(log: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Rebuild the current table from the log alone.
+
+    Decisions are taken without payloads. No payload moves if the winners' ids can be broadcast, or
+    if the log is bucketed by ``event_id``.
+    """
+    pointers, scope = replay_pointers(log, scratch)
+    return rows_from_pointers(pointers, [log], scope)
 
 
 def _replayed(log: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -201,10 +215,11 @@ def open_vacancies_by_day(log: DataFrame) -> DataFrame:
     )
 
 
-def closed_ad_history(log: DataFrame) -> DataFrame:
+def closed_ad_history(log: DataFrame, log_parts: Sequence[DataFrame] = ()) -> DataFrame:
     """For ads that were open and ended inactive: how long they stood open, and what they were.
 
-    Stopped ads often lose their title and employer, so the last known ones are recovered.
+    Stopped ads often lose their title and employer, so the last known ones are recovered. Payloads
+    come from the ``log_parts``, if those are given.
     """
     closed_versions = materialize(
         versions(log.select(*_ENVELOPE))
@@ -226,7 +241,7 @@ def closed_ad_history(log: DataFrame) -> DataFrame:
     while_open = "FILTER (WHERE active_status)"
     open_micros = micros_between("source_updated_at", "valid_to")
     return (
-        with_payloads(closed_versions, log)
+        with_payloads(closed_versions, log_parts or [log])
         .transform(with_ad_fields, "title", "employer_name", payload="payload")
         .groupBy("source_job_id")
         .agg(

@@ -1,21 +1,29 @@
 """Joins that broadcast a side only after measuring it or split hot keys, and totals."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from jobtide.session import BROADCAST_BYTES, SLICE_ROWS, setting
+from jobtide.functions.expressions import literal
+from jobtide.session import BROADCAST_BYTES, PUSHED_KEYS, SLICE_ROWS, setting
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
+from jobtide.sources.tally import Tally, broadcast_size
 
-# What a broadcast hash table spends beyond the data itself.
-_BYTES_PER_VALUE = 16
+# What a broadcast hash table spends on an entry of a few numbers.
 _BYTES_PER_ENTRY = 64
 
+# No table is cut into smaller broadcasts than this, whatever the setting.
+_SMALLEST_SLICE_BYTES = 1 << 20
+
+# Keys are pushed into a scan only if they are this short, and the table has so many rows for each.
+_LONGEST_PUSHED_KEY = 256
+_ROWS_PER_PUSHED_KEY = 10
+
 _ROWS_PER_SALT = 500
 
 # Any key beyond these holds less than a thousandth of the rows.
@@ -26,12 +34,47 @@ _MAX_TILE_ROWS = 20_000
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the uncompressed size of ``rows`` against ``spark.jobtide.broadcastBytes``."""
-    width = " + ".join(
-        f"coalesce(octet_length(string({column})), 0L) + {_BYTES_PER_VALUE}"
-        for column in rows.columns
-    )
-    size = rows.selectExpr(f"coalesce(sum({width}), 0)").first()[0]
-    return size <= setting(rows.sparkSession, BROADCAST_BYTES)
+    return _measure(rows) <= setting(rows.sparkSession, BROADCAST_BYTES)
+
+
+def broadcast_slices(table: DataFrame, key: str) -> Iterator[tuple[Column, DataFrame]]:
+    """For rows that must not be shuffled: slices of ``table`` by a hash of its unique ``key``.
+
+    Each is small enough to be broadcast, and comes with the condition that picks its keys.
+    """
+    limit = max(setting(table.sparkSession, BROADCAST_BYTES), _SMALLEST_SLICE_BYTES)
+    count = _measure(table) // limit + 1
+    for number in range(count):
+        is_own = F.pmod(F.xxhash64(key), F.lit(count)) == number
+        yield is_own, F.broadcast(table.where(is_own))
+
+
+def _measure(rows: DataFrame) -> int:
+    return rows.selectExpr(broadcast_size(rows.columns)).first()[0]
+
+
+class Measured:
+    """A table that is written once and measured on the way, to be joined any number of times."""
+
+    def __init__(self, rows: DataFrame, scratch: Folder | None = None):
+        tally = Tally(size=broadcast_size(rows.columns))
+        self.rows = materialize(tally.of(rows), scratch)
+        self.size = tally["size"]
+
+    def fits(self, times: int = 1) -> bool:
+        """Whether the table may be broadcast, in a form that takes so many ``times`` its size."""
+        return self.size * times <= setting(self.rows.sparkSession, BROADCAST_BYTES)
+
+    def lookup(self, rows: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+        """:func:`lookup` of ``rows`` in this table."""
+        if self.fits():
+            return rows.join(F.broadcast(self.rows), on, how)
+        return salted_join(rows, self.rows, on, how)
+
+    def prefilter(self, rows: DataFrame, key: str) -> DataFrame:
+        """Drop the ``rows`` whose ``key`` this table lacks, if that takes no shuffle."""
+        keys = F.broadcast(self.rows.select(key))
+        return rows.join(keys, key, "left_semi") if self.fits() else rows
 
 
 def lookup(
@@ -49,7 +92,8 @@ def salted_join(
     """A shuffle join that stays even when one key holds much of ``rows``.
 
     The keys of ``rows`` are counted first. Rows of the most frequent ones are dealt over many
-    tasks, each of which gets its own copy of their matches in ``table``.
+    tasks, each of which gets its own copy of their matches in ``table``. The salt depends on a
+    row's content and partition, so equal rows spread too and a retried task deals them alike.
     """
     keys = [on] if isinstance(on, str) else on
     key_hash = f"xxhash64({', '.join(keys)})"
@@ -66,7 +110,7 @@ def salted_join(
     most = min(partitions, math.ceil(hot[0].size / _ROWS_PER_SALT))
     hashes = ", ".join(f"{row.key_hash}L" for row in hot)
     salts = F.expr(f"IF({key_hash} IN ({hashes}), {most}, 1)")
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -80,28 +124,70 @@ def with_totals(rows: DataFrame, table: DataFrame, **aggregates: str) -> DataFra
 
 @dataclass(frozen=True)
 class BatchScope:
-    """The counted size of a batch, which decides how it meets the large stored tables."""
+    """The counted size of a batch, which decides how it meets the large stored tables.
+
+    ``stored_rows`` is how many rows of those lie in files that can be skipped by their keys.
+    """
 
     row_count: int
     scratch: Folder | None = None
+    stored_rows: int = 0
 
     def narrow(self, table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-        """Drop the rows of ``table`` whose ``key`` is not in ``batch``.
+        """Drop the rows of ``table`` whose ``key`` is not in ``batch``."""
+        return self.only(batch, key)(table)
+
+    def only(self, batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+        """:meth:`narrow` as a function of the table alone.
 
-        A small batch broadcasts its keys' hashes, so the table is filtered where it is read.
+        A few keys are pushed into the scan, where Parquet's statistics and Bloom filters rule out
+        whole row groups. More are broadcast as hashes, and only the largest batch needs a shuffle.
+        """
+        if is_listed := self._listed(batch, key):
+            return lambda table: table.where(is_listed)
+        if not self.is_small(batch):
+            keys = batch.select(key).distinct()
+            return lambda table: table.join(keys, key, "left_semi")
+        hashes = F.broadcast(batch.dropna(subset=key).selectExpr(f"xxhash64({key}) AS _batch_key"))
+        return lambda table: table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+
+    def fetch(self, parts: Sequence[DataFrame], wanted: DataFrame, key: str) -> DataFrame:
+        """Join the ``parts`` of a table of wide rows with a few numbers for each ``wanted`` key.
+
+        The wide rows stay where they are if the batch is small, or if they are bucketed by ``key``.
         """
-        if not self.is_small(table):
-            return table.join(batch.select(key).distinct(), key, "left_semi")
-        hashes = F.broadcast(batch.selectExpr(f"xxhash64({key}) AS _batch_key"))
-        return table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+
+        def from_part(part: DataFrame) -> DataFrame:
+            # A part with few buckets should not be sent the keys of all the others.
+            ends = (part.select(end(key)).scalar() for end in (F.min, F.max))
+            return (wanted.where(F.col(key).between(*ends)) if parts[1:] else wanted).join(part, key)
+
+        if not self.is_small(wanted):
+            return reduce(DataFrame.union, map(from_part, parts))
+        table = reduce(DataFrame.union, parts).where(self._listed(wanted, key) or "true")
+        return F.broadcast(wanted).join(table, key)
 
     def is_small(self, rows: DataFrame) -> bool:
         """Whether a few numbers for each row of the batch may be broadcast in the rows' session."""
         return self.row_count * _BYTES_PER_ENTRY <= setting(rows.sparkSession, BROADCAST_BYTES)
 
-    def only(self, batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
-        """:meth:`narrow` as a function of the table alone."""
-        return partial(self.narrow, batch=batch, key=key)
+    def rows_to_bucket(self, rows: DataFrame) -> int:
+        """The size of the batch if that calls for storing its ``rows`` in buckets, and else 0."""
+        return 0 if self.is_small(rows) else self.row_count
+
+    def _listed(self, batch: DataFrame, key: str) -> str | None:
+        """The batch's integer or text keys as a condition, if they are few and short enough."""
+        most = min(setting(batch.sparkSession, PUSHED_KEYS), self.stored_rows // _ROWS_PER_PUSHED_KEY)
+        if not 0 < self.row_count <= most:
+            return None
+        text = f"string({key})"
+        is_plain = f"octet_length({text}) <= {_LONGEST_PUSHED_KEY} AND is_valid_utf8({text})"
+        listed = batch.dropna(subset=key).selectExpr(f"IF({is_plain}, {key}, NULL)")
+        keys = listed.toArrow().column(0).unique().to_pylist()
+        if None in keys:
+            return None
+        spelled = (literal(value) if isinstance(value, str) else f"{value}L" for value in keys)
+        return f"{key} IN ({', '.join(spelled)})" if keys else "false"
 
     def within(self, part: DataFrame) -> "BatchScope":
         """The scope of a part of the batch. It is counted only if that can change the plan."""
@@ -116,7 +202,9 @@ class BatchScope:
         return materialize(rows, self.scratch) if self.may_be_skewed(rows) else rows
 
 
-def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataFrame) -> DataFrame:
+def join_on_anchor(
+    documents: DataFrame, key: str, anchors: str, patterns: DataFrame, known_to_fit: bool = False
+) -> DataFrame:
     """Pair each document with the patterns whose ``anchor`` is in its array ``anchors``.
 
     Few patterns are broadcast, and the documents stay where they are. Otherwise only the documents'
@@ -129,7 +217,7 @@ def join_on_anchor(documents: DataFrame, key: str, anchors: str, patterns: DataF
         .withColumn("anchor", F.explode_outer("_anchors"))
         .drop("_anchors")
     )
-    if fits_broadcast(patterns):
+    if known_to_fit or fits_broadcast(patterns):
         return anchored.join(F.broadcast(patterns), "anchor")
     pairs = salted_join(anchored.select(key, "anchor"), patterns, "anchor", "inner")
     return documents.join(pairs, key)

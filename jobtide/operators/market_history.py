@@ -1,5 +1,7 @@
 """The market week by week, as the advertisements read at the time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import literals, named
@@ -16,7 +18,9 @@ _DERIVED = literals([*LABEL_RULES, "skill"])
 _CITIES = f"IF(size(locations) > 0, array_distinct(locations.city), array('{UNKNOWN_PLACE}'))"
 
 
-def weekly_market_history(log: DataFrame, catalog: DataFrame, scratch: Folder) -> DataFrame:
+def weekly_market_history(
+    log: DataFrame, catalog: DataFrame, scratch: Folder, log_parts: Sequence[DataFrame] = ()
+) -> DataFrame:
     """Open ads at the end of each UTC week by dimension and value, and how many came and went.
 
     Only versions that stand open at the end of some week are parsed. Each adds its values in its
@@ -33,7 +37,7 @@ def weekly_market_history(log: DataFrame, catalog: DataFrame, scratch: Folder) -
     )
     standing = weeks.where(f"{IS_OPEN} AND first_week IS NOT NULL AND NOT first_week <=> end_week")
     fields = ("title", "description", "locations")
-    ads = with_ad_fields(with_payloads(standing, log), *fields, payload="payload")
+    ads = with_ad_fields(with_payloads(standing, log_parts or [log]), *fields, payload="payload")
     moves = (
         _values(materialize(with_rule_labels(ads), scratch), catalog)
         .selectExpr("*", "stack(2, first_week, 1, end_week, -1) AS (week_start, step)")

@@ -1,59 +1,140 @@
-"""What a store has yet to handle of a table in which rows keep landing."""
+"""What a store has yet to take from a place in which files keep landing.
 
-from typing import NamedTuple
+A file is known by its path, size and time. The batch that finishes a file commits that fact together
+with its rows, so a run reads only new or rewritten files, however old their rows are and whichever
+others have expired. Files must appear whole; until then, start their name with a dot or ``_``.
+"""
 
+import posixpath
+from collections.abc import Sequence
+from functools import reduce
+from hashlib import sha256
+from itertools import groupby
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.errors import RejectedInputError
-from jobtide.sources.files import Folder
-from jobtide.sources.store import Snapshot
+from jobtide.sources.files import Folder, escape_glob
+from jobtide.sources.store import Snapshot, Transaction
 from jobtide.sources.tables import Table
 
+TAKEN_FILES = "taken_files"
+
+_FILE = ["path", "size", "modified_at"]
 
-class Batch(NamedTuple):
-    """A range of sequence numbers, and the ``position`` to commit together with its rows."""
 
-    in_range: Column
-    position: dict[str, int]
+class Backlog:
+    """The files with rows of ``table`` in a ``place`` that have not been taken for a ``purpose``.
 
+    ``folders`` are listed instead, if given. As in any scan, only the listing is held in memory.
+    """
 
-def backlog_of(
-    tables: Snapshot, table: Table, data_dir: str, purpose: str, count: int = 1
-) -> list[Batch]:
-    """:func:`backlog` of a landed table. Each folder and ``purpose`` has a position of its own."""
-    source = f"{purpose} from {Folder(tables.spark, table.path(data_dir)).uri()}"
-    return backlog(tables, table.read(tables.spark, data_dir), table.id_column, source, count)
+    def __init__(
+        self,
+        tables: Snapshot,
+        table: Table,
+        place: str,
+        purpose: str,
+        file_format: str = "parquet",
+        folders: Sequence[str] | None = None,
+    ):
+        self._spark, self._table, self._format = tables.spark, table, file_format
+        root = Folder(tables.spark, place)
+        self._source = f"{purpose} from {root.uri()}"
+        # With this, the names of folders below the place still supply partition columns.
+        self._options = {"basePath": place} if root.is_folder() else {}
+        listing = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        landed = listing.load([place] if folders is None else list(folders))
+        landed = landed.select("path", "length", "modificationTime").toDF(*_FILE)
+        if TAKEN_FILES in tables.table_names:
+            taken = tables.read(TAKEN_FILES).where(F.col("source") == self._source)
+            landed = landed.join(taken.drop("source"), _FILE, "left")
+        else:
+            landed = landed.withColumn("batch_no", F.lit(None).cast("long"))
+        self._landed = landed.toArrow().sort_by("path")
+        self._new = self._landed.filter(pc.is_null(self._landed["batch_no"]))
 
+    @classmethod
+    def of_table(cls, tables: Snapshot, table: Table, data_dir: str, purpose: str) -> "Backlog":
+        """The backlog of an append-only table in a data folder or in another store."""
+        source = Snapshot(tables.spark, data_dir)
+        folders = source.paths(table.name) if table.name in source.table_names else None
+        return cls(tables, table, table.path(data_dir), purpose, folders=folders)
 
-def backlog(
-    tables: Snapshot, rows: DataFrame, sequence: str, source: str, count: int = 1
-) -> list[Batch]:
-    """Cut the rows after the committed position into up to ``count`` similar ranges.
+    def __len__(self) -> int:
+        return len(self._new)
 
-    Only the ``sequence`` column is read, and a null in it is refused. If rows have landed late,
-    behind the position, all rows are due again. A new source has a batch even if it has no rows.
-    """
-    last_key, count_key = f"{source}: last", f"{source}: rows"
-    done = tables.position.get(last_key)
-    is_due = F.lit(True) if done is None else F.col(sequence) > done
-    if done is not None and rows.where(~is_due).count() > tables.position[count_key]:
-        is_due = F.lit(True)
+    def is_due(self, tables: Snapshot) -> bool:
+        """Whether there are new files, or else the tables of a first batch are still to be made."""
+        return bool(self) or self._source not in tables.position
+
+    def read(self) -> DataFrame:
+        """The rows of the new files."""
+        paths = [escape_glob(path) for path in self._new["path"].to_pylist()]
+        return self._table.load(self._spark, paths, self._format, **self._options)
+
+    def stream(self) -> DataFrame:
+        """The same rows as a stream. There must be a new file."""
+        paths = (posixpath.split(escape_glob(path)) for path in self._new["path"].to_pylist())
+        patterns = (
+            f"{folder}/{{{','.join(name for _, name in files)}}}"
+            for folder, files in groupby(paths, key=lambda path: path[0])
+        )
+        streams = (self._table.stream(self._spark, p, self._format, **self._options) for p in patterns)
+        return reduce(DataFrame.unionByName, streams)
+
+    def batches(self, tables: Snapshot, count: int) -> list[tuple[Column, int | None]]:
+        """The rows that are left as :func:`sequence_ranges`, to be noted by :meth:`mark_taken`.
 
-    due = F.when(is_due, F.col(sequence))
+        A stopped run resumes after its last range if the same files are waiting. Otherwise those
+        it did not finish are offered in full, and it is for the batch to pass over what it knows.
+        """
+        is_left = F.lit(True)
+        if self and tables.position.get(self._source) == self._digest():
+            is_left = F.col(self._table.id_column) > tables.position[f"{self._source}: up to"]
+        ranges = sequence_ranges(self.read().where(is_left), self._table.id_column, count)
+        return ranges or [(is_left, None)]
+
+    def mark_taken(self, tables: Transaction, up_to: int | None = None) -> None:
+        """Note that the new files are finished, or their rows ``up_to`` a sequence number.
+
+        Expired files are forgotten, so the record is never longer than the landing place's listing.
+        """
+        if up_to is not None:
+            tables.position.update({self._source: self._digest(), f"{self._source}: up to": up_to})
+            return
+        tables.position[self._source] = -1
+        numbers = pc.fill_null(self._landed["batch_no"], tables.version)
+        files = self._landed.drop_columns("batch_no").append_column("batch_no", numbers)
+        files = files.append_column("source", pa.repeat(self._source, len(files)))
+        record = self._spark.createDataFrame(files)
+        if TAKEN_FILES in tables.table_names:
+            record = record.union(tables.read(TAKEN_FILES).where(F.col("source") != self._source))
+        tables.replace(TAKEN_FILES, record.coalesce(1))
+
+    def _digest(self) -> int:
+        return int.from_bytes(sha256(str(self._new.to_pydict()).encode()).digest()[:7])
+
+
+def sequence_ranges(rows: DataFrame, sequence: str, count: int) -> list[tuple[Column, int | None]]:
+    """Cut rows into up to ``count`` similar, consecutive ranges, each but the last with its end.
+
+    Only the ``sequence`` column is read, and a null in it is refused.
+    """
     shares = [number / count for number in range(1, count + 1)]
-    total, numbered, last, quantiles = rows.select(
-        F.count("*"), F.count(sequence), F.max(due), F.percentile_approx(due, shares, 100 * count)
+    unplaced, first, last, quantiles = rows.select(
+        F.count_if(F.isnull(sequence)),
+        F.min(sequence),
+        F.max(sequence),
+        F.percentile_approx(sequence, shares, 100 * count),
     ).first()
-    if numbered < total:
-        raise RejectedInputError({"null_required": total - numbered})
+    if unplaced:
+        raise RejectedInputError({"null_required": unplaced})
     if last is None:
-        return [] if count_key in tables.position else [Batch(F.isnull(sequence), {count_key: 0})]
-
-    cuts = sorted({end for end in quantiles[:-1] if end < last})
-    behind = cuts and rows.select(*(F.count_if(F.col(sequence) <= end) for end in cuts)).first()
-    starts = [is_due, *(F.col(sequence) > end for end in cuts)]
-    return [
-        Batch(is_past & (F.col(sequence) <= end), {last_key: end, count_key: handled})
-        for is_past, end, handled in zip(starts, [*cuts, last], [*behind, total], strict=True)
-    ]
+        return []
+    cuts = sorted({end for end in quantiles[:-1] if first <= end < last})
+    bounds = zip([first, *(end + 1 for end in cuts)], [*cuts, last], [*cuts, None], strict=True)
+    return [(F.col(sequence).between(start, end), cut) for start, end, cut in bounds]

@@ -3,59 +3,117 @@
 Batch jobs and streams share these steps. Besides the log, the current table and the progress table
 they keep these records, none of which holds any body or payload:
 
+- ``page_journal``: every response that was handled, once, with its outcome.
 - ``delivery_journal``: what each batch decided about each delivery, for the log and for its ad.
 - ``append_journal``: the same for batches that only append to the log.
 - ``request_outcomes``: the decision on each state request.
 - ``quarantine``: every rejected page, delivery and state request, once, with its reason.
+
+Input whose sequence number is in its journal is a repeat, and is passed over. Only input from behind
+the highest number so far has to be looked up there.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.errors import RejectedInputError
 from jobtide.operators import current_state, event_log, pages
 from jobtide.operators.constraints import require_passed, verify_progress
 from jobtide.operators.joins import BatchScope
+from jobtide.operators.monitoring import DELIVERY_COUNTS
 from jobtide.operators.progress import advance_progress, record_progress
-from jobtide.plans import lookups
-from jobtide.plans.backlog import backlog_of
+from jobtide.plans.backlog import Backlog
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
-from jobtide.sources.store import TableStore, Transaction
-from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PAGES, FEED_PROGRESS
+from jobtide.sources.store import Snapshot, Transaction
+from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PROGRESS
+from jobtide.sources.tally import Tally
 
+PAGE_JOURNAL = "page_journal"
 JOURNAL = "delivery_journal"
 APPEND_JOURNAL = "append_journal"
 QUARANTINE = "quarantine"
 REQUEST_OUTCOMES = "request_outcomes"
 
-# Every job that stores landed pages resumes by the position of this name.
+# The purposes for which files are taken. Batch jobs and streams of one purpose resume each other.
 PAGES = "pages"
+DELIVERIES = "deliveries"
+REQUESTS = "requests"
 
 _HIGHEST_EVENT_ID = "highest event id"
 _HIGHEST_REQUEST = "highest request"
 _QUARANTINE_KEY = ("input_kind", "input_seq", "item_pos")
 
+# Bucketing the log for good is worth this many times the payloads that one batch would shuffle.
+_BUCKETING_PAYOFF = 4
+
 
 class StoredBatch(NamedTuple):
-    """What one batch added to the journal and to the quarantine."""
+    """What one batch added to the journal and to the quarantine, and the counts of those writes."""
 
     journal: DataFrame
     rejects: DataFrame
-
-
-@contextmanager
-def new_batch(store: TableStore) -> Iterator[Transaction]:
-    """The transaction of one batch, after which the store's key tables are renewed if due."""
-    with store.transaction() as tables:
-        yield tables
-    lookups.renew_key_tables(store)
+    counts: dict[str, int]
+
+
+class Handled(NamedTuple):
+    """The rows of a ``journal`` that list the ``sequence`` numbers of one kind of handled input."""
+
+    journal: str
+    sequence: str
+    is_own: str = "true"
+
+    def numbers(self, tables: Snapshot) -> DataFrame:
+        """All of those numbers."""
+        return tables.read(self.journal).where(self.is_own).select(self.sequence)
+
+    def set_aside(
+        self, tables: Transaction, rows: DataFrame, scratch: Folder
+    ) -> tuple[DataFrame, DataFrame]:
+        """Write minimised input to ``scratch``, and return all of it and what is no repeat."""
+        mark = f"highest in {self.journal}"
+        highest = tables.position.get(mark)
+        behind = f"IF({self.sequence} <= {'NULL' if highest is None else highest}, {self.sequence}, NULL)"
+        seen = Tally(
+            unplaced=f"count_if({self.sequence} IS NULL)",
+            highest=f"max({self.sequence})",
+            behind=f"count({behind})",
+            first=f"min({behind})",
+            last=f"max({behind})",
+        )
+        rows = materialize(seen.of(rows), scratch)
+        if seen["unplaced"]:
+            raise RejectedInputError({"null_required": seen["unplaced"]})
+        if seen["highest"] != seen["last"]:
+            tables.position[mark] = seen["highest"]
+        if not seen["behind"]:
+            return rows, rows
+        in_range = F.col(self.sequence).between(seen["first"], seen["last"])
+        scope = BatchScope(seen["behind"], stored_rows=tables.rows_written(self.journal))
+        known = scope.narrow(self.numbers(tables).where(in_range), rows.where(in_range), self.sequence)
+        return rows, materialize(rows.join(known, self.sequence, "left_anti"), scratch)
+
+
+HANDLED_PAGES = Handled(PAGE_JOURNAL, "page_seq")
+HANDLED_DELIVERIES = Handled(JOURNAL, "arrival_seq", is_own="feed_name IS NULL")
+_APPENDED = Handled(APPEND_JOURNAL, "arrival_seq")
+
+
+def take_backlog(
+    tables: Transaction, backlog: Backlog, store: Callable[[Transaction, DataFrame], StoredBatch]
+) -> StoredBatch | None:
+    """``store`` the rows of the new files as one batch, and note the files as taken."""
+    if not backlog.is_due(tables):
+        return None
+    stored = store(tables, backlog.read())
+    backlog.mark_taken(tables)
+    return stored
 
 
 def number_batch(
@@ -71,22 +129,27 @@ def number_batch(
     return numbered, BatchScope(arrivals.row_count)
 
 
-def store_events(tables: Transaction, deliveries: DataFrame, strict: bool = False) -> StoredBatch:
-    """Append deliveries to the log, leaving current state and progress as they are."""
+def store_events(
+    tables: Transaction, deliveries: DataFrame, strict: bool = False, with_repeats: bool = False
+) -> StoredBatch:
+    """Append deliveries to the log, leaving current state and progress as they are.
+
+    ``with_repeats``, a delivery that was handled before is judged and journalled again.
+    """
     with scratch_folder(tables.spark, "batch") as scratch:
-        prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        numbered, scope = _number(tables, prepared, scratch)
-        log = lookups.logged_events(tables, prepared)
-        decisions = event_log.classify_deliveries(numbered, log, scope)
+        given, new = _APPENDED.set_aside(tables, event_log.prepare_deliveries(deliveries), scratch)
+        numbered, scope = _number(tables, given if with_repeats else new, scratch)
+        decisions = event_log.classify_deliveries(numbered, tables.read(FEED_EVENTS.name), scope)
         if strict:
             _refuse_any(_delivery_rejects(decisions))
-        journal = _journal(tables, APPEND_JOURNAL, decisions)
+        counts = Tally(**{k: v for k, v in DELIVERY_COUNTS.items() if k.startswith("records_")})
+        journal = _journal(tables, APPEND_JOURNAL, counts.of(decisions))
         _, rejects = run_concurrently(
             tables.spark,
-            lambda: tables.append(FEED_EVENTS.name, event_log.new_events(numbered, journal)),
+            lambda: _append_events(tables, numbered, journal, scope),
             lambda: _quarantine(tables, _delivery_rejects(journal)),
         )
-    return StoredBatch(journal, rejects)
+    return StoredBatch(journal, rejects, counts.values)
 
 
 def store_deliveries(
@@ -100,8 +163,9 @@ def store_deliveries(
     ``after_events`` is called between the two writes, for rehearsing a failure there.
     """
     with scratch_folder(tables.spark, "batch") as scratch:
-        prepared = materialize(event_log.prepare_deliveries(deliveries), scratch)
-        return _store_prepared(tables, prepared, scratch, strict, after_events=after_events)
+        prepared = event_log.prepare_deliveries(deliveries)
+        _, new = HANDLED_DELIVERIES.set_aside(tables, prepared, scratch)
+        return _store_prepared(tables, new, scratch, strict, after_events=after_events)
 
 
 def store_pages(
@@ -112,30 +176,30 @@ def store_pages(
 ) -> StoredBatch:
     """Store the items of accepted pages as events and state, and only then advance the cursors."""
     with scratch_folder(tables.spark, "batch") as scratch:
-        split = materialize(pages.split_pages(responses, layout), scratch)
-        return store_split_pages(tables, split, scratch, strict)
-
-
-def store_landed_pages(
-    tables: Transaction, data_dir: str, strict: bool = False
-) -> StoredBatch | None:
-    """Store the pages that have landed in a data folder since the last time, if any have."""
-    for in_range, position in backlog_of(tables, FEED_PAGES, data_dir, PAGES):
-        tables.position |= position
-        return store_pages(tables, FEED_PAGES.read(tables.spark, data_dir).where(in_range), strict)
-    return None
+        _, new = HANDLED_PAGES.set_aside(tables, pages.split_pages(responses, layout), scratch)
+        return store_split_pages(tables, new, scratch, strict)
 
 
 def store_split_pages(
-    tables: Transaction, split: DataFrame, scratch: Folder, strict: bool, all_are_new: bool = False
+    tables: Transaction,
+    new: DataFrame,
+    scratch: Folder,
+    strict: bool,
+    due: DataFrame | None = None,
 ) -> StoredBatch:
-    """:func:`store_pages` for a written table of split pages.
+    """:func:`store_pages` for the ``new`` ones among split pages that have been set aside.
 
-    If ``all_are_new``, they move the cursors whatever their ``page_seq``.
+    A caller that knows which pages are ``due`` has all those handled, new or not. They move the
+    cursors whatever their ``page_seq``.
     """
+    split = new if due is None else due
     stored = _store_prepared(tables, pages.items_of(split), scratch, strict, _page_rejects(split))
-    progress = tables.read(FEED_PROGRESS.name)
-    tables.replace(FEED_PROGRESS.name, advance_progress(progress, split, all_are_new))
+    progress = advance_progress(tables.read(FEED_PROGRESS.name), split, all_are_new=split is due)
+    run_concurrently(
+        tables.spark,
+        lambda: tables.replace(FEED_PROGRESS.name, progress),
+        lambda: _journal(tables, PAGE_JOURNAL, pages.responses_of(new).distinct()),
+    )
     return stored
 
 
@@ -145,19 +209,20 @@ def store_requests(tables: Transaction, requests: DataFrame, strict: bool = Fals
     log = measured.range_of(tables.read(FEED_EVENTS.name))
     requests = _undecided(tables, requests, measured)
     with scratch_folder(tables.spark, "batch") as scratch:
-        scope = BatchScope(measured.row_count, scratch)
-        stored = lookups.incumbents(tables, requests, scope)
+        scope = _scope(tables, measured.row_count, scratch)
+        stored = _incumbents(tables, requests, scope)
         decisions = current_state.decide_requests(requests, log, stored, scope)
         if strict:
             _refuse_any(_request_rejects(decisions))
-        decisions = _journal(tables, REQUEST_OUTCOMES, decisions)
-    events = current_state.accepted_events(decisions, log, scope)
+        counts = Tally(**_accepted("changed"))
+        decisions = _journal(tables, REQUEST_OUTCOMES, counts.of(decisions))
+    changed = _rows_from_log(tables, current_state.changed_pointers(decisions), counts, scope)
     _, rejects = run_concurrently(
         tables.spark,
-        lambda: _upsert_current(tables, decisions, events),
+        lambda: _upsert_current(tables, changed, scope),
         lambda: _quarantine(tables, _request_rejects(decisions)),
     )
-    return StoredBatch(decisions, rejects)
+    return StoredBatch(decisions, rejects, {"requests_accepted": counts["accepted"]})
 
 
 def store_cursors(tables: Transaction, cursors: DataFrame) -> None:
@@ -166,6 +231,10 @@ def store_cursors(tables: Transaction, cursors: DataFrame) -> None:
     tables.replace(FEED_PROGRESS.name, record_progress(tables.read(FEED_PROGRESS.name), cursors))
 
 
+def _scope(tables: Snapshot, row_count: int, scratch: Folder) -> BatchScope:
+    return BatchScope(row_count, scratch, tables.rows_written(FEED_EVENTS.name))
+
+
 def _number(
     tables: Transaction, prepared: DataFrame, scratch: Folder
 ) -> tuple[DataFrame, BatchScope]:
@@ -183,7 +252,7 @@ def _number(
     arrivals, above = run_concurrently(tables.spark, measure, highest_id)
     tables.position[_HIGHEST_EVENT_ID] = arrivals.last_id(above)
     numbered = event_log.number_deliveries(prepared, arrivals, above)
-    return numbered, BatchScope(arrivals.row_count, scratch)
+    return numbered, _scope(tables, arrivals.row_count, scratch)
 
 
 def _undecided(
@@ -196,8 +265,13 @@ def _undecided(
     tables.position[_HIGHEST_REQUEST] = max(highest, measured.last)
     if measured.first > highest:
         return requests
-    decided = tables.read(REQUEST_OUTCOMES).where(F.col("request_seq") >= measured.first)
-    return requests.join(decided, requests.columns, "left_anti")
+    in_range = F.col("request_seq").between(measured.first, measured.last)
+    return requests.join(tables.read(REQUEST_OUTCOMES).where(in_range), requests.columns, "left_anti")
+
+
+def _incumbents(tables: Snapshot, batch: DataFrame, scope: BatchScope) -> DataFrame:
+    touched = tables.read(CURRENT_ADS.name, scope.only(batch, "source_job_id"))
+    return current_state.incumbents(touched, tables.read(FEED_EVENTS.name), scope)
 
 
 def _store_prepared(
@@ -213,32 +287,65 @@ def _store_prepared(
         own = _delivery_rejects(decisions, reason=f"coalesce(reject_reason, {refusal})")
         return reduce(DataFrame.union, other_rejects, own)
 
-    log = tables.read(FEED_EVENTS.name)
     numbered, scope = _number(tables, prepared, scratch)
-    logged = lookups.logged_events(tables, prepared)
-    stored = lookups.incumbents(tables, prepared, scope)
-    decisions = current_state.decide_deliveries(numbered, logged, stored, scope)
+    log, stored = tables.read(FEED_EVENTS.name), _incumbents(tables, prepared, scope)
+    decisions = current_state.decide_deliveries(numbered, log, stored, scope)
     if strict:
         _refuse_any(all_rejects(decisions))
-    journal = _journal(tables, JOURNAL, decisions)
+    counts = Tally(**DELIVERY_COUNTS, **_accepted("changed AND kept.origin = 'log'"))
+    failures = Tally(pages_failed="count_if(input_kind = 'page')")
+    journal = _journal(tables, JOURNAL, counts.of(decisions))
 
     def write_events_then_state() -> None:
-        appended = tables.append(FEED_EVENTS.name, event_log.new_events(numbered, journal))
+        pointers = current_state.changed_pointers(journal)
+        older = [_rows_from_log(tables, pointers, counts, scope)] if counts["accepted"] else []
+        appended = _append_events(tables, numbered, journal, scope)
         if after_events:
             after_events()
-        redelivered = journal.where("kept.origin = 'log'")
-        older = current_state.accepted_events(redelivered, log, scope)
-        _upsert_current(tables, journal, appended.unionByName(older))
+        own = current_state.rows_from_pointers(pointers, [appended], replace(scope, stored_rows=0))
+        _upsert_current(tables, reduce(DataFrame.union, older, own), scope)
 
     _, rejects = run_concurrently(
-        tables.spark, write_events_then_state, lambda: _quarantine(tables, all_rejects(journal))
+        tables.spark,
+        write_events_then_state,
+        lambda: _quarantine(tables, failures.of(all_rejects(journal))),
     )
-    return StoredBatch(journal, rejects)
+    return StoredBatch(journal, rejects, failures.values | {k: counts[k] for k in DELIVERY_COUNTS})
+
+
+def _accepted(condition: str) -> dict[str, str]:
+    """How many of the decisions make an event of the stored log current, and their range of ids."""
+    event = f"IF({condition}, current_event_id, NULL)"
+    return {"accepted": f"count({event})", "oldest": f"min({event})", "newest": f"max({event})"}
+
+
+def _rows_from_log(
+    tables: Transaction, pointers: DataFrame, counts: Tally, scope: BatchScope
+) -> DataFrame:
+    """The new current rows that point at accepted events of the stored log."""
+
+    def is_in_range(event_id: str) -> Column:
+        return F.col(event_id).between(counts["oldest"], counts["newest"])
+
+    scope = replace(scope, row_count=counts["accepted"])
+    if not scope.is_small(pointers):
+        plain = tables.unbucketed(FEED_EVENTS.name)
+        wanted, total = plain.select(F.count_if(is_in_range("event_id")), F.count("*")).first()
+        if wanted * _BUCKETING_PAYOFF > total:
+            tables.bucket(FEED_EVENTS.name)
+    parts = [part.where(is_in_range("event_id")) for part in tables.parts(FEED_EVENTS.name)]
+    return current_state.rows_from_pointers(pointers.where(is_in_range("latest_event_id")), parts, scope)
+
+
+def _append_events(
+    tables: Transaction, numbered: DataFrame, journal: DataFrame, scope: BatchScope
+) -> DataFrame:
+    events = event_log.new_events(numbered, journal)
+    return tables.append(FEED_EVENTS.name, events, scope.rows_to_bucket(events))
 
 
-def _upsert_current(tables: Transaction, decisions: DataFrame, events: DataFrame) -> None:
-    changed = current_state.changed_rows(decisions, events)
-    tables.upsert(CURRENT_ADS.name, changed, CURRENT_ADS.unique)
+def _upsert_current(tables: Transaction, rows: DataFrame, scope: BatchScope) -> None:
+    tables.upsert(CURRENT_ADS.name, rows, CURRENT_ADS.unique, None, scope.rows_to_bucket(rows))
 
 
 def _journal(tables: Transaction, name: str, decisions: DataFrame) -> DataFrame:

@@ -16,10 +16,16 @@ MARKET_HISTORY = "market_history"
 def replay_current_ads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the current table from the event log alone, write it and return it."""
+    """Rebuild the current table from the event log alone, write it and return it.
+
+    With too many ads to broadcast, the store's log is first put into buckets, and stays in them.
+    """
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS)
     with scratch_folder(spark, "replay") as scratch, store.transaction() as tables:
-        rebuilt = history.replay_current(tables.read(FEED_EVENTS.name), scratch)
+        pointers, scope = history.replay_pointers(tables.read(FEED_EVENTS.name), scratch)
+        if not scope.is_small(pointers):
+            tables.bucket(FEED_EVENTS.name)
+        rebuilt = current_state.rows_from_pointers(pointers, tables.parts(FEED_EVENTS.name), scope)
         return tables.replace(CURRENT_ADS.name, rebuilt)
 
 
@@ -32,7 +38,8 @@ def backfill_market_history(
         scratch_folder(spark, "history") as scratch,
         TableStore(spark, output_dir).transaction() as tables,
     ):
-        weeks = tables.replace(MARKET_HISTORY, weekly_market_history(log, catalog, scratch))
+        weeks = weekly_market_history(log, catalog, scratch, FEED_EVENTS.parts(spark, data_dir))
+        weeks = tables.replace(MARKET_HISTORY, weeks)
     return weeks.drop("label_source")
 
 
@@ -76,7 +83,8 @@ def open_vacancies_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closed_ad_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long closed ads stood open, with the title and employer they had before masking."""
-    return history.closed_ad_history(FEED_EVENTS.read(spark, data_dir))
+    log = FEED_EVENTS.read(spark, data_dir)
+    return history.closed_ad_history(log, FEED_EVENTS.parts(spark, data_dir))
 
 
 def payload_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Ingesting run by run, each run resuming from the feeds' stored progress."""
+"""Ingesting run by run, resuming from the files that were taken or from the feeds' progress."""
 
 from datetime import date
 from functools import reduce
@@ -9,16 +9,21 @@ from pyspark.sql import functions as F
 from jobtide.errors import RejectedInputError
 from jobtide.functions.expressions import named
 from jobtide.functions.times import utc_date
-from jobtide.operators.joins import fits_broadcast
+from jobtide.operators.joins import broadcast_slices
 from jobtide.operators.monitoring import DELIVERY_COUNTS
-from jobtide.operators.pages import split_pages
+from jobtide.operators.pages import responses_of, split_pages
 from jobtide.plans import batches
+from jobtide.plans.backlog import Backlog
 from jobtide.plans.quality import INGESTION_TABLES
+from jobtide.session import run_concurrently
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import FEED_PAGES, FEED_PROGRESS
 
 FEED_RUNS = "feed_runs"
+LANDING_RUNS = "landing_runs"
+LANDING_RUN_FEEDS = "landing_run_feeds"
 
 _IS_DUE = "coalesce(fetched_at > last_successful_poll_at, true)"
 _MONTH = f"trunc({utc_date('fetched_at')}, 'month')"
@@ -31,6 +36,47 @@ _RECORD_COUNTS = (
 )
 
 
+def ingest_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Ingest the response files that no earlier run took, however late, and count them per feed."""
+    store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
+    return landing_run(store, FEED_PAGES.path(data_dir), strict)
+
+
+def landing_run(
+    store: TableStore, landing: str, strict: bool = False, file_format: str = "parquet"
+) -> DataFrame:
+    """One run, which knows only the landing place and the store. Returns a row for each feed met.
+
+    A response that an earlier run handled counts as repeated and changes nothing. A late one is
+    stored, but never moves its cursor back. The run, with its totals, is added to ``landing_runs``
+    and its rows to ``landing_run_feeds``, in the commit that holds its data and its files' names.
+    """
+    with store.transaction() as tables, scratch_folder(store.spark, "run") as scratch:
+        backlog = Backlog(tables, FEED_PAGES, landing, batches.PAGES, file_format)
+        taken, new = batches.HANDLED_PAGES.set_aside(tables, split_pages(backlog.read()), scratch)
+        stored = batches.store_split_pages(tables, new, scratch, strict)
+        found = (
+            responses_of(taken)
+            .withColumn("is_due", F.lit(False))
+            .union(responses_of(new).withColumn("is_due", F.lit(True)))
+            .groupBy("page_seq", "feed_name")
+            .agg(*named(is_due="bool_or(is_due)"))
+        )
+        feeds = _count_by_feed(found, stored, tables.read(FEED_PROGRESS.name), "pages_repeated")
+        tables.position[LANDING_RUNS] = tables.position.get(LANDING_RUNS, 0) + 1
+        number = F.lit(tables.position[LANDING_RUNS]).alias("run_number")
+        totals = {name: f"{n}L" for name, n in {"files_taken": len(backlog), **stored.counts}.items()}
+        run = store.spark.range(1).select(number, *named(completed_at="now()", **totals))
+        return run_concurrently(
+            store.spark,
+            lambda: tables.append(LANDING_RUN_FEEDS, feeds.select(number, "*")),
+            lambda: tables.append(LANDING_RUNS, run),
+            lambda: backlog.mark_taken(tables),
+        )[0]
+
+
 def ingest_new_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -61,18 +107,20 @@ def resume_run(store: TableStore, landed: DataFrame, strict: bool = False) -> Da
     A response is skipped if it was fetched no later than its feed's last successful poll. So only
     failures after that poll are met again, and repeating a run changes no event, ad or cursor.
     """
-    with batches.new_batch(store) as tables, scratch_folder(store.spark, "run") as scratch:
+    with store.transaction() as tables, scratch_folder(store.spark, "run") as scratch:
         polls = tables.read(FEED_PROGRESS.name).select("feed_name", "last_successful_poll_at")
         envelopes = landed.select("page_seq", "feed_name", "fetched_at").distinct()
         found = envelopes.join(polls, "feed_name", "left").select("*", *named(is_due=_IS_DUE))
         found = materialize(found, scratch)
-        split = materialize(_split_due(landed, found, polls), scratch)
-        stored = batches.store_split_pages(tables, split, scratch, strict, all_are_new=True)
-        counts = _count_by_feed(found, stored, tables.read(FEED_PROGRESS.name))
+        split = _split_due(landed, found, polls, scratch)
+        due, new = batches.HANDLED_PAGES.set_aside(tables, split, scratch)
+        stored = batches.store_split_pages(tables, new, scratch, strict, due)
+        counts = _count_by_feed(found, stored, tables.read(FEED_PROGRESS.name), "pages_skipped")
         return tables.append(FEED_RUNS, counts.withColumn("run_no", F.lit(tables.version)))
 
 
-def _split_due(landed: DataFrame, found: DataFrame, polls: DataFrame) -> DataFrame:
+def _split_due(landed: DataFrame, found: DataFrame, polls: DataFrame, scratch: Folder) -> DataFrame:
+    """Parse only the due bodies. They hold contact data, so the polls come to them, in slices."""
     unplaced, oldest = found.selectExpr(
         "count_if(page_seq IS NULL OR fetched_at IS NULL)", "min(page_seq) FILTER (WHERE is_due)"
     ).first()
@@ -80,16 +128,21 @@ def _split_due(landed: DataFrame, found: DataFrame, polls: DataFrame) -> DataFra
         raise RejectedInputError({"null_required": unplaced})
     # This bound lets the scan pass over older files.
     recent = landed.where(F.col("page_seq") >= F.lit(oldest))
-    if fits_broadcast(polls):
-        return split_pages(recent.join(F.broadcast(polls), "feed_name", "left").where(_IS_DUE))
-    # Bodies hold contact data and must not be shuffled, so here they are parsed before the join.
-    return split_pages(recent).join(polls, "feed_name", "left").where(_IS_DUE)
+    slices = [
+        split_pages(recent.where(is_own).join(own_polls, "feed_name", "left").where(_IS_DUE))
+        for is_own, own_polls in broadcast_slices(polls, "feed_name")
+    ]
+    if len(slices) == 1:
+        return slices[0]
+    return reduce(DataFrame.union, [materialize(split, scratch) for split in slices])
 
 
-def _count_by_feed(found: DataFrame, stored: batches.StoredBatch, progress: DataFrame) -> DataFrame:
+def _count_by_feed(
+    found: DataFrame, stored: batches.StoredBatch, progress: DataFrame, passed_over: str
+) -> DataFrame:
     failed = stored.rejects.where("input_kind = 'page'")
     page_counts = {
-        "pages_skipped": "count_if(NOT is_due)",
+        passed_over: "count_if(NOT is_due)",
         "pages_handled": "count_if(is_due)",
         "pages_failed": "count(reason)",
     }

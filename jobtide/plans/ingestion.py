@@ -7,6 +7,7 @@ quarantine; with ``strict`` it fails the job before anything is written to the s
 
 from collections.abc import Callable
 from contextlib import suppress
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,8 @@ from jobtide.operators.joins import BatchScope, with_totals
 from jobtide.operators.pages import split_pages
 from jobtide.operators.progress import advance_progress
 from jobtide.plans import batches
-from jobtide.plans.backlog import backlog
+from jobtide.plans.backlog import Backlog, sequence_ranges
+from jobtide.session import run_concurrently
 from jobtide.sources.scratch import materialize
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import (
@@ -39,22 +41,27 @@ def ingest_feed_pages(
 ) -> DataFrame:
     """Turn landed responses into events, current state and progress, and summarise every ad.
 
-    A store that has ingested this folder before takes only the pages that have landed since.
+    A store that has ingested this folder before reads only the files that have landed since.
     """
     store = TableStore(spark, output_dir)
     store.starting_from(data_dir, FEED_EVENTS, CURRENT_ADS, FEED_PROGRESS)
-    with batches.new_batch(store) as tables:
-        batches.store_landed_pages(tables, data_dir, strict)
+    with store.transaction() as tables:
+        landed = Backlog.of_table(tables, FEED_PAGES, data_dir, batches.PAGES)
+        batches.take_backlog(tables, landed, partial(batches.store_pages, strict=strict))
     return summarise_store(store)
 
 
 def ingest_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Append deliveries to the log and update current state as one unit, and summarise every ad."""
+    """Append deliveries to the log and update current state as one unit, and summarise every ad.
+
+    A store that has ingested this folder before reads only the files that have landed since.
+    """
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    with batches.new_batch(store) as tables:
-        batches.store_deliveries(tables, _deliveries(spark, data_dir), strict)
+    with store.transaction() as tables:
+        landed = Backlog.of_table(tables, DELIVERIES, data_dir, batches.DELIVERIES)
+        batches.take_backlog(tables, landed, partial(batches.store_deliveries, strict=strict))
     return summarise_store(store)
 
 
@@ -63,8 +70,9 @@ def append_source_events(
 ) -> DataFrame:
     """Append deliveries to the log only, and report each as inserted, duplicate or rejected."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS)
-    with batches.new_batch(store) as tables:
-        stored = batches.store_events(tables, _deliveries(spark, data_dir), strict)
+    with store.transaction() as tables:
+        deliveries = _deliveries(spark, data_dir)
+        stored = batches.store_events(tables, deliveries, strict, with_repeats=True)
     return stored.journal.selectExpr(
         "arrival_seq",
         "source_event_id",
@@ -80,11 +88,25 @@ def merge_current_ads(
 ) -> DataFrame:
     """Apply state requests to the current table, and return the table."""
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
-    with batches.new_batch(store) as tables:
+    with store.transaction() as tables:
         batches.store_requests(tables, STATE_REQUESTS.read(spark, data_dir), strict)
     return store.read(CURRENT_ADS.name)
 
 
+def organise_event_log(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Rewrite the log and the current table with buckets and Bloom filters, and return the log.
+
+    What a store writes has the filters anyway. This gives them to the tables that it started from,
+    so that small batches skip most of those too, and merges the folders of earlier batches.
+    """
+    store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
+    with store.transaction() as tables:
+        rewrites = (partial(tables.compact, table.name) for table in (FEED_EVENTS, CURRENT_ADS))
+        return run_concurrently(spark, *rewrites)[0]
+
+
 def advance_feed_progress(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,12 +124,14 @@ def ingest_in_batches(
     batch_count: int,
     after_events: Callable[[], None] | None = None,
 ) -> None:
-    """Ingest a backlog in consecutive batches, starting after the last one that was committed."""
-    for batch in backlog(store.snapshot(), deliveries, "arrival_seq", "backlog", batch_count):
-        with batches.new_batch(store) as tables:
-            due = deliveries.where(batch.in_range)
-            batches.store_deliveries(tables, due, after_events=after_events)
-            tables.position |= batch.position
+    """Ingest, in consecutive batches, the deliveries that no committed batch has handled."""
+    waiting, stored = deliveries.select("arrival_seq"), store.snapshot()
+    if batches.JOURNAL in stored.table_names:
+        handled = batches.HANDLED_DELIVERIES.numbers(stored)
+        waiting = waiting.distinct().join(handled, "arrival_seq", "left_anti")
+    for in_range, _ in sequence_ranges(waiting, "arrival_seq", batch_count):
+        with store.transaction() as tables:
+            batches.store_deliveries(tables, deliveries.where(in_range), after_events=after_events)
 
 
 def resume_interrupted_ingest(

@@ -1,14 +1,13 @@
 """Checks and audits of the stored tables."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.errors import JobtideError
 from jobtide.operators import audits, constraints, monitoring
 from jobtide.operators.joins import with_totals
-from jobtide.session import run_concurrently
-from jobtide.sources.store import TableStore, Transaction
+from jobtide.sources.store import TableStore
 from jobtide.sources.tables import (
     CURRENT_ADS,
     DELIVERIES,
@@ -47,14 +46,8 @@ def verify_ingestion_store(
         constraints.require_passed(constraints.verify_store(*given.values()))
     with transaction as tables:
         tables.position[_LOADS] = tables.version
-        run_concurrently(spark, *(partial(tables.replace, *table) for table in given.items()))
-        return write_store_checks(tables)
-
-
-def write_store_checks(tables: Transaction) -> DataFrame:
-    """Verify the ingestion tables of a store, and keep the result beside them."""
-    stored = (tables.read(table.name) for table in INGESTION_TABLES)
-    return tables.replace(STORE_CHECKS, constraints.verify_store(*stored))
+        checks = constraints.verify_while_writing(*given.values(), write=tables.replace)
+        return tables.replace(STORE_CHECKS, checks)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +117,11 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.payload_schema_drift(FEED_EVENTS.read(spark, data_dir))
 
 
+def nested_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields inside nested objects and arrays that appear, vanish or change type by month."""
+    return audits.nested_schema_drift(FEED_EVENTS.read(spark, data_dir))
+
+
 def ad_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null rates, unexpected values and stale data among the current ads."""
     return monitoring.ad_quality_report(CURRENT_ADS.read(spark, data_dir))

@@ -8,16 +8,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.errors import JobtideError
-from jobtide.functions.expressions import named
-from jobtide.operators.joins import with_totals
-from jobtide.operators.monitoring import DELIVERY_COUNTS
-from jobtide.plans.backlog import backlog_of
-from jobtide.plans.batches import PAGES, store_landed_pages
-from jobtide.plans.lookups import renew_key_tables
-from jobtide.plans.quality import INGESTION_TABLES, write_store_checks
+from jobtide.operators.constraints import verify_store
+from jobtide.plans.backlog import Backlog
+from jobtide.plans.batches import PAGES, store_pages, take_backlog
+from jobtide.plans.quality import INGESTION_TABLES, STORE_CHECKS
 from jobtide.plans.warehouse import FACT_TABLE, write_warehouse
 from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, FEED_PAGES, SKILL_CATALOG
+from jobtide.sources.tally import Tally
 
 PIPELINE_RUNS = "pipeline_runs"
 
@@ -61,7 +59,7 @@ def scheduled_refresh(
 
     Each stage commits by itself, and a failed stage skips the later ones. The run's row in
     ``pipeline_runs`` is updated with every stage, so even a killed run shows how far it got. Only
-    new pages are ingested. If there are none, a retry takes over the stages that the broken run
+    new files are ingested. If there are none, a retry takes over the stages that the broken run
     committed, with their counts. Violations that the checks find do not fail the run.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
@@ -70,7 +68,7 @@ def scheduled_refresh(
     for number, (name, stage) in list(enumerate(_STAGES.items(), start=1))[done:]:
         try:
             with store.transaction() as tables:
-                counts = stage(tables, data_dir).first().asDict()
+                counts = stage(tables, data_dir)
                 tables.position[_STAGES_DONE] = number
                 status = "succeeded" if number == len(_STAGES) else "running"
                 record = _record(tables, run | counts, status)
@@ -79,43 +77,44 @@ def scheduled_refresh(
                 _record(tables, run | {"error_message": _describe(name, error)}, "failed")
             raise
         run |= counts
-    renew_key_tables(store)
     return record.selectExpr(*_RUN_COUNTS)
 
 
 def _committed_stages(tables: Snapshot, data_dir: str) -> tuple[int, dict]:
     """How many stages of an unfinished run still hold, and what they counted."""
     done = tables.position.get(_STAGES_DONE, 0)
-    if done in (0, len(_STAGES)) or backlog_of(tables, FEED_PAGES, data_dir, PAGES):
+    if done in (0, len(_STAGES)) or Backlog.of_table(tables, FEED_PAGES, data_dir, PAGES):
         return 0, {}
     latest = tables.read(PIPELINE_RUNS).orderBy("started_at", ascending=False)
     return done, latest.select(*_RUN_COUNTS).first().asDict()
 
 
-def _ingest(tables: Transaction, data_dir: str) -> DataFrame:
-    stored = store_landed_pages(tables, data_dir)
-    if stored is None:
-        return tables.spark.range(1).select(*named(**dict.fromkeys(_INGEST_COUNTS, "0L")))
-    counts = stored.journal.agg(*named(**DELIVERY_COUNTS))
-    return with_totals(counts, stored.rejects, pages_failed="count_if(input_kind = 'page')")
+def _ingest(tables: Transaction, data_dir: str) -> dict[str, int]:
+    stored = take_backlog(tables, Backlog.of_table(tables, FEED_PAGES, data_dir, PAGES), store_pages)
+    return {name: stored.counts[name] if stored else 0 for name in _INGEST_COUNTS}
 
 
-def _rebuild_warehouse(tables: Transaction, data_dir: str) -> DataFrame:
+def _rebuild_warehouse(tables: Transaction, data_dir: str) -> dict[str, int]:
     catalog = SKILL_CATALOG.read(tables.spark, data_dir)
-    write_warehouse(tables, tables.read(CURRENT_ADS.name), catalog)
-    fact = tables.read(FACT_TABLE)
-    counts = fact.agg(*named(fact_rows="count(*)", open_ads="count_if(active_status)"))
-    counts = with_totals(counts, tables.read("dim_employers"), employer_rows="count(*)")
-    counts = with_totals(counts, tables.read("dim_locations"), location_rows="count(*)")
-    return with_totals(counts, tables.read("ad_skills"), ad_skill_rows="count(*)")
+    open_ads = write_warehouse(tables, tables.read(CURRENT_ADS.name), catalog)
+    return {
+        "fact_rows": tables.rows_written(FACT_TABLE),
+        "open_ads": open_ads,
+        "employer_rows": tables.rows_written("dim_employers"),
+        "location_rows": tables.rows_written("dim_locations"),
+        "ad_skill_rows": tables.rows_written("ad_skills"),
+    }
 
 
-def _check_store(tables: Transaction, data_dir: str) -> DataFrame:
-    return write_store_checks(tables).agg(*named(violation_count="sum(violation_count)"))
+def _check_store(tables: Transaction, data_dir: str) -> dict[str, int]:
+    checks = verify_store(*(tables.read(table.name) for table in INGESTION_TABLES))
+    total = Tally(violation_count="sum(violation_count)")
+    tables.replace(STORE_CHECKS, total.of(checks))
+    return total.values
 
 
-# Each stage writes its tables and returns one row of counts.
-_STAGES: dict[str, Callable[[Transaction, str], DataFrame]] = {
+# Each stage writes its tables and returns what was counted while they were written.
+_STAGES: dict[str, Callable[[Transaction, str], dict[str, int]]] = {
     "ingest": _ingest,
     "warehouse": _rebuild_warehouse,
     "quality": _check_store,

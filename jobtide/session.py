@@ -10,15 +10,15 @@ from pyspark.sql import SparkSession
 SLICE_ROWS = "spark.jobtide.sliceRows"
 BROADCAST_BYTES = "spark.jobtide.broadcastBytes"
 CONCURRENT_JOBS = "spark.jobtide.concurrentJobs"
-KEYS_PER_PARTITION = "spark.jobtide.keysPerPartition"
-KEY_TABLE_BATCHES = "spark.jobtide.keyTableBatches"
+PUSHED_KEYS = "spark.jobtide.pushedKeys"
+BUCKET_ROWS = "spark.jobtide.bucketRows"
 
 _SETTING_DEFAULTS = {
     SLICE_ROWS: 50_000,
     BROADCAST_BYTES: 64 * 1024 * 1024,
     CONCURRENT_JOBS: 8,
-    KEYS_PER_PARTITION: 100_000,
-    KEY_TABLE_BATCHES: 100,
+    PUSHED_KEYS: 10_000,
+    BUCKET_ROWS: 250_000,
 }
 
 _SESSION_DEFAULTS = {

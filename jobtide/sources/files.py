@@ -9,6 +9,11 @@ from pyspark.sql import SparkSession
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through Hadoop, so local paths, HDFS and object stores all work."""
 
@@ -22,14 +27,21 @@ class Folder:
         """Whether there is anything at the path."""
         return self._file_system.exists(self._folder)
 
+    def is_folder(self) -> bool:
+        """Whether the path is that of a folder, and not of a single file or of nothing."""
+        return self._file_system.isDirectory(self._folder)
+
     def uri(self) -> str:
         """The absolute path, with its scheme."""
         return self._file_system.makeQualified(self._folder).toString()
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._file_system.getContentSummary(self._folder).getLength()
+
     def last_name(self, pattern: str) -> str | None:
         """The name that sorts last among the entries matching a glob pattern."""
-        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        matches = self._file_system.globStatus(self._hadoop_path(escaped, pattern))
+        matches = self._file_system.globStatus(self._hadoop_path(escape_glob(self.path), pattern))
         return matches[-1].getPath().getName() if matches else None
 
     def read_text(self, name: str) -> str:

@@ -8,45 +8,56 @@ A store expects one writer at a time.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import TYPE_CHECKING
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from typing import TYPE_CHECKING, NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.errors import ConcurrentCommitError, JobtideError
+from jobtide.session import BROADCAST_BYTES, BUCKET_ROWS, setting
+from jobtide.sources import parquet
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import scratch_folder
+from jobtide.sources.tally import Tally, broadcast_size
 
 if TYPE_CHECKING:
     from jobtide.sources.tables import Table
 
-_RowFilter = Callable[[DataFrame], DataFrame]
+# The tables with payloads, and what batches look their rows up by. The first column buckets them.
+_LOOKUP_COLUMNS = {"feed_events": ("event_id", "source_event_id"), "current_ads": ("source_job_id",)}
 
+_MAX_BUCKETS = 100_000
+_IS_REMOVAL = "_is_removal"
 
-@dataclass
-class _Layout:
-    """The folders of a table. Rows in later ``upserts`` replace earlier rows with their key.
 
-    Folders are relative to the store's root and named after their batch; adopted ones are URIs.
-    """
+class _Part(NamedTuple):
+    """A folder: relative to the store's root and measured when written, or the URI of one adopted."""
 
-    schema: dict
-    folders: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    replaced_in: int = 0
+    folder: str
+    rows: int = 0
+    key_bytes: int = 0
+    buckets: int = 0
 
 
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
+@dataclass
+class _Stored:
+    """A table. The rows in ``changes`` take the place of those in ``parts`` with their ``key``."""
 
+    schema: dict
+    parts: list[_Part] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    changes: _Part | None = None
+    recopied_bytes: int = 0
 
-def _batch_prefix(name: str, version: int) -> str:
-    return f"{name}/{version:012d}"
+    def __post_init__(self) -> None:
+        self.parts = [_Part(*part) for part in self.parts]
+        self.changes = self.changes and _Part(*self.changes)
 
 
 class Snapshot:
@@ -63,71 +74,72 @@ class Snapshot:
         self.version = int(newest.removesuffix(".json")) if newest else 0
         commit = json.loads(self._commits.read_text(newest)) if newest else {}
         self.position: dict[str, int] = commit.get("position", {})
-        self._tables = {name: _Layout(**spec) for name, spec in commit.get("tables", {}).items()}
+        self._tables = {name: _Stored(**spec) for name, spec in commit.get("tables", {}).items()}
 
     @property
     def table_names(self) -> list[str]:
         """The names of the tables, sorted."""
         return sorted(self._tables)
 
-    def read(self, name: str, only: _RowFilter = _all_rows) -> DataFrame:
-        """Scan a table. The result is unaffected by later writes.
-
-        ``only`` picks rows by their key. It is applied before upserts are merged in, which for the
-        whole of a large table can take a shuffle.
-        """
+    def read(self, name: str, only: Callable[[DataFrame], DataFrame] = lambda r: r) -> DataFrame:
+        """Scan a table, or the rows that ``only`` picks by key. Later writes do not affect it."""
         if name not in self._tables:
             raise JobtideError(f"The store has no table {name}.")
-        return self._merged(self._tables[name], only)
+        parts, changes = map(only, self.parts(name)), self._tables[name].changes
+        if changes:
+            unchanged = (self._without(name, part, changes) for part in parts)
+            parts = [only(self._rows_in(name, changes)), *unchanged]
+        return reduce(DataFrame.unionByName, parts)
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """An append-only table in parts to be joined singly: each bucketing, and any other rows."""
+        parts = self._tables[name].parts
+        scans = [self._scan(name, part) for part in parts if part.buckets]
+        return scans if scans and len(scans) == len(parts) else [*scans, self.unbucketed(name)]
+
+    def unbucketed(self, name: str) -> DataFrame:
+        """The rows of an append-only table that are not in buckets."""
+        return self._scan(name, *(part for part in self._tables[name].parts if not part.buckets))
 
-    def changes_since(
-        self, name: str, version: int, only: _RowFilter = _all_rows
-    ) -> DataFrame | None:
-        """The rows that later batches appended or upserted, or None if one replaced the table."""
+    def paths(self, name: str) -> list[str]:
+        """The folders of an append-only table."""
+        return [self._path(part) for part in self._tables[name].parts]
 
-        def later(folders: list[str]) -> list[str]:
-            first = _batch_prefix(name, version + 1)
-            return [folder for folder in folders if ":" not in folder and folder >= first]
+    def rows_written(self, name: str) -> int:
+        """How many rows were counted on their way into a table, apart from upserts."""
+        return sum(part.rows for part in self._tables[name].parts)
 
-        layout = self._tables[name]
-        if layout.replaced_in > version:
-            return None
-        return self._merged(
-            replace(layout, folders=later(layout.folders), upserts=later(layout.upserts)), only
-        )
+    def _path(self, part: _Part) -> str:
+        return part.folder if ":" in part.folder else f"{self._root}/{part.folder}"
 
-    def paths(self, name: str) -> list[str]:
-        """The folders that hold a table's rows but for its upserts."""
-        return [self._path(folder) for folder in self._tables[name].folders or [f"{name}/empty"]]
-
-    def _path(self, folder: str) -> str:
-        return folder if ":" in folder else f"{self._root}/{folder}"
-
-    def _scan(self, layout: _Layout, folders: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(layout.schema))
-        return reader.parquet(*map(self._path, folders))
-
-    def _merged(self, layout: _Layout, only: _RowFilter) -> DataFrame:
-        rows = only(self._scan(layout, layout.folders))
-        if not layout.upserts:
-            return rows
-        upserts = self._scan(layout, layout.upserts)
-        changed = only(upserts.withColumn("_file", F.col("_metadata.file_path")))
-        unchanged = rows.join(changed.select(*layout.key), layout.key, "left_anti")
-        if len(layout.upserts) > 1:
-            names = F.lit([folder.rpartition("/")[2] for folder in layout.upserts])
-            batch = F.array_position(names, F.element_at(F.split("_file", "/"), -2))
-            newest_first = Window.partitionBy(*layout.key).orderBy(batch.desc())
-            changed = changed.withColumn("_age", F.row_number().over(newest_first))
-            changed = changed.where("_age = 1")
-        return changed.drop("_file", "_age").unionByName(unchanged)
+    def _scan(self, name: str, *parts: _Part, with_removals: bool = False) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name].schema)
+        schema = schema.add(_IS_REMOVAL, "boolean") if with_removals else schema
+        if not parts or not parts[0].buckets:
+            return self.spark.read.schema(schema).parquet(*map(self._path, parts))
+        uri, key = Folder(self.spark, self._path(parts[0])).uri(), _LOOKUP_COLUMNS[name][0]
+        return parquet.read_buckets(self.spark, uri, schema, key, parts[0].buckets)
+
+    def _rows_in(self, name: str, changes: _Part) -> DataFrame:
+        rows = self._scan(name, changes, with_removals=True)
+        return rows.where(F.isnull(_IS_REMOVAL)).drop(_IS_REMOVAL)
+
+    def _without(self, name: str, rows: DataFrame, changes: _Part) -> DataFrame:
+        # Read without their buckets, the keys are the side that a join moves.
+        keys = self._scan(name, changes._replace(buckets=0)).select(*self._tables[name].key)
+        keys = F.broadcast(keys) if self._is_small(changes) else keys
+        return rows.join(keys, keys.columns, "left_anti")
+
+    def _is_small(self, *parts: _Part) -> bool:
+        return sum(part.key_bytes for part in parts) <= setting(self.spark, BROADCAST_BYTES)
 
 
 class Transaction(Snapshot):
     """Writes that become visible together when their ``with`` block ends without an error.
 
     The transaction reads its own writes. Each write returns a scan of the rows it wrote, and
-    different tables may be written from different threads.
+    different tables may be written from different threads. Rows with payloads are bucketed if the
+    writer says for about how many of them, as ``bucketed_rows``.
     """
 
     def __enter__(self) -> "Transaction":
@@ -137,71 +149,102 @@ class Transaction(Snapshot):
     def __exit__(self, error_type: type | None, *details: object) -> None:
         if error_type is not None:
             return
-        tables = {name: asdict(layout) for name, layout in self._tables.items()}
+        tables = {name: asdict(table) for name, table in self._tables.items()}
         commit = {"position": self.position, "tables": tables}
         if not self._commits.publish_text(f"{self.version:012d}.json", json.dumps(commit)):
             raise ConcurrentCommitError(f"Version {self.version} was committed by another writer.")
 
     def create(self, table: "Table") -> None:
         """Start an empty table."""
-        self._tables[table.name] = _Layout(table.schema.jsonValue(), replaced_in=self.version)
+        self._tables[table.name] = _Stored(table.schema.jsonValue())
 
     def adopt(self, table: "Table", data_dir: str) -> None:
         """Start a table from a data folder or another store, without copying or changing files."""
         source = Snapshot(self.spark, data_dir)
-        plain_files = _Layout(table.schema.jsonValue(), [table.file_name])
-        layout = source._tables.get(table.name, plain_files)
+        given = source._tables.get(table.name, _Stored(table.schema.jsonValue(), [[table.file_name]]))
 
-        def uri(folder: str) -> str:
-            files = Folder(self.spark, source._path(folder))
+        def located(part: _Part) -> _Part:
+            files = Folder(self.spark, source._path(part))
             if not files.exists():
                 raise JobtideError(f"Neither the store nor the data folder has {table.name}.")
-            return files.uri()
+            return part._replace(folder=files.uri())
 
-        folders, upserts = list(map(uri, layout.folders)), list(map(uri, layout.upserts))
-        self._tables[table.name] = _Layout(
-            layout.schema, folders, upserts, layout.key, replaced_in=self.version
-        )
+        parts, changes = list(map(located, given.parts)), given.changes and located(given.changes)
+        self._tables[table.name] = _Stored(given.schema, parts, given.key, changes)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the whole content of a table. A partitioned one cannot be added to."""
-        layout = _Layout(rows.schema.jsonValue(), replaced_in=self.version)
-        written = self._write(name, rows, layout, layout.folders, partition_by)
-        self._tables[name] = layout
-        return written
+    def replace(self, name: str, rows: DataFrame, bucketed_rows: int = 0) -> DataFrame:
+        """Make ``rows`` the whole content of a table."""
+        self._tables[name] = _Stored(rows.schema.jsonValue())
+        return self.append(name, rows, bucketed_rows)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, bucketed_rows: int = 0) -> DataFrame:
         """Add ``rows`` to a table, creating it if need be."""
-        if name not in self._tables:
-            return self.replace(name, rows)
-        layout = self._tables[name]
-        return self._write(name, rows, layout, layout.folders)
-
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Insert ``rows``, replacing stored rows with the same unique, non-null ``key``."""
-        if name not in self._tables:
-            return self.replace(name, rows)
-        layout = self._tables[name]
-        layout.key = list(key)
-        return self._write(name, rows, layout, layout.upserts)
-
-    def compact(self, name: str) -> DataFrame:
-        """Rewrite a table as a single folder of plain Parquet."""
-        return self.replace(name, self.read(name))
+        table = self._tables.setdefault(name, _Stored(rows.schema.jsonValue()))
+        table.parts.append(self._write(name, rows, bucketed_rows))
+        return self._scan(name, table.parts[-1])
 
-    def _write(
+    def upsert(
         self,
         name: str,
         rows: DataFrame,
-        layout: _Layout,
-        folders: list[str],
-        partition_by: str | None = None,
+        key: Sequence[str],
+        removed: DataFrame | None = None,
+        bucketed_rows: int = 0,
     ) -> DataFrame:
-        folder = f"{_batch_prefix(name, self.version)}-{uuid4().hex}"
-        columns = (f"`{column['name']}`" for column in layout.schema["fields"])
-        rows.selectExpr(*columns).write.parquet(self._path(folder), partitionBy=partition_by)
-        folders.append(folder)
-        return self._scan(layout, [folder])
+        """Put ``rows`` in place of all stored rows with their non-null ``key`` or a ``removed`` one.
+
+        Only the table's one folder of changes is written anew. When copying that has come to cost
+        as much as copying the table would, the table is rewritten instead.
+        """
+        if name not in self._tables:
+            return self.replace(name, rows, bucketed_rows)
+        table = self._tables[name]
+        table.key, earlier = list(key), table.changes
+        if removed is not None:
+            rows = rows.unionByName(removed.select(*key, F.lit(True).alias(_IS_REMOVAL)), True)
+        table.changes = written = self._write(name, rows, bucketed_rows)
+        if earlier:
+            old, new = (self._scan(name, part, with_removals=True) for part in (earlier, written))
+            size = 0 if self._is_small(earlier, written) else earlier.rows + written.rows
+            table.changes = self._write(name, new.unionByName(self._without(name, old, written)), size)
+            table.recopied_bytes += self._bytes_in(earlier)
+        if earlier and table.recopied_bytes > self._bytes_in(*table.parts):
+            self.compact(name)
+        elif name in _LOOKUP_COLUMNS and not self._is_small(table.changes):
+            self.bucket(name)
+        return self._rows_in(name, written)
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite a table as a single folder, in buckets if it has payloads."""
+        rows = self.read(name)
+        return self.replace(name, rows, rows.count() if name in _LOOKUP_COLUMNS else 0)
+
+    def bucket(self, name: str) -> None:
+        """Rewrite in buckets those rows with payloads that are not in any yet."""
+        table, plain = self._tables[name], self.unbucketed(name)
+        if row_count := plain.count():
+            table.parts = [part for part in table.parts if part.buckets]
+            self.append(name, plain, row_count)
+
+    def _bytes_in(self, *parts: _Part) -> int:
+        return sum(Folder(self.spark, self._path(part)).size() for part in parts)
+
+    def _write(self, name: str, rows: DataFrame, bucketed_rows: int) -> _Part:
+        table, looked_up = self._tables[name], _LOOKUP_COLUMNS.get(name, ())
+        folder = f"{name}/{self.version:012d}-{uuid4().hex}"
+        uri = Folder(self.spark, f"{self._root}/{folder}").uri()
+        wanted = math.ceil(bucketed_rows / setting(self.spark, BUCKET_ROWS))
+        buckets = min(wanted, _MAX_BUCKETS) if looked_up else 0
+        names = [*StructType.fromJson(table.schema).names, *{_IS_REMOVAL} & set(rows.columns)]
+        rows = rows.selectExpr(*(f"`{column}`" for column in names))
+        tally = Tally(rows="count(*)", key_bytes=broadcast_size(table.key))
+        rows = tally.of(rows.repartition(buckets, looked_up[0]) if buckets > 1 else rows)
+        options = parquet.with_bloom_filters(looked_up)
+        if buckets:
+            parquet.write_buckets(rows, uri, looked_up[0], buckets, **options)
+        else:
+            rows.write.options(**options).parquet(uri)
+        return _Part(folder, buckets=buckets, **tally.values)
 
 
 class TableStore:

@@ -1,8 +1,6 @@
 """The input tables. Schemas are declared, never inferred."""
 
-import posixpath
 from dataclasses import dataclass, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -63,18 +61,18 @@ class Table:
             return stored.read(self.name).select(*self.columns)
         return self.load(spark, self.path(data_dir))
 
-    def read_as_stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Stream, from where they lie, the files of a table that is only ever appended to."""
+    def parts(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
+        """:meth:`read` for an append-only table, with each bucketed folder of a store on its own."""
         stored = Snapshot(spark, data_dir)
-        is_stored = self.name in stored.table_names
-        paths = stored.paths(self.name) if is_stored else [self.path(data_dir)]
-        # Only as a pattern may a stream's path be a single file.
-        patterns = (f"{parent}/{{{name}}}" for parent, name in map(posixpath.split, paths))
-        return reduce(DataFrame.union, (self.stream(spark, pattern) for pattern in patterns))
+        if self.name in stored.table_names:
+            return stored.parts(self.name)
+        return [self.load(spark, self.path(data_dir))]
 
-    def load(self, spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    def load(
+        self, spark: SparkSession, path: str | list[str], file_format: str = "parquet", **options: str
+    ) -> DataFrame:
         """Scan rows of this table from any location, in Parquet, ORC or JSON lines."""
-        return spark.read.load(path, file_format, self.schema)
+        return spark.read.load(path, file_format, self.schema, **options)
 
     def stream(
         self, spark: SparkSession, folder: str, file_format: str = "parquet", **options: str

@@ -1,17 +1,19 @@
 """Running a stream over a table that already exists, to start a new view or to catch up.
 
-The table is streamed from where it lies, one range of its sequence column at a time, so no raw row
-is copied. The end of each range is committed with its batch. A job that is called again on the same
-store carries on after that, whether it was stopped or further rows have landed.
+The table's new files are streamed from where they lie, one range of the sequence column at a time, so
+no raw row is copied. Each batch commits how far it got. A job that is called again on the same store
+reads no finished file, whether it was stopped or further files have landed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.functions.expressions import named
 from jobtide.operators.current_state import request_outcomes
 from jobtide.operators.search import SavedSearches
 from jobtide.plans import batches
-from jobtide.plans.backlog import backlog_of
+from jobtide.plans.backlog import Backlog
 from jobtide.plans.ingestion import summarise_store
 from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.store import TableStore
@@ -40,12 +42,20 @@ def backfill(
     batch_count: int = DEFAULT_BATCH_COUNT,
 ) -> None:
     """Feed what ``sink`` has not seen of a table to it, in up to ``batch_count`` micro-batches."""
-    stream = table.read_as_stream(store.spark, data_dir)
-    for in_range, position in backlog_of(store.snapshot(), table, data_dir, sink.name, batch_count):
+    stored = store.snapshot()
+    backlog = Backlog.of_table(stored, table, data_dir, sink.name)
+    if not backlog:
+        if backlog.is_due(stored):
+            with store.transaction() as tables:
+                batches.take_backlog(tables, backlog, sink.apply_batch)
+        return
+    stream = backlog.stream()
+    for in_range, end in backlog.batches(stored, batch_count):
         # Ranges share files, so each is a query of its own; the store says where to resume.
         with scratch_folder(store.spark, "backfill") as offsets:
-            writer = sink.writer(stream.where(in_range), store, position).trigger(availableNow=True)
-            writer.start(checkpointLocation=offsets.path).awaitTermination()
+            writer = sink.writer(stream.where(in_range), store, partial(backlog.mark_taken, up_to=end))
+            query = writer.trigger(availableNow=True).start(checkpointLocation=offsets.path)
+            query.awaitTermination()
 
 
 def stream_feed_pages(

@@ -6,25 +6,24 @@ Batches are expected to follow their input's sequence column; rows within one ma
 from functools import partial
 
 from jobtide.plans import batches
-from jobtide.plans.lookups import renew_key_tables
 from jobtide.streaming.sink import Sink
 
 
 def page_sink(strict: bool = False) -> Sink:
     """Keep the log, the current table and the feed cursors up to date from landed responses."""
-    return Sink(batches.PAGES, partial(batches.store_pages, strict=strict), renew_key_tables)
+    return Sink(batches.PAGES, partial(batches.store_pages, strict=strict))
 
 
 def delivery_sink(strict: bool = False) -> Sink:
     """Keep the log and the current table up to date from deliveries."""
-    return Sink("deliveries", partial(batches.store_deliveries, strict=strict), renew_key_tables)
+    return Sink(batches.DELIVERIES, partial(batches.store_deliveries, strict=strict))
 
 
 def event_sink(strict: bool = False) -> Sink:
     """Append deliveries to the log only."""
-    return Sink("events", partial(batches.store_events, strict=strict), renew_key_tables)
+    return Sink("events", partial(batches.store_events, strict=strict))
 
 
 def request_sink(strict: bool = False) -> Sink:
     """Apply state requests to the current table, and record each outcome exactly once."""
-    return Sink("requests", partial(batches.store_requests, strict=strict), renew_key_tables)
+    return Sink(batches.REQUESTS, partial(batches.store_requests, strict=strict))

@@ -1,6 +1,6 @@
 """An exactly-once streaming sink into the table store."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,21 +11,23 @@ from jobtide.sources.store import TableStore, Transaction
 
 @dataclass(frozen=True)
 class Sink:
-    """What a stream does with each micro-batch, and any ``upkeep`` of the store after it."""
+    """What a stream does with each micro-batch."""
 
     name: str
     apply_batch: Callable[[Transaction, DataFrame], object]
-    upkeep: Callable[[TableStore], None] | None = None
 
     def writer(
-        self, stream: DataFrame, store: TableStore, position: Mapping[str, int] | None = None
+        self,
+        stream: DataFrame,
+        store: TableStore,
+        note_progress: Callable[[Transaction], None] | None = None,
     ) -> DataStreamWriter:
         """A writer, ready to be given a trigger and started, that commits each micro-batch once.
 
         Spark offers a batch again if it stopped before noting it as done. The batch's number is
         committed together with its data, so such a repeat is recognised and skipped. Numbers are
         kept per query id, as they start again from zero if the checkpoint is lost. A caller that
-        resumes by a ``position`` of its own gets that committed instead.
+        resumes by a record of its own has ``note_progress`` add that to the commit instead.
         """
 
         def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -35,9 +37,10 @@ class Sink:
             if batch_id > transaction.position.get(query, -1):
                 with transaction as tables:
                     self.apply_batch(tables, batch)
-                    tables.position.update(position or {query: batch_id})
-            if self.upkeep:
-                self.upkeep(store)
+                    if note_progress:
+                        note_progress(tables)
+                    else:
+                        tables.position[query] = batch_id
 
         writer = stream.writeStream.foreachBatch(commit_batch)
         return writer.option("checkpointLocation", f"{store.root}/_streams/{self.name}")

@@ -167,20 +167,36 @@ def resume_from_feed_progress(tables):
         due = [
             p for p in found if not (last := polled.get(p["feed_name"])) or p["fetched_at"] > last
         ]
-        run = {"feed_pages": due, "feed_progress": progress}
-        seen = Counter((page["feed_name"], page["ok"]) for page in feed.pages(run))
-        for row in map(store.deliver, feed.items(run)):
-            words = ("failed" if row["reason"] else row["outcome"], row["operation"])
-            seen.update((row["feed_name"], word) for word in words)
-        progress = cursors(run)
-        for name, own in v.grouped(found, "feed_name").items():
-            cursor = next((row for row in progress if row["feed_name"] == name), {})
-            handled = seen[name, True] + seen[name, False]
-            yield (
-                *(month, name, len(own) - handled, handled, seen[name, False]),
-                *(seen[name, word] for word in "failed inserted duplicate created updated".split()),
-                *(cursor.get("next_url"), cursor.get("last_successful_poll_at")),
-            )
+        progress = cursors({"feed_pages": due, "feed_progress": progress})
+        yield from ((month, *row) for row in _run(store, progress, found, due))
+
+
+def landing_runs(tables, landings):
+    store, handled = Store(tables["feed_events"], tables["current_ads"]), []
+    for number, landed in enumerate(landings, 1):
+        found, taken = v.in_order(landed, "page_seq"), {page["page_seq"] for page in handled}
+        due = [page for page in found if page["page_seq"] not in taken]
+        handled += due
+        progress = cursors(tables | {"feed_pages": handled})
+        yield from ((number, *row) for row in _run(store, progress, found, due))
+
+
+def ingest_landed_files(tables):
+    return landing_runs(tables, [tables["feed_pages"]])
+
+
+def _run(store, progress, found, due):
+    run = {"feed_pages": due}
+    seen = Counter((page["feed_name"], page["ok"]) for page in feed.pages(run))
+    for row in map(store.deliver, feed.items(run)):
+        words = ("failed" if row["reason"] else row["outcome"], row["operation"])
+        seen.update((row["feed_name"], word) for word in words)
+    for name, own in v.grouped(found, "feed_name").items():
+        cursor = next((row for row in progress if row["feed_name"] == name), {})
+        handled = seen[name, True] + seen[name, False]
+        records = (seen[name, word] for word in "failed inserted duplicate created updated".split())
+        position = cursor.get("next_url"), cursor.get("last_successful_poll_at")
+        yield name, len(own) - handled, handled, seen[name, False], *records, *position
 
 
 def stream_feed_pages(tables):

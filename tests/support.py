@@ -14,13 +14,13 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobtide.plans import equivalent_sql
-from jobtide.session import BROADCAST_BYTES, SLICE_ROWS
+from jobtide.session import BROADCAST_BYTES, BUCKET_ROWS, SLICE_ROWS
 from jobtide.sources import tables
 
 ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, tables.Table)]
 
 # These make small tables take the paths meant for large ones.
-AS_IF_LARGE = {SLICE_ROWS: "5", BROADCAST_BYTES: "0"}
+AS_IF_LARGE = {SLICE_ROWS: "5", BROADCAST_BYTES: "0", BUCKET_ROWS: "60"}
 
 MADE_UP_EMAIL = "kim.madeup@mail.example"
 

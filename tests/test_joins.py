@@ -56,3 +56,18 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     assert sorted(row[0] for row in result) == list(range(30_000))
     assert all(value == (-key if key < 20_000 else None) for _, key, value, _ in result)
     assert max(Counter(task for _, key, _, task in result if key == 0).values()) < 5_000
+
+
+def test_equal_rows_are_spread_too(spark):
+    session = session_with(spark, SHUFFLED)
+    rows = session.range(32_000, numPartitions=32).selectExpr("0L AS key")
+    joined = joins.salted_join(rows, session.range(5).toDF("key"), "key")
+    sizes = [size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 32_000 and max(sizes) < 16_000
+
+
+def test_a_table_is_cut_into_slices_that_may_each_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SMALLEST_SLICE_BYTES", 1)
+    table = keys(session_with(spark, {BROADCAST_BYTES: 8_000}), 1_000)
+    slices = [tuples(part) for _, part in joins.broadcast_slices(table, "key")]
+    assert len(slices) == 3 and sorted(sum(slices, [])) == sorted(tuples(table))

@@ -1,21 +1,30 @@
-"""With key tables, a batch decides the same and reads about the same in a store of any size."""
+"""A small batch skips most of a large log, and a large one moves no stored payload."""
 
+import re
+from hashlib import md5
 from pathlib import Path
 
-from jobtide.plans import batches, ingestion, lookups
-from jobtide.session import KEY_TABLE_BATCHES, KEYS_PER_PARTITION
-from jobtide.sources.store import TableStore
+import pyarrow.parquet as pq
+import pytest
+
+from jobtide.operators.joins import BatchScope
+from jobtide.plans import batches, history, ingestion
+from jobtide.session import BROADCAST_BYTES, BUCKET_ROWS, PUSHED_KEYS
+from jobtide.sources.store import TableStore, Transaction
 from jobtide.sources.tables import DELIVERIES
 from jobtide.streaming import backfill
+from tests.model import history as history_model
 from tests.model import ingestion as model
 from tests.support import assert_same_rows, delivery, frame, read_tables, session_with, tuples
 
+NO_BROADCASTS = {BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1, BUCKET_ROWS: 300}
+
 
 def filled_store(spark, root, events):
-    log = spark.range(events, numPartitions=2).selectExpr(
+    log = spark.range(events, numPartitions=4).selectExpr(
         "id AS event_id",
         "md5(string(id)) AS source_event_id",
-        "'ad-' || id AS source_job_id",
+        "md5('ad-' || id) AS source_job_id",
         "'page' AS feed_page_id",
         "'ACTIVE' AS source_status",
         "TIMESTAMP '2025-01-01 00:00:00Z' AS source_updated_at",
@@ -24,7 +33,7 @@ def filled_store(spark, root, events):
         "'{}' AS payload",
         "true AS contact_data_removed",
     )
-    current = log.selectExpr(
+    current = log.where("event_id % 10 = 0").selectExpr(
         "source_job_id",
         "event_id AS latest_event_id",
         "source_status",
@@ -37,8 +46,7 @@ def filled_store(spark, root, events):
     with store.transaction() as tables:
         tables.replace("feed_events", log)
         tables.replace("current_ads", current)
-        batches.store_deliveries(tables, frame(spark, DELIVERIES, [delivery(1, "first", "ad-1")]))
-    lookups.write_key_tables(store)
+        batches.store_deliveries(tables, frame(spark, DELIVERIES, [delivery(0, "first")]))
     return store
 
 
@@ -47,34 +55,73 @@ def bytes_read(spark):
     return sum(file_system.getBytesRead() for file_system in statistics)
 
 
-def test_a_small_batch_reads_no_more_from_a_store_ten_times_as_large(spark, tmp_path):
+def column_bytes(folder, column):
+    files = (pq.read_metadata(file) for file in Path(folder).rglob("*.parquet"))
+    return sum(
+        file.row_group(group).column(file.schema.names.index(column)).total_compressed_size
+        for file in files
+        for group in range(file.num_row_groups)
+    )
+
+
+def shuffled_columns(rows):
+    explained = rows._jdf.queryExecution().explainString(
+        rows.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    )
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"Exchange\nInput .*", explained))))
+
+
+def test_a_batch_of_a_thousand_keys_skips_most_key_bytes_of_a_large_log(spark, tmp_path):
     # Vectored reads bypass Hadoop's byte counters.
-    settings = {KEYS_PER_PARTITION: 2_000, "parquet.hadoop.vectored.io.enabled": "false"}
-    session, costs = session_with(spark, settings), []
-    for events in (10_000, 100_000):
-        store = filled_store(session, tmp_path / str(events), events)
-        batch = frame(
-            session, DELIVERIES, [delivery(2, "first", "ad-1"), delivery(3, "new", "ad-7")]
-        )
+    session = session_with(spark, {"parquet.hadoop.vectored.io.enabled": "false"})
+    store, costs = filled_store(session, tmp_path, 1_200_000), {}
+    known_event, known_ad = (md5(text).hexdigest() for text in (b"70", b"ad-70"))
+    rows = [delivery(n, md5(b"new %d" % n).hexdigest(), md5(b"%d" % n).hexdigest()) for n in range(2, 1_001)]
+    batch = frame(session, DELIVERIES, [delivery(1, known_event, known_ad), *rows])
+    for pushed_keys in (0, 10_000):
+        session.conf.set(PUSHED_KEYS, pushed_keys)
         before = bytes_read(spark)
-        with store.transaction() as tables:
-            journal = batches.store_deliveries(tables, batch).journal
-        costs.append(bytes_read(spark) - before)
-        decided = sorted(tuples(journal.select("outcome", "operation")))
-        assert decided == [("duplicate", "unchanged"), ("inserted", "updated")]
-
-    key_bytes = sum(
-        f.stat().st_size for f in Path(store.root, lookups.EVENT_KEYS).rglob("*.parquet")
-    )
-    assert key_bytes / 50 < costs[1] < 1.5 * costs[0]
-    plan = lookups.logged_events(store.snapshot(), batch)._jdf.queryExecution().executedPlan()
-    assert "PartitionFilters: [key_part" in plan.toString()
-
-
-def test_a_stream_that_renews_its_key_tables_decides_the_same(spark, data_dirs, tmp_path):
-    session = session_with(spark, {KEYS_PER_PARTITION: 60, KEY_TABLE_BATCHES: 2})
-    backfill.stream_ingest_deliveries(session, data_dirs["awkward"], str(tmp_path), batch_count=4)
-    store = TableStore(session, str(tmp_path))
-    assert lookups.AD_KEYS in store.snapshot().table_names
-    expected = model.ingest_deliveries(read_tables(data_dirs["awkward"]))
-    assert_same_rows(tuples(ingestion.summarise_store(store)), expected)
+        counts = batches.store_deliveries(store.transaction(), batch).counts
+        costs[pushed_keys] = bytes_read(spark) - before
+        assert (counts["records_duplicate"], counts["ads_created"]) == (1, 999)
+    assert costs[10_000] < costs[0] / 8
+
+    before, scope = bytes_read(spark), BatchScope(1_000, stored_rows=1_200_000)
+    logged = scope.narrow(store.read("feed_events").drop("payload"), batch, "source_event_id")
+    assert [event[0] for event in tuples(logged)] == [70]
+    assert bytes_read(spark) - before < column_bytes(tmp_path / "feed_events", "source_event_id") / 3
+
+
+@pytest.mark.parametrize("odd_key", ["it's a \\ ${key}\n\0😀", "too long to be listed " * 20])
+def test_any_key_is_found_whether_or_not_it_can_be_pushed(spark, odd_key):
+    table = spark.createDataFrame([(odd_key,), ("a",), ("b",), (None,)], "key string").coalesce(1)
+    batch = table.where("NOT key <=> 'b'")
+    narrowed = BatchScope(3, stored_rows=1_000).narrow(table, batch, "key")
+    assert_same_rows(tuples(narrowed), [(odd_key,), ("a",)])
+
+
+def test_batches_that_push_their_keys_decide_the_same(spark, data_dirs, tmp_path):
+    ingestion.organise_event_log(spark, data_dirs["sample"], str(tmp_path))
+    summary = backfill.stream_ingest_deliveries(spark, data_dirs["sample"], str(tmp_path), 5)
+    assert_same_rows(tuples(summary), model.ingest_deliveries(read_tables(data_dirs["sample"])))
+
+
+def test_without_broadcasts_no_stored_payload_is_shuffled(spark, data_dirs, tmp_path, monkeypatch):
+    session, data_dir, root = session_with(spark, NO_BROADCASTS), data_dirs["sample"], str(tmp_path)
+    ingestion.organise_event_log(session, data_dir, root)
+    shuffled, write, given = set(), Transaction._write, read_tables(data_dir)
+
+    def watch(transaction, name, rows, *others):
+        shuffled.update(shuffled_columns(rows))
+        return write(transaction, name, rows, *others)
+
+    monkeypatch.setattr(Transaction, "_write", watch)
+    for result, expected in (
+        (history.closed_ad_history(session, root), history_model.closed_ad_history),
+        (ingestion.merge_current_ads(session, data_dir, root), model.merge_current_ads),
+        (history.replay_current_ads(session, data_dir, root), history_model.replay_current_ads),
+    ):
+        assert_same_rows(tuples(result), expected(given))
+        shuffled |= shuffled_columns(result)
+    assert "event_id" in shuffled and not shuffled & {"payload", "current_payload"}
+    assert session.catalog.listTables() == []

@@ -1,5 +1,6 @@
 """Commits, upserts and scratch folders."""
 
+import random
 from pathlib import Path
 from shutil import copytree
 from types import SimpleNamespace
@@ -56,17 +57,18 @@ def test_the_newest_of_many_commits_is_found(store):
             pass
 
 
-def test_the_latest_upsert_wins_and_later_changes_can_be_read_alone(spark, store):
-    expected = {}
-    for changes in ({"a": 1, "b": 1}, {"b": 2, "c": 2}, {"b": 3}, {"a": 4}):
+def test_upserts_replace_and_remove_keys_and_their_folders_do_not_pile_up(spark, store):
+    chance, expected = random.Random(0), {f"k{number}": -1 for number in range(300)}
+    with store.transaction() as tables:
+        tables.upsert("rows", pairs(spark, **expected), ["key"])
+    for batch in range(7):
+        changes, gone = ({f"k{chance.randrange(20)}": batch for _ in range(3)} for _ in "12")
         with store.transaction() as tables:
-            tables.upsert("rows", pairs(spark, **changes), ["key"])
-        expected |= changes
+            written = tables.upsert("rows", pairs(spark, **changes), ["key"], pairs(spark, **gone))
+        expected = {key: value for key, value in expected.items() if key not in gone} | changes
+        assert dict(tuples(written)) == changes
         assert sorted(tuples(store.read("rows"))) == sorted(expected.items())
-    assert sorted(tuples(store.snapshot().changes_since("rows", 2))) == [("a", 4), ("b", 3)]
-    with store.transaction() as tables:
-        tables.compact("rows")
-    assert store.snapshot().changes_since("rows", 2) is None
+        assert len({Path(file).parent for file in store.read("rows").inputFiles()}) <= 2
 
 
 def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):

@@ -164,10 +164,9 @@ def test_a_page_that_lands_late_is_stored_but_does_not_rewind_its_cursor(spark,
 def test_a_view_can_follow_the_log_of_another_store(spark, tmp_path):
     data_dir, ingested = write_tables(tmp_path / "data", **INPUTS), str(tmp_path / "ingested")
     backfill.stream_append_events(spark, data_dir, ingested, 1)
-    events = FEED_EVENTS.read_as_stream(spark, ingested)
     copy = TableStore(spark, str(tmp_path / "copy"))
     sink = Sink("copy", lambda tables, batch: tables.append("events", batch))
-    sink.writer(events, copy).trigger(availableNow=True).start().awaitTermination()
+    backfill.backfill(FEED_EVENTS, ingested, copy, sink, 1)
     assert copy.read("events").count() == len(EVENTS) + 3
 
 
