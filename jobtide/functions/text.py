@@ -62,7 +62,12 @@ def mark_term_edges(text: str) -> str:
     A marked term is a substring of a marked text exactly where the term stands on its own, so
     boundary-aware matching needs no regular expression per term.
     """
-    return rf"concat('\t', regexp_replace({text}, r'[^{TERM_CHARACTERS}]', '\t$0\t'), '\t')"
+    return rf"concat('\t', {mark_separators(text)}, '\t')"
+
+
+def mark_separators(text: str) -> str:
+    """:func:`mark_term_edges` without the ends, for a text that may also stand inside a word."""
+    return rf"regexp_replace({text}, r'[^{TERM_CHARACTERS}]', '\t$0\t')"
 
 
 def unmark_term_edges(marked: str) -> str:

@@ -5,7 +5,7 @@ ever become rows.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +16,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtide.functions.expressions import named
 from jobtide.functions.vectors import dot, is_usable, norm, unit_rows
+from jobtide.operators.fusion import SCORES, fuse_rankings
 from jobtide.operators.joins import fits_broadcast, in_tiles, lookup
 from jobtide.operators.search import has_filter
 from jobtide.operators.staging import IS_OPEN
+from jobtide.operators.word_index import WordIndex
+from jobtide.sources.files import Folder
 
 _SIMILARITIES_AT_ONCE = 1 << 18
+_EVERY_AD = 2**31 - 1
 
 _SCORED = pa.schema(
     {"question_id": pa.int64(), "source_job_id": pa.string(), "similarity": pa.float64()}
@@ -52,12 +56,37 @@ def retrieve_evidence(
     A question with filters draws only on its ``matches``; any other on all of ``ads``, which
     are read twice.
     """
+    evidence = rank_evidence(_similarities(questions, ads, matches, rule), rule)
+    return _for_every_question(questions, evidence, "similarity")
+
+
+def hybrid_evidence(
+    questions: DataFrame,
+    ads: DataFrame,
+    index: WordIndex,
+    matches: DataFrame,
+    rule: EvidenceRule = DEFAULT_RULE,
+    scratch: Folder | None = None,
+) -> DataFrame:
+    """:func:`retrieve_evidence` by a fusion of the rankings by words and by meaning.
+
+    So a named topic counts, and a question or an ad without a usable vector is served too.
+    """
+    alike = _similarities(questions, ads, matches, replace(rule, k=_EVERY_AD))
+    alike = alike.where(F.col("similarity") >= rule.min_similarity)
+    evidence = fuse_rankings(index.score(questions, matches, scratch=scratch), alike, rule.k, scratch)
+    return _for_every_question(questions, evidence, *SCORES, "fused_score")
+
+
+def _similarities(
+    questions: DataFrame, ads: DataFrame, matches: DataFrame, rule: EvidenceRule
+) -> DataFrame:
+    """Scored pairs, among which is all the evidence."""
     usable = questions.where(is_usable("embedding"))
     unfiltered = score_against_all(usable.where(f"NOT {has_filter(questions)}"), ads, rule)
     asked = usable.select("question_id", *named(asked="embedding", asked_norm=norm("embedding")))
     filtered = (
         matches.select("question_id", "source_job_id")
-        .distinct()
         .join(ads.select("*", *named(ad_norm=norm("embedding"))), "source_job_id")
         .transform(lookup, asked, "question_id")
         .select(
@@ -66,7 +95,10 @@ def retrieve_evidence(
             *named(similarity=f"{dot('asked', 'embedding')} / (asked_norm * ad_norm)"),
         )
     )
-    evidence = rank_evidence(unfiltered.union(filtered), rule)
+    return unfiltered.union(filtered)
+
+
+def _for_every_question(questions: DataFrame, evidence: DataFrame, *scores: str) -> DataFrame:
     return (
         questions.select("question_id")
         .join(evidence, "question_id", "left")
@@ -74,7 +106,7 @@ def retrieve_evidence(
             "question_id",
             "coalesce(evidence_rank, 0) AS evidence_rank",
             "source_job_id",
-            "similarity",
+            *scores,
             "source_job_id IS NULL AS insufficient_evidence",
         )
     )
@@ -89,30 +121,43 @@ def rank_evidence(scored: DataFrame, rule: EvidenceRule) -> DataFrame:
 
 
 def score_against_all(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
-    """Few questions travel to the ads, whose batches are the tiles. Many need a shuffle."""
-    questions = questions.select("question_id", "embedding")
+    """Scored pairs, among which is every question's evidence in all of ``ads``."""
+    asked = questions.selectExpr("question_id", "embedding", "array(0L) AS cells")
+    return score_in_cells(asked, ads.selectExpr("source_job_id", "embedding", "0L AS cell"), rule)
+
+
+def score_in_cells(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
+    """Score questions against the equally long ads whose ``cell`` is among their ``cells``.
+
+    Few questions travel to the ads, of which only the wanted cells are read. Many need a shuffle.
+    """
     if not fits_broadcast(questions):
-        one_cell = (rows.withColumn("cell", F.lit(0)) for rows in (questions, ads))
-        return best_per_tile(*one_cell, rule)
-    asked = _by_length(questions.toArrow())
+        return _score_in_tiles(questions.withColumn("cell", F.explode("cells")), ads, rule)
+    asked = questions.toArrow().combine_chunks()
+    askers = pc.list_parent_indices(asked["cells"]).to_numpy()
+    lengths = pc.list_value_length(asked["embedding"]).take(askers)
+    in_cell = {k: askers[rows] for k, rows in _by_cell(pc.list_flatten(asked["cells"]), lengths)}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            offered = _by_length(pa.Table.from_batches([batch]))
-            for length in asked.keys() & offered.keys():
-                yield from _score_tile(asked[length], offered[length], rule).to_batches()
-
-    return ads.mapInArrow(score, from_arrow_schema(_SCORED))
+        for batch in map(pa.table, batches):
+            for cell, rows in _by_cell(batch["cell"], pc.list_value_length(batch["embedding"])):
+                if cell in in_cell:
+                    tile = _score_tile(asked.take(in_cell[cell]), batch.take(rows), rule)
+                    yield from tile.to_batches()
 
+    wanted = ", ".join({f"{cell}L" for cell, _ in in_cell}) or "NULL"
+    return ads.where(f"cell IN ({wanted})").mapInArrow(score, from_arrow_schema(_SCORED))
 
-def _by_length(rows: pa.Table) -> dict[int, pa.Table]:
-    lengths = pc.list_value_length(rows["embedding"])
-    return {n: rows.filter(pc.equal(lengths, n)) for n in lengths.unique().to_pylist()}
 
+def _by_cell(cells: pa.Array, lengths: pa.Array) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Each cell and vector length that occur together, with the numbers of their rows."""
+    rows = pa.table({"cell": cells, "length": lengths, "row": np.arange(len(cells))})
+    groups = rows.group_by(["cell", "length"], use_threads=False).aggregate([("row", "list")])
+    for cell, length, members in zip(groups["cell"], groups["length"], groups["row_list"]):
+        yield (cell.as_py(), length.as_py()), members.values.to_numpy()
 
-def best_per_tile(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
-    """Score questions against the equally long ads of the same ``cell``, cut into bounded tiles."""
 
+def _score_in_tiles(questions: DataFrame, ads: DataFrame, rule: EvidenceRule) -> DataFrame:
     def score(question_tile: pa.Table, ad_tile: pa.Table) -> pa.Table:
         return _score_tile(question_tile, ad_tile, rule)
 

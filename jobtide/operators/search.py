@@ -1,18 +1,21 @@
 """Saved searches over advertisements.
 
-Testing every search against every ad would not scale. Instead each search is filed under its most
-selective filter, each ad lists the values it could be found under, an equi-join pairs them, and
-only those pairs are tested against the search's filters. An ad's list does not depend on how many
-searches there are.
+Testing every search against every ad would not scale. Instead each search becomes a list of the
+conditions that it needs, such as ``keyword:java``, and one pass over the ads lists the conditions that
+each meets. The ads that meet each are counted, every search is filed under its rarest, and an
+equi-join pairs the two. So a search costs no more than its most selective filter lets through, and no
+text is shuffled or read twice.
 """
 
 from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import any_of, literals, named
-from jobtide.functions.text import fold_case, longest_piece, mark_term_edges, marked_pieces
-from jobtide.operators.joins import join_on_anchor
+from jobtide.functions.text import fold_case, mark_separators, mark_term_edges
+from jobtide.operators.joins import Measured, join_on_anchor
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
-from jobtide.operators.skills import skill_terms
+from jobtide.operators.patterns import PatternSet
+from jobtide.operators.skills import MARKED_WORDING, skill_terms
+from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
@@ -31,10 +34,8 @@ _FILTER_TESTS = {
 }
 FILTERS = (*_FILTER_TESTS, "skill")
 
-# Ads list the four characters at every second position. Wherever a keyword of five or more stands,
-# one of its first two such fragments is therefore listed.
-_FRAGMENTS_OF_TEXT = "regexp_extract_all(_text, '(?s)(?=(....))..', 1)"
-_FRAGMENTS_OF_KEYWORD = "array(substr(wanted.keyword, 1, 4), substr(wanted.keyword, 2, 4))"
+# Only a search without filters needs this condition, which every ad meets.
+_ANY_AD = "'any ad'"
 
 
 def has_filter(questions: DataFrame) -> str:
@@ -86,58 +87,66 @@ class SavedSearches:
         scratch: Folder | None = None,
     ):
         searches = questions if keep_unfiltered else questions.where(has_filter(questions))
-        self._filed = materialize(_file_searches(searches, catalog), scratch)
+        searches = searches.select("question_id", *named(wanted=wanted(searches)))
+        needs = _needs(searches).selectExpr("*", "explode(needs) AS anchor")
+        self._needs, self._patterns = run_concurrently(
+            questions.sparkSession,
+            lambda: Measured(needs, scratch),
+            lambda: PatternSet(_patterns(searches, catalog), scratch),
+        )
 
-    def matches(self, ads: DataFrame, key: str = "source_job_id") -> DataFrame:
-        """``question_id`` and the ad's columns, for each search that an ad passes in full.
+    def matches(self, ads: DataFrame, *columns: str, scratch: Folder | None = None) -> DataFrame:
+        """``question_id`` and the ``columns`` of the ad, once for each search that an ad passes.
 
-        ``ads`` must be unique by ``key`` and have the ``SEARCHED_FIELDS``. A pair comes once for
-        each anchor that it shares, so callers group or deduplicate.
+        ``ads`` have the ``SEARCHED_FIELDS`` and are unique by the first of the ``columns``, which
+        by default are just ``source_job_id``. Those are set aside in ``scratch``.
         """
-        texts = searchable(with_rule_labels(ads)).select(
-            "*",
-            *named(
-                _text=r"concat_ws('\n', _title, _description)", _marked=mark_term_edges("_text")
-            ),
-        )
-        anchors = f"""concat(
-            array(
-                'all ads', 'id:' || source_job_id, 'employer:' || _employer,
-                'family:' || _role_family, 'level:' || _level, 'language:' || _language
-            ),
-            transform(_municipalities, name -> 'municipality:' || name),
-            array_union({marked_pieces("_marked")}, {_FRAGMENTS_OF_TEXT})
-        )"""
-        return (
-            join_on_anchor(texts, key, anchors, self._filed)
-            .where(passes("contains(_marked, marked_term)"))
-            .select("question_id", *ads.columns)
+        columns = columns or ("source_job_id",)
+        is_met = "size(others) = 0 OR forall(others, need -> array_contains(met, need))"
+        return self.candidates(ads, columns, scratch).where(is_met).select("question_id", *columns)
+
+    def candidates(
+        self, ads: DataFrame, columns: tuple[str, ...], scratch: Folder | None = None
+    ) -> DataFrame:
+        """The pairs that meet a search's rarest condition, with the ``others`` and what is ``met``."""
+        met = f"""array_compact(array(
+            {_ANY_AD}, 'source_job_id:' || source_job_id, 'employer:' || _employer,
+            'role_family:' || _role_family, 'experience_level:' || _level,
+            'working_language:' || _language, nvl2(nvl(title, description), 'keyword:', NULL)
+        )) || transform(_municipalities, name -> 'municipality:' || name) || _named"""
+        tagged = self._patterns.tag(ads, columns[0], MARKED_WORDING, "_named")
+        listed = searchable(with_rule_labels(tagged)).select(*columns, *named(met=met))
+        listed = materialize(listed, scratch)
+        needed = self._needs.prefilter(listed.selectExpr("explode(met) AS anchor"), "anchor")
+        counts = Measured(needed.groupBy("anchor").agg(*named(ads="count(*)")), scratch)
+        filed = (
+            counts.lookup(self._needs.rows, "anchor", "left")
+            .groupBy("question_id", "needs")
+            .agg(*named(anchor="min_by(anchor, (nvl(ads, 0), anchor))"))
+            .selectExpr("question_id", "anchor", "array_remove(needs, anchor) AS others")
         )
+        return join_on_anchor(listed, columns[0], "met", filed, self._needs.fits())
+
 
+def _needs(searches: DataFrame) -> DataFrame:
+    """Each search's conditions. One for a language has a row for each label that it accepts."""
+    labels = literals(label.lower() for label in LABEL_RULES["working_language"].labels)
+    accepted = f"filter(array({labels}), label -> contains(label, wanted.working_language))"
+    values = {name: f"wanted.{name}" for name in FILTERS} | {"working_language": "label"}
+    needs = "array_compact(array({}))".format(", ".join(f"'{k}:' || {v}" for k, v in values.items()))
+    return searches.selectExpr(
+        "*", f"explode(nvl2(wanted.working_language, {accepted}, array(NULL))) AS label"
+    ).select("question_id", *named(needs=f"IF(size({needs}) > 0, {needs}, array({_ANY_AD}))"))
 
-def _file_searches(questions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per search and ``anchor``; a search for a skill has one for each of its terms."""
-    terms = skill_terms(catalog).select(
-        *named(skill=fold_case("canonical_skill_name"), marked_term=mark_term_edges("term"))
+
+def _patterns(searches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What to look for in an ad's marked wording, labelled with the condition that it meets."""
+    terms = skill_terms(catalog).select("term", *named(skill=fold_case("canonical_skill_name")))
+    skills = terms.join(searches.select("wanted.skill").distinct(), "skill").select(
+        *named(pattern=mark_term_edges("term"), label="'skill:' || skill")
     )
-    languages = literals(label.lower() for label in LABEL_RULES["working_language"].labels)
-    anchors = f"""CASE
-        WHEN wanted.source_job_id IS NOT NULL THEN array('id:' || wanted.source_job_id)
-        WHEN wanted.employer IS NOT NULL THEN array('employer:' || wanted.employer)
-        WHEN wanted.skill IS NOT NULL THEN array({longest_piece("marked_term")})
-        WHEN wanted.municipality IS NOT NULL THEN array('municipality:' || wanted.municipality)
-        WHEN length(wanted.keyword) >= 5 THEN {_FRAGMENTS_OF_KEYWORD}
-        WHEN wanted.role_family IS NOT NULL THEN array('family:' || wanted.role_family)
-        WHEN wanted.experience_level IS NOT NULL THEN array('level:' || wanted.experience_level)
-        WHEN wanted.working_language IS NOT NULL THEN transform(
-            filter(array({languages}), label -> contains(label, wanted.working_language)),
-            label -> 'language:' || label
-        )
-        ELSE array('all ads')
-    END"""
-    return (
-        questions.select("question_id", *named(wanted=wanted(questions)))
-        .selectExpr("*", "wanted.skill")
-        .join(terms, "skill", "left")
-        .select("question_id", "marked_term", "wanted", *named(anchor=f"explode({anchors})"))
+    # No cleaned field holds a line break; the wording has one between the two.
+    keywords = searches.select("wanted.keyword").where(r"NOT contains(keyword, '\n')")
+    return skills.union(
+        keywords.select(*named(pattern=mark_separators("keyword"), label="'keyword:' || keyword"))
     )

@@ -17,9 +17,12 @@ from jobtide.functions.text import (
     unmark_term_edges,
 )
 from jobtide.operators.joins import join_on_anchor
+from jobtide.operators.patterns import PatternSet
+from jobtide.sources.files import Folder
 
 # Cleaned text holds no line break, so nothing can match across the two fields.
 _BOTH_FIELDS = r"concat(coalesce(title, ''), '\n', coalesce(description, ''))"
+MARKED_WORDING = fold_case(mark_term_edges(_BOTH_FIELDS))
 
 # A proper name is stronger evidence than an alias, and the title than the description.
 _CONFIDENCE = "(IF(by_name, 9, 7) + IF(leftmost.in_title, 1, 0)) / 10"
@@ -48,6 +51,14 @@ def with_skill_names(ads: DataFrame, ad_skills: DataFrame) -> DataFrame:
     return listed.withColumn("skills", F.expr("coalesce(skills, array())"))
 
 
+def tag_skills(ads: DataFrame, catalog: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """The ``skills`` of :func:`with_skill_names` without their evidence, which takes no shuffle."""
+    terms = named(pattern=mark_term_edges("term"), label="canonical_skill_name")
+    patterns = PatternSet(skill_terms(catalog).select(*terms), scratch)
+    tagged = patterns.tag(ads, "source_job_id", MARKED_WORDING, "skills")
+    return tagged.withColumn("skills", F.sort_array("skills"))
+
+
 def extract_skills(ads: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per ad and skill named in its cleaned title or description.
 

@@ -1,16 +1,21 @@
 """Approximate retrieval by cluster pruning: a question searches only the cells nearest to it.
 
 Of ``n`` ads, a hash picks about the square root of ``n`` as leaders, and every ad joins the cell of
-its nearest leader. Aggregations over all ads move the leaders to the middle of their cells. Both
-the cells and their number grow with the data, and the leaders are the only vectors broadcast.
+its nearest leader. Aggregations over all ads move the leaders to the middle of their cells. The
+leaders are the only vectors broadcast; once they fill the limit, cells grow instead of multiplying.
+
+How many cells a question must search is measured while the index is built. A stored index is sorted
+by cell, so a search reads only the cells it wants, and compares nothing with all ads.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
@@ -18,153 +23,188 @@ from jobtide.functions.vectors import is_usable, unit_rows
 from jobtide.operators.retrieval import (
     DEFAULT_RULE,
     EvidenceRule,
-    best_per_tile,
     rank_evidence,
     score_against_all,
+    score_in_cells,
 )
+from jobtide.session import BROADCAST_BYTES, setting
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Snapshot, Transaction
 
 INDEX_LEADERS = "index_leaders"
 INDEXED_ADS = "indexed_ads"
 
+_PROBES = "index probes"
+
 _SIMILARITIES_AT_ONCE = 1 << 18
 
+# So many leaders are allowed whatever the limit for broadcasts is.
+_FEWEST_LEADERS = 16
+
+# A trial question is an ad's unit vector plus noise of this length.
+_TRIAL_NOISE = 0.5
 
+
+@dataclass(frozen=True)
 class ClusteredAds:
-    """Usable ad vectors, each assigned to a cell, ready for any number of batches of questions.
+    """Usable ad vectors, each with its ``cell``, ready for any number of batches of questions.
 
     Vectors of the commonest length are clustered. The others share a cell that is searched in full.
     """
 
-    def __init__(self, leaders: np.ndarray, ads: DataFrame):
-        """``ads`` that have no ``cell`` yet get that of the nearest of the ``leaders``."""
-        self._is_clustered = F.size("embedding") == leaders.shape[1]
-        self._cell_count = len(leaders)
-        self._leaders = ads.sparkSession.sparkContext.broadcast(leaders)
-        self._ads = ads if "cell" in ads.columns else materialize(self._in_nearest_cells(ads, 1))
+    leaders: Broadcast
+    ads: DataFrame
+    probes: int
 
     @classmethod
-    def build(cls, ads: DataFrame, centring_passes: int = 2) -> "ClusteredAds":
-        """Choose and centre the leaders, and assign every ad."""
-        with scratch_folder(ads.sparkSession, "index") as scratch:
+    def build(
+        cls,
+        ads: DataFrame,
+        centring_passes: int = 2,
+        target_recall: float = 0.97,
+        trial_questions: int = 200,
+    ) -> "ClusteredAds":
+        """Choose and centre the leaders, assign every ad, and measure the number of probes.
+
+        It is what finds the share ``target_recall`` of the exact evidence of ``trial_questions``.
+        """
+        spark = ads.sparkSession
+        with scratch_folder(spark, "index") as scratch:
             ads = materialize(ads.select("source_job_id", "embedding"), scratch)
             lengths = ads.groupBy(*named(length="size(embedding)")).count()
             length, ad_count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
+            if not ad_count:
+                nothing = materialize(ads.selectExpr("*", "0L AS cell"))
+                return cls(spark.sparkContext.broadcast(np.empty((0, 0))), nothing, 1)
             clustered = ads.where(F.size("embedding") == length)
-            leaders = _leaders(clustered, math.isqrt(ad_count))
-            for _ in range(centring_passes if ad_count else 0):
-                leaders = _centred(leaders, clustered)
-            return cls(leaders, ads)
+            most = max(setting(spark, BROADCAST_BYTES) // (8 * length), _FEWEST_LEADERS)
+            drawn = _drawn(clustered, min(math.isqrt(ad_count), most), ad_count, seed=0)
+            leaders = spark.sparkContext.broadcast(drawn)
+            for _ in range(centring_passes):
+                leaders = spark.sparkContext.broadcast(_centred(leaders, clustered))
+            trials = _drawn(clustered, trial_questions, ad_count, seed=1)
+
+            @F.arrow_udf("long")
+            def cell_of(vectors: pa.Array) -> pa.Array:
+                return pa.array(_TwoLevels(leaders.value).cells(unit_rows(vectors)))
+
+            # The flag keeps the call from being copied below the filter on vector length.
+            own = clustered.withColumn("cell", cell_of.asNondeterministic()("embedding"))
+            others = ads.where(F.size("embedding") != length).withColumn("cell", F.lit(0))
+            placed = materialize(own.union(others))
+        return cls(leaders, placed, _probes_needed(leaders.value, placed, trials, target_recall))
 
     @classmethod
     def load(cls, tables: Snapshot) -> "ClusteredAds":
         """The index that :meth:`save` wrote. Only its leaders are read here."""
-        leaders = tables.read(INDEX_LEADERS).toArrow().sort_by("cell")["leader"].to_pylist()
-        return cls(np.array(leaders) if leaders else np.empty((0, 0)), tables.read(INDEXED_ADS))
+        stored = tables.read(INDEX_LEADERS).toArrow().sort_by("cell")["leader"]
+        leaders = np.stack(stored.to_numpy()) if len(stored) else np.empty((0, 0))
+        shared = tables.spark.sparkContext.broadcast(leaders)
+        return cls(shared, tables.read(INDEXED_ADS), tables.position[_PROBES])
 
     def save(self, tables: Transaction) -> None:
         """Replace a store's leaders and assigned ads, which become visible together."""
-        vectors = pa.array(list(self._leaders.value), pa.list_(pa.float64()))
-        leaders = pa.table({"cell": np.arange(self._cell_count), "leader": vectors})
+        vectors = pa.array(list(self.leaders.value), pa.list_(pa.float64()))
+        leaders = pa.table({"cell": np.arange(len(vectors)), "leader": vectors})
         tables.replace(INDEX_LEADERS, tables.spark.createDataFrame(leaders))
-        tables.replace(INDEXED_ADS, self._ads)
+        order = ("cell", "source_job_id")
+        tables.replace(INDEXED_ADS, self.ads.repartitionByRange(*order).sortWithinPartitions(*order))
+        tables.position[_PROBES] = self.probes
 
-    def search(
-        self,
-        questions: DataFrame,
-        rule: EvidenceRule = DEFAULT_RULE,
-        target_recall: float = 0.98,
-        trial_questions: int = 200,
-    ) -> DataFrame:
+    def search(self, questions: DataFrame, rule: EvidenceRule = DEFAULT_RULE) -> DataFrame:
         """Most of each question's evidence, with exact similarities and ignoring its filters.
 
-        ``trial_questions`` are first searched against all ads, to measure how many cells it takes
-        to reach ``target_recall``. The result does not depend on partitioning.
+        The result does not depend on partitioning.
         """
-        questions = questions.where(is_usable("embedding")).select("question_id", "embedding")
-        comparable = questions.where(self._is_clustered).orderBy(F.xxhash64("question_id"))
-        probes = self._probes_needed(comparable.limit(trial_questions), rule, target_recall)
-        asked = materialize(self._in_nearest_cells(questions, probes))
-        evidence = rank_evidence(best_per_tile(asked, self._ads, rule), rule)
+        leaders, probes = self.leaders, self.probes
+
+        @F.arrow_udf("array<long>")
+        def nearest_cells(vectors: pa.Array) -> pa.Array:
+            blocks = _compared(unit_rows(vectors), leaders.value)
+            cells = np.concatenate([(-b).argpartition(probes - 1)[:, :probes] for b in blocks])
+            return pa.ListArray.from_arrays(np.arange(len(cells) + 1) * probes, cells.ravel())
+
+        usable = questions.where(is_usable("embedding")).select("question_id", "embedding")
+        is_clustered = F.size("embedding") == leaders.value.shape[1]
+        cells = nearest_cells.asNondeterministic()("embedding")
+        others = usable.where(~is_clustered).selectExpr("*", "array(0L)")
+        asked = materialize(usable.where(is_clustered).withColumn("cells", cells).union(others))
+        evidence = rank_evidence(score_in_cells(asked, self.ads, rule), rule)
         return evidence.select("question_id", "source_job_id", "evidence_rank", "similarity")
 
-    def _probes_needed(self, trials: DataFrame, rule: EvidenceRule, recall: float) -> int:
-        """How many of a question's nearest cells hold the wanted share of the true evidence."""
-
-        def place_of_cell(similarities: np.ndarray, cells: np.ndarray) -> pa.Array:
-            own = similarities[np.arange(len(cells)), cells]
-            return pa.array((similarities >= own[:, None]).sum(axis=1))
-
-        evidence = rank_evidence(score_against_all(trials, self._ads, rule), rule)
-        # There are at most ``rule.k`` rows for each trial.
-        evidence = F.broadcast(evidence.join(trials, "question_id"))
-        located = self._ads.drop("embedding").join(evidence, "source_job_id")
-        place = self._against_leaders(place_of_cell, "long", "cell")
-        places = [row.place for row in located.select(place.alias("place")).collect()]
-        measured = int(np.quantile(places, recall, method="higher")) if places else 0
-        return max(measured, math.isqrt(self._cell_count) // 2, 1)
-
-    def _in_nearest_cells(self, rows: DataFrame, count: int) -> DataFrame:
-        def nearest(similarities: np.ndarray) -> pa.Array:
-            if count == 1:
-                cells = similarities.argmax(axis=1)
-            else:
-                cells = (-similarities).argpartition(count - 1, axis=1)[:, :count].ravel()
-            return pa.ListArray.from_arrays(np.arange(0, len(cells) + 1, count), cells)
-
-        cell = F.explode(self._against_leaders(nearest, "array<long>"))
-        others = rows.where(~self._is_clustered).withColumn("cell", F.lit(0))
-        return rows.where(self._is_clustered).withColumn("cell", cell).union(others)
-
-    def _against_leaders(
-        self, conclude: Callable[..., pa.Array], result_type: str, *columns: str
-    ) -> Column:
-        """Apply ``conclude`` to each embedding's similarities with all leaders, and ``columns``."""
-        leaders = self._leaders
-
-        def compare(vectors: pa.Array, *others: pa.Array) -> pa.Array:
-            return pa.concat_arrays(
-                [
-                    conclude(similarities, *(other[rows].to_numpy() for other in others))
-                    for rows, _, similarities in _compared(vectors, leaders.value)
-                ]
-            )
-
-        # The flag keeps the call from being copied below the filter on vector length.
-        return F.arrow_udf(compare, result_type).asNondeterministic()("embedding", *columns)
-
-
-def _leaders(ads: DataFrame, count: int) -> np.ndarray:
-    """The distinct unit vectors of the ``count`` ads with the lowest hash, of about ``count²``."""
-    lot = F.shiftrightunsigned(F.xxhash64("source_job_id"), 1) / 2.0**63
-    drawn = ads.where(lot * count**2 < 2 * count + 50).orderBy(lot).limit(count)
-    vectors = drawn.select("embedding").toArrow()["embedding"]
-    return np.unique(unit_rows(vectors), axis=0) if len(vectors) else np.empty((0, 0))
-
-
-def _compared(vectors: pa.Array, leaders: np.ndarray) -> Iterator[tuple]:
-    """Blocks of rows, with their unit vectors and their similarities with all leaders."""
+
+class _TwoLevels:
+    """Leaders grouped under a few of their own, so that an ad is compared with only some of them."""
+
+    def __init__(self, leaders: np.ndarray):
+        self._leaders = leaders
+        group_of = _nearest(leaders, leaders[:: math.isqrt(len(leaders))])
+        self._members = [np.flatnonzero(group_of == group) for group in np.unique(group_of)]
+        sums = np.array([leaders[members].sum(axis=0) for members in self._members])
+        self._centres = sums / np.linalg.norm(sums, axis=1, keepdims=True).clip(1e-9)
+
+    def cells(self, units: np.ndarray) -> np.ndarray:
+        """The nearest leader of each unit vector, among those of the groups nearest to it."""
+        searched = min(2 * math.isqrt(len(self._centres)), len(self._centres))
+        likeness = np.concatenate(list(_compared(units, self._centres)))
+        is_near = likeness >= np.partition(likeness, -searched)[:, [-searched]]
+        cells, best = np.zeros(len(units), np.int64), np.full(len(units), -np.inf)
+        for members, rows in zip(self._members, map(np.flatnonzero, is_near.T)):
+            nearest = members[_nearest(units[rows], self._leaders[members])]
+            similarity = (units[rows] * self._leaders[nearest]).sum(axis=1)
+            is_better = similarity > best[rows]
+            cells[rows[is_better]], best[rows[is_better]] = nearest[is_better], similarity[is_better]
+        return cells
+
+
+def _drawn(ads: DataFrame, count: int, ad_count: int, seed: int) -> np.ndarray:
+    """The distinct unit vectors of the ``count`` ads with the lowest hash."""
+    lot = F.shiftrightunsigned(F.xxhash64("source_job_id", F.lit(seed)), 1) / 2.0**63
+    drawn = ads.where(lot * ad_count < 2 * count + 50).orderBy(lot).limit(count)
+    return np.unique(unit_rows(drawn.select("embedding").toArrow()["embedding"]), axis=0)
+
+
+def _probes_needed(leaders: np.ndarray, ads: DataFrame, trials: np.ndarray, recall: float) -> int:
+    """How many of a question's nearest cells hold the wanted share of its true evidence."""
+    noise = np.random.default_rng(0).normal(size=trials.shape) / math.sqrt(trials.shape[1])
+    trials = trials + _TRIAL_NOISE * noise
+    questions = pa.table({"question_id": np.arange(len(trials)), "embedding": list(trials)})
+    scored = score_against_all(ads.sparkSession.createDataFrame(questions), ads, DEFAULT_RULE)
+    # There are only a few rows for each trial.
+    evidence = F.broadcast(rank_evidence(scored, DEFAULT_RULE))
+    found = ads.join(evidence, "source_job_id").groupBy("question_id").agg(F.collect_list("cell"))
+    places = []
+    for trial, cells in found.collect():
+        similarities = leaders @ trials[trial]
+        places += [np.count_nonzero(similarities >= similarities[cell]) for cell in cells]
+    measured = int(np.quantile(places, recall, method="higher")) if places else 0
+    return max(measured, math.isqrt(len(leaders)) // 2, 1)
+
+
+def _compared(units: np.ndarray, leaders: np.ndarray) -> Iterator[np.ndarray]:
+    """The similarities of unit vectors with all leaders, in at least one block of rows."""
     step = _SIMILARITIES_AT_ONCE // len(leaders) + 1
-    for rows in (slice(at, at + step) for at in range(0, len(vectors), step)):
-        units = unit_rows(vectors[rows])
+    for first in range(0, max(len(units), 1), step):
         # Rounding hides the last digits, in which matrix products of other shapes differ.
-        yield rows, units, (units @ leaders.T).astype(np.float32)
+        yield (units[first : first + step] @ leaders.T).astype(np.float32)
+
+
+def _nearest(units: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+    return np.concatenate([block.argmax(axis=1) for block in _compared(units, leaders)])
 
 
-def _centred(leaders: np.ndarray, ads: DataFrame) -> np.ndarray:
+def _centred(shared: Broadcast, ads: DataFrame) -> np.ndarray:
     """The mean direction of each cell. Sums are of integers, so partitioning cannot alter them."""
-    shared = ads.sparkSession.sparkContext.broadcast(leaders)
 
     def sum_by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shared.value.shape, np.int64)
+        levels, sums = _TwoLevels(shared.value), np.zeros(shared.value.shape, np.int64)
         for batch in batches:
-            for _, units, similarities in _compared(batch["embedding"], shared.value):
-                np.add.at(sums, similarities.argmax(axis=1), (units * 2**16).astype(np.int64))
+            units = unit_rows(batch["embedding"])
+            np.add.at(sums, levels.cells(units), (units * 2**16).astype(np.int64))
         yield pa.record_batch({"place": np.flatnonzero(sums), "part": sums[sums != 0]})
 
     parts = ads.select("embedding").mapInArrow(sum_by_cell, "place long, part long")
     places, totals = parts.groupBy("place").sum("part").toArrow().columns
-    centres = leaders.copy()
+    centres = shared.value.copy()
     centres.flat[places.to_numpy()] += totals.to_numpy()
     return centres / np.linalg.norm(centres, axis=1, keepdims=True)

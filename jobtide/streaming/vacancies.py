@@ -101,7 +101,7 @@ def _add_alerts(tables: Transaction, events: DataFrame, searches: SavedSearches)
         scope, before, accepted = _advance(tables, _WATCHED_ADS, events, scratch)
         ads = _read_ads(events, accepted.where(IS_OPEN), scope, *SEARCHED_FIELDS)
         alerts = (
-            searches.matches(ads, key="event_id")
+            searches.matches(ads, "event_id", "source_job_id", "ingested_at", scratch=scratch)
             .groupBy("question_id", "source_job_id")
             .agg(*named(event_id="min(event_id)", alerted_at="min_by(ingested_at, event_id)"))
         )

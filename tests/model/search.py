@@ -1,6 +1,9 @@
 """Every question tried against every ad."""
 
 import math
+from collections import Counter
+
+import regex
 
 from tests.model import history, warehouse
 from tests.model import values as v
@@ -83,6 +86,54 @@ def retrieve_evidence(tables, use_filters=True):
             yield question["question_id"], 0, None, None, True
 
 
+def _words(*texts):
+    return Counter(
+        word.lower() for text in texts for word in regex.findall(r"[\p{L}\p{Nd}+#]+", text or "")
+    )
+
+
+def _published_words(tables):
+    return {row[0]: _words(*row[1:3]) for row in warehouse.publish_open_vacancies(tables)}
+
+
+def build_word_index(tables):
+    return Counter(word for words in _published_words(tables).values() for word in words).items()
+
+
+def fused(by_words, by_meaning, k=5):
+    def share(scores, ad):
+        ahead = sum(round(score, 6) > round(scores[ad], 6) for score in scores.values())
+        return 1 / (61 + ahead)
+
+    sums = {
+        ad: sum(share(scores, ad) for scores in (by_words, by_meaning) if ad in scores)
+        for ad in by_words.keys() | by_meaning.keys()
+    }
+    best = sorted(sums, key=lambda ad: (-sums[ad], ad))[:k]
+    return [(n, ad, by_words.get(ad), by_meaning.get(ad), sums[ad]) for n, ad in enumerate(best, 1)]
+
+
+def hybrid_retrieve_evidence(tables):
+    ads, texts, spread = _open_ads(tables), _published_words(tables), dict(build_word_index(tables))
+    vectors = {row["source_job_id"]: row["embedding"] for row in tables["ad_vectors"]}
+    all_words = sum(words.total() for words in texts.values())
+
+    def weight(word, words):
+        rarity = math.log(1 + (len(texts) - spread[word] + 0.5) / (spread[word] + 0.5))
+        length = 0.25 + 0.75 * words.total() / (all_words / len(texts))
+        return rarity * 2.2 * words[word] / (words[word] + 1.2 * length)
+
+    for question in tables["search_questions"]:
+        by_words, by_meaning, asked = {}, {}, _words(question["question_text"])
+        for ad in (ad["source_job_id"] for ad in matching(question, ads)):
+            if shared := asked.keys() & texts[ad].keys():
+                by_words[ad] = math.fsum(weight(word, texts[ad]) for word in shared)
+            if (similarity := cosine(question["embedding"], vectors.get(ad))) >= 0.5:
+                by_meaning[ad] = similarity
+        for row in fused(by_words, by_meaning) or [(0, None, None, None, None)]:
+            yield question["question_id"], *row, not row[0]
+
+
 def _verdict(claim, ad, question):
     if not ad:
         return "unknown_ad"

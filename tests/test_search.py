@@ -50,7 +50,7 @@ def test_answers_cite_only_retrieved_ads_of_the_level_asked_for(job, data_dir, r
         row | {"experience_level": next((x for x in levels if x in row["question_text"]), None)}
         for row in tables["search_questions"]
     ]
-    retrieved = model.retrieve_evidence(tables | {"search_questions": questions})
+    retrieved = model.hybrid_retrieve_evidence(tables | {"search_questions": questions})
     evidence = grouped(retrieved, lambda row: row[0])
     assert sorted(result["question_id"].to_pylist()) == sorted(evidence)
     for row in dicts(result):
@@ -91,8 +91,8 @@ def test_recall_holds_beyond_the_trial_questions_in_a_large_corpus(spark):
     asked, offered = vectors[:500], vectors[500:]
     ads = pa.table({"source_job_id": np.arange(60_000).astype(str), "embedding": list(offered)})
     questions = pa.table({"question_id": np.arange(500), "embedding": list(asked)})
-    index = ClusteredAds.build(spark.createDataFrame(ads))
-    found = tuples(index.search(spark.createDataFrame(questions), trial_questions=50))
+    index = ClusteredAds.build(spark.createDataFrame(ads), trial_questions=50)
+    found = tuples(index.search(spark.createDataFrame(questions)))
     exact = {
         (question, str(ad))
         for question, similarities in enumerate(asked @ offered.T)
@@ -100,6 +100,7 @@ def test_recall_holds_beyond_the_trial_questions_in_a_large_corpus(spark):
         if similarities[ad] >= 0.5
     }
     assert len(exact & {row[:2] for row in found}) >= 0.9 * len(exact) > 2_000
+    assert index.probes < len(index.leaders.value) / 4
 
 
 @pytest.mark.parametrize("tables", ["sample", "empty"])
@@ -153,14 +154,16 @@ def answers_by_wording(spark, tmp_path_factory):
 
 def test_an_answer_quotes_the_relevant_sentence_but_never_contact_data(answers_by_wording):
     supported = answers_by_wording[0]
-    assert supported["answer"] == 'Senior Data Engineer "Build ferry dashboards for [email]." [a]'
+    best = 'Senior Data Engineer "Build ferry dashboards for [email]." [a]'
+    # Only the first of the three has a vector.
+    assert supported["answer"].splitlines()[0] == best and supported["cited_job_ids"] == [*"acb"]
     assert supported["faithfulness"] == 1
 
 
 def test_unmet_conditions_are_refused_or_marked_down(answers_by_wording):
     _, graduate, other_topic, off_topic, _, salary_count, _ = answers_by_wording
     assert graduate["refusal_reason"] == "no_evidence"
-    assert other_topic["answer"].endswith("[a] (does not mention payment, flows)")
+    assert other_topic["answer"].splitlines()[0].endswith("[a] (does not mention payment, flows)")
     assert other_topic["faithfulness"] == pytest.approx(2 / 3, abs=1e-4)
     assert off_topic["refusal_reason"] == salary_count["refusal_reason"] == "weak_support"
 
