@@ -33,18 +33,27 @@ _SKETCH_BITS = 14
 
 def skill_demand_by_month(ads: DataFrame) -> DataFrame:
     """Ads per skill and month, their share of the month, and the change on the month before."""
-    by_skill = "OVER (PARTITION BY skill ORDER BY month_start)"
-    follows_directly = f"lag(month_start) {by_skill} = add_months(month_start, -1)"
-    change = f"ad_count - IF({follows_directly}, lag(ad_count) {by_skill}, 0)"
-    counts = (
+    return skill_trends(skill_month_counts(ads), ads.select(*named(month_start=_MONTH)))
+
+
+def skill_month_counts(ads: DataFrame) -> DataFrame:
+    """Ads per skill and month of publication. The null skill counts all the month's ads."""
+    return (
         ads.where("publication_date IS NOT NULL")
         .select(*named(skill=_SKILL_OR_TOTAL, month_start=_MONTH))
         .groupBy("skill", "month_start")
         .agg(*named(ad_count="count(*)"))
-        .select("*", *named(month_ads="max(ad_count) OVER (PARTITION BY month_start)"))
-        .where("skill IS NOT NULL")
     )
-    return with_totals(counts, ads, first_month="trunc(min(publication_date), 'month')").select(
+
+
+def skill_trends(counts: DataFrame, months: DataFrame | None = None) -> DataFrame:
+    """Skill demand from :func:`skill_month_counts`. ``months`` may list theirs more cheaply."""
+    by_skill = "OVER (PARTITION BY skill ORDER BY month_start)"
+    follows_directly = f"lag(month_start) {by_skill} = add_months(month_start, -1)"
+    change = f"ad_count - IF({follows_directly}, lag(ad_count) {by_skill}, 0)"
+    shares = counts.select("*", *named(month_ads="max(ad_count) OVER (PARTITION BY month_start)"))
+    shares, months = shares.where("skill IS NOT NULL"), counts if months is None else months
+    return with_totals(shares, months, first_month="min(month_start)").select(
         "skill",
         "month_start",
         "ad_count",
@@ -106,6 +115,11 @@ def frequent_skill_sets(ads: DataFrame, min_support: float = 0.005, min_ads: int
 
 def language_accessibility(ads: DataFrame) -> DataFrame:
     """The share of active ads that can be worked in English, by role family and city."""
+    return with_english_share(language_counts(ads))
+
+
+def language_counts(ads: DataFrame) -> DataFrame:
+    """All active ads and those that can be worked in English, by role family and city."""
     return (
         ads.where("active_status")
         .groupBy("role_family", *named(city=CITY_OR_UNKNOWN))
@@ -115,10 +129,14 @@ def language_accessibility(ads: DataFrame) -> DataFrame:
                 english_count="count_if(contains(working_language, 'English'))",
             )
         )
-        .select("*", *named(english_percentage=percentage("english_count", "ad_count")))
     )
 
 
+def with_english_share(counts: DataFrame) -> DataFrame:
+    """Add the ``english_percentage`` to :func:`language_counts`."""
+    return counts.select("*", *named(english_percentage=percentage("english_count", "ad_count")))
+
+
 def role_skill_profiles(ads: DataFrame, families: Sequence[str] = MAIN_FAMILIES) -> DataFrame:
     """For each skill, the percentage of each family's active ads that list it, side by side.
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from jobtide.functions.expressions import named
 from jobtide.operators.graphs import connected_components
 from jobtide.operators.joins import salted_join
+from jobtide.operators.spelling import Tolerance, unite_spellings
 from jobtide.operators.staging import PLACE_LEVELS
 from jobtide.sources.scratch import materialize, scratch_folder
 
@@ -16,22 +17,23 @@ EMPLOYER_KEY = f"coalesce({_NUMBER_KEY}, {_NAME_KEY})"
 _LOCATION_ID = rf"sha2(concat_ws('\n', {', '.join(PLACE_LEVELS)}), 256)"
 
 
+def most_recent(field: str) -> str:
+    """An aggregate: ``field`` of the most recently seen ad that has one, or the first such by id."""
+    recency = "struct(-unix_micros(last_seen_at), source_job_id)"
+    return f"min_by({field}, {recency}) FILTER (WHERE {field} IS NOT NULL)"
+
+
 def dim_employers(ads: DataFrame) -> DataFrame:
     """One row per organisation number or, for ads without one, per lower-cased name.
 
     Name and sector each come from the most recently seen ad that has one.
     """
-
-    def latest(field: str) -> str:
-        recency = "struct(-unix_micros(last_seen_at), source_job_id)"
-        return f"min_by({field}, {recency}) FILTER (WHERE {field} IS NOT NULL)"
-
     return (
         ads.groupBy(*named(employer_key=EMPLOYER_KEY), "organisation_number")
         .agg(
             *named(
-                employer_name=latest("employer_name"),
-                sector=latest("sector"),
+                employer_name=most_recent("employer_name"),
+                sector=most_recent("sector"),
                 ad_count="count(*)",
                 open_ad_count="count_if(active_status)",
             )
@@ -102,3 +104,9 @@ def resolve_employers(ads: DataFrame) -> DataFrame:
     members = salted_join(nodes.selectExpr("node AS own_node", "component"), groups, "component")
     named_ads = identified.select("source_job_id", "own_node")
     return salted_join(named_ads, members, "own_node", "inner").drop("own_node", "component")
+
+
+def unite_misspelled_employers(ads: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """Each lower-cased employer name with its ads, its nearly equal names and the commonest one."""
+    united = unite_spellings(ads.select(*named(name="lower(employer_name)")), tolerance)
+    return united.withColumnsRenamed({"name": "employer_name", "uses": "ad_count"})

@@ -1,21 +1,24 @@
 """The fact table of advertisements, and the summaries that need their locations or skills."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import literal, named
 from jobtide.functions.numbers import percentage
 from jobtide.functions.text import redact_contacts
-from jobtide.operators.dimensions import EMPLOYER_KEY
-from jobtide.operators.joins import lookup, with_totals
-from jobtide.operators.labels import LABEL_RULES
-from jobtide.operators.skills import with_skill_names
+from jobtide.operators.dimensions import EMPLOYER_KEY, most_recent
+from jobtide.operators.joins import Measured, lookup, with_totals
+from jobtide.operators.labels import LABEL_RULES, with_rule_labels
+from jobtide.operators.skills import tag_skills, with_skill_names
 from jobtide.operators.staging import UNKNOWN_PLACE
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize
 
 _KNOWN_CITIES = f"array_remove(locations.city, '{UNKNOWN_PLACE}')"
 _FIRST_KNOWN_CITY = f"get({_KNOWN_CITIES}, 0)"
+CITIES = f"sort_array(array_distinct({_KNOWN_CITIES}))"
+
+JOB_ID_BLOCK = "shiftleft(xxhash64(source_job_id), 20)"
 
 # What can be stated or asked about a described ad, each as an array of its values.
 FACTS = {
@@ -32,31 +35,51 @@ def fact_values(name: str) -> str:
     return f"CASE {name} {cases} END"
 
 
-def describe_ads(
-    labelled: DataFrame,
-    employers: DataFrame,
-    ad_skills: DataFrame,
-    join: Callable[..., DataFrame] = lookup,
-) -> DataFrame:
+def describe_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame) -> DataFrame:
     """Add to staged and labelled ads their ``employer``, sorted known ``cities`` and ``skills``.
 
-    Employers are broadcast if they fit, and else the largest are salted. That reads both tables
-    twice, so a caller that cannot write them first may give a plain ``join`` for Spark to split.
+    Employers are broadcast if they fit, and else the largest are salted. Both are read twice.
     """
-    cities = f"sort_array(array_distinct({_KNOWN_CITIES}))"
-    keyed = labelled.select("*", *named(employer_key=EMPLOYER_KEY, cities=cities))
+    keyed = labelled.select("*", *named(employer_key=EMPLOYER_KEY, cities=CITIES))
     names = employers.selectExpr("employer_key", "employer_name AS employer")
-    return with_skill_names(join(keyed, names, "employer_key", "left"), ad_skills)
+    return with_skill_names(lookup(keyed, names, "employer_key", "left"), ad_skills)
 
 
 def redact(ads: DataFrame, *columns: str) -> DataFrame:
-    """Mask the contact data in ``columns``, and add its number to ``redaction_count``."""
+    """Mask the contact data in ``columns``, and give its amount as ``redaction_count``."""
     texts, counts = zip(*map(redact_contacts, columns), strict=True)
-    earlier = {"redaction_count"} & set(ads.columns)
-    redacted = dict(zip(columns, texts), redaction_count=" + ".join([*earlier, *counts]))
+    redacted = dict(zip(columns, texts), redaction_count=" + ".join(counts))
     return ads.withColumns({name: F.expr(value) for name, value in redacted.items()})
 
 
+def masked_open_ads(ads: DataFrame, catalog: DataFrame, scratch: Folder) -> DataFrame:
+    """The open ones of all staged ads, described, with contact data masked in texts and employer.
+
+    One pass labels, finds skills and masks, so what it sets aside for the join with the employers'
+    names holds no contact data. Employer keys may be made of a name, and are kept as digests.
+    """
+    texts = ("title", "description", "source_url")
+    ads = ads.withColumns({text: F.when(F.col("active_status"), F.col(text)) for text in texts})
+    name, redactions = redact_contacts("employer_name")
+    masked = materialize(
+        redact(tag_skills(with_rule_labels(ads), catalog, scratch), *texts)
+        .select(
+            "*",
+            *named(
+                cities=CITIES,
+                employer_digest=f"sha2({EMPLOYER_KEY}, 256)",
+                own=f"nvl2(employer_name, ({name} AS name, {redactions} AS redactions), NULL)",
+            ),
+        )
+        .drop("employer_name", "organisation_number", "locations"),
+        scratch,
+    )
+    names = masked.groupBy("employer_digest").agg(*named(latest=most_recent("own")))
+    named_ads = Measured(names, scratch).lookup(masked.where("active_status"), "employer_digest", "left")
+    total = F.expr("redaction_count + coalesce(latest.redactions, 0)")
+    return named_ads.withColumns({"employer": F.col("latest.name"), "redaction_count": total})
+
+
 def fact_job_ads(labelled: DataFrame, employers: DataFrame, ad_skills: DataFrame) -> DataFrame:
     """One row per staged and labelled ad, with its employer, first known city and skills."""
     return describe_ads(labelled, employers, ad_skills).selectExpr(
@@ -81,9 +104,9 @@ def flat_job_ads(fact: DataFrame) -> DataFrame:
     Masked ads keep their nulls. ``job_id`` is a 44-bit hash of the source id, followed by a number
     that tells apart the ads with the same hash.
     """
-    hashed = "shiftleft(xxhash64(source_job_id), 20)"
+    number = f"row_number() OVER (PARTITION BY {JOB_ID_BLOCK} ORDER BY source_job_id)"
     return fact.selectExpr(
-        f"{hashed} + row_number() OVER (PARTITION BY {hashed} ORDER BY source_job_id) AS job_id",
+        f"{JOB_ID_BLOCK} + {number} AS job_id",
         "title",
         "employer",
         "city",

@@ -114,8 +114,9 @@ def with_ad_fields(rows: DataFrame, *names: str, payload: str = "current_payload
 
 
 def stage_job_ads(current: DataFrame, *extra_fields: str) -> DataFrame:
-    """One typed row per current advertisement, open or not."""
-    return with_ad_fields(current, *STAGED_FIELDS, *extra_fields).selectExpr(
+    """One typed row per current advertisement, open or not, with any further fields or columns."""
+    parsed = (name for name in extra_fields if name in _AD_FIELDS)
+    return with_ad_fields(current, *STAGED_FIELDS, *parsed).selectExpr(
         "source_job_id",
         *STAGED_FIELDS,
         "active_status",

@@ -15,8 +15,11 @@ from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, SKILL_CATALOG
+from jobtide.sources.tally import Tally
 
+STAGED_TABLE = "stg_job_ads"
 FACT_TABLE = "fact_job_ads"
+SKILL_MONTHS = "skill_month_counts"
 WAREHOUSE_CHECKS = "warehouse_checks"
 OPEN_VACANCIES = "open_vacancies"
 OPEN_VACANCIES_NOTE = "open_vacancies_note"
@@ -75,14 +78,13 @@ def build_warehouse(
     return tables.read(FACT_TABLE).drop("label_source")
 
 
-def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame) -> None:
-    """Write the warehouse layer by layer. Payloads are parsed once, for the staging table."""
+def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame) -> int:
+    """Write the warehouse layer by layer, parsing payloads once. Returns the number of open ads."""
 
     def write_layer(**layer: DataFrame) -> None:
         run_concurrently(tables.spark, *(partial(tables.replace, *item) for item in layer.items()))
 
-    ads = staging.stage_job_ads(current, "locations", "categories")
-    staged = tables.replace("stg_job_ads", with_rule_labels(ads))
+    staged = tables.replace(STAGED_TABLE, labelled_ads(current))
     write_layer(
         ad_skills=extract_skills(staged, catalog),
         ad_locations=dimensions.ad_locations(staged),
@@ -92,15 +94,22 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
         dim_skills=catalog,
     )
     fact = marts.fact_job_ads(staged, tables.read("dim_employers"), tables.read("ad_skills"))
-    fact = tables.replace(FACT_TABLE, fact)
-    located = fact.join(staged.select("source_job_id", "locations"), "source_job_id")
+    tally = Tally(open_ads="count_if(active_status)")
+    fact = tables.replace(FACT_TABLE, tally.of(fact))
     write_layer(
         warehouse_checks=check_warehouse(tables),
         job_ads=marts.flat_job_ads(fact),
+        skill_month_counts=demand.skill_month_counts(fact),
         mart_skill_demand=demand.skill_demand_by_month(fact),
         mart_language_accessibility=demand.language_accessibility(fact),
-        mart_role_location_summary=marts.role_location_summary(located),
+        mart_role_location_summary=marts.role_location_summary(staged),
     )
+    return tally["open_ads"]
+
+
+def labelled_ads(current: DataFrame) -> DataFrame:
+    """The rows of the staging table: typed and labelled ads, with the event that each was read from."""
+    return with_rule_labels(staging.stage_job_ads(current, "locations", "categories", "latest_event_id"))
 
 
 def check_warehouse(tables: Snapshot) -> DataFrame:
@@ -128,17 +137,14 @@ def publish_open_vacancies(
     ``open_vacancies`` replaces the last export, and ``open_vacancies_note`` says what it covers.
     Texts are masked in the task that parses them; no unmasked copy is set aside on the way.
     """
-    texts = ("title", "description", "source_url")
-    fields = (*texts, *_EMPLOYER_FIELDS, "locations", "publication_date", "expiry_date")
-    ads = with_rule_labels(read_ads(spark, data_dir, *fields, only_open=True))
-    wording = read_ads(spark, data_dir, "title", "description", only_open=True)
-    skills = extract_skills(wording, SKILL_CATALOG.read(spark, data_dir))
-    described = marts.describe_ads(
-        marts.redact(ads, *texts), dim_employers(spark, data_dir), skills, DataFrame.join
-    )
-    export = marts.redact(described, "employer").select(*_PUBLISHED_COLUMNS, "label_source")
-    with TableStore(spark, output_dir).transaction() as tables:
-        export = tables.replace(OPEN_VACANCIES, export)
+    texts = ("title", "description", "source_url", "employer_name", "organisation_number")
+    ads = read_ads(spark, data_dir, *texts, "locations", "publication_date", "expiry_date")
+    with (
+        scratch_folder(spark, "export") as scratch,
+        TableStore(spark, output_dir).transaction() as tables,
+    ):
+        export = marts.masked_open_ads(ads, SKILL_CATALOG.read(spark, data_dir), scratch)
+        export = tables.replace(OPEN_VACANCIES, export.select(*_PUBLISHED_COLUMNS, "label_source"))
         note = export.selectExpr(
             "now() AS published_at", "count(*) AS ad_count", f"{literal(SCOPE_NOTE)} AS scope"
         )
@@ -167,6 +173,11 @@ def resolve_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.resolve_employers(ads)
 
 
+def find_employer_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each employer name with the nearly equal ones, and the commonest spelling among them."""
+    return dimensions.unite_misspelled_employers(read_ads(spark, data_dir, "employer_name"))
+
+
 def dim_locations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the normalised work locations and their bridge to the ads, and return the locations."""
     ads = read_ads(spark, data_dir, "locations")

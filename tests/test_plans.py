@@ -4,7 +4,6 @@ import re
 from functools import partial
 
 import pytest
-from pyspark.sql import DataFrame
 
 from jobtide.operators import dimensions, history, marts
 from jobtide.operators.joins import BatchScope
@@ -94,13 +93,7 @@ def test_numbering_and_sorting_share_one_shuffle(large_spark):
 
 
 def test_an_employer_with_a_third_of_the_ads_is_joined_in_several_tasks(spark):
-    tiny_partitions = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    session = session_with(spark, NO_AUTOMATIC_BROADCAST | tiny_partitions)
+    session = session_with(spark, NO_AUTOMATIC_BROADCAST)
     unused = """title employer_name sector role_family experience_level working_language
         publication_date expiry_date label_source canonical_skill_name"""
     ads = session.range(9_000, numPartitions=8).selectExpr(
@@ -112,12 +105,11 @@ def test_an_employer_with_a_third_of_the_ads_is_joined_in_several_tasks(spark):
         *(f"'' AS {column}" for column in unused.split()),
     )
     employers = materialize(dimensions.dim_employers(ads))
-    adaptive = marts.describe_ads(ads, employers, ads, DataFrame.join)
-    assert len(adaptive.collect()) == 9_000
-    assert "skew=true" in plan_of(adaptive)
+    broadcast = marts.describe_ads(ads, employers, ads)
+    assert len(broadcast.collect()) == 9_000
 
     session.conf.set(BROADCAST_BYTES, 0)
     salted = marts.describe_ads(ads, employers, ads)
     assert re.search(r"hashpartitioning\(employer_key#\d+, _salt", plan_of(salted))
-    named = (tuples(rows.select("source_job_id", "employer")) for rows in (salted, adaptive))
+    named = (tuples(rows.select("source_job_id", "employer")) for rows in (salted, broadcast))
     assert_same_rows(*named)
