@@ -38,7 +38,8 @@ class _MinusZero(int):
         return "-0"
 
 
-_KINDS = {
+# The JSON type of each type of parsed value.
+KINDS = {
     dict: "object",
     list: "array",
     str: "string",
@@ -80,7 +81,7 @@ def record(**fields: Field) -> Field:
 
 def kind(path: str = "") -> Field:
     """The JSON type at ``path``, such as ``object`` or ``null``; SQL null if nothing is there."""
-    return _at(path, lambda value: _KINDS.get(type(value)), pa.string())
+    return _at(path, lambda value: KINDS.get(type(value)), pa.string())
 
 
 def string(path: str = "") -> Field:

@@ -1,6 +1,8 @@
 """Audits of the payloads in the event log: integrity, privacy and change of shape."""
 
 import re
+from collections import defaultdict
+from itertools import repeat
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +20,7 @@ from jobtide.sources.scratch import materialize
 _LEAK_KINDS = ("top_level_list", "nested_list", "email", "phone")
 _EMAIL = re.compile(EMAIL_PATTERN)
 _PHONE = re.compile(PHONE_PATTERN)
+_PATH_ESCAPES = str.maketrans({sign: f"\\{sign}" for sign in "\\.["})
 
 
 def audit_payload_hashes(log: DataFrame) -> DataFrame:
@@ -63,15 +66,32 @@ def payload_schema_drift(log: DataFrame) -> DataFrame:
 
     A month is compared with the nearest earlier month that has any valid payload.
     """
-    # An empty object yields a null key, which keeps its month in the calendar.
+    kinds = J.members(J.kind())
+    return _drift(log, kinds, "transform_values(found, (key, kind) -> array(kind))", "payload_key")
+
+
+def nested_schema_drift(log: DataFrame) -> DataFrame:
+    """:func:`payload_schema_drift` for every ``payload_path`` below the top level, at any depth.
+
+    Keys are joined by dots and ``[]`` stands for any element, as in ``workLocations[].city``. A
+    backslash, dot or ``[`` inside a key gets a backslash. An event counts once for a path, however
+    many elements have it.
+    """
+    paths = J.Field(_nested_kinds, pa.map_(pa.string(), pa.list_(pa.string())))
+    return _drift(log, paths, "found", "payload_path")
+
+
+def _drift(log: DataFrame, reading: J.Field, kinds_by_field: str, field: str) -> DataFrame:
+    """Compare months, given how to get from each payload the JSON types that each field has."""
+    # A payload without fields yields a null one, which keeps its month in the calendar.
     usage = materialize(
         log.select(
             *named(month_start=f"trunc({utc_date('ingested_at')}, 'month')"),
-            J.read_json("payload", J.members(J.kind())).alias("kinds"),
+            J.read_json("payload", reading).alias("found"),
         )
-        .where("kinds IS NOT NULL")
-        .selectExpr("month_start", "explode_outer(kinds) AS (payload_key, kind)")
-        .groupBy("month_start", "payload_key", "kind")
+        .where("found IS NOT NULL")
+        .selectExpr("month_start", f"explode_outer({kinds_by_field}) AS ({field}, kinds)")
+        .groupBy("month_start", field, "kinds")
         .agg(*named(events="count(*)"))
     )
     calendar = (
@@ -82,8 +102,8 @@ def payload_schema_drift(log: DataFrame) -> DataFrame:
     )
 
     def types_in(month: str) -> str:
-        kinds = f"collect_set(kind) FILTER (WHERE seen_in = {month} AND kind != 'null')"
-        return f"array_join(sort_array({kinds}), ',')"
+        kinds = f"flatten(collect_set(kinds) FILTER (WHERE seen_in = {month}))"
+        return f"array_join(sort_array(array_except({kinds}, array('null'))), ',')"
 
     drifts = {
         "baseline": "month_before IS NULL",
@@ -92,14 +112,15 @@ def payload_schema_drift(log: DataFrame) -> DataFrame:
         "type_changed": f"{types_in('month_start')} != {types_in('month_before')}",
     }
     return (
-        usage.where("payload_key IS NOT NULL")
+        usage.dropna(subset=field)
         .withColumnRenamed("month_start", "seen_in")
         .join(calendar, "seen_in")
-        .groupBy("month_start", "payload_key", "month_before")
+        .select("*", *named(own_events="IF(seen_in = month_start, events, 0)"))
+        .groupBy("month_start", field, "month_before")
         .agg(
             *named(
-                event_count="sum(IF(seen_in = month_start, events, 0))",
-                null_count="sum(IF(seen_in = month_start AND kind = 'null', events, 0))",
+                event_count="sum(own_events)",
+                null_count="sum(IF(array_contains(kinds, 'null'), own_events, 0))",
                 value_types=types_in("month_start"),
                 drift=first_match(drifts, otherwise="'same'"),
             )
@@ -148,6 +169,25 @@ def payload_field_changes(log: DataFrame) -> DataFrame:
     )
 
 
+def _nested_kinds(document: Any) -> list[tuple[str, list[str]]] | None:
+    if type(document) is not dict:
+        return None
+    kinds = defaultdict(set)
+    pending = [(key.translate(_PATH_ESCAPES), value) for key, value in document.items()]
+    while pending:
+        path, value = pending.pop()
+        if type(value) is dict:
+            children = [(f"{path}.{k.translate(_PATH_ESCAPES)}", v) for k, v in value.items()]
+        elif type(value) is list:
+            children = list(zip(repeat(f"{path}[]"), value))
+        else:
+            continue
+        for child_path, child in children:
+            kinds[child_path].add(J.KINDS[type(child)])
+        pending += children
+    return [(path, sorted(found)) for path, found in kinds.items()]
+
+
 def _count_leaks(document: Any) -> list[tuple[str, int]]:
     if type(document) is not dict:
         return []

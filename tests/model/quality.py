@@ -94,15 +94,43 @@ def audit_contact_leaks(tables):
 
 
 def payload_schema_drift(tables):
+    return _drift(tables, dict.items)
+
+
+def nested_schema_drift(tables):
+    def below(value, steps):
+        children = [("[]", element) for element in v.as_list(value)]
+        for key, child in v.as_object(value).items():
+            children.append(("." + re.sub(r"[\\.\[]", r"\\\g<0>", key), child))
+        for step, child in children:
+            if steps:
+                yield "".join([*steps, step])[1:], child
+            yield from below(child, [*steps, step])
+
+    return _drift(tables, lambda payload: below(payload, []))
+
+
+def refreshed_facts(tables):
+    given = {row["source_job_id"]: row["latest_event_id"] for row in tables["current_ads"]}
+    merged = [dict(zip(ingestion.CURRENT_ROW.split(), r)) for r in ingestion.merge_current_ads(tables)]
+    facts = list(warehouse.build_warehouse(tables | {"current_ads": merged}))
+    employers, families = (Counter(fact[column] for fact in facts if fact[-1]) for column in (2, 6))
+    for row, fact in zip(merged, facts, strict=True):
+        kinds = {None: "created", row["latest_event_id"]: "unchanged"}
+        kind = kinds.get(given.get(fact[0]), "updated")
+        yield *fact, kind, fact[2] and employers[fact[2]], families[fact[6]]
+
+
+def _drift(tables, fields_of):
     months = {}
     for event in tables["feed_events"]:
         if isinstance(payload := v.parse(event["payload"]), dict):
             seen = months.setdefault(event["ingested_at"].date().replace(day=1), defaultdict(list))
-            for key, value in payload.items():
-                seen[key].append(_KINDS.get(type(value)))
+            for key, fields in v.grouped(fields_of(payload), lambda field: field[0]).items():
+                seen[key].append({_KINDS.get(type(value)) for _, value in fields})
     before = None
     for month, seen in sorted(months.items()):
-        types = {key: ",".join(sorted(set(kinds) - {None})) for key, kinds in seen.items()}
+        types = {k: ",".join(sorted(set().union(*kinds) - {None})) for k, kinds in seen.items()}
         for key in types | (before or {}):
             if before is None:
                 drift = "baseline"
@@ -110,7 +138,8 @@ def payload_schema_drift(tables):
                 drift = "same" if types[key] == before[key] else "type_changed"
             else:
                 drift = "appeared" if key in types else "vanished"
-            yield month, key, len(seen[key]), seen[key].count(None), types.get(key, ""), drift
+            nulls = sum(None in kinds for kinds in seen[key])
+            yield month, key, len(seen[key]), nulls, types.get(key, ""), drift
         before = types
 
 
