@@ -2,15 +2,14 @@
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.operators.joins import salted_join
-from jobtide.session import SLICE_ROWS, setting
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
@@ -84,53 +83,42 @@ def _extend_walks(walking: DataFrame, all_walks: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, scratch: Folder | None = None) -> DataFrame:
-    """For a two-column table of edges between strings, each ``node`` and its ``component``.
+    """For a two-column table of edges, each ``node`` and its ``component``, named by some member.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the smallest hash, which shrinks any graph by a constant factor on average. Once
-    the edges that remain are counted to fit in one task, they are finished there.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020) in DataFrame functions only.
+    Every pass merges nodes into nearby leaders, chosen by a fresh hash. A star collapses at once and
+    any other graph shrinks by a constant factor on average. Each pass is written to ``scratch``,
+    which the result reads. Loops and edges with a null end are ignored.
     """
-    edges = materialize(edges.toDF("a", "b").distinct(), scratch)
+    edges = materialize(_simplified(edges), scratch)
     merges = []
-    for seed in count():
-        leaders = materialize(
-            edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-            .selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-            .groupBy("node")
-            .agg(*named(component=f"min_by(candidate, xxhash64({seed}, candidate))")),
-            scratch,
-        )
+    while not edges.isEmpty():
+        leaders = materialize(_leaders(edges, len(merges), scratch), scratch)
         merges.append(leaders)
-        edges = materialize(
-            edges.join(leaders.toDF("a", "of_a"), "a")
-            .join(leaders.toDF("b", "of_b"), "b")
-            .where("of_a != of_b")
-            .selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
-            .distinct(),
-            scratch,
-        )
-        if edges.count() <= setting(edges.sparkSession, SLICE_ROWS):
-            break
+        half_merged = salted_join(edges, leaders.toDF("a", "of_a"), "a").select("b", "of_a")
+        merged = salted_join(materialize(half_merged, scratch), leaders.toDF("b", "of_b"), "b")
+        edges = materialize(_simplified(merged.select("of_a", "of_b")), scratch)
 
-    components = edges.coalesce(1).mapInPandas(_union_find, "node string, component string")
+    components = merges.pop() if merges else edges.toDF("node", "component")
     for leaders in reversed(merges):
-        components = leaders.join(components.toDF("component", "root"), "component", "left")
-        components = components.selectExpr("node", "coalesce(root, component) AS component")
+        joined = salted_join(leaders, components.toDF("component", "root"), "component")
+        components = joined.selectExpr("node", "coalesce(root, component) AS component")
     return components
 
 
-def _union_find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    parents: dict[str, str] = {}
+def _simplified(edges: DataFrame) -> DataFrame:
+    proper = edges.toDF("a", "b").where("a != b")
+    return proper.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
-    def root(node: str) -> str:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
 
-    for edges in batches:
-        for a, b in edges.itertuples(index=False):
-            smaller, larger = sorted((root(a), root(b)))
-            parents[larger] = smaller
-    if parents:
-        yield pd.DataFrame({"node": list(parents), "component": [root(node) for node in parents]})
+def _leaders(edges: DataFrame, seed: int, scratch: Folder | None) -> DataFrame:
+    """Each node follows its lowest neighbour, or that one's lowest neighbour if it is lower yet."""
+    lowest = materialize(
+        edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(near, xxhash64({seed}, near)) AS near")),
+        scratch,
+    )
+    return salted_join(lowest, lowest.toDF("near", "far"), "near").selectExpr(
+        "node", f"IF(xxhash64({seed}, far) < xxhash64({seed}, near), far, near) AS component"
+    )

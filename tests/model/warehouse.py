@@ -196,6 +196,33 @@ def coverage_report(tables):
     )
 
 
+def _edit_distance(name, other):
+    costs = list(range(len(other) + 1))
+    for row, own in enumerate(name, 1):
+        above, costs = costs, [row]
+        for column, letter in enumerate(other):
+            costs.append(min(above[column] + (own != letter), above[column + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
+def unite_spellings(names, max_edits=2, characters_per_edit=5):
+    def are_similar(name, other):
+        limit = min(max_edits, max(len(name), len(other)) // characters_per_edit)
+        return abs(len(name) - len(other)) <= limit and 0 < _edit_distance(name, other) <= limit
+
+    uses = Counter(sorted(names))
+    similar = {name: [other for other in uses if are_similar(name, other)] for name in uses}
+    for name in uses:
+        chain = [name]
+        for member in chain:
+            chain += [other for other in similar[member] if other not in chain]
+        yield name, uses[name], similar[name], max(sorted(chain), key=uses.get)
+
+
+def find_employer_spellings(tables):
+    return unite_spellings(ad["employer_name"].lower() for ad in ads(tables) if ad["employer_name"])
+
+
 def build_warehouse(tables):
     names = {row[0]: row[2] for row in dim_employers(tables)}
     for ad in ads(tables):

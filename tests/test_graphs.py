@@ -1,7 +1,6 @@
 """Long chains that no single task gets to see whole."""
 
 from jobtide.operators import graphs
-from jobtide.session import SLICE_ROWS
 from tests.model.values import grouped
 from tests.support import assert_same_rows, dicts, session_with, tuples
 
@@ -23,9 +22,8 @@ def test_chains_fetched_in_random_order_are_followed_across_batches(spark):
 
 
 def test_long_paths_and_a_large_star_each_form_one_component(spark):
-    session = session_with(spark, {SLICE_ROWS: 100})
-    paths = session.range(1_000).where("id != 499").selectExpr("string(id)", "string(id + 1)")
-    star = session.range(2_000, 2_500).selectExpr("'3000'", "string(id)")
+    paths = spark.range(1_000).where("id != 499").selectExpr("string(id)", "string(id + 1)")
+    star = spark.range(2_000, 2_500).selectExpr("'3000'", "string(id)")
     components = grouped(dicts(graphs.connected_components(paths.union(star))), "component")
     members = sorted(sorted(int(row["node"]) for row in rows) for rows in components.values())
     assert members == [[*range(500)], [*range(500, 1_001)], [*range(2_000, 2_500), 3_000]]
