@@ -13,11 +13,12 @@ from jobtide.functions.expressions import first_match, literal, literals, named
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import fold_case, redact_contacts, sentences, words
 from jobtide.operators.joins import lookup
-from jobtide.operators.labels import LABEL_RULES
 from jobtide.operators.marts import FACTS, fact_values
-from jobtide.operators.retrieval import retrieve_evidence
+from jobtide.operators.questions import FRAME_WORDS, IS_SUPPORTED
+from jobtide.operators.retrieval import hybrid_evidence, retrieve_evidence
 from jobtide.operators.search import FILTERS, SEARCHED_FIELDS, SavedSearches, has_filter
 from jobtide.operators.skills import extract_skills
+from jobtide.operators.word_index import WordIndex
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
@@ -26,27 +27,7 @@ REFUSAL = "The stored advertisements do not hold enough evidence to answer this
 DEFAULT_TOP_N = 5
 EXAMPLES_PER_COUNT = 5
 
-# Words that shape a question without saying what it is about.
-_FRAME_WORDS = (
-    "a about ad ads advertisements among an and any are asking at be can closest common deal do "
-    "does for from has have how id in is job jobs level many mention most name of on open openings "
-    "or requested roles that the their there to top using vacancies what when where which who will "
-    "with within work worked"
-).split()
-
-# How a question names each fact that ads can be grouped by.
-_FACT_NOUNS = {
-    "city": "cities",
-    "employer": "employers",
-    "role_family": "role families",
-    "experience_level": "experience levels",
-    "working_language": "working languages",
-    "skills": "skills",
-}
-
 _IS_SIMILAR = "question_kind = 'similar'"
-_IS_RANKING = f"question_kind = 'top' AND group_by IN ({literals(FACTS)})"
-_IS_ANSWERABLE = f"nvl(question_kind IN ('count', 'similar') OR {_IS_RANKING}, false)"
 
 _AD_TEXT = fold_case(
     "concat_ws(' ', source_job_id, title, description, employer_name, locations.municipality, "
@@ -55,39 +36,27 @@ _AD_TEXT = fold_case(
 )
 
 
-def interpret(questions: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Read from the wording of saved searches what they ask, by keywords.
+def as_worded(questions: DataFrame, interpreted: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Prepare saved searches, given their ``interpreted`` wording. Their own filters come first.
 
-    The level becomes a filter. In counts and rankings, so do the role family and a single skill.
+    A count or ranking gets all the filters that it names, and any words left over are its topic.
+    Every other question looks for similar ads, at the level that it names.
     """
-    text = fold_case("question_text")
-    nouns = "|".join(_FACT_NOUNS.values())
-    ranked = rf"regexp_extract({text}, r'\b(?:which|what|top)\b.*?({nouns})')"
-    facts = {fact: f"{ranked} = '{noun}'" for fact, noun in _FACT_NOUNS.items()}
-    kinds = {"count": f"startswith({text}, 'how many')", "top": rf"{text} RLIKE r'\b(most|top)\b'"}
-
-    def stated(name: str) -> str:
-        return f"nullif({LABEL_RULES[name].label(text)}, {literal(LABEL_RULES[name].fallback)})"
-
-    asked = questions.select(
-        "*",
+    is_figure = "read.question_kind IN ('count', 'top')"
+    saved = (name for name in FILTERS if name != "experience_level")
+    read = interpreted.selectExpr("question_text", "struct(*) AS read")
+    asked = lookup(questions, read, "question_text", "left").select(
+        "question_id",
+        "question_text",
+        "embedding",
+        *(f"read.{name}" for name in ("group_by", "top_n", "experience_level", "unexplained")),
         *named(
-            question_kind=first_match(kinds, otherwise="'similar'"),
-            group_by=first_match(facts),
-            top_n=rf"try_cast(regexp_extract({text}, r'\b(?:top|name) (\d+)') AS INT)",
-            experience_level=stated("experience_level"),
+            question_kind=f"IF({is_figure}, read.question_kind, 'similar')",
+            **{name: f"nvl({name}, IF({is_figure}, read.{name}, NULL))" for name in saved},
         ),
     )
-    implied = {
-        "role_family": stated("role_family"),
-        "skill": "IF(size(named_skills) = 1, named_skills[0], NULL)",
-    }
-    return _with_wording(asked, catalog, ignored=f"concat_ws(' ', {ranked}, top_n)").withColumns(
-        {
-            name: F.expr(f"nvl({name}, IF({_IS_SIMILAR}, NULL, {value}))")
-            for name, value in implied.items()
-        }
-    )
+    topic = F.expr(f"IF({_IS_SIMILAR}, topic, unexplained)")
+    return _with_wording(asked, catalog, ignored="''").withColumn("topic", topic)
 
 
 def as_parsed(questions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -96,28 +65,33 @@ def as_parsed(questions: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def answer_questions(
-    questions: DataFrame, ads: DataFrame, vectors: DataFrame, catalog: DataFrame, scratch: Folder
+    questions: DataFrame,
+    ads: DataFrame,
+    vectors: DataFrame,
+    catalog: DataFrame,
+    scratch: Folder,
+    index: WordIndex | None = None,
 ) -> DataFrame:
     """One row per prepared question: its answer, citations and faithfulness, or a refusal and why.
 
     ``ads`` is a written table of described open ads, and ``vectors`` their usable embeddings. A
     similar ad is cited if it has a named skill or the topic, and its line says what it lacks. A
-    figure is refused unless its cited ads meet every condition. Contact data is masked.
+    figure is refused unless its cited ads meet every condition. Contact data is masked. Given an
+    ``index`` of the ads' words, similar ads are found by those as well as by their vectors.
     """
     questions = materialize(questions, scratch)
     # Questions with the same filters share one search.
-    search_id = f"min(question_id) OVER (PARTITION BY {', '.join(FILTERS)})"
-    asked = questions.where(_IS_ANSWERABLE).select("*", *named(search_id=search_id))
-    asked = materialize(asked, scratch)
-    searches = SavedSearches(asked.where("question_id = search_id"), catalog, True, scratch)
-    matches = searches.matches(ads.select("source_job_id", *SEARCHED_FIELDS))
-    matches = matches.selectExpr("question_id AS search_id", "source_job_id").distinct()
-    matches = materialize(matches, scratch)
+    search_id = f"sha2(to_json(struct({', '.join(FILTERS)})), 256)"
+    asked = questions.where(IS_SUPPORTED).select("*", *named(search_id=search_id))
+    searches = asked.selectExpr("search_id AS question_id", *FILTERS).distinct()
+    searched = ads.select("source_job_id", *SEARCHED_FIELDS)
+    matches = SavedSearches(searches, catalog, True, scratch).matches(searched, scratch=scratch)
+    matches = materialize(matches.toDF("search_id", "source_job_id"), scratch)
 
     citations = (
         _examples(asked.where("question_kind = 'count'"), matches)
         .unionByName(_leading_values(asked.where("question_kind = 'top'"), matches, ads), True)
-        .unionByName(_nearest(asked.where(_IS_SIMILAR), matches, vectors, scratch), True)
+        .unionByName(_nearest(asked.where(_IS_SIMILAR), matches, vectors, index, scratch), True)
     )
     totals = matches.groupBy("search_id").agg(*named(matching_ads="count(*)"))
     totals = asked.select("question_id", "search_id").join(totals, "search_id")
@@ -140,7 +114,7 @@ def _with_wording(questions: DataFrame, catalog: DataFrame, ignored: str) -> Dat
         )
     )
     said = words(f"concat_ws(' ', spelled, experience_level, {ignored})")
-    topic = f"array_except({words('question_text')}, {said} || array({literals(_FRAME_WORDS)}))"
+    topic = f"array_except({words('question_text')}, {said} || array({literals(FRAME_WORDS)}))"
     return questions.join(skills, "question_id", "left").select(
         *questions.columns, *named(named_skills="sort_array(nvl(found, array()))", topic=topic)
     )
@@ -173,11 +147,15 @@ def _leading_values(asked: DataFrame, matches: DataFrame, ads: DataFrame) -> Dat
 
 
 def _nearest(
-    asked: DataFrame, matches: DataFrame, vectors: DataFrame, scratch: Folder
+    asked: DataFrame, matches: DataFrame, vectors: DataFrame, index: WordIndex | None, scratch: Folder
 ) -> DataFrame:
     filtered = asked.where(has_filter(asked)).select("question_id", "search_id")
     candidates = lookup(matches, filtered, "search_id")
-    evidence = retrieve_evidence(asked, materialize(vectors, scratch), candidates)
+    vectors = materialize(vectors, scratch)
+    if index:
+        evidence = hybrid_evidence(asked, vectors, index, candidates, scratch=scratch)
+    else:
+        evidence = retrieve_evidence(asked, vectors, candidates)
     found = evidence.where("NOT insufficient_evidence")
     return found.selectExpr("question_id", "evidence_rank AS place", "source_job_id")
 
@@ -232,7 +210,7 @@ def _compose(questions: DataFrame, checked: DataFrame) -> DataFrame:
         )
     )
     refusals = {
-        "unsupported_question": f"NOT {_IS_ANSWERABLE}",
+        "unsupported_question": f"NOT {IS_SUPPORTED}",
         "no_evidence": "cited IS NULL AND question_kind != 'count'",
         "weak_support": f"size(nvl(cited, array(NULL))) = 0 OR NOT {_IS_SIMILAR} AND support < 1",
     }

@@ -1,13 +1,16 @@
 """Answering saved searches and questions from the open advertisements, and checking answers."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import answers, claims, retrieval
+from jobtide.operators.questions import interpret_wording, known_names, measure_agreement
 from jobtide.operators.search import SEARCHED_FIELDS, SavedSearches
 from jobtide.operators.vector_index import INDEXED_ADS, ClusteredAds
+from jobtide.operators.word_index import WordIndex
 from jobtide.plans.warehouse import described_ads, read_ads
+from jobtide.session import run_concurrently
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import (
@@ -17,17 +20,25 @@ from jobtide.sources.tables import (
     MARKET_QUESTIONS,
     SEARCH_QUESTIONS,
     SKILL_CATALOG,
-    Table,
 )
 
 ANSWER_VERDICTS = "answer_verdicts"
 ANSWER_EVALUATION = "answer_evaluation"
+INTERPRETED_QUESTIONS = "interpreted_questions"
+INTERPRETATION_AGREEMENT = "interpretation_agreement"
+EVALUATION_ANSWERS = "evaluation_answers"
+
+# Plainly worded questions that every version must be able to answer with citations.
+EVALUATION_QUESTIONS = (
+    "Which skills are most requested for Data Engineers?",
+    "Which locations have the most English-friendly AI vacancies?",
+    "Which roles appear suitable for graduates?",
+)
 
 
 def search_open_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open ads that pass every filter of each saved search."""
-    columns = ("question_id", "source_job_id", "title", "employer_name", "publication_date")
-    return _matches(spark, data_dir, "publication_date").select(*columns).distinct()
+    return _matches(spark, data_dir, "title", "employer_name", "publication_date")
 
 
 def retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +48,37 @@ def retrieve_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return retrieval.retrieve_evidence(questions, ads, _matches(spark, data_dir))
 
 
+def build_word_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store an inverted index of the open ads' masked texts, and return each word's ad count."""
+    return _word_index(spark, data_dir, output_dir).words
+
+
+def hybrid_retrieve_evidence(
+    spark: SparkSession, data_dir: str, index_dir: str | None = None
+) -> DataFrame:
+    """Each question's five best open ads after its filters, by its words as well as its meaning.
+
+    Given the ``index_dir`` of :func:`build_word_index`, words are looked up in that index.
+    """
+    questions = SEARCH_QUESTIONS.read(spark, data_dir)
+    with scratch_folder(spark, "hybrid") as scratch:
+
+        def word_index() -> WordIndex:
+            if index_dir:
+                return WordIndex.load(TableStore(spark, index_dir).snapshot())
+            return _word_index(spark, data_dir, scratch.path)
+
+        sources = run_concurrently(
+            spark,
+            lambda: materialize(_open_ad_vectors(spark, data_dir), scratch),
+            word_index,
+            lambda: materialize(_matches(spark, data_dir, scratch=scratch), scratch),
+        )
+        return materialize(retrieval.hybrid_evidence(questions, *sources, scratch=scratch))
+
+
 def build_evidence_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,12 +105,51 @@ def approx_retrieve_evidence(
 
 def grounded_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each saved question by its wording, with citations and a score, or refuse it."""
-    return _answers(spark, data_dir, SEARCH_QUESTIONS, answers.interpret)
+    saved, catalog = SEARCH_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
+    with scratch_folder(spark, "answers") as scratch:
+        ads = materialize(described_ads(spark, data_dir, scratch), scratch)
+        read = materialize(interpret_wording(saved, known_names(ads, catalog)), scratch)
+        with TableStore(spark, scratch.path).transaction() as tables:
+            index = WordIndex.build(ads.where("active_status"), tables)
+        return _answers(data_dir, answers.as_worded(saved, read, catalog), ads, scratch, index)
 
 
 def answer_market_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer parsed questions with counts, rankings or similar ads, and refuse all other kinds."""
-    return _answers(spark, data_dir, MARKET_QUESTIONS, answers.as_parsed)
+    parsed, catalog = MARKET_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
+    with scratch_folder(spark, "answers") as scratch:
+        ads = materialize(described_ads(spark, data_dir, scratch).where("active_status"), scratch)
+        return _answers(data_dir, answers.as_parsed(parsed, catalog), ads, scratch)
+
+
+def interpret_market_questions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Turn the wording of market questions into the kind, grouping and filters that it asks for.
+
+    Writes ``interpreted_questions``, ``interpretation_agreement`` with how well they agree with the
+    table's own parsed columns, and ``evaluation_answers`` to the ``EVALUATION_QUESTIONS``.
+    """
+    parsed, catalog = MARKET_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
+    standing = spark.range(1).select(F.posexplode(F.lit(list(EVALUATION_QUESTIONS))))
+    standing = standing.selectExpr(
+        "bigint(pos) AS question_id", "col AS question_text", "CAST(NULL AS ARRAY<FLOAT>) AS embedding"
+    )
+    texts = parsed.select("question_text").union(standing.select("question_text"))
+    with (
+        scratch_folder(spark, "questions") as scratch,
+        TableStore(spark, output_dir).transaction() as tables,
+    ):
+        ads = materialize(described_ads(spark, data_dir, scratch), scratch)
+        read = interpret_wording(texts, known_names(ads, catalog)).drop("unexplained")
+        read = tables.replace(INTERPRETED_QUESTIONS, read)
+        asked = answers.as_parsed(standing.join(read, "question_text"), catalog)
+        run_concurrently(
+            spark,
+            lambda: tables.replace(INTERPRETATION_AGREEMENT, measure_agreement(read, parsed)),
+            lambda: tables.replace(EVALUATION_ANSWERS, _answers(data_dir, asked, ads, scratch)),
+        )
+    return read
 
 
 def detect_unsupported_answers(
@@ -90,23 +171,31 @@ def detect_unsupported_answers(
 
 
 def _answers(
-    spark: SparkSession,
     data_dir: str,
-    table: Table,
-    prepare: Callable[[DataFrame, DataFrame], DataFrame],
+    questions: DataFrame,
+    ads: DataFrame,
+    scratch: Folder,
+    index: WordIndex | None = None,
 ) -> DataFrame:
+    spark, ads = ads.sparkSession, ads.where("active_status")
     catalog, vectors = SKILL_CATALOG.read(spark, data_dir), _open_ad_vectors(spark, data_dir)
-    questions = prepare(table.read(spark, data_dir), catalog)
-    with scratch_folder(spark, "answers") as scratch:
-        ads = materialize(described_ads(spark, data_dir, scratch).where("active_status"), scratch)
-        answered = materialize(answers.answer_questions(questions, ads, vectors, catalog, scratch))
-    return answered.orderBy("question_id")
+    answered = answers.answer_questions(questions, ads, vectors, catalog, scratch, index)
+    return materialize(answered).orderBy("question_id")
 
 
-def _matches(spark: SparkSession, data_dir: str, *extra_fields: str) -> DataFrame:
+def _matches(
+    spark: SparkSession, data_dir: str, *fields: str, scratch: Folder | None = None
+) -> DataFrame:
     questions, catalog = SEARCH_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
-    ads = read_ads(spark, data_dir, *SEARCHED_FIELDS, *extra_fields, only_open=True)
-    return SavedSearches(questions, catalog).matches(ads)
+    ads = read_ads(spark, data_dir, *SEARCHED_FIELDS, *fields, only_open=True)
+    searches = SavedSearches(questions, catalog, scratch=scratch)
+    return searches.matches(ads, "source_job_id", *fields, scratch=scratch)
+
+
+def _word_index(spark: SparkSession, data_dir: str, output_dir: str | None) -> WordIndex:
+    with TableStore(spark, output_dir).transaction() as tables:
+        ads = read_ads(spark, data_dir, "title", "description", only_open=True)
+        return WordIndex.build(ads, tables)
 
 
 def _open_ad_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
