@@ -16,6 +16,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.errors import JobtideError
 from jobtide.functions.expressions import named, string_array
 from jobtide.functions.numbers import ratio
 from jobtide.functions.text import words
@@ -24,9 +25,6 @@ from jobtide.operators.labels import latest_hand_labels
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize
 
-# The size of the model, which is collected and broadcast. Beyond it, more words share each slot.
-MODEL_WEIGHTS = 1 << 22
-
 _SLOTS_PER_WORD = 16
 _WEIGHT_UNIT = 1e-3
 _REGULARISATION = 2e-3
@@ -62,16 +60,24 @@ class TextClassifier:
     weights: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, scratch: Folder | None = None) -> "TextClassifier":
-        """Learn from ads with ``features`` and a ``label``; the input is scanned several times."""
-        label_counts = dict(sorted(examples.groupBy("label").count().collect()))
+    def fit(
+        cls, examples: DataFrame, scratch: Folder | None = None, model_weights: int = 1 << 22
+    ) -> "TextClassifier":
+        """Learn from ads with ``features`` and a ``label``; the input is scanned several times.
+
+        The fitted model is collected and broadcast, and has at most ``model_weights`` over all
+        labels. Words are hashed to its slots, so in a smaller one more of them share a weight.
+        """
+        label_counts = dict(sorted(examples.groupBy("label").count().take(model_weights + 1)))
+        if len(label_counts) > model_weights:
+            raise JobtideError("There are more labels than the model has weights.")
         labels, counts = list(label_counts), list(label_counts.values())
         target = f"int(array_position({string_array(labels)}, label)) - 1"
         mentions = examples.select("source_job_id", *named(target=target), "features").select(
             "source_job_id", "target", *named(feature="explode_outer(features)")
         )
         vocabulary = materialize(_telling_features(mentions, counts), scratch)
-        slots = min(_SLOTS_PER_WORD * vocabulary.count(), MODEL_WEIGHTS // max(len(labels), 1))
+        slots = min(_SLOTS_PER_WORD * vocabulary.count(), model_weights // max(len(labels), 1))
         if not slots:
             no_weights = vocabulary.select("*", *named(weights="array(0L)"))
             return cls(labels, _in_units(np.log(counts)), no_weights.where("false"))

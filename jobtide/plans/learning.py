@@ -71,9 +71,12 @@ def evaluate_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely technical skills that the catalogue lacks, with confidence and evidence."""
+    """Likely technical skills that ``known_skills`` lacks, each with an ad and its spelling there."""
     ads = read_ads(spark, data_dir, "title", "description")
-    return discovery.discover_skill_terms(ads, SKILL_CATALOG.read(spark, data_dir))
+    found = discovery.discover_skill_terms(ads, KNOWN_SKILLS.read(spark, data_dir))
+    return found.where("verdict = 'propose'").selectExpr(
+        "term", "ad_count", "confidence", "evidence_job_id", "spelling AS evidence_text"
+    )
 
 
 def evaluate_skill_discovery(spark: SparkSession, data_dir: str) -> DataFrame:

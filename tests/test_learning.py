@@ -57,11 +57,11 @@ def test_every_ad_gets_a_label_seen_in_training(job, data_dir, result):
 
 @pytest.mark.parametrize("job", [learning.discover_skill_terms], ids=job_name)
 def test_proposals_are_not_in_the_catalogue_and_show_their_evidence(job, data_dir, result):
-    catalog = read_tables(data_dir)["skill_catalog"]
+    catalog = read_tables(data_dir)["known_skills"]
     known = {skill["canonical_skill_name"].lower() for skill in catalog}
     for row in dicts(result):
         assert row["term"] not in known and 0 < row["confidence"] <= 1
-        assert row["term"] in row["evidence_text"].lower() and "@" not in row["evidence_text"]
+        assert row["term"] == row["evidence_text"].lower() and "@" not in row["evidence_text"]
 
 
 @pytest.mark.parametrize("learner", TARGETS, ids=job_name)
@@ -138,12 +138,12 @@ def test_skills_removed_from_the_catalogue_are_discovered_again(spark, tmp_path)
     tables = read_tables(sample_dir("sf0.01"))
     removed = tables["skill_catalog"][::4]
     kept = [skill for skill in tables["skill_catalog"] if skill not in removed]
-    data_dir = write_tables(tmp_path, current_ads=tables["current_ads"], skill_catalog=kept)
+    data_dir = write_tables(tmp_path, current_ads=tables["current_ads"], known_skills=kept)
     proposals = dicts(learning.discover_skill_terms(spark, data_dir))
 
     terms = {t.lower() for s in removed for t in [s["canonical_skill_name"], *s["aliases"]] if t}
     mentions = model.extract_ad_skills(tables | {"skill_catalog": removed})
     in_use = {term for term, ads in Counter(row[-1].lower() for row in mentions).items() if ads > 1}
-    proposed = {row["term"] for row in proposals if row["verdict"] == "propose"}
+    proposed = {row["term"] for row in proposals}
     assert len(proposed & in_use) >= 0.9 * len(in_use) > 20
     assert len(proposed & terms) >= 0.9 * len(proposed)
