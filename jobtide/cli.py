@@ -21,12 +21,12 @@ from jobtide.plans import (
     incremental,
     ingestion,
     learning,
-    lookups,
     market,
     quality,
     refresh,
     search,
     warehouse,
+    warehouse_refresh,
 )
 from jobtide.session import build_session
 from jobtide.sources.store import TableStore
@@ -41,6 +41,7 @@ _JOB_MODULES = (
     history,
     quality,
     warehouse,
+    warehouse_refresh,
     refresh,
     market,
     demand,
@@ -120,11 +121,25 @@ def _follow(options: argparse.Namespace) -> None:
     table, make_sink = _STREAMS[options.input]
     spark = _session()
     store = TableStore(spark, options.store).starting_from(None, *quality.INGESTION_TABLES)
-    stream = table.stream(spark, options.landing, options.format)
+    # By default, Spark passes over a file that is a week older than the newest one.
+    stream = table.stream(spark, options.landing, options.format, maxFileAge="36500d")
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     make_sink(options.strict).writer(stream, store).trigger(**trigger).start().awaitTermination()
 
 
+def _land(options: argparse.Namespace) -> None:
+    """Ingest, as one recorded run, the response files in a folder that no earlier run took."""
+    store = TableStore(_session(), options.store).starting_from(None, *quality.INGESTION_TABLES)
+    feeds = incremental.landing_run(store, options.landing, options.strict, options.format)
+    feeds.show(options.rows, truncate=40)
+
+
+def _refresh(options: argparse.Namespace) -> None:
+    """Bring a store's warehouse up to date from the ads that have changed since it was written."""
+    store = TableStore(_session(), options.store)
+    print(f"Ads refreshed: {warehouse_refresh.refresh_warehouse(store, strict=options.strict)}")
+
+
 def _show(options: argparse.Namespace) -> None:
     """List the tables of a store, or show the start of one."""
     tables = TableStore(_session(), options.store).snapshot()
@@ -137,16 +152,11 @@ def _show(options: argparse.Namespace) -> None:
 
 
 def _compact(options: argparse.Namespace) -> None:
-    """Rewrite a table that many batches have added to as one folder of plain Parquet."""
+    """Rewrite a table that many batches have added to as one folder."""
     with TableStore(_session(), options.store).transaction() as tables:
         tables.compact(options.table)
 
 
-def _index(options: argparse.Namespace) -> None:
-    """Write the key tables through which small batches find their events and ads."""
-    lookups.write_key_tables(TableStore(_session(), options.store))
-
-
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -162,7 +172,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("init", _init).add_argument("store")
-    command("index", _index).add_argument("store")
 
     run = command("run", _run)
     run.add_argument("job", choices=jobs(), metavar="job")
@@ -171,11 +180,17 @@ def _parser() -> argparse.ArgumentParser:
 
     follow = command("follow", _follow)
     follow.add_argument("input", choices=_STREAMS)
-    follow.add_argument("landing", help="the folder in which files land")
-    follow.add_argument("store")
-    follow.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
     follow.add_argument("--every", help="e.g. '1 minute'; without it, catch up and stop")
 
+    land = command("land", _land)
+    for subparser in (follow, land):
+        subparser.add_argument("landing", help="the folder in which files land")
+        subparser.add_argument("store")
+        subparser.add_argument("--format", choices=("parquet", "orc", "json"), default="parquet")
+
+    update = command("refresh", _refresh)
+    update.add_argument("store")
+
     show = command("show", _show)
     show.add_argument("store")
     show.add_argument("table", nargs="?")
@@ -184,8 +199,8 @@ def _parser() -> argparse.ArgumentParser:
     compact.add_argument("store")
     compact.add_argument("table")
 
-    for subparser in (run, follow):
+    for subparser in (run, follow, land, update):
         subparser.add_argument("--strict", action="store_true", help="fail on any bad input")
-    for subparser in (run, show):
+    for subparser in (run, land, show):
         subparser.add_argument("--rows", type=int, default=25, help="how many rows to show")
     return parser

@@ -12,6 +12,7 @@ from jobtide.plans import (
     refresh,
     search,
     warehouse,
+    warehouse_refresh,
 )
 from jobtide.streaming import backfill
 from tests.model import feed as feed_model
@@ -39,6 +40,7 @@ MODELS = {
     ingestion.redelivery_conflicts: ingestion_model.redelivery_conflicts,
     ingestion.run_metrics: ingestion_model.run_metrics,
     incremental.resume_from_feed_progress: ingestion_model.resume_from_feed_progress,
+    incremental.ingest_landed_files: ingestion_model.ingest_landed_files,
     history.backfill_market_history: history_model.backfill_market_history,
     history.replay_current_ads: history_model.replay_current_ads,
     history.reconcile_current_ads: history_model.reconcile_current_ads,
@@ -52,9 +54,12 @@ MODELS = {
     quality.audit_payload_hashes: quality_model.audit_payload_hashes,
     quality.audit_contact_leaks: quality_model.audit_contact_leaks,
     quality.payload_schema_drift: quality_model.payload_schema_drift,
+    quality.nested_schema_drift: quality_model.nested_schema_drift,
     quality.ad_quality_report: quality_model.ad_quality_report,
     refresh.scheduled_refresh: quality_model.scheduled_refresh,
     warehouse.build_warehouse: warehouse_model.build_warehouse,
+    warehouse_refresh.refresh_warehouse_incrementally: quality_model.refreshed_facts,
+    warehouse.find_employer_spellings: warehouse_model.find_employer_spellings,
     warehouse.stage_job_ads: warehouse_model.stage_job_ads,
     warehouse.dim_employers: warehouse_model.dim_employers,
     warehouse.resolve_employers: warehouse_model.resolve_employers,
@@ -69,6 +74,8 @@ MODELS = {
     learning.evaluate_rule_labels: warehouse_model.evaluate_rule_labels,
     search.search_open_vacancies: search_model.search_open_vacancies,
     search.retrieve_evidence: search_model.retrieve_evidence,
+    search.build_word_index: search_model.build_word_index,
+    search.hybrid_retrieve_evidence: search_model.hybrid_retrieve_evidence,
     search.detect_unsupported_answers: search_model.detect_unsupported_answers,
     backfill.stream_feed_pages: ingestion_model.stream_feed_pages,
     backfill.stream_ingest_deliveries: ingestion_model.ingest_deliveries,
