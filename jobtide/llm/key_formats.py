@@ -22,6 +22,12 @@ _ENCRYPTION_ARCS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f7
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# Every key begins with that, or with a sequence whose first field is a version or another sequence.
+_KEY_START = re.compile(
+    rb"(?s)(?=\x30(?:[\x16-\x7f]|\x81.|\x82..|\x83...|\x84....)(?:\x02\x01|\x30)|%b)"
+    % _OPENSSH_MAGIC
+)
+
 # The sizes in bytes of JSON Web Signatures, by algorithm.
 _SIGNATURE_SIZES = {
     "HS256": (32,),
@@ -63,6 +69,15 @@ def leading_key(data: bytes | memoryview) -> Key | None:
         return None
 
 
+def keys_in(data: bytes) -> Iterator[tuple[int, Key]]:
+    """Every private key in ``data``, wherever it begins, with the offset of its first byte."""
+    covered = 0
+    for start in (match.start() for match in _KEY_START.finditer(data)):
+        if start >= covered and (key := leading_key(memoryview(data)[start:])):
+            covered = start + key.size
+            yield start, key
+
+
 def is_signed_token(token: str) -> bool:
     """Whether the header is JSON that names an algorithm, and the signature has that one's size."""
     header, _, signature = map(from_base64, token.split("."))

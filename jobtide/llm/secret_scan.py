@@ -2,12 +2,15 @@
 
 Three patterns are reported on sight: assigned credentials, access key ids and long hex strings.
 Private keys and signed tokens look like any other encoded data, so their candidates are decoded and
-reported only if :mod:`~.key_formats` can parse them. A vectorised search first picks the few texts
-in which a pattern can occur at all.
+reported only if :mod:`~.key_formats` can parse them. A key may stand anywhere in a run of base64 or
+hex, folded at any width and wrapped in base64 any number of times. A vectorised search first picks
+the few texts in which a pattern can occur at all.
 """
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.key_formats import from_base64, is_signed_token, leading_key
+from jobtide.llm.key_formats import from_base64, is_signed_token, keys_in, leading_key
 from jobtide.llm.tasks import text_function, text_of
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -27,17 +30,16 @@ _HEX = r"[0-9a-f]{16,}"
 
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
 _ARMOUR = r"-----BEGIN ([A-Z0-9 ]+)-----((?:[^-]|-(?!----))*+)-----END \1-----"
-_ARMOUR_HEADER = r"(?m)^.*?: .*$|^\s*=\S{4}\s*$"
-_BASE64_START = r"[\w+/-]{40}"
-_WRAPPED_LINE = rf"[\w+/-]{{40,128}}{_LINE_BREAK}"
-_BASE64 = rf"(?={_BASE64_START})(?:{_WRAPPED_LINE})*[\w+/-]+={{0,2}}"
-_HEX_BYTES = r"[0-9A-Fa-f]{64,}"
+_ARMOUR_HEADER = r"(?m)^.*?: .*$|^[ \t]*=\S{4}[ \t]*$"
+_BASE64_START = rf"(?:[\w+/-](?:{_LINE_BREAK})?){{40}}"
+_BASE64 = rf"(?<![\w+/-])(?={_BASE64_START})[\w+/-]++(?:{_LINE_BREAK}[\w+/-]++)*+={{0,2}}"
+_HEX_GAP = rf":?{_LINE_BREAK}:?|:"
+_HEX_START = rf"(?:[0-9A-Fa-f](?:{_HEX_GAP})?){{48}}"
+_HEX_BYTES = rf"(?={_HEX_START})[0-9A-Fa-f]++(?:(?:{_HEX_GAP})[0-9A-Fa-f]++)*+"
 _DOTTED = r"(?<![\w-])(?=(e[wy][\w-]{10,}\.[\w-]*\.[\w-]{40,}))"
 
 # Whatever the finders report contains one of these.
-_HINTS = (_ASSIGNMENT, _ACCESS_KEY, _HEX, "-----BEGIN ", _BASE64_START)
-
-_MAX_WRAPPINGS = 2
+_HINTS = (_ASSIGNMENT, _ACCESS_KEY, _HEX, "-----BEGIN ", _BASE64_START, _HEX_START)
 
 _Span = tuple[str, int, int]
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
@@ -47,7 +49,8 @@ def find_secrets(text: Column | str) -> Column:
     """An array of ``kind``, ``start`` and exclusive ``end``, in code points of the whole text.
 
     Spans are sorted by start; at a tie the ``PATTERN_KINDS`` come first, in that order. Spans of
-    different kinds may overlap. A null or empty text has none.
+    different kinds may overlap. A null or empty text has none. Time and memory are linear in a
+    text.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
@@ -63,7 +66,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]") -> DataFrame:
     """Replace every stretch of ``text`` that spans cover by ``mask``.
 
     All rows stay, repeated ones too. Null texts, clean texts and other columns are unchanged, but
-    that broken UTF-8 is mended.
+    that broken UTF-8 is mended. No rows give no rows.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -87,7 +90,7 @@ def _spans(text: str) -> list[_Span]:
     assigned = (m for m in _matches(_ASSIGNMENT, text) if len(m[1]) >= _SHORTEST_ASSIGNED)
     by_kind = zip(PATTERN_KINDS, (assigned, _matches(_ACCESS_KEY, text), _matches(_HEX, text)))
     on_sight = [(kind, *match.span()) for kind, matches in by_kind for match in matches]
-    return sorted([*on_sight, *_confirmed(text, _MAX_WRAPPINGS)], key=lambda span: span[1])
+    return sorted([*on_sight, *_confirmed(text)], key=lambda span: span[1])
 
 
 def _masked(text: str, mask: str) -> str:
@@ -99,9 +102,9 @@ def _masked(text: str, mask: str) -> str:
     return mask.join([*kept, text[covered:]])
 
 
-def _confirmed(text: str, wrappings: int) -> Iterator[_Span]:
+def _confirmed(text: str) -> Iterator[_Span]:
     """Keys and tokens whose structure holds, but for those inside another one."""
-    found = [*_armoured(text), *_tokens(text), *_in_hex(text), *_in_base64(text, wrappings)]
+    found = [*_armoured(text), *_tokens(text), *_in_hex(text), *_in_base64(text)]
     covered = 0
     for span in sorted(found, key=lambda span: (span[1], -span[2])):
         if span[2] > covered:
@@ -125,25 +128,39 @@ def _tokens(text: str) -> Iterator[_Span]:
             yield "signed_token", *match.span(1)
 
 
-def _in_hex(text: str) -> Iterator[_Span]:
-    for match in _matches(_HEX_BYTES, text):
-        if key := leading_key(bytes.fromhex(match[0][: len(match[0]) // 2 * 2])):
-            yield key.kind, match.start(), match.start() + 2 * key.size
-
+class _Folded:
+    """A run of encoded data without the gaps at which it is folded."""
 
-def _in_base64(text: str, wrappings: int) -> Iterator[_Span]:
-    """A key may begin on any line of a block, and its own length tells on which line it ends."""
-    for block in _matches(_BASE64, text):
-        spaced = re.sub(_LINE_BREAK, lambda gap: " " * len(gap[0]), block[0])
+    def __init__(self, run: re.Match, gap: str):
+        spaced = re.sub(gap, lambda fold: " " * len(fold[0]), run[0])
         lines = list(_matches(r"\S+", spaced))
-        joined = "".join(line[0] for line in lines)
-        ends = np.cumsum([len(line[0]) for line in lines])
-        decoded = [memoryview(from_base64(joined[shift:])) for shift in range(4)]
-        for line, end in zip(lines, ends.tolist()):
-            begin = end - len(line[0])
-            if key := leading_key(decoded[begin % 4][begin // 4 * 3 :]):
-                last = lines[np.searchsorted(ends, begin + key.size * 4 / 3)]
-                yield key.kind, block.start() + line.start(), block.start() + last.end()
-        inner = decoded[0].tobytes().decode("ascii", "replace")
-        if wrappings and (span := next(_confirmed(inner, wrappings - 1), None)):
-            yield span[0], *block.span()
+        self.joined = "".join(line[0] for line in lines)
+        self._ends = list(accumulate(len(line[0]) for line in lines))
+        self._ends_in_text = [run.start() + line.end() for line in lines]
+
+    def span(self, start: int, end: int) -> tuple[int, int]:
+        """Where a stretch of the joined run lies in the text, with any padding after it."""
+        end += len(self.joined[end : end + 2]) - len(self.joined[end : end + 2].lstrip("="))
+        return self._place(start), self._place(end - 1) + 1
+
+    def _place(self, at: int) -> int:
+        line = bisect_right(self._ends, at)
+        return self._ends_in_text[line] - (self._ends[line] - at)
+
+
+def _in_hex(text: str) -> Iterator[_Span]:
+    for run in (_Folded(match, _HEX_GAP) for match in _matches(_HEX_BYTES, text)):
+        for shift in range(2):
+            digits = run.joined[shift:]
+            for at, key in keys_in(bytes.fromhex(digits[: len(digits) // 2 * 2])):
+                yield key.kind, *run.span(shift + 2 * at, shift + 2 * (at + key.size))
+
+
+def _in_base64(text: str) -> Iterator[_Span]:
+    """What precedes a key in its run may shift its groups of four. Each unwrapping is shorter."""
+    for run in (_Folded(match, _LINE_BREAK) for match in _matches(_BASE64, text)):
+        for shift in range(4):
+            data = from_base64(run.joined[shift:])
+            keys = ((key.kind, at, at + key.size) for at, key in keys_in(data))
+            for kind, start, end in (*keys, *_confirmed(data.decode("latin-1"))):
+                yield kind, *run.span(shift + start * 4 // 3, shift + (end * 4 + 2) // 3)

@@ -6,6 +6,7 @@ import json
 import random
 import re
 import textwrap
+import time
 
 from jobtide.llm import jobs
 from jobtide.llm.key_formats import leading_key
@@ -100,6 +101,11 @@ def test_candidates_are_reported_only_if_their_structure_holds(spark):
         textwrap.fill(encoded(EC), 64): "ec_private_key",
         EC.hex().upper(): "ec_private_key",
         encoded(armoured("RSA PRIVATE KEY", RSA).encode()): "rsa_private_key",
+        encoded(
+            encoded(encoded(encoded(encoded(EC).encode()).encode()).encode()).encode()
+        ): "ec_private_key",
+        **{textwrap.fill(encoded(PKCS8), width): "pkcs8_private_key" for width in (4, 32, 132)},
+        textwrap.fill(EC.hex(":"), 45, subsequent_indent="    "): "ec_private_key",
         token({"alg": "HS256", "typ": "JWT"}, 32): "signed_token",
         token({"alg": "RS256"}, 256): "signed_token",
         token({"alg": "HS256"}, 40): None,
@@ -120,6 +126,16 @@ def test_candidates_are_reported_only_if_their_structure_holds(spark):
         assert confirmed == ([(kind, 4, 4 + len(candidate))] if kind else []), candidate[:80]
 
 
+def test_a_key_is_found_inside_a_longer_run_and_blank_armour_is_scanned_quickly(spark):
+    prefixes = ["key_", "https://host.example/a/bc/", "x"]
+    texts = [f"{prefix}{encoded(EC)} end" for prefix in prefixes]
+    texts.append("-----BEGIN KEY-----" + "\n" * 1_000_000 + "-----END KEY-----")
+    started = time.monotonic()
+    redacted = sorted(tuples(redact_secrets(documents(spark, numbered(texts)))))
+    assert [row[1] for row in redacted] == [*(f"{p}[SECRET] end" for p in prefixes), texts[-1]]
+    assert time.monotonic() - started < 60
+
+
 def test_no_damage_to_a_key_breaks_the_parser():
     chance = random.Random(2)
     for key in (RSA, EC, PKCS8, ENCRYPTED, OPENSSH):
