@@ -31,7 +31,11 @@ _CLUSTERING_PASSES = 10
 _SLICE_BYTES = 256 << 10
 _CHARACTERS_AT_ONCE = 1 << 20
 
-_PROFILE = "lang string, centroids array<float>, sizes array<double>, cosines array<double>"
+# Centroids are kept sparse. Those of so many languages are spread out at once, at 256 KiB each.
+_LANGUAGES_AT_ONCE = 32
+
+_PROFILE = """lang string, clusters long, cells array<int>, weights array<float>,
+    sizes array<double>, cosines array<double>"""
 
 
 @dataclass(frozen=True)
@@ -113,9 +117,7 @@ class _Centroids:
     def __init__(self, vectoriser: _Vectoriser, profiles: pa.Table):
         self._vectoriser = vectoriser
         self._names = pa.array([*profiles["lang"].to_pylist(), UNDETERMINED])
-        blocks = [row.values.to_numpy().reshape(_FEATURES, -1) for row in profiles["centroids"]]
-        self._columns = np.hstack([np.empty((_FEATURES, 0), np.float32), *blocks])
-        self._language_of_column = owners_of(offsets_of([block.shape[1] for block in blocks]))
+        self._profiles = profiles
         self._usual = list(zip(profiles["sizes"].to_pylist(), profiles["cosines"].to_pylist()))
 
     def classify(self, texts: pa.Array, tolerance: float) -> pa.Array:
@@ -123,9 +125,10 @@ class _Centroids:
         language = np.full(len(texts), len(self._usual))
         score, usual = np.zeros(len(texts)), np.zeros(len(texts))
         if self._usual:
-            cosines = vectors.times(self._columns)
+            firsts = range(0, len(self._usual), _LANGUAGES_AT_ONCE)
+            cosines = np.hstack([self._best_cosines(vectors, first) for first in firsts])
             score = cosines.max(axis=1).clip(0, 1).astype(float)
-            nearest = self._language_of_column[cosines.argmax(axis=1)]
+            nearest = cosines.argmax(axis=1)
             language = np.where(vectors.sizes > 0, nearest, language)
             for number in np.unique(nearest):
                 rows = nearest == number
@@ -135,10 +138,20 @@ class _Centroids:
             [self._names.take(language), score, rejected], ["lang_pred", "score", "rejected"]
         )
 
+    def _best_cosines(self, vectors: _Vectors, first: int) -> np.ndarray:
+        """The cosine with the nearest centroid of each language in a block."""
+        block = self._profiles.slice(first, _LANGUAGES_AT_ONCE)
+        starts = offsets_of(block["clusters"].to_numpy())
+        columns = np.zeros((_FEATURES, starts[-1]), np.float32)
+        for start, end, cells, weights in zip(starts, starts[1:], block["cells"], block["weights"]):
+            feature, cluster = np.divmod(cells.values.to_numpy(), end - start)
+            columns[feature, start + cluster] = weights.values.to_numpy()
+        return np.maximum.reduceat(vectors.times(columns), starts[:-1], axis=1)
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Learned centroids, which take 256 KiB each."""
+    """Learned centroids, which take eight bytes for each n-gram that their examples have."""
 
     centroids: Broadcast
 
@@ -148,23 +161,20 @@ class LanguageIdentifier:
         docs: DataFrame,
         centroids_per_language: int = 4,
         sample_per_language: int = 2_000,
-        max_languages: int = 256,
     ) -> "LanguageIdentifier":
         """Learn from the rows that have a ``lang`` and a letter in their ``text``.
 
         Document frequencies count all those rows, repeated ones too. Centroids are fitted on at
-        most ``sample_per_language`` distinct whole texts, chosen by hash. ``max_languages`` bounds
-        the model's size: more labels than that are refused, never dropped.
+        most ``sample_per_language`` distinct whole texts, chosen by hash. There may be any number
+        of languages, or no rows at all. A task needs about twenty times its longest text.
         """
         labelled = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"))
         labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         languages = (
             labelled.groupBy("lang")
             .agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
-            .take(max_languages + 1)
+            .collect()
         )
-        if len(languages) > max_languages:
-            raise ValueError(f"There are more than max_languages={max_languages} labels.")
         vectoriser = _Vectoriser(_idf(labelled, sum(language.rows for language in languages)))
 
         def fit_language(sample: pa.Table) -> pa.Table:
@@ -224,7 +234,7 @@ def _idf(labelled: DataFrame, rows: int) -> np.ndarray:
     return (1 + np.log((1 + rows) / (1 + documents))).astype(np.float32)
 
 
-def _profile(vectors: _Vectors, most_centroids: int) -> dict[str, list[np.ndarray]]:
+def _profile(vectors: _Vectors, most_centroids: int) -> dict[str, list]:
     """One language's centroids, and the median cosine of its examples at each size."""
     rows = np.arange(len(vectors.sizes))
     clusters = min(most_centroids, len(rows) // 8 + 1)
@@ -241,7 +251,9 @@ def _profile(vectors: _Vectors, most_centroids: int) -> dict[str, list[np.ndarra
     left_out = (product - 1) / np.sqrt((norm**2 - 2 * product + 1).clip(1))
     bands = [vectors.sizes.round() == band for band in np.unique(vectors.sizes.round())]
     return {
-        "centroids": [centroids.ravel()],
+        "clusters": [clusters],
+        "cells": [np.flatnonzero(centroids).astype(np.int32)],
+        "weights": [centroids[centroids != 0]],
         "sizes": [np.array([0, *(np.median(vectors.sizes[band]) for band in bands)])],
         "cosines": [np.array([0, *(np.median(left_out[band]) for band in bands)])],
     }

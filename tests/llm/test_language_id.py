@@ -1,6 +1,8 @@
+import math
 import random
 import string
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -40,6 +42,34 @@ def test_held_out_documents_are_identified_without_their_labels(spark, tmp_path)
     assert sum(row["rejected"] for row in judged) <= 0.002 * len(rows)
 
 
+def test_three_hundred_languages_are_told_apart_as_by_plain_tf_idf_and_cosine(spark):
+    def grams(text):
+        padded = [f" {word} " for word in text.split()]
+        runs = (w[at : at + n] for w in padded for n in (1, 2, 3) for at in range(len(w) - n + 1))
+        return Counter(run for run in runs if run != " ")
+
+    def vector(text):
+        weights = {
+            gram: (1 + math.log(uses)) * (1 + math.log(301 / (1 + spread[gram])))
+            for gram, uses in grams(text).items()
+        }
+        return Counter({g: weight / math.hypot(*weights.values()) for g, weight in weights.items()})
+
+    # With so few letters, no two n-grams share a hash.
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abcd ", k=40)) for _ in range(320)]
+    examples, asked = texts[:300], texts[300:]
+    spread = Counter(gram for text in examples for gram in grams(text))
+    rows = [{"text": text, "lang": f"{number:03}"} for number, text in enumerate(examples)]
+    identifier, centroids = LanguageIdentifier.train(
+        documents(spark, rows)
+    ), list(map(vector, examples))
+    for own, verdict in zip(map(vector, asked), verdicts(spark, identifier, asked), strict=True):
+        cosines = [sum(own[gram] * centroid[gram] for gram in own) for centroid in centroids]
+        assert int(verdict["lang_pred"]) == cosines.index(max(cosines))
+        assert verdict["score"] == pytest.approx(max(cosines), abs=1e-5)
+
+
 def test_distant_texts_are_rejected_but_keep_the_nearest_language(spark, identifier):
     chance = random.Random(0)
     # Keyboard noise and foreign sentences, made up for the test.
