@@ -3,13 +3,16 @@
 Only the histogram of piece lengths is planned on, and it has at most ``capacity`` entries however
 large the corpus is. The plan lists multisets of lengths and how many sequences use each. Pieces
 then find their place from their rank among the pieces of their length.
+
+Where even the fullest multiset leaves too much slack, a further piece is cut to fill it. The rests
+of such pieces make up a new histogram, of at most half as many, which is planned in the same way.
 """
 
 import math
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +46,12 @@ def pack(
     ``offset`` and the ``ids``, as unsigned little-endian 32-bit values. Sequences are numbered from
     0 and filled without gaps from offset 0, alike under any partitioning.
 
-    Documents are cut where they exceed a sequence. If the best fit still needs more padding than
-    the share ``max_padding`` of all ids, as when many texts have one awkward length, the emptiest
-    sequences are pushed together and cut anew. Infinity turns that off.
+    Documents are cut where they exceed a sequence, and once more to fill a sequence whose best fit
+    would leave more than the share ``max_padding`` of it empty. Infinity turns the latter off.
 
     A null or empty text is a piece with just the end id. Rows with null or repeated ids are packed
-    like any other. Other columns are ignored, and no rows give no rows.
+    like any other. Other columns are ignored, and no rows give no rows. A task holds the ids of its
+    longest text.
     """
     pieces = materialize(_cut_pieces(docs, encoder, capacity))
     histogram = dict(pieces.groupBy("length").count().collect())
@@ -56,13 +59,16 @@ def pack(
     plan = docs.sparkSession.createDataFrame(slots)
 
     # Only these lengths can be cut again, so the others' ids move only if the caller keeps them.
-    loose = {slot["length"] for slot in slots.to_pylist() if slot["stride"] < capacity}
-    is_loose = F.expr(f"length IN ({', '.join(map(str, [0, *loose]))})")
-    placed = _placed(pieces.where(~is_loose), histogram, plan, capacity)
-    if not loose:
-        return placed
-    overhanging = _placed(pieces.where(is_loose), histogram, plan, capacity)
-    return placed.unionByName(_cut_overhang(overhanging, capacity))
+    cut = {slot["length"] for slot in slots.to_pylist() if slot["skipped"]}
+    may_be_cut = F.expr(f"length IN ({', '.join(map(str, [0, *cut]))})")
+    whole = _placed(pieces.where(~may_be_cut), histogram, plan, capacity).drop("skipped")
+    if not cut:
+        return whole
+    ids = f"substring(ids, int(skipped * {ID_TYPE.itemsize} + 1), int(length * {ID_TYPE.itemsize}))"
+    parts = _placed(
+        pieces.where(may_be_cut), histogram, plan, capacity
+    ).withColumn("ids", F.expr(ids))
+    return whole.union(parts.withColumn("ids_crc32", F.crc32("ids")).drop("skipped"))
 
 
 def assemble(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -82,11 +88,14 @@ def assemble(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
     )
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[Counter, int]]:
+def plan_sequences(
+    histogram: Mapping[int, int], capacity: int, max_slack: float = math.inf
+) -> Iterator[tuple[Counter, int]]:
     """Multisets of lengths that use up ``histogram``, each with the number of its sequences.
 
     A sequence takes the longest remaining piece and the fullest subset of the others, and is
-    repeated for as long as the pieces last.
+    repeated for as long as the pieces last. If that leaves more than ``max_slack``, it ends with
+    one of the commonest remaining pieces, which overhangs.
     """
     remaining, ascending = dict(histogram), sorted(histogram)
     while ascending:
@@ -94,6 +103,10 @@ def plan_sequences(histogram: Mapping[int, int], capacity: int) -> Iterator[tupl
         fitting = (ascending[at] for at in reversed(range(bisect_right(ascending, room))))
         others = ((length, remaining[length] - (length == longest)) for length in fitting)
         lengths = Counter([longest]) + fullest_subset(others, room)
+        if capacity - sum(lengths.elements()) > max_slack:
+            commonest = max(ascending, key=lambda length: remaining[length] - lengths[length])
+            if remaining[commonest] > lengths[commonest]:
+                lengths[commonest] = lengths.pop(commonest, 0) + 1
         repeats = min(remaining[length] // uses for length, uses in lengths.items())
         for length, uses in lengths.items():
             remaining[length] -= uses * repeats
@@ -155,28 +168,61 @@ def _cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int) -> Dat
     return rows.mapInArrow(encode_and_cut, schema).withColumn("ids_crc32", F.crc32("ids"))
 
 
+class _Run(NamedTuple):
+    """What is left, after ``skipped`` ids, of the pieces of one ``length`` in a range of ranks."""
+
+    length: int
+    skipped: int
+    first_rank: int
+    end_rank: int
+
+
 def _slots(histogram: Mapping[int, int], capacity: int, max_padding: float) -> pa.Table:
-    """Where the ranks of each length lie, with all sequences laid end to end.
+    """Where each run of pieces lies, and how many of their ids are ``taken`` there.
 
-    A multiset repeats every ``stride`` ids. The table's size is bounded by ``capacity`` alone.
+    A run's pieces take their turns, ``uses`` to a sequence, from ``first_position`` on, with all
+    sequences laid end to end. The table grows only with the logarithm of the number of pieces.
     """
-    plan = [
-        (sum(lengths.elements()), lengths, repeats)
-        for lengths, repeats in plan_sequences(histogram, capacity)
-    ]
-    allowance = max_padding * sum(filled * repeats for filled, _, repeats in plan)
-    names = ("length", "uses", "first_rank", "end_rank", "first_position", "stride")
-    slots, placed, position = [], Counter(), 0
-    for filled, lengths, repeats in sorted(plan, key=itemgetter(0), reverse=True):
-        allowance -= (capacity - filled) * repeats
-        stride, offset = capacity if allowance >= 0 else filled, 0
-        for length, uses in lengths.items():
-            ranks = (placed[length], placed[length] + uses * repeats)
-            slots.append(dict(zip(names, (length, uses, *ranks, position + offset, stride))))
-            placed[length] += uses * repeats
-            offset += uses * length
-        position += stride * repeats
-    return pa.Table.from_pylist(slots, pa.schema(dict.fromkeys(names, pa.int64())))
+    runs = {length: deque([_Run(length, 0, 0, count)]) for length, count in histogram.items()}
+    slots, sequences = [], 0
+    while runs:
+        waiting = {size: sum(r.end_rank - r.first_rank for r in own) for size, own in runs.items()}
+        rests = defaultdict(deque)
+        for sizes, repeats in plan_sequences(waiting, capacity, max_padding * capacity):
+            # The last few pieces wait for the rests, if they cannot fill a sequence.
+            is_put_off = bool(rests) and capacity - sum(sizes.elements()) > max_padding * capacity
+            room = 0 if is_put_off else capacity
+            for size, uses, taken in _stretches(sizes, room):
+                turn, position = 0, (sequences + 1) * capacity - room
+                for run in _take(runs[size], uses * repeats):
+                    if taken:
+                        slots.append((*run, taken, uses, turn, position))
+                    if taken < size:
+                        rests[size - taken].append(run._replace(skipped=run.skipped + taken))
+                    turn += run.end_rank - run.first_rank
+                room -= uses * taken
+            sequences += 0 if is_put_off else repeats
+        runs = rests
+    names = (*_Run._fields, "taken", "uses", "first_turn", "first_position")
+    return pa.table(list(np.array(slots, np.int64).reshape(-1, len(names)).T), names)
+
+
+def _stretches(sizes: Counter, room: int) -> Iterator[tuple[int, int, int]]:
+    """In order: a size, a number of pieces that have it, and how much of each there is room for."""
+    for size, uses in sizes.items():
+        whole = min(uses, room // size)
+        room -= whole * size
+        yield from ((size, n, taken) for n, taken in ((whole, size), (uses - whole, room)) if n)
+
+
+def _take(runs: deque[_Run], count: int) -> Iterator[_Run]:
+    while count:
+        run = runs.popleft()
+        end = min(run.first_rank + count, run.end_rank)
+        if end < run.end_rank:
+            runs.appendleft(run._replace(first_rank=end))
+        count -= end - run.first_rank
+        yield run._replace(end_rank=end)
 
 
 def _placed(
@@ -201,36 +247,19 @@ def _placed(
         .withColumn("rank", F.expr("before + number - 1"))
         .join(F.broadcast(slots), "length")
         .where("rank >= first_rank AND rank < end_rank")
-        .withColumn("turn", F.expr("rank - first_rank"))
-        .withColumn("at", F.expr("first_position + turn DIV uses * stride + turn % uses * length"))
+        .withColumn("turn", F.expr("rank - first_rank + first_turn"))
+        .withColumn(
+            "at", F.expr(f"first_position + turn DIV uses * {capacity} + turn % uses * taken")
+        )
         .selectExpr(
             "doc_id",
-            "start",
-            "length",
+            "start + skipped AS start",
+            "taken AS length",
             "ids_crc32",
             "doc_tokens",
             f"at DIV {capacity} AS sequence_id",
             f"at % {capacity} AS offset",
             "ids",
+            "skipped",
         )
     )
-
-
-def _cut_overhang(placed: DataFrame, capacity: int) -> DataFrame:
-    """Continue a piece that reaches beyond its sequence at the start of the next one."""
-    width = ID_TYPE.itemsize
-    return (
-        placed.withColumn("fits", F.expr(f"least(length, {capacity} - offset)"))
-        .selectExpr("*", "stack(2, 0L, fits, fits, length - fits) AS (skipped, taken)")
-        .where("taken > 0")
-        .selectExpr(
-            "doc_id",
-            "start + skipped AS start",
-            "taken AS length",
-            "doc_tokens",
-            f"sequence_id + (offset + skipped) DIV {capacity} AS sequence_id",
-            f"(offset + skipped) % {capacity} AS offset",
-            f"substring(ids, int(skipped * {width} + 1), int(taken * {width})) AS ids",
-        )
-        .withColumn("ids_crc32", F.crc32("ids"))
-    )

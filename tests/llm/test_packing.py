@@ -4,7 +4,7 @@ from itertools import accumulate, product
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -108,3 +108,18 @@ def test_the_plan_is_perfect_where_best_fit_is_not_and_stays_small():
     many = 10**12
     plan = list(packing.plan_sequences({5: many, 4: many, 3: 3 * many, 2: many}, 10))
     assert plan == [({5: 2}, many // 2), ({4: 1, 3: 2}, many), ({3: 2, 2: 2}, many // 2)]
+
+
+@settings(deadline=None, database=None, max_examples=40)
+@example({600: 10**12})
+@given(st.dictionaries(st.integers(1, 1024), st.integers(1, 10**9), min_size=1, max_size=8))
+def test_any_histogram_is_placed_whole_with_little_padding_by_a_small_plan(histogram):
+    slots, placed, ends = packing._slots(histogram, 1024, 0.001).to_pylist(), Counter(), []
+    for slot in slots:
+        pieces = slot["end_rank"] - slot["first_rank"]
+        placed[slot["length"]] += pieces * slot["taken"]
+        ends.append(
+            slot["first_position"] // 1024 + (slot["first_turn"] + pieces - 1) // slot["uses"]
+        )
+    assert placed == {length: length * count for length, count in histogram.items()}
+    assert max(ends) * 1023 <= placed.total() and len(slots) < 20_000
