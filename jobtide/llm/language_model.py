@@ -3,17 +3,20 @@
 A text is its words and one end token. The model (Mnih and Teh, 2012) maps the vectors of the
 preceding tokens linearly to a prediction, whose products with the output vectors score what comes
 next. It predicts *classes*: the most frequent words have one each, and the others share classes by
-frequency and last character. Within its class a word has probability ``(count + 1) / mass``, from
+length and last character. Within its class a word has probability ``(count + 1) / mass``, from
 exact counts over the whole corpus. So probabilities sum to one over a vocabulary of any size, with
-one unknown word for each kind of last character.
+one unknown word for each shared class.
 
 Counts stay in a table. Only a bounded number of frequent words is sent to the tasks, and all rarer
-ones are looked up by a join, which thereby has no hot keys from the training corpus.
+ones are looked up by a join, which thereby has no hot keys from the training corpus. That bound
+changes the plan, but no score.
 """
 
+import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -50,7 +53,13 @@ _KIND_OF_BYTE = np.array(
     np.int8,
 )
 
-_LONGEST_RESIDENT_BYTES = 64
+# A word's shape is that kind and its length in bytes, up to this many.
+_LENGTHS = 16
+_SHAPES = _KINDS * _LENGTHS
+
+# A longer word is known by its digest, so that any word can be sent to the tasks.
+_LONGEST_SPELLED_BYTES = 80
+
 _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE_BYTES = 16 << 20
 
@@ -65,7 +74,8 @@ class Training:
 
     ``own_classes`` words get vectors of their own, and at most ``resident_words`` are broadcast.
     The first epoch is cut into ``stages`` of growing size. In each stage and each further epoch,
-    every task trains on all its texts from the shared parameters, and the results are averaged.
+    rows are dealt by a hash of their content into shards of about ``shard_bytes``. Every shard is
+    trained on in a fixed order from the shared parameters, and the results are averaged.
     """
 
     context: int = 2
@@ -76,25 +86,22 @@ class Training:
     learning_rate: float = 0.1
     stages: int = 3
     epochs: int = 1
+    shard_bytes: int = 16 << 20
     seed: int = 0
 
 
 class _Classes:
     """The resident words, most frequent first, and the class of every token."""
 
-    def __init__(self, resident: pa.Table, own: int, texts: int, mass_by_kind: np.ndarray):
+    def __init__(self, resident: pa.Table, own: int, texts: int, mass_by_shape: np.ndarray):
         self.words = resident["word"].combine_chunks()
         self.texts = texts
-        kinds, smoothed = resident["kind"].to_numpy(), resident["count"].to_numpy() + 1
+        shapes, smoothed = resident["shape"].to_numpy(), resident["count"].to_numpy() + 1
         self.log_counts = np.log10(smoothed)
-
-        rank = np.arange(len(resident))
-        shared = own + np.log2(rank + 1).astype(int) * _KINDS + kinds
-        _, numbers = np.unique(np.where(rank < own, rank, shared), return_inverse=True)
-        # Class 0 is the end token, and the next few are for rare and unknown words by their kind.
-        self._of_word = (1 + _KINDS + numbers).astype(np.int32)
-        rare_mass = mass_by_kind - np.bincount(kinds, smoothed, _KINDS) + 1
-        self.mass = np.concatenate([[texts + 1], rare_mass, np.bincount(numbers, smoothed)])
+        self._own = own
+        # Class 0 is the end token. Then comes one for each shape, and one for each frequent word.
+        shared_mass = mass_by_shape - np.bincount(shapes[:own], smoothed[:own], _SHAPES) + 1
+        self.mass = np.concatenate([[texts + 1], shared_mass, smoothed[:own]])
 
     def places(self, words: pa.Array) -> np.ndarray:
         """Each word's place among the resident ones, or -1."""
@@ -102,14 +109,25 @@ class _Classes:
 
     def tokens(self, words: pa.Array, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The classes of the words, with an end token after each text."""
-        classes = 1 + _kinds(words).astype(np.int32)
-        classes[places >= 0] = self._of_word[places[places >= 0]]
-        return np.insert(classes, offsets[1:], END)
+        classes = np.where((places >= 0) & (places < self._own), _SHAPES + places, _shapes(words))
+        return np.insert(1 + classes, offsets[1:], END)
 
 
-def _kinds(words: pa.Array) -> np.ndarray:
+def _shapes(words: pa.Array) -> np.ndarray:
     data, offsets = flat_bytes(words)
-    return _KIND_OF_BYTE[data[offsets[1:] - 1]]
+    lengths = np.minimum(np.diff(offsets), _LENGTHS).astype(np.int8)
+    return _KIND_OF_BYTE[data[offsets[1:] - 1]] * _LENGTHS + lengths - 1
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """:func:`split_words`, with very long words as a space, a digest and their last character."""
+    words, offsets = split_words(texts)
+    is_long = byte_lengths(words) > _LONGEST_SPELLED_BYTES
+    if is_long.any():
+        spelled = words.filter(is_long).to_pylist()
+        digests = [f" {sha256(word.encode()).hexdigest()}{word[-1]}" for word in spelled]
+        words = pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
+    return words, offsets
 
 
 @dataclass(frozen=True)
@@ -126,30 +144,37 @@ class LanguageModel:
     def train(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
         """Learn from every token of every ``text``. A null text is empty; repeated rows all count.
 
-        The network's weights depend a little on how ``docs`` is partitioned; the counts do not.
-        With no rows, every class is equally likely.
+        Nothing depends on how ``docs`` is partitioned or ordered. With no rows, every class is
+        equally likely. A task needs about thirty times the bytes of its longest text.
         """
-        texts = docs.select(text_of("text").alias("text"))
-        counted = texts.mapInArrow(_count_words, "word string, kind tinyint, count long")
-        counts = materialize(counted.groupBy("word", "kind").agg(*named(count="sum(count)")))
-        kinds = counts.groupBy("kind").agg(*named(words="count(*)", uses="sum(count)")).collect()
-        mass_by_kind = np.zeros(_KINDS)
-        for row in kinds:
-            mass_by_kind[row.kind] = row.words + row.uses
-        resident, n_texts = _most_frequent(counts, training.resident_words), texts.count()
-        classes = _Classes(resident, training.own_classes, n_texts, mass_by_kind)
+        lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
+        texts = docs.select(text_of("text").alias("text"), lot.alias("lot"))
+        counted = texts.drop("lot").mapInArrow(_count_words, "word string, shape byte, count long")
+        counts = materialize(counted.groupBy("word", "shape").agg(*named(count="sum(count)")))
+        totals = named(
+            words="count(*)", uses="sum(count)", size="sum(count * (octet_length(word) + 1))"
+        )
+        shapes = counts.groupBy("shape").agg(*totals).collect()
+        mass_by_shape = np.zeros(_SHAPES)
+        for row in shapes:
+            mass_by_shape[row.shape] = row.words + row.uses
+        resident, n_texts = _most_frequent(counts, training), texts.count()
+        classes = _Classes(resident, training.own_classes, n_texts, mass_by_shape)
         shared = share(docs.sparkSession, classes)
 
         network = LogBilinear(classes.mass, training.context, training.dimensions, training.seed)
-        lot = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-        shares = pairwise([0, *(4.0**-stage for stage in reversed(range(training.stages)))])
-        parts = [texts.where((lot >= low) & (lot < high)) for low, high in shares]
-        for number, part in enumerate(parts + [texts] * (training.epochs - 1)):
+        stages = pairwise([0, *(4.0**-stage for stage in reversed(range(training.stages)))])
+        for number, (low, high) in enumerate([*stages, *[(0, 1)] * (training.epochs - 1)]):
+            shards = math.ceil(
+                (high - low) * sum(row.size for row in shapes) / training.shard_bytes
+            )
+            part = texts.where((F.col("lot") >= low) & (F.col("lot") < high))
+            part = part.repartition(max(shards, 1), "lot").sortWithinPartitions("lot")
             network = _train_and_average(network, part, shared, training, number)
         return cls(
             counts,
-            tokens=sum(row.uses for row in kinds) + n_texts,
-            distinct_tokens=sum(row.words for row in kinds) + (n_texts > 0),
+            tokens=sum(row.uses for row in shapes) + n_texts,
+            distinct_tokens=sum(row.words for row in shapes) + (n_texts > 0),
             classes=shared,
             network=network,
         )
@@ -159,7 +184,7 @@ class LanguageModel:
 
         ``score`` is the model's log10 probability of the whole ``text``, and ``base_score`` that of
         add-one unigram counts. A null or empty text is just the end token. Rows with null or
-        repeated ids are scored each on its own. Other columns are ignored.
+        repeated ids are scored each on its own. Other columns are ignored; no rows give no rows.
         """
         classes, network = self.classes, self.network
 
@@ -193,19 +218,23 @@ class LanguageModel:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch["text"], _COUNTED_AT_ONCE_BYTES):
-            words = pa.chunked_array([split_words(part)[0] for part in slices(texts)])
+            words = pa.chunked_array([_words(part)[0] for part in slices(texts)])
             words, counts = words.value_counts().flatten()
-            yield pa.record_batch({"word": words, "kind": _kinds(words), "count": counts})
+            yield pa.record_batch({"word": words, "shape": _shapes(words), "count": counts})
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words. A small histogram finds the cut without a global sort."""
-    short = counts.where(F.octet_length("word") <= _LONGEST_RESIDENT_BYTES)
-    banded = short.withColumn("band", F.floor(16 * F.log2("count")))
+def _most_frequent(counts: DataFrame, training: Training) -> pa.Table:
+    """The resident words, and at least those with a class of their own.
+
+    A small histogram finds the cut without a global sort.
+    """
+    banded = counts.withColumn("band", F.floor(16 * F.log2("count")))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
-    totals = np.cumsum([words for _, words in bands])
-    too_rare = next((band for (band, _), total in zip(bands, totals) if total > limit), -1)
+    too_many = np.cumsum([words for _, words in bands]) > training.resident_words
+    too_rare = next((band for (band, _), is_over in zip(bands, too_many) if is_over), -1)
     resident = banded.where(F.col("band") > too_rare).drop("band").toArrow()
+    if too_many.any() and len(resident) < training.own_classes:
+        resident = counts.orderBy(F.desc("count"), "word").limit(training.own_classes).toArrow()
     return resident.sort_by([("count", "descending"), ("word", "ascending")])
 
 
@@ -217,7 +246,7 @@ def _train_and_average(
         local, seen = network.with_parameters(network.parameters), 0
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                words, offsets = split_words(part)
+                words, offsets = _words(part)
                 tokens = classes.value.tokens(words, classes.value.places(words), offsets)
                 local.learn(tokens, training.noise_samples, training.learning_rate, random)
                 seen += len(tokens)
@@ -225,11 +254,13 @@ def _train_and_average(
             values = pa.array([local.parameters], pa.list_(pa.float32()))
             yield pa.record_batch({"tokens": [seen], "parameters": values})
 
+    # Decimals add up alike in any order.
+    mean = "double(sum(CAST(value AS DECIMAL(15, 9)) * tokens)) / sum(tokens)"
     averages = (
         texts.mapInArrow(train_locally, "tokens long, parameters array<float>")
         .select("tokens", F.posexplode("parameters").alias("place", "value"))
         .groupBy("place")
-        .agg(*named(value="sum(double(value) * tokens) / sum(tokens)"))
+        .agg(*named(value=mean))
         .toArrow()
         .sort_by("place")
     )
@@ -240,7 +271,7 @@ def _partial_scores(
     docs: pa.RecordBatch, classes: _Classes, network: LogBilinear
 ) -> pa.RecordBatch:
     """Everything in a score but the counts of the ``rare`` words, which are listed instead."""
-    words, offsets = split_words(docs["text"])
+    words, offsets = _words(docs["text"])
     places = classes.places(words)
     tokens = classes.tokens(words, places, offsets)
     token_offsets = offsets + np.arange(len(offsets))
