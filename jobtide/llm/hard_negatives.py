@@ -71,7 +71,8 @@ def hard_negatives(vectors: DataFrame, is_anchor: Column, mining: Mining = Minin
 
 def _quantised(vectors: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
     scaled = f"{scale} * double(x)"
-    vector = f"transform(embedding, x -> IF(abs({scaled}) < {_LONGEST_VECTOR}, floor({scaled}), NULL))"
+    component = f"IF(abs({scaled}) < {_LONGEST_VECTOR}, floor({scaled}), NULL)"
+    vector = f"transform(embedding, x -> {component})"
     norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
     return (
         vectors.select(

@@ -16,7 +16,8 @@ import numpy as np
 FAN_OUT = 12
 LEAF_ROWS = 512
 
-# Distances on the unit sphere come from square roots, which near zero keep half of a double's digits.
+# Distances on the unit sphere come from square roots, which near zero keep half of a double's
+# digits.
 _MARGIN = 1e-5
 
 _EXACT_IN_DOUBLES = 2.0**52

@@ -58,7 +58,9 @@ def babble(count):
 def test_the_job_equals_its_sql(spark):
     ranked = jobs.rank_collocations(spark, sample_dir("sf0.01")).toArrow()
     expected = run_sql("ranked_collocations", sample_dir("sf0.01"))
-    assert (ranked.column_names, ranked.schema.types) == (expected.column_names, expected.schema.types)
+    assert (ranked.column_names, ranked.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
     assert sorted(tuples(ranked)) == sorted(tuples(expected)) != []
 
 
@@ -81,7 +83,9 @@ def test_an_overfull_sieve_changes_no_count(spark, monkeypatch):
         if count >= 25 or not words
     ]
     mining = Mining(min_count=25, max_words=3)
-    assert_same_rows(tuples(collocations.frequent_phrases(documents(spark, rows), mining)), expected)
+    assert_same_rows(
+        tuples(collocations.frequent_phrases(documents(spark, rows), mining)), expected
+    )
 
 
 @given(st.lists(st.integers(1, 10**15), min_size=1, max_size=20), st.integers(1, 1_000))

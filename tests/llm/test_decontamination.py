@@ -36,7 +36,9 @@ def brute_force(rows, items, width):
 def test_the_job_equals_its_sql(spark):
     report = jobs.find_contamination(spark, sample_dir("sf0.01")).drop("n_near").toArrow()
     expected = run_sql("contamination", sample_dir("sf0.01"))
-    assert (report.column_names, report.schema.types) == (expected.column_names, expected.schema.types)
+    assert (report.column_names, report.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
     assert sorted(tuples(report)) == sorted(tuples(expected))
     assert 0 < sum(report["contaminated"].to_pylist()) < len(report)
 
@@ -82,5 +84,7 @@ def test_contaminated_rows_go_and_the_others_keep_their_columns(spark):
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "word")]), (["word"], [])])
 def test_either_table_may_be_empty(spark, texts, items):
-    matches = PositionalIndex.build(documents(spark, numbered(texts))).search(items_of(spark, items))
+    matches = PositionalIndex.build(
+        documents(spark, numbered(texts))
+    ).search(items_of(spark, items))
     assert tuples(matches.by_document()) == [(0, 1, 0, [], 0)] * len(texts)

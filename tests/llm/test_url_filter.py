@@ -1,10 +1,12 @@
+import random
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from jobtide.llm import equivalent_sql, jobs
 from jobtide.llm.url_filter import judge_urls, rule_table
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import components_of, with_clashes
 from tests.support import assert_same_rows, dicts, sample_dir, tuples
 
 PAGES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
@@ -51,6 +53,22 @@ def test_the_longest_rule_wins(request, session):
     assert_same_rows(tuples(judge_urls(pages(spark, rows), rules)), expected)
 
 
+def test_a_random_graph_of_links_matches_a_plain_union_of_sets(spark):
+    chance = random.Random(0)
+    hosts = chance.choices(["bad.test", "good.test", "other.test"], [1, 3, 20], k=600)
+    urls = [f"http://{host}/{number}" for number, host in enumerate(hosts)]
+    links = {url: chance.choice(urls) for url in urls[:500] if chance.random() < 0.8}
+    aliases = components_of(urls, links.items())
+    is_blocked = {url: "good" not in url and any("bad" in u for u in aliases[url]) for url in urls}
+    rows = [
+        (n, url, canonical(links[url]) if url in links else "") for n, url in enumerate(urls[:500])
+    ]
+    judged = judge_urls(pages(spark, rows), rule_table(spark, ["good.test/"], ["bad.test/"]))
+    expected = [(number, "block" if is_blocked[url] else "allow") for number, url, _ in rows]
+    assert_same_rows(tuples(judged.select("page_id", "verdict")), expected)
+    assert sum(is_blocked.values()) > 2 * hosts.count("bad.test")
+
+
 def test_blocks_spread_to_aliases_but_not_over_an_explicit_allow(spark):
     bad = "http://bad.test/x?a=1&b=2"
     cases = {
