@@ -30,8 +30,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret and count ``n_chars`` anew. All rows stay, and a null text stays null."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret and count any ``n_chars`` anew. All rows stay, and null stays null."""
+    masked = secret_scan.redact_secrets(docs)
+    recounted = masked.withColumn("n_chars", F.length("text").cast("long"))
+    return recounted if "n_chars" in docs.columns else masked
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
