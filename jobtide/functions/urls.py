@@ -82,9 +82,16 @@ def _resolve(base: str, link: str) -> str:
 
 
 def _without_dots(path: str) -> str:
-    """Apply the ``.`` and ``..`` segments of an absolute path; ``..`` stops at the root."""
-    return rf"""aggregate(
-        split(regexp_replace({path}, r'/\.\.?\z', '$0/'), '/'),
+    """Apply the ``.`` and ``..`` segments of an absolute path; ``..`` stops at the root.
+
+    Each segment copies those before it, so a path without any dot segment is left in one piece.
+    """
+    closed = rf"regexp_replace({path}, r'/\.\.?\z', '$0/')"
+    segments = let(
+        "whole", closed, r"split(whole, '/', IF(whole RLIKE r'(?:\A|/)\.\.?(?:/|\z)', -1, 1))"
+    )
+    return f"""aggregate(
+        {segments},
         CAST(array() AS ARRAY<STRING>),
         (kept, segment) -> CASE segment
             WHEN '.' THEN kept
