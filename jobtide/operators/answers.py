@@ -147,7 +147,11 @@ def _leading_values(asked: DataFrame, matches: DataFrame, ads: DataFrame) -> Dat
 
 
 def _nearest(
-    asked: DataFrame, matches: DataFrame, vectors: DataFrame, index: WordIndex | None, scratch: Folder
+    asked: DataFrame,
+    matches: DataFrame,
+    vectors: DataFrame,
+    index: WordIndex | None,
+    scratch: Folder,
 ) -> DataFrame:
     filtered = asked.where(has_filter(asked)).select("question_id", "search_id")
     candidates = lookup(matches, filtered, "search_id")

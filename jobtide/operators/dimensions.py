@@ -18,7 +18,7 @@ _LOCATION_ID = rf"sha2(concat_ws('\n', {', '.join(PLACE_LEVELS)}), 256)"
 
 
 def most_recent(field: str) -> str:
-    """An aggregate: ``field`` of the most recently seen ad that has one, or the first such by id."""
+    """An aggregate: ``field`` of the most recently seen ad that has one; ties go by id."""
     recency = "struct(-unix_micros(last_seen_at), source_job_id)"
     return f"min_by({field}, {recency}) FILTER (WHERE {field} IS NOT NULL)"
 

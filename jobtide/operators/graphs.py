@@ -86,9 +86,9 @@ def connected_components(edges: DataFrame, scratch: Folder | None = None) -> Dat
     """For a two-column table of edges, each ``node`` and its ``component``, named by some member.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020) in DataFrame functions only.
-    Every pass merges nodes into nearby leaders, chosen by a fresh hash. A star collapses at once and
-    any other graph shrinks by a constant factor on average. Each pass is written to ``scratch``,
-    which the result reads. Loops and edges with a null end are ignored.
+    Every pass merges nodes into nearby leaders, chosen by a fresh hash. A star collapses at once
+    and any other graph shrinks by a constant factor on average. Each pass is written to
+    ``scratch``, which the result reads. Loops and edges with a null end are ignored.
     """
     edges = materialize(_simplified(edges), scratch)
     merges = []

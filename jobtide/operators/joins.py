@@ -149,7 +149,9 @@ class BatchScope:
             keys = batch.select(key).distinct()
             return lambda table: table.join(keys, key, "left_semi")
         hashes = F.broadcast(batch.dropna(subset=key).selectExpr(f"xxhash64({key}) AS _batch_key"))
-        return lambda table: table.join(hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi")
+        return lambda table: table.join(
+            hashes, F.expr(f"xxhash64({key}) = _batch_key"), "left_semi"
+        )
 
     def fetch(self, parts: Sequence[DataFrame], wanted: DataFrame, key: str) -> DataFrame:
         """Join the ``parts`` of a table of wide rows with a few numbers for each ``wanted`` key.
@@ -160,7 +162,9 @@ class BatchScope:
         def from_part(part: DataFrame) -> DataFrame:
             # A part with few buckets should not be sent the keys of all the others.
             ends = (part.select(end(key)).scalar() for end in (F.min, F.max))
-            return (wanted.where(F.col(key).between(*ends)) if parts[1:] else wanted).join(part, key)
+            return (
+                wanted.where(F.col(key).between(*ends)) if parts[1:] else wanted
+            ).join(part, key)
 
         if not self.is_small(wanted):
             return reduce(DataFrame.union, map(from_part, parts))
@@ -177,7 +181,9 @@ class BatchScope:
 
     def _listed(self, batch: DataFrame, key: str) -> str | None:
         """The batch's integer or text keys as a condition, if they are few and short enough."""
-        most = min(setting(batch.sparkSession, PUSHED_KEYS), self.stored_rows // _ROWS_PER_PUSHED_KEY)
+        most = min(
+            setting(batch.sparkSession, PUSHED_KEYS), self.stored_rows // _ROWS_PER_PUSHED_KEY
+        )
         if not 0 < self.row_count <= most:
             return None
         text = f"string({key})"
@@ -226,9 +232,10 @@ def join_on_anchor(
 def in_tiles(
     queries: DataFrame, rows: DataFrame, cell: list[str], scratch: Folder | None = None
 ) -> PandasCogroupedOps:
-    """Group both sides into tiles of bounded size, in which a query meets each row of its cell once.
+    """Group both sides into bounded tiles, in which a query meets each row of its cell once.
 
-    A side is cut by a hash of its first column, which should identify its rows. Both are read twice.
+    A side is cut by a hash of its first column, which should identify its rows. Both are read
+    twice.
     """
     tile_rows = min(_MAX_TILE_ROWS, setting(rows.sparkSession, SLICE_ROWS))
     # One row for each cell that both sides have.

@@ -75,7 +75,9 @@ def masked_open_ads(ads: DataFrame, catalog: DataFrame, scratch: Folder) -> Data
         scratch,
     )
     names = masked.groupBy("employer_digest").agg(*named(latest=most_recent("own")))
-    named_ads = Measured(names, scratch).lookup(masked.where("active_status"), "employer_digest", "left")
+    named_ads = Measured(names, scratch).lookup(
+        masked.where("active_status"), "employer_digest", "left"
+    )
     total = F.expr("redaction_count + coalesce(latest.redactions, 0)")
     return named_ads.withColumns({"employer": F.col("latest.name"), "redaction_count": total})
 

@@ -1,8 +1,8 @@
 """Finding which of many literal patterns each text contains, however short they are.
 
-A set of patterns that is measured to fit becomes one automaton (Aho and Corasick, 1975), which reads
-each text once, so the work is the text's length plus its matches. A larger set meets the texts in an
-equi-join on each pattern's first few characters.
+A set of patterns that is measured to fit becomes one automaton (Aho and Corasick, 1975), which
+reads each text once, so the work is the text's length plus its matches. A larger set meets the
+texts in an equi-join on each pattern's first few characters.
 """
 
 import ahocorasick
@@ -59,7 +59,9 @@ class PatternSet:
         return rows.withColumn(name, labels_in.asNondeterministic()(F.expr(text)))
 
     def _joined(self, texts: DataFrame, key: str) -> DataFrame:
-        filed = self._patterns.distinct().withColumn("anchor", F.left("pattern", F.lit(_ANCHOR_CHARACTERS)))
+        filed = self._patterns.distinct().withColumn(
+            "anchor", F.left("pattern", F.lit(_ANCHOR_CHARACTERS))
+        )
         lengths = filed.select(F.collect_set(F.length("anchor"))).first()[0]
         fragments = " || ".join(f"regexp_extract_all(text, '(?s)(?=(.{{{n}}})).')" for n in lengths)
         return (

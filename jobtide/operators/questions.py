@@ -2,9 +2,9 @@
 
 The names that ads and catalogue know are found by an equi-join, so there may be any number of them.
 The text is then cut at cue words such as "at" or "asking for", though never inside a known name.
-A cue says which filter its clause sets, unless it is vague and the clause is a known name of another
-kind. So an unknown name still becomes a filter. What is left decides the kind of question, and may
-name further things in passing.
+A cue says which filter its clause sets, unless it is vague and the clause is a known name of
+another kind. So an unknown name still becomes a filter. What is left decides the kind of question,
+and may name further things in passing.
 """
 
 from functools import reduce
@@ -33,17 +33,15 @@ FILTER_COLUMNS = (
 )
 PARSED_COLUMNS = ("question_kind", "group_by", "top_n", *FILTER_COLUMNS)
 
-IS_SUPPORTED = f"""nvl(
-    question_kind IN ('count', 'similar') OR question_kind = 'top' AND group_by IN ({literals(FACTS)}),
-    false
-)"""
+_IS_RANKING = f"question_kind = 'top' AND group_by IN ({literals(FACTS)})"
+IS_SUPPORTED = f"nvl(question_kind IN ('count', 'similar') OR {_IS_RANKING}, false)"
 
 # Words that shape a question without saying what it is about.
 FRAME_WORDS = (
-    "a about ad ads advertisements among an and any appear are asking at be can closest common deal "
-    "do does for friendly from has have how id in is job jobs level many mention most name of on "
-    "open openings or positions requested roles suitable that the their there to top using vacancies "
-    "what when where which who will with within work worked"
+    "a about ad ads advertisements among an and any appear are asking at be can closest common "
+    "deal do does for friendly from has have how id in is job jobs level many mention most name of "
+    "on open openings or positions requested roles suitable that the their there to top using "
+    "vacancies what when where which who will with within work worked"
 ).split()
 
 # How a question may name the ads, and each fact that they can be grouped by.
@@ -57,7 +55,7 @@ _FACT_NOUNS = {
     "skills": "skills?|technologies|tools",
 }
 
-# The words that open a clause, by the filter that it sets. The vague ones need a known name.
+# The words that open a clause, by the filter that it sets. A known name overrules a vague one.
 _CUES = {
     "source_job_id": "with (?:the )?id",
     "keyword": "(?:that |which )?mention(?:s|ing)?",
@@ -76,7 +74,8 @@ _LIKENESS = "(?:closest|nearest|similar) to|most like|deals? with"
 _AMOUNT = r"(?:top|name|list|first|which|the) (\d+)"
 
 _ANY_CUE = "|".join(_CUES.values())
-_CLAUSE_END = rf" (?:{_ANY_CUE}|are|is|ha(?:s|ve)|will|do|does|and (?:{_ANY_CUE}))\b|[?!.,]*$|[?!.,] "
+_VERBS = "are|is|has|have|will|do|does"
+_CLAUSE_END = rf" (?:(?:and )?(?:{_ANY_CUE})|{_VERBS})\b|[?!.,]*$|[?!.,] "
 _CLAUSE = rf"(?i) ({_ANY_CUE}) (.+?)(?={_CLAUSE_END})"
 
 # Stands for the spaces inside a known name, so that no clause begins or ends there.
@@ -85,13 +84,13 @@ _GLUE = "\N{NO-BREAK SPACE}"
 
 def known_names(ads: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each ``name``, with its ``aliases``, by the ``filter`` that would select by it."""
-    labels = (f"('{kind}', {literal(x)})" for kind, rules in LABEL_RULES.items() for x in rules.rules)
+    labels = (
+        f"('{kind}', {literal(x)})" for kind, rules in LABEL_RULES.items() for x in rules.rules
+    )
     places = f"array_remove(locations.municipality, '{UNKNOWN_PLACE}')"
     names = [
-        ads.selectExpr("'employer' AS filter", "employer_name AS name", f"{places} AS places")
-        .selectExpr("inline(array((filter, name)) || transform(places, p -> ('municipality' AS filter, p AS name)))")
-        .dropna()
-        .distinct(),
+        ads.selectExpr("'employer' AS filter", "employer_name AS name").dropna().distinct(),
+        ads.selectExpr("'municipality'", f"explode({places})").distinct(),
         ads.sparkSession.sql(f"VALUES {', '.join(labels)}"),
     ]
     skills = catalog.selectExpr("'skill' AS filter", "canonical_skill_name AS name", "aliases")
@@ -113,7 +112,7 @@ def interpret_wording(texts: DataFrame, names: DataFrame) -> DataFrame:
         .select("*", *named(asked=rf"regexp_replace(glued, r'(?i) (?:{_LIKENESS})\b.*', '')"))
         .select("*", *named(rest=f"regexp_replace(asked, r'{_CLAUSE}', '')", clauses=_clauses()))
         .select("*", *named(passing=f"filter(mentions, m -> {is_named})"))
-        .select("*", *named(plain=fold_case(_each_replaced("passing", "rest", "' '"))))
+        .select("*", *named(plain=fold_case(_without("rest", "passing"))))
         .select("*", *named(fact=_fact(), **{name: _filter(name) for name in FILTER_COLUMNS}))
         .select("*", *named(question_kind=_kind()))
     )
@@ -123,14 +122,19 @@ def interpret_wording(texts: DataFrame, names: DataFrame) -> DataFrame:
         "question_kind",
         "IF(question_kind = 'top', fact, NULL) AS group_by",
         f"IF(question_kind = 'top', {amount}, NULL) AS top_n",
-        *(f"IF(question_kind = '{UNSUPPORTED}', NULL, {name}) AS {name}" for name in FILTER_COLUMNS),
+        *(
+            f"IF(question_kind = '{UNSUPPORTED}', NULL, {name}) AS {name}"
+            for name in FILTER_COLUMNS
+        ),
         f"{_unexplained()} AS unexplained",
     )
 
 
 def measure_agreement(interpreted: DataFrame, parsed: DataFrame) -> DataFrame:
     """One row: how many ``parsed`` questions were read as their columns say, or rightly refused."""
-    alike = " AND ".join(f"lower(string(given.{c})) <=> lower(string(read.{c}))" for c in PARSED_COLUMNS)
+    alike = " AND ".join(
+        f"lower(string(given.{c})) <=> lower(string(read.{c}))" for c in PARSED_COLUMNS
+    )
     given = parsed.select("*", *named(is_supported=IS_SUPPORTED)).alias("given")
     agrees = f"IF(is_supported, {alike}, read.question_kind = '{UNSUPPORTED}')"
     return given.join(interpreted.alias("read"), "question_text").agg(
@@ -145,9 +149,12 @@ def measure_agreement(interpreted: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def _mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """The known names in each text as it spells them, the longest first."""
-    wording = texts.selectExpr("question_text AS source_job_id", f"{clean('question_text')} AS title")
+    wording = texts.selectExpr(
+        "question_text AS source_job_id", f"{clean('question_text')} AS title"
+    )
     catalog = names.selectExpr("filter AS skill_id", "name AS canonical_skill_name", "aliases")
-    pattern = rf"concat(r'(?<![{TERM_CHARACTERS}{_GLUE}])\Q', spelled, r'\E(?![{TERM_CHARACTERS}{_GLUE}])')"
+    inside = f"[{TERM_CHARACTERS}{_GLUE}]"
+    pattern = rf"concat(r'(?<!{inside})\Q', replace(spelled, r'\E', r'\E\\E\Q'), r'\E(?!{inside})')"
     mention = """struct(
         -length(spelled), extraction_method = 'alias' AS is_alias,
         IF(skill_id IN ('employer', 'municipality'), evidence_text, canonical_skill_name) AS value,
@@ -165,8 +172,8 @@ def _glued(text: str) -> str:
     return f"aggregate(mentions, nvl({text}, ''), (t, m) -> replace(t, m.evidence_text, m.spelled))"
 
 
-def _each_replaced(mentions: str, text: str, replacement: str) -> str:
-    return f"aggregate({mentions}, {text}, (t, m) -> regexp_replace(t, m.pattern, {replacement}))"
+def _without(text: str, mentions: str) -> str:
+    return f"aggregate({mentions}, {text}, (t, m) -> regexp_replace(t, m.pattern, ' '))"
 
 
 def _clauses() -> str:
@@ -186,7 +193,9 @@ def _clauses() -> str:
 
 def _filter(name: str) -> str:
     """From a clause, or else a name in passing, or else the keywords by which ads are labelled."""
-    sources = [f"get(filter({x}, m -> m.filter = '{name}'), 0).value" for x in ("clauses", "passing")]
+    sources = [
+        f"get(filter({x}, m -> m.filter = '{name}'), 0).value" for x in ("clauses", "passing")
+    ]
     if rules := LABEL_RULES.get(name):
         sources.append(f"nullif({rules.label('plain')}, {literal(rules.fallback)})")
     return f"coalesce({', '.join(sources)})"
@@ -195,7 +204,9 @@ def _filter(name: str) -> str:
 def _fact() -> str:
     """What the first noun of the question names, if that is a fact and not the ads themselves."""
     noun = rf"regexp_extract(plain, r'(?<!-)\b({'|'.join([*_FACT_NOUNS.values(), _AD_NOUNS])})\b')"
-    return first_match({fact: f"{noun} RLIKE '^(?:{nouns})$'" for fact, nouns in _FACT_NOUNS.items()})
+    return first_match(
+        {fact: f"{noun} RLIKE '^(?:{nouns})$'" for fact, nouns in _FACT_NOUNS.items()}
+    )
 
 
 def _kind() -> str:

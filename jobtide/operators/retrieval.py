@@ -74,7 +74,9 @@ def hybrid_evidence(
     """
     alike = _similarities(questions, ads, matches, replace(rule, k=_EVERY_AD))
     alike = alike.where(F.col("similarity") >= rule.min_similarity)
-    evidence = fuse_rankings(index.score(questions, matches, scratch=scratch), alike, rule.k, scratch)
+    evidence = fuse_rankings(
+        index.score(questions, matches, scratch=scratch), alike, rule.k, scratch
+    )
     return _for_every_question(questions, evidence, *SCORES, "fused_score")
 
 

@@ -1,10 +1,10 @@
 """Saved searches over advertisements.
 
 Testing every search against every ad would not scale. Instead each search becomes a list of the
-conditions that it needs, such as ``keyword:java``, and one pass over the ads lists the conditions that
-each meets. The ads that meet each are counted, every search is filed under its rarest, and an
-equi-join pairs the two. So a search costs no more than its most selective filter lets through, and no
-text is shuffled or read twice.
+conditions that it needs, such as ``keyword:java``, and one pass over the ads lists the conditions
+that each meets. The ads that meet each are counted, every search is filed under its rarest, and an
+equi-join pairs the two. So a search costs no more than its most selective filter lets through, and
+no text is shuffled or read twice.
 """
 
 from pyspark.sql import DataFrame
@@ -108,7 +108,7 @@ class SavedSearches:
     def candidates(
         self, ads: DataFrame, columns: tuple[str, ...], scratch: Folder | None = None
     ) -> DataFrame:
-        """The pairs that meet a search's rarest condition, with the ``others`` and what is ``met``."""
+        """Each search and ad that meets its rarest condition, with the ``others`` to test."""
         met = f"""array_compact(array(
             {_ANY_AD}, 'source_job_id:' || source_job_id, 'employer:' || _employer,
             'role_family:' || _role_family, 'experience_level:' || _level,
@@ -133,7 +133,9 @@ def _needs(searches: DataFrame) -> DataFrame:
     labels = literals(label.lower() for label in LABEL_RULES["working_language"].labels)
     accepted = f"filter(array({labels}), label -> contains(label, wanted.working_language))"
     values = {name: f"wanted.{name}" for name in FILTERS} | {"working_language": "label"}
-    needs = "array_compact(array({}))".format(", ".join(f"'{k}:' || {v}" for k, v in values.items()))
+    needs = "array_compact(array({}))".format(
+        ", ".join(f"'{k}:' || {v}" for k, v in values.items())
+    )
     return searches.selectExpr(
         "*", f"explode(nvl2(wanted.working_language, {accepted}, array(NULL))) AS label"
     ).select("question_id", *named(needs=f"IF(size({needs}) > 0, {needs}, array({_ANY_AD}))"))

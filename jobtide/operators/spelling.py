@@ -1,8 +1,8 @@
 """Finding all nearly equal names without comparing all names, by a prefix filter.
 
 A name is the set of its three-character grams, and one edit spoils at most three of them. So if
-every name's grams are ordered alike, rarest first, two similar names have some of their first few in
-common (Chaudhuri, Ganti and Kaushik, 2006). Here each name is filed under every three of those
+every name's grams are ordered alike, rarest first, two similar names have some of their first few
+in common (Chaudhuri, Ganti and Kaushik, 2006). Here each name is filed under every three of those
 (Wang and others, 2016), which few unrelated names share even where all are made of the same
 syllables. Words such as a legal form are common, so they bring no names together.
 """
@@ -81,11 +81,13 @@ def similar_pairs(names: DataFrame, tolerance: Tolerance, scratch: Folder) -> Da
 
 def candidate_pairs(names: DataFrame, tolerance: Tolerance, scratch: Folder) -> DataFrame:
     """The pairs that pass the filter, once for each signature that they share."""
+
+    def signature(places: tuple[int, ...]) -> str:
+        grams = ", ".join(f"prefix[{place}]" for place in places)
+        return f"IF(size(prefix) > {places[-1]}, xxhash64({grams}), NULL)"
+
     longest = _GRAM * tolerance.max_edits + _GRAMS_PER_SIGNATURE
-    signatures = ", ".join(
-        f"IF(size(prefix) > {places[-1]}, xxhash64({', '.join(f'prefix[{p}]' for p in places)}), NULL)"
-        for places in combinations(range(longest), _GRAMS_PER_SIGNATURE)
-    )
+    signatures = ", ".join(map(signature, combinations(range(longest), _GRAMS_PER_SIGNATURE)))
     prefixes = materialize(_prefixes(names, tolerance, scratch), scratch)
     filed = prefixes.selectExpr("name", f"explode_outer(array({signatures})) AS signature").dropna()
     pairs = salted_join(filed, filed.toDF("other", "signature").hint("merge"), "signature", "inner")
@@ -93,7 +95,7 @@ def candidate_pairs(names: DataFrame, tolerance: Tolerance, scratch: Folder) ->
 
 
 def _prefixes(names: DataFrame, tolerance: Tolerance, scratch: Folder) -> DataFrame:
-    """The rarest grams of each name that can be similar to any. A repeated gram counts each time."""
+    """The rarest grams of each name that can be similar to any. Repeated grams all count."""
     edits, padding = tolerance.edits_possible("length(name)"), f"space({_GRAM - 1})"
     grams = f"regexp_extract_all({padding} || name || {padding}, '(?s)(?=(.{{{_GRAM}}})).')"
     grams = names.where(f"{edits} > 0").selectExpr("name", f"explode({grams}) AS gram")

@@ -108,7 +108,9 @@ class ClusteredAds:
         leaders = pa.table({"cell": np.arange(len(vectors)), "leader": vectors})
         tables.replace(INDEX_LEADERS, tables.spark.createDataFrame(leaders))
         order = ("cell", "source_job_id")
-        tables.replace(INDEXED_ADS, self.ads.repartitionByRange(*order).sortWithinPartitions(*order))
+        tables.replace(
+            INDEXED_ADS, self.ads.repartitionByRange(*order).sortWithinPartitions(*order)
+        )
         tables.position[_PROBES] = self.probes
 
     def search(self, questions: DataFrame, rule: EvidenceRule = DEFAULT_RULE) -> DataFrame:
@@ -134,7 +136,7 @@ class ClusteredAds:
 
 
 class _TwoLevels:
-    """Leaders grouped under a few of their own, so that an ad is compared with only some of them."""
+    """Leaders grouped under a few of their own, so that an ad meets only some of them."""
 
     def __init__(self, leaders: np.ndarray):
         self._leaders = leaders
@@ -153,7 +155,9 @@ class _TwoLevels:
             nearest = members[_nearest(units[rows], self._leaders[members])]
             similarity = (units[rows] * self._leaders[nearest]).sum(axis=1)
             is_better = similarity > best[rows]
-            cells[rows[is_better]], best[rows[is_better]] = nearest[is_better], similarity[is_better]
+            cells[
+                rows[is_better]
+            ], best[rows[is_better]] = nearest[is_better], similarity[is_better]
         return cells
 
 

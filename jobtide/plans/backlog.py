@@ -1,8 +1,9 @@
 """What a store has yet to take from a place in which files keep landing.
 
-A file is known by its path, size and time. The batch that finishes a file commits that fact together
-with its rows, so a run reads only new or rewritten files, however old their rows are and whichever
-others have expired. Files must appear whole; until then, start their name with a dot or ``_``.
+A file is known by its path, size and time. The batch that finishes a file commits that fact
+together with its rows, so a run reads only new or rewritten files, however old their rows are and
+whichever others have expired. Files must appear whole; until then, start their name with a dot or
+``_``.
 """
 
 import posixpath
@@ -83,7 +84,9 @@ class Backlog:
             f"{folder}/{{{','.join(name for _, name in files)}}}"
             for folder, files in groupby(paths, key=lambda path: path[0])
         )
-        streams = (self._table.stream(self._spark, p, self._format, **self._options) for p in patterns)
+        streams = (
+            self._table.stream(self._spark, p, self._format, **self._options) for p in patterns
+        )
         return reduce(DataFrame.unionByName, streams)
 
     def batches(self, tables: Snapshot, count: int) -> list[tuple[Column, int | None]]:

@@ -9,8 +9,8 @@ they keep these records, none of which holds any body or payload:
 - ``request_outcomes``: the decision on each state request.
 - ``quarantine``: every rejected page, delivery and state request, once, with its reason.
 
-Input whose sequence number is in its journal is a repeat, and is passed over. Only input from behind
-the highest number so far has to be looked up there.
+Input whose sequence number is in its journal is a repeat, and is passed over. Only input from
+behind the highest number so far has to be looked up there.
 """
 
 from collections.abc import Callable
@@ -78,8 +78,8 @@ class Handled(NamedTuple):
     ) -> tuple[DataFrame, DataFrame]:
         """Write minimised input to ``scratch``, and return all of it and what is no repeat."""
         mark = f"highest in {self.journal}"
-        highest = tables.position.get(mark)
-        behind = f"IF({self.sequence} <= {'NULL' if highest is None else highest}, {self.sequence}, NULL)"
+        highest = tables.position.get(mark, "NULL")
+        behind = f"IF({self.sequence} <= {highest}, {self.sequence}, NULL)"
         seen = Tally(
             unplaced=f"count_if({self.sequence} IS NULL)",
             highest=f"max({self.sequence})",
@@ -96,7 +96,9 @@ class Handled(NamedTuple):
             return rows, rows
         in_range = F.col(self.sequence).between(seen["first"], seen["last"])
         scope = BatchScope(seen["behind"], stored_rows=tables.rows_written(self.journal))
-        known = scope.narrow(self.numbers(tables).where(in_range), rows.where(in_range), self.sequence)
+        known = scope.narrow(
+            self.numbers(tables).where(in_range), rows.where(in_range), self.sequence
+        )
         return rows, materialize(rows.join(known, self.sequence, "left_anti"), scratch)
 
 
@@ -266,7 +268,9 @@ def _undecided(
     if measured.first > highest:
         return requests
     in_range = F.col("request_seq").between(measured.first, measured.last)
-    return requests.join(tables.read(REQUEST_OUTCOMES).where(in_range), requests.columns, "left_anti")
+    return requests.join(
+        tables.read(REQUEST_OUTCOMES).where(in_range), requests.columns, "left_anti"
+    )
 
 
 def _incumbents(tables: Snapshot, batch: DataFrame, scope: BatchScope) -> DataFrame:
@@ -334,7 +338,9 @@ def _rows_from_log(
         if wanted * _BUCKETING_PAYOFF > total:
             tables.bucket(FEED_EVENTS.name)
     parts = [part.where(is_in_range("event_id")) for part in tables.parts(FEED_EVENTS.name)]
-    return current_state.rows_from_pointers(pointers.where(is_in_range("latest_event_id")), parts, scope)
+    return current_state.rows_from_pointers(
+        pointers.where(is_in_range("latest_event_id")), parts, scope
+    )
 
 
 def _append_events(

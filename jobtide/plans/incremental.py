@@ -67,7 +67,9 @@ def landing_run(
         feeds = _count_by_feed(found, stored, tables.read(FEED_PROGRESS.name), "pages_repeated")
         tables.position[LANDING_RUNS] = tables.position.get(LANDING_RUNS, 0) + 1
         number = F.lit(tables.position[LANDING_RUNS]).alias("run_number")
-        totals = {name: f"{n}L" for name, n in {"files_taken": len(backlog), **stored.counts}.items()}
+        totals = {
+            name: f"{n}L" for name, n in {"files_taken": len(backlog), **stored.counts}.items()
+        }
         run = store.spark.range(1).select(number, *named(completed_at="now()", **totals))
         return run_concurrently(
             store.spark,

@@ -71,7 +71,7 @@ def evaluate_rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def discover_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Likely technical skills that ``known_skills`` lacks, each with an ad and its spelling there."""
+    """Likely technical skills that ``known_skills`` lacks, with confidence and evidence."""
     ads = read_ads(spark, data_dir, "title", "description")
     found = discovery.discover_skill_terms(ads, KNOWN_SKILLS.read(spark, data_dir))
     return found.where("verdict = 'propose'").selectExpr(

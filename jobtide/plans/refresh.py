@@ -90,7 +90,9 @@ def _committed_stages(tables: Snapshot, data_dir: str) -> tuple[int, dict]:
 
 
 def _ingest(tables: Transaction, data_dir: str) -> dict[str, int]:
-    stored = take_backlog(tables, Backlog.of_table(tables, FEED_PAGES, data_dir, PAGES), store_pages)
+    stored = take_backlog(
+        tables, Backlog.of_table(tables, FEED_PAGES, data_dir, PAGES), store_pages
+    )
     return {name: stored.counts[name] if stored else 0 for name in _INGEST_COUNTS}
 
 

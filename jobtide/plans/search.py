@@ -133,7 +133,9 @@ def interpret_market_questions(
     parsed, catalog = MARKET_QUESTIONS.read(spark, data_dir), SKILL_CATALOG.read(spark, data_dir)
     standing = spark.range(1).select(F.posexplode(F.lit(list(EVALUATION_QUESTIONS))))
     standing = standing.selectExpr(
-        "bigint(pos) AS question_id", "col AS question_text", "CAST(NULL AS ARRAY<FLOAT>) AS embedding"
+        "bigint(pos) AS question_id",
+        "col AS question_text",
+        "CAST(NULL AS ARRAY<FLOAT>) AS embedding",
     )
     texts = parsed.select("question_text").union(standing.select("question_text"))
     with (

@@ -108,8 +108,10 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
 
 
 def labelled_ads(current: DataFrame) -> DataFrame:
-    """The rows of the staging table: typed and labelled ads, with the event that each was read from."""
-    return with_rule_labels(staging.stage_job_ads(current, "locations", "categories", "latest_event_id"))
+    """The staging table: typed and labelled ads, with the event that each was read from."""
+    return with_rule_labels(
+        staging.stage_job_ads(current, "locations", "categories", "latest_event_id")
+    )
 
 
 def check_warehouse(tables: Snapshot) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Only their payloads are parsed, and only their rows are replaced in the staging table, the bridges
 and the fact table. Counts are carried: what the ads added before is withdrawn and what they add now
-is put in. An employer's name cannot be withdrawn that way, so the employers concerned are worked out
-again from their staged ads, and a new name is passed on to their other facts.
+is put in. An employer's name cannot be withdrawn that way, so the employers concerned are worked
+out again from their staged ads, and a new name is passed on to their other facts.
 """
 
 from collections.abc import Callable, Sequence
@@ -48,7 +48,9 @@ def refresh_warehouse_incrementally(
     store = TableStore(spark, output_dir).starting_from(data_dir, FEED_EVENTS, CURRENT_ADS)
     if FACT_TABLE not in store.snapshot().table_names:
         with store.transaction() as tables:
-            write_warehouse(tables, tables.read(CURRENT_ADS.name), SKILL_CATALOG.read(spark, data_dir))
+            write_warehouse(
+                tables, tables.read(CURRENT_ADS.name), SKILL_CATALOG.read(spark, data_dir)
+            )
     requests = Backlog.of_table(store.snapshot(), STATE_REQUESTS, data_dir, batches.REQUESTS)
     for in_range, end in requests.batches(store.snapshot(), batch_count):
         with store.transaction() as tables:
@@ -110,7 +112,9 @@ def _carry_changes(tables: Transaction, ads: _Keys, labelled: DataFrame, scratch
         partial(ads.replace, tables, STAGED_TABLE, labelled),
     )
 
-    def carried(name: str, count: Callable, columns: Sequence[str], *slices: DataFrame) -> DataFrame:
+    def carried(
+        name: str, count: Callable, columns: Sequence[str], *slices: DataFrame
+    ) -> DataFrame:
         return _carry_counts(tables.read(name), *map(count, slices or (before, after)), columns)
 
     locations = carried("dim_locations", dimensions.dim_locations, ["ad_count", "open_ad_count"])
@@ -121,7 +125,11 @@ def _carry_changes(tables: Transaction, ads: _Keys, labelled: DataFrame, scratch
         partial(ads.replace, tables, "ad_locations", dimensions.ad_locations(after)),
         partial(ads.replace, tables, "ad_occupations", dimensions.ad_occupations(after)),
         partial(tables.replace, "dim_locations", locations.where("ad_count > 0")),
-        partial(tables.replace, "mart_role_location_summary", summary.where("ad_count > 0 OR grain = 'total'")),
+        partial(
+            tables.replace,
+            "mart_role_location_summary",
+            summary.where("ad_count > 0 OR grain = 'total'"),
+        ),
     )
 
     facts = materialize(marts.fact_job_ads(after, employers, skills), scratch)
@@ -141,7 +149,11 @@ def _carry_changes(tables: Transaction, ads: _Keys, labelled: DataFrame, scratch
     at_once(
         partial(_refresh_facts, tables, ads, facts, renamed, scratch),
         refresh_skill_demand,
-        partial(tables.replace, "mart_language_accessibility", demand.with_english_share(languages.where("ad_count > 0"))),
+        partial(
+            tables.replace,
+            "mart_language_accessibility",
+            demand.with_english_share(languages.where("ad_count > 0")),
+        ),
     )
 
 
@@ -164,9 +176,15 @@ def _refresh_employers(
 ) -> tuple[DataFrame, DataFrame]:
     """The new rows of the employers that the ads had or have, and those of them with a new name."""
     keys = _Keys(versions.select(*named(employer_key=dimensions.EMPLOYER_KEY)), scratch)
-    earlier = tables.read("dim_employers", keys.only).selectExpr("employer_key", "employer_name AS was")
-    their_ads = keys.only(tables.read(STAGED_TABLE).select("*", *named(employer_key=dimensions.EMPLOYER_KEY)))
-    employers = keys.replace(tables, "dim_employers", dimensions.dim_employers(their_ads.drop("employer_key")))
+    earlier = tables.read("dim_employers", keys.only).selectExpr(
+        "employer_key", "employer_name AS was"
+    )
+    their_ads = keys.only(
+        tables.read(STAGED_TABLE).select("*", *named(employer_key=dimensions.EMPLOYER_KEY))
+    )
+    employers = keys.replace(
+        tables, "dim_employers", dimensions.dim_employers(their_ads.drop("employer_key"))
+    )
     renamed = employers.join(earlier, "employer_key").where("NOT employer_name <=> was")
     return employers, renamed.selectExpr("employer_key", "employer_name AS employer")
 

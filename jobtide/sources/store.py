@@ -30,14 +30,16 @@ if TYPE_CHECKING:
     from jobtide.sources.tables import Table
 
 # The tables with payloads, and what batches look their rows up by. The first column buckets them.
-_LOOKUP_COLUMNS = {"feed_events": ("event_id", "source_event_id"), "current_ads": ("source_job_id",)}
+_LOOKUP_COLUMNS = {
+    "feed_events": ("event_id", "source_event_id"), "current_ads": ("source_job_id",)
+}
 
 _MAX_BUCKETS = 100_000
 _IS_REMOVAL = "_is_removal"
 
 
 class _Part(NamedTuple):
-    """A folder: relative to the store's root and measured when written, or the URI of one adopted."""
+    """A folder below the store's root, measured when written, or the URI of an adopted one."""
 
     folder: str
     rows: int = 0
@@ -161,7 +163,9 @@ class Transaction(Snapshot):
     def adopt(self, table: "Table", data_dir: str) -> None:
         """Start a table from a data folder or another store, without copying or changing files."""
         source = Snapshot(self.spark, data_dir)
-        given = source._tables.get(table.name, _Stored(table.schema.jsonValue(), [[table.file_name]]))
+        given = source._tables.get(
+            table.name, _Stored(table.schema.jsonValue(), [[table.file_name]])
+        )
 
         def located(part: _Part) -> _Part:
             files = Folder(self.spark, source._path(part))
@@ -191,7 +195,7 @@ class Transaction(Snapshot):
         removed: DataFrame | None = None,
         bucketed_rows: int = 0,
     ) -> DataFrame:
-        """Put ``rows`` in place of all stored rows with their non-null ``key`` or a ``removed`` one.
+        """Put ``rows`` in place of all rows with their non-null ``key``, or with a ``removed`` one.
 
         Only the table's one folder of changes is written anew. When copying that has come to cost
         as much as copying the table would, the table is rewritten instead.
@@ -206,7 +210,9 @@ class Transaction(Snapshot):
         if earlier:
             old, new = (self._scan(name, part, with_removals=True) for part in (earlier, written))
             size = 0 if self._is_small(earlier, written) else earlier.rows + written.rows
-            table.changes = self._write(name, new.unionByName(self._without(name, old, written)), size)
+            table.changes = self._write(
+                name, new.unionByName(self._without(name, old, written)), size
+            )
             table.recopied_bytes += self._bytes_in(earlier)
         if earlier and table.recopied_bytes > self._bytes_in(*table.parts):
             self.compact(name)

@@ -62,14 +62,18 @@ class Table:
         return self.load(spark, self.path(data_dir))
 
     def parts(self, spark: SparkSession, data_dir: str) -> list[DataFrame]:
-        """:meth:`read` for an append-only table, with each bucketed folder of a store on its own."""
+        """:meth:`read` for an append-only table, with each bucketed folder on its own."""
         stored = Snapshot(spark, data_dir)
         if self.name in stored.table_names:
             return stored.parts(self.name)
         return [self.load(spark, self.path(data_dir))]
 
     def load(
-        self, spark: SparkSession, path: str | list[str], file_format: str = "parquet", **options: str
+        self,
+        spark: SparkSession,
+        path: str | list[str],
+        file_format: str = "parquet",
+        **options: str,
     ) -> DataFrame:
         """Scan rows of this table from any location, in Parquet, ORC or JSON lines."""
         return spark.read.load(path, file_format, self.schema, **options)

@@ -1,8 +1,8 @@
 """Running a stream over a table that already exists, to start a new view or to catch up.
 
-The table's new files are streamed from where they lie, one range of the sequence column at a time, so
-no raw row is copied. Each batch commits how far it got. A job that is called again on the same store
-reads no finished file, whether it was stopped or further files have landed.
+The table's new files are streamed from where they lie, one range of the sequence column at a time,
+so no raw row is copied. Each batch commits how far it got. A job that is called again on the same
+store reads no finished file, whether it was stopped or further files have landed.
 """
 
 from functools import partial
@@ -53,7 +53,9 @@ def backfill(
     for in_range, end in backlog.batches(stored, batch_count):
         # Ranges share files, so each is a query of its own; the store says where to resume.
         with scratch_folder(store.spark, "backfill") as offsets:
-            writer = sink.writer(stream.where(in_range), store, partial(backlog.mark_taken, up_to=end))
+            writer = sink.writer(
+                stream.where(in_range), store, partial(backlog.mark_taken, up_to=end)
+            )
             query = writer.trigger(availableNow=True).start(checkpointLocation=offsets.path)
             query.awaitTermination()
 

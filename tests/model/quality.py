@@ -112,7 +112,9 @@ def nested_schema_drift(tables):
 
 def refreshed_facts(tables):
     given = {row["source_job_id"]: row["latest_event_id"] for row in tables["current_ads"]}
-    merged = [dict(zip(ingestion.CURRENT_ROW.split(), r)) for r in ingestion.merge_current_ads(tables)]
+    merged = [
+        dict(zip(ingestion.CURRENT_ROW.split(), r)) for r in ingestion.merge_current_ads(tables)
+    ]
     facts = list(warehouse.build_warehouse(tables | {"current_ads": merged}))
     employers, families = (Counter(fact[column] for fact in facts if fact[-1]) for column in (2, 6))
     for row, fact in zip(merged, facts, strict=True):

@@ -11,13 +11,17 @@ from tests.support import assert_same_rows, frame, tuples
 def test_nested_fields_that_appear_vanish_and_change_type(spark):
     payloads = {
         1: {"employer": {"orgnr": "1"}, "workLocations": [{"city": "A"}], "a.b[": {"\\": [[0]]}},
-        3: {"employer": {"orgnr": 1, "x": {}}, "workLocations": [{"city": [], "y": 1}, {"y": None}]},
+        3: {
+            "employer": {"orgnr": 1, "x": {}}, "workLocations": [{"city": [], "y": 1}, {"y": None}]
+        },
     }
     events = [
         {"ingested_at": datetime(2026, month, 1, tzinfo=UTC), "payload": json.dumps(payload)}
         for month, payload in payloads.items()
     ]
-    march = audits.nested_schema_drift(frame(spark, FEED_EVENTS, events)).where("drift != 'baseline'")
+    march = audits.nested_schema_drift(
+        frame(spark, FEED_EVENTS, events)
+    ).where("drift != 'baseline'")
     assert_same_rows(
         tuples(march.drop("month_start")),
         [

@@ -85,7 +85,9 @@ def test_runs_are_recorded_and_a_failed_one_takes_no_file(store, tmp_path, monke
     assert tuples(incremental.landing_run(store, str(landing))) == []
 
     empty = {table.name: [] for table in INGESTION_TABLES}
-    expected = model.landing_runs(empty, [to_arrow(FEED_PAGES, rows).to_pylist() for rows in landings])
+    expected = model.landing_runs(
+        empty, [to_arrow(FEED_PAGES, rows).to_pylist() for rows in landings]
+    )
     assert_same_rows(tuples(store.read(incremental.LANDING_RUN_FEEDS)), expected)
     runs = store.read(incremental.LANDING_RUNS).select("run_number", "files_taken", "pages_failed")
     assert sorted(tuples(runs)) == [(1, 1, 1), (2, 1, 0), (3, 0, 0)]

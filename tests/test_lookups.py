@@ -76,7 +76,10 @@ def test_a_batch_of_a_thousand_keys_skips_most_key_bytes_of_a_large_log(spark, t
     session = session_with(spark, {"parquet.hadoop.vectored.io.enabled": "false"})
     store, costs = filled_store(session, tmp_path, 1_200_000), {}
     known_event, known_ad = (md5(text).hexdigest() for text in (b"70", b"ad-70"))
-    rows = [delivery(n, md5(b"new %d" % n).hexdigest(), md5(b"%d" % n).hexdigest()) for n in range(2, 1_001)]
+    rows = [
+        delivery(n, md5(b"new %d" % n).hexdigest(), md5(b"%d" % n).hexdigest())
+        for n in range(2, 1_001)
+    ]
     batch = frame(session, DELIVERIES, [delivery(1, known_event, known_ad), *rows])
     for pushed_keys in (0, 10_000):
         session.conf.set(PUSHED_KEYS, pushed_keys)
@@ -89,7 +92,9 @@ def test_a_batch_of_a_thousand_keys_skips_most_key_bytes_of_a_large_log(spark, t
     before, scope = bytes_read(spark), BatchScope(1_000, stored_rows=1_200_000)
     logged = scope.narrow(store.read("feed_events").drop("payload"), batch, "source_event_id")
     assert [event[0] for event in tuples(logged)] == [70]
-    assert bytes_read(spark) - before < column_bytes(tmp_path / "feed_events", "source_event_id") / 3
+    assert bytes_read(spark) - before < column_bytes(
+        tmp_path / "feed_events", "source_event_id"
+    ) / 3
 
 
 @pytest.mark.parametrize("odd_key", ["it's a \\ ${key}\n\0😀", "too long to be listed " * 20])

@@ -28,7 +28,9 @@ def letters(chance, count):
 
 
 def ads_and_searches(spark, texts, filters):
-    rows = [current_ad(str(n), description=t, employer={"name": "Big"}) for n, t in enumerate(texts)]
+    rows = [
+        current_ad(str(n), description=t, employer={"name": "Big"}) for n, t in enumerate(texts)
+    ]
     questions = [{"question_id": number, **wanted} for number, wanted in enumerate(filters)]
     return (
         with_ad_fields(frame(spark, CURRENT_ADS, rows), *SEARCHED_FIELDS),
@@ -52,7 +54,10 @@ def test_fusion_is_exact_with_ties_and_with_winners_from_deep_in_a_ranking(large
     chance, ads = random.Random(0), [f"ad{number}" for number in range(300)]
     rankings = {
         1: ({ad: n for n, ad in enumerate(ads)}, {ad: -n for n, ad in enumerate(ads)}),
-        2: ({ad: chance.randrange(3) + chance.random() / 1e7 for ad in ads}, dict.fromkeys(ads[150:], 1)),
+        2: (
+            {ad: chance.randrange(3) + chance.random() / 1e7 for ad in ads},
+            dict.fromkeys(ads[150:], 1),
+        ),
         3: ({ad: chance.random() for ad in ads[:200]}, {ad: chance.random() for ad in ads[190:]}),
         4: ({}, {"ad7": 0.6}),
     }
@@ -66,10 +71,14 @@ def test_fusion_is_exact_with_ties_and_with_winners_from_deep_in_a_ranking(large
     )
     best = fuse_rankings(*(large_spark.createDataFrame(pa.Table.from_pylist(s)) for s in sides), 5)
     best = best.select("question_id", "evidence_rank", *best.columns[1:-1])
-    assert_same_rows(tuples(best), [(q, *row) for q, both in rankings.items() for row in fused(*both)])
+    assert_same_rows(
+        tuples(best), [(q, *row) for q, both in rankings.items() for row in fused(*both)]
+    )
 
 
-def test_a_stored_word_index_serves_a_question_without_a_vector_and_holds_no_contact(spark, tmp_path):
+def test_a_stored_word_index_serves_a_question_without_a_vector_and_holds_no_contact(
+    spark, tmp_path
+):
     # The phone number is made up for the test.
     texts = {"a": f"Ferries! Write to {MADE_UP_EMAIL} or +99 1234 5678", "b": "Dairies"}
     ads = [current_ad(job_id, description=text) for job_id, text in texts.items()]

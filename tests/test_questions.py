@@ -10,20 +10,28 @@ from jobtide.sources.tables import CURRENT_ADS, SKILL_CATALOG
 from tests.support import current_ad, dicts, frame, read_tables, result_columns
 
 READINGS = {
-    "Which skills are most requested for Data Engineers?": "top; group_by skills; role_family Data Engineering",
+    "Which skills are most requested for Data Engineers?": (
+        "top; group_by skills; role_family Data Engineering"
+    ),
     "Which locations have the most English-friendly AI vacancies?": (
         "top; group_by city; working_language English; role_family Applied AI"
     ),
-    "Which roles appear suitable for graduates?": "top; group_by role_family; experience_level Graduate",
+    "Which roles appear suitable for graduates?": (
+        "top; group_by role_family; experience_level Graduate"
+    ),
     "Top 3 companies in Analytics": "top; group_by employer; top_n 3; role_family Analytics",
-    "How many jobs at Made in Bay Ltd in Nowhere are open?": "count; employer Made in Bay Ltd; municipality Nowhere",
+    "How many jobs at Made in Bay Ltd in Nowhere are open?": (
+        "count; employer Made in Bay Ltd; municipality Nowhere"
+    ),
     "How many  senior zeqpp vacancies are there in English?": (
         "count; working_language English; skill Zeq++; experience_level Senior"
     ),
     "How many Bay ads at Unheard Of are open?": "count; employer Unheard Of; municipality Bay",
     "Are there advertisements that mention Zeq++?": "count; keyword Zeq++",
     "Which vacancies asking for Lumvek BI are closest to work in Bay?": "similar; skill Lumvek BI",
-    "Which cities are most common among vacancies asking for .Orv? Name 2.": "top; group_by city; top_n 2; skill .Orv",
+    "Which cities are most common among vacancies asking for .Orv? Name 2.": (
+        "top; group_by city; top_n 2; skill .Orv"
+    ),
     "Which salaries are most common among vacancies in Bay?": "unsupported",
     "How many vacancies in Bay will there be in ten years?": "unsupported",
     "How many employers are there?": "unsupported",
@@ -32,7 +40,9 @@ READINGS = {
 
 
 def test_kinds_filters_and_names_in_any_order(spark):
-    ad = current_ad("a", employer={"name": "Made in Bay Ltd"}, workLocations=[{"municipality": "Bay"}])
+    ad = current_ad(
+        "a", employer={"name": "Made in Bay Ltd"}, workLocations=[{"municipality": "Bay"}]
+    )
     ads = with_ad_fields(frame(spark, CURRENT_ADS, [ad]), "employer_name", "locations")
     skills = {"Zeq": [], "Zeq++": ["zeqpp"], "Lumvek BI": ["Lumvek"], "Open": []}
     catalog = [{"canonical_skill_name": name, "aliases": more} for name, more in skills.items()]
@@ -47,8 +57,12 @@ def test_kinds_filters_and_names_in_any_order(spark):
     assert readings == READINGS
 
 
-def test_the_sample_questions_are_read_as_parsed_and_the_standing_ones_answered(spark, data_dirs, tmp_path):
-    store, given = TableStore(spark, str(tmp_path)), read_tables(data_dirs["sample"])["market_questions"]
+def test_the_sample_questions_are_read_as_parsed_and_the_standing_ones_answered(
+    spark, data_dirs, tmp_path
+):
+    store, given = TableStore(
+        spark, str(tmp_path)
+    ), read_tables(data_dirs["sample"])["market_questions"]
     result = search.interpret_market_questions(spark, data_dirs["sample"], store.root)
     assert ", ".join(map(" ".join, result.dtypes)) == result_columns()["interpret_market_questions"]
     read = {row.pop("question_text"): row for row in dicts(result)}

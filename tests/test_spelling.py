@@ -24,14 +24,18 @@ def test_every_pair_and_chain_of_brute_force_is_found(spark, tolerance):
     chance, alphabet = random.Random(0), "aaab é😀"
     stems = ["".join(chance.choices(alphabet, k=length)) for length in range(1, 17)] + ["a" * 12]
     names = [mistyped(chance, chance.choice(stems), alphabet) for _ in range(250)]
-    united = spelling.unite_spellings(spark.createDataFrame(pa.table({"name": [*names, None]})), tolerance)
+    united = spelling.unite_spellings(
+        spark.createDataFrame(pa.table({"name": [*names, None]})), tolerance
+    )
     expected = unite_spellings(names, tolerance.max_edits, tolerance.characters_per_edit)
     assert_same_rows(tuples(united), expected)
 
 
 def test_names_of_the_same_syllables_and_legal_form_are_seldom_compared(spark):
     chance, syllables = random.Random(0), "dal dri ska lov mor kvi hez tun vam rak bel gil".split()
-    names = {f"the municipality of {''.join(chance.choices(syllables, k=6))} ltd" for _ in range(3_000)}
+    names = {
+        f"the municipality of {''.join(chance.choices(syllables, k=6))} ltd" for _ in range(3_000)
+    }
     table = spark.createDataFrame(pa.table({"name": sorted(names)}))
     with scratch_folder(spark, "test") as scratch:
         compared = spelling.candidate_pairs(table, Tolerance(), scratch).distinct().count()

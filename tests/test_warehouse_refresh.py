@@ -19,7 +19,9 @@ def ad(job_id, event, title, employer, city, month, status="ACTIVE"):
         "categories": [{"type": "TRADE", "code": city}],
         "published": f"2025-{month:02}-01T12:00:00Z",
     }
-    return current_ad(job_id, status, **fields) | {"latest_event_id": event, "last_seen_at": day(event)}
+    return current_ad(job_id, status, **fields) | {
+        "latest_event_id": event, "last_seen_at": day(event)
+    }
 
 
 UNTOUCHED = [
