@@ -1,8 +1,9 @@
 """Finding benchmark passages in training texts through a positional inverted index.
 
-The index is a Parquet table of postings: each ``term`` with the ``doc`` and ``position`` at which it
-stands. Every task sorts its own documents' postings by term, so building it shuffles nothing and a
-common word burdens no task. It can be kept, and searched for any number of benchmarks.
+The index is a Parquet table of postings: each ``term``, which is the 64-bit hash of a word, with
+the ``doc`` and ``position`` at which it stands. Every task sorts its own documents' postings by
+term, so building it shuffles nothing and a common word burdens no task. It can be kept, and
+searched for any number of benchmarks.
 
 A window of a benchmark item occurs where the lists of all its terms agree, once each is shifted by
 its term's offset in the window. The rarest term proposes places and the second rarest rules most of
@@ -17,17 +18,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
-from jobtide.operators.joins import fits_broadcast, lookup
+from jobtide.operators.joins import fits_broadcast, lookup, salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 
-# ASCII characters other than letters and digits.
-_SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII characters other than letters and digits. Java tests a list of them faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 # Only A-Z is lower-cased. For an ASCII word, the much faster ``lower`` does just that.
-_TERM = """IF(octet_length(word) = length(word), lower(word),
+_TERM = """xxhash64(IF(octet_length(word) = length(word), lower(word),
     translate(word, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-)"""
+))"""
+
+# Sorted numbers are smaller, and much faster to write, as differences than through a dictionary.
+_POSTING_FORMAT = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -84,7 +92,7 @@ class Matches:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Stored postings. The empty term stands after each text's last word and has its ``doc_id``."""
+    """Stored postings. One without a term stands after each text and has its ``doc_id``."""
 
     postings: DataFrame
 
@@ -101,10 +109,15 @@ class PositionalIndex:
         rows = docs.select("doc_id", *named(doc="monotonically_increasing_id()", words=_words()))
         (
             rows.selectExpr("doc_id", "doc", "posexplode(words || array('')) AS (position, word)")
-            .select(*named(term=_TERM), "doc", "position", "doc_id")
-            .withColumn("doc_id", F.expr("IF(term = '', doc_id, NULL)"))
+            .selectExpr(
+                f"IF(word = '', NULL, {_TERM}) AS term",
+                "doc",
+                "position",
+                "IF(word = '', doc_id, NULL) AS doc_id",
+            )
             .sortWithinPartitions("term")
-            .write.parquet(path, compression="zstd")
+            .write.options(**_POSTING_FORMAT)
+            .parquet(path)
         )
         return cls.load(docs.sparkSession, path)
 
@@ -116,7 +129,7 @@ class PositionalIndex:
     @property
     def documents(self) -> DataFrame:
         """The number ``doc``, the ``doc_id`` and the ``n_words`` of every indexed row."""
-        ends = self.postings.where("term = ''")
+        ends = self.postings.where("term IS NULL")
         return ends.selectExpr("doc", "doc_id", "bigint(position) AS n_words")
 
     def search(self, items: DataFrame, window_words: int = 10, slop: int = 0) -> Matches:
@@ -128,16 +141,16 @@ class PositionalIndex:
         """
         results = scratch_folder(items.sparkSession, "matches")
         with scratch_folder(items.sparkSession, "search") as work:
-            windows = materialize(_windows(items, window_words), results)
+            windows = materialize(_windows(items, window_words, work), results)
             terms = materialize(self._terms_by_rarity(windows, work), work)
-            rarest, second, others = (terms.where(f"rarity {t}") for t in ("= 1", "= 2", "> 2"))
+            rarest, second = terms.where("rarity = 1"), terms.where("rarity = least(2, width)")
+            others = terms.where("rarity >= least(3, width)")
             proposed = lookup(self._lists(rarest), rarest, "term").selectExpr(
                 "doc", "position - offset AS start", "window", "width", "0 AS distance"
             )
-            likely = _intersect(proposed, second, self._lists(second), slop, "least(width - 1, 1)")
-            likely = materialize(likely, work)
+            likely = materialize(_intersect(proposed, second, self._lists(second), slop), work)
             lists = _only(self._lists(others), likely, "doc")
-            places = _intersect(likely, others, lists, slop, "greatest(width - 2, 0)")
+            places = _intersect(likely, others, lists, slop).where("found >= width - 2")
             return Matches(self.documents, windows.drop("terms"), materialize(places, results))
 
     def _lists(self, terms: DataFrame) -> DataFrame:
@@ -169,19 +182,22 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10)
 
 
 def _words() -> str:
-    return f"array_remove(split(coalesce(string(text), ''), r'{_SEPARATORS}'), '')"
+    return f"array_remove(split(coalesce(string(text), ''), r'[{_SEPARATORS}]'), '')"
 
 
-def _windows(items: DataFrame, width: int) -> DataFrame:
-    """Every window of every item. Its name, ``window``, is a digest of its ``terms``."""
+def _windows(items: DataFrame, width: int, work: Folder) -> DataFrame:
+    """Every window of every item. Those with the same ``terms`` share their number, ``window``."""
     starts = f"sequence(1, greatest(size(terms) - {width - 1}, 1))"
-    windows = f"transform({starts}, first -> slice(terms, first, {width}))"
-    return (
+    runs = f"transform({starts}, first -> slice(terms, first, {width}))"
+    windows = materialize(
         items.select("item_id", *named(terms=f"transform({_words()}, word -> {_TERM})"))
-        .selectExpr("item_id", f"posexplode({windows}) AS (item_start, terms)")
+        .selectExpr("item_id", f"posexplode({runs}) AS (item_start, terms)")
         .where("size(terms) > 0")
-        .select("*", *named(window="unhex(sha2(array_join(terms, ' '), 256))"))
+        .withColumn("row", F.monotonically_increasing_id()),
+        work,
     )
+    numbers = windows.groupBy("terms").agg(*named(window="min(row)"))
+    return salted_join(windows, numbers, "terms").drop("row")
 
 
 def _only(postings: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -190,19 +206,15 @@ def _only(postings: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return postings.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else postings
 
 
-def _intersect(
-    places: DataFrame, terms: DataFrame, lists: DataFrame, slop: int, needed: str
-) -> DataFrame:
-    """The places at which the ``needed`` number of their window's ``terms`` stand, which is all."""
+def _intersect(places: DataFrame, terms: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
+    """The places at which any of their window's ``terms`` stand, and how many are ``found``."""
     return (
-        lookup(places, terms.select("window", "offset", "term"), "window", "left")
+        lookup(places, terms.select("window", "offset", "term"), "window")
         .selectExpr("*", f"explode(sequence({-slop}, {slop})) AS shift")
-        .withColumn("position", F.expr("start + coalesce(offset, 0) + shift"))
-        .join(lists.withColumn("is_posted", F.lit(True)), ["term", "doc", "position"], "left")
-        .groupBy(*places.columns, "offset")
-        .agg(*named(nearest="min(abs(shift)) FILTER (WHERE is_posted)"))
+        .withColumn("position", F.expr("start + offset + shift"))
+        .join(lists, ["doc", "position", "term"])
+        .groupBy("doc", "start", "window", "width", "distance", "offset")
+        .agg(*named(nearest="min(abs(shift))"))
         .groupBy("doc", "start", "window", "width")
-        .agg(*named(distance="max(greatest(distance, nearest))", found="count(nearest)"))
-        .where(f"found = {needed}")
-        .drop("found")
+        .agg(*named(found="count(*)", distance="max(greatest(distance, nearest))"))
     )
