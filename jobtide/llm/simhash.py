@@ -27,7 +27,7 @@ from jobtide.llm.tasks import (
 )
 from jobtide.llm.tiles import BLOCK_ROWS, Forest, facing_rows, into_tiles, map_tiles
 from jobtide.operators.graphs import connected_components
-from jobtide.operators.joins import salted_join
+from jobtide.operators.joins import Measured, salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 
@@ -98,21 +98,23 @@ def drop_near_duplicates(
     """Keep, with all its columns, one row of each component of :func:`near_duplicates`.
 
     It is the row of the smallest ``doc_id``. Null ids come last, a hash of the text decides among
-    equal ids, and of rows that repeat both id and text any one stays.
+    equal ids, and of rows that repeat both id and text any one stays. Texts are not shuffled if the
+    ids of the rows that go are measured to fit a broadcast.
     """
     identity = F.struct(
         F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
     components = near_duplicates(docs.withColumn("doc_id", identity), shingle_words, max_distance)
-    keepers = components.where("doc_id = component_id").select("doc_id")
-    # With keys of just the same type, merging repeats and joining share one shuffle of the texts.
-    return (
-        docs.withColumn("doc_id", identity.cast(keepers.schema["doc_id"].dataType))
-        .dropDuplicates(["doc_id"])
-        .join(keepers, "doc_id", "left_semi")
-        .withColumn("doc_id", F.col("doc_id.doc_id"))
-        .to(docs.schema.toNullable())
+    verdicts = components.groupBy("doc_id").agg(
+        F.expr("bool_or(doc_id = component_id) AS is_kept"), F.expr("count(*) AS copies")
     )
+    special = Measured(verdicts.where("NOT is_kept OR copies > 1").drop("copies"))
+    keyed = docs.withColumn("doc_id", identity)
+    listed = F.broadcast(special.rows) if special.fits() else special.rows
+    kept, repeated = keyed.join(listed, "doc_id", "left_anti"), listed.where("is_kept")
+    if not special.rows.where("is_kept").isEmpty():
+        kept = kept.union(keyed.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.withColumn("doc_id", F.col("doc_id.doc_id")).to(docs.schema.toNullable())
 
 
 def label_components(
