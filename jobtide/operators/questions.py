@@ -98,7 +98,7 @@ def known_names(ads: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def interpret_wording(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """One row per distinct ``question_text``: the ``PARSED_COLUMNS``, and its ``unexplained`` words.
+    """One row per distinct ``question_text``: the ``PARSED_COLUMNS`` and ``unexplained`` words.
 
     What the wording does not ask is null. A question that is no count, no ranking by a fact of the
     ads and no search for similar ads is ``unsupported``, and all else about it is null.

@@ -140,7 +140,8 @@ def store_events(
     """
     with scratch_folder(tables.spark, "batch") as scratch:
         given, new = _APPENDED.set_aside(tables, event_log.prepare_deliveries(deliveries), scratch)
-        numbered, scope = _number(tables, given if with_repeats else new, scratch)
+        prepared = given if with_repeats else new
+        numbered, scope = _number(tables, prepared, scratch)
         decisions = event_log.classify_deliveries(numbered, tables.read(FEED_EVENTS.name), scope)
         if strict:
             _refuse_any(_delivery_rejects(decisions))
@@ -149,7 +150,7 @@ def store_events(
         _, rejects = run_concurrently(
             tables.spark,
             lambda: _append_events(tables, numbered, journal, scope),
-            lambda: _quarantine(tables, _delivery_rejects(journal)),
+            lambda: _quarantine(tables, _delivery_rejects(journal), prepared is not new),
         )
     return StoredBatch(journal, rejects, counts.values)
 
@@ -195,7 +196,8 @@ def store_split_pages(
     cursors whatever their ``page_seq``.
     """
     split = new if due is None else due
-    stored = _store_prepared(tables, pages.items_of(split), scratch, strict, _page_rejects(split))
+    items, failed = pages.items_of(split), _page_rejects(split)
+    stored = _store_prepared(tables, items, scratch, strict, failed, has_repeats=split is not new)
     progress = advance_progress(tables.read(FEED_PROGRESS.name), split, all_are_new=split is due)
     run_concurrently(
         tables.spark,
@@ -284,6 +286,7 @@ def _store_prepared(
     scratch: Folder,
     strict: bool,
     *other_rejects: DataFrame,
+    has_repeats: bool = False,
     after_events: Callable[[], None] | None = None,
 ) -> StoredBatch:
     def all_rejects(decisions: DataFrame) -> DataFrame:
@@ -312,7 +315,7 @@ def _store_prepared(
     _, rejects = run_concurrently(
         tables.spark,
         write_events_then_state,
-        lambda: _quarantine(tables, failures.of(all_rejects(journal))),
+        lambda: _quarantine(tables, failures.of(all_rejects(journal)), has_repeats),
     )
     return StoredBatch(journal, rejects, failures.values | {k: counts[k] for k in DELIVERY_COUNTS})
 
@@ -358,8 +361,10 @@ def _journal(tables: Transaction, name: str, decisions: DataFrame) -> DataFrame:
     return tables.append(name, decisions.withColumn("batch_no", F.lit(tables.version)))
 
 
-def _quarantine(tables: Transaction, rejects: DataFrame) -> DataFrame:
-    return tables.upsert(QUARANTINE, rejects, _QUARANTINE_KEY)
+def _quarantine(tables: Transaction, rejects: DataFrame, has_repeats: bool = False) -> DataFrame:
+    if has_repeats:
+        return tables.upsert(QUARANTINE, rejects, _QUARANTINE_KEY)
+    return tables.append(QUARANTINE, rejects)
 
 
 def _refuse_any(rejects: DataFrame) -> None:
