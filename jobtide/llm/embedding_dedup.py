@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.expressions import named
 from jobtide.llm.binary_codes import BinaryCoder
 from jobtide.llm.tasks import offsets_of, owners_of, share
-from jobtide.llm.tiles import BLOCK_ROWS, Forest, facing_rows, into_tiles, map_tiles
+from jobtide.llm.tiles import BLOCK_ROWS, Forest, facing_blocks, facing_rows, into_tiles, map_tiles
 from jobtide.operators.graphs import connected_components
 from jobtide.operators.joins import salted_join
 from jobtide.sources.files import Folder
@@ -32,6 +32,9 @@ _DIGEST = f"""IF({_IS_USABLE},
 
 _ROWS_AT_ONCE = 1_000
 
+# A tile with more rows than this is compared as matrices, and not pair by pair.
+_CROWD_ROWS = 64
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -48,7 +51,8 @@ def near_duplicate_vectors(
 
     Vectors that are null, empty or zero, or have a null or non-finite component, link with nothing,
     and neither do vectors of different lengths. Repeated rows link with each other and are all
-    returned. A null id names no component and is never kept. Other columns are ignored.
+    returned. A null id names no component and is never kept. Other columns are ignored, and no rows
+    give no rows.
     """
     with scratch_folder(vectors.sparkSession, "vectors") as work:
         rows = vectors.select("vec_id", "embedding", *named(digest=_DIGEST))
@@ -164,11 +168,33 @@ def _encoded(distinct: DataFrame, threshold: float, recall: float, sample_rows:
 
 def _within_radius(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sketch, radius = batch["sketch"].to_numpy().view(np.uint64), batch["radius"][0].as_py()
-    for left, right in facing_rows(batch):
+    for left, right in facing_rows(batch, _CROWD_ROWS):
         is_near = np.bitwise_count(sketch[left] ^ sketch[right]) <= radius
         yield left[is_near], right[is_near]
 
 
+def _blocks_within_radius(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    sketch, radius = batch["sketch"].to_numpy().view(np.uint64), batch["radius"][0].as_py()
+    for down, across, meets in facing_blocks(batch, _CROWD_ROWS):
+        if meets.any():
+            yield down, across, meets & (
+                np.bitwise_count(sketch[down, None] ^ sketch[across]) <= radius
+            )
+
+
+def _first_met(
+    down: np.ndarray, across: np.ndarray, is_due: np.ndarray, earlier_keys: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Shrink a block to the pairs that share no earlier key. In a crowd, few rows are soon left."""
+    for keys in earlier_keys.T:
+        if not is_due.size:
+            break
+        is_due = is_due & (keys[down, None] != keys[across])
+        rows, columns = is_due.any(axis=1), is_due.any(axis=0)
+        down, across, is_due = down[rows], across[columns], is_due[rows].compress(columns, axis=1)
+    return down, across, is_due
+
+
 def _links(index: DataFrame, threshold: float, block_rows: int, work: Folder) -> DataFrame:
     """Parts of each ``member``'s number of ``links``, with a ``root`` that it is connected to."""
 
@@ -176,6 +202,8 @@ def _links(index: DataFrame, threshold: float, block_rows: int, work: Folder) ->
         has_partner = np.zeros(len(batch), bool)
         for left, right in _within_radius(batch):
             has_partner[left] = has_partner[right] = True
+        for down, across, is_near in _blocks_within_radius(batch):
+            has_partner[down[is_near.any(axis=1)]] = has_partner[across[is_near.any(axis=0)]] = True
         return batch.select(["member", "table", "tile", "side"]).filter(has_partner)
 
     def rerank(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -193,6 +221,14 @@ def _links(index: DataFrame, threshold: float, block_rows: int, work: Folder) ->
             links[left] += copies[right]
             links[right] += copies[left]
             forest.link(left, right)
+        for down, across, is_near in _blocks_within_radius(batch):
+            down, across, is_due = _first_met(down, across, is_near, keys[:, : table[down[0]]])
+            if is_due.any():
+                is_due &= lengths[down, None] == lengths[across]
+                is_link = is_due & (units[down] @ units[across].T >= threshold)
+                links[down] += is_link @ copies[across]
+                links[across] += copies[down] @ is_link
+                forest.link_matrix(down, across, is_link)
         totals = np.bincount(forest.member_of_row, links).astype(np.int64)
         found = pa.record_batch({"member": forest.members, "root": forest.roots, "links": totals})
         return found.filter(totals > 0)

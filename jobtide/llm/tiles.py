@@ -4,8 +4,9 @@ A crowded bucket is cut into blocks, and each pair of its blocks is a *tile* tha
 Every pair of a bucket's members meets in exactly one tile, however large the bucket is.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 import pyarrow as pa
@@ -64,11 +65,16 @@ def map_tiles(
     return in_order.mapInArrow(over_whole_tiles, schema)
 
 
-def facing_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The row numbers of all pairs that meet in a batch's tiles, fewer than its rows at a time."""
+def facing_rows(
+    batch: pa.RecordBatch, max_rows: float = math.inf
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The row numbers of all pairs that meet in a batch's tiles, fewer than its rows at a time.
+
+    Tiles of more than ``max_rows`` are left to :func:`facing_blocks`.
+    """
     tile, side = batch["tile"].to_numpy(), batch["side"].to_numpy()
     tile_ends = np.searchsorted(tile, tile, "right")
-    left = np.arange(len(tile))
+    left = np.flatnonzero(tile_ends - np.searchsorted(tile, tile) <= max_rows)
     for gap in count(1):
         left = left[left + gap < tile_ends[left]]
         if not left.size:
@@ -77,6 +83,19 @@ def facing_rows(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield facing, facing + gap
 
 
+def facing_blocks(batch: pa.RecordBatch, above_rows: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The larger tiles as small matrices: the rows down, the rows across, and which pairs meet."""
+    _, starts, sizes = np.unique(batch["tile"].to_numpy(), return_index=True, return_counts=True)
+    side = batch["side"].to_numpy()
+    for start, size in zip(starts[sizes > above_rows], sizes[sizes > above_rows]):
+        rows = np.arange(start, start + size)
+        sides = rows[side[rows] <= 0], rows[side[rows] >= 0]
+        for down, across in product(
+            *(np.split(s, range(BLOCK_ROWS, len(s), BLOCK_ROWS)) for s in sides)
+        ):
+            yield down, across, (down[:, None] < across) | (side[start] != 0)
+
+
 class Forest:
     """Reduces the links among a batch's rows to at most one edge for each member."""
 
@@ -97,3 +116,12 @@ class Forest:
             while not np.array_equal(self._roots, higher := self._roots[self._roots]):
                 self._roots = higher
             ends = self._roots[ends]
+
+    def link_matrix(self, down: np.ndarray, across: np.ndarray, is_link: np.ndarray) -> None:
+        """Connect the rows of a matrix's true cells. After a few, most are connected already."""
+        for own, other, cells in ((down, across, is_link), (across, down, is_link.T)):
+            has_link = cells.any(axis=1)
+            self.link(own[has_link], other[cells.argmax(axis=1)[has_link]])
+        left, right = (self._roots[self.member_of_row[rows]] for rows in (down, across))
+        left, right = np.nonzero(is_link & (left[:, None] != right))
+        self.link(down[left], across[right])
