@@ -207,16 +207,15 @@ class Transaction(Snapshot):
         if removed is not None:
             rows = rows.unionByName(removed.select(*key, F.lit(True).alias(_IS_REMOVAL)), True)
         table.changes = written = self._write(name, rows, bucketed_rows)
-        table.recopied_bytes += self._bytes_in(earlier) if earlier else 0
-        if earlier and table.recopied_bytes > self._bytes_in(*table.parts):
-            self.compact(name)
-            return self._rows_in(name, written)
         if earlier:
             old, new = (self._scan(name, part, with_removals=True) for part in (earlier, written))
             size = 0 if self._is_small(earlier, written) else earlier.rows + written.rows
             both = new.unionByName(self._without(name, old, written))
             table.changes = self._write(name, both, size)
-        if name in _LOOKUP_COLUMNS and not self._is_small(table.changes):
+            table.recopied_bytes += self._bytes_in(earlier)
+        if earlier and table.recopied_bytes > self._bytes_in(*table.parts):
+            self.compact(name)
+        elif name in _LOOKUP_COLUMNS and not self._is_small(table.changes):
             self.bucket(name)
         return self._rows_in(name, written)
 

@@ -70,7 +70,7 @@ def decided(spark):
     scope = BatchScope(len(asked))
     stored = current_state.incumbents(frame(spark, CURRENT_ADS, []), log, scope)
     decisions = current_state.decide_requests(requests, log, stored, scope)
-    rows = current_state.changed_rows(decisions, log)
+    rows = current_state.rows_from_pointers(current_state.changed_pointers(decisions), [log], scope)
     return [grouped(dicts(t), "source_job_id") for t in (decisions.orderBy("request_seq"), rows)]
 
 

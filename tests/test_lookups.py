@@ -90,11 +90,10 @@ def test_a_batch_of_a_thousand_keys_skips_most_key_bytes_of_a_large_log(spark, t
     assert costs[10_000] < costs[0] / 8
 
     before, scope = bytes_read(spark), BatchScope(1_000, stored_rows=1_200_000)
-    logged = scope.narrow(store.read("feed_events").drop("payload"), batch, "source_event_id")
-    assert [event[0] for event in tuples(logged)] == [70]
-    assert bytes_read(spark) - before < column_bytes(
-        tmp_path / "feed_events", "source_event_id"
-    ) / 3
+    logged = scope.narrow(store.read("feed_events"), batch, "source_event_id")
+    assert tuples(logged.select("event_id")) == [(70,)]
+    key_bytes = column_bytes(tmp_path / "feed_events", "source_event_id")
+    assert bytes_read(spark) - before < key_bytes / 3
 
 
 @pytest.mark.parametrize("odd_key", ["it's a \\ ${key}\n\0😀", "too long to be listed " * 20])
