@@ -1,9 +1,11 @@
 """Files and folders on whatever file system Spark is configured for."""
 
+import os
 import re
 from contextlib import closing
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
@@ -50,11 +52,30 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def publish_text(self, name: str, text: str) -> bool:
-        """Make a new file appear whole. Returns false if the name is taken."""
+        """Make a new file appear whole. Returns false if the name is taken.
+
+        Of two writers only one succeeds on HDFS, whose rename refuses to overwrite, and on a
+        mounted folder with hard links. Object stores have no such step.
+        """
         draft = self._hadoop_path(self._folder, f"_draft-{uuid4().hex}")
         target = self._hadoop_path(self._folder, name)
         with closing(self._file_system.create(draft, False)) as stream:
             stream.write(text.encode())
+        if self._file_system.getUri().getScheme() == "file":
+            try:
+                os.link(*(self._local_path(file) for file in (draft, target)))
+            except FileExistsError:
+                return False
+            except OSError:
+                return self._rename(draft, target)
+            self._file_system.delete(draft, False)
+            return True
+        return self._rename(draft, target)
+
+    def _local_path(self, file: JavaObject) -> str:
+        return self._file_system.makeQualified(file).toUri().getPath()
+
+    def _rename(self, draft: JavaObject, target: JavaObject) -> bool:
         return not self._file_system.exists(target) and self._file_system.rename(draft, target)
 
 
@@ -62,7 +83,7 @@ class TemporaryFolder(Folder):
     """A new, uniquely named folder under ``parent``.
 
     It is removed when the application ends, or at the end of a ``with`` block. Folders made here
-    are the only thing the library ever deletes.
+    are the only ones that the library ever deletes.
     """
 
     def __init__(self, spark: SparkSession, parent: str, purpose: str):

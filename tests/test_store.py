@@ -1,6 +1,8 @@
 """Commits, upserts and scratch folders."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from shutil import copytree
 from types import SimpleNamespace
@@ -9,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from jobtide.errors import ConcurrentCommitError, JobtideError
+from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import FEED_EVENTS
@@ -50,6 +53,14 @@ def test_the_second_of_two_writers_is_refused(store):
     assert store.snapshot().position == {"winner": 1}
 
 
+def test_of_many_simultaneous_writers_exactly_one_publishes(spark, tmp_path):
+    folder, texts = Folder(spark, str(tmp_path / "a folder")), list("abcdefgh")
+    with ThreadPoolExecutor(len(texts)) as pool:
+        for name in map(str, range(10)):
+            won = list(pool.map(partial(folder.publish_text, name), texts))
+            assert sum(won) == 1 and folder.read_text(name) == texts[won.index(True)]
+
+
 def test_the_newest_of_many_commits_is_found(store):
     for version in range(20):
         assert store.snapshot().version == version
