@@ -47,6 +47,9 @@ PLAIN_LETTERS = "".join(
 )
 _PLAIN_WORD = re.compile(f" ?[{PLAIN_LETTERS}]+")
 
+# A text with each kind of place at which words are cut or respelled.
+_PROBE = "It's  THE naïve Ünder-dog's 12,5%!\nWe'll\n\n see\tΟδός, Мир e\u0301 中文\u00a0 x\u2003 end. "
+
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     """A vocabulary file in ``folder``, which defaults to the one that ``TOKENIZER_DIR`` names."""
@@ -57,7 +60,8 @@ class DocumentEncoder:
     """Gives the library's ids for whole texts, without added special tokens, then ``end_id``.
 
     Texts are cut where the tokenizer would cut them anyway, and up to ``MEMORY_BYTES`` of words and
-    their ids are remembered. A tokenizer that is not known to keep words apart gets uncut texts.
+    their ids are remembered. A tokenizer that is not known to keep words apart gets uncut texts,
+    and so does one whose ids for a probe text differ, as they might after an upgrade of the library.
     The file is read where the encoder is made and travels with it.
     """
 
@@ -73,6 +77,8 @@ class DocumentEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, and the offsets that bound each document."""
+        if self._tokenizer is None:
+            self._load()
         data, offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._keeps_words_apart:
@@ -113,8 +119,6 @@ class DocumentEncoder:
         self._memory = memory.combine_chunks() if is_scattered else memory
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            self._load()
         texts = words.cast(pa.string()).to_numpy(zero_copy_only=False)
         ids = list(map(self._word_ids, texts))
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
@@ -136,6 +140,10 @@ class DocumentEncoder:
         hides_in_words = any(_PLAIN_WORD.fullmatch(f"{token}a") for token in self._added_tokens)
         if self._keeps_words_apart and not hides_in_words:
             self._spelling = _plain_spelling(self._tokenizer)
+        whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if self.encode(pa.array([_PROBE]))[0][:-1].tolist() != whole:
+            self._keeps_words_apart, self._spelling = False, None
+            self._memory = _MEMORY.empty_table()
 
 
 def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str | None]:

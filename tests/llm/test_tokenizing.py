@@ -74,3 +74,14 @@ def test_added_tokens_are_found_inside_plain_words(tmp_path, added):
 def test_every_plain_letter_is_spelled_as_the_library_does(name):
     texts = [f"{c} {c}{c} a{c}b\n{c}a\nA{c}" for c in tokenizing.PLAIN_LETTERS]
     assert_same_as_the_library(vocabulary_path(name), [*texts, tokenizing.PLAIN_LETTERS])
+
+
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_shortcuts_are_given_up_only_if_the_library_disagrees(name, monkeypatch):
+    texts, path = pa.array(["Some plain words, twice: plain words."]), vocabulary_path(name)
+    sound = DocumentEncoder(path, end_id=7)
+    expected = sound.encode(texts)[0].tolist()
+    monkeypatch.setattr(tokenizing, "_plain_spelling", lambda tokenizer: str.maketrans("e", "o"))
+    misled = DocumentEncoder(path, end_id=7)
+    assert misled.encode(texts)[0].tolist() == expected
+    assert sound._keeps_words_apart and not misled._keeps_words_apart
