@@ -137,6 +137,31 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", paragraph_sketch.fingerprint("text").alias("fingerprint"))
 
 
+def describe_edits(versions: DataFrame) -> DataFrame:
+    """How like each ``text`` is to its ``edited`` version and, for contrast, to the ``next_text``.
+
+    ``fingerprint`` and ``edited_fingerprint`` have the standard size. ``peeled_fingerprint`` and
+    ``peeled_edited_fingerprint`` have the ``cells`` that it took to tell the changes, and always
+    give ``near_edited``. A null text is empty, each row is described whatever its ``doc_id``, other
+    columns are ignored, and no rows give no rows.
+    """
+    compared = paragraph_sketch.compare_versions("text", "edited", others=["next_text"])
+    return versions.select("doc_id", "text", "edited", compared.alias("edit")).selectExpr(
+        "doc_id",
+        "bigint(length(coalesce(text, ''))) AS n_chars",
+        "sha2(coalesce(edited, ''), 256) AS edited_sha256",
+        "edit.old_fingerprint AS fingerprint",
+        "edit.new_fingerprint AS edited_fingerprint",
+        "edit.likeness AS near_edited",
+        "edit.others[0] AS near_next",
+        "size(edit.removed) AS n_removed",
+        "size(edit.added) AS n_added",
+        "edit.cells",
+        "coalesce(edit.old_enlarged, edit.old_fingerprint) AS peeled_fingerprint",
+        "coalesce(edit.new_enlarged, edit.new_fingerprint) AS peeled_edited_fingerprint",
+    )
+
+
 def training_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents with the vocabulary and the sequence length that training uses."""
     encoder = DocumentEncoder(vocabulary_path("byte_bpe_50k.json"), end_id=0)

@@ -5,12 +5,16 @@ checks (Goodrich and Mitzenmacher, 2011). Subtracting two tables cancels what th
 however long they are. A cell that is left with one digest gives it away, and taking that digest out
 of its other cells frees further ones. If this peeling stalls, the table was too small.
 
-A paragraph is a line that is not blank, without the ASCII white space around it. Repeats count and
-order does not. A null text has no paragraphs. These are column functions of one row, so ids,
-repeated rows and other columns play no part.
+A paragraph is a line that is not blank, without the ASCII white space around it. In a long line, a
+paragraph ends with the first sentence that takes it past ``PARAGRAPH_BYTES``, so that an edit does
+not change it all. Repeats count and order does not. A null text has no paragraphs. These are column
+functions of one row, so ids, repeated rows and other columns play no part. Memory is linear in a
+row's texts.
 """
 
 import base64
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +23,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from jobtide.llm.tasks import offsets_of, owners_of, scramble, text_function, text_of
+from jobtide.llm.tasks import byte_lengths, offsets_of, owners_of, scramble, text_function, text_of
 
 CELLS = 24
 CELLS_PER_DIGEST = 3
+PARAGRAPH_BYTES = 200
 
+_SENTENCE_END = re.compile(rb"[.!?] ")
 _CELL = np.dtype([("count", "<i4"), ("digests", "<u8"), ("checks", "<u8")])
 _CHANGES = "likeness double, removed array<long>, added array<long>"
 
@@ -70,55 +76,91 @@ def fingerprint(text: Column | str, cells: int = CELLS) -> Column:
     return text_function(sketch_paragraphs, "string")(text_of(text))
 
 
-def compare_fingerprints(old: Column | str, new: Column | str, cells: int = CELLS) -> Column:
+def compare_fingerprints(old: Column | str, new: Column | str) -> Column:
     """Without the texts: a struct of ``likeness`` and the ``removed`` and ``added`` digests.
 
     Likeness is the Jaccard similarity of the paragraphs, and 1 if neither text has any. The struct
-    is null if the changes are too many for fingerprints of this size. A null fingerprint is that of
-    an empty text.
+    is null if the changes are too many for these fingerprints, or if the two differ in size. A null
+    fingerprint is that of an empty text.
     """
 
     def subtract_and_peel(*encoded: pa.Array) -> pa.Array:
-        before, after = (
-            np.frombuffer(b"".join(side.to_pylist()), _CELL).reshape(len(side), cells)
-            for side in encoded
-        )
-        changes, is_solved = _peel(_subtract(before, after))
-        fields = _describe(changes, before)
-        return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(~is_solved))
-
-    empty = F.lit(bytes(cells * _CELL.itemsize))
-    tables = (F.coalesce(F.unbase64(side), empty) for side in (old, new))
+        lengths = np.stack([byte_lengths(side) for side in encoded])
+        sizes = lengths.max(axis=0).clip(CELLS_PER_DIGEST * _CELL.itemsize)
+        is_unequal = ((lengths != sizes) & (lengths > 0)).any(axis=0)
+        parts = []
+        for size in np.unique(sizes):
+            before, after = (_as_tables(side.filter(sizes == size), size) for side in encoded)
+            changes, is_solved = _peel(_subtract(before, after))
+            fields, is_null = _describe(changes, before), ~is_solved | is_unequal[sizes == size]
+            parts.append(
+                pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(is_null))
+            )
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(sizes, kind="stable")))
+
+    tables = (F.coalesce(F.unbase64(side), F.lit(b"")) for side in (old, new))
     return text_function(subtract_and_peel, _CHANGES)(*tables)
 
 
-def compare_versions(old: Column | str, new: Column | str, cells: int = CELLS) -> Column:
+def compare_versions(
+    old: Column | str, new: Column | str, cells: int = CELLS, others: Sequence[Column | str] = ()
+) -> Column:
     """As :func:`compare_fingerprints` for two texts, doubling the tables until peeling succeeds.
 
     The struct is never null. It also has ``old_fingerprint`` and ``new_fingerprint`` at the given
-    size, and the ``cells`` that the comparison took.
+    size, and the ``cells`` that the comparison took. If those are more, ``old_enlarged`` and
+    ``new_enlarged`` are the fingerprints that peeled. ``others`` has the likeness of the old text
+    to each further text, for which it is not read again.
     """
     _check_size(cells)
 
-    def reconcile(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
-        sides = [_digest(old_texts), _digest(new_texts)]
-        tables = first_tables = [_sketch(side, len(old_texts), cells) for side in sides]
-        pending, sizes = np.arange(len(old_texts)), np.full(len(old_texts), cells)
-        solved = []
-        while True:
-            changes, is_solved = _peel(_subtract(*tables))
-            solved.append((pending[changes.rows], changes.values, changes.signs))
-            if not (pending := pending[~is_solved]).size:
-                break
-            sizes[pending] *= 2
-            sides = [side.of_rows(~is_solved) for side in sides]
-            tables = [_sketch(side, len(pending), int(sizes[pending[0]])) for side in sides]
-        fields = _describe(_Digests(*map(np.concatenate, zip(*solved))), first_tables[0])
-        fields["old_fingerprint"], fields["new_fingerprint"] = map(_as_text, first_tables)
-        return pa.StructArray.from_arrays([*fields.values(), sizes], [*fields, "cells"])
-
-    schema = f"{_CHANGES}, old_fingerprint string, new_fingerprint string, cells long"
-    return text_function(reconcile, schema)(text_of(old), text_of(new))
+    def reconcile(old_texts: pa.Array, new_texts: pa.Array, *other_texts: pa.Array) -> pa.Array:
+        count, own, revised = len(old_texts), _digest(old_texts), _digest(new_texts)
+        before, after = _sketch(own, count, cells), _sketch(revised, count, cells)
+        changes, sizes = _reconcile([own, revised], [before, after])
+        likeness = np.empty((count, len(other_texts)))
+        for column, other in zip(likeness.T, map(_digest, other_texts)):
+            differences, _ = _reconcile([own, other], [before, _sketch(other, count, cells)])
+            column[:] = _likeness(differences, before)
+        fields = _describe(changes, before) | {
+            "old_fingerprint": _as_text(before),
+            "new_fingerprint": _as_text(after),
+            "cells": sizes,
+            "old_enlarged": _enlarged(own, sizes, cells),
+            "new_enlarged": _enlarged(revised, sizes, cells),
+            "others": pa.ListArray.from_arrays(
+                np.arange(count + 1) * len(other_texts), likeness.ravel()
+            ),
+        }
+        return pa.StructArray.from_arrays(fields.values(), list(fields))
+
+    schema = (
+        f"{_CHANGES}, old_fingerprint string, new_fingerprint string, cells long, "
+        "old_enlarged string, new_enlarged string, others array<double>"
+    )
+    return text_function(reconcile, schema)(*map(text_of, (old, new, *others)))
+
+
+def _reconcile(sides: list[_Digests], tables: list[np.ndarray]) -> tuple[_Digests, np.ndarray]:
+    """What differs between two sides with these first tables, and the cells that each row took."""
+    pending, sizes, solved = np.arange(len(tables[0])), np.full(*tables[0].shape), []
+    while True:
+        changes, is_solved = _peel(_subtract(*tables))
+        solved.append((pending[changes.rows], changes.values, changes.signs))
+        if not (pending := pending[~is_solved]).size:
+            return _Digests(*map(np.concatenate, zip(*solved))), sizes
+        sizes[pending] *= 2
+        sides = [side.of_rows(~is_solved) for side in sides]
+        tables = [_sketch(side, len(pending), int(sizes[pending[0]])) for side in sides]
+
+
+def _enlarged(digests: _Digests, sizes: np.ndarray, cells: int) -> pa.Array:
+    """The fingerprint of each row at its size, or null where that is just ``cells``."""
+    texts = np.full(len(sizes), None)
+    for size in np.unique(sizes[sizes > cells]).tolist():
+        chosen = sizes == size
+        texts[chosen] = _as_text(_sketch(digests.of_rows(chosen), chosen.sum(), size)).to_pylist()
+    return pa.array(texts, pa.string())
 
 
 def _check_size(cells: int) -> None:
@@ -126,12 +168,22 @@ def _check_size(cells: int) -> None:
         raise ValueError(f"The number of cells must be a positive multiple of {CELLS_PER_DIGEST}.")
 
 
+def _paragraphs(text: bytes) -> Iterator[bytes]:
+    for line in map(bytes.strip, text.split(b"\n")):
+        start = 0
+        while end := _SENTENCE_END.search(line, start + PARAGRAPH_BYTES):
+            yield line[start : end.end() - 1]
+            start = end.end()
+        if line:
+            yield line[start:]
+
+
 def _digest(texts: pa.Array) -> _Digests:
     """A repeated paragraph is seeded with its count, since equal digests never peel."""
     values, offsets = [], [0]
     for text in texts.cast(pa.large_binary()).to_pylist():
         repeats = {}
-        for paragraph in filter(None, map(bytes.strip, text.split(b"\n"))):
+        for paragraph in _paragraphs(text):
             repeats[paragraph] = repeat = repeats.get(paragraph, -1) + 1
             values.append(xxh3_64_intdigest(paragraph, repeat))
         offsets.append(len(values))
@@ -189,11 +241,22 @@ def _peel(tables: np.ndarray) -> tuple[_Digests, np.ndarray]:
 
 def _describe(changes: _Digests, before: np.ndarray) -> dict:
     removed, added = changes.lists(1, len(before)), changes.lists(-1, len(before))
+    return {"likeness": _likeness(changes, before), "removed": removed, "added": added}
+
+
+def _likeness(changes: _Digests, before: np.ndarray) -> np.ndarray:
+    removed, added = (
+        np.bincount(changes.rows[changes.signs == sign], minlength=len(before)) for sign in (1, -1)
+    )
     paragraphs = before["count"].sum(axis=1) // CELLS_PER_DIGEST
-    shared = paragraphs - removed.value_lengths().to_numpy()
-    either = paragraphs + added.value_lengths().to_numpy()
-    likeness = np.where(either > 0, shared / np.maximum(either, 1), 1.0)
-    return {"likeness": likeness, "removed": removed, "added": added}
+    either = paragraphs + added
+    return np.where(either > 0, (paragraphs - removed) / np.maximum(either, 1), 1.0)
+
+
+def _as_tables(encoded: pa.Array, size: int) -> np.ndarray:
+    """Tables of ``size`` bytes, with an empty one in place of any other."""
+    tables = (table if len(table) == size else bytes(size) for table in encoded.to_pylist())
+    return np.frombuffer(b"".join(tables), _CELL).reshape(len(encoded), -1)
 
 
 def _as_text(tables: np.ndarray) -> pa.Array:

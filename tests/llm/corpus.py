@@ -96,7 +96,9 @@ def words_of(text):
 
 
 def paragraphs(text):
-    return Counter(filter(None, (line.strip(" \t\r\x0b\x0c") for line in (text or "").split("\n"))))
+    lines = (line.strip() for line in (text or "").encode().split(b"\n"))
+    cut = (re.findall(rb"(?s)(.{200,}?[.!?]) |(.+)", line) for line in lines)
+    return Counter(full or last for parts in cut for full, last in parts)
 
 
 def components_of(nodes, links):

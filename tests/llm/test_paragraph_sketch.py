@@ -4,6 +4,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 
+from jobtide.llm import jobs
 from jobtide.llm import paragraph_sketch as sketch
 from tests.llm.corpus import AWKWARD_TEXTS, long_text, paragraphs, sample_rows, with_clashes
 from tests.support import dicts
@@ -64,6 +65,32 @@ def test_stored_fingerprints_tell_small_changes_of_long_texts(spark):
     assert absent["c"] == {"likeness": 1.0, "removed": [], "added": []}
 
 
+def test_described_edits_follow_from_the_fingerprints_that_peeled(spark):
+    def likeness(old, new):
+        old, new = paragraphs(old), paragraphs(new)
+        return (old & new).total() / (old | new).total() if old | new else 1
+
+    one_line = long_text(20_000).replace("\n", " ")
+    texts = [one_line, *AWKWARD_TEXTS, *(row["text"] for row in sample_rows())]
+    rows = [
+        {"doc_id": number, "text": text, "edited": text and text[: len(text) * 3 // 4]}
+        | {"next_text": texts[number - 1]}
+        for number, text in enumerate(texts)
+    ]
+    described = jobs.describe_edits(with_clashes(spark, pa.Table.from_pylist(rows)).coalesce(2))
+    again = {
+        "peeled": sketch.compare_fingerprints("peeled_fingerprint", "peeled_edited_fingerprint"),
+        "mixed": sketch.compare_fingerprints("fingerprint", "peeled_edited_fingerprint"),
+    }
+    found = sorted(dicts(described.withColumns(again)), key=lambda row: row["doc_id"])
+    for row, given in zip(found, rows, strict=True):
+        assert row["near_edited"] == likeness(given["text"], given["edited"])
+        assert row["near_next"] == likeness(given["text"], given["next_text"])
+        assert row["peeled"]["likeness"] == row["near_edited"]
+        assert (row["mixed"] is None) == (row["cells"] > sketch.CELLS)
+    assert found[0]["near_edited"] > 0.6 and found[0]["cells"] > sketch.CELLS
+
+
 def test_no_rows_give_no_rows(spark):
     assert dicts(versions(spark, []).select(sketch.compare_versions("old", "new"))) == []
 
