@@ -21,6 +21,7 @@ from jobtide.plans import (
     incremental,
     ingestion,
     learning,
+    log_checks,
     market,
     quality,
     refresh,
@@ -47,6 +48,7 @@ _JOB_MODULES = (
     demand,
     search,
     learning,
+    log_checks,
     backfill,
 )
 

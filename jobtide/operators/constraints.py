@@ -5,8 +5,9 @@ Results name rows by their keys and never show payload content.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.errors import RejectedInputError
@@ -40,6 +41,10 @@ _CURRENT_ROW_RULES = {
 _CURRENT_RULES = {**_CURRENT_ROW_RULES, "event_not_owned": "_is_owned IS NULL"}
 _PROGRESS_RULES = {"blank_feed_name": "trim(feed_name) = ''"}
 
+EVENT_RULES_DIGEST = sha256(
+    repr((_EVENT_RULES, FEED_EVENTS.required, sorted(PRIVATE_KEYS))).encode()
+).hexdigest()
+
 _POINTER = ["source_job_id", "latest_event_id"]
 
 
@@ -97,6 +102,24 @@ def count_violations(
     return _report(rows.agg(*named(**_rule_counts(rules))), table_name, list(rules), counted)
 
 
+class RuleTally:
+    """:func:`count_violations` without its scan, for the rows that are written through :meth:`of`."""
+
+    def __init__(self, table_name: str, rules: Mapping[str, str]):
+        self._table_name, self._rules = table_name, list(rules)
+        self._tally = Tally(**_rule_counts(rules))
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The same rows, to be written in place of ``rows``."""
+        return self._tally.of(rows)
+
+    def report(self, spark: SparkSession, counted: Mapping[str, DataFrame]) -> DataFrame:
+        """After the write: one row for each rule, and for each that comes ``counted``."""
+        known = named(**{name: f"{count}L" for name, count in self._tally.values.items()})
+        one_row = spark.range(1, numPartitions=1).select(*known)
+        return _report(one_row, self._table_name, self._rules, counted)
+
+
 def _rule_counts(rules: Mapping[str, str]) -> dict[str, str]:
     return {"row_count": "count(*)"} | {name: f"count_if({test})" for name, test in rules.items()}
 
@@ -124,6 +147,10 @@ def has_null(columns: Sequence[str]) -> str:
     return any_of(f"{column} IS NULL" for column in columns)
 
 
+def _with_required(table: Table, rules: Mapping[str, str]) -> dict[str, str]:
+    return {"null_required": has_null(table.required), **rules}
+
+
 def check_references(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that ``parent`` lacks, with the rows that hold each."""
     counts = rows.dropna(subset=key).groupBy(key).agg(*named(row_count="count(*)"))
@@ -143,7 +170,7 @@ def verify_table(
     return count_violations(
         rows if facts is None else facts,
         table.name,
-        {"null_required": has_null(table.required), **(rules or {})},
+        _with_required(table, rules or {}),
         {"duplicate_key": _sharing_any_key(rows, table.unique)},
     )
 
@@ -153,11 +180,30 @@ def verify_progress(progress: DataFrame) -> DataFrame:
     return verify_table(progress, FEED_PROGRESS, _PROGRESS_RULES)
 
 
-def verify_store(log: DataFrame, current: DataFrame, progress: DataFrame) -> DataFrame:
-    """Count the violations of every rule of the three ingestion tables."""
-    event_facts = _with_payload_shape(log, "payload")
+def count_event_faults(events: DataFrame, by: Sequence[str]) -> DataFrame:
+    """For each group of events, its ``row_count`` and how many break each rule on single rows."""
+    counts = named(**_rule_counts(_with_required(FEED_EVENTS, _EVENT_RULES)))
+    return _with_payload_shape(events, "payload").groupBy(*by).agg(*counts)
+
+
+def verify_log(log: DataFrame, faults: DataFrame | None = None) -> DataFrame:
+    """Count the violations of every rule of the log.
+
+    Given the ``faults`` of all its events, as from :func:`count_event_faults`, only keys are read.
+    """
+    rules = list(_with_required(FEED_EVENTS, _EVENT_RULES))
+    faults = count_event_faults(log, []) if faults is None else faults
+    totals = faults.agg(*named(**{n: f"coalesce(sum({n}), 0)" for n in ("row_count", *rules)}))
+    counted = {"duplicate_key": _sharing_any_key(log, FEED_EVENTS.unique)}
+    return _report(totals, FEED_EVENTS.name, rules, counted)
+
+
+def verify_store(
+    log: DataFrame, current: DataFrame, progress: DataFrame, log_faults: DataFrame | None = None
+) -> DataFrame:
+    """Count the violations of every rule of the three ingestion tables; see :func:`verify_log`."""
     return (
-        verify_table(log, FEED_EVENTS, _EVENT_RULES, event_facts)
+        verify_log(log, log_faults)
         .union(verify_table(current, CURRENT_ADS, _CURRENT_RULES, _current_facts(current, log)))
         .union(verify_progress(progress))
     )
@@ -175,9 +221,9 @@ def verify_while_writing(
     """
 
     def load(table: Table, rows: DataFrame, rules: Mapping[str, str], payload: str | None) -> tuple:
-        tally = Tally(**_rule_counts({"null_required": has_null(table.required), **rules}))
+        tally = RuleTally(table.name, _with_required(table, rules))
         shaped = rows.withColumn("_payload", _payload_shape(payload)) if payload else rows
-        return table, write(table.name, tally.of(shaped).drop("_payload")), tally.values
+        return table, write(table.name, tally.of(shaped).drop("_payload")), tally
 
     loaded = run_concurrently(
         log.sparkSession,
@@ -186,13 +232,12 @@ def verify_while_writing(
         partial(load, FEED_PROGRESS, progress, _PROGRESS_RULES, None),
     )
 
-    def report(table: Table, rows: DataFrame, counts: dict[str, int]) -> DataFrame:
+    def report(table: Table, rows: DataFrame, tally: RuleTally) -> DataFrame:
         counted = {"duplicate_key": _sharing_any_key(rows, table.unique)}
         if table is CURRENT_ADS:
             broken = check_ownership(rows, loaded[0][1])
             counted = {"event_not_owned": broken.selectExpr("1L AS row_count"), **counted}
-        known = rows.sparkSession.range(1).select(*named(**{k: f"{n}L" for k, n in counts.items()}))
-        return _report(known, table.name, known.drop("row_count").columns, counted)
+        return tally.report(rows.sparkSession, counted)
 
     return reduce(DataFrame.union, (report(*table) for table in loaded))
 

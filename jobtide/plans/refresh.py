@@ -11,6 +11,7 @@ from jobtide.errors import JobtideError
 from jobtide.operators.constraints import verify_store
 from jobtide.plans.backlog import Backlog
 from jobtide.plans.batches import PAGES, store_pages, take_backlog
+from jobtide.plans.log_checks import count_by_file
 from jobtide.plans.quality import INGESTION_TABLES, STORE_CHECKS
 from jobtide.plans.warehouse import FACT_TABLE, write_warehouse
 from jobtide.sources.store import Snapshot, TableStore, Transaction
@@ -60,7 +61,8 @@ def scheduled_refresh(
     Each stage commits by itself, and a failed stage skips the later ones. The run's row in
     ``pipeline_runs`` is updated with every stage, so even a killed run shows how far it got. Only
     new files are ingested. If there are none, a retry takes over the stages that the broken run
-    committed, with their counts. Violations that the checks find do not fail the run.
+    committed, with their counts. The checks cover the whole log but parse only the events that no
+    earlier run checked. Violations that they find do not fail the run.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
     done, counts = _committed_stages(store.snapshot(), data_dir)
@@ -109,7 +111,8 @@ def _rebuild_warehouse(tables: Transaction, data_dir: str) -> dict[str, int]:
 
 
 def _check_store(tables: Transaction, data_dir: str) -> dict[str, int]:
-    checks = verify_store(*(tables.read(table.name) for table in INGESTION_TABLES))
+    stored = (tables.read(table.name) for table in INGESTION_TABLES)
+    checks = verify_store(*stored, log_faults=count_by_file(tables))
     total = Tally(violation_count="sum(violation_count)")
     tables.replace(STORE_CHECKS, total.of(checks))
     return total.values

@@ -1,6 +1,6 @@
 """The warehouse between feed and analyses: staging, dimensions, bridges, fact and marts."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,10 +79,17 @@ def build_warehouse(
 
 
 def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame) -> int:
-    """Write the warehouse layer by layer, parsing payloads once. Returns the number of open ads."""
+    """Write the warehouse layer by layer, parsing payloads once. Returns the number of open ads.
+
+    Required fields and accepted values are tested as rows are written. Only keys are read again.
+    """
+    tested = {name: constraints.RuleTally(name, _row_rules(name)) for name in _KEYS}
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return tables.replace(name, tested[name].of(rows) if name in tested else rows)
 
     def write_layer(**layer: DataFrame) -> None:
-        run_concurrently(tables.spark, *(partial(tables.replace, *item) for item in layer.items()))
+        run_concurrently(tables.spark, *(partial(write, *item) for item in layer.items()))
 
     staged = tables.replace(STAGED_TABLE, labelled_ads(current))
     write_layer(
@@ -95,9 +102,10 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
     )
     fact = marts.fact_job_ads(staged, tables.read("dim_employers"), tables.read("ad_skills"))
     tally = Tally(open_ads="count_if(active_status)")
-    fact = tables.replace(FACT_TABLE, tally.of(fact))
+    fact = write(FACT_TABLE, tally.of(fact))
+    checks = (tested[name].report(tables.spark, found) for name, _, found in _key_faults(tables))
     write_layer(
-        warehouse_checks=check_warehouse(tables),
+        warehouse_checks=reduce(DataFrame.union, checks),
         job_ads=marts.flat_job_ads(fact),
         skill_month_counts=demand.skill_month_counts(fact),
         mart_skill_demand=demand.skill_demand_by_month(fact),
@@ -116,19 +124,29 @@ def labelled_ads(current: DataFrame) -> DataFrame:
 
 def check_warehouse(tables: Snapshot) -> DataFrame:
     """Count violations of uniqueness, required fields, accepted values and relationships."""
-    rows = {name: tables.read(name) for name in _KEYS}
+    checks = (
+        constraints.count_violations(rows, name, _row_rules(name), found)
+        for name, rows, found in _key_faults(tables)
+    )
+    return reduce(DataFrame.union, checks)
 
-    def check(name: str) -> DataFrame:
-        rules = {"null_required": constraints.has_null([*_KEYS[name], *_REQUIRED.get(name, [])])}
-        for column, values in _ACCEPTED_VALUES.get(name, {}).items():
-            rules[f"unexpected_{column}"] = f"{column} NOT IN ({literals(values)})"
-        counted = {"duplicate_key": constraints.check_unique(rows[name], _KEYS[name])}
-        for parent in _PARENTS.get(name, []):
-            missing = constraints.check_references(rows[name], rows[parent], *_KEYS[parent])
-            counted[f"missing_from_{parent}"] = missing
-        return constraints.count_violations(rows[name], name, rules, counted)
 
-    return reduce(DataFrame.union, map(check, _KEYS))
+def _row_rules(name: str) -> dict[str, str]:
+    rules = {"null_required": constraints.has_null([*_KEYS[name], *_REQUIRED.get(name, [])])}
+    for column, values in _ACCEPTED_VALUES.get(name, {}).items():
+        rules[f"unexpected_{column}"] = f"{column} NOT IN ({literals(values)})"
+    return rules
+
+
+def _key_faults(tables: Snapshot) -> Iterator[tuple[str, DataFrame, dict[str, DataFrame]]]:
+    """Each tested table's name and rows, with its repeated keys and those that a parent lacks."""
+    stored = {name: tables.read(name) for name in _KEYS}
+    for name, rows in stored.items():
+        found = {"duplicate_key": constraints.check_unique(rows, _KEYS[name])}
+        for parent in _PARENTS.get(name, []):
+            missing = constraints.check_references(rows, stored[parent], *_KEYS[parent])
+            found[f"missing_from_{parent}"] = missing
+        yield name, rows, found
 
 
 def publish_open_vacancies(

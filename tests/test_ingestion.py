@@ -8,6 +8,7 @@ import pytest
 
 from jobtide.errors import JobtideError, RejectedInputError
 from jobtide.plans import batches, history, incremental, ingestion, quality, refresh
+from jobtide.plans.log_checks import CHECKED_FILES
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import DELIVERIES, FEED_EVENTS, FEED_PROGRESS
 from tests.model.ingestion import after_deliveries
@@ -192,9 +193,10 @@ def test_a_failed_refresh_is_recorded_safely_and_its_retry_doubles_nothing(
     steady = TableStore(spark, str(tmp_path / "steady"))
     counts = [tuples(refresh.scheduled_refresh(spark, data_dir, s.root)) for s in (store, steady)]
     assert counts[0] == counts[1]
-    assert stored_rows(store, [refresh.PIPELINE_RUNS]) == stored_rows(
-        steady, [refresh.PIPELINE_RUNS]
-    )
+    # Runs and files have random names.
+    own_names = [refresh.PIPELINE_RUNS, CHECKED_FILES]
+    assert stored_rows(store, own_names) == stored_rows(steady, own_names)
+    assert tuples(store.read(CHECKED_FILES).selectExpr("sum(row_count)")) == [(2,)]
     failed, retried = dicts(store.read(refresh.PIPELINE_RUNS).orderBy("started_at"))
     assert failed["error_message"] == "The warehouse stage failed: ValueError"
     assert (failed["run_status"], failed["records_inserted"]) == ("failed", 2)

@@ -100,3 +100,18 @@ def test_the_checks_notice_damage(store):
         ("fact_job_ads", "null_required"),
         ("fact_job_ads", "unexpected_role_family"),
     ]
+
+
+def test_faults_counted_while_writing_are_those_that_a_scan_finds(spark, data_dirs, monkeypatch):
+    sound_facts = marts.fact_job_ads
+
+    def damaged_facts(*tables):
+        return sound_facts(*tables).replace("Other", "Misc").replace("Unclear", None)
+
+    monkeypatch.setattr(marts, "fact_job_ads", damaged_facts)
+    store = TableStore(spark)
+    warehouse.build_warehouse(spark, data_dirs["awkward"], store.root)
+    observed = sorted(tuples(store.read(warehouse.WAREHOUSE_CHECKS)))
+    assert observed == sorted(tuples(warehouse.check_warehouse(store.snapshot())))
+    failed = [rule for _, rule, _, _, passed in observed if not passed]
+    assert failed == ["null_required", "unexpected_role_family"]
