@@ -2,14 +2,15 @@
 
 A text is its words and one end token. The model (Mnih and Teh, 2012) maps the vectors of the
 preceding tokens linearly to a prediction, whose products with the output vectors score what comes
-next. It predicts *classes*: the most frequent words have one each, and the others share classes by
-length and last character. Within its class a word has probability ``(count + 1) / mass``, from
-exact counts over the whole corpus. So probabilities sum to one over a vocabulary of any size, with
-one unknown word for each shared class.
-
-Counts stay in a table. Only a bounded number of frequent words is sent to the tasks, and all rarer
-ones are looked up by a join, which thereby has no hot keys from the training corpus. That bound
-changes the plan, but no score.
+next. A probability has two learned factors. The first is that of a *class*: the most frequent words
+have one each, and the others share classes by length and last character. The second is that of the
+word within its class: ``count + 1``, from exact counts, times the leaning of the word's own vector
+towards the context (:mod:`~.word_vectors`), over the sum of these for the class. So probabilities
+sum to one over a vocabulary of any size, with one unknown word for each shared class.
+
+Counts and leanings stay in a table with a row for every word. Only a bounded number of frequent
+words is sent to the tasks, and all rarer ones are looked up by a join, which thereby has no hot
+keys from the training corpus. That bound changes the plan, but no score.
 """
 
 import math
@@ -27,11 +28,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
+from jobtide.llm import word_vectors
 from jobtide.llm.log_bilinear import END, LogBilinear
 from jobtide.llm.tasks import (
     byte_lengths,
     flat_bytes,
     offsets_of,
+    release_memory,
     run_sums,
     share,
     slice_bounds,
@@ -40,7 +43,8 @@ from jobtide.llm.tasks import (
     text_of,
 )
 from jobtide.operators.joins import salted_join
-from jobtide.sources.scratch import materialize
+from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize, scratch_folder
 
 # Kinds of last character, after kind 0 for letters and everything beyond ASCII. The first fits.
 _ENDINGS = (".?", "!", ",;:", string.digits, string.punctuation)
@@ -64,7 +68,8 @@ _SLICE_BYTES = 4 << 20
 _COUNTED_AT_ONCE_BYTES = 16 << 20
 
 _PARTIAL_SCORES = (
-    "n_tokens long, n_known long, log_counts double, log_classes double, rare array<string>"
+    "n_tokens long, n_known long, log_counts double, log_context double, "
+    "rare array<struct<word string, state int>>"
 )
 
 
@@ -72,7 +77,8 @@ _PARTIAL_SCORES = (
 class Training:
     """The size of a model and how it is trained.
 
-    ``own_classes`` words get vectors of their own, and at most ``resident_words`` are broadcast.
+    ``own_classes`` words get a class of their own. All others are told apart within their class in
+    so many ``states`` of the context. At most ``resident_words`` of them are broadcast.
     The first epoch is cut into ``stages`` of growing size. In each stage and each further epoch,
     rows are dealt by a hash of their content into shards of about ``shard_bytes``. Every shard is
     trained on in a fixed order from the shared parameters, and the results are averaged.
@@ -81,6 +87,7 @@ class Training:
     context: int = 2
     dimensions: int = 16
     own_classes: int = 1_000
+    states: int = 8
     resident_words: int = 250_000
     noise_samples: int = 16
     learning_rate: float = 0.1
@@ -91,26 +98,46 @@ class Training:
 
 
 class _Classes:
-    """The resident words, most frequent first, and the class of every token."""
+    """The words with a class of their own, most frequent first, and the class of every token."""
 
-    def __init__(self, resident: pa.Table, own: int, texts: int, mass_by_shape: np.ndarray):
-        self.words = resident["word"].combine_chunks()
+    def __init__(self, own: pa.Table, texts: int, mass_by_shape: np.ndarray):
+        self.words = own["word"].combine_chunks()
         self.texts = texts
-        shapes, smoothed = resident["shape"].to_numpy(), resident["count"].to_numpy() + 1
-        self.log_counts = np.log10(smoothed)
-        self._own = own
-        # Class 0 is the end token. Then comes one for each shape, and one for each frequent word.
-        shared_mass = mass_by_shape - np.bincount(shapes[:own], smoothed[:own], _SHAPES) + 1
-        self.mass = np.concatenate([[texts + 1], shared_mass, smoothed[:own]])
-
-    def places(self, words: pa.Array) -> np.ndarray:
-        """Each word's place among the resident ones, or -1."""
-        return pc.index_in(words, self.words).fill_null(-1).to_numpy()
-
-    def tokens(self, words: pa.Array, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        self._shapes, self._smoothed = own["shape"].to_numpy(), own["count"].to_numpy() + 1
+        self.mass = self.mass_by_class(mass_by_shape)
+
+    def mass_by_class(self, by_shape: np.ndarray) -> np.ndarray:
+        """Class 0 is the end token. Then comes one for each shape, and one for each own word."""
+        shared = by_shape - np.bincount(self._shapes, self._smoothed, _SHAPES) + 1
+        return np.concatenate([[self.texts + 1], shared, self._smoothed])
+
+    def of(self, words: pa.Array) -> np.ndarray:
+        """The class of each word."""
+        places = _places(words, self.words)
+        return 1 + np.where(places >= 0, _SHAPES + places, _shapes(words))
+
+    def tokens(self, words: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
         """The classes of the words, with an end token after each text."""
-        classes = np.where((places >= 0) & (places < self._own), _SHAPES + places, _shapes(words))
-        return np.insert(1 + classes, offsets[1:], END)
+        return np.insert(self.of(words.dictionary)[words.indices.to_numpy()], offsets[1:], END)
+
+
+class _Resident:
+    """The rows of the vocabulary that tasks hold, and the total of each class in each state."""
+
+    def __init__(self, rows: pa.Table, mass: np.ndarray):
+        self.words = rows["word"].combine_chunks()
+        self.log_counts = np.log10(rows["count"].to_numpy() + 1)
+        self.leanings = np.column_stack([rows[name] for name in _by_state(mass.shape[1])])
+        self.log_mass = np.log10(mass)
+
+
+def _by_state(states: int) -> list[str]:
+    """The names of the columns that hold a number for each state."""
+    return [f"in_state_{state}" for state in range(states)]
+
+
+def _places(words: pa.Array, known: pa.Array) -> np.ndarray:
+    return pc.index_in(words, known).fill_null(-1).to_numpy()
 
 
 def _shapes(words: pa.Array) -> np.ndarray:
@@ -119,26 +146,33 @@ def _shapes(words: pa.Array) -> np.ndarray:
     return _KIND_OF_BYTE[data[offsets[1:] - 1]] * _LENGTHS + lengths - 1
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """:func:`split_words`, with very long words as a space, a digest and their last character."""
     words, offsets = split_words(texts)
-    is_long = byte_lengths(words) > _LONGEST_SPELLED_BYTES
+    words = words.dictionary_encode()
+    distinct = words.dictionary
+    is_long = byte_lengths(distinct) > _LONGEST_SPELLED_BYTES
     if is_long.any():
-        spelled = words.filter(is_long).to_pylist()
+        spelled = distinct.filter(is_long).to_pylist()
         digests = [f" {sha256(word.encode()).hexdigest()}{word[-1]}" for word in spelled]
-        words = pc.replace_with_mask(words, is_long, pa.array(digests, words.type))
-    return words, offsets
+        distinct = pc.replace_with_mask(distinct, is_long, pa.array(digests, distinct.type))
+    return pa.DictionaryArray.from_arrays(words.indices, distinct), offsets
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained model. ``tokens`` and ``distinct_tokens`` count the end token too."""
+    """A trained model. ``tokens`` and ``distinct_tokens`` count the end token too.
+
+    ``vocabulary`` has every ``word`` with its ``count`` and its log10 leaning in each state.
+    """
 
-    word_counts: DataFrame
+    vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
     classes: Broadcast
+    resident: Broadcast
     network: LogBilinear
+    states: word_vectors.States
 
     @classmethod
     def train(cls, docs: DataFrame, training: Training = Training()) -> "LanguageModel":
@@ -147,10 +181,15 @@ class LanguageModel:
         Nothing depends on how ``docs`` is partitioned or ordered. With no rows, every class is
         equally likely. A task needs about thirty times the bytes of its longest text.
         """
+        with scratch_folder(docs.sparkSession, "counts") as work:
+            return cls._train(docs, training, work)
+
+    @classmethod
+    def _train(cls, docs: DataFrame, training: Training, work: Folder) -> "LanguageModel":
         lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
         texts = docs.select(text_of("text").alias("text"), lot.alias("lot"))
         counted = texts.drop("lot").mapInArrow(_count_words, "word string, shape byte, count long")
-        counts = materialize(counted.groupBy("word", "shape").agg(*named(count="sum(count)")))
+        counts = materialize(counted.groupBy("word", "shape").agg(*named(count="sum(count)")), work)
         totals = named(
             words="count(*)", uses="sum(count)", size="sum(count * (octet_length(word) + 1))"
         )
@@ -158,8 +197,8 @@ class LanguageModel:
         mass_by_shape = np.zeros(_SHAPES)
         for row in shapes:
             mass_by_shape[row.shape] = row.words + row.uses
-        resident, n_texts = _most_frequent(counts, training), texts.count()
-        classes = _Classes(resident, training.own_classes, n_texts, mass_by_shape)
+        own = counts.orderBy(F.desc("count"), "word").limit(training.own_classes).toArrow()
+        classes = _Classes(own, n_texts := texts.count(), mass_by_shape)
         shared = share(docs.sparkSession, classes)
 
         network = LogBilinear(classes.mass, training.context, training.dimensions, training.seed)
@@ -171,12 +210,21 @@ class LanguageModel:
             part = texts.where((F.col("lot") >= low) & (F.col("lot") < high))
             part = part.repartition(max(shards, 1), "lot").sortWithinPartitions("lot")
             network = _train_and_average(network, part, shared, training, number)
+
+        states = word_vectors.States(network, training.states, training.seed)
+        seen = materialize(_count_by_state(texts.drop("lot"), shared, network, states), work)
+        vocabulary = materialize(_with_leanings(seen, states, training.noise_samples))
+        weights = _sums_by_shape(vocabulary, "(count + 1) * exp(ln(10) * {})", training.states)
+        mass = np.column_stack([classes.mass_by_class(column) for column in weights.T])
+        resident = _Resident(_most_frequent(vocabulary, training.resident_words), mass)
         return cls(
-            counts,
+            vocabulary,
             tokens=sum(row.uses for row in shapes) + n_texts,
             distinct_tokens=sum(row.words for row in shapes) + (n_texts > 0),
             classes=shared,
+            resident=share(docs.sparkSession, resident),
             network=network,
+            states=states,
         )
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -186,24 +234,29 @@ class LanguageModel:
         add-one unigram counts. A null or empty text is just the end token. Rows with null or
         repeated ids are scored each on its own. Other columns are ignored; no rows give no rows.
         """
-        classes, network = self.classes, self.network
+        shared = (self.classes, self.resident, share(docs.sparkSession, self.network))
+        states = self.states
 
         def score_resident(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for begin, end in slice_bounds(byte_lengths(batch["text"]), _SLICE_BYTES):
-                    yield _partial_scores(batch[begin:end], classes.value, network)
+                    yield _partial_scores(batch[begin:end], *(s.value for s in shared), states)
+                release_memory()
 
         rows = docs.select("doc_id", text_of("text").alias("text"))
         schema = f"{rows.select('doc_id').schema.toDDL()}, {_PARTIAL_SCORES}"
         partial = rows.mapInArrow(score_resident, schema)
         # Row numbers are safe to join on once they are written.
         partial = materialize(partial.withColumn("row", F.monotonically_increasing_id()))
-        rare_words = partial.select("row", F.explode("rare").alias("word"))
-        rare = (
-            salted_join(rare_words, self.word_counts.drop("kind"), "word", "inner")
-            .groupBy("row")
-            .agg(*named(rare_known="count(*)", rare_counts="sum(log10(count + 1))"))
+        rare_words = partial.select("row", F.inline("rare"))
+        choices = enumerate(_by_state(len(states.predictions)))
+        leaning = f"CASE state {' '.join(f'WHEN {n} THEN {name}' for n, name in choices)} END"
+        sums = named(
+            rare_known="count(*)",
+            rare_counts="sum(log10(count + 1))",
+            rare_leanings=f"sum({leaning})",
         )
+        rare = salted_join(rare_words, self.vocabulary, "word", "inner").groupBy("row").agg(*sums)
         log_counts = F.expr("log_counts + coalesce(rare_counts, 0)")
         log_total = float(np.log10(self.tokens + self.distinct_tokens + 1))
         return partial.join(rare, "row", "left").select(
@@ -211,31 +264,95 @@ class LanguageModel:
             "n_tokens",
             F.expr("n_known + coalesce(rare_known, 0) AS n_known"),
             (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_classes")).alias("score"),
+            (log_counts + F.expr("log_context + coalesce(rare_leanings, 0)")).alias("score"),
         )
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in slices(batch["text"], _COUNTED_AT_ONCE_BYTES):
-            words = pa.chunked_array([_words(part)[0] for part in slices(texts)])
-            words, counts = words.value_counts().flatten()
+            words, numbers = _united([_words(part)[0] for part in slices(texts)])
+            counts = np.bincount(numbers)
             yield pa.record_batch({"word": words, "shape": _shapes(words), "count": counts})
+        release_memory()
 
 
-def _most_frequent(counts: DataFrame, training: Training) -> pa.Table:
-    """The resident words, and at least those with a class of their own.
+def _united(parts: list[pa.DictionaryArray]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words of all parts, and the number of each use among them."""
+    words = pa.concat_arrays(parts)
+    return words.dictionary, words.indices.to_numpy()
 
-    A small histogram finds the cut without a global sort.
-    """
-    banded = counts.withColumn("band", F.floor(16 * F.log2("count")))
+
+def _count_by_state(
+    texts: DataFrame, classes: Broadcast, network: LogBilinear, states: word_vectors.States
+) -> DataFrame:
+    """Every word with its ``count``, and if it shares a class, its uses in each state."""
+    names = _by_state(len(states.predictions))
+
+    def with_states(part: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        words, offsets = _words(part)
+        tokens = classes.value.tokens(words, offsets)
+        return words, states.of(network.contexts(tokens))[tokens != END].astype(np.int32)
+
+    def count_slice(rows: pa.Array) -> pa.RecordBatch:
+        parts, in_states = zip(*map(with_states, slices(rows)))
+        words, numbers = _united(list(parts))
+        seen = np.zeros((len(names), len(words)), np.int32)
+        np.add.at(seen.ravel(), np.concatenate(in_states) * len(words) + numbers, np.int32(1))
+        columns = {"word": words, "shape": _shapes(words), "count": seen.sum(axis=0)}
+        seen[:, classes.value.of(words) > _SHAPES] = 0
+        return pa.record_batch(columns | dict(zip(names, seen)))
+
+    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(count_slice, slices(batch["text"], _COUNTED_AT_ONCE_BYTES))
+            release_memory()
+
+    return (
+        texts.mapInArrow(count_uses, _word_columns(names, "int"))
+        .groupBy("word", "shape")
+        .agg(*(F.sum(name).alias(name) for name in ("count", *names)))
+    )
+
+
+def _with_leanings(seen: DataFrame, states: word_vectors.States, noise_samples: int) -> DataFrame:
+    """Fit a vector to each word's uses by state, and put its leanings in their place."""
+    names = _by_state(len(states.predictions))
+    uses = _sums_by_shape(seen, "{}", len(names))
+    shares = uses / uses.sum(axis=1, keepdims=True).clip(1)
+
+    def fit_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = np.column_stack([batch[name] for name in names])
+            of_class = shares[batch["shape"].to_numpy()]
+            fitted = word_vectors.leanings(counts, of_class, states.predictions, noise_samples)
+            columns = [*batch.drop_columns(names).columns, *fitted.T.copy()]
+            yield pa.record_batch(columns, batch.column_names)
+
+    return seen.mapInArrow(fit_words, _word_columns(names, "float"))
+
+
+def _word_columns(names: list[str], number_type: str) -> str:
+    numbers = ", ".join(f"{name} {number_type}" for name in names)
+    return f"word string, shape byte, count long, {numbers}"
+
+
+def _sums_by_shape(words: DataFrame, term: str, states: int) -> np.ndarray:
+    """For each shape and state, the sum of a ``term`` that is made from the state's column."""
+    totals = (F.sum(F.expr(term.format(name))) for name in _by_state(states))
+    sums = np.zeros((_SHAPES, states))
+    for shape, *values in words.groupBy("shape").agg(*totals).collect():
+        sums[shape] = values
+    return sums
+
+
+def _most_frequent(vocabulary: DataFrame, most: int) -> pa.Table:
+    """At ``most`` so many words. A small histogram finds the cut without a global sort."""
+    banded = vocabulary.withColumn("band", F.floor(16 * F.log2("count")))
     bands = sorted(banded.groupBy("band").count().collect(), reverse=True)
-    too_many = np.cumsum([words for _, words in bands]) > training.resident_words
+    too_many = np.cumsum([words for _, words in bands]) > most
     too_rare = next((band for (band, _), is_over in zip(bands, too_many) if is_over), -1)
-    resident = banded.where(F.col("band") > too_rare).drop("band").toArrow()
-    if too_many.any() and len(resident) < training.own_classes:
-        resident = counts.orderBy(F.desc("count"), "word").limit(training.own_classes).toArrow()
-    return resident.sort_by([("count", "descending"), ("word", "ascending")])
+    return banded.where(F.col("band") > too_rare).drop("band").toArrow()
 
 
 def _train_and_average(
@@ -246,8 +363,7 @@ def _train_and_average(
         local, seen = network.with_parameters(network.parameters), 0
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                words, offsets = _words(part)
-                tokens = classes.value.tokens(words, classes.value.places(words), offsets)
+                tokens = classes.value.tokens(*_words(part))
                 local.learn(tokens, training.noise_samples, training.learning_rate, random)
                 seen += len(tokens)
         if seen:
@@ -268,23 +384,34 @@ def _train_and_average(
 
 
 def _partial_scores(
-    docs: pa.RecordBatch, classes: _Classes, network: LogBilinear
+    docs: pa.RecordBatch,
+    classes: _Classes,
+    resident: _Resident,
+    network: LogBilinear,
+    states: word_vectors.States,
 ) -> pa.RecordBatch:
-    """Everything in a score but the counts of the ``rare`` words, which are listed instead."""
+    """All of a score but the counts and leanings of the ``rare`` words, which are listed."""
     words, offsets = _words(docs["text"])
-    places = classes.places(words)
-    tokens = classes.tokens(words, places, offsets)
-    token_offsets = offsets + np.arange(len(offsets))
-    resident_offsets = offsets_of(places >= 0)[offsets]
-    log_counts = run_sums(classes.log_counts[places[places >= 0]], resident_offsets)
-    log_classes = network.log_probabilities(tokens) / np.log(10) - np.log10(classes.mass)[tokens]
+    tokens, token_offsets = classes.tokens(words, offsets), offsets + np.arange(len(offsets))
+    in_state = states.of(network.contexts(tokens)).astype(np.int32)
+    log_classes = network.log_probabilities(tokens) / np.log(10)
+    log_classes -= resident.log_mass[tokens, in_state]
+
+    places = _places(words.dictionary, resident.words)[words.indices.to_numpy()]
+    is_held, in_state = places >= 0, in_state[tokens != END]
+    held, held_offsets = places[is_held], offsets_of(is_held)[offsets]
+    leanings = run_sums(resident.leanings[held, in_state[is_held]], held_offsets, np.float64)
+    log_counts = run_sums(resident.log_counts[held], held_offsets)
+    rare = pa.StructArray.from_arrays(
+        [words.filter(~is_held).dictionary_decode(), in_state[~is_held]], ["word", "state"]
+    )
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "n_tokens": np.diff(token_offsets),
-            "n_known": np.diff(resident_offsets) + (classes.texts > 0),
+            "n_known": np.diff(held_offsets) + (classes.texts > 0),
             "log_counts": log_counts + np.log10(classes.texts + 1),
-            "log_classes": run_sums(log_classes, token_offsets),
-            "rare": pa.ListArray.from_arrays(offsets - resident_offsets, words.filter(places < 0)),
+            "log_context": run_sums(log_classes, token_offsets) + leanings,
+            "rare": pa.ListArray.from_arrays(offsets - held_offsets, rare),
         }
     )

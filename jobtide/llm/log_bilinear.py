@@ -1,5 +1,6 @@
 """The network of :mod:`~.language_model`, as it runs inside training and scoring tasks."""
 
+import math
 from copy import copy
 
 import numpy as np
@@ -14,6 +15,7 @@ _FEWEST_STEPS = 256
 
 _TOKENS_PER_NOISE_DRAW = 32
 _LOGITS_AT_ONCE = 1 << 17
+_REMEMBERED_CONTEXTS = 1 << 22
 
 
 class LogBilinear:
@@ -27,7 +29,7 @@ class LogBilinear:
         self._context, self._dimensions = context, dimensions
         size = (2 * len(self.prior) + context * dimensions) * dimensions + len(self.prior)
         self.parameters = np.zeros(size, np.float32)
-        self._squared_gradients = None
+        self._squared_gradients = self._known_totals = None
         inputs, _, mixing, _ = self._parts()
         random = np.random.default_rng(seed)
         inputs[:] = random.normal(scale=0.1, size=inputs.shape)
@@ -36,7 +38,8 @@ class LogBilinear:
     def with_parameters(self, parameters: np.ndarray) -> "LogBilinear":
         """A network of the same shape with its own copy of ``parameters``."""
         network = copy(self)
-        network.parameters, network._squared_gradients = parameters.astype(np.float32), None
+        network.parameters = parameters.astype(np.float32)
+        network._squared_gradients = network._known_totals = None
         return network
 
     def learn(
@@ -45,7 +48,7 @@ class LogBilinear:
         """Make one AdaGrad pass in random order, telling each token from draws of the prior."""
         if self._squared_gradients is None:
             self._squared_gradients = np.ones_like(self.parameters)
-        contexts = self._contexts(tokens)
+        contexts = self.contexts(tokens)
         groups = -(-len(tokens) // _TOKENS_PER_NOISE_DRAW)
         order = np.resize(random.permutation(len(tokens)), (groups, _TOKENS_PER_NOISE_DRAW))
         noise = random.choice(len(self.prior), (groups, noise_samples), p=self.prior)
@@ -92,23 +95,26 @@ class LogBilinear:
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """The natural log probability of each token, normalised over all classes.
 
-        The softmax is computed once for each distinct context, in blocks of matrix products.
+        The softmax is computed once for each distinct context, in blocks of matrix products. If
+        few enough contexts are possible, their totals are remembered for later calls.
         """
         inputs, outputs, mixing, biases = self._parts()
-        contexts, context_of_token = _distinct_rows(self._contexts(tokens), len(biases))
+        contexts, context_of_token = _distinct_rows(self.contexts(tokens), len(biases))
         predictions = np.ones((len(contexts), self._dimensions + 1), np.float32)
         predictions[:, :-1] = inputs.take(contexts, 0).reshape(len(contexts), -1) @ mixing
         outputs = np.column_stack([outputs, biases + np.log(self.prior)]).astype(np.float32)
 
-        log_totals = np.empty(len(contexts))
+        known, slots = self._slots_for_totals(contexts)
+        new = np.flatnonzero(np.isnan(known[slots]))
         step = max(_LOGITS_AT_ONCE // len(outputs), 1)
-        for begin in range(0, len(contexts), step):
-            logits = outputs @ predictions[begin : begin + step].T
+        for begin in range(0, len(new), step):
+            rows = new[begin : begin + step]
+            logits = outputs @ predictions[rows].T
             highest = logits.max(axis=0)
             np.exp(np.subtract(logits, highest, out=logits), out=logits)
-            log_totals[begin : begin + step] = np.log(logits.sum(axis=0)) + highest
+            known[slots[rows]] = np.log(logits.sum(axis=0)) + highest
 
-        scores = -log_totals[context_of_token]
+        scores = -known[slots].astype(float)[context_of_token]
         step = _LOGITS_AT_ONCE // self._dimensions
         for begin in range(0, len(tokens), step):
             rows = slice(begin, begin + step)
@@ -116,6 +122,33 @@ class LogBilinear:
             scores[rows] += np.einsum("ij,ij->i", predicted, outputs.take(tokens[rows], 0))
         return scores
 
+    def contexts(self, tokens: np.ndarray) -> np.ndarray:
+        """The classes before each token of whole texts, nearest first."""
+        columns = [np.roll(tokens, 1)]
+        while len(columns) < self._context:
+            columns.append(np.where(columns[0] == END, END, np.roll(columns[-1], 1)))
+        return np.column_stack(columns)
+
+    def prediction_terms(self) -> np.ndarray:
+        """What each class adds to a prediction from each place of a context.
+
+        The axes are scaled so that a step along any of them changes the classes' scores alike.
+        """
+        inputs, outputs, mixing, _ = (part.astype(float) for part in self._parts())
+        centred = outputs - self.prior @ outputs
+        spreads, axes = np.linalg.eigh(centred.T * self.prior @ centred)
+        by_place = mixing.reshape(self._context, self._dimensions, self._dimensions)
+        return inputs @ by_place @ (axes * np.sqrt(spreads.clip(0)))
+
+    def _slots_for_totals(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A table of log totals, with NaN for the unknown ones, and each context's place in it."""
+        shape = (len(self.prior),) * self._context
+        if math.prod(shape) > _REMEMBERED_CONTEXTS:
+            return np.full(len(contexts), np.nan, np.float32), np.arange(len(contexts))
+        if self._known_totals is None:
+            self._known_totals = np.full(math.prod(shape), np.nan, np.float32)
+        return self._known_totals, np.ravel_multi_index(contexts.T, shape)
+
     def _parts(self) -> tuple[np.ndarray, ...]:
         """Views of the input vectors, the output vectors, the context matrices and the biases."""
         classes = len(self.prior)
@@ -127,13 +160,6 @@ class LogBilinear:
         cells = np.arange(len(self.prior) * self._dimensions).reshape(-1, self._dimensions)
         return np.bincount(cells.take(classes, 0).ravel(), vectors.ravel(), cells.size)
 
-    def _contexts(self, tokens: np.ndarray) -> np.ndarray:
-        """The classes before each token of whole texts, nearest first."""
-        columns = [np.roll(tokens, 1)]
-        while len(columns) < self._context:
-            columns.append(np.where(columns[0] == END, END, np.roll(columns[-1], 1)))
-        return np.column_stack(columns)
-
 
 def _distinct_rows(rows: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of numbers below ``base``, and each row's place among them."""

@@ -48,7 +48,10 @@ PLAIN_LETTERS = "".join(
 _PLAIN_WORD = re.compile(f" ?[{PLAIN_LETTERS}]+")
 
 # A text with each kind of place at which words are cut or respelled.
-_PROBE = "It's  THE naïve Ünder-dog's 12,5%!\nWe'll\n\n see\tΟδός, Мир e\u0301 中文\u00a0 x\u2003 end. "
+_PROBE = (
+    "It's  THE naïve Ünder-dog's 12,5%!\nWe'll\n\n see\tΟδός, "
+    "Мир e\u0301 中文\u00a0 x\u2003 end. "
+)
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -61,7 +64,7 @@ class DocumentEncoder:
 
     Texts are cut where the tokenizer would cut them anyway, and up to ``MEMORY_BYTES`` of words and
     their ids are remembered. A tokenizer that is not known to keep words apart gets uncut texts,
-    and so does one whose ids for a probe text differ, as they might after an upgrade of the library.
+    and so does one whose ids for a probe text differ, as they might with a newer library.
     The file is read where the encoder is made and travels with it.
     """
 
