@@ -103,7 +103,7 @@ def count_violations(
 
 
 class RuleTally:
-    """:func:`count_violations` without its scan, for the rows that are written through :meth:`of`."""
+    """:func:`count_violations` without its scan, for the rows written through :meth:`of`."""
 
     def __init__(self, table_name: str, rules: Mapping[str, str]):
         self._table_name, self._rules = table_name, list(rules)

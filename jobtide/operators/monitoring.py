@@ -1,5 +1,6 @@
 """Health of the pipeline and its data: runs, polls, freshness and null rates."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import literal, literals, named
@@ -10,10 +11,12 @@ from jobtide.operators.pages import IS_SUCCESS
 from jobtide.operators.running import OrderedGroups, running_sum
 from jobtide.operators.staging import with_ad_fields
 from jobtide.sources.scratch import materialize
+from jobtide.sources.tally import Tally
 
 EXPECTED_STATUSES = ("ACTIVE", "INACTIVE")
 EXPECTED_SECTORS = ("Private", "Public")
 EXPECTED_FIELDS = ("title", "description", "employer_name", "publication_date", "expiry_date")
+STALE_DAYS = 30
 
 # Aggregates over decided deliveries.
 DELIVERY_COUNTS = {
@@ -132,11 +135,50 @@ def approx_ingest_lag(log: DataFrame) -> DataFrame:
     )
 
 
-def ad_quality_report(current: DataFrame, stale_days: int = 30) -> DataFrame:
+def ad_quality_report(current: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
     """Unexpected values among all ads, and missing or stale data among the open ones.
 
     "Now" is the latest time any ad was seen, so the report depends on the data alone.
     """
+    return staged_quality(with_ad_fields(current, "sector", *EXPECTED_FIELDS), current, stale_days)
+
+
+def staged_quality(ads: DataFrame, current: DataFrame, stale_days: int = STALE_DAYS) -> DataFrame:
+    """:func:`ad_quality_report` for ``ads`` that have been staged from ``current`` already."""
+    results = ", ".join(
+        f"struct({literal(name)} AS check_name, {tested} AS checked_count, {bad} AS failed_count)"
+        for name, (tested, bad) in _quality_counts(stale_days).items()
+    )
+    totals = _with_now(ads, current).selectExpr(f"array({results}) AS results")
+    return _with_failed_share(totals.selectExpr("inline(results)"))
+
+
+class QualityTally:
+    """:func:`staged_quality` without its scan, for the ads that are written through :meth:`of`."""
+
+    def __init__(self, current: DataFrame, stale_days: int = STALE_DAYS):
+        self._current, self._checks = current, _quality_counts(stale_days)
+        self._tally = Tally(
+            **{f"checked_{name}": tested for name, (tested, _) in self._checks.items()},
+            **{f"failed_{name}": failed for name, (_, failed) in self._checks.items()},
+        )
+
+    def of(self, ads: DataFrame) -> DataFrame:
+        """The same rows, to be written in place of ``ads``."""
+        return self._tally.of(_with_now(ads, self._current)).drop("now")
+
+    def report(self) -> DataFrame:
+        """The report. To be asked for only after the write."""
+        counts = {
+            f"{kind}_count": [self._tally[f"{kind}_{name}"] for name in self._checks]
+            for kind in ("checked", "failed")
+        }
+        rows = pa.table({"check_name": list(self._checks), **counts})
+        return _with_failed_share(self._current.sparkSession.createDataFrame(rows).coalesce(1))
+
+
+def _quality_counts(stale_days: int) -> dict[str, tuple[str, str]]:
+    """For each check, aggregates that count the ads that it tests and those that fail it."""
     checks_of_all_ads = {
         "unexpected_status": f"source_status NOT IN ({literals(EXPECTED_STATUSES)})",
         "unexpected_sector": f"sector NOT IN ({literals(EXPECTED_SECTORS)})",
@@ -148,19 +190,16 @@ def ad_quality_report(current: DataFrame, stale_days: int = 30) -> DataFrame:
         "stale": is_older_than("last_seen_at", stale_days, "now"),
     }
     checks_by_scope = {"true": checks_of_all_ads, "active_status": checks_of_open_ads}
-    results = ", ".join(
-        f"""struct(
-            {literal(name)} AS check_name,
-            count_if({is_tested}) AS checked_count,
-            count_if({is_tested} AND {fails}) AS failed_count
-        )"""
+    return {
+        name: (f"count_if({is_tested})", f"count_if({is_tested} AND {fails})")
         for is_tested, checks in checks_by_scope.items()
         for name, fails in checks.items()
-    )
-    ads = with_ad_fields(current, "sector", *EXPECTED_FIELDS)
-    return (
-        with_totals(ads, current, now="max(last_seen_at)")
-        .selectExpr(f"array({results}) AS results")
-        .selectExpr("inline(results)")
-        .select("*", *named(failed_percentage=percentage("failed_count", "checked_count")))
-    )
+    }
+
+
+def _with_now(ads: DataFrame, current: DataFrame) -> DataFrame:
+    return with_totals(ads, current, now="max(last_seen_at)")
+
+
+def _with_failed_share(counts: DataFrame) -> DataFrame:
+    return counts.select("*", *named(failed_percentage=percentage("failed_count", "checked_count")))

@@ -39,7 +39,7 @@ def check_log_incrementally(
 def count_by_file(tables: Transaction) -> DataFrame:
     """Bring ``checked_log_files`` up to date: each file's rows, and how many break each rule.
 
-    ``checked_in`` is the commit that scanned it. As in any scan, only the listing is held in memory.
+    ``checked_in`` is the commit that scanned it. Only the listing is held in memory.
     """
     spark, key = tables.spark, list(_FILE)
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True)

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.errors import JobtideError
 from jobtide.operators.constraints import verify_store
+from jobtide.operators.monitoring import QualityTally, staged_quality
 from jobtide.plans.backlog import Backlog
 from jobtide.plans.batches import PAGES, store_pages, take_backlog
 from jobtide.plans.log_checks import count_by_file
 from jobtide.plans.quality import INGESTION_TABLES, STORE_CHECKS
-from jobtide.plans.warehouse import FACT_TABLE, write_warehouse
+from jobtide.plans.warehouse import FACT_TABLE, STAGED_TABLE, WAREHOUSE_CHECKS, write_warehouse
+from jobtide.plans.warehouse_refresh import needs_rebuild, update_warehouse
 from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, FEED_PAGES, SKILL_CATALOG
 from jobtide.sources.tally import Tally
 
 PIPELINE_RUNS = "pipeline_runs"
+AD_QUALITY = "ad_quality"
 
 _STAGES_DONE = "refresh: stages done"
 
@@ -41,6 +44,16 @@ _RUN_COUNTS = (
     "violation_count",
 )
 
+_COUNTED_TABLES = {
+    "fact_rows": FACT_TABLE,
+    "employer_rows": "dim_employers",
+    "location_rows": "dim_locations",
+    "ad_skill_rows": "ad_skills",
+}
+
+# A stage writes its tables and returns what was counted on the way.
+_Stage = Callable[[Transaction, str], dict[str, int]]
+
 _RUN_RECORD = pa.schema(
     {
         "run_id": pa.string(),
@@ -61,18 +74,42 @@ def scheduled_refresh(
     Each stage commits by itself, and a failed stage skips the later ones. The run's row in
     ``pipeline_runs`` is updated with every stage, so even a killed run shows how far it got. Only
     new files are ingested. If there are none, a retry takes over the stages that the broken run
-    committed, with their counts. The checks cover the whole log but parse only the events that no
-    earlier run checked. Violations that they find do not fail the run.
+    committed, with their counts. The checks cover the whole log, but parse only the events that no
+    earlier run checked. Violations that they find do not fail the run. Null rates and stale ads
+    are counted while staging, and kept in ``ad_quality``.
+    """
+    store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
+    return _run_stages(store, data_dir, _rebuild_warehouse)
+
+
+def scheduled_update(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """:func:`scheduled_refresh`, with the same result, but staging only the ads that changed.
+
+    A warehouse that is missing, or was made with another skill catalogue, is first built anew.
     """
     store = TableStore(spark, output_dir).starting_from(data_dir, *INGESTION_TABLES)
-    done, counts = _committed_stages(store.snapshot(), data_dir)
+    catalog = SKILL_CATALOG.read(spark, data_dir)
+    if needs_rebuild(store.snapshot(), catalog):
+        with store.transaction() as tables:
+            write_warehouse(tables, tables.read(CURRENT_ADS.name), catalog)
+            # Of a broken run, only the ingestion still holds.
+            if tables.position.get(_STAGES_DONE) == 2:
+                tables.position[_STAGES_DONE] = 1
+    return _run_stages(store, data_dir, _update_warehouse)
+
+
+def _run_stages(store: TableStore, data_dir: str, warehouse_stage: _Stage) -> DataFrame:
+    stages = {"ingest": _ingest, "warehouse": warehouse_stage, "quality": _check_store}
+    done, counts = _committed_stages(store.snapshot(), data_dir, len(stages))
     run = {"run_id": uuid4().hex, "started_at": datetime.now(UTC), **counts}
-    for number, (name, stage) in list(enumerate(_STAGES.items(), start=1))[done:]:
+    for number, (name, stage) in list(enumerate(stages.items(), start=1))[done:]:
         try:
             with store.transaction() as tables:
                 counts = stage(tables, data_dir)
                 tables.position[_STAGES_DONE] = number
-                status = "succeeded" if number == len(_STAGES) else "running"
+                status = "succeeded" if number == len(stages) else "running"
                 record = _record(tables, run | counts, status)
         except Exception as error:
             with store.transaction() as tables:
@@ -82,10 +119,10 @@ def scheduled_refresh(
     return record.selectExpr(*_RUN_COUNTS)
 
 
-def _committed_stages(tables: Snapshot, data_dir: str) -> tuple[int, dict]:
+def _committed_stages(tables: Snapshot, data_dir: str, stage_count: int) -> tuple[int, dict]:
     """How many stages of an unfinished run still hold, and what they counted."""
     done = tables.position.get(_STAGES_DONE, 0)
-    if done in (0, len(_STAGES)) or Backlog.of_table(tables, FEED_PAGES, data_dir, PAGES):
+    if done in (0, stage_count) or Backlog.of_table(tables, FEED_PAGES, data_dir, PAGES):
         return 0, {}
     latest = tables.read(PIPELINE_RUNS).orderBy("started_at", ascending=False)
     return done, latest.select(*_RUN_COUNTS).first().asDict()
@@ -99,15 +136,21 @@ def _ingest(tables: Transaction, data_dir: str) -> dict[str, int]:
 
 
 def _rebuild_warehouse(tables: Transaction, data_dir: str) -> dict[str, int]:
-    catalog = SKILL_CATALOG.read(tables.spark, data_dir)
-    open_ads = write_warehouse(tables, tables.read(CURRENT_ADS.name), catalog)
-    return {
-        "fact_rows": tables.rows_written(FACT_TABLE),
-        "open_ads": open_ads,
-        "employer_rows": tables.rows_written("dim_employers"),
-        "location_rows": tables.rows_written("dim_locations"),
-        "ad_skill_rows": tables.rows_written("ad_skills"),
-    }
+    current, catalog = tables.read(CURRENT_ADS.name), SKILL_CATALOG.read(tables.spark, data_dir)
+    quality = QualityTally(current)
+    open_ads = write_warehouse(tables, current, catalog, quality)
+    tables.replace(AD_QUALITY, quality.report())
+    sizes = {count: tables.rows_written(name) for count, name in _COUNTED_TABLES.items()}
+    return {"open_ads": open_ads, **sizes}
+
+
+def _update_warehouse(tables: Transaction, data_dir: str) -> dict[str, int]:
+    update_warehouse(tables)
+    staged = tables.read(STAGED_TABLE)
+    quality = tables.replace(AD_QUALITY, staged_quality(staged, staged))
+    open_ads = quality.where("check_name = 'stale'").first().checked_count
+    sizes = dict(tables.read(WAREHOUSE_CHECKS).select("table_name", "row_count").collect())
+    return {"open_ads": open_ads, **{count: sizes[name] for count, name in _COUNTED_TABLES.items()}}
 
 
 def _check_store(tables: Transaction, data_dir: str) -> dict[str, int]:
@@ -118,14 +161,6 @@ def _check_store(tables: Transaction, data_dir: str) -> dict[str, int]:
     return total.values
 
 
-# Each stage writes its tables and returns what was counted while they were written.
-_STAGES: dict[str, Callable[[Transaction, str], dict[str, int]]] = {
-    "ingest": _ingest,
-    "warehouse": _rebuild_warehouse,
-    "quality": _check_store,
-}
-
-
 def _describe(stage: str, error: Exception) -> str:
     """Foreign error messages may quote data or credentials, so only their type is kept."""
     detail = str(error) if isinstance(error, JobtideError) else type(error).__name__

@@ -9,6 +9,7 @@ from jobtide.functions.expressions import literal, literals
 from jobtide.operators import constraints, demand, dimensions, marts, staging
 from jobtide.operators.labels import LABEL_RULES, with_rule_labels
 from jobtide.operators.market import SCOPE_NOTE
+from jobtide.operators.monitoring import QualityTally
 from jobtide.operators.skills import extract_skills
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
@@ -78,10 +79,13 @@ def build_warehouse(
     return tables.read(FACT_TABLE).drop("label_source")
 
 
-def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame) -> int:
+def write_warehouse(
+    tables: Transaction, current: DataFrame, catalog: DataFrame, quality: QualityTally | None = None
+) -> int:
     """Write the warehouse layer by layer, parsing payloads once. Returns the number of open ads.
 
-    Required fields and accepted values are tested as rows are written. Only keys are read again.
+    Required fields, accepted values and any ``quality`` are counted as rows are written. The tests
+    read only keys again.
     """
     tested = {name: constraints.RuleTally(name, _row_rules(name)) for name in _KEYS}
 
@@ -91,7 +95,8 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
     def write_layer(**layer: DataFrame) -> None:
         run_concurrently(tables.spark, *(partial(write, *item) for item in layer.items()))
 
-    staged = tables.replace(STAGED_TABLE, labelled_ads(current))
+    labelled = labelled_ads(current)
+    staged = tables.replace(STAGED_TABLE, quality.of(labelled) if quality else labelled)
     write_layer(
         ad_skills=extract_skills(staged, catalog),
         ad_locations=dimensions.ad_locations(staged),
@@ -117,9 +122,8 @@ def write_warehouse(tables: Transaction, current: DataFrame, catalog: DataFrame)
 
 def labelled_ads(current: DataFrame) -> DataFrame:
     """The staging table: typed and labelled ads, with the event that each was read from."""
-    return with_rule_labels(
-        staging.stage_job_ads(current, "locations", "categories", "latest_event_id")
-    )
+    further = ("locations", "categories", "latest_event_id", "source_status")
+    return with_rule_labels(staging.stage_job_ads(current, *further))
 
 
 def check_warehouse(tables: Snapshot) -> DataFrame:

@@ -69,17 +69,34 @@ def refresh_warehouse(
     old ones stand and the refresh can be tried again. With ``strict``, a failed test is a failure.
     The stored skill catalogue stays in force; another one takes a rebuild.
     """
-    with store.transaction() as tables, scratch_folder(store.spark, "refresh") as scratch:
+    with store.transaction() as tables:
+        changed = update_warehouse(tables, current)
+        if strict:
+            constraints.require_passed(tables.read(WAREHOUSE_CHECKS))
+    return changed
+
+
+def update_warehouse(tables: Transaction, current: DataFrame | None = None) -> int:
+    """:func:`refresh_warehouse` as part of a larger transaction."""
+    with scratch_folder(tables.spark, "refresh") as scratch:
         read = partial(tables.read, CURRENT_ADS.name) if current is None else current.transform
         changed = _Keys(_changed_ads(read(lambda rows: rows), tables.read(STAGED_TABLE)), scratch)
         if changed.count:
             _carry_changes(tables, changed, labelled_ads(read(changed.only)), scratch)
             tables.replace(WAREHOUSE_CHECKS, check_warehouse(tables))
-        if strict:
-            constraints.require_passed(tables.read(WAREHOUSE_CHECKS))
     return changed.count
 
 
+def needs_rebuild(tables: Snapshot, catalog: DataFrame) -> bool:
+    """Whether the store has no warehouse, or one with another catalogue or other staged columns."""
+    if FACT_TABLE not in tables.table_names:
+        return True
+    if tables.read(STAGED_TABLE).columns != labelled_ads(tables.read(CURRENT_ADS.name)).columns:
+        return True
+    stored = tables.read("dim_skills")
+    return not stored.exceptAll(catalog).union(catalog.exceptAll(stored)).isEmpty()
+
+
 class _Keys:
     """The distinct values of a one-column table, written and counted, to pick stored rows by."""
 

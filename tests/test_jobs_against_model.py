@@ -57,6 +57,7 @@ MODELS = {
     quality.nested_schema_drift: quality_model.nested_schema_drift,
     quality.ad_quality_report: quality_model.ad_quality_report,
     refresh.scheduled_refresh: quality_model.scheduled_refresh,
+    refresh.scheduled_update: quality_model.scheduled_refresh,
     warehouse.build_warehouse: warehouse_model.build_warehouse,
     warehouse_refresh.refresh_warehouse_incrementally: quality_model.refreshed_facts,
     warehouse.find_employer_spellings: warehouse_model.find_employer_spellings,
