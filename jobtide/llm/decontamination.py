@@ -89,6 +89,44 @@ class Matches:
             )
         )
 
+    def passages(self) -> DataFrame:
+        """``doc_id``, ``start`` and ``end`` of every longest run of hit words, the end exclusive.
+
+        Only one document's occurrences are sorted together, and at most one of each width starts
+        at a word, however many items share it.
+        """
+        order = "PARTITION BY doc ORDER BY start, width"
+        earlier = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return (
+            self.places.where("distance = 0")
+            .select("*", *named(opens=f"start > coalesce(max(start + width) OVER ({earlier}), -1)"))
+            .select("*", *named(passage=f"count_if(opens) OVER ({order})"))
+            .groupBy("doc", "passage")
+            .agg(*named(first="min(start)", end="max(start + width)"))
+            .join(self.documents, "doc")
+            .selectExpr("doc_id", "first AS start", "end")
+        )
+
+    def by_item(self) -> DataFrame:
+        """How far each item has leaked, to tell which of them an evaluation can still rely on.
+
+        Of the ``n_words`` of an ``item_id``, ``n_leaked`` lie in a window that occurs exactly, in
+        any of ``n_documents`` indexed rows. Items without words are left out. Those that share an
+        id, a null one too, count as one, with their words laid over each other.
+        """
+        found = self.places.where("distance = 0").select("window", "doc").distinct()
+        leaked = found.select("window", *named(is_leaked="true")).distinct()
+        words = lookup(self.windows, leaked, "window", "left").selectExpr(
+            "item_id", "is_leaked", "explode(sequence(item_start, item_end - 1)) AS word"
+        )
+        words = words.groupBy("item_id", "word").agg(*named(is_leaked="bool_or(is_leaked)"))
+        owners = self.windows.select("window", "item_id").distinct()
+        holders = lookup(found, owners, "window").select("item_id", "doc").distinct()
+        counts = named(
+            n_words="count(word)", n_leaked="count_if(is_leaked)", n_documents="count(doc)"
+        )
+        return words.unionByName(holders, allowMissingColumns=True).groupBy("item_id").agg(*counts)
+
 
 @dataclass(frozen=True)
 class PositionalIndex:
@@ -151,7 +189,8 @@ class PositionalIndex:
             likely = materialize(_intersect(proposed, second, self._lists(second), slop), work)
             lists = _only(self._lists(others), likely, "doc")
             places = _intersect(likely, others, lists, slop).where("found >= width - 2")
-            return Matches(self.documents, windows.drop("terms"), materialize(places, results))
+            spans = windows.select("*", *named(item_end="item_start + size(terms)")).drop("terms")
+            return Matches(self.documents, spans, materialize(places, results))
 
     def _lists(self, terms: DataFrame) -> DataFrame:
         return _only(self.postings.select("term", "doc", "position"), terms, "term")
@@ -181,6 +220,47 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window_words: int = 10)
     return docs.join(known, docs["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
 
 
+def mask_contaminated(
+    docs: DataFrame, items: DataFrame, window_words: int = 10, mask: str = "[removed]"
+) -> DataFrame:
+    """All rows and columns, with ``mask`` in the ``text`` in place of each benchmark passage.
+
+    A long document is thus not lost for one quotation. A passage runs from the first character of
+    its first word to the last of its last, and everything else stays as it was. Each row goes by
+    its own text, whatever its ``doc_id``; a null text stays null, and no rows give no rows. The
+    texts are shuffled only if their passages are too many to be broadcast.
+    """
+    # With the id in the key, a large group of copies is spread over the tasks.
+    key = F.expr("concat_ws(':', string(doc_id), sha2(string(text), 256))")
+    index = PositionalIndex.build(docs.select(key.alias("doc_id"), "text"))
+    passages = index.search(items, window_words).passages().distinct()
+    cuts = materialize(
+        passages.groupBy(*named(key="doc_id")).agg(
+            *named(starts="sort_array(collect_list(start))", ends="sort_array(collect_list(end))")
+        )
+    )
+    # Each of the ``parts`` is a word together with the separators after it.
+    parts = f"regexp_extract_all(row.text, r'[^{_SEPARATORS}]+[{_SEPARATORS}]*', 0)"
+    after_cuts = f"""transform(ends, (stop, number) -> concat(
+        mask,
+        regexp_replace(parts[stop - 1], r'^[^{_SEPARATORS}]+', ''),
+        array_join(
+            slice(parts, stop + 1, coalesce(get(starts, number + 1), size(parts)) - stop), ''
+        )
+    ))"""
+    masked = f"""IF(starts IS NULL, row.text, concat(
+        regexp_extract(row.text, r'^[{_SEPARATORS}]*', 0),
+        array_join(slice(parts, 1, starts[0]) || {after_cuts}, '')
+    ))"""
+    return (
+        docs.select(F.struct("*").alias("row"), key.alias("key"), F.lit(mask).alias("mask"))
+        .join(F.broadcast(cuts) if fits_broadcast(cuts) else cuts, "key", "left")
+        .select("*", *named(parts=f"IF(starts IS NULL, NULL, {parts})"))
+        .select(F.col("row").withField("text", F.expr(masked)).alias("row"))
+        .select("row.*")
+    )
+
+
 def _words() -> str:
     return f"array_remove(split(coalesce(string(text), ''), r'[{_SEPARATORS}]'), '')"
 

@@ -1,16 +1,19 @@
 import random
 import re
+from itertools import groupby
 
 import pytest
 
 from jobtide.llm import jobs
-from jobtide.llm.decontamination import PositionalIndex, drop_contaminated
+from jobtide.llm.decontamination import PositionalIndex, drop_contaminated, mask_contaminated
 from tests.llm.corpus import AWKWARD_TEXTS, awkward_rows, documents, long_text, numbered, run_sql
-from tests.support import assert_same_rows, sample_dir, tuples
+from tests.support import assert_same_rows, dicts, sample_dir, tuples
+
+WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 def terms_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+    return WORD.findall((text or "").encode().lower().decode())
 
 
 def items_of(spark, items):
@@ -88,3 +91,52 @@ def test_either_table_may_be_empty(spark, texts, items):
         documents(spark, numbered(texts))
     ).search(items_of(spark, items))
     assert tuples(matches.by_document()) == [(0, 1, 0, [], 0)] * len(texts)
+
+
+def masked_plainly(text, items, width):
+    windows = {
+        tuple(terms[start : start + width])
+        for terms in (terms_of(item) for _, item in items)
+        for start in range(max(len(terms) - width, 0) + 1)
+    }
+    words, hit = list(WORD.finditer((text or "").encode().lower().decode())), set()
+    for start in range(len(words)):
+        for end in range(start + 1, min(start + width, len(words)) + 1):
+            if tuple(word[0] for word in words[start:end]) in windows:
+                hit.update(range(start, end))
+    for is_hit, run in groupby(reversed(range(len(words))), hit.__contains__):
+        if is_hit:
+            places = list(run)
+            text = f"{text[: words[places[-1]].start()]}<$1>{text[words[places[0]].end() :]}"
+    return text
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_masking_changes_nothing_but_the_passages(request, session):
+    spark, chance = request.getfixturevalue(session), random.Random(1)
+    marks = ["a ", "A, ", "b\n", "é-", "😀 ", "  "]
+    babble = ["".join(chance.choices(marks, k=chance.randrange(8, 40))) for _ in range(44)]
+    rows = numbered([*babble[:40], "(Leaked) leaked, kept leaked"]) + awkward_rows(20_000)
+    rows += [{"doc_id": 40, "text": "same id, nothing to hide"}, {"doc_id": None, "text": "leaked"}]
+    items = [*enumerate([*babble[40:], "leaked", None, long_text(300)[100:], "comes twice"])]
+    docs = documents(spark, rows).selectExpr("*", "map(1, 2) AS parts", "7 AS `row.mask`")
+    masked = mask_contaminated(docs, items_of(spark, items), 4, "<$1>")
+    expected = [row | {"text": masked_plainly(row["text"], items, 4)} for row in dicts(docs)]
+    assert "(<$1>, kept <$1>" in [row["text"] for row in expected]
+    assert sorted(map(str, dicts(masked))) == sorted(map(str, expected))
+
+
+def test_passages_merge_and_items_report_how_far_they_leaked(spark):
+    texts = ["x one two three four y five six seven", "one two three alone", None]
+    items = [(1, "one two three four and five six seven"), (2, "alone"), (3, "never seen"), (4, "")]
+    index = PositionalIndex.build(documents(spark, numbered(texts)))
+    matches = index.search(items_of(spark, [*items, items[1], (None, "y")]), 3)
+    assert sorted(tuples(matches.passages())) == [(0, 1, 9), (1, 0, 4)]
+    expected = [(1, 8, 7, 2), (2, 1, 1, 1), (3, 2, 0, 0), (None, 1, 1, 1)]
+    assert_same_rows(tuples(matches.by_item()), expected)
+
+
+def test_masking_no_rows(spark):
+    docs = documents(spark, [])
+    masked = mask_contaminated(docs, items_of(spark, [(1, "word")]))
+    assert masked.dtypes == docs.dtypes and tuples(masked) == []
