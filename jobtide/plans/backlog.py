@@ -2,14 +2,14 @@
 
 A file is known by its path, size and time. The batch that finishes a file commits that fact
 together with its rows, so a run reads only new or rewritten files, however old their rows are and
-whichever others have expired. Files must appear whole; until then, start their name with a dot or
-``_``.
+whichever others have expired. A batch that takes only some of a file's rows commits how far it got
+in that file, so those rows are not offered again, whatever lands or expires before the next run.
+Files must appear whole; until then, start their name with a dot or ``_``.
 """
 
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
-from hashlib import sha256
 from itertools import groupby
 
 import pyarrow as pa
@@ -26,6 +26,9 @@ TAKEN_FILES = "taken_files"
 
 _FILE = ["path", "size", "modified_at"]
 
+# The batch that finished a file, or else the last sequence number that was taken from it.
+_PROGRESS = ["batch_no", "taken_up_to"]
+
 
 class Backlog:
     """The files with rows of ``table`` in a ``place`` that have not been taken for a ``purpose``.
@@ -53,8 +56,8 @@ class Backlog:
         if TAKEN_FILES in tables.table_names:
             taken = tables.read(TAKEN_FILES).where(F.col("source") == self._source)
             landed = landed.join(taken.drop("source"), _FILE, "left")
-        else:
-            landed = landed.withColumn("batch_no", F.lit(None).cast("long"))
+        unknown = {n: F.lit(None).cast("long") for n in _PROGRESS if n not in landed.columns}
+        landed = landed.withColumns(unknown).select(*_FILE, *_PROGRESS)
         self._landed = landed.toArrow().sort_by("path")
         self._new = self._landed.filter(pc.is_null(self._landed["batch_no"]))
 
@@ -73,53 +76,62 @@ class Backlog:
         return bool(self) or self._source not in tables.position
 
     def read(self) -> DataFrame:
-        """The rows of the new files."""
-        paths = [escape_glob(path) for path in self._new["path"].to_pylist()]
-        return self._table.load(self._spark, paths, self._format, **self._options)
+        """The rows that are left in the new and the unfinished files."""
+
+        def load(paths: list[str]) -> DataFrame:
+            return self._table.load(self._spark, paths, self._format, **self._options)
+
+        return self._rows_left(load) if self else load([])
 
     def stream(self) -> DataFrame:
         """The same rows as a stream. There must be a new file."""
-        paths = (posixpath.split(escape_glob(path)) for path in self._new["path"].to_pylist())
-        patterns = (
-            f"{folder}/{{{','.join(name for _, name in files)}}}"
-            for folder, files in groupby(paths, key=lambda path: path[0])
-        )
-        streams = (
-            self._table.stream(self._spark, p, self._format, **self._options) for p in patterns
-        )
-        return reduce(DataFrame.unionByName, streams)
 
-    def batches(self, tables: Snapshot, count: int) -> list[tuple[Column, int | None]]:
-        """The rows that are left as :func:`sequence_ranges`, to be noted by :meth:`mark_taken`.
+        def follow(paths: list[str]) -> DataFrame:
+            patterns = (
+                f"{folder}/{{{','.join(map(posixpath.basename, files))}}}"
+                for folder, files in groupby(paths, key=posixpath.dirname)
+            )
+            streams = (
+                self._table.stream(self._spark, p, self._format, **self._options) for p in patterns
+            )
+            return reduce(DataFrame.unionByName, streams)
 
-        A stopped run resumes after its last range if the same files are waiting. Otherwise those
-        it did not finish are offered in full, and it is for the batch to pass over what it knows.
-        """
-        is_left = F.lit(True)
-        if self and tables.position.get(self._source) == self._digest():
-            is_left = F.col(self._table.id_column) > tables.position[f"{self._source}: up to"]
-        ranges = sequence_ranges(self.read().where(is_left), self._table.id_column, count)
-        return ranges or [(is_left, None)]
+        return self._rows_left(follow)
+
+    def batches(self, count: int) -> list[tuple[Column, int | None]]:
+        """The rows that are left as :func:`sequence_ranges`, to be noted by :meth:`mark_taken`."""
+        return sequence_ranges(self.read(), self._table.id_column, count) or [(F.lit(True), None)]
 
     def mark_taken(self, tables: Transaction, up_to: int | None = None) -> None:
         """Note that the new files are finished, or their rows ``up_to`` a sequence number.
 
         Expired files are forgotten, so the record is never longer than the landing place's listing.
         """
-        if up_to is not None:
-            tables.position.update({self._source: self._digest(), f"{self._source}: up to": up_to})
-            return
-        tables.position[self._source] = -1
-        numbers = pc.fill_null(self._landed["batch_no"], tables.version)
-        files = self._landed.drop_columns("batch_no").append_column("batch_no", numbers)
-        files = files.append_column("source", pa.repeat(self._source, len(files)))
-        record = self._spark.createDataFrame(files)
+        tables.position[self._source] = tables.version
+        batch_no = F.coalesce("batch_no", F.lit(tables.version if up_to is None else None))
+        reached = F.when(F.isnull(batch_no), F.greatest("taken_up_to", F.lit(up_to)))
+        record = self._spark.createDataFrame(self._landed).select(
+            *_FILE,
+            batch_no.alias("batch_no"),
+            reached.alias("taken_up_to"),
+            F.lit(self._source).alias("source"),
+        )
         if TAKEN_FILES in tables.table_names:
-            record = record.union(tables.read(TAKEN_FILES).where(F.col("source") != self._source))
+            others = tables.read(TAKEN_FILES).where(F.col("source") != self._source)
+            record = record.unionByName(others, allowMissingColumns=True)
         tables.replace(TAKEN_FILES, record.coalesce(1))
 
-    def _digest(self) -> int:
-        return int.from_bytes(sha256(str(self._new.to_pydict()).encode()).digest()[:7])
+    def _rows_left(self, scan: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """One ``scan`` for all files with the same progress, which is pushed into it."""
+        paths: dict[int | None, list[str]] = {}
+        for file in self._new.select(["path", "taken_up_to"]).to_pylist():
+            paths.setdefault(file["taken_up_to"], []).append(escape_glob(file["path"]))
+        sequence = F.col(self._table.id_column)
+        scans = (
+            scan(files) if reached is None else scan(files).where(sequence > reached)
+            for reached, files in paths.items()
+        )
+        return reduce(DataFrame.unionByName, scans)
 
 
 def sequence_ranges(rows: DataFrame, sequence: str, count: int) -> list[tuple[Column, int | None]]:

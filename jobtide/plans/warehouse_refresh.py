@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import first_match, named
 from jobtide.operators import constraints, demand, dimensions, marts
-from jobtide.operators.joins import BatchScope, lookup
+from jobtide.operators.changes import Keys, changed_ads
+from jobtide.operators.joins import lookup
 from jobtide.operators.skills import extract_skills
 from jobtide.plans import batches
 from jobtide.plans.backlog import Backlog
@@ -32,7 +33,6 @@ from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Snapshot, TableStore, Transaction
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, SKILL_CATALOG, STATE_REQUESTS
-from jobtide.sources.tally import Tally
 
 _AD = "source_job_id"
 
@@ -52,7 +52,7 @@ def refresh_warehouse_incrementally(
                 tables, tables.read(CURRENT_ADS.name), SKILL_CATALOG.read(spark, data_dir)
             )
     requests = Backlog.of_table(store.snapshot(), STATE_REQUESTS, data_dir, batches.REQUESTS)
-    for in_range, end in requests.batches(store.snapshot(), batch_count):
+    for in_range, end in requests.batches(batch_count):
         with store.transaction() as tables:
             batches.store_requests(tables, requests.read().where(in_range))
             requests.mark_taken(tables, end)
@@ -80,7 +80,7 @@ def update_warehouse(tables: Transaction, current: DataFrame | None = None) -> i
     """:func:`refresh_warehouse` as part of a larger transaction."""
     with scratch_folder(tables.spark, "refresh") as scratch:
         read = partial(tables.read, CURRENT_ADS.name) if current is None else current.transform
-        changed = _Keys(_changed_ads(read(lambda rows: rows), tables.read(STAGED_TABLE)), scratch)
+        changed = Keys(changed_ads(read(lambda rows: rows), tables.read(STAGED_TABLE)), scratch)
         if changed.count:
             _carry_changes(tables, changed, labelled_ads(read(changed.only)), scratch)
             tables.replace(WAREHOUSE_CHECKS, check_warehouse(tables))
@@ -97,28 +97,7 @@ def needs_rebuild(tables: Snapshot, catalog: DataFrame) -> bool:
     return not stored.exceptAll(catalog).union(catalog.exceptAll(stored)).isEmpty()
 
 
-class _Keys:
-    """The distinct values of a one-column table, written and counted, to pick stored rows by."""
-
-    def __init__(self, values: DataFrame, scratch: Folder):
-        tally = Tally(count="count(*)")
-        self.rows = materialize(tally.of(values.dropna().distinct()), scratch)
-        self.count = tally["count"]
-        self.only = BatchScope(self.count).only(self.rows, *values.columns)
-
-    def replace(self, tables: Transaction, name: str, rows: DataFrame) -> DataFrame:
-        """Put ``rows`` in place of all that a table has for these keys."""
-        return tables.upsert(name, rows, self.rows.columns, removed=self.rows)
-
-
-def _changed_ads(current: DataFrame, staged: DataFrame) -> DataFrame:
-    """An ad's content is that of its event, so no payload has to be read to see that it changed."""
-    version = (_AD, "latest_event_id", "first_seen_at", "last_seen_at")
-    both = current.select(*version).union(staged.select(*version))
-    return both.groupBy(*version).count().where("count = 1").select(_AD)
-
-
-def _carry_changes(tables: Transaction, ads: _Keys, labelled: DataFrame, scratch: Folder) -> None:
+def _carry_changes(tables: Transaction, ads: Keys, labelled: DataFrame, scratch: Folder) -> None:
     def at_once(*actions: Callable[[], DataFrame]) -> list[DataFrame]:
         return run_concurrently(tables.spark, *actions)
 
@@ -192,7 +171,7 @@ def _refresh_employers(
     tables: Transaction, versions: DataFrame, scratch: Folder
 ) -> tuple[DataFrame, DataFrame]:
     """The new rows of the employers that the ads had or have, and those of them with a new name."""
-    keys = _Keys(versions.select(*named(employer_key=dimensions.EMPLOYER_KEY)), scratch)
+    keys = Keys(versions.select(*named(employer_key=dimensions.EMPLOYER_KEY)), scratch)
     earlier = tables.read("dim_employers", keys.only).selectExpr(
         "employer_key", "employer_name AS was"
     )
@@ -207,7 +186,7 @@ def _refresh_employers(
 
 
 def _refresh_facts(
-    tables: Transaction, ads: _Keys, facts: DataFrame, renamed: DataFrame, scratch: Folder
+    tables: Transaction, ads: Keys, facts: DataFrame, renamed: DataFrame, scratch: Folder
 ) -> DataFrame:
     """Replace the facts of changed ads and of renamed employers, also in the flat table."""
     untouched = lookup(tables.read(FACT_TABLE).drop("employer"), renamed, "employer_key")
@@ -216,7 +195,7 @@ def _refresh_facts(
 
     # Ads whose ids hash alike are numbered together in the flat table.
     block = named(id_block=marts.JOB_ID_BLOCK)
-    blocks = _Keys(rewritten.select(_AD).union(ads.rows).select(*block), scratch)
+    blocks = Keys(rewritten.select(_AD).union(ads.rows).select(*block), scratch)
     neighbours = blocks.only(tables.read(FACT_TABLE).select("*", *block))
     return ads.replace(tables, "job_ads", marts.flat_job_ads(neighbours))
 

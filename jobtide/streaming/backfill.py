@@ -2,7 +2,7 @@
 
 The table's new files are streamed from where they lie, one range of the sequence column at a time,
 so no raw row is copied. Each batch commits how far it got. A job that is called again on the same
-store reads no finished file, whether it was stopped or further files have landed.
+store takes no row of a file twice, whether it was stopped, further files have landed, or both.
 """
 
 from functools import partial
@@ -50,7 +50,7 @@ def backfill(
                 batches.take_backlog(tables, backlog, sink.apply_batch)
         return
     stream = backlog.stream()
-    for in_range, end in backlog.batches(stored, batch_count):
+    for in_range, end in backlog.batches(batch_count):
         # Ranges share files, so each is a query of its own; the store says where to resume.
         with scratch_folder(store.spark, "backfill") as offsets:
             writer = sink.writer(

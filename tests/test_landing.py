@@ -12,6 +12,7 @@ from jobtide.plans.quality import INGESTION_TABLES
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import DELIVERIES, FEED_PAGES
 from jobtide.streaming import backfill
+from jobtide.streaming.sink import Sink
 from tests.model import ingestion as model
 from tests.support import assert_same_rows, delivery, item, page, to_arrow, tuples, write_tables
 
@@ -102,3 +103,53 @@ def test_json_lines_may_land_in_folders_that_name_their_feed(store, tmp_path):
     (folder / "pages.json").write_text(json.dumps(unnamed, default=lambda time: time.isoformat()))
     feeds = incremental.landing_run(store, str(folder.parent), file_format="json")
     assert tuples(feeds.select("feed_name", "records_inserted")) == [("north", 1)]
+
+
+@pytest.mark.parametrize("streamed", [False, True])
+def test_no_row_is_offered_twice_when_files_land_between_stopped_runs(store, tmp_path, streamed):
+    landing, offered = tmp_path / DELIVERIES.file_name, []
+
+    def arrive(name, numbers):
+        return land(landing, name, [delivery(n, f"e{n}") for n in numbers], DELIVERIES)
+
+    def note(tables, rows):
+        offered.extend(number for (number,) in tuples(rows.select("arrival_seq")))
+
+    def waiting():
+        return Backlog.of_table(store.snapshot(), DELIVERIES, str(tmp_path), "notes")
+
+    def stop_after_first_of(count):
+        backlog = waiting()
+        in_range, end = backlog.batches(count)[0]
+        with store.transaction() as tables:
+            note(tables, backlog.read().where(in_range))
+            backlog.mark_taken(tables, end)
+
+    expiring = arrive("finished", [50])
+    stop_after_first_of(1)
+    arrive("long", range(100, 120))
+    stop_after_first_of(2)
+    expiring.unlink()
+    arrive("late", range(-20, 20))
+    stop_after_first_of(4)
+    arrive("later", [-30, 60, 130])
+    assert 11 < len(offered) < 30
+    if streamed:
+        backfill.backfill(DELIVERIES, str(tmp_path), store, Sink("notes", note), 2)
+    else:
+        stop_after_first_of(1)
+    assert sorted(offered) == [-30, *range(-20, 20), 50, 60, *range(100, 120), 130]
+    assert not waiting()
+
+
+def test_a_record_of_finished_files_alone_can_be_resumed_from(store, tmp_path):
+    first = land(tmp_path / "landing", "first", [response(1)])
+    with store.transaction() as tables:
+        Backlog(tables, FEED_PAGES, str(first.parent), batches.PAGES).mark_taken(tables)
+        tables.replace(TAKEN_FILES, tables.read(TAKEN_FILES).drop("taken_up_to"))
+    land(first.parent, "second", [response(2)])
+    with store.transaction() as tables:
+        backlog = Backlog(tables, FEED_PAGES, str(first.parent), batches.PAGES)
+        backlog.mark_taken(tables)
+    assert tuples(backlog.read().select("page_seq")) == [(2,)]
+    assert store.read(TAKEN_FILES).where("batch_no IS NOT NULL").count() == 2
