@@ -19,6 +19,7 @@ from jobtide.plans import (
     feed,
     history,
     incremental,
+    index_refresh,
     ingestion,
     learning,
     log_checks,
@@ -31,7 +32,7 @@ from jobtide.plans import (
 )
 from jobtide.session import build_session
 from jobtide.sources.store import TableStore
-from jobtide.sources.tables import DELIVERIES, FEED_PAGES, STATE_REQUESTS
+from jobtide.sources.tables import AD_VECTORS, DELIVERIES, FEED_PAGES, STATE_REQUESTS
 from jobtide.streaming import backfill
 from jobtide.streaming.ingestion import delivery_sink, page_sink, request_sink
 
@@ -47,6 +48,7 @@ _JOB_MODULES = (
     market,
     demand,
     search,
+    index_refresh,
     learning,
     log_checks,
     backfill,
@@ -104,7 +106,9 @@ def _run(options: argparse.Namespace) -> None:
     accepted = inspect.signature(job).parameters
     if options.strict and "strict" not in accepted:
         raise JobtideError(f"{options.job} has no strict mode.")
-    offered = {"output_dir": options.store, "strict": options.strict}
+    if options.index and "index_dir" not in accepted:
+        raise JobtideError(f"{options.job} uses no stored index.")
+    offered = {"output_dir": options.store, "strict": options.strict, "index_dir": options.index}
     spark = _session()
     result = job(spark, options.data_dir, **{k: v for k, v in offered.items() if k in accepted})
     if options.store and "output_dir" not in accepted:
@@ -142,6 +146,15 @@ def _refresh(options: argparse.Namespace) -> None:
     print(f"Ads refreshed: {warehouse_refresh.refresh_warehouse(store, strict=options.strict)}")
 
 
+def _index(options: argparse.Namespace) -> None:
+    """Bring a store's search indexes up to date from the ads that opened, changed or closed."""
+    spark = _session()
+    vectors = AD_VECTORS.read(spark, options.vectors) if options.vectors else None
+    changed = index_refresh.refresh_indexes(TableStore(spark, options.store), vectors)
+    for index, count in changed.items():
+        print(f"Ads refreshed in the index of {index}: {count}")
+
+
 def _show(options: argparse.Namespace) -> None:
     """List the tables of a store, or show the start of one."""
     tables = TableStore(_session(), options.store).snapshot()
@@ -179,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="a folder of <table>.parquet inputs, or a store")
     run.add_argument("--store", help="where to keep what the job writes")
+    run.add_argument("--index", help="a store whose search indexes the job should use")
 
     follow = command("follow", _follow)
     follow.add_argument("input", choices=_STREAMS)
@@ -193,6 +207,10 @@ def _parser() -> argparse.ArgumentParser:
     update = command("refresh", _refresh)
     update.add_argument("store")
 
+    index = command("index", _index)
+    index.add_argument("store")
+    index.add_argument("--vectors", help="a data folder with ad_vectors, to index those as well")
+
     show = command("show", _show)
     show.add_argument("store")
     show.add_argument("table", nargs="?")

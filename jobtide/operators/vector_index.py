@@ -5,7 +5,8 @@ its nearest leader. Aggregations over all ads move the leaders to the middle of
 leaders are the only vectors broadcast; once they fill the limit, cells grow instead of multiplying.
 
 How many cells a question must search is measured while the index is built. A stored index is sorted
-by cell, so a search reads only the cells it wants, and compares nothing with all ads.
+by cell, so a search reads only the cells it wants, and compares nothing with all ads. It is
+refreshed by placing only new and changed vectors, after which that number is measured again.
 """
 
 import math
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.expressions import named
 from jobtide.functions.vectors import is_usable, unit_rows
+from jobtide.operators.changes import Keys, changed_ads
 from jobtide.operators.retrieval import (
     DEFAULT_RULE,
     EvidenceRule,
@@ -34,7 +36,13 @@ from jobtide.sources.store import Snapshot, Transaction
 INDEX_LEADERS = "index_leaders"
 INDEXED_ADS = "indexed_ads"
 
+TARGET_RECALL = 0.97
+TRIAL_QUESTIONS = 200
+
 _PROBES = "index probes"
+_CHANGES_LEFT = "index changes before a rebuild"
+
+_VECTOR_VERSION = ("source_job_id", "xxhash64(embedding) AS digest")
 
 _SIMILARITIES_AT_ONCE = 1 << 18
 
@@ -61,8 +69,8 @@ class ClusteredAds:
         cls,
         ads: DataFrame,
         centring_passes: int = 2,
-        target_recall: float = 0.97,
-        trial_questions: int = 200,
+        target_recall: float = TARGET_RECALL,
+        trial_questions: int = TRIAL_QUESTIONS,
     ) -> "ClusteredAds":
         """Choose and centre the leaders, assign every ad, and measure the number of probes.
 
@@ -83,16 +91,46 @@ class ClusteredAds:
             for _ in range(centring_passes):
                 leaders = spark.sparkContext.broadcast(_centred(leaders, clustered))
             trials = _drawn(clustered, trial_questions, ad_count, seed=1)
+            placed = materialize(_placed(ads, leaders))
+        return cls(leaders, placed, _probes_needed(leaders.value, placed, trials, target_recall))
 
-            @F.arrow_udf("long")
-            def cell_of(vectors: pa.Array) -> pa.Array:
-                return pa.array(_TwoLevels(leaders.value).cells(unit_rows(vectors)))
+    @classmethod
+    def refresh(
+        cls,
+        ads: DataFrame,
+        tables: Transaction,
+        target_recall: float = TARGET_RECALL,
+        trial_questions: int = TRIAL_QUESTIONS,
+    ) -> int:
+        """Make the stored index hold just ``ads``, and count those that came, changed or went.
+
+        The others keep their cells. Once more ads have changed than the leaders were chosen from,
+        the index is built anew, so rebuilding costs no more in all than the changes themselves.
+        """
 
-            # The flag keeps the call from being copied below the filter on vector length.
-            own = clustered.withColumn("cell", cell_of.asNondeterministic()("embedding"))
-            others = ads.where(F.size("embedding") != length).withColumn("cell", F.lit(0))
-            placed = materialize(own.union(others))
-        return cls(leaders, placed, _probes_needed(leaders.value, placed, trials, target_recall))
+        def rebuild() -> int:
+            index = cls.build(ads, target_recall=target_recall, trial_questions=trial_questions)
+            index.save(tables)
+            return tables.rows_written(INDEXED_ADS)
+
+        if _CHANGES_LEFT not in tables.position:
+            return rebuild()
+        stored, ads = cls.load(tables), ads.select("source_job_id", "embedding")
+        with scratch_folder(tables.spark, "index") as scratch:
+            changed = Keys(changed_ads(ads, stored.ads, _VECTOR_VERSION), scratch)
+            tables.position[_CHANGES_LEFT] -= changed.count
+            if tables.position[_CHANGES_LEFT] < 0:
+                rebuild()
+            elif changed.count:
+                placed = _placed(changed.only(ads), stored.leaders)
+                changed.replace(tables, INDEXED_ADS, placed.sortWithinPartitions("cell"))
+                leaders, indexed = stored.leaders.value, tables.read(INDEXED_ADS)
+                clustered = indexed.where(F.size("embedding") == leaders.shape[1])
+                if ad_count := clustered.count():
+                    trials = _drawn(clustered, trial_questions, ad_count, seed=1)
+                    probes = _probes_needed(leaders, indexed, trials, target_recall)
+                    tables.position[_PROBES] = probes
+        return changed.count
 
     @classmethod
     def load(cls, tables: Snapshot) -> "ClusteredAds":
@@ -112,6 +150,7 @@ class ClusteredAds:
             INDEXED_ADS, self.ads.repartitionByRange(*order).sortWithinPartitions(*order)
         )
         tables.position[_PROBES] = self.probes
+        tables.position[_CHANGES_LEFT] = tables.rows_written(INDEXED_ADS)
 
     def search(self, questions: DataFrame, rule: EvidenceRule = DEFAULT_RULE) -> DataFrame:
         """Most of each question's evidence, with exact similarities and ignoring its filters.
@@ -161,6 +200,19 @@ class _TwoLevels:
         return cells
 
 
+def _placed(ads: DataFrame, leaders: Broadcast) -> DataFrame:
+    """The ads with the ``cell`` of their leader, or cell 0 if their vector has another length."""
+
+    @F.arrow_udf("long")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(_TwoLevels(leaders.value).cells(unit_rows(vectors)))
+
+    is_clustered = F.size("embedding") == leaders.value.shape[1]
+    # The flag keeps the call from being copied below the filter on vector length.
+    own = ads.where(is_clustered).withColumn("cell", cell_of.asNondeterministic()("embedding"))
+    return own.union(ads.where(~is_clustered).withColumn("cell", F.lit(0)))
+
+
 def _drawn(ads: DataFrame, count: int, ad_count: int, seed: int) -> np.ndarray:
     """The distinct unit vectors of the ``count`` ads with the lowest hash."""
     lot = F.shiftrightunsigned(F.xxhash64("source_job_id", F.lit(seed)), 1) / 2.0**63

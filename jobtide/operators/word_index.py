@@ -2,6 +2,7 @@
 
 A posting holds all that scoring needs of its ad, so a search reads no text and only the postings of
 the words asked for. Each task sorts its own ads' postings by word; a common word burdens no task.
+Nothing in a posting depends on other ads, so the index can be refreshed from the changed ads alone.
 """
 
 from dataclasses import dataclass
@@ -10,16 +11,22 @@ from pyspark.sql import DataFrame
 
 from jobtide.functions.expressions import named
 from jobtide.functions.text import TERM_CHARACTERS, redact_contacts
+from jobtide.operators.changes import AD_VERSION, Keys, changed_ads
 from jobtide.operators.joins import BatchScope, Measured, lookup, with_totals
 from jobtide.operators.search import has_filter
+from jobtide.operators.staging import IS_OPEN, with_ad_fields
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
+from jobtide.sources.scratch import materialize, scratch_folder
 from jobtide.sources.store import Snapshot, Transaction
 from jobtide.sources.tally import Tally
 
 WORD_POSTINGS = "word_postings"
 INDEXED_WORDS = "indexed_words"
 WORD_TOTALS = "word_totals"
+INDEXED_VERSIONS = "indexed_versions"
+
+_TEXT_FIELDS = ("title", "description")
 
 
 @dataclass(frozen=True)
@@ -53,23 +60,10 @@ class WordIndex:
     @classmethod
     def build(cls, ads: DataFrame, tables: Transaction) -> "WordIndex":
         """Index titles and descriptions, whose contact data is masked before anything is kept."""
-        texts = ", ".join(redact_contacts(field)[0] for field in ("title", "description"))
-        ordered = "sort_array({})".format(words_in(f"concat_ws(' ', {texts})"))
-        # Equal words lie together, so their number is the distance between the ends of two runs.
-        ends = "filter(transform(words, (_, i) -> i + 1), i -> NOT get(words, i) <=> words[i - 1])"
+        # Whatever versions were recorded, they are not those of these texts.
+        tables.position.pop(INDEXED_VERSIONS, None)
         totals = Tally(all_ads="count(*)", all_words="coalesce(sum(size(words)), 0)")
-        postings = (
-            totals.of(ads.select("source_job_id", *named(words=ordered)))
-            .select("*", *named(ends=ends))
-            .selectExpr("*", "posexplode(ends) AS (run, run_end)")
-            .selectExpr(
-                "words[run_end - 1] AS word",
-                "source_job_id",
-                "run_end - coalesce(get(ends, run - 1), 0) AS uses",
-                "size(words) AS ad_words",
-            )
-        )
-        postings = tables.replace(WORD_POSTINGS, postings.sortWithinPartitions("word"))
+        postings = tables.replace(WORD_POSTINGS, _postings(totals.of(_sorted_words(ads))))
         counted = named(**{name: f"{count}L" for name, count in totals.values.items()})
         words = postings.groupBy("word").agg(*named(ad_count="count(*)"))
         run_concurrently(
@@ -79,6 +73,57 @@ class WordIndex:
         )
         return cls.load(tables)
 
+    @classmethod
+    def of_open_ads(cls, current: DataFrame, tables: Transaction) -> "WordIndex":
+        """:meth:`build` from current rows, recording their versions for :meth:`refresh`."""
+        open_ads = current.where(IS_OPEN)
+        index = cls.build(with_ad_fields(open_ads, *_TEXT_FIELDS), tables)
+        tables.replace(INDEXED_VERSIONS, open_ads.select(*AD_VERSION))
+        tables.position[INDEXED_VERSIONS] = tables.version
+        return index
+
+    @classmethod
+    def refresh(cls, current: DataFrame, tables: Transaction) -> int:
+        """Make the stored index equal to one built from ``current``, and count the ads concerned.
+
+        Only the payloads of ads that opened or changed are parsed. The words that an ad had before
+        are known from its postings. An index without recorded versions is built anew.
+        """
+        if INDEXED_VERSIONS not in tables.position:
+            return cls.of_open_ads(current, tables).totals.first().all_ads
+        stored, open_ads = cls.load(tables), current.where(IS_OPEN)
+        with scratch_folder(tables.spark, "words") as scratch:
+            ads = Keys(changed_ads(open_ads, tables.read(INDEXED_VERSIONS)), scratch)
+            if ads.count:
+                renewed = ads.only(open_ads)
+                postings = _postings(_sorted_words(with_ad_fields(renewed, *_TEXT_FIELDS)))
+                withdrawn = tables.read(WORD_POSTINGS, ads.only)
+                added, _ = run_concurrently(
+                    tables.spark,
+                    lambda: ads.replace(tables, WORD_POSTINGS, postings),
+                    lambda: ads.replace(tables, INDEXED_VERSIONS, renewed.select(*AD_VERSION)),
+                )
+                stored._carry(materialize(_gains(withdrawn, added), scratch), tables, scratch)
+        return ads.count
+
+    def _carry(self, gains: DataFrame, tables: Transaction, scratch: Folder) -> None:
+        """Add each word's ``gains`` to its count and to the totals. A word in no ad is dropped."""
+        moved = gains.where("ad_count != 0").select("word", "ad_count")
+        words = Keys(moved.select("word"), scratch)
+        counts = words.only(self.words).unionByName(moved).groupBy("word")
+        counts = counts.agg(*named(ad_count="sum(ad_count)")).where("ad_count > 0")
+        uses = self.totals.select("all_words").union(gains.select("uses"))
+        totals = with_totals(
+            uses.agg(*named(all_words="sum(all_words)")),
+            tables.read(INDEXED_VERSIONS),
+            all_ads="count(*)",
+        )
+        run_concurrently(
+            tables.spark,
+            lambda: words.replace(tables, INDEXED_WORDS, counts),
+            lambda: tables.replace(WORD_TOTALS, totals.select(*self.totals.columns)),
+        )
+
     @classmethod
     def load(cls, tables: Snapshot) -> "WordIndex":
         """The index that :meth:`build` wrote."""
@@ -120,3 +165,33 @@ class WordIndex:
             .groupBy("question_id", "source_job_id")
             .agg(*named(word_score=f"sum({bm25.weight})"))
         )
+
+
+def _sorted_words(ads: DataFrame) -> DataFrame:
+    texts = ", ".join(redact_contacts(field)[0] for field in _TEXT_FIELDS)
+    ordered = "sort_array({})".format(words_in(f"concat_ws(' ', {texts})"))
+    return ads.select("source_job_id", *named(words=ordered))
+
+
+def _postings(ads: DataFrame) -> DataFrame:
+    # Equal words lie together, so their number is the distance between the ends of two runs.
+    ends = "filter(transform(words, (_, i) -> i + 1), i -> NOT get(words, i) <=> words[i - 1])"
+    return (
+        ads.select("*", *named(ends=ends))
+        .selectExpr("*", "posexplode(ends) AS (run, run_end)")
+        .selectExpr(
+            "words[run_end - 1] AS word",
+            "source_job_id",
+            "run_end - coalesce(get(ends, run - 1), 0) AS uses",
+            "size(words) AS ad_words",
+        )
+        .sortWithinPartitions("word")
+    )
+
+
+def _gains(withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """By how many ads and uses each word grows if some postings take the place of others."""
+    signed = added.selectExpr("word", "1 AS ads", "uses").union(
+        withdrawn.selectExpr("word", "-1", "-uses")
+    )
+    return signed.groupBy("word").agg(*named(ad_count="sum(ads)", uses="sum(uses)"))

@@ -52,7 +52,8 @@ def build_word_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store an inverted index of the open ads' masked texts, and return each word's ad count."""
-    return _word_index(spark, data_dir, output_dir).words
+    with TableStore(spark, output_dir).transaction() as tables:
+        return WordIndex.of_open_ads(CURRENT_ADS.read(spark, data_dir), tables).words
 
 
 def hybrid_retrieve_evidence(
@@ -94,7 +95,7 @@ def approx_retrieve_evidence(
     """Semantic search over all open ads, trading a little recall for speed.
 
     Given the ``index_dir`` of :func:`build_evidence_index`, it searches the ads that were open when
-    that job ran, and builds nothing.
+    that index was built or last refreshed, and builds nothing.
     """
     if index_dir:
         index = ClusteredAds.load(TableStore(spark, index_dir).snapshot())

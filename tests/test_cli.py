@@ -31,6 +31,8 @@ def test_landed_json_is_followed_into_a_store_that_jobs_can_read(run, tmp_path):
     assert run("show", store) == (0, "current_ads\nfeed_events\nfeed_progress\n")
     assert run("follow", "pages", landing, store, "--format", "json")[0] == 0
     assert "ad-7" in run("run", "replay_current_ads", store)[1]
+    assert run("index", store) == (0, "Ads refreshed in the index of words: 1\n")
+    assert "analyst" in run("show", store, "indexed_words")[1]
     assert run("compact", store, "current_ads")[0] == 0
     assert "ad-7" in run("run", "stage_job_ads", store, "--store", tmp_path / "results")[1]
     assert "Analyst" in run("show", tmp_path / "results", "stage_job_ads")[1]
@@ -52,3 +54,8 @@ def test_mistyped_paths_are_reported_plainly(run, tmp_path):
 def test_strict_mode_is_not_silently_ignored(run):
     status, output = run("run", "active_ads", sample_dir("sf0.001"), "--strict")
     assert status == 1 and "no strict mode" in output
+
+
+def test_an_index_is_not_silently_ignored(run, tmp_path):
+    status, output = run("run", "active_ads", sample_dir("sf0.001"), "--index", tmp_path)
+    assert status == 1 and "uses no stored index" in output
