@@ -50,6 +50,7 @@ _IS_BREAK = np.isin(np.arange(256), list(_BREAKS))
 
 # The phrases of this much text are mined at once.
 _PART_BYTES = 4 << 20
+_PARTS_PER_TASK = 8
 
 _SIEVE_BITS_PER_CANDIDATE = 16
 _MAX_SIEVE_BITS = 1 << 28
@@ -197,7 +198,12 @@ def _locally_frequent(
         return pa.table({"key": part << 32 | prints[is_frequent].astype(np.int64)})
 
     counted = texts.mapInArrow(count_phrases, "cell long, prints binary, counts binary")
-    return counted.groupBy("cell").applyInArrow(keep_frequent, "key long")
+    # The session's number of partitions is only a floor, so a task's input stays bounded.
+    usual = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell_count = parts * len(supports)
+    tasks = max(math.ceil(cell_count / _PARTS_PER_TASK), min(cell_count, usual), 1)
+    by_cell = counted.repartition(tasks, "cell").groupBy("cell")
+    return by_cell.applyInArrow(keep_frequent, "key long")
 
 
 class _Sieve:
