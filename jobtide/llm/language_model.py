@@ -15,7 +15,7 @@ keys from the training corpus. That bound changes the plan, but no score.
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from hashlib import sha256
 from itertools import pairwise
@@ -42,6 +42,7 @@ from jobtide.llm.tasks import (
     split_words,
     text_of,
 )
+from jobtide.llm.word_counts import Counts, sum_by_word
 from jobtide.operators.joins import salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
@@ -65,7 +66,6 @@ _SHAPES = _KINDS * _LENGTHS
 _LONGEST_SPELLED_BYTES = 80
 
 _SLICE_BYTES = 4 << 20
-_COUNTED_AT_ONCE_BYTES = 16 << 20
 
 _PARTIAL_SCORES = (
     "n_tokens long, n_known long, log_counts double, log_context double, "
@@ -188,8 +188,9 @@ class LanguageModel:
     def _train(cls, docs: DataFrame, training: Training, work: Folder) -> "LanguageModel":
         lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
         texts = docs.select(text_of("text").alias("text"), lot.alias("lot"))
-        counted = texts.drop("lot").mapInArrow(_count_words, "word string, shape byte, count long")
-        counts = materialize(counted.groupBy("word", "shape").agg(*named(count="sum(count)")), work)
+        sizes = docs.selectExpr("count(*)", "coalesce(sum(octet_length(string(text))), 0)")
+        n_texts, text_bytes = sizes.first()
+        counts = materialize(_word_table(texts, text_bytes, _count_words), work)
         totals = named(
             words="count(*)", uses="sum(count)", size="sum(count * (octet_length(word) + 1))"
         )
@@ -198,7 +199,7 @@ class LanguageModel:
         for row in shapes:
             mass_by_shape[row.shape] = row.words + row.uses
         own = counts.orderBy(F.desc("count"), "word").limit(training.own_classes).toArrow()
-        classes = _Classes(own, n_texts := texts.count(), mass_by_shape)
+        classes = _Classes(own, n_texts, mass_by_shape)
         shared = share(docs.sparkSession, classes)
 
         network = LogBilinear(classes.mass, training.context, training.dimensions, training.seed)
@@ -212,7 +213,7 @@ class LanguageModel:
             network = _train_and_average(network, part, shared, training, number)
 
         states = word_vectors.States(network, training.states, training.seed)
-        seen = materialize(_count_by_state(texts.drop("lot"), shared, network, states), work)
+        seen = materialize(_count_by_state(texts, text_bytes, shared, network, states), work)
         vocabulary = materialize(_with_leanings(seen, states, training.noise_samples))
         weights = _sums_by_shape(vocabulary, "(count + 1) * exp(ln(10) * {})", training.states)
         mass = np.column_stack([classes.mass_by_class(column) for column in weights.T])
@@ -268,13 +269,24 @@ class LanguageModel:
         )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch["text"], _COUNTED_AT_ONCE_BYTES):
-            words, numbers = _united([_words(part)[0] for part in slices(texts)])
-            counts = np.bincount(numbers)
-            yield pa.record_batch({"word": words, "shape": _shapes(words), "count": counts})
-        release_memory()
+def _word_table(
+    texts: DataFrame,
+    text_bytes: int,
+    count: Callable[[pa.Array], Counts],
+    names: Sequence[str] = (),
+) -> DataFrame:
+    """Every ``word`` with its ``shape``, its ``count``, and any further counts under ``names``."""
+
+    def describe(words: pa.Array, totals: np.ndarray) -> pa.RecordBatch:
+        columns = [words, _shapes(words), *totals.T]
+        return pa.record_batch(columns, ["word", "shape", "count", *names])
+
+    return sum_by_word(texts, text_bytes, count, describe, _word_columns(names, "long"))
+
+
+def _count_words(texts: pa.Array) -> Counts:
+    words, numbers = _united([_words(part)[0] for part in slices(texts)])
+    return words, np.bincount(numbers, minlength=len(words))[:, None]
 
 
 def _united(parts: list[pa.DictionaryArray]) -> tuple[pa.Array, np.ndarray]:
@@ -284,7 +296,11 @@ def _united(parts: list[pa.DictionaryArray]) -> tuple[pa.Array, np.ndarray]:
 
 
 def _count_by_state(
-    texts: DataFrame, classes: Broadcast, network: LogBilinear, states: word_vectors.States
+    texts: DataFrame,
+    text_bytes: int,
+    classes: Broadcast,
+    network: LogBilinear,
+    states: word_vectors.States,
 ) -> DataFrame:
     """Every word with its ``count``, and if it shares a class, its uses in each state."""
     names = _by_state(len(states.predictions))
@@ -294,25 +310,16 @@ def _count_by_state(
         tokens = classes.value.tokens(words, offsets)
         return words, states.of(network.contexts(tokens))[tokens != END].astype(np.int32)
 
-    def count_slice(rows: pa.Array) -> pa.RecordBatch:
+    def count_slice(rows: pa.Array) -> Counts:
         parts, in_states = zip(*map(with_states, slices(rows)))
         words, numbers = _united(list(parts))
         seen = np.zeros((len(names), len(words)), np.int32)
         np.add.at(seen.ravel(), np.concatenate(in_states) * len(words) + numbers, np.int32(1))
-        columns = {"word": words, "shape": _shapes(words), "count": seen.sum(axis=0)}
+        counts = seen.sum(axis=0, dtype=np.int32)
         seen[:, classes.value.of(words) > _SHAPES] = 0
-        return pa.record_batch(columns | dict(zip(names, seen)))
+        return words, np.vstack([counts, seen]).T
 
-    def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(count_slice, slices(batch["text"], _COUNTED_AT_ONCE_BYTES))
-            release_memory()
-
-    return (
-        texts.mapInArrow(count_uses, _word_columns(names, "int"))
-        .groupBy("word", "shape")
-        .agg(*(F.sum(name).alias(name) for name in ("count", *names)))
-    )
+    return _word_table(texts, text_bytes, count_slice, names)
 
 
 def _with_leanings(seen: DataFrame, states: word_vectors.States, noise_samples: int) -> DataFrame:
@@ -332,9 +339,9 @@ def _with_leanings(seen: DataFrame, states: word_vectors.States, noise_samples:
     return seen.mapInArrow(fit_words, _word_columns(names, "float"))
 
 
-def _word_columns(names: list[str], number_type: str) -> str:
-    numbers = ", ".join(f"{name} {number_type}" for name in names)
-    return f"word string, shape byte, count long, {numbers}"
+def _word_columns(names: Sequence[str], number_type: str) -> str:
+    numbers = (f"{name} {number_type}" for name in names)
+    return ", ".join(["word string, shape byte, count long", *numbers])
 
 
 def _sums_by_shape(words: DataFrame, term: str, states: int) -> np.ndarray:
