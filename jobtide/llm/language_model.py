@@ -42,7 +42,7 @@ from jobtide.llm.tasks import (
     split_words,
     text_of,
 )
-from jobtide.llm.word_counts import Counts, sum_by_word
+from jobtide.llm.word_counts import COUNTED_AT_ONCE_BYTES, Counts, sum_by_word
 from jobtide.operators.joins import salted_join
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
@@ -188,13 +188,15 @@ class LanguageModel:
     def _train(cls, docs: DataFrame, training: Training, work: Folder) -> "LanguageModel":
         lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / 2**53
         texts = docs.select(text_of("text").alias("text"), lot.alias("lot"))
-        sizes = docs.selectExpr("count(*)", "coalesce(sum(octet_length(string(text))), 0)")
-        n_texts, text_bytes = sizes.first()
-        counts = materialize(_word_table(texts, text_bytes, _count_words), work)
+        # Until the size is known, as many tasks add up words as count them. This reads no text.
+        numbered = docs.selectExpr("spark_partition_id() + 1 AS task")
+        n_texts, tasks = numbered.selectExpr("count(*)", "coalesce(max(task), 1)").first()
+        counts = materialize(_word_table(texts, tasks, _count_words), work)
         totals = named(
             words="count(*)", uses="sum(count)", size="sum(count * (octet_length(word) + 1))"
         )
         shapes = counts.groupBy("shape").agg(*totals).collect()
+        size = sum(row.size for row in shapes)
         mass_by_shape = np.zeros(_SHAPES)
         for row in shapes:
             mass_by_shape[row.shape] = row.words + row.uses
@@ -205,15 +207,14 @@ class LanguageModel:
         network = LogBilinear(classes.mass, training.context, training.dimensions, training.seed)
         stages = pairwise([0, *(4.0**-stage for stage in reversed(range(training.stages)))])
         for number, (low, high) in enumerate([*stages, *[(0, 1)] * (training.epochs - 1)]):
-            shards = math.ceil(
-                (high - low) * sum(row.size for row in shapes) / training.shard_bytes
-            )
+            shards = math.ceil((high - low) * size / training.shard_bytes)
             part = texts.where((F.col("lot") >= low) & (F.col("lot") < high))
             part = part.repartition(max(shards, 1), "lot").sortWithinPartitions("lot")
             network = _train_and_average(network, part, shared, training, number)
 
         states = word_vectors.States(network, training.states, training.seed)
-        seen = materialize(_count_by_state(texts, text_bytes, shared, network, states), work)
+        buckets = size // COUNTED_AT_ONCE_BYTES + 1
+        seen = materialize(_count_by_state(texts, buckets, shared, network, states), work)
         vocabulary = materialize(_with_leanings(seen, states, training.noise_samples))
         weights = _sums_by_shape(vocabulary, "(count + 1) * exp(ln(10) * {})", training.states)
         mass = np.column_stack([classes.mass_by_class(column) for column in weights.T])
@@ -271,7 +272,7 @@ class LanguageModel:
 
 def _word_table(
     texts: DataFrame,
-    text_bytes: int,
+    buckets: int,
     count: Callable[[pa.Array], Counts],
     names: Sequence[str] = (),
 ) -> DataFrame:
@@ -281,7 +282,7 @@ def _word_table(
         columns = [words, _shapes(words), *totals.T]
         return pa.record_batch(columns, ["word", "shape", "count", *names])
 
-    return sum_by_word(texts, text_bytes, count, describe, _word_columns(names, "long"))
+    return sum_by_word(texts, buckets, count, describe, _word_columns(names, "long"))
 
 
 def _count_words(texts: pa.Array) -> Counts:
@@ -297,7 +298,7 @@ def _united(parts: list[pa.DictionaryArray]) -> tuple[pa.Array, np.ndarray]:
 
 def _count_by_state(
     texts: DataFrame,
-    text_bytes: int,
+    buckets: int,
     classes: Broadcast,
     network: LogBilinear,
     states: word_vectors.States,
@@ -319,7 +320,7 @@ def _count_by_state(
         seen[:, classes.value.of(words) > _SHAPES] = 0
         return words, np.vstack([counts, seen]).T
 
-    return _word_table(texts, text_bytes, count_slice, names)
+    return _word_table(texts, buckets, count_slice, names)
 
 
 def _with_leanings(seen: DataFrame, states: word_vectors.States, noise_samples: int) -> DataFrame:

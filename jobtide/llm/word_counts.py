@@ -1,8 +1,8 @@
 """Exact counts for every word of a corpus, without a shuffled row for each word of each task.
 
 A task counts a slice of texts, deals its distinct words into buckets by their hash, and sends each
-bucket's words and counts as one row. There is a bucket for every few megabytes of text, so the
-words that one task adds up stay few, and a common word reaches it only once for each slice.
+bucket's words and counts as one row. So a task adds up only its share of the vocabulary, and a
+common word reaches it only once for each slice.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,16 +23,15 @@ Counts = tuple[pa.Array, np.ndarray]
 
 def sum_by_word(
     texts: DataFrame,
-    text_bytes: int,
+    buckets: int,
     count: Callable[[pa.Array], Counts],
     describe: Callable[[pa.Array, np.ndarray], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
     """Add up what ``count`` finds in slices of non-null ``text``, and ``describe`` the totals.
 
-    Every word is described once. ``text_bytes`` sets the number of tasks, and changes no count.
+    Every word is described once. ``buckets`` should grow with the corpus, and changes no count.
     """
-    buckets = text_bytes // COUNTED_AT_ONCE_BYTES + 1
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobtide.llm.word_counts import COUNTED_AT_ONCE_BYTES, sum_by_word
+from jobtide.llm.word_counts import sum_by_word
 from tests.support import tuples
 
 TEXTS = ["", " ", "é 😀 \0 é", *(f"common w{number % 40} only{number}" for number in range(200))]
@@ -20,7 +20,7 @@ def test_totals_equal_a_plain_count_however_many_buckets_there_are(spark, texts,
         return pa.record_batch([words, *totals.T], ["word", "uses", "scaled"])
 
     rows = spark.createDataFrame(pa.table({"text": pa.array(texts * 3, pa.string())}))
-    size, schema = buckets * COUNTED_AT_ONCE_BYTES - 1, "word string, uses long, scaled long"
-    totals = sum_by_word(rows.repartition(3), size, count, describe, schema)
+    schema = "word string, uses long, scaled long"
+    totals = sum_by_word(rows.repartition(3), buckets, count, describe, schema)
     expected = Counter(" ".join(texts * 3).split())
     assert sorted(tuples(totals)) == sorted((word, n, n * 10**7) for word, n in expected.items())
