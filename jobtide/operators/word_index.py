@@ -176,9 +176,12 @@ def _sorted_words(ads: DataFrame) -> DataFrame:
 def _postings(ads: DataFrame) -> DataFrame:
     # Equal words lie together, so their number is the distance between the ends of two runs.
     ends = "filter(transform(words, (_, i) -> i + 1), i -> NOT get(words, i) <=> words[i - 1])"
+    # The outer form stops the optimizer from testing the ends for emptiness beforehand. That test
+    # would mask, split and sort the whole text again for each of its words.
     return (
         ads.select("*", *named(ends=ends))
-        .selectExpr("*", "posexplode(ends) AS (run, run_end)")
+        .selectExpr("*", "posexplode_outer(ends) AS (run, run_end)")
+        .where("run IS NOT NULL")
         .selectExpr(
             "words[run_end - 1] AS word",
             "source_job_id",

@@ -8,9 +8,9 @@ import pytest
 
 from jobtide.operators.retrieval import open_ad_vectors
 from jobtide.operators.vector_index import INDEX_LEADERS, INDEXED_ADS, ClusteredAds
-from jobtide.operators.word_index import WordIndex
+from jobtide.operators.word_index import WORD_POSTINGS, WordIndex
 from jobtide.plans import index_refresh, search
-from jobtide.sources.store import TableStore
+from jobtide.sources.store import TableStore, Transaction
 from jobtide.sources.tables import AD_VECTORS, CURRENT_ADS
 from tests.support import assert_same_rows, current_ad, frame, tuples
 
@@ -64,6 +64,23 @@ def test_the_payload_of_an_unchanged_ad_is_not_indexed_again(spark):
     assert_indexes(store, {"a": "kept", "b": "new"})
 
 
+def test_a_changed_text_is_split_into_words_only_once(spark, monkeypatch):
+    store, splits, write = TableStore(spark), [], Transaction._write
+
+    def watch(transaction, name, rows, *others):
+        if name == WORD_POSTINGS:
+            plan = rows._jdf.queryExecution().optimizedPlan().toString()
+            splits.append(plan.count("regexp_extract_all"))
+        return write(transaction, name, rows, *others)
+
+    refresh_words(store, versions({"a": "sql", "b": "java"}))
+    monkeypatch.setattr(Transaction, "_write", watch)
+    titles = {"a": "sql lead sql", "b": ""}
+    assert refresh_words(store, versions(titles)) == 2
+    assert splits == [1]
+    assert_indexes(store, titles)
+
+
 def test_an_index_of_other_texts_is_not_taken_for_the_recorded_versions(spark):
     store, rows = TableStore(spark), [current_ad("a", title="current")]
     refresh_words(store, rows)
