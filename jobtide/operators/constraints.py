@@ -154,7 +154,8 @@ def _with_required(table: Table, rules: Mapping[str, str]) -> dict[str, str]:
 def check_references(rows: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that ``parent`` lacks, with the rows that hold each."""
     counts = rows.dropna(subset=key).groupBy(key).agg(*named(row_count="count(*)"))
-    return counts.join(parent, key, "left_anti")
+    # Judged by its share of compressed files, the key column of a large parent looks small.
+    return counts.join(parent.hint("merge"), key, "left_anti")
 
 
 def verify_table(

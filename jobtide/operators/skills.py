@@ -47,7 +47,8 @@ def with_skill_names(ads: DataFrame, ad_skills: DataFrame) -> DataFrame:
     names = ad_skills.groupBy("source_job_id").agg(
         *named(skills="sort_array(collect_set(canonical_skill_name))")
     )
-    listed = ads.join(names, "source_job_id", "left")
+    # The names compress so well that Spark would take those of very many ads for a small table.
+    listed = ads.join(names.hint("merge"), "source_job_id", "left")
     return listed.withColumn("skills", F.expr("coalesce(skills, array())"))
 
 

@@ -31,7 +31,7 @@ from jobtide.plans.backlog import Backlog
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
-from jobtide.sources.store import Snapshot, Transaction
+from jobtide.sources.store import Snapshot, Transaction, without_payload
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, FEED_PROGRESS
 from jobtide.sources.tally import Tally
 
@@ -276,7 +276,8 @@ def _undecided(
 
 
 def _incumbents(tables: Snapshot, batch: DataFrame, scope: BatchScope) -> DataFrame:
-    touched = tables.read(CURRENT_ADS.name, scope.only(batch, "source_job_id"))
+    in_batch = scope.only(batch, "source_job_id")
+    touched = tables.read(CURRENT_ADS.name, lambda rows: in_batch(without_payload(rows)))
     return current_state.incumbents(touched, tables.read(FEED_EVENTS.name), scope)
 
 

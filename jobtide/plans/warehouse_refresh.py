@@ -4,6 +4,9 @@ Only their payloads are parsed, and only their rows are replaced in the staging
 and the fact table. Counts are carried: what the ads added before is withdrawn and what they add now
 is put in. An employer's name cannot be withdrawn that way, so the employers concerned are worked
 out again from their staged ads, and a new name is passed on to their other facts.
+
+Tables with a row for each ad meet in shuffles. Their files are small enough for Spark to broadcast
+them, which would take their rows through the driver at every step.
 """
 
 from collections.abc import Callable, Sequence
@@ -31,7 +34,7 @@ from jobtide.plans.warehouse import (
 from jobtide.session import run_concurrently
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
-from jobtide.sources.store import Snapshot, TableStore, Transaction
+from jobtide.sources.store import Snapshot, TableStore, Transaction, without_payload
 from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, SKILL_CATALOG, STATE_REQUESTS
 
 _AD = "source_job_id"
@@ -80,7 +83,7 @@ def update_warehouse(tables: Transaction, current: DataFrame | None = None) -> i
     """:func:`refresh_warehouse` as part of a larger transaction."""
     with scratch_folder(tables.spark, "refresh") as scratch:
         read = partial(tables.read, CURRENT_ADS.name) if current is None else current.transform
-        changed = Keys(changed_ads(read(lambda rows: rows), tables.read(STAGED_TABLE)), scratch)
+        changed = Keys(changed_ads(read(without_payload), tables.read(STAGED_TABLE)), scratch)
         if changed.count:
             _carry_changes(tables, changed, labelled_ads(read(changed.only)), scratch)
             tables.replace(WAREHOUSE_CHECKS, check_warehouse(tables))
@@ -105,7 +108,7 @@ def _carry_changes(tables: Transaction, ads: Keys, labelled: DataFrame, scratch:
     before, facts_before, after = at_once(
         partial(materialize, staged_before.drop("description"), scratch),
         partial(materialize, facts_before, scratch),
-        partial(ads.replace, tables, STAGED_TABLE, labelled),
+        partial(_replace_and_settle, tables, ads, STAGED_TABLE, labelled),
     )
 
     def carried(
@@ -115,10 +118,11 @@ def _carry_changes(tables: Transaction, ads: Keys, labelled: DataFrame, scratch:
 
     locations = carried("dim_locations", dimensions.dim_locations, ["ad_count", "open_ad_count"])
     summary = carried("mart_role_location_summary", marts.role_location_summary, ["ad_count"])
+    catalog = tables.read("dim_skills")
     skills, (employers, renamed), *_ = at_once(
-        lambda: ads.replace(tables, "ad_skills", extract_skills(after, tables.read("dim_skills"))),
+        lambda: _replace_and_settle(tables, ads, "ad_skills", extract_skills(after, catalog)),
         partial(_refresh_employers, tables, before.unionByName(after.drop("description")), scratch),
-        partial(ads.replace, tables, "ad_locations", dimensions.ad_locations(after)),
+        partial(_replace_and_settle, tables, ads, "ad_locations", dimensions.ad_locations(after)),
         partial(ads.replace, tables, "ad_occupations", dimensions.ad_occupations(after)),
         partial(tables.replace, "dim_locations", locations.where("ad_count > 0")),
         partial(
@@ -153,6 +157,13 @@ def _carry_changes(tables: Transaction, ads: Keys, labelled: DataFrame, scratch:
     )
 
 
+def _replace_and_settle(tables: Transaction, keys: Keys, name: str, rows: DataFrame) -> DataFrame:
+    """:meth:`Keys.replace` in a table that the later steps and the tests read again and again."""
+    written = keys.replace(tables, name, rows)
+    tables.settle(name)
+    return written
+
+
 def _carry_counts(
     stored: DataFrame, before: DataFrame, after: DataFrame, counts: Sequence[str]
 ) -> DataFrame:
@@ -178,10 +189,11 @@ def _refresh_employers(
     their_ads = keys.only(
         tables.read(STAGED_TABLE).select("*", *named(employer_key=dimensions.EMPLOYER_KEY))
     )
-    employers = keys.replace(
-        tables, "dim_employers", dimensions.dim_employers(their_ads.drop("employer_key"))
+    employers = _replace_and_settle(
+        tables, keys, "dim_employers", dimensions.dim_employers(their_ads.drop("employer_key"))
     )
-    renamed = employers.join(earlier, "employer_key").where("NOT employer_name <=> was")
+    both = employers.join(earlier.hint("merge"), "employer_key")
+    renamed = both.where("NOT employer_name <=> was")
     return employers, renamed.selectExpr("employer_key", "employer_name AS employer")
 
 
@@ -190,8 +202,8 @@ def _refresh_facts(
 ) -> DataFrame:
     """Replace the facts of changed ads and of renamed employers, also in the flat table."""
     untouched = lookup(tables.read(FACT_TABLE).drop("employer"), renamed, "employer_key")
-    untouched = untouched.join(ads.rows, _AD, "left_anti")
-    rewritten = ads.replace(tables, FACT_TABLE, facts.unionByName(untouched))
+    untouched = untouched.join(ads.rows.hint("merge"), _AD, "left_anti")
+    rewritten = _replace_and_settle(tables, ads, FACT_TABLE, facts.unionByName(untouched))
 
     # Ads whose ids hash alike are numbered together in the flat table.
     block = named(id_block=marts.JOB_ID_BLOCK)
@@ -209,8 +221,8 @@ def _facts_in_context(tables: Snapshot, given: DataFrame) -> DataFrame:
     return (
         lookup(facts, employers, "employer_key", "left")
         .transform(lookup, families.select("role_family", "ad_count"), "role_family", "left")
-        .join(events, _AD)
-        .join(given.selectExpr(_AD, "latest_event_id AS given_event"), _AD, "left")
+        .join(events.hint("merge"), _AD)
+        .join(given.selectExpr(_AD, "latest_event_id AS given_event").hint("merge"), _AD, "left")
         .select(
             *facts.columns,
             *named(

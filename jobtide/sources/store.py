@@ -33,11 +33,23 @@ if TYPE_CHECKING:
 _LOOKUP_COLUMNS = {
     "feed_events": ("event_id", "source_event_id"), "current_ads": ("source_job_id",)
 }
+_PAYLOADS = {"payload", "current_payload"}
+
+# Every read of a table merges its changes in anew, and one job may read about this often.
+_REREADS = 64
+
+# Changes are worth a rewrite of a table that is at most this many times their size.
+_SETTLING_PAYOFF = 4
 
 _MAX_BUCKETS = 100_000
 _IS_REMOVAL = "_is_removal"
 
 
+def without_payload(rows: DataFrame) -> DataFrame:
+    """For :meth:`Snapshot.read`: rows that are light enough to meet many changes in a shuffle."""
+    return rows.drop(*_PAYLOADS)
+
+
 class _Part(NamedTuple):
     """A folder below the store's root, measured when written, or the URI of an adopted one."""
 
@@ -129,8 +141,17 @@ class Snapshot:
     def _without(self, name: str, rows: DataFrame, changes: _Part) -> DataFrame:
         # Read without their buckets, the keys are the side that a join moves.
         keys = self._scan(name, changes._replace(buckets=0)).select(*self._tables[name].key)
-        keys = F.broadcast(keys) if self._is_small(changes) else keys
-        return rows.join(keys, keys.columns, "left_anti")
+        # A broadcast passes through the driver at each read. For many keys, only payloads repay it.
+        is_worthwhile = self._are_few(name, changes) or not _PAYLOADS.isdisjoint(rows.columns)
+        strategy = "broadcast" if is_worthwhile and self._is_small(changes) else "merge"
+        return rows.join(keys.hint(strategy), keys.columns, "left_anti")
+
+    def _are_few(self, name: str, changes: _Part) -> bool:
+        """Whether the keys of all reads together are no more than one broadcast, or the table."""
+        return (
+            changes.key_bytes * _REREADS <= setting(self.spark, BROADCAST_BYTES)
+            or changes.rows * _REREADS <= self.rows_written(name)
+        )
 
     def _is_small(self, *parts: _Part) -> bool:
         return sum(part.key_bytes for part in parts) <= setting(self.spark, BROADCAST_BYTES)
@@ -219,10 +240,18 @@ class Transaction(Snapshot):
             self.bucket(name)
         return self._rows_in(name, written)
 
+    def settle(self, name: str) -> None:
+        """Before many reads: merge in once the changes that make up much of a table."""
+        table = self._tables[name]
+        if not table.changes or self._are_few(name, table.changes):
+            return
+        if table.changes.rows * _SETTLING_PAYOFF >= self.rows_written(name):
+            self.compact(name)
+
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table as a single folder, in buckets if it has payloads."""
-        rows = self.read(name)
-        return self.replace(name, rows, rows.count() if name in _LOOKUP_COLUMNS else 0)
+        bucketed_rows = self.read(name, without_payload).count() if name in _LOOKUP_COLUMNS else 0
+        return self.replace(name, self.read(name), bucketed_rows)
 
     def bucket(self, name: str) -> None:
         """Rewrite in buckets those rows with payloads that are not in any yet."""

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections import Counter
 from datetime import UTC, datetime
 from functools import cache
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from jobtide.plans import equivalent_sql
 from jobtide.session import BROADCAST_BYTES, BUCKET_ROWS, SLICE_ROWS
 from jobtide.sources import tables
+from jobtide.sources.store import Transaction
 
 ALL_TABLES = [table for table in vars(tables).values() if isinstance(table, tables.Table)]
 
@@ -107,6 +109,24 @@ def session_with(spark, settings):
     return session
 
 
+def broadcast_keys(rows) -> set[str]:
+    """The columns that are by themselves the key of a broadcast join in the plan of ``rows``."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+L?\]", plan))
+
+
+def watch_broadcasts(monkeypatch) -> dict[str, set[str]]:
+    """Fills with the :func:`broadcast_keys` of all that is written to a store, by table."""
+    seen, write = {}, Transaction._write
+
+    def watch(transaction, name, rows, *others):
+        seen.setdefault(name, set()).update(broadcast_keys(rows))
+        return write(transaction, name, rows, *others)
+
+    monkeypatch.setattr(Transaction, "_write", watch)
+    return seen
+
+
 def day(number, hour=0):
     """An instant in January 2026, or None."""
     return number and datetime(2026, 1, number, hour, tzinfo=UTC)

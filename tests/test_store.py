@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 
 from jobtide.errors import ConcurrentCommitError, JobtideError
+from jobtide.session import BROADCAST_BYTES
 from jobtide.sources.files import Folder
 from jobtide.sources.scratch import materialize, scratch_folder
-from jobtide.sources.store import TableStore
+from jobtide.sources.store import TableStore, without_payload
 from jobtide.sources.tables import FEED_EVENTS
-from tests.support import tuples
+from tests.support import broadcast_keys, session_with, tuples
 
 
 @pytest.fixture
@@ -107,3 +108,20 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobtideError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "test")
+
+
+@pytest.mark.parametrize(
+    "changed, is_broadcast, folders", [(5, True, 2), (100, False, 2), (500, False, 1)]
+)
+def test_few_changes_are_broadcast_and_many_settled(spark, changed, is_broadcast, folders):
+    session = session_with(spark, {BROADCAST_BYTES: 20_000})
+    with TableStore(session).transaction() as tables:
+        tables.replace("rows", session.range(1_000).selectExpr("id", "'old' AS payload"))
+        renewed = session.range(1, changed).selectExpr("id", "'new' AS payload")
+        tables.upsert("rows", renewed, ["id"], removed=session.range(1))
+        assert broadcast_keys(tables.read("rows")) == {"id"}
+        assert bool(broadcast_keys(tables.read("rows", without_payload))) == is_broadcast
+        tables.settle("rows")
+    rows = tables.read("rows")
+    assert len({Path(file).parent for file in rows.inputFiles()}) == folders
+    assert sorted(tuples(rows)) == [(n, "new" if n < changed else "old") for n in range(1, 1_000)]

@@ -3,9 +3,10 @@
 import pytest
 
 from jobtide.plans import warehouse, warehouse_refresh
+from jobtide.session import BROADCAST_BYTES
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import CURRENT_ADS, SKILL_CATALOG
-from tests.support import current_ad, day, frame, stored_rows
+from tests.support import current_ad, day, frame, session_with, stored_rows, watch_broadcasts
 
 CATALOG = [{"skill_id": n, "canonical_skill_name": name} for n, name in enumerate(["SQL", "Go"])]
 
@@ -62,3 +63,15 @@ def test_every_table_equals_a_rebuild_even_after_a_failed_attempt(spark, tmp_pat
     assert warehouse_refresh.refresh_warehouse(store, current, strict=True) == 5
     assert warehouse_refresh.refresh_warehouse(store, current) == 0
     assert stored_rows(store) == stored_rows(built(spark, tmp_path / "rebuilt", UNTOUCHED + AFTER))
+
+
+def test_the_ids_of_many_changed_ads_are_not_broadcast_at_each_read(spark, tmp_path, monkeypatch):
+    # The ids fit this limit once, but not as often as the tables are read.
+    session = session_with(spark, {BROADCAST_BYTES: 2_000})
+    store = built(session, tmp_path / "refreshed", UNTOUCHED + BEFORE)
+    written = watch_broadcasts(monkeypatch)
+    current = frame(session, CURRENT_ADS, UNTOUCHED + AFTER)
+    assert warehouse_refresh.refresh_warehouse(store, current, strict=True) == 5
+    assert {warehouse.FACT_TABLE, warehouse.WAREHOUSE_CHECKS} <= set(written)
+    assert [name for name, keys in written.items() if "source_job_id" in keys] == []
+    assert stored_rows(store) == stored_rows(built(spark, tmp_path / "rebuilt", UNTOUCHED + AFTER))
