@@ -77,7 +77,7 @@ def resolve_candidates(requests: DataFrame, log: DataFrame, scope: BatchScope) -
         "source_job_id",
         "struct(source_status, source_updated_at, ingested_at) AS candidate",
     )
-    requested = scope.narrow(events, requests, "candidate_event_id")
+    requested = scope.shuffled(scope.narrow(events, requests, "candidate_event_id"))
     join = salted_join if scope.may_be_skewed(requests) else DataFrame.join
     return join(requests, requested, ["source_job_id", "candidate_event_id"], "left")
 
@@ -92,7 +92,7 @@ def incumbents(touched: DataFrame, log: DataFrame, scope: BatchScope) -> DataFra
     events = log.selectExpr(
         "source_job_id", "event_id AS latest_event_id", "event_id", "source_updated_at"
     )
-    pointed_at = scope.narrow(events, rows, "latest_event_id")
+    pointed_at = scope.shuffled(scope.narrow(events, rows, "latest_event_id"))
     offer = _offer("event_id", "source_updated_at", "first_seen_at", "last_seen_at")
     return rows.join(pointed_at, ["source_job_id", "latest_event_id"], "left").select(
         "source_job_id", *named(offer=offer)

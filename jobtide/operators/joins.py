@@ -203,6 +203,10 @@ class BatchScope:
         """Whether the batch has more rows than one task should get in the rows' session."""
         return self.row_count > setting(rows.sparkSession, SLICE_ROWS)
 
+    def shuffled(self, rows: DataFrame) -> DataFrame:
+        """Keep Spark from broadcasting the ``rows`` of a large batch because they compress well."""
+        return rows.hint("merge") if self.may_be_skewed(rows) else rows
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` out if the batch may need slicing, which reads them twice."""
         return materialize(rows, self.scratch) if self.may_be_skewed(rows) else rows

@@ -85,7 +85,8 @@ def update_warehouse(tables: Transaction, current: DataFrame | None = None) -> i
         read = partial(tables.read, CURRENT_ADS.name) if current is None else current.transform
         changed = Keys(changed_ads(read(without_payload), tables.read(STAGED_TABLE)), scratch)
         if changed.count:
-            _carry_changes(tables, changed, labelled_ads(read(changed.only)), scratch)
+            rows = _current_rows(tables, changed) if current is None else changed.only(current)
+            _carry_changes(tables, changed, labelled_ads(rows), scratch)
             tables.replace(WAREHOUSE_CHECKS, check_warehouse(tables))
     return changed.count
 
@@ -100,6 +101,14 @@ def needs_rebuild(tables: Snapshot, catalog: DataFrame) -> bool:
     return not stored.exceptAll(catalog).union(catalog.exceptAll(stored)).isEmpty()
 
 
+def _current_rows(tables: Snapshot, ads: Keys) -> DataFrame:
+    """The store's rows of ``ads``. If all were upserted, there are no older rows to rule out."""
+    upserted = tables.upserted(CURRENT_ADS.name)
+    if ads.rows.join(upserted.hint("merge"), _AD, "left_anti").count():
+        return tables.read(CURRENT_ADS.name, ads.only)
+    return ads.only(upserted)
+
+
 def _carry_changes(tables: Transaction, ads: Keys, labelled: DataFrame, scratch: Folder) -> None:
     def at_once(*actions: Callable[[], DataFrame]) -> list[DataFrame]:
         return run_concurrently(tables.spark, *actions)

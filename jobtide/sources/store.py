@@ -105,6 +105,11 @@ class Snapshot:
             parts = [only(self._rows_in(name, changes)), *unchanged]
         return reduce(DataFrame.unionByName, parts)
 
+    def upserted(self, name: str) -> DataFrame:
+        """The rows that upserts have put into a table since it was last rewritten."""
+        changes = self._tables[name].changes
+        return self._rows_in(name, changes) if changes else self._scan(name)
+
     def parts(self, name: str) -> list[DataFrame]:
         """An append-only table in parts to be joined singly: each bucketing, and any other rows."""
         parts = self._tables[name].parts

@@ -5,10 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.operators import joins
+from jobtide.operators import current_state, joins
 from jobtide.operators.joins import BatchScope
 from jobtide.plans import ingestion
 from jobtide.session import BROADCAST_BYTES
+from jobtide.sources.tables import CURRENT_ADS, FEED_EVENTS, STATE_REQUESTS
 from jobtide.streaming import backfill
 from tests.model import history as history_model
 from tests.model import ingestion as ingestion_model
@@ -40,6 +41,18 @@ def test_results_are_the_same_for_batches_around_the_broadcast_limit(spark, data
     assert_same_rows(tuples(result), MODELS[ingest](read_tables(data_dirs["awkward"])))
 
 
+@pytest.mark.parametrize(
+    "look_up, table",
+    [(current_state.resolve_candidates, STATE_REQUESTS), (current_state.incumbents, CURRENT_ADS)],
+)
+def test_only_the_events_of_a_small_batch_are_broadcast(spark, data_dirs, look_up, table):
+    rows, log = (given.read(spark, data_dirs["awkward"]) for given in (table, FEED_EVENTS))
+    small, large = (look_up(rows, log, BatchScope(size)) for size in (100, 200_000))
+    plans = (found._jdf.queryExecution().executedPlan().toString() for found in (small, large))
+    assert ["SortMergeJoin" in plan for plan in plans] == [False, True]
+    assert_same_rows(map(str, tuples(large)), map(str, tuples(small)))
+
+
 def test_a_side_is_measured_by_its_bytes_and_not_its_rows(spark):
     session = session_with(spark, {BROADCAST_BYTES: 1_000})
     assert joins.fits_broadcast(keys(session, 10))

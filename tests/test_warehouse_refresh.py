@@ -2,11 +2,22 @@
 
 import pytest
 
+from jobtide.operators.changes import Keys
 from jobtide.plans import warehouse, warehouse_refresh
 from jobtide.session import BROADCAST_BYTES
+from jobtide.sources.scratch import scratch_folder
 from jobtide.sources.store import TableStore
 from jobtide.sources.tables import CURRENT_ADS, SKILL_CATALOG
-from tests.support import current_ad, day, frame, session_with, stored_rows, watch_broadcasts
+from tests.support import (
+    assert_same_rows,
+    current_ad,
+    day,
+    frame,
+    session_with,
+    stored_rows,
+    tuples,
+    watch_broadcasts,
+)
 
 CATALOG = [{"skill_id": n, "canonical_skill_name": name} for n, name in enumerate(["SQL", "Go"])]
 
@@ -75,3 +86,19 @@ def test_the_ids_of_many_changed_ads_are_not_broadcast_at_each_read(spark, tmp_p
     assert {warehouse.FACT_TABLE, warehouse.WAREHOUSE_CHECKS} <= set(written)
     assert [name for name, keys in written.items() if "source_job_id" in keys] == []
     assert stored_rows(store) == stored_rows(built(spark, tmp_path / "rebuilt", UNTOUCHED + AFTER))
+
+
+@pytest.mark.parametrize("upserted", [4, 2, 0])
+def test_older_rows_are_read_only_for_ads_that_were_not_upserted(spark, upserted):
+    with TableStore(spark).transaction() as tables:
+        older = frame(spark, CURRENT_ADS, UNTOUCHED + BEFORE[:upserted] + AFTER[upserted:])
+        older_files = tables.replace(CURRENT_ADS.name, older).inputFiles()
+        if upserted:
+            newer = frame(spark, CURRENT_ADS, AFTER[:upserted])
+            tables.upsert(CURRENT_ADS.name, newer, CURRENT_ADS.unique)
+    wanted = frame(spark, CURRENT_ADS, AFTER)
+    with scratch_folder(spark, "test") as scratch:
+        ads = Keys(wanted.select("source_job_id"), scratch)
+        rows = warehouse_refresh._current_rows(tables, ads)
+        assert_same_rows(tuples(rows), tuples(wanted))
+        assert set(older_files).isdisjoint(rows.inputFiles()) == (upserted == len(AFTER))
